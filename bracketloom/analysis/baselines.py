@@ -12,10 +12,11 @@ from bracketloom.features.results import stored_summary, with_scoring
 from bracketloom.features.seeds import seeds_of
 from bracketloom.features.spine import fill_gaps, tournament_teams
 from bracketloom.functions.basketball import expected_margin, seed_number
+from bracketloom.functions.constants import constant_array
 from bracketloom.functions.scoring import surprise
 from bracketloom.matchups.comparison import games_with_scoring, with_both_teams
 from bracketloom.matchups.games import label_games
-from bracketloom.session import concurrently
+from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings
 from bracketloom.sources.archive import Archive, Tables
 from bracketloom.sources.workspace import materialize
@@ -41,7 +42,7 @@ def _baseline_features(tables: Tables, settings: FeatureSettings) -> DataFrame:
     )
     teams = seeds_of(tournament_teams(tables, settings.combined_seasons()), tables["bracket_entries"], settings)
     teams = with_unranked_fill(teams.join(ranks, TEAM_SEASON, "left"), ranks, settings)
-    teams = with_scoring(fill_gaps(teams, {"avg_rank_c": F.col("unranked")}, settings), results, settings)
+    teams = with_scoring(fill_gaps(teams, {"avg_rank_c": "unranked"}, settings), results, settings)
     return teams.select(*TEAM_SEASON, *[feature for feature, _ in BASELINES.values()])
 
 
@@ -70,7 +71,7 @@ def baseline_log_loss(spark: SparkSession, data_dir: str, settings: FeatureSetti
 def seed_matchup_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate how often the better seed wins, for each pairing of seeds."""
     tables = Archive(spark, data_dir)
-    seeds = tables["bracket_entries"].groupBy(*TEAM_SEASON).agg(F.min(seed_number(F.col("bracket_code"))).alias("seed"))
+    seeds = tables["bracket_entries"].groupBy(*TEAM_SEASON).agg(F.min(seed_number("bracket_code")).alias("seed"))
     winner, loser = _of_winner_and_loser("seed")
     rate = F.when(F.col("better_seed") < F.col("worse_seed"), F.col("better_wins") / F.col("n_games"))
     return (
@@ -85,23 +86,21 @@ def seed_matchup_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_score_backtest(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Test weightings of own scoring against points allowed by how near they come to real tournament margins.
 
-    All weightings are scored side by side in one pass over the games.
+    The expected margin is linear in the weight, so one pass over the games scores every weighting.
     """
     games = games_with_scoring(Archive(spark, data_dir), settings.combined_seasons(), settings)
-    true_margin = (F.col("w_score").cast("double") - F.col("l_score")) * (2 * F.col("y") - 1)
-
-    def scores(percentage: int) -> Column:
-        error = expected_margin(percentage / 100) - F.col("true_margin")
-        return F.struct(
-            F.lit(percentage).alias("weight_pct"),
-            F.count("*").alias("n_games"),
-            F.avg(F.abs(error)).alias("mae"),
-            F.sqrt(F.avg(error * error)).alias("rmse"),
+    true_margin = F.expr("(double(w_score) - l_score) * if(y = 1, 1, -1)")
+    weight = F.col("weight_pct") / 100
+    error = weight * expected_margin(own_weight=1) + (1 - weight) * expected_margin(own_weight=0) - true_margin
+    scores = (
+        games.withColumn("weight_pct", F.explode(constant_array(WEIGHT_PERCENTAGES, "int")))
+        .withColumn("error", error)
+        .groupBy("weight_pct")
+        .agg(
+            F.count("error").alias("n_games"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"),
         )
-
-    return (
-        games.dropna(subset=["w_score", "l_score"])
-        .withColumn("true_margin", true_margin)
-        .agg(F.array(*map(scores, WEIGHT_PERCENTAGES)).alias("weightings"))
-        .select(F.inline("weightings"))
     )
+    weightings = small_table(spark, zip(WEIGHT_PERCENTAGES), "weight_pct int")
+    return weightings.join(scores, "weight_pct", "left").fillna(0, ["n_games"])

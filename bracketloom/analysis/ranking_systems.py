@@ -19,21 +19,24 @@ from bracketloom.sources.archive import Archive, read_table
 # The distinct-count sketches' relative standard deviation; an error of 5% is five times as much.
 SKETCH_ERROR = 0.01
 
-_RANGES = {"day": "ranking_day_num", "rank": "ordinal_rank"}
-_EXTREMES = {"min": F.min, "max": F.max}
+_RANGES = (
+    ("min_day", F.min, "ranking_day_num"),
+    ("max_day", F.max, "ranking_day_num"),
+    ("min_rank", F.min, "ordinal_rank"),
+    ("max_rank", F.max, "ordinal_rank"),
+)
 
 
 def profile_systems(rankings: DataFrame, counted: Column) -> DataFrame:
     """Each system's range of days, ranks and seasons over the ``counted`` rows, and what the other rows add."""
-    ranges = [(f"{end}_{name}", extreme, column) for name, column in _RANGES.items() for end, extreme in _EXTREMES.items()]
     seasons = rankings.groupBy("system_name", "season").agg(
-        *[extreme(F.when(counted, F.col(column))).alias(name) for name, extreme, column in ranges],
+        *[extreme(F.when(counted, F.col(column))).alias(name) for name, extreme, column in _RANGES],
         F.bool_or(counted).alias("counted"),
         F.count_if(~counted).alias("n_later_rows"),
     )
     counted_season = F.when(F.col("counted"), F.col("season"))
     return seasons.groupBy("system_name").agg(
-        *[extreme(name).alias(name) for name, extreme, _ in ranges],
+        *[extreme(name).alias(name) for name, extreme, _ in _RANGES],
         F.count(counted_season).alias("n_seasons"),
         F.min(counted_season).alias("min_season"),
         F.max(counted_season).alias("max_season"),
@@ -117,8 +120,9 @@ def rank_pivot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*TEAM_SEASON)
         .agg(*[F.bool_or(system == name).alias(name) for name in CANDIDATE_SYSTEMS])
     )
+    present = [F.count_if(name).alias(name) for name in CANDIDATE_SYSTEMS]
     return (
-        ranked_by.agg(F.count("*").alias("n_team_seasons"), *[F.count_if(name).alias(name) for name in CANDIDATE_SYSTEMS])
+        ranked_by.agg(F.count("*").alias("n_team_seasons"), *present)
         .unpivot("n_team_seasons", list(CANDIDATE_SYSTEMS), "system_name", "n_present")
         .select("system_name", "n_team_seasons", "n_present")
         .withColumn("present_share", F.try_divide("n_present", "n_team_seasons"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.features.feature_sets import build_combined_features, compared_features
-from bracketloom.functions.arithmetic import is_finite
+from bracketloom.functions.arithmetic import finite, pearson
+from bracketloom.functions.constants import constant_array
 from bracketloom.matchups.modelling import model_features, modelling_table
-from bracketloom.operators.correlation import pairwise_statistics, pearson
+from bracketloom.operators.correlation import pairwise_statistics
 from bracketloom.operators.profile import approximate_quartiles
 from bracketloom.operators.reshape import as_doubles, column_values
 from bracketloom.session import small_table
@@ -23,8 +24,7 @@ LEAST_SPAN = 1e-9
 
 def _finite_values(table: DataFrame, features: list[str], keep: str) -> DataFrame:
     """One row per row and feature, with a null ``value`` unless it is finite."""
-    value = F.col("value")
-    return column_values(table, features, "feature", [keep]).withColumn("value", F.when(is_finite(value), value))
+    return column_values(table, features, "feature", [keep]).withColumn("value", finite("value"))
 
 
 def _varies(values: Column) -> Column:
@@ -36,17 +36,24 @@ def correlate_with_label(table: DataFrame) -> DataFrame:
     value = F.col("value")
     label = F.when(value.isNotNull(), F.col("y"))
     correlation = pearson(F.covar_pop(value, label), F.var_pop(value), F.var_pop(label))
-    return (
+    found = (
         _finite_values(table, model_features(table), keep="y")
         .groupBy("feature")
-        .agg(F.count(value).alias("n_finite"), F.when(_varies(value) & _varies(label), correlation).alias("correlation"))
+        .agg(
+            F.count(value).alias("n_finite"),
+            F.when(_varies(value) & _varies(label), correlation).alias("correlation"),
+        )
     )
+    every_feature = small_table(table.sparkSession, zip(model_features(table)), "feature string")
+    return every_feature.join(found, "feature", "left").fillna(0, ["n_finite"])
 
 
 def correlate_features(feature_set: DataFrame) -> DataFrame:
     """The correlation of every two features over the rows where both are finite."""
     features = compared_features(feature_set)
-    observations = feature_set.select(F.lit(features).alias("names"), as_doubles(features).alias("values"))
+    observations = feature_set.select(
+        constant_array(features, "string").alias("names"), as_doubles(features).alias("values")
+    )
     pair = ["feature_a", "feature_b"]
     found = pairwise_statistics(observations, LEAST_SPAN).drop("mean_abs_diff").toDF(*pair, "n_finite", "correlation")
     every_pair = small_table(

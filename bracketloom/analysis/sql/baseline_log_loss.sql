@@ -1,7 +1,9 @@
 -- uses: labelled_games, combined_feature_set
 WITH strengths AS (
     SELECT season, team_id, baseline, CASE WHEN value > 0 THEN if(baseline = 'pythag', value, 1 / value) END AS strength
-    FROM (SELECT season, team_id, tourn_seed AS seed, avg_rank_c AS rank, pythag_wins AS pythag FROM combined_feature_set)
+    FROM (
+        SELECT season, team_id, tourn_seed AS seed, avg_rank_c AS rank, pythag_wins AS pythag FROM combined_feature_set
+    )
     UNPIVOT INCLUDE NULLS (value FOR baseline IN (seed, rank, pythag))
 )
 SELECT season, baseline, count() AS n_games, avg(-ln(greatest(q, 1e-15))) AS log_loss,

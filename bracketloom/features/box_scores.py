@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.arithmetic import ratio, total
@@ -50,18 +50,17 @@ def sum_box_scores(box_scores: DataFrame) -> DataFrame:
     Days are gathered as bits, 64 to a word. Unlike a distinct count, that lets each task combine
     a team's games before the shuffle.
     """
-    day_bit = F.expr("shiftleft(1L, day_num & 63)")
 
-    def days_where(win: int) -> Column:
-        return F.bit_count(F.bit_or(F.when(F.col("win") == win, day_bit).otherwise(0)))
+    def days_where(win: int) -> str:
+        return f"bit_count(bit_or(if(win = {win}, shiftleft(1L, day_num & 63), 0)))"
 
     per_word = (
         box_sides(box_scores)
         .groupBy(*TEAM_SEASON, F.shiftright("day_num", 6))
         .agg(
-            (days_where(1) + days_where(0)).alias("games"),
-            days_where(1).alias("wins"),
-            *[F.sum(name).alias(name) for name in TOTALS],
+            F.expr(f"{days_where(1)} + {days_where(0)} AS games"),
+            F.expr(f"{days_where(1)} AS wins"),
+            *[F.expr(f"sum({name}) AS {name}") for name in TOTALS],
         )
     )
     return per_word.groupBy(*TEAM_SEASON).agg(*[total(name).alias(name) for name in ("games", "wins", *TOTALS)])
@@ -69,7 +68,7 @@ def sum_box_scores(box_scores: DataFrame) -> DataFrame:
 
 def box_score_rates(box_scores: DataFrame) -> DataFrame:
     """The ``RATES`` per team-season. Dividing by zero gives infinity, or 0 if the numerator is 0 too."""
-    rates = [ratio(F.expr(numerator), F.expr(divisor)).alias(name) for name, (numerator, divisor) in RATES.items()]
+    rates = [ratio(numerator, divisor).alias(name) for name, (numerator, divisor) in RATES.items()]
     return sum_box_scores(box_scores).select(*TEAM_SEASON, *rates)
 
 

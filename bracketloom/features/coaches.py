@@ -7,7 +7,7 @@ frequent than any person's, so every history runs on a ``Timeline``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.operators.joins import look_up
@@ -49,28 +49,25 @@ class CoachSpells:
         Both win rates add up the predecessors' records, so a spell never sees its own result, and
         a new coach is credited with the team's last one.
         """
-        spells = self._along_careers(
-            self._along_teams(tourney_games), coach_wins=F.col("prev_wins"), coach_games=F.col("prev_total")
-        )
-        has_history = F.col("prev_total").isNotNull() & F.col("coach_name").isNotNull()
+        spells = self._along_careers(self._along_teams(tourney_games), coach_wins="prev_wins", coach_games="prev_total")
         rates = {
-            "coach_cum_wp": F.when(has_history, F.try_divide("coach_wins", "coach_games")),
-            "school_cum_wp": F.try_divide(F.col("team_wins") - F.col("wins"), F.col("team_games") - F.col("total_games")),
+            "coach_cum_wp": "if(prev_total IS NULL OR coach_name IS NULL, 0, try_divide(coach_wins, coach_games))",
+            "school_cum_wp": "try_divide(team_wins - wins, team_games - total_games)",
         }
-        features = [F.zeroifnull(name).cast("double").alias(name) for name in COACH_FEATURES]
-        return spells.withColumns(rates).select(*SPELL, *features)
+        features = [f"coalesce({rates.get(name, name)}, 0D) AS {name}" for name in COACH_FEATURES]
+        return spells.selectExpr(*SPELL, *features)
 
     def _along_teams(self, tourney_games: DataFrame) -> DataFrame:
         records = look_up(self._spells, count_tourney_results(tourney_games), TEAM_SEASON)
         return self._timeline.accumulate(
             records.fillna(0, ["wins", "losses", "total_games"]),
             by=["team_id"],
-            sums={"team_wins": F.col("wins"), "team_games": F.col("total_games")},
-            previous={"prev_wins": F.col("wins"), "prev_losses": F.col("losses"), "prev_total": F.col("total_games")},
+            sums={"team_wins": "wins", "team_games": "total_games"},
+            previous={"prev_wins": "wins", "prev_losses": "losses", "prev_total": "total_games"},
         )
 
-    def _along_careers(self, spells: DataFrame, **career_sums: Column) -> DataFrame:
-        named = F.col("coach_name").isNotNull().cast("int")
+    def _along_careers(self, spells: DataFrame, **career_sums: str) -> DataFrame:
+        named = "int(coach_name IS NOT NULL)"
         at_school = self._timeline.accumulate(spells, ["team_id", "coach_name"], {"n_yrs_at_school": named})
         return self._timeline.accumulate(at_school, ["coach_name"], {"coach_tot_yrs": named, **career_sums})
 

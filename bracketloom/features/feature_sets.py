@@ -104,6 +104,6 @@ def corrected_features(spark: SparkSession, data_dir: str, settings: FeatureSett
         .join(measure_form(played_games(tables["regular_games"]), settings), TEAM_SEASON, "left")
         .join(ranks, TEAM_SEASON, "left")
     )
-    fills = {"win_perc_l10": 0.0, "avg_rank_c": F.col("unranked"), "avg_rank_l91": F.col("unranked")}
+    fills = {"win_perc_l10": 0.0, "avg_rank_c": "unranked", "avg_rank_l91": "unranked"}
     filled = fill_gaps(with_unranked_fill(teams, ranks, settings), fills, settings)
     return filled.select(*TEAM_SEASON, *fills, F.try_divide("avg_rank_l91", "avg_rank_c").alias("rank_l91_delta"))

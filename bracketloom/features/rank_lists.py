@@ -54,16 +54,16 @@ def mark_trusted_ranks(
     return trusted.where(F.col("ordinal_rank").isNotNull()).join(landmarks, LIST, how)
 
 
-def mean_rank(condition: Column) -> Column:
-    """Aggregate: the mean of the non-null ranks in the rows that meet ``condition``."""
-    return F.avg(F.when(condition, F.col("ordinal_rank")))
+def mean_rank(condition: str) -> Column:
+    """Aggregate: the mean of the non-null ranks in the rows that meet a condition in SQL."""
+    return F.expr(f"avg(if({condition}, ordinal_rank, NULL))")
 
 
 def earlier_ranks(settings: FeatureSettings) -> list[Column]:
     """Aggregates over numbered ranks: the three ``HISTORY_RANKS`` and ``avg_rank_pre``."""
     places = zip(HISTORY_RANKS, settings.history_lists, strict=True)
-    history = [mean_rank(F.col("from_last") == place).alias(name) for name, place in places]
-    return [*history, mean_rank(F.col("from_first") == 1).alias("avg_rank_pre")]
+    history = [mean_rank(f"from_last = {place}").alias(name) for name, place in places]
+    return [*history, mean_rank("from_first = 1").alias("avg_rank_pre")]
 
 
 def ranks_as_of(rankings: DataFrame, days_back: Sequence[int], settings: FeatureSettings = DEFAULTS) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketloom.features.rank_lists import HISTORY_RANKS, earlier_ranks, mark_trusted_ranks, mean_rank, trusted_ranks
 from bracketloom.features.spine import fill_gaps
 from bracketloom.functions.arithmetic import mean_of_present, ratio
+from bracketloom.functions.constants import sql_constant
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.workspace import materialize
@@ -21,19 +22,21 @@ def system_columns(settings: FeatureSettings = DEFAULTS) -> list[str]:
 
 
 def is_final_rank(settings: FeatureSettings = DEFAULTS) -> Column:
-    return (F.col("ranking_day_num") == settings.final_day) & F.col("ordinal_rank").isNotNull()
+    return F.expr(f"ranking_day_num = {settings.final_day} AND ordinal_rank IS NOT NULL")
 
 
 def _pivot(ranks: DataFrame, settings: FeatureSettings, *also: Column) -> DataFrame:
     """One row per team-season with each system's final rank; their mean, avg_rank_c, fills the gaps."""
     columns = system_columns(settings)
-    final_system = F.when(is_final_rank(settings), F.col("system_name"))
-    by_system = [mean_rank(final_system == system).alias(name) for system, name in zip(settings.systems, columns)]
+    by_system = [
+        mean_rank(f"ranking_day_num = {settings.final_day} AND system_name = {sql_constant(system)}").alias(name)
+        for system, name in zip(settings.systems, columns)
+    ]
     return (
         ranks.groupBy(*TEAM_SEASON)
         .agg(*by_system, *also)
         .withColumn("avg_rank_c", mean_of_present(columns))
-        .withColumns({name: F.coalesce(name, "avg_rank_c") for name in columns})
+        .withColumns({name: F.expr(f"coalesce(`{name}`, avg_rank_c)") for name in columns})
     )
 
 
@@ -63,7 +66,6 @@ def with_unranked_fill(rows: DataFrame, summary: DataFrame, settings: FeatureSet
 
 def _with_trends(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Fill the earlier ranks of teams with a final rank, and divide them by it. Other teams get nulls."""
-    final, unranked = F.col("avg_rank_c"), F.col("unranked")
     earlier = [*HISTORY_RANKS, "avg_rank_pre"]
     numerators = {
         "rank_l31_delta": "avg_rank_l31",
@@ -72,9 +74,9 @@ def _with_trends(rows: DataFrame, settings: FeatureSettings) -> DataFrame:
         "avg_rank_exp": "avg_rank_pre",
     }
     return (
-        fill_gaps(rows, dict.fromkeys(earlier, unranked), settings)
-        .withColumns({name: F.when(final.isNotNull(), F.col(name)) for name in earlier})
-        .withColumns({name: ratio(F.col(rank), final, zero_by_zero=unranked) for name, rank in numerators.items()})
+        fill_gaps(rows, dict.fromkeys(earlier, "unranked"), settings)
+        .withColumns({name: F.expr(f"if(avg_rank_c IS NULL, NULL, {name})") for name in earlier})
+        .withColumns({name: ratio(rank, "avg_rank_c", zero_by_zero="unranked") for name, rank in numerators.items()})
     )
 
 
@@ -87,7 +89,7 @@ def with_rank_features(teams: DataFrame, rankings: DataFrame, settings: FeatureS
     summary = stored_rank_summary(rankings, settings)
     features = [*system_columns(settings), "avg_rank_c", *TREND_FEATURES]
     ranked = _with_trends(with_unranked_fill(teams.join(summary, TEAM_SEASON, "left"), summary, settings), settings)
-    return fill_gaps(ranked, dict.fromkeys(features, F.col("unranked")), settings).select(*teams.columns, *features)
+    return fill_gaps(ranked, dict.fromkeys(features, "unranked"), settings).select(*teams.columns, *features)
 
 
 def current_rank_pivot(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
@@ -110,3 +112,23 @@ def unranked_fill_by_season(spark: SparkSession, data_dir: str, settings: Featur
         "worst-ranks",
     )
     return seasons.withColumn("overall_fill", seasons.agg(F.max("season_fill")).scalar())
+
+
+def rank_trend_by_seasons(
+    spark: SparkSession, data_dir: str, seasons_back: int = 3, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
+    """Compare each team's final rank with its mean final rank over the three seasons before.
+
+    Seasons in which the team was unranked are left out, not filled. A delta above 1 means it has risen.
+    """
+    before = Window.partitionBy("team_id").orderBy("season").rangeBetween(-seasons_back, -1)
+    return (
+        final_ranks(read_table(spark, data_dir, "rankings"), settings)
+        .select(
+            *TEAM_SEASON,
+            "avg_rank_c",
+            F.count("*").over(before).alias("n_seasons_before"),
+            F.avg("avg_rank_c").over(before).alias("avg_rank_before"),
+        )
+        .withColumn("rank_before_delta", F.try_divide("avg_rank_before", "avg_rank_c"))
+    )

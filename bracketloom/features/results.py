@@ -23,13 +23,11 @@ def scored_sides(games: DataFrame, *keep: str) -> DataFrame:
 
 
 def _is_close(settings: FeatureSettings) -> Column:
-    margin = F.col("w_score").cast("bigint") - F.col("l_score")
-    return (margin <= settings.close_margin) | (F.col("num_ot") > 0)
+    return F.expr(f"bigint(w_score) - l_score <= {settings.close_margin} OR num_ot > 0")
 
 
 def summarize_results(games: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Scoring and close-game figures per team-season, in one pass. A null score adds 0."""
-    close, won = F.col("close"), F.col("win") == 1
     sums = (
         scored_sides(games.withColumn("close", _is_close(settings)), "close")
         .groupBy(*TEAM_SEASON)
@@ -37,15 +35,15 @@ def summarize_results(games: DataFrame, settings: FeatureSettings = DEFAULTS) ->
             F.count_if(counts_as_game()).alias("games"),
             total("points").alias("points"),
             total("opp_points").alias("opp_points"),
-            F.count_if(close & won).alias("close_wins"),
-            F.count_if(close & ~won).alias("close_losses"),
+            F.expr("count_if(close AND win = 1) AS close_wins"),
+            F.expr("count_if(close AND win = 0) AS close_losses"),
         )
     )
     return sums.withColumns(
         {
-            "oppg": F.col("opp_points") / F.col("games"),
-            "pythag_wins": pythagorean(F.col("points"), F.col("opp_points"), settings.pythag_exponent),
-            "close_win_perc": F.try_divide("close_wins", F.col("close_wins") + F.col("close_losses")),
+            "oppg": F.expr("opp_points / games"),
+            "pythag_wins": pythagorean("points", "opp_points", settings.pythag_exponent),
+            "close_win_perc": F.expr("try_divide(close_wins, close_wins + close_losses)"),
         }
     )
 
@@ -77,9 +75,9 @@ def with_scoring(teams: DataFrame, summary: DataFrame, settings: FeatureSettings
     The means stay available in the struct ``means``. The summary is read twice; store it first.
     """
     averaged = ("oppg", "pythag_wins")
-    means = summary.agg(F.struct(*[F.coalesce(F.avg(name), F.lit(0.0)).alias(name) for name in averaged]))
+    means = summary.agg(F.struct(*[F.expr(f"coalesce(avg({name}), 0) AS {name}") for name in averaged]))
     teams = teams.join(summary, TEAM_SEASON, "left").withColumn("means", means.scalar())
-    return fill_gaps(teams, {name: F.col("means")[name] for name in averaged}, settings)
+    return fill_gaps(teams, {name: f"means.{name}" for name in averaged}, settings)
 
 
 def stored_summary(tables: Tables, settings: FeatureSettings = DEFAULTS) -> DataFrame:
@@ -96,8 +94,8 @@ def with_result_features(teams: DataFrame, tables: Tables, settings: FeatureSett
     form = measure_form(played_games(tables["regular_games"]), settings)
     joined = with_scoring(teams.join(form, TEAM_SEASON, "left"), stored_summary(tables, settings), settings)
     return (
-        fill_gaps(joined, {"close_win_perc": 0.0, "win_perc_l10": F.col("means.oppg")}, settings)
-        .withColumn("ppg_oppg_ratio", ratio(F.col("ppg"), F.col("oppg")))
+        fill_gaps(joined, {"close_win_perc": 0.0, "win_perc_l10": "means.oppg"}, settings)
+        .withColumn("ppg_oppg_ratio", ratio("ppg", "oppg"))
         .select(*teams.columns, *RESULT_FEATURES)
     )
 

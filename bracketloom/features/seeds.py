@@ -18,7 +18,7 @@ def seeds_of(spine: DataFrame, entries: DataFrame, settings: FeatureSettings = D
     A team without an entry, and an entry without a readable code, get the worst seed.
     """
     worst = {"tourn_seed": WORST_SEED}
-    seeds = entries.select(*TEAM_SEASON, seed_number(F.col("bracket_code")).alias("tourn_seed"))
+    seeds = entries.select(*TEAM_SEASON, seed_number("bracket_code").alias("tourn_seed"))
     if not settings.one_row_per_team:
         return fill_gaps(look_up(pad_keys(seeds, spine), spine, TEAM_SEASON, "left_semi"), worst, settings)
     best = fill_gaps(seeds, worst, settings).groupBy(*TEAM_SEASON).agg(F.min("tourn_seed").alias("tourn_seed"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.functions.basketball import season_trend
+from bracketloom.functions.constants import sql_constant
 from bracketloom.operators.reshape import game_sides
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive, Tables
@@ -26,10 +26,12 @@ def tournament_teams(tables: Tables, seasons: Seasons, include_entrants: bool =
     return teams.where(seasons.contain()).distinct()
 
 
-def fill_gaps(teams: DataFrame, usual: Mapping[str, Column | float], settings: FeatureSettings) -> DataFrame:
-    """Replace nulls in each named feature by its ``usual`` fill, unless the settings name another."""
-    fills = {name: settings.fills.get(name, value) for name, value in usual.items()}
-    return teams.withColumns({name: F.coalesce(name, F.lit(value)).cast("double") for name, value in fills.items()})
+def fill_gaps(teams: DataFrame, usual: Mapping[str, str | float], settings: FeatureSettings) -> DataFrame:
+    """Replace nulls in each named feature by its ``usual`` number or column, unless the settings name another."""
+    fills = {name: settings.fills.get(name, fill) for name, fill in usual.items()}
+    as_sql = {f"`{name}`": fill if isinstance(fill, str) else sql_constant(fill) for name, fill in fills.items()}
+    filled = [f"coalesce({name}, {fill}) AS {name}" for name, fill in as_sql.items()]
+    return teams.selectExpr(f"* EXCEPT ({', '.join(as_sql)})", *filled)
 
 
 def team_spine(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:

@@ -1 +1,6 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+Operands typed ``str`` are SQL expressions, column names included. Helpers that are applied to many
+columns take SQL because each operator on a ``Column`` is a call into the JVM, and those add up to
+seconds for a wide plan.
+"""

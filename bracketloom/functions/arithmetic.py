@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ratio(numerator: Column, divisor: Column, zero_by_zero: Column | float = 0.0) -> Column:
+def ratio(numerator: str, divisor: str, zero_by_zero: str = "0") -> Column:
     """Divide. A zero divisor gives infinity of the numerator's sign, or ``zero_by_zero``; null gives null."""
-    by_zero = F.when(numerator == 0, zero_by_zero).otherwise(numerator * math.inf)
-    return F.when(divisor == 0, by_zero).otherwise(F.try_divide(numerator, divisor))
+    by_zero = f"if(({numerator}) = 0, {zero_by_zero}, ({numerator}) * double('inf'))"
+    return F.expr(f"if(({divisor}) = 0, {by_zero}, try_divide({numerator}, {divisor}))")
 
 
-def is_finite(value: Column) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity; null for null."""
-    return F.abs(value) < math.inf
+def finite(value: str) -> Column:
+    """The value, or null if it is infinite or NaN, which Spark orders above infinity."""
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def total(value: str) -> Column:
+    """Aggregate: a sum that is 0, not null, when there is nothing to add."""
+    return F.expr(f"coalesce(sum({value}), 0)")
 
 
 def mean_of_present(columns: Sequence[str]) -> Column:
-    """The mean across the columns of one row, skipping nulls; null if all are null."""
-    added = sum(F.zeroifnull(name) for name in columns)
-    present = sum(F.isnotnull(name).cast("int") for name in columns)
-    return F.try_divide(added, present)
+    """The mean across the named columns of one row, skipping nulls; null if all are null."""
+    added = " + ".join(f"coalesce(`{name}`, 0)" for name in columns)
+    present = " + ".join(f"int(`{name}` IS NOT NULL)" for name in columns)
+    return F.expr(f"try_divide({added}, {present})")
+
+
+def pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
+    """The correlation from centred second moments, kept from -1 to 1 against rounding; null without spread."""
+    correlation = F.try_divide(covariance, F.sqrt(variance_a) * F.sqrt(variance_b))
+    return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def seed_number(bracket_code: Column) -> Column:
+def seed_number(bracket_code: str) -> Column:
     """The seed in a bracket code: 1 for ``W01``, 16 for ``X16a``, 7 for ``Y7``; null if there is none."""
     digits = F.substring(bracket_code, 2, 2)
     return F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("int"))
@@ -17,27 +17,24 @@ def match_id(one_team: str, other_team: str) -> Column:
     return F.concat_ws("_", "season", F.least(one_team, other_team), F.greatest(one_team, other_team))
 
 
-def pythagorean(points: Column, allowed: Column, exponent: Column | float) -> Column:
+def pythagorean(points: str, allowed: str, exponent: float) -> Column:
     """The share of games that a team with these totals should win: ``p^x / (p^x + a^x)``.
 
     Null if both totals are 0 or either is negative. Only their quotient is raised to the
     power, so large totals cannot overflow.
     """
-    share = 1 / (1 + F.pow(F.try_divide(allowed, points), exponent))
-    return F.when((points > 0) & (allowed >= 0), share).when((points == 0) & (allowed > 0), 0.0)
+    share = f"if({points} = 0, 0, 1 / (1 + pow(try_divide({allowed}, {points}), {exponent}D)))"
+    return F.expr(f"if(least({points}, {allowed}) >= 0 AND greatest({points}, {allowed}) > 0, {share}, NULL)")
 
 
-def expected_margin(own_weight: Column | float) -> Column:
+def expected_margin(own_weight: float) -> Column:
     """By how much team h should beat team a, from the columns hppg, appg, hoppg and aoppg.
 
     Each team is expected to score a blend of its own average, weighted by ``own_weight``, and
     of what its opponent usually allows.
     """
-
-    def expected_points(scored: str, allowed: str) -> Column:
-        return own_weight * F.col(scored) + (1 - own_weight) * F.col(allowed)
-
-    return expected_points("hppg", "aoppg") - expected_points("appg", "hoppg")
+    own, other = f"{own_weight}D", f"{1 - own_weight}D"
+    return F.expr(f"({own} * hppg + {other} * aoppg) - ({own} * appg + {other} * hoppg)")
 
 
 def season_trend(first_season: int) -> Column:

@@ -8,6 +8,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bracketloom.functions.constants import constant_array
 from bracketloom.ingest.formats import FILE, FILE_FORMATS, open_files
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.csv_tables import csv_reader, write_csv
@@ -60,7 +61,8 @@ class Catalog:
 
     def register(self, folder: str, stage: int) -> list[str]:
         """Make each readable file of one delivery a temporary view named after its stem; return the names."""
-        newest = self._delivery(folder, stage).where(F.col("stem") != "").groupBy("stem").agg(F.max_by("path", "file_id"))
+        named = self._delivery(folder, stage).where(F.col("stem") != "")
+        newest = named.groupBy("stem").agg(F.max_by("path", "file_id"))
         paths = {re.sub(r"\W", "_", stem, flags=re.ASCII): path for stem, path in newest.orderBy("stem").collect()}
         for name, path in paths.items():
             self._open(path).createOrReplaceTempView(name)
@@ -76,11 +78,11 @@ class Catalog:
 
 def check_headers(files: DataFrame) -> DataFrame:
     """For each file of a known format, the needed columns that it lacks and how many others it has."""
-    needed_by_name = F.create_map(*[F.lit(part) for known in FILE_FORMATS for part in (known.file_name, known.headings)])
-    known_files = files.where(F.col("file_name").isin(*[known.file_name for known in FILE_FORMATS]))
+    needed = {known.file_name: known.headings for known in FILE_FORMATS}
+    by_name = F.map_from_arrays(constant_array(needed, "string"), constant_array(needed.values(), "array<string>"))
     return (
-        open_files(known_files)
-        .withColumn("needed", needed_by_name[F.col("file_name")])
+        open_files(files.where(F.col("file_name").isin(*needed)))
+        .withColumn("needed", by_name[F.col("file_name")])
         .select(
             "file_id",
             "file_name",

@@ -48,6 +48,7 @@ class FileFormat:
 
 _SEASON = Field("Season", "season", "int")
 _TEAM = Field("TeamID", "team_id", "bigint")
+_LEAGUE = Field("LeagueID", "league_id", "bigint")
 
 GAME_FILES = FileFormat(
     "regular_games",
@@ -73,8 +74,7 @@ RANKING_FILES = FileFormat(
 )
 COACH_FILES = FileFormat("team_coaches", (_SEASON, _TEAM, Field("CoachName", "coach_name", "string", key=False)))
 BRACKET_FILES = FileFormat(
-    "bracket_entries",
-    (_SEASON, Field("BracketCode", "bracket_code", "string", key=False), _TEAM, Field("LeagueID", "league_id", "bigint")),
+    "bracket_entries", (_SEASON, Field("BracketCode", "bracket_code", "string", key=False), _TEAM, _LEAGUE)
 )
 TEAM_FILES = FileFormat("teams", (_TEAM, Field("TeamName", "team_name", "string", key=False)))
 

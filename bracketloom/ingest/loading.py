@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketloom.ingest.formats import GAME_FILES, RANKING_FILES, FileFormat, loaded_rows, parse_files, rejected_rows
+from bracketloom.ingest.formats import (
+    BRACKET_FILES,
+    COACH_FILES,
+    GAME_FILES,
+    RANKING_FILES,
+    TEAM_FILES,
+    FileFormat,
+    loaded_rows,
+    parse_files,
+    rejected_rows,
+)
 from bracketloom.settings import FINAL_STAGE
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.deliveries import DeliveryTree
@@ -17,12 +27,13 @@ def _delivered(file_format: FileFormat, stage: int) -> Column:
     return (F.col("stage") == stage) & (F.col("file_name") == file_format.file_name)
 
 
-def load_stage(files: DataFrame, file_format: FileFormat, stage: int, output_dir: str) -> DataFrame:
+def load_stage(files: DataFrame, file_format: FileFormat, stage: int, output_dir: str | None = None) -> DataFrame:
     """Load one stage's files of a format, and return the loaded rows.
 
     They go to ``<output_dir>/stage_<n>/<table>``, stored by season if they have one, and what doesn't
     load goes to ``<table>_quarantine`` beside it. A rerun replaces both, so it adds no rows.
     """
+    output_dir = output_dir or new_folder(files.sparkSession, "loaded-files")
     path = f"{output_dir}/stage_{stage}/{file_format.table}"
     save = save_by_season if "season" in file_format.columns else save_parquet
     with persisted(parse_files(files.where(_delivered(file_format, stage)), file_format)) as parsed:
@@ -44,8 +55,28 @@ def ranking_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:
     """Load one stage's ranking files, the bulkiest source, into a typed table."""
-    files = read_table(spark, data_dir, "source_files")
-    return load_stage(files, RANKING_FILES, stage, output_dir or new_folder(spark, "ranking-files"))
+    return load_stage(read_table(spark, data_dir, "source_files"), RANKING_FILES, stage, output_dir)
+
+
+def coach_files_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
+) -> DataFrame:
+    """Load one stage's coach files into a typed table."""
+    return load_stage(read_table(spark, data_dir, "source_files"), COACH_FILES, stage, output_dir)
+
+
+def bracket_files_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
+) -> DataFrame:
+    """Load one stage's bracket files, which name the coming tournaments' entrants, into a typed table."""
+    return load_stage(read_table(spark, data_dir, "source_files"), BRACKET_FILES, stage, output_dir)
+
+
+def team_files_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
+) -> DataFrame:
+    """Load one stage's team register files into a typed table."""
+    return load_stage(read_table(spark, data_dir, "source_files"), TEAM_FILES, stage, output_dir)
 
 
 def game_files_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,9 +92,7 @@ def stage_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Store the games of the first delivery, merge the second into them, and tell what changed."""
     output_dir = output_dir or new_folder(spark, "stage-upsert")
     files = read_table(spark, data_dir, "source_files")
-    first, second = concurrently(
-        spark, [lambda: load_stage(files, GAME_FILES, 1, output_dir), lambda: load_stage(files, GAME_FILES, 2, output_dir)]
-    )
+    first, second = concurrently(spark, [partial(load_stage, files, GAME_FILES, stage, output_dir) for stage in (1, 2)])
     table = SeasonTable(spark, f"{output_dir}/games")
     table.replace(one_row_per_game(first, stage=1))
     return merge_games(table, second, stage=2)

@@ -55,6 +55,7 @@ JOB_GROUPS = {
         ranks.current_rank_pivot,
         ranks.rank_trends,
         ranks.unranked_fill_by_season,
+        ranks.rank_trend_by_seasons,
         ratings.opponent_adjusted_margin,
         results.close_game_rate,
         results.recent_form,
@@ -75,6 +76,9 @@ JOB_GROUPS = {
         catalog.source_schema_check,
         loading.game_files_load,
         loading.ranking_files_load,
+        loading.coach_files_load,
+        loading.bracket_files_load,
+        loading.team_files_load,
         loading.game_files_rejects,
         merges.stage_upsert_games,
         merges.ranking_corrections_merge,
@@ -121,6 +125,7 @@ JOB_GROUPS = {
         points.log_points_regression,
         selection.feature_importance,
         selection.top_feature_refit,
+        selection.top_feature_cover,
         selection.importance_threshold_sweep,
         stacking.stacked_win_model,
     ),

@@ -53,10 +53,11 @@ def list_matchups(tables: Tables, season: int) -> DataFrame:
     return played.select(*MATCHUP, "y").unionByName(possible.select(*MATCHUP, F.lit(UNPLAYED).alias("y")))
 
 
-def involving(matchups: DataFrame, *team_ids: int) -> DataFrame:
-    """The matchups or predictions with one of the teams on either side, newest season first."""
-    on_either_side = F.col("h_team_id").isin(*team_ids) | F.col("a_team_id").isin(*team_ids)
-    return matchups.where(on_either_side).orderBy(F.desc("season"), "match_id")
+def involving(rows: DataFrame, *team_ids: int) -> DataFrame:
+    """The matchups, predictions or features that have one of the teams on any side, newest season first."""
+    sides = [name for name in rows.columns if name.endswith("team_id") and name != "opp_team_id"]
+    found = rows.where(F.arrays_overlap(F.array(*sides), F.lit(list(team_ids))))
+    return found.orderBy(F.desc("season")) if "season" in rows.columns else found
 
 
 def index_by_team(games: DataFrame, teams: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def index_by_team(games: DataFrame, teams: DataFrame) -> DataFrame:
     # Inverting the bits reverses the order of integers and, unlike negation, cannot overflow.
     newest_first = {f"inverted_{name}": F.bitwise_not(name) for name in ("season", "day_num", "row_id")}
     sides = game_sides(contested(games), keep=["row_id", "day_num"]).withColumns(newest_first)
-    numbered = Timeline(sides, list(newest_first)).accumulate(sides, ["team_id"], {"recency": F.lit(1)})
+    numbered = Timeline(sides, list(newest_first)).accumulate(sides, ["team_id"], {"recency": "1"})
     names = teams.select("team_id", "team_name")
     named = look_up(look_up(numbered, names, ["team_id"]), names.toDF("opp_team_id", "opp_team_name"), ["opp_team_id"])
     return named.select(

@@ -17,9 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
-from bracketloom.session import small_table
 from bracketloom.settings import HOLDOUT_SEASON
-from bracketloom.sources.workspace import new_folder
 
 # By feature index: the values that lead to a node, above the first number and up to the second,
 # and the share of training rows that the feature's splits let through.
@@ -27,15 +25,15 @@ Path = Mapping[int, tuple[float, float, float]]
 
 
 def _leaves(nodes: Mapping[int, Row], node: Row, path: Path) -> Iterator[tuple[float, Path]]:
-    if node.leftChild < 0:
-        yield node.prediction, path
+    if node.left_child is None:
+        yield node.value, path
         return
-    feature, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
-    above, up_to, share = path.get(feature, (-math.inf, math.inf, 1.0))
-    branches = {node.leftChild: (above, min(up_to, threshold)), node.rightChild: (max(above, threshold), up_to)}
-    for child_id, interval in branches.items():
-        child = nodes[child_id]
-        yield from _leaves(nodes, child, {**path, feature: (*interval, share * child.rawCount / node.rawCount)})
+    above, up_to, share = path.get(node.feature_index, (-math.inf, math.inf, 1.0))
+    for child, interval in (
+        (nodes[node.left_child], (above, min(up_to, node.threshold))),
+        (nodes[node.right_child], (max(above, node.threshold), up_to)),
+    ):
+        yield from _leaves(nodes, child, {**path, node.feature_index: (*interval, share * child.n_rows / node.n_rows)})
 
 
 def _shapley_table(shares: np.ndarray) -> np.ndarray:
@@ -57,12 +55,10 @@ def _leaf_tables(spark: SparkSession, model: WinModel) -> list[tuple[np.ndarray,
     """Per leaf: its feature indices, their lower and upper bounds, and its Shapley values in log-odds."""
     if model.trees is None:
         return []
-    # Spark shows its trees' nodes only in a saved model. The learner's settings bound their number.
-    folder = new_folder(spark, "explained-model")
-    model.save(spark, folder)
     trees: dict[int, dict[int, Row]] = {}
-    for tree_id, node in spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData").collect():
-        trees.setdefault(tree_id, {})[node.id] = node
+    # The learner's settings, not the data, bound the number of nodes.
+    for node in model.nodes(spark).collect():
+        trees.setdefault(node.tree, {})[node.node] = node
     tables = []
     for tree_id, weight in enumerate(model.trees.treeWeights):
         for value, path in _leaves(trees[tree_id], trees[tree_id][0], {}):
@@ -96,12 +92,12 @@ def attribute(model: WinModel, examples: Examples) -> DataFrame:
     """Each feature's mean absolute contribution to the log-odds over the examples; 0 without any."""
     means = (
         contributions(model, examples)
-        .select(F.posexplode("contributions").alias("index", "contribution"))
-        .groupBy("index")
+        .select(F.posexplode("contributions").alias("feature_index", "contribution"))
+        .groupBy("feature_index")
         .agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"), F.count("*").alias("n_games"))
     )
-    names = small_table(examples.rows.sparkSession, enumerate(model.features), "index int, feature string")
-    return names.join(means, "index", "left").fillna(0).drop("index")
+    names = model.feature_table(examples.rows.sparkSession)
+    return names.join(means, "feature_index", "left").fillna(0).drop("feature_index")
 
 
 def feature_attribution(

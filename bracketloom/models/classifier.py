@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from bracketloom.matchups.modelling import model_features, modelling_table
 from bracketloom.operators.reshape import as_doubles
+from bracketloom.session import small_table
 from bracketloom.sources import filesystem
-from bracketloom.sources.workspace import enable_checkpoints, materialize
+from bracketloom.sources.workspace import enable_checkpoints, materialize, new_folder
 
 MAX_TREES = 1000
 
@@ -27,6 +28,11 @@ MISSING = -2e30
 # Below this many rows a task costs more to start than to run.
 LEAST_ROWS_PER_TASK = 2000
 
+NODE_SCHEMA = (
+    "tree int, node int, left_child int, right_child int, feature_index int, threshold double, "
+    "n_rows bigint, value double"
+)
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -143,6 +149,29 @@ class WinModel:
         shares = self.trees.featureImportances.toArray().tolist() if self.trees else [0.0] * len(self.features)
         return dict(sorted(zip(self.features, shares), key=lambda item: (-item[1], item[0])))
 
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row per tree node. A split sends rows up to its threshold to the left; a leaf has null children."""
+        if self.trees is None:
+            return small_table(spark, [], NODE_SCHEMA)
+        # Spark shows its trees' nodes only in a saved model.
+        folder = new_folder(spark, "trees")
+        self.trees.save(folder)
+        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        return nodes.selectExpr(
+            "treeID AS tree",
+            "id AS node",
+            "nullif(leftChild, -1) AS left_child",
+            "nullif(rightChild, -1) AS right_child",
+            "nullif(split.featureIndex, -1) AS feature_index",
+            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
+            "rawCount AS n_rows",
+            "prediction AS value",
+        )
+
+    def feature_table(self, spark: SparkSession) -> DataFrame:
+        """The features with the indices by which the trees know them."""
+        return small_table(spark, enumerate(self.features), "feature_index int, feature string")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and the feature names under ``path``, in place of an earlier model."""
         if self.trees:

@@ -51,5 +51,6 @@ def log_points_regression(spark: SparkSession, data_dir: str, season: int = HOLD
     return (
         sides.where(F.col("season") == season)
         .withColumn("fit", fit.scalar())
-        .select("row_id", "team_id", "points", formula.alias("log_prediction"), F.exp(formula).alias("predicted_points"))
+        .select("row_id", "team_id", "points", formula.alias("log_prediction"))
+        .withColumn("predicted_points", F.exp("log_prediction"))
     )

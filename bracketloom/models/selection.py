@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.scoring import log_loss
-from bracketloom.matchups.modelling import EXAMPLE
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
 from bracketloom.models.evaluation import with_log_loss
 from bracketloom.session import MAX_CONCURRENT_JOBS, concurrently, small_table
@@ -44,9 +43,10 @@ def _losses_along(
     losses, loss, holds_up_to = {}, None, -math.inf
     for threshold in thresholds:
         if threshold > holds_up_to:
-            model = WinModel.fit(training, boosting, [name for name in training.features if importances[name] >= threshold])
+            kept = [name for name in training.features if importances[name] >= threshold]
+            model = WinModel.fit(training, boosting, kept)
             loss = model.predict(holdout).rows.agg(log_loss(prediction)).first()[0]
-            holds_up_to = min((importances[name] for name, share in model.importances.items() if share), default=math.inf)
+            holds_up_to = min((importances[name] for name in kept if model.importances[name]), default=math.inf)
         losses[threshold] = loss
     return losses
 
@@ -81,6 +81,18 @@ def sweep_thresholds(
     return small_table(spark, rows, "position int, threshold double, n_features int, log_loss double")
 
 
+def refit_on_top_features(model: WinModel, training: Examples, boosting: Boosting = STANDARD_BOOSTING) -> WinModel:
+    """The same learner on only the model's ``TOP_FEATURES`` most important features."""
+    return WinModel.fit(training, boosting, list(model.importances)[:TOP_FEATURES])
+
+
+def split_usage(spark: SparkSession, model: WinModel) -> DataFrame:
+    """Per feature, how many splits use it and their ``cover``: the mean number of training rows that reach them."""
+    by_feature = model.nodes(spark).groupBy("feature_index")
+    splits = by_feature.agg(F.count("*").alias("n_splits"), F.avg("n_rows").alias("cover"))
+    return model.feature_table(spark).join(splits, "feature_index", "left").fillna(0).drop("feature_index")
+
+
 def feature_importance(
     spark: SparkSession,
     data_dir: str,
@@ -114,13 +126,26 @@ def top_feature_refit(
     examples = load_examples(spark, data_dir, saved_table)
     training = examples.before(season)
     full = WinModel.fit(training, boosting)
-    WinModel.fit(training, boosting, list(full.importances)[:TOP_FEATURES]).save(spark, f"{output_dir}/top_feature_model")
+    refit_on_top_features(full, training, boosting).save(spark, f"{output_dir}/top_feature_model")
     smaller = WinModel.load(spark, f"{output_dir}/top_feature_model")
     both = smaller.predict(full.predict(examples.during(season)), "new_prediction").rows
-    predictions = save_parquet(both.select(*EXAMPLE, "prediction", "new_prediction"), f"{output_dir}/holdout_predictions")
+    predictions = save_parquet(both.drop("values"), f"{output_dir}/holdout_predictions")
     return with_log_loss(predictions, "new_prediction", "new_log_loss")
 
 
+def top_feature_cover(
+    spark: SparkSession,
+    data_dir: str,
+    season: int = HOLDOUT_SEASON,
+    boosting: Boosting = STANDARD_BOOSTING,
+    saved_table: str | None = None,
+) -> DataFrame:
+    """Show whether each feature of the 60-feature classifier decides for many games or only for a few."""
+    training = load_examples(spark, data_dir, saved_table).before(season)
+    smaller = refit_on_top_features(WinModel.fit(training, boosting), training, boosting)
+    return split_usage(spark, smaller).orderBy(F.desc("cover"), "feature")
+
+
 def importance_threshold_sweep(
     spark: SparkSession,
     data_dir: str,

@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bracketloom.functions.arithmetic import pearson
+
 # Tasks get this module's functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -98,7 +100,8 @@ def pairwise_statistics(observations: DataFrame, least_span: float = 0.0) -> Dat
     # The window holds one row per task.
     pair = Window.partitionBy(*_PAIR)
     shift = {
-        side: F.col(f"sum_{side}") / F.col("n") - F.sum(f"sum_{side}").over(pair) / F.sum("n").over(pair) for side in "ab"
+        side: F.col(f"sum_{side}") / F.col("n") - F.sum(f"sum_{side}").over(pair) / F.sum("n").over(pair)
+        for side in "ab"
     }
 
     def varies(side: str) -> Column:
@@ -114,9 +117,3 @@ def pairwise_statistics(observations: DataFrame, least_span: float = 0.0) -> Dat
             F.when(varies("a") & varies("b"), pearson(F.sum("ab"), F.sum("aa"), F.sum("bb"))).alias("correlation"),
         )
     )
-
-
-def pearson(covariance: Column, variance_a: Column, variance_b: Column) -> Column:
-    """The correlation from centred second moments, kept from -1 to 1 against rounding; null without spread."""
-    correlation = F.try_divide(covariance, F.sqrt(variance_a) * F.sqrt(variance_b))
-    return F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)

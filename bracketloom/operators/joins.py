@@ -19,10 +19,10 @@ def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     """
     key_types = dict(facts.dtypes)
     table_keys = [f"_table_{key}" for key in keys]
-    table = table.withColumns({new: F.col(key).try_cast(key_types[key]) for new, key in zip(table_keys, keys)})
-    same_key = [F.xxhash64(*keys) == F.xxhash64(*table_keys)]
-    same_key += [F.col(key) == F.col(table_key) for key, table_key in zip(keys, table_keys)]
-    return facts.join(table.drop(*keys), same_key, how).drop(*table_keys)
+    renamed = [f"try_cast({key} AS {key_types[key]}) AS {table_key}" for key, table_key in zip(keys, table_keys)]
+    equal = zip([f"xxhash64({', '.join(keys)})", *keys], [f"xxhash64({', '.join(table_keys)})", *table_keys])
+    same_key = F.expr(" AND ".join(f"{ours} = {theirs}" for ours, theirs in equal))
+    return facts.join(table.selectExpr(f"* EXCEPT ({', '.join(keys)})", *renamed), same_key, how).drop(*table_keys)
 
 
 def pad_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

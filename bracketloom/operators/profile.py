@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bracketloom.functions.arithmetic import is_finite, total
+from bracketloom.functions.arithmetic import finite
 from bracketloom.operators.reshape import column_values
 from bracketloom.operators.timeline import Timeline
+from bracketloom.session import small_table
 from bracketloom.sources.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -29,31 +30,37 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     Spark's own exact percentile gathers a column's distinct values in one task. Here the values are
     counted, and the quartiles are read off a running count that any number of tasks can share.
     """
-    value, n = F.col("value"), F.col("n")
     values = column_values(rows, rows.columns, "column_name")
-    counts = materialize(values.groupBy("column_name", "value").agg(F.count("*").alias("n")), "value-counts")
-    finite_n = F.when(is_finite(value), n)
+    counts = materialize(
+        values.groupBy("column_name", finite("value").alias("value")).agg(
+            F.count(finite("value")).alias("n"),
+            F.count("value").alias("n_values"),
+            F.expr("count_if(abs(value) = double('inf')) AS n_infinite"),
+        ),
+        "value-counts",
+    )
     columns = counts.groupBy("column_name").agg(
-        total(F.when(value.isNotNull(), n)).alias("n_values"),
-        total(F.when(~is_finite(value) & ~F.isnan(value), n)).alias("n_infinite"),
-        total(finite_n).alias("n_finite"),
-        F.try_divide(F.sum(finite_n * value), F.sum(finite_n)).alias("mean"),
+        F.sum("n_values").alias("n_values"),
+        F.sum("n_infinite").alias("n_infinite"),
+        F.sum("n").alias("n_finite"),
+        F.expr("try_divide(sum(n * value), sum(n)) AS mean"),
     )
-    in_order = counts.withColumns({"n": finite_n, "value": F.when(is_finite(value), value)})
-    ranked = Timeline(in_order, ["value"]).accumulate(in_order, ["column_name"], {"at_or_below": n})
-    squares = F.sum(n * F.pow(value - F.col("mean"), 2))
+    ranked = Timeline(counts, ["value"]).accumulate(counts, ["column_name"], {"at_or_below": "n"})
     # The broadcast holds one row per column.
-    return (
-        ranked.join(F.broadcast(columns), "column_name")
+    profiles = (
+        ranked.drop("n_values", "n_infinite")
+        .join(F.broadcast(columns), "column_name")
         .groupBy(*columns.columns)
         .agg(
-            F.sqrt(F.try_divide(squares, F.col("n_finite") - 1)).alias("std"),
-            F.min(value).alias("min_value"),
+            F.expr("sqrt(try_divide(sum(n * pow(value - mean, 2)), n_finite - 1)) AS std"),
+            F.min("value").alias("min_value"),
             *[_quantile(fraction).alias(name) for name, fraction in QUARTILES.items()],
-            F.max(value).alias("max_value"),
+            F.max("value").alias("max_value"),
         )
         .drop("n_finite")
     )
+    names = small_table(rows.sparkSession, zip(rows.columns), "column_name string")
+    return names.join(profiles, "column_name", "left").fillna(0, ["n_values", "n_infinite"])
 
 
 def approximate_quartiles(value: Column | str) -> list[Column]:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bracketloom.functions.constants import constant_array
+
 _COPIES_PER_STEP = 4096
 
 
@@ -21,26 +23,19 @@ def game_sides(
     Every side has ``season``, ``team_id``, ``opp_team_id`` and the ``keep`` columns. ``own`` and
     ``opposing`` map further output names to source columns without their ``w_`` or ``l_``.
     """
-    won = F.col("win") == 1
-
-    def pick(columns: Mapping[str, str], winner_takes: str, loser_takes: str) -> list[Column]:
-        return [
-            F.when(won, F.col(winner_takes + source)).otherwise(F.col(loser_takes + source)).alias(name)
-            for name, source in columns.items()
-        ]
-
-    return games.withColumn("win", F.explode(F.lit([1, 0]))).select(
+    own, opposing = {"team_id": "team_id", **(own or {})}, {"opp_team_id": "team_id", **(opposing or {})}
+    return games.selectExpr("*", "explode(array(1, 0)) AS win").selectExpr(
         "season",
         *keep,
         "win",
-        *pick({"team_id": "team_id", **(own or {})}, "w_", "l_"),
-        *pick({"opp_team_id": "team_id", **(opposing or {})}, "l_", "w_"),
+        *[f"if(win = 1, w_{source}, l_{source}) AS {name}" for name, source in own.items()],
+        *[f"if(win = 1, l_{source}, w_{source}) AS {name}" for name, source in opposing.items()],
     )
 
 
 def counts_as_game() -> Column:
     """True for every side but the losing one of a team's game against itself, which is one game."""
-    return (F.col("win") == 1) | (F.col("team_id") != F.col("opp_team_id"))
+    return F.expr("win = 1 OR team_id != opp_team_id")
 
 
 def as_doubles(columns: Sequence[str]) -> Column:
@@ -54,7 +49,7 @@ def column_values(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequ
     Unlike ``DataFrame.unpivot``, this generates no code per column, which counts for hundreds.
     """
     long = rows.select(*keep, F.posexplode(as_doubles(columns)).alias("_column", "value"))
-    return long.select(*keep, F.lit(list(columns))[F.col("_column")].alias(name), "value")
+    return long.select(*keep, constant_array(columns, "string")[F.col("_column")].alias(name), "value")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -8,7 +8,6 @@ add up to. The cuts come from a sample and affect only the balance of the work,
 from __future__ import annotations
 
 import itertools
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,8 +15,8 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from bracketloom.functions.constants import constant_array
 from bracketloom.session import shuffle_partitions
 
 SLICE_ROWS_SETTING = "spark.bracketloom.sliceRows"
@@ -37,7 +36,7 @@ class _Cuts:
 
     def slice_of(self, key: Column) -> Column:
         """The number of cuts below ``key``, by binary search."""
-        steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))]).cast("array<int>")
+        steps = constant_array([1 << bit for bit in reversed(range(self.count.bit_length()))], "int")
         return F.aggregate(
             steps,
             F.lit(0),
@@ -59,17 +58,17 @@ class Timeline:
         self,
         rows: DataFrame,
         by: Sequence[str],
-        sums: Mapping[str, Column] | None = None,
-        previous: Mapping[str, Column] | None = None,
+        sums: Mapping[str, str] | None = None,
+        previous: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Add running figures within the groups ``by``, where null is a group like any other.
 
         Args:
             rows: All rows of the table, perhaps with more columns.
-            sums: Values to add up to and including each row; nulls add 0.
-            previous: Values to take from the row just before; null in a group's first row.
+            sums: SQL expressions to add up to and including each row; nulls add 0.
+            previous: SQL expressions to take from the row just before; null in a group's first row.
         """
-        sums = {name: F.coalesce(value, F.lit(0)) for name, value in (sums or {}).items()}
+        sums = {name: f"coalesce({value}, 0)" for name, value in (sums or {}).items()}
         previous = previous or {}
         cuts = self._cuts(by, self._slice_rows) if self._size > self._slice_rows else None
         if not cuts or not cuts.count:
@@ -80,11 +79,11 @@ class Timeline:
         within = sliced.withColumns({**self._running([*by, "_slice"], sums, previous), "_opens_slice": opens_slice})
         handed = self._handovers(sliced, by, cuts, sums, previous)
         receives = (F.col("_slice") == F.col("_handed.slice")) & (F.struct(*by) == F.col("_handed.group"))
-        earlier = F.col("_handed.figures")
+        earlier, first = F.col("_handed.figures"), F.col("_opens_slice")
         return (
             within.join(F.broadcast(handed), receives, "left")
             .withColumns({name: F.col(name) + F.coalesce(earlier[name], F.lit(0)) for name in sums})
-            .withColumns({name: F.when(F.col("_opens_slice"), earlier[name]).otherwise(F.col(name)) for name in previous})
+            .withColumns({name: F.when(first, earlier[name]).otherwise(F.col(name)) for name in previous})
             .drop("_slice", "_opens_slice", "_handed")
         )
 
@@ -95,7 +94,7 @@ class Timeline:
         sliced = self._table.withColumn("_slice", cuts.slice_of(F.struct(*self._order)))
         sizes = dict(sliced.groupBy("_slice").count().collect())
         starts = list(itertools.accumulate((sizes.get(number, 0) for number in range(cuts.count)), initial=0))
-        start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("_slice")]
+        start = constant_array(starts, "bigint")[F.col("_slice")]
         within = F.row_number().over(Window.partitionBy("_slice").orderBy(*self._order))
         return sliced.withColumn(name, start + within - 1).drop("_slice")
 
@@ -115,16 +114,16 @@ class Timeline:
         sample = keys.sample(step / slice_rows, seed=0).orderBy(*keys.columns).take(2 * step * MAX_SLICES)
         groups = itertools.groupby(sample, lambda key: key[: len(by)])
         cuts = [key.asDict() for _, group in groups for key in itertools.islice(group, step - 1, None, step)]
-        return _Cuts(F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema)), len(cuts))
+        return _Cuts(constant_array(cuts, keys.schema.simpleString()), len(cuts))
 
     def _running(
-        self, by: Sequence[str], sums: Mapping[str, Column], previous: Mapping[str, Column]
+        self, by: Sequence[str], sums: Mapping[str, str], previous: Mapping[str, str]
     ) -> dict[str, Column]:
         in_order = Window.partitionBy(*by).orderBy(*self._order)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {
-            **{name: F.sum(value).over(so_far) for name, value in sums.items()},
-            **{name: F.lag(value).over(in_order) for name, value in previous.items()},
+            **{name: F.expr(f"sum({value})").over(so_far) for name, value in sums.items()},
+            **{name: F.lag(F.expr(value)).over(in_order) for name, value in previous.items()},
         }
 
     def _handovers(
@@ -132,8 +131,8 @@ class Timeline:
         sliced: DataFrame,
         by: Sequence[str],
         cuts: _Cuts,
-        sums: Mapping[str, Column],
-        previous: Mapping[str, Column],
+        sums: Mapping[str, str],
+        previous: Mapping[str, str],
     ) -> DataFrame:
         """One row per cut: its group's sums so far and last values, for the slice that follows it."""
         next_cut = F.get(cuts.keys, F.col("_slice"))
@@ -142,8 +141,8 @@ class Timeline:
             sliced.where(ends_at_cut)
             .groupBy(*by, "_slice")
             .agg(
-                *[F.sum(value).alias(name) for name, value in sums.items()],
-                *[F.max_by(value, F.struct(*self._order)).alias(name) for name, value in previous.items()],
+                *[F.expr(f"sum({value})").alias(name) for name, value in sums.items()],
+                *[F.max_by(F.expr(value), F.struct(*self._order)).alias(name) for name, value in previous.items()],
             )
         )
         so_far = Window.partitionBy(*by).orderBy("_slice")

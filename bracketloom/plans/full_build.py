@@ -74,7 +74,8 @@ def build_stage(
 
     ``layout`` takes the further arguments of ``StageFolder``.
     """
-    return build_all(StageFolder(spark, data_dir, stage, **layout), output_dir or f"{data_dir}/training", season, settings)
+    sources = StageFolder(spark, data_dir, stage, **layout)
+    return build_all(sources, output_dir or f"{data_dir}/training", season, settings)
 
 
 def full_build_run(

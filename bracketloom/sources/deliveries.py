@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from bracketloom.session import shuffle_partitions, small_table
 from bracketloom.sources import filesystem
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = (
+    "path string, modificationTime timestamp, length bigint, content binary, folder string, stage int, file string"
+)
 
 
 @dataclass(frozen=True)
@@ -36,21 +38,19 @@ class DeliveryTree:
 
     def files(self) -> DataFrame:
         """List the tree. A filter on folder, stage or name spares the other files from being read."""
-        # The line end that laying out adds is what keeps empty files in Spark's listing.
-        as_delivered = F.substring("content", 1, (F.col("length") - 1).cast("int"))
+        if all(entry.is_file for entry in filesystem.list_folder(self.spark, self.root)):
+            listed = small_table(self.spark, [], _LISTING)
+        else:
+            listed = self.spark.read.format("binaryFile").schema(_LISTING).load(self.root)
         id_and_name = r"\A(-?[0-9]+)-(.*)"
-        return (
-            self.spark.read.format("binaryFile")
-            .schema(f"{_BINARY_FILE}, folder string, stage int, file string")
-            .load(self.root)
-            .select(
-                F.regexp_extract("file", id_and_name, 1).cast("bigint").alias("file_id"),
-                F.url_decode(F.coalesce("folder", F.lit(""))).alias("folder"),
-                "stage",
-                F.url_decode(F.regexp_extract("file", id_and_name, 2)).alias("file_name"),
-                as_delivered.alias("content"),
-                "path",
-            )
+        return listed.select(
+            F.regexp_extract("file", id_and_name, 1).cast("bigint").alias("file_id"),
+            F.url_decode(F.coalesce("folder", F.lit(""))).alias("folder"),
+            "stage",
+            F.url_decode(F.regexp_extract("file", id_and_name, 2)).alias("file_name"),
+            # The line end that laying out adds, and that is cut off here, keeps empty files in Spark's listing.
+            F.expr("substring(content, 1, int(length) - 1) AS content"),
+            "path",
         )
 
 
@@ -59,7 +59,8 @@ def files_in_folder(spark: SparkSession, path: str, stage: int = 1) -> DataFrame
     path = path.rstrip("/")
     filled = spark.read.format("binaryFile").load(path).select("path", "content")
     # Spark's listing leaves out files of no bytes.
-    empty = [(f"{path}/{entry.name}", None) for entry in filesystem.list_folder(spark, path) if entry.is_file and not entry.size]
+    entries = filesystem.list_folder(spark, path)
+    empty = [(f"{path}/{entry.name}", None) for entry in entries if entry.is_file and not entry.size]
     name = F.substring_index("path", "/", -1)
     return filled.unionByName(small_table(spark, empty, filled.schema)).select(
         F.xxhash64(name).alias("file_id"),

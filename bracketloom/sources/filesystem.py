@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -24,11 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
+def list_folder(spark: SparkSession, path: str) -> Iterator[Entry]:
     """What lies directly in a folder; nothing if the folder doesn't exist."""
     file_system, location = _locate(spark, path)
     found = file_system.listStatus(location) if file_system.exists(location) else []
-    return [Entry(status.getPath().getName(), status.getLen(), status.isFile()) for status in found]
+    return (Entry(status.getPath().getName(), status.getLen(), status.isFile()) for status in found)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -25,6 +25,9 @@ class Version:
     seasons: dict[str, str] = field(default_factory=dict)
     feeds: dict[str, int] = field(default_factory=dict)
 
+    def includes(self, feed: str | None, batch: int) -> bool:
+        return feed in self.feeds and batch <= self.feeds[feed]
+
 
 class SeasonTable:
     """Rows under ``<path>/data/write=<id>/season=<n>``, listed by the newest file in ``<path>/versions``.
@@ -42,7 +45,9 @@ class SeasonTable:
         """The current state; number 0 if nothing has been stored."""
         folder = f"{self._path}/versions"
         names = [entry.name for entry in filesystem.list_folder(self._spark, folder) if entry.name.endswith(".json")]
-        return Version(**json.loads(filesystem.read_text(self._spark, f"{folder}/{max(names)}"))) if names else Version()
+        if not names:
+            return Version()
+        return Version(**json.loads(filesystem.read_text(self._spark, f"{folder}/{max(names)}")))
 
     def read(self) -> DataFrame:
         """The rows of the current version."""
@@ -72,7 +77,7 @@ class SeasonTable:
                 exceeds those applied before, which makes it safe to repeat changes that add up.
         """
         version = self.version()
-        if feed is not None and batch <= version.feeds.get(feed, -1):
+        if version.includes(feed, batch):
             return
         feeds = {} if feed is None else {feed: batch}
         if not version.seasons:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,7 @@ from bracketloom.session import concurrently
 from bracketloom.sources import filesystem
 from bracketloom.sources.archive import Tables
 from bracketloom.sources.csv_tables import csv_reader, read_csv, write_csv
-from bracketloom.sources.schemas import SCHEMAS, TEXT
+from bracketloom.sources.schemas import SCHEMAS, TEXT, TIME
 
 # Declared columns that no feature needs. A source may leave them out.
 OPTIONAL_COLUMNS = {
@@ -69,6 +70,9 @@ class StageFolder:
     def path(self, name: str) -> str:
         return self._paths.get(name, f"{self._folder}/{name}.csv")
 
+    def has(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open(name)
@@ -91,11 +95,24 @@ class StageFolder:
     def export(self, tables: Tables, names: Iterable[str]) -> None:
         """Fill the stage folder with the named tables, values unchanged."""
         self._opened.clear()
-        concurrently(self.spark, [partial(write_csv, tables[name], self.path(name)) for name in names])
+        concurrently(self.spark, [partial(write_csv, tables[name], f"{self._folder}/{name}.csv") for name in names])
+
+    def to_archive(self, archive_dir: str, names: Sequence[str]) -> None:
+        """Write the named tables as an archive, on which every job can run. Rows without a time arrive now."""
+        self.require(names)
+        now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast(TIME)
+
+        def write(name: str) -> None:
+            rows = self[name]
+            if "received_at" in rows.columns:
+                rows = rows.withColumn("received_at", F.coalesce("received_at", now))
+            rows.write.parquet(f"{archive_dir}/{name}.parquet", mode="errorifexists")
+
+        concurrently(self.spark, [partial(write, name) for name in names])
 
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
-        if not filesystem.exists(self.spark, path):
+        if not self.has(name):
             raise SourceError(f"Source {name} is missing: there is no {path}.")
         header = csv_reader(self.spark).csv(path).columns
         headings = {_plain(HEADER_SYNONYMS.get(_plain(heading), heading)): heading for heading in reversed(header)}

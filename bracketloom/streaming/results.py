@@ -101,7 +101,7 @@ def stream_labelled_matchups(spark: SparkSession, data_dir: str, output_dir: str
     teams = materialize(rates.join(allowed, TEAM_SEASON, "full"), "key-features")
 
     games = with_both_teams(label_games(arriving(spark, data_dir, "tourney_games")), teams)
-    differences = [(F.col(f"h{name}") - F.col(f"a{name}")).alias(f"{name}_diff") for name in ("win_perc", "pythag_wins")]
+    differences = [F.expr(f"h{name} - a{name} AS {name}_diff") for name in ("win_perc", "pythag_wins")]
     examples = with_expected_margins(games, "exp_score").select(*EXAMPLE, *differences, "exp_score")
 
     folder = stream_folder(spark, output_dir, "labelled_matchups")

@@ -15,6 +15,8 @@ from bracketloom.sources.workspace import new_folder
 FILES_PER_BATCH_SETTING = "spark.bracketloom.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
+_FEED = "stream"
+
 
 def arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A source table as a stream, in its declared schema."""
@@ -52,11 +54,16 @@ def keep_current(
         summarize: Reduces a batch to one row of the table per key.
         combine: Joins the stored rows of those keys with the batch's; by default these replace them.
     """
+    spark, path = stream.sparkSession, f"{folder}/table"
 
     def merge(batch: DataFrame, number: int) -> None:
-        SeasonTable(batch.sparkSession, path).merge(summarize(batch), key, combine, feed="stream", batch=number)
+        target = SeasonTable(batch.sparkSession, path)
+        if target.version().includes(_FEED, number):
+            # The table has these rows already, but the stream's own state moves on only if they are computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            target.merge(summarize(batch), key, combine, _FEED, number)
 
-    spark, path = stream.sparkSession, f"{folder}/table"
     catch_up(stream.writeStream.outputMode("update").foreachBatch(merge), folder)
     table = SeasonTable(spark, path)
     return table.read() if table.version().number else summarize(small_table(spark, [], stream.schema))

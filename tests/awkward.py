@@ -72,7 +72,8 @@ def awkward_files() -> list[dict]:
         ("a", 1, "abc", b"x\n1\r"),
         ("a", 1, ".hidden*[1].csv", b"x,y\n1,2\n"),
     ]
-    return [dict(zip(("folder", "stage", "file_name", "content"), file)) for file in files]
+    columns = ("file_id", "folder", "stage", "file_name", "content")
+    return [dict(zip(columns, (file_id, *file))) for file_id, file in enumerate(files, start=-1)]
 
 
 def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:

@@ -3,17 +3,51 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from bracketloom.definitions import defined_jobs
 from bracketloom.jobs import JOBS
+from bracketloom.operators.timeline import SLICE_ROWS_SETTING
 from tests.comparing import assert_as_defined
+from tests.plan_checks import unscalable_steps
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test, intermediate ones too."""
+    seen, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        seen.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return seen
 
 
 @pytest.mark.parametrize("name", defined_jobs())
-def test_on_the_sample_archive(spark, sample_dir, name):
-    assert_as_defined(JOBS[name](spark, sample_dir), name, sample_dir)
+def test_on_the_sample_archive_with_plans_that_scale(spark, sample_dir, written, name):
+    result = JOBS[name](spark, sample_dir)
+    assert [step for rows in [*written, result] for step in unscalable_steps(rows)] == []
+    assert_as_defined(result, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", defined_jobs())
 def test_on_awkward_rows(spark, awkward_dir, name):
     assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stats_matchup_table", "rank_matchup_table", "coach_tenure", "team_matchup_history", "ranking_corrections_merge"],
+)
+def test_with_sliced_groups_no_broadcasts_and_another_time_zone(spark, awkward_dir, configure, name):
+    configure(
+        {SLICE_ROWS_SETTING: 8, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "Asia/Tokyo"}
+    )
+    assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", sorted(set(defined_jobs()) - {"feature_label_correlation", "feature_redundancy"}))
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_as_defined(JOBS[name](spark, empty_dir), name, empty_dir)
