@@ -11,10 +11,13 @@ from bracketloom.features.ranks import is_final_rank
 from bracketloom.ingest.merges import RANKINGS_CUT_OFF, received_before
 from bracketloom.matchups.games import contested
 from bracketloom.operators.correlation import pairwise_statistics
+from bracketloom.operators.grouping import tally
 from bracketloom.operators.joins import look_up, spread
 from bracketloom.operators.profile import approximate_quartiles
+from bracketloom.session import shuffle_partitions
 from bracketloom.settings import CANDIDATE_SYSTEMS, FINAL_RANKING_DAY, SHORTLISTED_SYSTEMS, TEAM_SEASON
 from bracketloom.sources.archive import Archive, read_table
+from bracketloom.sources.workspace import materialize
 
 # The distinct-count sketches' relative standard deviation; an error of 5% is five times as much.
 SKETCH_ERROR = 0.01
@@ -46,14 +49,27 @@ def profile_systems(rankings: DataFrame, counted: Column) -> DataFrame:
 
 
 def last_words(rankings: DataFrame) -> DataFrame:
-    """Each system's mean ``rank`` for a team-season on the last day that it ranks it before the tournaments."""
-    ranked = rankings.where(F.col("ordinal_rank").isNotNull() & (F.col("ranking_day_num") <= FINAL_RANKING_DAY))
-    return (
-        ranked.groupBy(*TEAM_SEASON, "system_name", "ranking_day_num")
-        .agg(F.avg("ordinal_rank").alias("rank"))
-        .groupBy(*TEAM_SEASON, "system_name")
-        .agg(F.max_by("rank", "ranking_day_num").alias("rank"))
+    """Each system's mean ``rank`` for a team-season on the last day that it ranks it before the tournaments.
+
+    Grouping by day would shuffle nearly every row. A first pass needs no days as keys: it finds the best
+    and worst rank of the last day, which are the same unless a correction was sent. Only the corrected
+    ones are averaged in a second pass.
+    """
+    verdict, day = [*TEAM_SEASON, "system_name"], "ranking_day_num"
+    ranked = rankings.where(F.col("ordinal_rank").isNotNull() & (F.col(day) <= FINAL_RANKING_DAY))
+
+    def last_with_greatest(value: str) -> Column:
+        return F.expr(f"max_by(ordinal_rank, shiftleft(bigint({day}), 32) + ({value} + {2**31}))")
+
+    last_days = ranked.groupBy(*verdict).agg(
+        F.max(day).alias(day),
+        last_with_greatest("~ordinal_rank").alias("best"),
+        last_with_greatest("ordinal_rank").alias("worst"),
     )
+    last_days = materialize(last_days, "last-ranks")
+    corrected = materialize(last_days.where("best != worst"), "corrected-ranks")
+    averaged = look_up(ranked, corrected, [*verdict, day], "left_semi").groupBy(*verdict).agg(F.avg("ordinal_rank"))
+    return last_days.where("best = worst").selectExpr(*verdict, "double(best) AS rank").union(averaged)
 
 
 def judge_systems(rankings: DataFrame, tourney_games: DataFrame) -> DataFrame:
@@ -91,24 +107,15 @@ def prior_delivery_profile(spark: SparkSession, data_dir: str, cut_off: datetime
 
 def final_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in which seasons each system published a final list, and for how many of the teams it ranks."""
-    teams = (
-        read_table(spark, data_dir, "rankings")
-        .groupBy("system_name", *TEAM_SEASON)
-        .agg(
-            F.max("ranking_day_num").alias("last_day"),
-            F.bool_or(F.col("ordinal_rank").isNotNull()).alias("ranked"),
-            F.bool_or(is_final_rank()).alias("ranked_finally"),
-        )
-    )
-    return (
-        teams.groupBy("system_name", "season")
-        .agg(
-            F.max("last_day").alias("last_day"),
-            F.count_if("ranked").alias("n_teams"),
-            F.count_if("ranked_finally").alias("n_final_teams"),
-        )
-        .withColumn("final_share", F.try_divide("n_final_teams", "n_teams"))
+    ranked = "ordinal_rank IS NOT NULL"
+    coverage = tally(
+        read_table(spark, data_dir, "rankings"),
+        ["system_name", "season"],
+        "team_id",
+        distinct={"n_teams": ranked, "n_final_teams": f"{ranked} AND ranking_day_num = {FINAL_RANKING_DAY}"},
+        maxima={"last_day": "ranking_day_num"},
     )
+    return coverage.withColumn("final_share", F.try_divide("n_final_teams", "n_teams"))
 
 
 def rank_pivot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +173,8 @@ def approx_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many teams and team-seasons each system covers, shuffling only fixed-size sketches."""
     return (
         read_table(spark, data_dir, "rankings")
+        # Every task sends a sketch per system, so their number is kept from growing with the number of files.
+        .coalesce(shuffle_partitions(spark))
         .groupBy("system_name")
         .agg(
             F.count("*").alias("n_rows"),

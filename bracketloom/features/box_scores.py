@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bracketloom.functions.arithmetic import ratio, total
+from bracketloom.functions.arithmetic import ratio
+from bracketloom.operators.grouping import tally
 from bracketloom.operators.reshape import game_sides
 from bracketloom.settings import TEAM_SEASON
 from bracketloom.sources.archive import read_table
@@ -45,25 +45,10 @@ def box_sides(box_scores: DataFrame) -> DataFrame:
 
 
 def sum_box_scores(box_scores: DataFrame) -> DataFrame:
-    """Totals per team-season. Wins are distinct winning days; games add the distinct losing days.
-
-    Days are gathered as bits, 64 to a word. Unlike a distinct count, that lets each task combine
-    a team's games before the shuffle.
-    """
-
-    def days_where(win: int) -> str:
-        return f"bit_count(bit_or(if(win = {win}, shiftleft(1L, day_num & 63), 0)))"
-
-    per_word = (
-        box_sides(box_scores)
-        .groupBy(*TEAM_SEASON, F.shiftright("day_num", 6))
-        .agg(
-            F.expr(f"{days_where(1)} + {days_where(0)} AS games"),
-            F.expr(f"{days_where(1)} AS wins"),
-            *[F.expr(f"sum({name}) AS {name}") for name in TOTALS],
-        )
-    )
-    return per_word.groupBy(*TEAM_SEASON).agg(*[total(name).alias(name) for name in ("games", "wins", *TOTALS)])
+    """Totals per team-season. Wins are distinct winning days; games add the distinct losing days."""
+    days = {"wins": "win = 1", "losses": "win = 0"}
+    totals = tally(box_sides(box_scores), TEAM_SEASON, "day_num", days, sums={name: name for name in TOTALS})
+    return totals.selectExpr(*TEAM_SEASON, "wins + losses AS games", "wins", *TOTALS)
 
 
 def box_score_rates(box_scores: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketloom.features.spine import fill_gaps
+from bracketloom.features.spine import with_block
+from bracketloom.operators.grouping import greatest_row
 from bracketloom.operators.reshape import game_sides
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings
 from bracketloom.sources.archive import read_table
@@ -15,13 +16,10 @@ CONFERENCE_FEATURES = ["conf_champ", "major_conf"]
 
 def find_champions(conf_games: DataFrame) -> DataFrame:
     """The winner of each conference's last game; of several on the last day, the first reported counts."""
-    latest_then_first = F.struct("day_num", F.bitwise_not("row_id"), F.col("w_team_id").alias("team_id"))
-    return (
-        conf_games.where(F.col("conf_abbrev").isNotNull())
-        .groupBy("league_id", "season", "conf_abbrev")
-        .agg(F.max(latest_then_first).alias("final"))
-        .select("season", "league_id", "conf_abbrev", "final.team_id", "final.day_num")
-    )
+    latest_then_first = ["day_num", F.bitwise_not("row_id"), F.col("w_team_id").alias("team_id")]
+    conference = ["season", "league_id", "conf_abbrev"]
+    finals = greatest_row(conf_games.dropna(subset=["conf_abbrev"]), conference, latest_then_first)
+    return finals.select(*conference, "team_id", "day_num")
 
 
 def find_memberships(conf_games: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
@@ -46,8 +44,8 @@ def with_conference_features(
     for name, flagged in flags.items():
         if settings.one_row_per_team:
             flagged = flagged.groupBy(*TEAM_SEASON).agg(F.max(name).alias(name))
-        teams = teams.join(flagged.select(*TEAM_SEASON, name), TEAM_SEASON, "left")
-    return fill_gaps(teams, dict.fromkeys(flags, 0.0), settings)
+        teams = with_block(teams, flagged.select(*TEAM_SEASON, name), settings)
+    return teams
 
 
 def conference_champions(spark: SparkSession, data_dir: str) -> DataFrame:

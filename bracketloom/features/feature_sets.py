@@ -19,12 +19,13 @@ from bracketloom.features.ranks import (
 )
 from bracketloom.features.results import RESULT_FEATURES, measure_form, played_games, with_result_features
 from bracketloom.features.seeds import seeds_of
-from bracketloom.features.spine import fill_gaps, tournament_teams
+from bracketloom.features.spine import fill_gaps, tournament_teams, with_block
 from bracketloom.functions.basketball import season_trend
 from bracketloom.operators.joins import look_up, pad_keys
 from bracketloom.session import concurrently
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive, Tables
+from bracketloom.sources.workspace import materialize
 
 STATS_FEATURES = [*CONFERENCE_FEATURES, *RATES, *RESULT_FEATURES, *COACH_FEATURES]
 
@@ -39,14 +40,13 @@ def compared_features(feature_set: DataFrame) -> list[str]:
 
 
 def _stats_of(spine: DataFrame, tables: Tables, settings: FeatureSettings) -> DataFrame:
-    rates = spine.join(box_score_rates(tables["box_scores"]), TEAM_SEASON, "left")
-    teams = with_result_features(fill_gaps(rates, dict.fromkeys(RATES, 0.0), settings), tables, settings)
+    teams = with_block(spine, box_score_rates(tables["box_scores"]), settings)
+    teams = with_result_features(teams, tables, settings)
     teams = with_conference_features(teams, tables["conf_games"], settings)
     spells = CoachSpells(tables["team_coaches"]).features(tables["tourney_games"])
     if settings.one_row_per_team:
-        teams = teams.join(opening_spells(spells), TEAM_SEASON, "left")
-    else:
-        teams = look_up(pad_keys(spells, spine), teams, TEAM_SEASON, "inner")
+        return with_block(teams, opening_spells(spells), settings)
+    teams = look_up(pad_keys(spells, spine), teams, TEAM_SEASON, "inner")
     return fill_gaps(teams, dict.fromkeys(COACH_FEATURES, 0.0), settings)
 
 
@@ -79,12 +79,17 @@ def build_combined_features(
 ) -> DataFrame:
     """One row of all features per tournament team or entrant, for the seasons that both kinds cover.
 
-    ``only`` leaves out the rows of other seasons, and the work for them, without changing any value.
+    Both halves are built side by side and stored, so the result is cheap to read again. ``only`` leaves
+    out the rows of other seasons, and the work for them, without changing any value.
     """
     settings = replace(settings, one_row_per_team=True)
     spine = tournament_teams(tables, settings.combined_seasons(only), include_entrants=True)
     stats, ranks = concurrently(
-        tables.spark, [lambda: _stats_of(spine, tables, settings), lambda: _ranks_of(spine, tables, settings)]
+        tables.spark,
+        [
+            lambda: materialize(_stats_of(spine, tables, settings), "stats-features"),
+            lambda: materialize(_ranks_of(spine, tables, settings), "rank-features"),
+        ],
     )
     features = [*STATS_FEATURES, *rank_feature_names(settings)]
     return _finish(stats.join(ranks, TEAM_SEASON), features, settings.combined_seasons())

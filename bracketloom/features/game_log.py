@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.features.results import scored_sides
-from bracketloom.operators.joins import look_up
 from bracketloom.operators.timeline import Timeline
-from bracketloom.settings import TEAM_SEASON
 from bracketloom.sources.archive import read_table
 
 
@@ -24,32 +21,36 @@ def number_sides(games: DataFrame) -> DataFrame:
 def figures_before_games(games: DataFrame) -> DataFrame:
     """Both sides of every game, with the team's season figures up to the day before.
 
-    The running figures are taken over one row per team and day, so a window never holds more rows
-    than a season has days.
+    They are the running sums of the season less those of the day. Both follow one sort order, so the
+    sides are shuffled once and nothing is joined back.
     """
+    tallies = {
+        "games": "1",
+        "wins": "win",
+        "points": "points",
+        "scores": "int(points IS NOT NULL)",
+        "opp_points": "opp_points",
+        "opp_scores": "int(opp_points IS NOT NULL)",
+    }
     sides = scored_sides(games, "row_id", "day_num")
-    team_day = [*TEAM_SEASON, "day_num"]
-    days = sides.groupBy(*team_day).agg(
-        F.count("*").alias("games"),
-        F.sum("win").alias("wins"),
-        F.sum("points").alias("points"),
-        F.count("points").alias("scores"),
-        F.sum("opp_points").alias("opp_points"),
-        F.count("opp_points").alias("opp_scores"),
+    timeline = Timeline(sides, ["day_num", "row_id", "win"])
+    for span, group in {"season": ["team_id", "season"], "day": ["team_id", "season", "day_num"]}.items():
+        sides = timeline.accumulate(sides, group, {f"{span}_{name}": value for name, value in tallies.items()})
+
+    def before(name: str) -> str:
+        return f"season_{name} - day_{name}"
+
+    return sides.selectExpr(
+        "row_id",
+        "win",
+        "season",
+        "day_num",
+        "team_id",
+        f"{before('games')} AS games_before",
+        f"try_divide({before('wins')}, {before('games')}) AS win_perc_before",
+        f"try_divide({before('points')}, {before('scores')}) AS ppg_before",
+        f"try_divide({before('opp_points')}, {before('opp_scores')}) AS oppg_before",
     )
-    earlier_days = Window.partitionBy("team_id", "season").orderBy("day_num").rowsBetween(Window.unboundedPreceding, -1)
-
-    def before(name: str) -> Column:
-        return F.sum(name).over(earlier_days)
-
-    standings = days.select(
-        *team_day,
-        F.coalesce(before("games"), F.lit(0)).alias("games_before"),
-        F.try_divide(before("wins"), before("games")).alias("win_perc_before"),
-        F.try_divide(before("points"), before("scores")).alias("ppg_before"),
-        F.try_divide(before("opp_points"), before("opp_scores")).alias("oppg_before"),
-    )
-    return look_up(sides.select("row_id", "win", "season", "day_num", "team_id"), standings, team_day)
 
 
 def team_game_sides(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bracketloom.functions.constants import sql_constant
+from bracketloom.operators.grouping import tally
 from bracketloom.operators.joins import look_up
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings
 from bracketloom.sources.archive import read_table
@@ -54,6 +56,11 @@ def mark_trusted_ranks(
     return trusted.where(F.col("ordinal_rank").isNotNull()).join(landmarks, LIST, how)
 
 
+def by_system(system: str) -> str:
+    """The SQL condition that a row comes from this system."""
+    return f"system_name = {sql_constant(system)}"
+
+
 def mean_rank(condition: str) -> Column:
     """Aggregate: the mean of the non-null ranks in the rows that meet a condition in SQL."""
     return F.expr(f"avg(if({condition}, ordinal_rank, NULL))")
@@ -85,22 +92,18 @@ def ranks_as_of(rankings: DataFrame, days_back: Sequence[int], settings: Feature
         .agg(F.array(*standing_days).alias("standing"))
         .select("system_name", "season", F.inline("standing"))
     )
-    per_system = (
+    n_systems = " + ".join(f"max(bigint({by_system(system)}))" for system in settings.systems)
+    return (
         trusted.where(F.col("ordinal_rank").isNotNull())
         .join(F.broadcast(standing), LIST)
         .groupBy(*TEAM_SEASON, "days_back")
+        .agg(F.avg("ordinal_rank").alias("avg_rank"), F.expr(n_systems).alias("n_systems"))
     )
-    n_systems = sum(F.max((F.col("system_name") == system).cast("bigint")) for system in settings.systems)
-    return per_system.agg(F.avg("ordinal_rank").alias("avg_rank"), n_systems.alias("n_systems"))
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each ranking system's publishing days within a season, from the first and from the last."""
-    lists = (
-        read_table(spark, data_dir, "rankings")
-        .groupBy(*LIST)
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("team_id").alias("n_teams"))
-    )
+    lists = tally(read_table(spark, data_dir, "rankings"), LIST, "team_id", {"n_teams": "true"}, sums={"n_rows": "1"})
     return number_lists(lists).select(*LIST, "from_first", "from_last", "n_rows", "n_teams")
 
 

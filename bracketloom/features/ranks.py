@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bracketloom.features.rank_lists import HISTORY_RANKS, earlier_ranks, mark_trusted_ranks, mean_rank, trusted_ranks
+from bracketloom.features.rank_lists import (
+    HISTORY_RANKS,
+    by_system,
+    earlier_ranks,
+    mark_trusted_ranks,
+    mean_rank,
+    trusted_ranks,
+)
 from bracketloom.features.spine import fill_gaps
 from bracketloom.functions.arithmetic import mean_of_present, ratio
-from bracketloom.functions.constants import sql_constant
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.workspace import materialize
@@ -28,13 +34,13 @@ def is_final_rank(settings: FeatureSettings = DEFAULTS) -> Column:
 def _pivot(ranks: DataFrame, settings: FeatureSettings, *also: Column) -> DataFrame:
     """One row per team-season with each system's final rank; their mean, avg_rank_c, fills the gaps."""
     columns = system_columns(settings)
-    by_system = [
-        mean_rank(f"ranking_day_num = {settings.final_day} AND system_name = {sql_constant(system)}").alias(name)
+    finals = [
+        mean_rank(f"ranking_day_num = {settings.final_day} AND {by_system(system)}").alias(name)
         for system, name in zip(settings.systems, columns)
     ]
     return (
         ranks.groupBy(*TEAM_SEASON)
-        .agg(*by_system, *also)
+        .agg(*finals, *also)
         .withColumn("avg_rank_c", mean_of_present(columns))
         .withColumns({name: F.expr(f"coalesce(`{name}`, avg_rank_c)") for name in columns})
     )

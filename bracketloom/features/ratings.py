@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.features.results import scored_sides
+from bracketloom.operators.joins import look_up
+from bracketloom.session import shuffle_partitions
 from bracketloom.settings import TEAM_SEASON
 from bracketloom.sources.archive import read_table
-from bracketloom.sources.workspace import materialize
+from bracketloom.sources.workspace import checkpointed, materialize, persisted
 
 PASSES = 20
-PASSES_PER_CHECKPOINT = 7
+
+# Short stretches between checkpoints all have the same plan, so its generated code is compiled only once.
+PASSES_PER_CHECKPOINT = 2
+
+# A team with more opponents than this has its part of the schedule salted across tasks.
+OPPONENTS_PER_PART = 100_000
 
 
 def fully_scored_sides(games: DataFrame) -> DataFrame:
@@ -19,33 +26,49 @@ def fully_scored_sides(games: DataFrame) -> DataFrame:
     return scored_sides(games.dropna(subset=["w_score", "l_score"]).where(F.col("w_team_id") != F.col("l_team_id")))
 
 
+def _rate(schedule: DataFrame) -> DataFrame:
+    """One pass over a schedule that carries each opponent's rating so far."""
+    return schedule.groupBy(*TEAM_SEASON).agg(
+        F.expr("sum(meetings) AS games"),
+        F.expr("sum(margin) / sum(meetings) AS avg_margin"),
+        F.expr("(sum(margin) + sum(meetings * opp_rating)) / (sum(meetings) + 1) AS rating"),
+        F.expr(f"ceil(count(*) / {OPPONENTS_PER_PART}) AS parts"),
+    )
+
+
+def _as_opponents(ratings: DataFrame, *columns: str) -> DataFrame:
+    return ratings.selectExpr("season", "team_id AS opp_team_id", *columns)
+
+
 def rate_teams(games: DataFrame, passes: int = PASSES) -> DataFrame:
     """Each team-season's games, mean margin and rating.
 
     Ratings start at 0. In every pass a team's rating becomes the sum, over its games, of the
     margin plus the opponent's rating, divided by one more than its games; the extra game damps
-    the swings of small schedules. Games between the same two teams are added up beforehand.
+    the swings of small schedules.
+
+    Games between the same two teams are added up beforehand. That schedule is partitioned by
+    opponent once and stays in place while the ratings come to it.
     """
-    margin = F.col("points").cast("bigint") - F.col("opp_points")
     schedule = materialize(
         fully_scored_sides(games)
         .groupBy(*TEAM_SEASON, "opp_team_id")
-        .agg(F.count("*").alias("meetings"), F.sum(margin).alias("margin")),
+        .agg(F.count("*").alias("meetings"), F.expr("sum(bigint(points) - opp_points) AS margin")),
         "schedule",
     )
-    played = F.sum("meetings")
-    figures = [
-        played.alias("games"),
-        (F.sum("margin") / played).alias("avg_margin"),
-        (F.sum(F.col("margin") + F.col("meetings") * F.col("opp_rating")) / (played + 1)).alias("rating"),
-    ]
-    ratings = schedule.withColumn("opp_rating", F.lit(0.0)).groupBy(*TEAM_SEASON).agg(*figures)
-    for done in range(1, passes):
-        opponents = ratings.selectExpr("season", "team_id AS opp_team_id", "rating AS opp_rating")
-        if done % PASSES_PER_CHECKPOINT == 0:
-            opponents = materialize(opponents, "ratings")
-        ratings = schedule.join(opponents, ["opp_team_id", "season"], "left").groupBy(*TEAM_SEASON).agg(*figures)
-    return ratings
+    ratings = checkpointed(_rate(schedule.withColumn("opp_rating", F.lit(0.0))))
+    keys, offered = ["season", "opp_team_id"], ["rating AS opp_rating"]
+    if not ratings.where(F.col("parts") > 1).isEmpty():
+        schedule = look_up(schedule, _as_opponents(ratings, "parts"), keys)
+        schedule = schedule.withColumn("part", F.pmod(F.xxhash64("team_id"), "parts"))
+        keys, offered = [*keys, "part"], [*offered, "explode(sequence(0, parts - 1)) AS part"]
+
+    with persisted(schedule.repartition(shuffle_partitions(games.sparkSession), *keys)) as placed:
+        for remaining in reversed(range(passes - 1)):
+            ratings = _rate(placed.join(_as_opponents(ratings, *offered).hint("shuffle_hash"), keys, "left"))
+            if remaining % PASSES_PER_CHECKPOINT == 0:
+                ratings = checkpointed(ratings)
+    return ratings.drop("parts")
 
 
 def opponent_adjusted_margin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bracketloom.features.box_scores import box_score_rates
-from bracketloom.features.spine import fill_gaps, tournament_teams
+from bracketloom.features.spine import fill_gaps, tournament_teams, with_block
 from bracketloom.functions.arithmetic import ratio, total
 from bracketloom.functions.basketball import pythagorean
 from bracketloom.operators.reshape import counts_as_game, game_sides
@@ -102,8 +102,7 @@ def with_result_features(teams: DataFrame, tables: Tables, settings: FeatureSett
 
 def with_ppg(teams: DataFrame, tables: Tables, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Add points per game from the box scores, 0 for teams without any."""
-    scoring = box_score_rates(tables["box_scores"]).select(*TEAM_SEASON, "ppg")
-    return fill_gaps(teams.join(scoring, TEAM_SEASON, "left"), {"ppg": 0.0}, settings)
+    return with_block(teams, box_score_rates(tables["box_scores"]).select(*TEAM_SEASON, "ppg"), settings)
 
 
 def close_game_rate(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:

@@ -34,6 +34,15 @@ def fill_gaps(teams: DataFrame, usual: Mapping[str, str | float], settings: Feat
     return teams.selectExpr(f"* EXCEPT ({', '.join(as_sql)})", *filled)
 
 
+def with_block(teams: DataFrame, block: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+    """Add a block of features keyed by season and team_id, with 0 in the gaps unless the settings say otherwise.
+
+    This is also the way to extend a finished feature set with features of one's own.
+    """
+    features = [name for name in block.columns if name not in TEAM_SEASON]
+    return fill_gaps(teams.join(block, TEAM_SEASON, "left"), dict.fromkeys(features, 0.0), settings)
+
+
 def team_spine(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """List the teams that played in each tournament, with the season trend."""
     seasons = settings.stats_seasons

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bracketloom.features.results import summarize_results
 from bracketloom.ingest.formats import GAME_FILES
 from bracketloom.ingest.loading import load_stage
+from bracketloom.operators.grouping import greatest_row
 from bracketloom.session import concurrently
 from bracketloom.settings import GAME, TEAM_SEASON
 from bracketloom.sources.archive import read_table
@@ -33,11 +34,8 @@ def received_before(moment: datetime) -> Column:
 
 def one_row_per_game(lines: DataFrame, stage: int) -> DataFrame:
     """A stage's games, each from its line with the greatest values, as rows of the stored table."""
-    return (
-        lines.groupBy(*GAME)
-        .agg(F.max(F.struct(*GAME_VALUES)).alias("greatest"))
-        .select(*GAME, "greatest.*", F.lit(stage).alias("stage"), F.lit("inserted").alias("change_type"))
-    )
+    games = greatest_row(lines, GAME, GAME_VALUES)
+    return games.withColumns({"stage": F.lit(stage), "change_type": F.lit("inserted")})
 
 
 def _mark_game_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -56,12 +54,8 @@ def merge_games(table: SeasonTable, lines: DataFrame, stage: int) -> DataFrame:
 
 def newest_ranks(rankings: DataFrame) -> DataFrame:
     """The last received version of each rank; among versions received together, the best non-null one."""
-    latest_then_best = F.struct("received_at", F.bitwise_not("ordinal_rank").alias("inverted_rank"))
-    return (
-        rankings.groupBy(*reversed(RANK))
-        .agg(F.max(latest_then_best).alias("newest"))
-        .select(*RANK, F.bitwise_not("newest.inverted_rank").alias("ordinal_rank"), "newest.received_at")
-    )
+    newest = greatest_row(rankings, RANK, ["received_at", F.expr("~ordinal_rank AS inverted_rank")])
+    return newest.selectExpr(*RANK, "~inverted_rank AS ordinal_rank", "received_at")
 
 
 def merge_ranks(table: SeasonTable, rankings: DataFrame) -> None:

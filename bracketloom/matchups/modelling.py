@@ -10,7 +10,6 @@ from bracketloom.matchups.games import MATCHUP, label_games, possible_games
 from bracketloom.settings import DEFAULTS, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive, Tables
 from bracketloom.sources.csv_tables import read_csv
-from bracketloom.sources.workspace import materialize
 
 # The columns of a played game that are not features, with their types.
 EXAMPLE_TYPES = {
@@ -30,12 +29,12 @@ def model_features(table: DataFrame) -> list[str]:
 
 
 class ModellingTables:
-    """Played and possible games, compared on one stored copy of the combined feature set."""
+    """Played and possible games, compared on one build of the combined feature set."""
 
     def __init__(self, tables: Tables, settings: FeatureSettings = DEFAULTS, only: Seasons | None = None):
         self._tables = tables
         self._seasons = settings.combined_seasons(only)
-        self._features = materialize(build_combined_features(tables, settings, only), "combined-features")
+        self._features = build_combined_features(tables, settings, only)
 
     def played(self) -> DataFrame:
         """One labelled row per reported tournament game."""

@@ -43,27 +43,31 @@ def _as_matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _moments_with_later(first: np.ndarray, later: np.ndarray) -> dict[str, np.ndarray]:
-    """Moments of a column without gaps against each of several columns, none of them all gaps."""
+    """Moments of an ascending column without gaps against each of several columns, none of them all gaps."""
     shared = ~np.isnan(later)
-    n = shared.sum(axis=0)
-    moments, centred = {"n": n.astype(float)}, {}
-    for side, values in (("a", np.broadcast_to(first[:, None], later.shape)), ("b", later)):
-        moments[f"sum_{side}"] = values.sum(axis=0, where=shared)
-        moments[f"min_{side}"] = values.min(axis=0, where=shared, initial=np.inf)
-        moments[f"max_{side}"] = values.max(axis=0, where=shared, initial=-np.inf)
-        centred[side] = np.where(shared, values - moments[f"sum_{side}"] / n, 0.0)
-    moments["distance"] = np.abs(later - first[:, None]).sum(axis=0, where=shared)
-    return moments | {x + y: np.einsum("ij,ij->j", centred[x], centred[y]) for x, y in _PRODUCTS}
+    n, filled = shared.sum(axis=0).astype(float), np.where(shared, later, 0.0)
+    sums = {"a": np.einsum("i,ij->j", first, shared), "b": filled.sum(axis=0)}
+    centred = {"a": (first[:, None] - sums["a"] / n) * shared, "b": (filled - sums["b"] / n) * shared}
+    return {
+        "n": n,
+        "distance": np.einsum("ij,ij->j", np.abs(filled - first[:, None]), shared),
+        **{f"sum_{side}": total for side, total in sums.items()},
+        **{x + y: np.einsum("ij,ij->j", centred[x], centred[y]) for x, y in _PRODUCTS},
+        "min_a": first[shared.argmax(axis=0)],
+        "max_a": first[-1 - shared[::-1].argmax(axis=0)],
+        "min_b": np.fmin.reduce(later),
+        "max_b": np.fmax.reduce(later),
+    }
 
 
 def _batch_moments(batch: pa.RecordBatch) -> Iterator[pd.DataFrame]:
     names, matrix = _as_matrix(batch)
     present = ~np.isnan(matrix)
     for column, name in enumerate(names):
-        rows = np.flatnonzero(present[:, column])
+        rows = np.argsort(matrix[:, column])[: present[:, column].sum()]
         partners = column + 1 + np.flatnonzero(present[rows, column + 1 :].any(axis=0))
         if partners.size:
-            moments = _moments_with_later(matrix[rows, column], matrix[np.ix_(rows, partners)])
+            moments = _moments_with_later(matrix[rows, column], matrix[rows].take(partners, axis=1))
             yield pd.DataFrame({"name_a": name, "name_b": names[partners], **moments})
 
 

@@ -74,8 +74,8 @@ class Timeline:
         if not cuts or not cuts.count:
             return rows.withColumns(self._running(by, sums, previous))
 
-        sliced = rows.withColumn("_slice", cuts.slice_of(F.struct(*by, *self._order)))
-        opens_slice = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*self._order)) == 1
+        sliced = rows.withColumn("_slice", cuts.slice_of(F.struct(*by, *self._order_within(by))))
+        opens_slice = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*self._order_within(by))) == 1
         within = sliced.withColumns({**self._running([*by, "_slice"], sums, previous), "_opens_slice": opens_slice})
         handed = self._handovers(sliced, by, cuts, sums, previous)
         receives = (F.col("_slice") == F.col("_handed.slice")) & (F.struct(*by) == F.col("_handed.group"))
@@ -107,9 +107,12 @@ class Timeline:
         wanted = int(self._table.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         return max(wanted, math.ceil(self._size / MAX_SLICES))
 
+    def _order_within(self, by: Sequence[str]) -> list[str]:
+        return [name for name in self._order if name not in by]
+
     def _cuts(self, by: Sequence[str], slice_rows: int) -> _Cuts:
         """Cut each group about every ``slice_rows`` rows. Smaller groups stay whole."""
-        keys = self._table.select(*by, *self._order)
+        keys = self._table.select(*by, *self._order_within(by))
         step = min(SAMPLES_PER_SLICE, slice_rows)
         sample = keys.sample(step / slice_rows, seed=0).orderBy(*keys.columns).take(2 * step * MAX_SLICES)
         groups = itertools.groupby(sample, lambda key: key[: len(by)])
@@ -119,7 +122,7 @@ class Timeline:
     def _running(
         self, by: Sequence[str], sums: Mapping[str, str], previous: Mapping[str, str]
     ) -> dict[str, Column]:
-        in_order = Window.partitionBy(*by).orderBy(*self._order)
+        in_order = Window.partitionBy(*by).orderBy(*self._order_within(by))
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {
             **{name: F.expr(f"sum({value})").over(so_far) for name, value in sums.items()},

@@ -28,7 +28,8 @@ class DeliveryTree:
 
     def lay_out(self, source_files: DataFrame) -> None:
         """Write the files' bytes unchanged but for a final line end, in place of an earlier tree."""
-        placed = source_files.repartition(shuffle_partitions(self.spark), "file_id").select(
+        # Ranges give each task as many files, and few folders to create, however large one folder is.
+        placed = source_files.repartitionByRange(shuffle_partitions(self.spark), "folder", "stage", "file_id").select(
             F.url_encode("folder").alias("folder"),
             "stage",
             F.concat_ws("-", "file_id", F.url_encode("file_name")).alias("file"),

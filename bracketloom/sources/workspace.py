@@ -51,6 +51,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save_parquet(rows, new_folder(rows.sparkSession, label))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder. Unlike ``materialize`` this keeps the rows' partitioning."""
+    enable_checkpoints(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""

@@ -11,6 +11,7 @@ from bracketloom.functions.arithmetic import total
 from bracketloom.matchups.comparison import with_both_teams, with_expected_margins
 from bracketloom.matchups.games import label_games
 from bracketloom.matchups.modelling import EXAMPLE
+from bracketloom.operators.grouping import greatest_row
 from bracketloom.settings import DEFAULTS, GAME, TEAM_SEASON
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.workspace import materialize
@@ -31,11 +32,7 @@ def _combine_form(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def _current_versions(versions: DataFrame) -> DataFrame:
     """Each game's last received row, whole, and the sum of its rows' ``n_versions``."""
-    return (
-        versions.groupBy(*reversed(GAME))
-        .agg(F.max(F.struct(*_VERSION)).alias("current"), F.sum("n_versions").alias("n_versions"))
-        .select(*GAME, "current.*", "n_versions")
-    )
+    return greatest_row(versions, GAME, _VERSION, F.sum("n_versions").alias("n_versions"))
 
 
 def stream_season_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

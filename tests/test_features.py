@@ -20,7 +20,7 @@ from bracketloom.session import small_table
 from bracketloom.settings import DEFAULTS, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive
 from tests.archives import game, rank, write_archive
-from tests.comparing import by_key, tuples
+from tests.comparing import assert_same_rows, by_key, tuples
 
 
 def test_games_are_distinct_days_on_each_side(spark, tmp_path):
@@ -104,6 +104,13 @@ def test_ratings_after_two_passes(spark, tmp_path):
     assert ratings == {1: (6 - 1) / 2, 2: (-3 + 3 - 1.5) / 3, 3: (-3 - 1) / 2}
 
 
+def test_ratings_are_the_same_when_teams_with_many_opponents_are_salted(spark, awkward_dir, monkeypatch):
+    games = Archive(spark, awkward_dir)["regular_games"]
+    plain = rate_teams(games, passes=3)
+    monkeypatch.setattr("bracketloom.features.ratings.OPPONENTS_PER_PART", 3)
+    assert_same_rows(rate_teams(games, passes=3), plain)
+
+
 class TestRanks:
     SETTINGS = {"systems": ("POM", "AP", "SAG"), "history_lists": (2, 3, 4)}
 

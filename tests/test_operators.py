@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bracketloom.operators.correlation import pairwise_statistics
+from bracketloom.operators.grouping import tally
 from bracketloom.operators.joins import look_up, pad_keys
 from bracketloom.operators.pairs import pairings
 from bracketloom.operators.profile import profile_columns
@@ -87,6 +88,18 @@ def test_pairings_share_out_one_large_group(spark):
     assert largest_task_share(pairs) < 0.2
 
 
+def test_tally_equals_distinct_counts(events):
+    rows = events.withColumn("member", F.expr("if(season = 0, row_id, row_id % 150)"))
+    expected = rows.groupBy("name").agg(
+        F.max("season").alias("last"),
+        F.count_distinct("member").alias("members"),
+        F.expr("count(DISTINCT if(value > 0, member, NULL)) AS positive"),
+        F.sum(F.zeroifnull("value")).alias("total"),
+    )
+    distinct = {"members": "true", "positive": "value > 0"}
+    assert_same_rows(tally(rows, ["name"], "member", distinct, {"total": "value"}, {"last": "season"}), expected)
+
+
 def test_repeat_rows(spark):
     times = {"once": 1, "one step": 4096, "two steps": 4097, "many": 20_000}
     repeated = repeat_rows(small_table(spark, times.items(), "name string, times bigint"), "times")
