@@ -3,6 +3,7 @@
 A window function sorts a whole group in one task. Here a group too large for that is cut, along
 its order, into slices that are worked on apart; each slice is then handed what the earlier ones
 add up to. The cuts come from a sample and affect only the balance of the work, never the result.
+They are constants in the plan, so a task that is run again puts every row in the same slice.
 """
 
 from __future__ import annotations
@@ -10,10 +11,9 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bracketloom.functions.constants import constant_array
@@ -27,23 +27,6 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 16
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """The sorted keys at which slices end, as a constant array."""
-
-    keys: Column
-    count: int
-
-    def slice_of(self, key: Column) -> Column:
-        """The number of cuts below ``key``, by binary search."""
-        steps = constant_array([1 << bit for bit in reversed(range(self.count.bit_length()))], "int")
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda below, step: F.when(F.get(self.keys, below + step - 1) < key, below + step).otherwise(below),
-        )
-
-
 class Timeline:
     """The rows of a table in the ascending order of some columns, which must leave no ties in a group.
 
@@ -68,35 +51,37 @@ class Timeline:
             sums: SQL expressions to add up to and including each row; nulls add 0.
             previous: SQL expressions to take from the row just before; null in a group's first row.
         """
-        sums = {name: f"coalesce({value}, 0)" for name, value in (sums or {}).items()}
-        previous = previous or {}
-        cuts = self._cuts(by, self._slice_rows) if self._size > self._slice_rows else None
-        if not cuts or not cuts.count:
-            return rows.withColumns(self._running(by, sums, previous))
-
-        sliced = rows.withColumn("_slice", cuts.slice_of(F.struct(*by, *self._order_within(by))))
-        opens_slice = F.row_number().over(Window.partitionBy(*by, "_slice").orderBy(*self._order_within(by))) == 1
-        within = sliced.withColumns({**self._running([*by, "_slice"], sums, previous), "_opens_slice": opens_slice})
-        handed = self._handovers(sliced, by, cuts, sums, previous)
+        added = {name: F.expr(f"sum(coalesce({value}, 0))") for name, value in (sums or {}).items()}
+        lagged = {name: F.expr(value) for name, value in (previous or {}).items()}
+        cuts = self._cuts(by, self._slice_rows) if self._size > self._slice_rows else []
+        if not cuts:
+            return rows.withColumns(_running(self._window(by), added, lagged))
+
+        is_cut = F.expr(f"xxhash64({', '.join(by)}) IN ({', '.join(sorted({str(cut.group) for cut in cuts}))})")
+        slice_number = self._slice_number(by, cuts)
+        in_slice = self._window([*by, "_slice"])
+        within = rows.withColumn("_slice", F.when(is_cut, slice_number)).withColumns(
+            {**_running(in_slice, added, lagged), "_opens_slice": F.row_number().over(in_slice) == 1}
+        )
+        handed = self._handovers(rows.where(is_cut).withColumn("_slice", slice_number), by, added, lagged)
         receives = (F.col("_slice") == F.col("_handed.slice")) & (F.struct(*by) == F.col("_handed.group"))
         earlier, first = F.col("_handed.figures"), F.col("_opens_slice")
         return (
             within.join(F.broadcast(handed), receives, "left")
-            .withColumns({name: F.col(name) + F.coalesce(earlier[name], F.lit(0)) for name in sums})
-            .withColumns({name: F.when(first, earlier[name]).otherwise(F.col(name)) for name in previous})
+            .withColumns({name: F.col(name) + F.coalesce(earlier[name], F.lit(0)) for name in added})
+            .withColumns({name: F.when(first, earlier[name]).otherwise(F.col(name)) for name in lagged})
             .drop("_slice", "_opens_slice", "_handed")
         )
 
     def numbered(self, name: str) -> DataFrame:
         """The table with each row's position in the whole order, counted from 0 without gaps."""
-        even_share = math.ceil(self._size / min(shuffle_partitions(self._table.sparkSession), MAX_SLICES))
-        cuts = self._cuts([], max(1, min(self._slice_rows, even_share)))
-        sliced = self._table.withColumn("_slice", cuts.slice_of(F.struct(*self._order)))
+        least_slices = min(4 * shuffle_partitions(self._table.sparkSession), MAX_SLICES)
+        cuts = self._cuts([], min(self._slice_rows, self._size // least_slices + 1))
+        sliced = self._table.withColumn("_slice", self._slice_number([], cuts))
         sizes = dict(sliced.groupBy("_slice").count().collect())
-        starts = list(itertools.accumulate((sizes.get(number, 0) for number in range(cuts.count)), initial=0))
+        starts = itertools.accumulate((sizes.get(number, 0) for number in range(len(cuts))), initial=0)
         start = constant_array(starts, "bigint")[F.col("_slice")]
-        within = F.row_number().over(Window.partitionBy("_slice").orderBy(*self._order))
-        return sliced.withColumn(name, start + within - 1).drop("_slice")
+        return sliced.withColumn(name, start + F.row_number().over(self._window(["_slice"])) - 1).drop("_slice")
 
     @cached_property
     def _size(self) -> int:
@@ -107,48 +92,52 @@ class Timeline:
         wanted = int(self._table.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         return max(wanted, math.ceil(self._size / MAX_SLICES))
 
-    def _order_within(self, by: Sequence[str]) -> list[str]:
-        return [name for name in self._order if name not in by]
+    def _window(self, by: Sequence[str]) -> WindowSpec:
+        return Window.partitionBy(*by).orderBy(*[name for name in self._order if name not in by])
 
-    def _cuts(self, by: Sequence[str], slice_rows: int) -> _Cuts:
-        """Cut each group about every ``slice_rows`` rows. Smaller groups stay whole."""
-        keys = self._table.select(*by, *self._order_within(by))
+    def _key(self, by: Sequence[str]) -> Column:
+        return F.struct(*dict.fromkeys([*by, *self._order]))
+
+    def _cuts(self, by: Sequence[str], slice_rows: int) -> list[Row]:
+        """The sorted ``key`` and the ``group`` hash of about one row in ``slice_rows``. Smaller groups get none."""
         step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = keys.sample(step / slice_rows, seed=0).orderBy(*keys.columns).take(2 * step * MAX_SLICES)
-        groups = itertools.groupby(sample, lambda key: key[: len(by)])
-        cuts = [key.asDict() for _, group in groups for key in itertools.islice(group, step - 1, None, step)]
-        return _Cuts(constant_array(cuts, keys.schema.simpleString()), len(cuts))
-
-    def _running(
-        self, by: Sequence[str], sums: Mapping[str, str], previous: Mapping[str, str]
-    ) -> dict[str, Column]:
-        in_order = Window.partitionBy(*by).orderBy(*self._order_within(by))
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {
-            **{name: F.expr(f"sum({value})").over(so_far) for name, value in sums.items()},
-            **{name: F.lag(F.expr(value)).over(in_order) for name, value in previous.items()},
-        }
+        keys = self._table.select(self._key(by).alias("key"), (F.xxhash64(*by) if by else F.lit(0)).alias("group"))
+        sample = keys.sample(step / slice_rows, seed=0).orderBy("key").take(2 * step * MAX_SLICES)
+        groups = itertools.groupby(sample, lambda row: row.group)
+        return [cut for _, group in groups for cut in itertools.islice(group, step - 1, None, step)]
+
+    def _slice_number(self, by: Sequence[str], cuts: Sequence[Row]) -> Column:
+        """The number of cuts below a row's key, by binary search. Each cut is thus the last row of a slice."""
+        ((_, key_type),) = self._table.select(self._key(by)).dtypes
+        cut_keys = constant_array([cut.key.asDict() for cut in cuts], key_type)
+        steps = constant_array([1 << bit for bit in reversed(range(len(cuts).bit_length()))], "int")
+
+        def search(key: Column) -> Column:
+            def advance(below: Column, step: Column) -> Column:
+                return F.when(F.get(cut_keys, below + step - 1) < key, below + step).otherwise(below)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # Passing the key through a one-element array builds it once, not at every step.
+        return F.get(F.transform(F.array(self._key(by)), search), 0)
 
     def _handovers(
-        self,
-        sliced: DataFrame,
-        by: Sequence[str],
-        cuts: _Cuts,
-        sums: Mapping[str, str],
-        previous: Mapping[str, str],
+        self, sliced: DataFrame, by: Sequence[str], added: Mapping[str, Column], lagged: Mapping[str, Column]
     ) -> DataFrame:
-        """One row per cut: its group's sums so far and last values, for the slice that follows it."""
-        next_cut = F.get(cuts.keys, F.col("_slice"))
-        ends_at_cut = next_cut.isNotNull() & (F.struct(*[next_cut[key].alias(key) for key in by]) == F.struct(*by))
-        per_slice = (
-            sliced.where(ends_at_cut)
-            .groupBy(*by, "_slice")
-            .agg(
-                *[F.expr(f"sum({value})").alias(name) for name, value in sums.items()],
-                *[F.max_by(F.expr(value), F.struct(*self._order)).alias(name) for name, value in previous.items()],
-            )
+        """One row per slice of a cut group: the sums so far and the last values, for the slice that follows."""
+        per_slice = sliced.groupBy(*by, "_slice").agg(
+            *[total.alias(name) for name, total in added.items()],
+            *[F.max_by(value, F.struct(*self._order)).alias(name) for name, value in lagged.items()],
         )
         so_far = Window.partitionBy(*by).orderBy("_slice")
-        figures = F.struct(*[F.sum(name).over(so_far).alias(name) for name in sums], *previous)
+        figures = F.struct(*[F.sum(name).over(so_far).alias(name) for name in added], *lagged)
         handed = F.struct(F.struct(*by).alias("group"), (F.col("_slice") + 1).alias("slice"), figures.alias("figures"))
         return per_slice.select(handed.alias("_handed"))
+
+
+def _running(in_order: WindowSpec, added: Mapping[str, Column], lagged: Mapping[str, Column]) -> dict[str, Column]:
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        **{name: total.over(so_far) for name, total in added.items()},
+        **{name: F.lag(value).over(in_order) for name, value in lagged.items()},
+    }
