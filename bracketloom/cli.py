@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.ingest.catalog import Catalog
 from bracketloom.jobs import JOB_GROUPS, JOBS
-from bracketloom.matchups.games import involving
+from bracketloom.matchups.games import involving, team_columns
+from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting
 from bracketloom.plans.full_build import build_stage
 from bracketloom.session import build_session
 from bracketloom.settings import DEFAULTS, FINAL_STAGE, PREDICTION_SEASON, FeatureSettings
 from bracketloom.sources.deliveries import files_in_folder
 from bracketloom.sources.schemas import SEASON_TABLES
 from bracketloom.sources.stage import SourceError, StageFolder
-from bracketloom.sources.workspace import new_folder
+from bracketloom.sources.workspace import output_folder
 
 _SWITCHES = [setting.name for setting in fields(FeatureSettings) if setting.default is False]
 
@@ -63,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--season", type=int, help="the season to predict or to hold out")
     run.add_argument("--stage", type=int)
     run.add_argument("--saved-table", help="an all_features table for a model job to read instead of building it")
+    run.add_argument("--trees", type=int, help="how many trees a model job grows; by default it follows the data")
+    run.add_argument("--depth", type=int, default=STANDARD_BOOSTING.depth, help="the depth of those trees")
     run.add_argument("--team", type=int, action="append", help="keep only this team's rows; may be repeated")
     run.add_argument("--save-to", metavar="PATH", help="write the result to a new Parquet table instead of printing")
     run.set_defaults(action=_run)
@@ -101,15 +104,18 @@ def _list() -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, settings = JOBS[options.job], _settings(options)
+    job, settings, boosting = JOBS[options.job], _settings(options), Boosting(trees=options.trees, depth=options.depth)
     given = {name: getattr(options, name) for name in ("output_dir", "season", "stage", "saved_table")}
     given["settings"] = None if settings == DEFAULTS else settings
+    given["boosting"] = None if boosting == STANDARD_BOOSTING else boosting
     given = {name: value for name, value in given.items() if value is not None}
     unknown = sorted(given.keys() - inspect.signature(job).parameters.keys())
     if unknown:
         raise UsageError(f"{options.job} takes no {' or '.join(unknown)}.")
     result = job(spark, options.data_dir, **given)
     if options.team:
+        if not team_columns(result):
+            raise UsageError(f"The result of {options.job} names no teams.")
         result = involving(result, *options.team)
     if options.save_to:
         result.write.parquet(options.save_to, mode="errorifexists")
@@ -129,7 +135,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
-    catalog = Catalog.build(files_in_folder(spark, options.folder), options.output_dir or new_folder(spark, "catalog"))
+    catalog = Catalog.build(files_in_folder(spark, options.folder), output_folder(spark, options.output_dir))
     _show(catalog.entries.select("file_name", "status", "n_columns", "n_rows").orderBy("status", "file_name"), options)
 
 

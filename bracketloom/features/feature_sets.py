@@ -19,8 +19,7 @@ from bracketloom.features.ranks import (
 )
 from bracketloom.features.results import RESULT_FEATURES, measure_form, played_games, with_result_features
 from bracketloom.features.seeds import seeds_of
-from bracketloom.features.spine import fill_gaps, tournament_teams, with_block
-from bracketloom.functions.basketball import season_trend
+from bracketloom.features.spine import fill_gaps, tournament_teams, with_block, with_season_trend
 from bracketloom.operators.joins import look_up, pad_keys
 from bracketloom.session import concurrently
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings, Seasons
@@ -55,7 +54,7 @@ def _ranks_of(spine: DataFrame, tables: Tables, settings: FeatureSettings) -> Da
 
 
 def _finish(teams: DataFrame, features: list[str], seasons: Seasons) -> DataFrame:
-    return teams.select(*TEAM_SEASON, *features, season_trend(seasons.first).alias("year_trend"))
+    return with_season_trend(teams.selectExpr(*TEAM_SEASON, *[f"`{name}`" for name in features]), seasons)
 
 
 def build_stats_features(tables: Tables, settings: FeatureSettings = DEFAULTS) -> DataFrame:
@@ -74,6 +73,9 @@ def build_rank_features(tables: Tables, settings: FeatureSettings = DEFAULTS) ->
     return _finish(_ranks_of(spine, tables, settings), rank_feature_names(settings), settings.rank_seasons)
 
 
+FEATURE_SETS = {"stats": build_stats_features, "rank": build_rank_features}
+
+
 def build_combined_features(
     tables: Tables, settings: FeatureSettings = DEFAULTS, only: Seasons | None = None
 ) -> DataFrame:

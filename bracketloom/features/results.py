@@ -58,14 +58,18 @@ def measure_form(played: DataFrame, settings: FeatureSettings = DEFAULTS, *also:
 
     Spark applies the limit in every task before the shuffle, so no team sends more than that on.
     """
-    newest_first = Window.partitionBy("team_id", "season").orderBy(F.desc("day_num"), F.desc("row_id"))
+    # With the hash in front, the sort prefix alone tells nearly any two team-seasons apart.
+    team = ["team_hash", *TEAM_SEASON]
+    newest_first = Window.partitionBy(*team).orderBy(F.desc("day_num"), F.desc("row_id"))
     out_of = F.col("games_l10") if settings.form_by_games_played else F.lit(settings.form_games)
     return (
-        played.withColumn("recency", F.row_number().over(newest_first))
+        played.withColumn("team_hash", F.xxhash64(*TEAM_SEASON))
+        .withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= settings.form_games)
-        .groupBy(*TEAM_SEASON)
+        .groupBy(*team)
         .agg(F.count("*").alias("games_l10"), F.sum("win").alias("wins_l10"), *also)
         .withColumn("win_perc_l10", F.col("wins_l10") / out_of)
+        .drop("team_hash")
     )
 
 

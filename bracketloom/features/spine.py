@@ -43,8 +43,12 @@ def with_block(teams: DataFrame, block: DataFrame, settings: FeatureSettings = D
     return fill_gaps(teams.join(block, TEAM_SEASON, "left"), dict.fromkeys(features, 0.0), settings)
 
 
+def with_season_trend(teams: DataFrame, seasons: Seasons) -> DataFrame:
+    """Add ``year_trend``, counted from the first of ``seasons``, unless the rows have one already."""
+    return teams if "year_trend" in teams.columns else teams.withColumn("year_trend", season_trend(seasons.first))
+
+
 def team_spine(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """List the teams that played in each tournament, with the season trend."""
     seasons = settings.stats_seasons
-    teams = tournament_teams(Archive(spark, data_dir), seasons, settings.include_entrants)
-    return teams.withColumn("year_trend", season_trend(seasons.first))
+    return with_season_trend(tournament_teams(Archive(spark, data_dir), seasons, settings.include_entrants), seasons)

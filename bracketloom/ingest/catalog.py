@@ -13,7 +13,7 @@ from bracketloom.ingest.formats import FILE, FILE_FORMATS, open_files
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.csv_tables import csv_reader, write_csv
 from bracketloom.sources.deliveries import DeliveryTree
-from bracketloom.sources.workspace import new_folder
+from bracketloom.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -98,7 +98,7 @@ def source_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Afterwards ``Catalog(spark, output_dir)`` opens any readable file as a table.
     """
-    output_dir = output_dir or new_folder(spark, "catalog")
+    output_dir = output_folder(spark, output_dir)
     tree = DeliveryTree(spark, f"{output_dir}/deliveries")
     tree.lay_out(read_table(spark, data_dir, "source_files"))
     return Catalog.build(tree.files(), output_dir).entries.drop("file_name", "path")

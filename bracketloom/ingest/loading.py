@@ -20,7 +20,7 @@ from bracketloom.settings import FINAL_STAGE
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.deliveries import DeliveryTree
 from bracketloom.sources.parquet_tables import save_by_season, save_parquet
-from bracketloom.sources.workspace import new_folder, persisted
+from bracketloom.sources.workspace import output_folder, persisted
 
 
 def _delivered(file_format: FileFormat, stage: int) -> Column:
@@ -33,7 +33,7 @@ def load_stage(files: DataFrame, file_format: FileFormat, stage: int, output_dir
     They go to ``<output_dir>/stage_<n>/<table>``, stored by season if they have one, and what doesn't
     load goes to ``<table>_quarantine`` beside it. A rerun replaces both, so it adds no rows.
     """
-    output_dir = output_dir or new_folder(files.sparkSession, "loaded-files")
+    output_dir = output_folder(files.sparkSession, output_dir)
     path = f"{output_dir}/stage_{stage}/{file_format.table}"
     save = save_by_season if "season" in file_format.columns else save_parquet
     with persisted(parse_files(files.where(_delivered(file_format, stage)), file_format)) as parsed:
@@ -45,10 +45,10 @@ def game_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:
     """Lay out one stage's game result files by folder and stage, and load them from there."""
-    output_dir = output_dir or new_folder(spark, "game-files")
+    output_dir = output_folder(spark, output_dir)
     tree = DeliveryTree(spark, f"{output_dir}/stage_{stage}/{GAME_FILES.table}_files")
     tree.lay_out(read_table(spark, data_dir, "source_files").where(_delivered(GAME_FILES, stage)))
-    return load_stage(tree.files(), GAME_FILES, stage, output_dir)
+    return load_stage(tree.files(GAME_FILES.file_name), GAME_FILES, stage, output_dir)
 
 
 def ranking_files_load(
@@ -82,4 +82,4 @@ def team_files_load(
 def game_files_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine every game file and line of any stage that cannot be loaded, so that its sender can mend it."""
     rejected = rejected_rows(parse_files(read_table(spark, data_dir, "source_files"), GAME_FILES))
-    return save_parquet(rejected, f"{output_dir or new_folder(spark, 'game-rejects')}/{GAME_FILES.table}_quarantine")
+    return save_parquet(rejected, f"{output_folder(spark, output_dir)}/{GAME_FILES.table}_quarantine")

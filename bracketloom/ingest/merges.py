@@ -16,7 +16,7 @@ from bracketloom.session import concurrently
 from bracketloom.settings import GAME, TEAM_SEASON
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.season_table import SeasonTable
-from bracketloom.sources.workspace import new_folder
+from bracketloom.sources.workspace import output_folder
 
 # When this year's deliveries began.
 RANKINGS_CUT_OFF = datetime(2021, 7, 1)
@@ -84,7 +84,7 @@ def add_scoring(table: SeasonTable, new_games: DataFrame, update: str) -> None:
 
 def stage_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the games of the first delivery, merge the second into them, and tell what changed."""
-    output_dir = output_dir or new_folder(spark, "stage-upsert")
+    output_dir = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "source_files")
     first, second = concurrently(spark, [partial(load_stage, files, GAME_FILES, stage, output_dir) for stage in (1, 2)])
     table = SeasonTable(spark, f"{output_dir}/games")
@@ -97,7 +97,7 @@ def ranking_corrections_merge(
 ) -> DataFrame:
     """Store the ranks received before the cut-off and merge in the later ones, keeping each rank's newest version."""
     rankings = read_table(spark, data_dir, "rankings")
-    table = SeasonTable(spark, f"{output_dir or new_folder(spark, 'rank-merge')}/ranks")
+    table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/ranks")
     table.replace(newest_ranks(rankings.where(received_before(cut_off))))
     merge_ranks(table, rankings.where(~received_before(cut_off)))
     return table.read().select(*RANK, "ordinal_rank", (~received_before(cut_off)).alias("from_new_delivery"))
@@ -108,7 +108,7 @@ def points_allowed_refresh(
 ) -> DataFrame:
     """Store the scoring figures of the games received before the cut-off, then add the later games to them."""
     games = read_table(spark, data_dir, "regular_games")
-    table = SeasonTable(spark, f"{output_dir or new_folder(spark, 'scoring-refresh')}/scoring")
+    table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/scoring")
     update = f"received from {cut_off.isoformat()}"
     store_scoring(table, games.where(received_before(cut_off)))
     add_scoring(table, games.where(~received_before(cut_off)), update)

@@ -35,15 +35,15 @@ def comparison_columns(features: Sequence[str]) -> list[str]:
     return values + [f"{name}_{measure}" for name in features for measure in ("diff", "ratio")]
 
 
-def compare_teams(matchups: DataFrame, feature_set: DataFrame, infinite_ratios: bool = False) -> DataFrame:
+def compare_teams(matchups: DataFrame, feature_set: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Add ``hF``, ``aF``, ``F_diff`` and ``F_ratio`` for each feature F of a stored feature set.
 
-    Where ``aF`` is 0 the ratio is ``hF``, or with ``infinite_ratios`` what IEEE division gives.
+    Where ``aF`` is 0 the ratio is ``hF``, or with ``settings.infinite_ratios`` what IEEE division gives.
     """
     contrasts = []
     for name in compared_features(feature_set):
         h, a = f"`h{name}`", f"`a{name}`"
-        by_zero = f"{h} * double('inf')" if infinite_ratios else h
+        by_zero = f"{h} * double('inf')" if settings.infinite_ratios else h
         contrasts += [f"{h} - {a} AS `{name}_diff`", f"if({a} = 0, {by_zero}, try_divide({h}, {a})) AS `{name}_ratio`"]
     return with_both_teams(spread(matchups), feature_set).selectExpr("*", *contrasts)
 

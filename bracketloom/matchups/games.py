@@ -53,10 +53,14 @@ def list_matchups(tables: Tables, season: int) -> DataFrame:
     return played.select(*MATCHUP, "y").unionByName(possible.select(*MATCHUP, F.lit(UNPLAYED).alias("y")))
 
 
+def team_columns(rows: DataFrame) -> list[str]:
+    """The columns that name the teams which a row is about."""
+    return [name for name in rows.columns if name.endswith("team_id") and name != "opp_team_id"]
+
+
 def involving(rows: DataFrame, *team_ids: int) -> DataFrame:
     """The matchups, predictions or features that have one of the teams on any side, newest season first."""
-    sides = [name for name in rows.columns if name.endswith("team_id") and name != "opp_team_id"]
-    found = rows.where(F.arrays_overlap(F.array(*sides), F.lit(list(team_ids))))
+    found = rows.where(F.arrays_overlap(F.array(*team_columns(rows)), F.lit(list(team_ids))))
     return found.orderBy(F.desc("season")) if "season" in rows.columns else found
 
 

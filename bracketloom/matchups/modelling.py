@@ -33,6 +33,7 @@ class ModellingTables:
 
     def __init__(self, tables: Tables, settings: FeatureSettings = DEFAULTS, only: Seasons | None = None):
         self._tables = tables
+        self._settings = settings
         self._seasons = settings.combined_seasons(only)
         self._features = build_combined_features(tables, settings, only)
 
@@ -46,7 +47,7 @@ class ModellingTables:
         return self._compare(possible_games(self._tables["bracket_entries"], season).select(*MATCHUP).distinct())
 
     def _compare(self, matchups: DataFrame) -> DataFrame:
-        return with_expected_margins(compare_teams(matchups, self._features), "exp_points")
+        return with_expected_margins(compare_teams(matchups, self._features, self._settings), "exp_points")
 
 
 def modelling_table(

@@ -16,7 +16,7 @@ from bracketloom.session import concurrently
 from bracketloom.settings import HOLDOUT_SEASON
 from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.parquet_tables import save_parquet
-from bracketloom.sources.workspace import new_folder
+from bracketloom.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -74,7 +74,7 @@ def season_backtest(
 
     Each season's log loss is logged, and saved in the CSV table ``backtest_scores``.
     """
-    output_dir = output_dir or new_folder(spark, "backtest")
+    output_dir = output_folder(spark, output_dir)
     predictions = backtest(load_examples(spark, data_dir, saved_table), seasons, boosting)
     predictions = save_parquet(predictions, f"{output_dir}/backtest_predictions")
     scores = save_csv(score_seasons(predictions), f"{output_dir}/backtest_scores")

@@ -10,7 +10,7 @@ from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples,
 from bracketloom.settings import DEFAULTS, PREDICTION_SEASON, FeatureSettings
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.csv_tables import write_csv
-from bracketloom.sources.workspace import materialize, new_folder
+from bracketloom.sources.workspace import materialize, output_folder
 
 
 def score_matchups(matchups: DataFrame, model_path: str) -> DataFrame:
@@ -31,7 +31,7 @@ def candidate_predictions(
 
     The model is saved as ``win_model`` and the probabilities as the CSV table ``predictions``.
     """
-    output_dir = output_dir or new_folder(spark, "forecast")
+    output_dir = output_folder(spark, output_dir)
     tables = ModellingTables(Archive(spark, data_dir), settings.reaching(season))
     WinModel.fit(Examples.of(tables.played()).before(season).stored(), boosting).save(spark, f"{output_dir}/win_model")
     predictions = materialize(score_matchups(tables.possible(season), f"{output_dir}/win_model"), "predictions")

@@ -15,7 +15,7 @@ from bracketloom.models.evaluation import with_log_loss
 from bracketloom.session import MAX_CONCURRENT_JOBS, concurrently, small_table
 from bracketloom.settings import HOLDOUT_SEASON
 from bracketloom.sources.parquet_tables import save_parquet
-from bracketloom.sources.workspace import new_folder, persisted
+from bracketloom.sources.workspace import output_folder, persisted
 
 TOP_FEATURES = 60
 
@@ -122,7 +122,7 @@ def top_feature_refit(
     The smaller model is saved as ``top_feature_model`` and predicts from its loaded copy. Both
     predictions are saved as ``holdout_predictions``; ``matchups.games.involving`` finds a team's.
     """
-    output_dir = output_dir or new_folder(spark, "top-features")
+    output_dir = output_folder(spark, output_dir)
     examples = load_examples(spark, data_dir, saved_table)
     training = examples.before(season)
     full = WinModel.fit(training, boosting)

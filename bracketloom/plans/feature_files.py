@@ -11,14 +11,14 @@ from bracketloom.settings import DEFAULTS, FeatureSettings
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.parquet_tables import save_by_season
-from bracketloom.sources.workspace import new_folder
+from bracketloom.sources.workspace import output_folder
 
 
 def save_feature_file(
     features: DataFrame, kind: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Write the CSV table ``raw_feats_<kind>_YYYY_MM_DD``, dated today by default, and return its rows."""
-    output_dir = output_dir or new_folder(features.sparkSession, "features")
+    output_dir = output_folder(features.sparkSession, output_dir)
     return save_csv(features, f"{output_dir}/raw_feats_{kind}_{run_date or date.today():%Y_%m_%d}")
 
 
@@ -51,4 +51,4 @@ def combined_feature_set(
 ) -> DataFrame:
     """Store one row of all features per tournament team or entrant, by season, as ``combined_features``."""
     features = build_combined_features(Archive(spark, data_dir), settings)
-    return save_by_season(features, f"{output_dir or new_folder(spark, 'features')}/combined_features")
+    return save_by_season(features, f"{output_folder(spark, output_dir)}/combined_features")

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketloom.features.feature_sets import build_rank_features, build_stats_features, compared_features
+from bracketloom.features.feature_sets import FEATURE_SETS, compared_features
 from bracketloom.matchups.games import UNPLAYED, list_matchups
 from bracketloom.plans.feature_files import save_feature_file
 from bracketloom.plans.matchup_files import save_matchup_file
 from bracketloom.session import concurrently
 from bracketloom.settings import DEFAULTS, FINAL_STAGE, PREDICTION_SEASON, FeatureSettings
-from bracketloom.sources.archive import Archive, Tables
+from bracketloom.sources.archive import Archive
 from bracketloom.sources.schemas import SEASON_TABLES
 from bracketloom.sources.stage import StageFolder
-from bracketloom.sources.workspace import new_folder
-
-FEATURE_SETS = {"stats": build_stats_features, "rank": build_rank_features}
+from bracketloom.sources.workspace import materialize, output_folder
 
 
 def _count_by_season(written: DataFrame, output_name: str, always_filled: str | None = None) -> DataFrame:
@@ -47,17 +44,17 @@ def build_all(sources: StageFolder, output_dir: str, season: int, settings: Feat
         SourceError: If a source or a needed column is missing.
     """
     sources.require(SEASON_TABLES)
-    matchups = list_matchups(sources, season)
+    matchups = materialize(list_matchups(sources, season), "matchups")
     run_date = date.today()
 
-    def build(kind: str, build_features: Callable[[Tables, FeatureSettings], DataFrame]) -> DataFrame:
-        features = save_feature_file(build_features(sources, settings.reaching(season)), kind, output_dir, run_date)
-        compared = save_matchup_file(matchups, features, kind, output_dir)
+    def build(kind: str) -> DataFrame:
+        features = save_feature_file(FEATURE_SETS[kind](sources, settings.reaching(season)), kind, output_dir, run_date)
+        compared = save_matchup_file(matchups, features, kind, output_dir, settings)
         return _count_by_season(features, f"raw_feats_{kind}").unionByName(
             _count_by_season(compared, f"{kind}_data", always_filled=compared_features(features)[0])
         )
 
-    stats, ranks = concurrently(sources.spark, [partial(build, *feature_set) for feature_set in FEATURE_SETS.items()])
+    stats, ranks = concurrently(sources.spark, [partial(build, kind) for kind in FEATURE_SETS])
     return stats.unionByName(ranks)
 
 
@@ -87,7 +84,7 @@ def full_build_run(
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Deliver an archive as a stage folder of CSV files, run the main build on it, and report what was written."""
-    output_dir = output_dir or new_folder(spark, "full-build")
+    output_dir = output_folder(spark, output_dir)
     StageFolder(spark, output_dir, stage).export(Archive(spark, data_dir), SEASON_TABLES)
     # An archive's text may hold line breaks, and exported files are small enough not to need splitting.
     return build_stage(spark, output_dir, stage, season, settings=settings, multi_line=True)

@@ -8,25 +8,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bracketloom.features.feature_sets import build_rank_features, build_stats_features
+from bracketloom.features.feature_sets import FEATURE_SETS
 from bracketloom.matchups.comparison import by_feature, compare_teams, with_expected_margins
 from bracketloom.matchups.games import list_matchups
 from bracketloom.matchups.modelling import ModellingTables, modelling_table
+from bracketloom.session import concurrently
 from bracketloom.settings import DEFAULTS, PREDICTION_SEASON, FeatureSettings, Seasons
-from bracketloom.sources.archive import Archive
+from bracketloom.sources.archive import Archive, Tables
 from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.parquet_tables import save_parquet
-from bracketloom.sources.workspace import materialize, new_folder
+from bracketloom.sources.workspace import materialize, output_folder
 
 
-def save_matchup_file(matchups: DataFrame, stored_features: DataFrame, kind: str, output_dir: str) -> DataFrame:
+def save_matchup_file(
+    matchups: DataFrame, stored_features: DataFrame, kind: str, output_dir: str, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
     """Write the CSV table ``<kind>_data`` and return its rows. The statistics table also gets ``exp_score``."""
-    wide = compare_teams(matchups, stored_features)
+    wide = compare_teams(matchups, stored_features, settings)
     if kind == "stats":
         wide = with_expected_margins(wide, "exp_score")
     return save_csv(wide, f"{output_dir}/{kind}_data")
 
 
+def _build(tables: Tables, kind: str, output_dir: str | None, season: int, settings: FeatureSettings) -> DataFrame:
+    matchups, features = concurrently(
+        tables.spark,
+        [
+            lambda: materialize(list_matchups(tables, season), "matchups"),
+            lambda: materialize(FEATURE_SETS[kind](tables, settings.reaching(season)), f"{kind}-features"),
+        ],
+    )
+    return save_matchup_file(matchups, features, kind, output_folder(tables.spark, output_dir), settings)
+
+
 def stats_matchup_table(
     spark: SparkSession,
     data_dir: str,
@@ -35,10 +49,7 @@ def stats_matchup_table(
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Compare the teams of every played and possible game by their statistics, and save that as ``stats_data``."""
-    tables = Archive(spark, data_dir)
-    features = materialize(build_stats_features(tables, settings.reaching(season)), "stats-features")
-    output_dir = output_dir or new_folder(spark, "matchups")
-    return by_feature(save_matchup_file(list_matchups(tables, season), features, "stats", output_dir))
+    return by_feature(_build(Archive(spark, data_dir), "stats", output_dir, season, settings))
 
 
 def rank_matchup_table(
@@ -49,17 +60,14 @@ def rank_matchup_table(
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Compare the teams of every played and possible game by seed and ranks, and save that as ``rank_data``."""
-    tables = Archive(spark, data_dir)
-    features = materialize(build_rank_features(tables, settings.reaching(season)), "rank-features")
-    output_dir = output_dir or new_folder(spark, "matchups")
-    return by_feature(save_matchup_file(list_matchups(tables, season), features, "rank", output_dir))
+    return by_feature(_build(Archive(spark, data_dir), "rank", output_dir, season, settings))
 
 
 def model_input(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """Save every played tournament game with all features of both teams as the CSV table ``all_features``."""
-    path = f"{output_dir or new_folder(spark, 'matchups')}/all_features"
+    path = f"{output_folder(spark, output_dir)}/all_features"
     return by_feature(save_csv(modelling_table(spark, data_dir, settings), path))
 
 
@@ -72,4 +80,4 @@ def prediction_input(
 ) -> DataFrame:
     """Save every possible game of a season, with the features used in training, as the Parquet table ``to_score``."""
     tables = ModellingTables(Archive(spark, data_dir), settings.reaching(season), only=Seasons(season, season))
-    return by_feature(save_parquet(tables.possible(season), f"{output_dir or new_folder(spark, 'matchups')}/to_score"))
+    return by_feature(save_parquet(tables.possible(season), f"{output_folder(spark, output_dir)}/to_score"))

@@ -43,7 +43,7 @@ class Seasons:
 
 @dataclass(frozen=True)
 class FeatureSettings:
-    """How team features are computed.
+    """How team features are computed and compared.
 
     The defaults give the established feature definitions, known flaws included, so that saved
     files and models stay comparable. Each switch turns on one correction.
@@ -63,6 +63,7 @@ class FeatureSettings:
         true_oldest_trend: Base ``rank_l91_delta`` on the oldest earlier rank, not the middle one.
         include_entrants: Also cover teams admitted to a tournament that have no result yet.
         one_row_per_team: Reduce several titles, conferences, seeds or coaches to one row.
+        infinite_ratios: Let a matchup's ratio to a zero be infinite or NaN, not the first team's value.
         fills: Values, by feature name, that replace the usual fill where a team has no data.
     """
 
@@ -80,6 +81,7 @@ class FeatureSettings:
     true_oldest_trend: bool = False
     include_entrants: bool = False
     one_row_per_team: bool = False
+    infinite_ratios: bool = False
     fills: Mapping[str, float] = field(default_factory=dict)
 
     def combined_seasons(self, only: Seasons | None = None) -> Seasons:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.session import shuffle_partitions, small_table
@@ -13,6 +13,13 @@ from bracketloom.sources import filesystem
 _LISTING = (
     "path string, modificationTime timestamp, length bigint, content binary, folder string, stage int, file string"
 )
+_TRUE_NAMES = "file_id bigint, true_folder string, true_name string"
+_LONGEST_NAME = 100
+
+
+def _safe(name: Column) -> Column:
+    """A name that any file system accepts: short, not empty, and free of special characters."""
+    return F.regexp_replace(F.substring(name, 1, _LONGEST_NAME), r"[^A-Za-z0-9._-]|\A\z|\A_", "-")
 
 
 @dataclass(frozen=True)
@@ -20,7 +27,8 @@ class DeliveryTree:
     """Files laid out as ``<root>/folder=<desk>/stage=<n>/file=<id>-<name>/``, one part file in each.
 
     Spark's own writer makes the tree, so a task that is lost or run twice leaves nothing behind.
-    The id keeps files of one name apart, and names are URL-encoded so that none can leave the root.
+    The id keeps files of one name apart. Names that a path cannot hold are simplified, and kept
+    as they were in the table ``<root>/_true_names``.
     """
 
     spark: SparkSession
@@ -28,31 +36,43 @@ class DeliveryTree:
 
     def lay_out(self, source_files: DataFrame) -> None:
         """Write the files' bytes unchanged but for a final line end, in place of an earlier tree."""
+        folder, name = F.col("folder"), F.col("file_name")
         # Ranges give each task as many files, and few folders to create, however large one folder is.
         placed = source_files.repartitionByRange(shuffle_partitions(self.spark), "folder", "stage", "file_id").select(
-            F.url_encode("folder").alias("folder"),
+            _safe(folder).alias("folder"),
             "stage",
-            F.concat_ws("-", "file_id", F.url_encode("file_name")).alias("file"),
+            F.concat_ws("-", "file_id", _safe(name)).alias("file"),
             F.col("content").cast("string"),
         )
         placed.write.partitionBy("folder", "stage", "file").mode("overwrite").text(self.root, lineSep="\n")
+        simplified = source_files.where((_safe(folder) != folder) | (_safe(name) != name))
+        true_names = simplified.select("file_id", folder.alias("true_folder"), name.alias("true_name"))
+        true_names.write.parquet(f"{self.root}/_true_names/table", mode="overwrite")
 
-    def files(self) -> DataFrame:
-        """List the tree. A filter on folder, stage or name spares the other files from being read."""
-        if all(entry.is_file for entry in filesystem.list_folder(self.spark, self.root)):
-            listed = small_table(self.spark, [], _LISTING)
-        else:
+    def files(self, file_name: str | None = None) -> DataFrame:
+        """List the tree. Naming a file, or filtering by stage, spares the other files from being read."""
+        if any(entry.name.startswith("folder=") for entry in filesystem.list_folder(self.spark, self.root)):
             listed = self.spark.read.format("binaryFile").schema(_LISTING).load(self.root)
-        id_and_name = r"\A(-?[0-9]+)-(.*)"
-        return listed.select(
-            F.regexp_extract("file", id_and_name, 1).cast("bigint").alias("file_id"),
-            F.url_decode(F.coalesce("folder", F.lit(""))).alias("folder"),
-            "stage",
-            F.url_decode(F.regexp_extract("file", id_and_name, 2)).alias("file_name"),
-            # The line end that laying out adds, and that is cut off here, keeps empty files in Spark's listing.
-            F.expr("substring(content, 1, int(length) - 1) AS content"),
-            "path",
+        else:
+            listed = small_table(self.spark, [], _LISTING)
+        file_id, name = (F.regexp_extract("file", r"\A(-?[0-9]+)-(.*)", part) for part in (1, 2))
+        if file_name is not None:
+            listed = listed.where(name == _safe(F.lit(file_name)))
+        true_names = self.spark.read.schema(_TRUE_NAMES).parquet(f"{self.root}/_true_names/table")
+        found = (
+            listed.withColumn("file_id", file_id.cast("bigint"))
+            .join(true_names, "file_id", "left")
+            .select(
+                "file_id",
+                F.coalesce("true_folder", "folder").alias("folder"),
+                "stage",
+                F.coalesce("true_name", name).alias("file_name"),
+                # The line end that laying out adds, and that is cut off here, keeps empty files in Spark's listing.
+                F.expr("substring(content, 1, int(length) - 1) AS content"),
+                "path",
+            )
         )
+        return found if file_name is None else found.where(F.col("file_name") == file_name)
 
 
 def files_in_folder(spark: SparkSession, path: str, stage: int = 1) -> DataFrame:

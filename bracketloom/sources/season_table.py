@@ -90,6 +90,19 @@ class SeasonTable:
             kept = stored.join(changes, list(key), "left_anti")
             self._commit(kept.unionByName(merged).select(*stored.columns), version, feeds)
 
+    def superseded_folders(self) -> list[str]:
+        """The season folders that the current version no longer uses, to be expired once their readers are done."""
+        version, data = self.version(), f"{self._path}/data"
+        current = {f"{data}/write={write}/season={season}" for season, write in version.seasons.items()}
+        writes = [entry.name for entry in filesystem.list_folder(self._spark, data)]
+        settled = [write for write in writes if int(write.removeprefix("write=v").split("-")[0]) <= version.number]
+        stored = [f"{data}/{write}/season={season}" for write in settled for season in self._seasons_in(write)]
+        return sorted(set(stored) - current)
+
+    def _seasons_in(self, write_folder: str) -> list[str]:
+        names = [entry.name for entry in filesystem.list_folder(self._spark, f"{self._path}/data/{write_folder}")]
+        return [name.removeprefix("season=") for name in names if name.startswith("season=")]
+
     def _read(self, version: Version, seasons: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         paths = [f"{self._path}/data/write={version.seasons[season]}/season={season}" for season in seasons]
@@ -100,10 +113,8 @@ class SeasonTable:
 
     def _commit(self, rows: DataFrame, base: Version, feeds: dict[str, int]) -> None:
         write = f"v{base.number + 1}-{uuid.uuid4().hex}"
-        folder = f"{self._path}/data/write={write}"
-        write_by_season(rows, folder)
-        written = [entry.name for entry in filesystem.list_folder(self._spark, folder) if not entry.is_file]
-        seasons = {name.removeprefix("season="): write for name in written if name.startswith("season=")}
+        write_by_season(rows, f"{self._path}/data/write={write}")
+        seasons = dict.fromkeys(self._seasons_in(f"write={write}"), write)
         version = Version(base.number + 1, rows.schema.jsonValue(), base.seasons | seasons, base.feeds | feeds)
         filesystem.publish_text(
             self._spark, f"{self._path}/versions/{version.number:012d}.json", json.dumps(asdict(version))

@@ -6,6 +6,7 @@ that jobs return go on reading from it; each application keeps to a folder of it
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.sources.parquet_tables import save_parquet
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -43,6 +46,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/bracketloom-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, wanted: str | None) -> str:
+    """Where a job writes its outputs: the folder that the caller wants, or else a new one."""
+    folder = wanted or new_folder(spark, "output")
+    if not wanted:
+        logger.info("No output folder was given; writing to %s", folder)
+    return folder
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and read on from there.
 

@@ -1,4 +1,4 @@
-"""Streams of ranking lists."""
+"""Streams of ranking lists. Their tables hold sums and counts, which add up across batches."""
 
 from __future__ import annotations
 
@@ -12,9 +12,10 @@ TEAM_WEEK = ["season", "week_num", "team_id"]
 
 
 def _arriving_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-null ranks, each also as a sum and a count of one, which add up across batches."""
-    ranks = arriving(spark, data_dir, "rankings").where(F.col("ordinal_rank").isNotNull())
-    return ranks.withColumns({"rank_sum": F.col("ordinal_rank"), "n_ranks": F.lit(1)})
+    """The non-null ranks, each in the form of a summary of one rank."""
+    rank = F.col("ordinal_rank")
+    ranks = arriving(spark, data_dir, "rankings").where(rank.isNotNull())
+    return ranks.withColumns({"n_ranks": F.lit(1), "rank_sum": rank, "best_rank": rank, "worst_rank": rank})
 
 
 def _current_ranks(ranks: DataFrame) -> DataFrame:
@@ -30,8 +31,18 @@ def _current_ranks(ranks: DataFrame) -> DataFrame:
     )
 
 
-def _combine_ranks(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return _current_ranks(stored.unionByName(new).select(*TEAM_SEASON, F.inline("systems")))
+def _combine_ranks(versions: DataFrame) -> DataFrame:
+    return _current_ranks(versions.select(*TEAM_SEASON, F.inline("systems")))
+
+
+def _by_week(ranks: DataFrame) -> DataFrame:
+    return ranks.groupBy(*TEAM_WEEK).agg(
+        F.sum("rank_sum").alias("rank_sum"),
+        F.sum("n_ranks").alias("n_ranks"),
+        (F.sum("rank_sum") / F.sum("n_ranks")).alias("avg_rank"),
+        F.min("best_rank").alias("best_rank"),
+        F.max("worst_rank").alias("worst_rank"),
+    )
 
 
 def stream_latest_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,16 +56,7 @@ def stream_latest_ranks(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_weekly_consensus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each team's rank over all systems by the week of publication. Late lists update their own week."""
-    weeks = (
-        _arriving_ranks(spark, data_dir)
-        .withColumn("week_num", F.floor(F.col("ranking_day_num") / 7).cast("int"))
-        .groupBy(*TEAM_WEEK)
-        .agg(
-            F.count("*").alias("n_ranks"),
-            F.avg("ordinal_rank").alias("avg_rank"),
-            F.min("ordinal_rank").alias("best_rank"),
-            F.max("ordinal_rank").alias("worst_rank"),
-        )
-    )
-    return keep_current(weeks, stream_folder(spark, output_dir, "weekly_consensus"), TEAM_WEEK)
+    """Track each team's rank over all systems by the week of publication; late lists update their own week."""
+    ranks = _arriving_ranks(spark, data_dir).withColumn("week_num", F.floor(F.col("ranking_day_num") / 7).cast("int"))
+    folder = stream_folder(spark, output_dir, "weekly_consensus")
+    return keep_current(ranks, folder, TEAM_WEEK, _by_week, _by_week).drop("rank_sum")

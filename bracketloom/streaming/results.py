@@ -26,8 +26,8 @@ def _form_with_games(played: DataFrame) -> DataFrame:
     return measure_form(played, DEFAULTS, F.max("day_num").alias("last_day_num"), games)
 
 
-def _combine_form(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return _form_with_games(stored.unionByName(new).select(*TEAM_SEASON, F.inline("latest_games")))
+def _combine_form(versions: DataFrame) -> DataFrame:
+    return _form_with_games(versions.select(*TEAM_SEASON, F.inline("latest_games")))
 
 
 def _current_versions(versions: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def stream_recent_form(spark: SparkSession, data_dir: str, output_dir: str | Non
         played_games(arriving(spark, data_dir, "regular_games")),
         stream_folder(spark, output_dir, "recent_form"),
         TEAM_SEASON,
-        _form_with_games,
-        _combine_form,
+        summarize=_form_with_games,
+        combine=_combine_form,
     )
     return form.drop("latest_games")
 
@@ -81,8 +81,8 @@ def stream_game_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
         arriving(spark, data_dir, "regular_games").withColumn("n_versions", F.lit(1)),
         stream_folder(spark, output_dir, "current_games"),
         GAME,
-        _current_versions,
-        lambda stored, new: _current_versions(stored.unionByName(new)),
+        summarize=_current_versions,
+        combine=_current_versions,
     )
     return games.drop("received_at")
 

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bracketloom.session import small_table
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.season_table import SeasonTable
-from bracketloom.sources.workspace import new_folder
+from bracketloom.sources.workspace import output_folder
 
 FILES_PER_BATCH_SETTING = "spark.bracketloom.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
 _FEED = "stream"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A source table as a stream, in its declared schema."""
@@ -26,7 +29,7 @@ def arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
     """The folder that holds one stream's outputs together with its saved progress."""
-    return f"{output_dir or new_folder(spark, 'streams')}/{name}"
+    return f"{output_folder(spark, output_dir)}/{name}"
 
 
 def catch_up(writer: DataStreamWriter, folder: str) -> None:
@@ -39,31 +42,36 @@ def catch_up(writer: DataStreamWriter, folder: str) -> None:
 
 
 def keep_current(
-    stream: DataFrame,
-    folder: str,
-    key: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    stream: DataFrame, folder: str, key: Sequence[str], summarize: Step = lambda rows: rows, combine: Step | None = None
 ) -> DataFrame:
-    """Merge each batch of a stream into the ``SeasonTable`` ``<folder>/table``, and return the table.
+    """Merge each batch of a stream into the ``SeasonTable`` ``<folder>/table``, and return its rows.
 
-    The table records the number of its last batch along with the rows, so a batch that is
-    delivered again after a stop is not counted twice.
+    The table records the number of its last batch in the same commit as the rows, so a batch that is
+    delivered again after a stop is not counted twice. Each stored row also says in ``last_batch``
+    when it last changed, which lets a reader fetch just the changes since its previous visit.
 
     Args:
         summarize: Reduces a batch to one row of the table per key.
-        combine: Joins the stored rows of those keys with the batch's; by default these replace them.
+        combine: Reduces a key's stored row and its new one to a single row. Without it the new row wins.
     """
     spark, path = stream.sparkSession, f"{folder}/table"
 
     def merge(batch: DataFrame, number: int) -> None:
+        def stamped(rows: DataFrame) -> DataFrame:
+            return rows.withColumn("last_batch", F.lit(number).cast("bigint"))
+
+        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stamped(combine(stored.unionByName(new))) if combine else new
+
         target = SeasonTable(batch.sparkSession, path)
         if target.version().includes(_FEED, number):
             # The table has these rows already, but the stream's own state moves on only if they are computed.
             batch.write.format("noop").mode("append").save()
         else:
-            target.merge(summarize(batch), key, combine, _FEED, number)
+            target.merge(stamped(summarize(batch)), key, combined, _FEED, number)
 
     catch_up(stream.writeStream.outputMode("update").foreachBatch(merge), folder)
     table = SeasonTable(spark, path)
-    return table.read() if table.version().number else summarize(small_table(spark, [], stream.schema))
+    if not table.version().number:
+        return summarize(small_table(spark, [], stream.schema))
+    return table.read().drop("last_batch")

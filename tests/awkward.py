@@ -69,6 +69,7 @@ def awkward_files() -> list[dict]:
         ("a", 2, "team_coaches.csv", b"CoachName,Season,TeamID\nada_x ,2023,7\n,2023,9\nbo_y,,9"),
         ("b", 2, "team_coaches.csv", b"Season, TeamID,CoachName\n"),
         ("a", 2, "bracket_entries.csv", b"Season,BracketCode,TeamID,LeagueID\n2023,W01,7,1\n2023,,9,1\n2023,W02,9,"),
+        ("long " * 90, 1, "é" * 300 + ".csv", b"x\n"),
         ("a", 1, "abc", b"x\n1\r"),
         ("a", 1, ".hidden*[1].csv", b"x,y\n1,2\n"),
     ]

@@ -14,6 +14,7 @@ from bracketloom.features.game_log import pregame_features
 from bracketloom.features.ranks import rank_trends
 from bracketloom.features.ratings import rate_teams
 from bracketloom.features.results import close_game_rate, opponent_features, points_allowed, recent_form
+from bracketloom.features.spine import team_spine, with_block, with_season_trend
 from bracketloom.matchups.comparison import compare_teams
 from bracketloom.matchups.games import all_matchups, involving
 from bracketloom.session import small_table
@@ -156,6 +157,14 @@ def test_several_codes_and_spells_multiply_rows_unless_switched(spark, tmp_path)
     assert tuples(single, *columns) == [(1, 1, 1, trend), (2, 0, 0, trend)]
 
 
+def test_a_block_of_ones_own_extends_a_feature_set(spark, tmp_path):
+    spine = team_spine(spark, write_archive(tmp_path, tourney_games=[game(1, 2)]))
+    seniors = small_table(spark, [(2020, 1, 3), (2020, 5, 1)], "season int, team_id bigint, seniors int")
+    extended = with_season_trend(with_block(spine, seniors), Seasons(2020, 2020))
+    assert tuples(extended, "team_id", "seniors") == [(1, 3), (2, 0)]
+    assert tuples(extended, "year_trend") == tuples(spine, "year_trend")
+
+
 def test_season_ranges():
     assert DEFAULTS.combined_seasons() == Seasons(2003, 2022)
     assert DEFAULTS.combined_seasons(only=Seasons(2020, 2030)) == Seasons(2020, 2022)
@@ -178,5 +187,5 @@ def test_ratio_to_a_zero_is_the_first_teams_value_unless_switched(spark):
     matchups = small_table(spark, [(2020, 1, 2), (2020, 1, 3)], "season int, h_team_id bigint, a_team_id bigint")
     compared = compare_teams(matchups, features)
     assert tuples(compared, "hx", "ax", "x_diff", "x_ratio") == [(6, None, None, None), (6, 0, 6, 6)]
-    ieee = compare_teams(matchups, features, infinite_ratios=True).where("a_team_id = 2").first()
+    ieee = compare_teams(matchups, features, FeatureSettings(infinite_ratios=True)).where("a_team_id = 2").first()
     assert ieee.x_ratio == inf and isnan(ieee.z_ratio)

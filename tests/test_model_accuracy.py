@@ -51,6 +51,12 @@ def test_importance(importance):
     assert list(importance["selected"]) == [True] * 60 + [False] * 137
 
 
+def test_the_most_important_feature_predicts_on_its_own(run, importance):
+    training = run(load_examples).before(2021)
+    games = training.rows.select("y", training.values_of(importance["feature"][:1])[0].alias("value")).toPandas()
+    assert abs(area_under_roc(games["y"], games["value"]) - 0.5) > 0.2
+
+
 def test_refit_on_the_top_features(spark, run, holdout, importance, tmp_path):
     result = run(top_feature_refit, str(tmp_path))
     games = result.toPandas().set_index("row_id").sort_index()

@@ -68,6 +68,7 @@ def test_a_delivery_tree_returns_every_byte(spark, awkward_dir, tmp_path):
     tree = DeliveryTree(spark, str(tmp_path / "root" / "tree"))
     tree.lay_out(files)
     assert_same_rows(tree.files().drop("path"), files.withColumn("content", F.coalesce("content", F.lit(b""))))
+    assert tuples(tree.files(".hidden*[1].csv"), "folder", "stage") == [("a", 1)]
     assert [path.name for path in (tmp_path / "root").iterdir()] == ["tree"]
 
 
@@ -95,6 +96,8 @@ class TestSeasonTable:
         shared = set(before.inputFiles()) & set(table.read().inputFiles())
         assert {Path(file).parent.name for file in shared} == {"season=2020"}
         assert tuples(before) == self.STORED
+        (superseded,) = table.superseded_folders()
+        assert superseded.endswith("season=2021") and any(superseded in file for file in before.inputFiles())
 
     def test_a_stop_before_the_commit_leaves_the_old_table(self, table, rows, monkeypatch):
         def stop(*_):

@@ -12,7 +12,7 @@ from bracketloom.jobs import JOBS
 from bracketloom.sources.season_table import SeasonTable
 from bracketloom.streaming import files
 from bracketloom.streaming.runner import FILES_PER_BATCH_SETTING
-from tests.archives import arrow_table
+from tests.archives import arrow_table, game
 from tests.awkward import awkward_tables
 from tests.comparing import assert_as_defined, by_key
 
@@ -70,6 +70,17 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, monk
     assert_as_defined(JOBS[name](spark, feed.folder, output), name, feed.folder)
 
 
+def test_a_batch_publishes_the_team_seasons_that_it_changed(spark, tmp_path):
+    arrivals = tmp_path / "in/regular_games.parquet"
+    arrivals.mkdir(parents=True)
+    season = [game(1, 2, day) for day in range(10, 20)] + [game(8, 9)]
+    for number, games in enumerate([season, [game(3, 1, day=5, row_id=99)]]):
+        pq.write_table(arrow_table("regular_games", games), arrivals / f"{number}.parquet")
+        JOBS["stream_recent_form"](spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    changed = SeasonTable(spark, str(tmp_path / "out/recent_form/table")).read().where("last_batch = 1")
+    assert by_key(changed, "team_id", "wins_l10") == {1: 10, 3: 1}
+
+
 def test_labelled_matchups_are_appended_once(spark, tmp_path):
     name, feed, output = "stream_labelled_matchups", Feed(tmp_path / "in", "tourney_games"), tmp_path / "out"
     feed.deliver(1, 2)
