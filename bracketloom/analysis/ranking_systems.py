@@ -55,36 +55,36 @@ def last_words(rankings: DataFrame) -> DataFrame:
     and worst rank of the last day, which are the same unless a correction was sent. Only the corrected
     ones are averaged in a second pass.
     """
-    verdict, day = [*TEAM_SEASON, "system_name"], "ranking_day_num"
+    opinion, day = [*TEAM_SEASON, "system_name"], "ranking_day_num"
     ranked = rankings.where(F.col("ordinal_rank").isNotNull() & (F.col(day) <= FINAL_RANKING_DAY))
 
     def last_with_greatest(value: str) -> Column:
         return F.expr(f"max_by(ordinal_rank, shiftleft(bigint({day}), 32) + ({value} + {2**31}))")
 
-    last_days = ranked.groupBy(*verdict).agg(
+    last_days = ranked.groupBy(*opinion).agg(
         F.max(day).alias(day),
         last_with_greatest("~ordinal_rank").alias("best"),
         last_with_greatest("ordinal_rank").alias("worst"),
     )
     last_days = materialize(last_days, "last-ranks")
     corrected = materialize(last_days.where("best != worst"), "corrected-ranks")
-    averaged = look_up(ranked, corrected, [*verdict, day], "left_semi").groupBy(*verdict).agg(F.avg("ordinal_rank"))
-    return last_days.where("best = worst").selectExpr(*verdict, "double(best) AS rank").union(averaged)
+    averaged = look_up(ranked, corrected, [*opinion, day], "left_semi").groupBy(*opinion).agg(F.avg("ordinal_rank"))
+    return last_days.where("best = worst").selectExpr(*opinion, "double(best) AS rank").union(averaged)
 
 
-def judge_systems(rankings: DataFrame, tourney_games: DataFrame) -> DataFrame:
+def score_systems(rankings: DataFrame, tourney_games: DataFrame) -> DataFrame:
     """How often each system ranks a tournament game's winner above its loser; a tie counts half."""
     ranks = last_words(rankings)
     results = contested(tourney_games).groupBy("season", "w_team_id", "l_team_id").agg(F.count("*").alias("games"))
     winner, loser = ["season", "w_team_id"], ["season", "l_team_id", "system_name"]
-    judged = look_up(results, ranks.toDF(*winner, "system_name", "w_rank"), winner, "inner")
-    judged = look_up(judged, ranks.toDF(*loser, "l_rank"), loser, "inner")
+    picks = look_up(results, ranks.toDF(*winner, "system_name", "w_rank"), winner, "inner")
+    picks = look_up(picks, ranks.toDF(*loser, "l_rank"), loser, "inner")
 
     def games_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("games")).otherwise(0))
 
     return (
-        judged.groupBy("system_name")
+        picks.groupBy("system_name")
         .agg(
             F.sum("games").alias("n_games"),
             games_where(F.col("w_rank") < F.col("l_rank")).alias("n_correct"),
@@ -139,7 +139,7 @@ def rank_pivot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_system_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each system's last word before the tournament picks the winners."""
     tables = Archive(spark, data_dir)
-    return judge_systems(tables["rankings"], tables["tourney_games"])
+    return score_systems(tables["rankings"], tables["tourney_games"])
 
 
 def ranking_system_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ def feature_label_correlation(
     spark: SparkSession, data_dir: str, season: int = HOLDOUT_SEASON, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """Screen all model features by their correlation with the outcome in the seasons before the hold-out."""
-    return correlate_with_label(modelling_table(spark, data_dir, settings).where(F.col("season") < season))
+    table = modelling_table(spark, data_dir, settings.reaching(season))
+    return correlate_with_label(table.where(F.col("season") < season))
 
 
 def feature_redundancy(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
@@ -78,7 +79,7 @@ def approx_matchup_profile(
     spark: SparkSession, data_dir: str, season: int = HOLDOUT_SEASON, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
     """Profile every column of the modelling table cheaply, training and hold-out side by side."""
-    table = modelling_table(spark, data_dir, settings).where(F.col("season") <= season)
+    table = modelling_table(spark, data_dir, settings.reaching(season)).where(F.col("season") <= season)
     split = table.withColumn("data_split", F.when(F.col("season") < season, "train").otherwise("holdout"))
     return (
         _finite_values(split, model_features(table), keep="data_split")

@@ -127,6 +127,6 @@ def rank_history_by_days(spark: SparkSession, data_dir: str, settings: FeatureSe
 def all_system_rank_history(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Compute preseason and earlier ranks from every system and season, to compare with the trusted ones."""
     rankings = read_table(spark, data_dir, "rankings")
-    # Nothing bounds the number of systems, so the calendar is stored and Spark judges it by its size.
+    # Nothing bounds the number of systems, so the calendar is stored and broadcast only if its size allows.
     landmarks = materialize(landmark_lists(rankings, settings.history_lists, opening=True), "landmark-lists")
     return look_up(rankings, landmarks, LIST).groupBy(*TEAM_SEASON).agg(*earlier_ranks(settings))

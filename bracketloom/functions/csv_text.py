@@ -1,7 +1,7 @@
 """Expressions that take apart the bytes of delivered CSV files.
 
 Spark's CSV reader applies one header to all the files of a scan and silently replaces bad
-bytes. Delivered files each have a header of their own and must be judged one by one.
+bytes. Delivered files each have a header of their own and must be checked one by one.
 """
 
 from __future__ import annotations

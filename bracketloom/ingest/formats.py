@@ -104,7 +104,7 @@ def open_files(files: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Judge and type the lines of the files that have the format's name, without a shuffle.
+    """Check and type the lines of the files that have the format's name, without a shuffle.
 
     There is one row per data line, and one with a null ``raw_line`` for a file that is skipped or
     has only a header. ``fault`` says why a file is skipped and ``flaw`` why a line doesn't load.

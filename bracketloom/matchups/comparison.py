@@ -11,7 +11,7 @@ from bracketloom.features.results import stored_summary, with_ppg, with_scoring
 from bracketloom.features.spine import tournament_teams
 from bracketloom.functions.basketball import expected_margin
 from bracketloom.matchups.games import label_games
-from bracketloom.operators.joins import look_up, spread
+from bracketloom.operators.joins import look_up, pad_keys, spread
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive, Tables
 
@@ -19,13 +19,21 @@ from bracketloom.sources.archive import Archive, Tables
 OWN_WEIGHTS = {"exp_score": 0.35, "exp_points": 0.4}
 
 
-def with_both_teams(matchups: DataFrame, feature_set: DataFrame) -> DataFrame:
-    """Add ``hF`` and ``aF`` for each feature F: nulls for a team without a row, a row for each it has."""
+def with_both_teams(matchups: DataFrame, feature_set: DataFrame, repeats: bool = False) -> DataFrame:
+    """Add ``hF`` and ``aF`` for each feature F: nulls for a team without a row, a row for each it has.
+
+    ``repeats`` says that a team-season may have very many rows. The result is the same, but the
+    joins are then made so that they can be split on the side of the features too.
+    """
     features = compared_features(feature_set)
-    values = feature_set.select(*TEAM_SEASON, *features)
+    values = feature_set.selectExpr(*TEAM_SEASON, *[f"`{name}`" for name in features])
+    if repeats:
+        teams = matchups.selectExpr("season", "explode(array(h_team_id, a_team_id)) AS team_id")
+        values = pad_keys(values, teams.distinct())
     for side in "ha":
         keys = ["season", f"{side}_team_id"]
-        matchups = look_up(matchups, values.toDF(*keys, *[side + name for name in features]), keys)
+        named = values.toDF(*keys, *[side + name for name in features])
+        matchups = look_up(matchups, named, keys, "inner" if repeats else "left")
     return matchups
 
 
@@ -45,7 +53,8 @@ def compare_teams(matchups: DataFrame, feature_set: DataFrame, settings: Feature
         h, a = f"`h{name}`", f"`a{name}`"
         by_zero = f"{h} * double('inf')" if settings.infinite_ratios else h
         contrasts += [f"{h} - {a} AS `{name}_diff`", f"if({a} = 0, {by_zero}, try_divide({h}, {a})) AS `{name}_ratio`"]
-    return with_both_teams(spread(matchups), feature_set).selectExpr("*", *contrasts)
+    both = with_both_teams(spread(matchups), feature_set, repeats=not settings.one_row_per_team)
+    return both.selectExpr("*", *contrasts)
 
 
 def with_expected_margins(matchups: DataFrame, *names: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.features.feature_sets import STATS_FEATURES, build_combined_features, rank_feature_names
@@ -33,7 +35,7 @@ class ModellingTables:
 
     def __init__(self, tables: Tables, settings: FeatureSettings = DEFAULTS, only: Seasons | None = None):
         self._tables = tables
-        self._settings = settings
+        self._settings = replace(settings, one_row_per_team=True)
         self._seasons = settings.combined_seasons(only)
         self._features = build_combined_features(tables, settings, only)
 

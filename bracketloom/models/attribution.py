@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
-from bracketloom.settings import HOLDOUT_SEASON
+from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
 
 # By feature index: the values that lead to a node, above the first number and up to the second,
 # and the share of training rows that the feature's splits let through.
@@ -105,8 +105,9 @@ def feature_attribution(
     data_dir: str,
     season: int = HOLDOUT_SEASON,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Explain the win classifier: each feature's mean absolute contribution over all training games."""
-    training = load_examples(spark, data_dir, saved_table).before(season)
+    training = load_examples(spark, data_dir, settings.reaching(season), saved_table).before(season)
     return attribute(WinModel.fit(training, boosting), training).orderBy(F.desc("mean_abs_contribution"), "feature")

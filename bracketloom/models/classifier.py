@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bracketloom.matchups.modelling import model_features, modelling_table
 from bracketloom.operators.reshape import as_doubles
 from bracketloom.session import small_table
+from bracketloom.settings import DEFAULTS, FeatureSettings
 from bracketloom.sources import filesystem
 from bracketloom.sources.workspace import enable_checkpoints, materialize, new_folder
 
@@ -101,9 +102,11 @@ class Examples:
         return F.expr(f"transform(array({positions}), position -> `values`[position])")
 
 
-def load_examples(spark: SparkSession, data_dir: str, saved_table: str | None = None) -> Examples:
+def load_examples(
+    spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS, saved_table: str | None = None
+) -> Examples:
     """The played tournament games, ready to be fitted on."""
-    return Examples.of(modelling_table(spark, data_dir, saved_table=saved_table)).stored()
+    return Examples.of(modelling_table(spark, data_dir, settings, saved_table)).stored()
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from bracketloom.functions.scoring import log_loss
 from bracketloom.matchups.modelling import EXAMPLE
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
 from bracketloom.session import concurrently
-from bracketloom.settings import HOLDOUT_SEASON
+from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
 from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.parquet_tables import save_parquet
 from bracketloom.sources.workspace import output_folder
@@ -56,10 +56,12 @@ def win_model_holdout(
     data_dir: str,
     season: int = HOLDOUT_SEASON,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Train the win classifier on past tournaments, predict the held-out season and score it by log loss."""
-    return with_log_loss(hold_out(load_examples(spark, data_dir, saved_table), season, boosting).drop("n_train"))
+    examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
+    return with_log_loss(hold_out(examples, season, boosting).drop("n_train"))
 
 
 def season_backtest(
@@ -68,6 +70,7 @@ def season_backtest(
     output_dir: str | None = None,
     seasons: Sequence[int] = BACKTEST_SEASONS,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Repeat the hold-out test for five seasons, training each time only on the seasons before.
@@ -75,8 +78,8 @@ def season_backtest(
     Each season's log loss is logged, and saved in the CSV table ``backtest_scores``.
     """
     output_dir = output_folder(spark, output_dir)
-    predictions = backtest(load_examples(spark, data_dir, saved_table), seasons, boosting)
-    predictions = save_parquet(predictions, f"{output_dir}/backtest_predictions")
+    examples = load_examples(spark, data_dir, settings.reaching(max(seasons)), saved_table)
+    predictions = save_parquet(backtest(examples, seasons, boosting), f"{output_dir}/backtest_predictions")
     scores = save_csv(score_seasons(predictions), f"{output_dir}/backtest_scores")
     for score in sorted(scores.take(len(seasons))):
         logger.info("Season %d: log loss %.4f over %d games", score.season, score.log_loss, score.n_games)

@@ -13,7 +13,7 @@ from bracketloom.functions.scoring import log_loss
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
 from bracketloom.models.evaluation import with_log_loss
 from bracketloom.session import MAX_CONCURRENT_JOBS, concurrently, small_table
-from bracketloom.settings import HOLDOUT_SEASON
+from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
 from bracketloom.sources.parquet_tables import save_parquet
 from bracketloom.sources.workspace import output_folder, persisted
 
@@ -98,10 +98,12 @@ def feature_importance(
     data_dir: str,
     season: int = HOLDOUT_SEASON,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Rank all features by how much the fitted win classifier relies on them, and mark the top 60."""
-    model = WinModel.fit(load_examples(spark, data_dir, saved_table).before(season), boosting)
+    examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
+    model = WinModel.fit(examples.before(season), boosting)
     rows = [
         (feature, share, position, position <= TOP_FEATURES)
         for position, (feature, share) in enumerate(model.importances.items(), start=1)
@@ -115,6 +117,7 @@ def top_feature_refit(
     output_dir: str | None = None,
     season: int = HOLDOUT_SEASON,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Refit the win classifier on its 60 most important features, and compare the hold-out predictions.
@@ -123,7 +126,7 @@ def top_feature_refit(
     predictions are saved as ``holdout_predictions``; ``matchups.games.involving`` finds a team's.
     """
     output_dir = output_folder(spark, output_dir)
-    examples = load_examples(spark, data_dir, saved_table)
+    examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     training = examples.before(season)
     full = WinModel.fit(training, boosting)
     refit_on_top_features(full, training, boosting).save(spark, f"{output_dir}/top_feature_model")
@@ -138,10 +141,11 @@ def top_feature_cover(
     data_dir: str,
     season: int = HOLDOUT_SEASON,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Show whether each feature of the 60-feature classifier decides for many games or only for a few."""
-    training = load_examples(spark, data_dir, saved_table).before(season)
+    training = load_examples(spark, data_dir, settings.reaching(season), saved_table).before(season)
     smaller = refit_on_top_features(WinModel.fit(training, boosting), training, boosting)
     return split_usage(spark, smaller).orderBy(F.desc("cover"), "feature")
 
@@ -151,8 +155,9 @@ def importance_threshold_sweep(
     data_dir: str,
     season: int = HOLDOUT_SEASON,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Find how many features the classifier needs: refit and score it at each importance threshold."""
-    examples = load_examples(spark, data_dir, saved_table)
+    examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     return sweep_thresholds(examples, season, WinModel.fit(examples.before(season), boosting).importances)

@@ -14,7 +14,7 @@ from bracketloom.matchups.comparison import comparison_columns
 from bracketloom.matchups.modelling import EXAMPLE
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
 from bracketloom.session import concurrently
-from bracketloom.settings import HOLDOUT_SEASON
+from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
 
 FOLDS = 3
 
@@ -57,10 +57,11 @@ def stacked_win_model(
     data_dir: str,
     season: int = HOLDOUT_SEASON,
     boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
     """Train one classifier on statistics and one on rankings, then a third that combines their predictions."""
-    examples = load_examples(spark, data_dir, saved_table)
+    examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     groups = {
         "stats_prediction": [*comparison_columns(STATS_FEATURES), "exp_points"],
         "rank_prediction": comparison_columns(rank_feature_names()),

@@ -30,12 +30,13 @@ SAMPLES_PER_SLICE = 16
 class Timeline:
     """The rows of a table in the ascending order of some columns, which must leave no ties in a group.
 
-    The table is counted once and, if it is large, sampled for each grouping.
+    The table is counted once and, if it is large, sampled for each grouping that may have large groups.
     """
 
     def __init__(self, table: DataFrame, order: Sequence[str]):
         self._table = table
         self._order = list(order)
+        self._uncut: list[set[str]] = []
 
     def accumulate(
         self,
@@ -53,8 +54,10 @@ class Timeline:
         """
         added = {name: F.expr(f"sum(coalesce({value}, 0))") for name, value in (sums or {}).items()}
         lagged = {name: F.expr(value) for name, value in (previous or {}).items()}
-        cuts = self._cuts(by, self._slice_rows) if self._size > self._slice_rows else []
+        all_small = self._size <= self._slice_rows or any(coarser.issubset(by) for coarser in self._uncut)
+        cuts = [] if all_small else self._cuts(by, self._slice_rows)
         if not cuts:
+            self._uncut.append(set(by))
             return rows.withColumns(_running(self._window(by), added, lagged))
 
         is_cut = F.expr(f"xxhash64({', '.join(by)}) IN ({', '.join(sorted({str(cut.group) for cut in cuts}))})")

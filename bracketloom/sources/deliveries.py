@@ -76,11 +76,11 @@ class DeliveryTree:
 
 
 def files_in_folder(spark: SparkSession, path: str, stage: int = 1) -> DataFrame:
-    """The files that lie directly in a plain folder, as one delivery named after it."""
+    """The files that lie directly in a plain folder, hidden ones aside, as one delivery named after it."""
     path = path.rstrip("/")
     filled = spark.read.format("binaryFile").load(path).select("path", "content")
     # Spark's listing leaves out files of no bytes.
-    entries = filesystem.list_folder(spark, path)
+    entries = [entry for entry in filesystem.list_folder(spark, path) if not entry.name.startswith(("_", "."))]
     empty = [(f"{path}/{entry.name}", None) for entry in entries if entry.is_file and not entry.size]
     name = F.substring_index("path", "/", -1)
     return filled.unionByName(small_table(spark, empty, filled.schema)).select(

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bracketloom.matchups.comparison import with_both_teams
 from bracketloom.operators.correlation import pairwise_statistics
 from bracketloom.operators.grouping import tally
 from bracketloom.operators.joins import look_up, pad_keys
@@ -25,6 +26,13 @@ from tests.comparing import assert_same_rows, by_key, tuples
 from tests.plan_checks import physical_plan
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 16}
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 32,
+}
 
 
 def largest_task_share(rows) -> float:
@@ -107,14 +115,7 @@ def test_repeat_rows(spark):
 
 
 def test_look_up_lets_spark_split_a_hot_key(spark, configure):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.shuffle.partitions": 32,
-        }
-    )
+    configure(SMALL_PARTITIONS)
     facts = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     table = spark.range(40_000).groupBy(F.col("id").cast("int").alias("key")).count()
     joined = look_up(facts, table, ["key"])
@@ -122,6 +123,17 @@ def test_look_up_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_team_with_a_third_of_all_feature_rows_is_shared_out(spark, configure):
+    configure(SMALL_PARTITIONS)
+    numbers = spark.range(0, 60_000, numPartitions=8)
+    features = numbers.selectExpr("1 AS season", "if(id % 3 = 0, 0, id) AS team_id", "id")
+    matchups = spark.range(30_000).selectExpr("1 AS season", "2 * id AS h_team_id", "2 * id + 1 AS a_team_id")
+    compared = with_both_teams(matchups, features, repeats=True)
+    assert_same_rows(compared, with_both_teams(matchups, features))
+    assert physical_plan(compared).count("skew=true") == 2
+    assert largest_task_share(compared) < 0.2
+
+
 def test_padded_inner_join_equals_left_join(spark):
     keys = small_table(spark, [(1,), (2,)], "key int")
     rows = small_table(spark, [(1, "a"), (1, "a"), (3, "c")], "key int, value string")
