@@ -12,7 +12,7 @@ from bracketloom.ingest.merges import RANKINGS_CUT_OFF, received_before
 from bracketloom.matchups.games import contested
 from bracketloom.operators.correlation import pairwise_statistics
 from bracketloom.operators.grouping import tally
-from bracketloom.operators.joins import look_up, spread
+from bracketloom.operators.joins import look_up
 from bracketloom.operators.profile import approximate_quartiles
 from bracketloom.session import shuffle_partitions
 from bracketloom.settings import CANDIDATE_SYSTEMS, FINAL_RANKING_DAY, SHORTLISTED_SYSTEMS, TEAM_SEASON
@@ -149,12 +149,13 @@ def ranking_system_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(is_final_rank())
         .groupBy(*TEAM_SEASON, "system_name")
         .agg(F.avg("ordinal_rank").alias("rank"))
-        # Repeats are averaged by now, so a list holds one entry per system.
+        # Repeats are averaged by now, so a team-season has one row per system.
+        .repartition(shuffle_partitions(spark), *TEAM_SEASON)
         .groupBy("team_id", "season")
         .agg(F.collect_list(F.struct("system_name", "rank")).alias("ranks"))
         .selectExpr("ranks.system_name AS names", "ranks.rank AS values")
     )
-    return pairwise_statistics(spread(team_seasons)).withColumnsRenamed(
+    return pairwise_statistics(team_seasons).withColumnsRenamed(
         {"name_a": "system_a", "name_b": "system_b", "n": "n_shared"}
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bracketloom.matchups.modelling import model_features, modelling_table
 from bracketloom.operators.reshape import as_doubles
-from bracketloom.session import small_table
+from bracketloom.session import shuffle_partitions, small_table
 from bracketloom.settings import DEFAULTS, FeatureSettings
 from bracketloom.sources import filesystem
 from bracketloom.sources.workspace import enable_checkpoints, materialize, new_folder
@@ -50,9 +50,10 @@ class Boosting:
     trees: int | None = None
     seed: int = 1
 
-    def trees_for(self, n_rows: int) -> int:
-        """The stated number, or else as many as make the steps add up to a fiftieth of the rows' square root."""
-        return self.trees or min(MAX_TREES, math.ceil(max(1.0, math.sqrt(n_rows) / 50) / self.learning_rate))
+    def sized_for(self, n_rows: int) -> Boosting:
+        """These settings with ``trees`` set: by default, so that the steps add up to a fiftieth of sqrt(n_rows)."""
+        suitable = min(MAX_TREES, math.ceil(max(1.0, math.sqrt(n_rows) / 50) / self.learning_rate))
+        return replace(self, trees=self.trees or suitable)
 
 
 STANDARD_BOOSTING = Boosting()
@@ -124,18 +125,24 @@ class WinModel:
         features = tuple(features or training.features)
         if not training.size:
             return cls(features, None)
-        enable_checkpoints(training.rows.sparkSession)
+        spark = training.rows.sparkSession
+        enable_checkpoints(spark)
         learner = GBTClassifier(
             labelCol="y",
             predictionCol="_predicted_class",
             stepSize=boosting.learning_rate,
             maxDepth=boosting.depth,
             minInstancesPerNode=boosting.least_leaf_rows,
-            maxIter=boosting.trees_for(training.size),
+            maxIter=boosting.sized_for(training.size).trees,
             seed=boosting.seed,
         )
-        rows = training.rows.select("y", array_to_vector(training.values_of(features)).alias("features"))
-        return cls(features, learner.fit(rows.coalesce(math.ceil(training.size / LEAST_ROWS_PER_TASK))))
+        # Spark samples and adds up rows as they lie. Placing them by id makes a fit depend on its own rows only.
+        rows = (
+            training.rows.select("row_id", "y", training.values_of(features).alias("values"))
+            .repartition(min(math.ceil(training.size / LEAST_ROWS_PER_TASK), shuffle_partitions(spark)), "row_id")
+            .sortWithinPartitions("row_id")
+        )
+        return cls(features, learner.fit(rows.select("y", array_to_vector(F.col("values")).alias("features"))))
 
     def predict(self, examples: Examples, name: str = "prediction") -> Examples:
         """The examples with this model's probability in a new column."""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from bracketloom.definitions import defined_jobs
 from bracketloom.jobs import JOBS
 from bracketloom.operators.timeline import SLICE_ROWS_SETTING
+from tests.archives import write_archive
+from tests.awkward import awkward_tables
 from tests.comparing import assert_as_defined
 from tests.plan_checks import unscalable_steps
 
@@ -48,6 +50,15 @@ def test_with_sliced_groups_no_broadcasts_and_another_time_zone(spark, awkward_d
     assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["full_build_run", "model_input", "corrected_features", "baseline_log_loss", "feature_redundancy"]
+)
+def test_with_nothing_but_tournament_results(spark, tmp_path, name):
+    folder = write_archive(tmp_path, tourney_games=awkward_tables()["tourney_games"])
+    assert_as_defined(JOBS[name](spark, folder), name, folder)
+
+
+# The SQL of the two screenings takes the feature names from the rows, so their empty case has a test of its own.
 @pytest.mark.parametrize("name", sorted(set(defined_jobs()) - {"feature_label_correlation", "feature_redundancy"}))
 def test_on_empty_tables(spark, empty_dir, name):
     assert_as_defined(JOBS[name](spark, empty_dir), name, empty_dir)

@@ -45,8 +45,8 @@ def model(examples) -> WinModel:
 
 
 def test_the_number_of_trees_grows_with_the_training_set():
-    assert [Boosting().trees_for(rows) for rows in (50, 10_000, 10**6, 10**9)] == [13, 25, 250, MAX_TREES]
-    assert Boosting(trees=7).trees_for(10**9) == 7
+    assert [Boosting().sized_for(rows).trees for rows in (50, 10_000, 10**6, 10**9)] == [13, 25, 250, MAX_TREES]
+    assert Boosting(trees=7).sized_for(10**9).trees == 7
 
 
 def test_gaps_and_infinities_drop_no_row(spark, examples, model):
@@ -94,6 +94,12 @@ def test_labels_of_the_held_out_and_later_seasons_guide_nothing(examples):
     assert_same_rows(hold_out(flipped, 2021, QUICK).drop("y"), hold_out(examples, 2021, QUICK).drop("y"))
 
 
+def test_a_fit_does_not_depend_on_how_its_rows_lie(spark):
+    games = spark.range(12_000).selectExpr("id AS row_id", "double(sin(id) > cos(7 * id)) AS y", "sin(id) AS x")
+    one, other = (WinModel.fit(Examples.of(rows), QUICK) for rows in (games, games.repartition(5).orderBy("x")))
+    assert_same_rows(one.nodes(spark), other.nodes(spark))
+
+
 def test_the_combiner_learns_from_every_row_as_predicted_by_fits_that_never_saw_it(examples, monkeypatch):
     fit, predict, seen, asked = WinModel.fit, WinModel.predict, {}, []
 
