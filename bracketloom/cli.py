@@ -19,8 +19,8 @@ from bracketloom.plans.full_build import build_stage
 from bracketloom.session import build_session
 from bracketloom.settings import DEFAULTS, FINAL_STAGE, PREDICTION_SEASON, FeatureSettings
 from bracketloom.sources.deliveries import files_in_folder
-from bracketloom.sources.schemas import SEASON_TABLES
-from bracketloom.sources.stage import SourceError, StageFolder
+from bracketloom.sources.schemas import SEASON_TABLES, SourceError
+from bracketloom.sources.stage import StageFolder
 from bracketloom.sources.workspace import output_folder
 
 _SWITCHES = [setting.name for setting in fields(FeatureSettings) if setting.default is False]

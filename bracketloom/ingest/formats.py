@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bracketloom.functions.csv_text import fields_of, is_utf8, lines_of, whole_number
+from bracketloom.operators.joins import spread
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,8 @@ FILE_FORMATS = (GAME_FILES, RANKING_FILES, COACH_FILES, BRACKET_FILES, TEAM_FILE
 
 FILE = ["file_id", "folder", "stage"]
 
+LINES_PER_CHUNK = 2000
+
 
 def open_files(files: DataFrame) -> DataFrame:
     """Replace each file's content by its ``header`` fields, its other ``lines`` and its ``fault``.
@@ -103,20 +106,28 @@ def open_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _in_chunks(lines: Column) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1)), F.lit(LINES_PER_CHUNK))
+    return F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_CHUNK))
+
+
 def parse_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
-    """Check and type the lines of the files that have the format's name, without a shuffle.
+    """Check and type the lines of the files that have the format's name.
 
     There is one row per data line, and one with a null ``raw_line`` for a file that is skipped or
     has only a header. ``fault`` says why a file is skipped and ``flaw`` why a line doesn't load.
+    The lines are dealt out in chunks, so that all tasks share the parsing of a large file.
     """
     positions = F.array(*[F.array_position("header", heading).cast("int") for heading in file_format.headings])
-    lines = (
+    chunks = (
         open_files(files.where(F.col("file_name") == file_format.file_name))
         .withColumns({"positions": positions, "width": F.size("header")})
         .withColumn("fault", F.coalesce("fault", F.when(F.array_contains("positions", 0), "missing_column")))
-        .withColumn("raw_line", F.explode_outer(F.when(F.col("fault").isNull(), F.col("lines"))))
-        .withColumn("texts", fields_of(F.col("raw_line")))
+        .withColumn("chunk", F.explode_outer(F.when(F.isnull("fault"), _in_chunks(F.col("lines")))))
+        .select(*FILE, "fault", "positions", "width", "chunk")
     )
+    lines = spread(chunks).withColumn("raw_line", F.explode_outer("chunk"))
+    lines = lines.withColumn("texts", fields_of(F.col("raw_line")))
     texts = {field: F.get("texts", F.col("positions")[index] - 1) for index, field in enumerate(file_format.fields)}
     lacks_key = reduce(operator.or_, [text == "" for field, text in texts.items() if field.key])
     unreadable = reduce(operator.or_, [(text != "") & F.col(field.name).isNull() for field, text in texts.items()])

@@ -84,7 +84,8 @@ def full_build_run(
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Deliver an archive as a stage folder of CSV files, run the main build on it, and report what was written."""
-    output_dir = output_folder(spark, output_dir)
-    StageFolder(spark, output_dir, stage).export(Archive(spark, data_dir), SEASON_TABLES)
+    archive, output_dir = Archive(spark, data_dir), output_folder(spark, output_dir)
+    archive.require(SEASON_TABLES)
+    StageFolder(spark, output_dir, stage).export(archive, SEASON_TABLES)
     # An archive's text may hold line breaks, and exported files are small enough not to need splitting.
     return build_stage(spark, output_dir, stage, season, settings=settings, multi_line=True)

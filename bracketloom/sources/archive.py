@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bracketloom.sources.schemas import SCHEMAS
+from bracketloom.sources import filesystem
+from bracketloom.sources.schemas import SCHEMAS, SourceError, require_columns
 
 
 class Tables(Protocol):
@@ -26,13 +28,26 @@ class Archive:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._find(name))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that are added to it."""
+        folder, _, table = self._find(name).rpartition("/")
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern. The braces make a pattern, which also matches a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{folder}/{{{table}}}")
+
+    def require(self, names: Iterable[str]) -> None:
+        """Check the tables' own schemas. Read with the declared one, a missing column would pass as all null."""
+        for name in names:
+            path = self._find(name)
+            require_columns(name, path, self.spark.read.parquet(path).columns)
+
+    def _find(self, name: str) -> str:
+        path = f"{self.folder}/{name}.parquet"
+        if not filesystem.exists(self.spark, path):
+            raise SourceError.missing(name, path)
+        return path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -6,6 +6,8 @@ breaks ties in every ordering. Timestamps are UTC without a zone.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -67,3 +69,29 @@ SEASON_TABLES = (
     "bracket_entries",
     "rankings",
 )
+
+# Declared columns that no feature needs. A source may leave them out.
+OPTIONAL_COLUMNS = {
+    "teams": {"league_id", "first_season", "last_season"},
+    "regular_games": {"w_loc", "received_at"},
+    "box_scores": {"row_id", "w_loc", "num_ot"},
+    "tourney_games": {"w_score", "l_score", "w_loc", "num_ot", "league_id"},
+    "team_coaches": {"first_day_num", "last_day_num"},
+    "rankings": {"received_at"},
+}
+
+
+class SourceError(Exception):
+    """A source, or a column that is needed from it, is missing."""
+
+    @classmethod
+    def missing(cls, name: str, path: str) -> SourceError:
+        return cls(f"Source {name} is missing: there is no {path}.")
+
+
+def require_columns(name: str, path: str, present: Iterable[str]) -> None:
+    """Raise a ``SourceError`` unless the source has every declared column that isn't optional."""
+    covered = {*present, *OPTIONAL_COLUMNS.get(name, ())}
+    missing = [column for column in SCHEMAS[name].names if column not in covered]
+    if missing:
+        raise SourceError(f"Source {name} at {path} lacks the columns {', '.join(missing)}.")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,26 +14,12 @@ from bracketloom.session import concurrently
 from bracketloom.sources import filesystem
 from bracketloom.sources.archive import Tables
 from bracketloom.sources.csv_tables import csv_reader, read_csv, write_csv
-from bracketloom.sources.schemas import SCHEMAS, TEXT, TIME
-
-# Declared columns that no feature needs. A source may leave them out.
-OPTIONAL_COLUMNS = {
-    "teams": {"league_id", "first_season", "last_season"},
-    "regular_games": {"w_loc", "received_at"},
-    "box_scores": {"row_id", "w_loc", "num_ot"},
-    "tourney_games": {"w_score", "l_score", "w_loc", "num_ot", "league_id"},
-    "team_coaches": {"first_day_num", "last_day_num"},
-    "rankings": {"received_at"},
-}
+from bracketloom.sources.schemas import SCHEMAS, TEXT, TIME, SourceError, require_columns
 
 # Header names that differ from a declared column by more than case and underscores.
 HEADER_SYNONYMS = {"seed": "bracket_code"}
 
 
-class SourceError(Exception):
-    """A source, or a column that is needed from it, is missing."""
-
-
 def _plain(name: str) -> str:
     return name.replace("_", "").lower()
 
@@ -113,24 +99,17 @@ class StageFolder:
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
         if not self.has(name):
-            raise SourceError(f"Source {name} is missing: there is no {path}.")
+            raise SourceError.missing(name, path)
         header = csv_reader(self.spark).csv(path).columns
         headings = {_plain(HEADER_SYNONYMS.get(_plain(heading), heading)): heading for heading in reversed(header)}
         declared = SCHEMAS[name]
         found = {field.name: headings[_plain(field.name)] for field in declared if _plain(field.name) in headings}
 
-        values = {**self._stand_ins(name), **{column: F.col(f"`{heading}`") for column, heading in found.items()}}
-        missing = [field.name for field in declared if field.name not in values]
-        if missing:
-            raise SourceError(f"Source {name} at {path} lacks the columns {', '.join(missing)}.")
+        stand_ins = {"league_id": F.lit(1), "row_id": F.monotonically_increasing_id()} if self._single_league else {}
+        values = stand_ins | {column: F.col(f"`{heading}`") for column, heading in found.items()}
+        require_columns(name, path, values)
 
         types = {heading: declared[column].dataType for column, heading in found.items()}
         as_delivered = StructType([StructField(heading, types.get(heading, TEXT)) for heading in header])
-        rows = read_csv(self.spark, path, as_delivered, self._multi_line)
-        return rows.select(*[values[field.name].cast(field.dataType).alias(field.name) for field in declared])
-
-    def _stand_ins(self, name: str) -> dict[str, Column]:
-        stand_ins = {column: F.lit(None) for column in OPTIONAL_COLUMNS.get(name, ())}
-        if self._single_league:
-            stand_ins.update(league_id=F.lit(1), row_id=F.monotonically_increasing_id())
-        return stand_ins
+        columns = [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in declared]
+        return read_csv(self.spark, path, as_delivered, self._multi_line).select(*columns)

@@ -1,10 +1,12 @@
-"""What no physical plan of a job may contain."""
+"""Looking at how a job runs: its physical plan, and how its rows are shared among tasks."""
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 UNSCALABLE = {
     "a cross join": r"CartesianProduct|BroadcastNestedLoopJoin",
@@ -20,3 +22,8 @@ def physical_plan(rows: DataFrame) -> str:
 def unscalable_steps(rows: DataFrame) -> list[str]:
     plan = physical_plan(rows)
     return [step for step, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(sizes.values()) / sizes.total()

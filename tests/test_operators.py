@@ -23,7 +23,7 @@ from bracketloom.operators.timeline import SLICE_ROWS_SETTING, Timeline
 from bracketloom.session import small_table
 from bracketloom.sources.workspace import materialize
 from tests.comparing import assert_same_rows, by_key, tuples
-from tests.plan_checks import physical_plan
+from tests.plan_checks import largest_task_share, physical_plan
 
 SEPARATE_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 16}
 SMALL_PARTITIONS = {
@@ -35,11 +35,6 @@ SMALL_PARTITIONS = {
 }
 
 
-def largest_task_share(rows) -> float:
-    sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.fixture
 def events(spark):
     random = Random(3)

@@ -14,9 +14,9 @@ from bracketloom.sources import filesystem
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.deliveries import DeliveryTree
-from bracketloom.sources.schemas import SEASON_TABLES
+from bracketloom.sources.schemas import SEASON_TABLES, SourceError
 from bracketloom.sources.season_table import SeasonTable
-from bracketloom.sources.stage import SourceError, StageFolder
+from bracketloom.sources.stage import StageFolder
 from bracketloom.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.comparing import assert_same_rows, tuples
 
@@ -36,6 +36,15 @@ def test_a_stage_folder_returns_the_tables_exported_to_it(spark, awkward_dir, tm
         assert_same_rows(stage[name], archive[name])
 
 
+def test_an_archive_says_what_is_missing(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    with pytest.raises(SourceError, match="rankings is missing"):
+        archive.stream("rankings", files_per_batch=1)
+    spark.range(1).toDF("team_id").write.parquet(str(tmp_path / "teams.parquet"))
+    with pytest.raises(SourceError, match=r"lacks the columns team_name\.$"):
+        archive.require(["teams"])
+
+
 class TestStageFolder:
     @pytest.fixture
     def folder(self, tmp_path):
