@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from bracketloom.definitions import defined_jobs
 from bracketloom.jobs import JOBS
 from bracketloom.operators.timeline import SLICE_ROWS_SETTING
+from bracketloom.session import concurrently
 from tests.archives import write_archive
 from tests.awkward import awkward_tables
 from tests.comparing import assert_as_defined
 from tests.plan_checks import unscalable_steps
 
+# These definitions take the feature names from the rows. The jobs' empty case has a test of its own.
+NEED_ROWS_IN_SQL = {"feature_label_correlation", "feature_redundancy"}
+
 
 @pytest.fixture
 def written(monkeypatch):
@@ -28,15 +34,18 @@ def written(monkeypatch):
 
 
 @pytest.mark.parametrize("name", defined_jobs())
-def test_on_the_sample_archive_with_plans_that_scale(spark, sample_dir, written, name):
-    result = JOBS[name](spark, sample_dir)
-    assert [step for rows in [*written, result] for step in unscalable_steps(rows)] == []
-    assert_as_defined(result, name, sample_dir)
+def test_on_sample_awkward_and_empty_archives(spark, sample_dir, awkward_dir, empty_dir, written, name):
+    def check(folder: str) -> DataFrame:
+        result = JOBS[name](spark, folder)
+        try:
+            assert_as_defined(result, name, folder)
+        except AssertionError as difference:
+            raise AssertionError(f"{name} is wrong on {folder}") from difference
+        return result
 
-
-@pytest.mark.parametrize("name", defined_jobs())
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_as_defined(JOBS[name](spark, awkward_dir), name, awkward_dir)
+    folders = [sample_dir, awkward_dir] if name in NEED_ROWS_IN_SQL else [sample_dir, awkward_dir, empty_dir]
+    results = concurrently(spark, [partial(check, folder) for folder in folders])
+    assert [step for rows in written + results for step in unscalable_steps(rows)] == []
 
 
 @pytest.mark.parametrize(
@@ -56,9 +65,3 @@ def test_with_sliced_groups_no_broadcasts_and_another_time_zone(spark, awkward_d
 def test_with_nothing_but_tournament_results(spark, tmp_path, name):
     folder = write_archive(tmp_path, tourney_games=awkward_tables()["tourney_games"])
     assert_as_defined(JOBS[name](spark, folder), name, folder)
-
-
-# The SQL of the two screenings takes the feature names from the rows, so their empty case has a test of its own.
-@pytest.mark.parametrize("name", sorted(set(defined_jobs()) - {"feature_label_correlation", "feature_redundancy"}))
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_defined(JOBS[name](spark, empty_dir), name, empty_dir)
