@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from bracketloom.ingest.formats import FILE, FILE_FORMATS, open_files
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.csv_tables import csv_reader, write_csv
 from bracketloom.sources.deliveries import DeliveryTree
+from bracketloom.sources.parquet_tables import write_parquet
 from bracketloom.sources.workspace import output_folder
 
 logger = logging.getLogger(__name__)
@@ -42,7 +44,7 @@ class Catalog:
     @classmethod
     def build(cls, files: DataFrame, output_dir: str) -> Catalog:
         """Catalogue the files, and name those that are skipped in the CSV table ``skipped_files``."""
-        describe_files(files).write.parquet(f"{output_dir}/catalog", mode="overwrite")
+        write_parquet(describe_files(files), f"{output_dir}/catalog")
         catalog = cls(files.sparkSession, output_dir)
         write_csv(catalog.skipped(), f"{output_dir}/skipped_files")
         logger.info("The files that cannot be opened are named in %s/skipped_files", output_dir)
@@ -99,7 +101,7 @@ def source_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     Afterwards ``Catalog(spark, output_dir)`` opens any readable file as a table.
     """
     output_dir = output_folder(spark, output_dir)
-    tree = DeliveryTree(spark, f"{output_dir}/deliveries")
+    tree = DeliveryTree(spark, f"{output_dir}/deliveries-{uuid.uuid4().hex}")
     tree.lay_out(read_table(spark, data_dir, "source_files"))
     return Catalog.build(tree.files(), output_dir).entries.drop("file_name", "path")
 

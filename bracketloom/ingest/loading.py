@@ -20,7 +20,7 @@ from bracketloom.settings import FINAL_STAGE
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.deliveries import DeliveryTree
 from bracketloom.sources.parquet_tables import save_by_season, save_parquet
-from bracketloom.sources.workspace import output_folder, persisted
+from bracketloom.sources.workspace import new_folder, output_folder, persisted
 
 
 def _delivered(file_format: FileFormat, stage: int) -> Column:
@@ -45,8 +45,7 @@ def game_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:
     """Lay out one stage's game result files by folder and stage, and load them from there."""
-    output_dir = output_folder(spark, output_dir)
-    tree = DeliveryTree(spark, f"{output_dir}/stage_{stage}/{GAME_FILES.table}_files")
+    tree = DeliveryTree(spark, new_folder(spark, "deliveries"))
     tree.lay_out(read_table(spark, data_dir, "source_files").where(_delivered(GAME_FILES, stage)))
     return load_stage(tree.files(GAME_FILES.file_name), GAME_FILES, stage, output_dir)
 

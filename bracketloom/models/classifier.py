@@ -186,11 +186,13 @@ class WinModel:
         """Write the trees and the feature names under ``path``, in place of an earlier model."""
         if self.trees:
             self.trees.write().overwrite().save(f"{path}/trees")
-        description = {"features": self.features, "has_trees": self.trees is not None}
+        description = {"features": self.features, "trees": self.trees.uid if self.trees else None}
         filesystem.write_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WinModel:
         description = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
-        trees = GBTClassificationModel.load(f"{path}/trees") if description["has_trees"] else None
+        trees = GBTClassificationModel.load(f"{path}/trees") if description["trees"] else None
+        if trees and trees.uid != description["trees"]:
+            raise ValueError(f"The trees and feature names at {path} are from different fits; saving was interrupted.")
         return cls(tuple(description["features"]), trees)

@@ -16,7 +16,7 @@ from bracketloom.sources.workspace import materialize, output_folder
 def score_matchups(matchups: DataFrame, model_path: str) -> DataFrame:
     """Apply a saved model to a wide table that has its features."""
     model = WinModel.load(matchups.sparkSession, model_path)
-    return model.predict(Examples.of(matchups)).rows.select(*MATCHUP, "prediction")
+    return model.predict(Examples.of(matchups.select(*MATCHUP, *model.features))).rows.select(*MATCHUP, "prediction")
 
 
 def candidate_predictions(

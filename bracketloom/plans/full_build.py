@@ -17,7 +17,7 @@ from bracketloom.settings import DEFAULTS, FINAL_STAGE, PREDICTION_SEASON, Featu
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.schemas import SEASON_TABLES
 from bracketloom.sources.stage import StageFolder
-from bracketloom.sources.workspace import materialize, output_folder
+from bracketloom.sources.workspace import materialize, new_folder, output_folder
 
 
 def _count_by_season(written: DataFrame, output_name: str, always_filled: str | None = None) -> DataFrame:
@@ -84,8 +84,8 @@ def full_build_run(
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
     """Deliver an archive as a stage folder of CSV files, run the main build on it, and report what was written."""
-    archive, output_dir = Archive(spark, data_dir), output_folder(spark, output_dir)
+    archive, delivery = Archive(spark, data_dir), new_folder(spark, "delivery")
     archive.require(SEASON_TABLES)
-    StageFolder(spark, output_dir, stage).export(archive, SEASON_TABLES)
+    StageFolder(spark, delivery, stage).export(archive, SEASON_TABLES)
     # An archive's text may hold line breaks, and exported files are small enough not to need splitting.
-    return build_stage(spark, output_dir, stage, season, settings=settings, multi_line=True)
+    return build_stage(spark, delivery, stage, season, output_folder(spark, output_dir), settings, multi_line=True)

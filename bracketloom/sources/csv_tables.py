@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from bracketloom.sources.filesystem import save_mode
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark reads an unquoted empty field as this marker, and the marker as null. With its default
@@ -32,9 +34,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_lin
     return csv_reader(spark).csv(path, schema, enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of part files, each with a header, in place of an earlier one."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
+    """Write a folder of part files, each with a header, by default in place of an earlier one."""
+    mode = save_mode(rows.sparkSession, path) if replace else "errorifexists"
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode)
 
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:

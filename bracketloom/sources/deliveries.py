@@ -35,7 +35,7 @@ class DeliveryTree:
     root: str
 
     def lay_out(self, source_files: DataFrame) -> None:
-        """Write the files' bytes unchanged but for a final line end, in place of an earlier tree."""
+        """Write the files' bytes unchanged but for a final line end. The root must not exist yet."""
         folder, name = F.col("folder"), F.col("file_name")
         # Ranges give each task as many files, and few folders to create, however large one folder is.
         placed = source_files.repartitionByRange(shuffle_partitions(self.spark), "folder", "stage", "file_id").select(
@@ -44,10 +44,10 @@ class DeliveryTree:
             F.concat_ws("-", "file_id", _safe(name)).alias("file"),
             F.col("content").cast("string"),
         )
-        placed.write.partitionBy("folder", "stage", "file").mode("overwrite").text(self.root, lineSep="\n")
+        placed.write.partitionBy("folder", "stage", "file").text(self.root, lineSep="\n")
         simplified = source_files.where((_safe(folder) != folder) | (_safe(name) != name))
         true_names = simplified.select("file_id", folder.alias("true_folder"), name.alias("true_name"))
-        true_names.write.parquet(f"{self.root}/_true_names/table", mode="overwrite")
+        true_names.write.parquet(f"{self.root}/_true_names/table")
 
     def files(self, file_name: str | None = None) -> DataFrame:
         """List the tree. Naming a file, or filtering by stage, spares the other files from being read."""

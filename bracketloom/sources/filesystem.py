@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# How the names in the folder of a finished or interrupted output begin.
+_OUTPUT_ENTRIES = ("part-", ".part-", "season=", "_SUCCESS", "._SUCCESS", "_temporary", "__magic", ".spark-staging")
+_ENTRIES_INSPECTED = 1000
+
 
 class Entry(NamedTuple):
     name: str
@@ -32,6 +37,12 @@ def list_folder(spark: SparkSession, path: str) -> Iterator[Entry]:
     return (Entry(status.getPath().getName(), status.getLen(), status.isFile()) for status in found)
 
 
+def save_mode(spark: SparkSession, path: str) -> str:
+    """The mode in which to write an output: it may take the place of an earlier output, but of nothing else."""
+    entries = itertools.islice(list_folder(spark, path), _ENTRIES_INSPECTED)
+    return "overwrite" if all(entry.name.startswith(_OUTPUT_ENTRIES) for entry in entries) else "errorifexists"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from bracketloom.sources.filesystem import save_mode
+
 
 def _as_stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    rows.write.parquet(path, save_mode(rows.sparkSession, path), partition_by)
+
+
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write rows and return them as they stand in the files."""
-    rows.write.parquet(path, mode="overwrite")
+    write_parquet(rows, path)
     return _as_stored(rows, path)
 
 
 def write_by_season(rows: DataFrame, path: str) -> None:
     """Write a folder per season. Rebalancing gives files of a good size, yet shares out a large season."""
-    rows.hint("rebalance", "season").write.partitionBy("season").parquet(path, mode="overwrite")
+    write_parquet(rows.hint("rebalance", "season"), path, partition_by="season")
 
 
 def save_by_season(rows: DataFrame, path: str) -> DataFrame:

@@ -79,9 +79,8 @@ class StageFolder:
             raise SourceError("\n".join(problems))
 
     def export(self, tables: Tables, names: Iterable[str]) -> None:
-        """Fill the stage folder with the named tables, values unchanged."""
-        self._opened.clear()
-        concurrently(self.spark, [partial(write_csv, tables[name], f"{self._folder}/{name}.csv") for name in names])
+        """Write the named tables, values unchanged, to a stage folder that doesn't have them yet."""
+        concurrently(self.spark, [partial(write_csv, tables[name], self.path(name), replace=False) for name in names])
 
     def to_archive(self, archive_dir: str, names: Sequence[str]) -> None:
         """Write the named tables as an archive, on which every job can run. Rows without a time arrive now."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bracketloom.ingest.formats import GAME_FILES, load_log, loaded_rows, parse_files, rejected_rows
 from bracketloom.session import small_table
 from bracketloom.sources import filesystem
-from bracketloom.sources.parquet_tables import write_by_season
+from bracketloom.sources.parquet_tables import write_by_season, write_parquet
 from bracketloom.sources.workspace import persisted
 from bracketloom.streaming.runner import arriving, catch_up, stream_folder
 
@@ -23,8 +23,8 @@ def stream_game_files(spark: SparkSession, data_dir: str, output_dir: str | None
     def load(parsed: DataFrame, number: int) -> None:
         with persisted(parsed):
             write_by_season(loaded_rows(parsed, GAME_FILES), f"{folder}/games/batch={number}")
-            rejected_rows(parsed).write.parquet(f"{folder}/quarantine/batch={number}", mode="overwrite")
-            load_log(parsed).write.parquet(f"{folder}/log/batch={number}", mode="overwrite")
+            write_parquet(rejected_rows(parsed), f"{folder}/quarantine/batch={number}")
+            write_parquet(load_log(parsed), f"{folder}/log/batch={number}")
 
     lines = parse_files(arriving(spark, data_dir, "source_files"), GAME_FILES)
     catch_up(lines.writeStream.foreachBatch(load), folder)

@@ -14,7 +14,7 @@ from bracketloom.matchups.comparison import by_feature
 from bracketloom.matchups.modelling import model_features, modelling_table
 from bracketloom.plans import full_build
 from bracketloom.plans.feature_files import rank_feature_set
-from bracketloom.plans.full_build import build_stage, full_build_run
+from bracketloom.plans.full_build import full_build_run
 from bracketloom.plans.matchup_files import model_input, prediction_input
 from bracketloom.sources.schemas import BOX_COUNTS
 from tests.comparing import assert_as_defined, assert_same_rows, tuples
@@ -56,11 +56,11 @@ def test_a_build_that_was_stopped_is_completed_by_a_rerun(spark, awkward_dir, tm
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(full_build, "save_matchup_file", stop_halfway)
         full_build_run(spark, awkward_dir, str(tmp_path))
-    assert_as_defined(build_stage(spark, str(tmp_path), 2, 2022, multi_line=True), "full_build_run", awkward_dir)
+    assert_as_defined(full_build_run(spark, awkward_dir, str(tmp_path)), "full_build_run", awkward_dir)
 
-    outputs = sorted(re.sub(r"\d", "9", path.name) for path in (tmp_path / "training").iterdir())
+    outputs = sorted(re.sub(r"\d", "9", path.name) for path in tmp_path.iterdir())
     assert outputs == ["rank_data", "raw_feats_rank_9999_99_99", "raw_feats_stats_9999_99_99", "stats_data"]
-    assert header_of(tmp_path / "training/stats_data") == [
+    assert header_of(tmp_path / "stats_data") == [
         *["season", "match_id", "h_team_id", "a_team_id", "y"],
         *[f"h{name}" for name in STATS_FEATURES],
         *[f"a{name}" for name in STATS_FEATURES],

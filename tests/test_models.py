@@ -71,6 +71,13 @@ def test_a_saved_model_finds_its_features_by_name(spark, examples, tmp_path):
     assert by_key(loaded.rows, "row_id", "prediction") == by_key(fitted.predict(examples).rows, "row_id", "prediction")
 
 
+def test_a_half_replaced_model_is_refused(spark, examples, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    WinModel.fit(examples, QUICK, FEATURES[::-1]).trees.write().overwrite().save(str(tmp_path / "trees"))
+    with pytest.raises(ValueError, match="different fits"):
+        WinModel.load(spark, str(tmp_path))
+
+
 def test_without_training_rows_everything_is_even(spark, examples, tmp_path):
     WinModel.fit(examples.before(1900)).save(spark, str(tmp_path))
     untrained = WinModel.load(spark, str(tmp_path))

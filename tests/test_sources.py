@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from bracketloom.session import concurrently, small_table
@@ -14,6 +15,7 @@ from bracketloom.sources import filesystem
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.deliveries import DeliveryTree
+from bracketloom.sources.parquet_tables import save_by_season
 from bracketloom.sources.schemas import SEASON_TABLES, SourceError
 from bracketloom.sources.season_table import SeasonTable
 from bracketloom.sources.stage import StageFolder
@@ -29,11 +31,25 @@ def test_csv_keeps_awkward_values(spark, tmp_path):
     assert_same_rows(save_csv(rows, str(tmp_path / "table")), rows)
 
 
+@pytest.mark.parametrize("save", [save_csv, save_by_season])
+def test_an_output_replaces_an_earlier_output_but_nothing_else(spark, tmp_path, save):
+    for season in (2020, 2021):
+        saved = save(small_table(spark, [(season, 7)], "season int, team int"), str(tmp_path))
+    assert tuples(saved) == [(2021, 7)]
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(AnalysisException, match="already exists"):
+            save(small_table(spark, [], "season int, team int"), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_a_stage_folder_returns_the_tables_exported_to_it(spark, awkward_dir, tmp_path):
     archive, stage = Archive(spark, awkward_dir), StageFolder(spark, str(tmp_path), 2, multi_line=True)
     stage.export(archive, SEASON_TABLES)
     for name in SEASON_TABLES:
         assert_same_rows(stage[name], archive[name])
+    with pytest.raises(AnalysisException, match="already exists"):
+        stage.export(archive, ["rankings"])
 
 
 def test_an_archive_says_what_is_missing(spark, tmp_path):
