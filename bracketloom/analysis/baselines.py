@@ -54,7 +54,7 @@ def _chance_of_winner(feature: str, smaller_is_stronger: bool) -> Column:
 
 
 def baseline_log_loss(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Score forecasts from seed, rank and Pythagorean expectation alone, by log loss and accuracy per season."""
+    """How good a forecast is from the seed, the rank or the Pythagorean expectation alone, season by season."""
     tables = Archive(spark, data_dir)
     games = label_games(tables["tourney_games"]).where(settings.combined_seasons().contain())
     chance = F.col("chance")
@@ -69,7 +69,10 @@ def baseline_log_loss(spark: SparkSession, data_dir: str, settings: FeatureSetti
 
 
 def seed_matchup_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate how often the better seed wins, for each pairing of seeds."""
+    """How rare upsets are: the favourite's record for each two seeds that have met.
+
+    Games of a team without a readable seed are left out.
+    """
     tables = Archive(spark, data_dir)
     seeds = tables["bracket_entries"].groupBy(*TEAM_SEASON).agg(F.min(seed_number("bracket_code")).alias("seed"))
     winner, loser = _of_winner_and_loser("seed")
@@ -84,7 +87,7 @@ def seed_matchup_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_score_backtest(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Test weightings of own scoring against points allowed by how near they come to real tournament margins.
+    """Which weight the expected margin should give to a team's own scoring, by its error in real games.
 
     The expected margin is linear in the weight, so one pass over the games scores every weighting.
     """

@@ -36,7 +36,7 @@ def feature_file_profile(
 def pythag_outliers(
     spark: SparkSession, data_dir: str, above: float = SUSPICIOUS_PYTHAG, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
-    """List and name the tournament teams whose Pythagorean expectation is suspiciously high."""
+    """Tournament teams that look too good to be true, by name and with the totals behind their expectation."""
     tables = Archive(spark, data_dir)
     teams = tournament_teams(tables, settings.stats_seasons, settings.include_entrants)
     return (
@@ -48,7 +48,7 @@ def pythag_outliers(
 
 
 def teams_per_season(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Check the number of teams with features in each season against the number admitted to the tournaments."""
+    """Whether results and brackets tell the same story: teams per season in one, the other or both."""
     tables = Archive(spark, data_dir)
     sources = {"games": tables["tourney_games"], "entries": tables["bracket_entries"]}
     played, entered = F.col("games") > 0, F.col("entries") > 0
@@ -65,7 +65,7 @@ def teams_per_season(spark: SparkSession, data_dir: str, settings: FeatureSettin
 
 
 def feature_fill_audit(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Count, per season and source, the tournament teams whose features are only fill values."""
+    """Where features rest on fills: per season, the tournament teams that each source knows nothing of."""
     tables = Archive(spark, data_dir)
     sources = {
         "conference": tables["conf_games"],
@@ -84,7 +84,7 @@ def feature_fill_audit(spark: SparkSession, data_dir: str, settings: FeatureSett
 
 
 def multiplied_feature_keys(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Find the team-seasons that appear more than once in a feature set, and the source that multiplies them."""
+    """Why a feature file has more rows than teams: the titles, codes, spells and entries that repeat a team."""
     tables = Archive(spark, data_dir)
     sources = {
         "games": tables["tourney_games"],

@@ -80,5 +80,5 @@ def fit_exponents(games: DataFrame) -> DataFrame:
 
 
 def pythag_exponent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the Pythagorean exponent to each season and compare it with the fixed 11.5."""
+    """Whether 11.5 suits the data: each season's best Pythagorean exponent, and the error of both."""
     return fit_exponents(read_table(spark, data_dir, "regular_games"))

@@ -95,18 +95,21 @@ def score_systems(rankings: DataFrame, tourney_games: DataFrame) -> DataFrame:
 
 
 def ranking_system_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every ranking system by its days, ranks and seasons."""
+    """A first look at each ranking system: the span of its days, ranks and seasons.
+
+    Names are compared exactly, so misspellings show up as systems of their own.
+    """
     return profile_systems(read_table(spark, data_dir, "rankings"), F.lit(True)).drop("n_later_rows", "n_new_seasons")
 
 
 def prior_delivery_profile(spark: SparkSession, data_dir: str, cut_off: datetime = RANKINGS_CUT_OFF) -> DataFrame:
-    """Profile the shortlisted systems as of last year's delivery, and show what has come in since."""
+    """The shortlisted systems as they looked before a cut-off, and the rows and seasons added after it."""
     shortlisted = read_table(spark, data_dir, "rankings").where(F.col("system_name").isin(*SHORTLISTED_SYSTEMS))
     return profile_systems(shortlisted, received_before(cut_off))
 
 
 def final_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which seasons each system published a final list, and for how many of the teams it ranks."""
+    """Whether a system can be relied on for a final list: per season, the share of its teams that are in one."""
     ranked = "ordinal_rank IS NOT NULL"
     coverage = tally(
         read_table(spark, data_dir, "rankings"),
@@ -119,7 +122,7 @@ def final_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_pivot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the team-seasons that each candidate system really ranks on the final day, before gaps are filled."""
+    """How much of each candidate system's column would be real ranks and not fills."""
     system = F.col("system_name")
     ranked_by = (
         read_table(spark, data_dir, "rankings")
@@ -137,13 +140,13 @@ def rank_pivot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranking_system_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how well each system's last word before the tournament picks the winners."""
+    """Which systems foresee tournaments best: the share of games won by the team they last ranked higher."""
     tables = Archive(spark, data_dir)
     return score_systems(tables["rankings"], tables["tourney_games"])
 
 
 def ranking_system_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how alike the final lists of each two systems are, to spot redundant ones."""
+    """Which systems say the same: distance and correlation of their final ranks, two systems at a time."""
     team_seasons = (
         read_table(spark, data_dir, "rankings")
         .where(is_final_rank())
@@ -161,7 +164,7 @@ def ranking_system_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles of each system's ranks per season, to tell short polls from full lists cheaply."""
+    """How deep each system's lists go in a season, from sketched quartiles of its ranks."""
     return (
         read_table(spark, data_dir, "rankings")
         .where(F.col("ordinal_rank").isNotNull())
@@ -171,7 +174,7 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many teams and team-seasons each system covers, shuffling only fixed-size sketches."""
+    """How widely each system ranks, from sketches of its distinct teams and team-seasons."""
     return (
         read_table(spark, data_dir, "rankings")
         # Every task sends a sketch per system, so their number is kept from growing with the number of files.

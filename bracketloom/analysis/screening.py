@@ -65,20 +65,20 @@ def correlate_features(feature_set: DataFrame) -> DataFrame:
 def feature_label_correlation(
     spark: SparkSession, data_dir: str, season: int = HOLDOUT_SEASON, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
-    """Screen all model features by their correlation with the outcome in the seasons before the hold-out."""
+    """A model-free first ranking of the features: each one's correlation with winning in the training seasons."""
     table = modelling_table(spark, data_dir, settings.reaching(season))
     return correlate_with_label(table.where(F.col("season") < season))
 
 
 def feature_redundancy(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Correlate every two team features, to find those that repeat each other."""
+    """Which team features could be dropped as near copies: the correlation of each two."""
     return correlate_features(build_combined_features(Archive(spark, data_dir), settings))
 
 
 def approx_matchup_profile(
     spark: SparkSession, data_dir: str, season: int = HOLDOUT_SEASON, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
-    """Profile every column of the modelling table cheaply, training and hold-out side by side."""
+    """Whether the held-out season resembles the training seasons: range and sketched quartiles per feature."""
     table = modelling_table(spark, data_dir, settings.reaching(season)).where(F.col("season") <= season)
     split = table.withColumn("data_split", F.when(F.col("season") < season, "train").otherwise("holdout"))
     return (

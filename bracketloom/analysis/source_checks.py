@@ -48,13 +48,16 @@ def reconcile_scores(results: DataFrame, box_scores: DataFrame) -> DataFrame:
 
 
 def box_score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the games on which results and box scores disagree, since the features mix both sources."""
+    """Games that the results and the box scores report differently, or that only one of them has.
+
+    It matters because ppg comes from one table and oppg from the other.
+    """
     tables = Archive(spark, data_dir)
     return reconcile_scores(tables["regular_games"], tables["box_scores"])
 
 
 def team_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the team ids in the sources that are not in the register, or not for that season."""
+    """Mentions of teams that the register doesn't know, or doesn't know in that season, by source."""
     tables = Archive(spark, data_dir)
     mentioned = (
         mentions_by_source({name: tables[name] for name in SEASON_TABLES})

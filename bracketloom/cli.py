@@ -12,7 +12,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.ingest.catalog import Catalog
-from bracketloom.jobs import JOB_GROUPS, JOBS
+from bracketloom.jobs import JOB_GROUPS, JOBS, summary
 from bracketloom.matchups.games import involving, team_columns
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting
 from bracketloom.plans.full_build import build_stage
@@ -100,7 +100,7 @@ def _list() -> None:
     for title, jobs in JOB_GROUPS.items():
         print(f"{title}:")
         for job in jobs:
-            print(f"  {job.__name__:28}{inspect.getdoc(job).splitlines()[0]}")
+            print(f"  {job.__name__:28}{summary(job)}")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -58,10 +58,13 @@ def box_score_rates(box_scores: DataFrame) -> DataFrame:
 
 
 def season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum each team's box scores over a season."""
+    """A team-season's games, wins and fourteen box-score sums, the raw material of its rates.
+
+    Repeated rows add to the sums but not to the games, and nulls add 0.
+    """
     return sum_box_scores(read_table(spark, data_dir, "box_scores"))
 
 
 def season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each team-season eighteen per-game, shooting and ball-control rates."""
+    """How well a team shoots, rebounds and keeps the ball, as eighteen rates per team-season."""
     return box_score_rates(read_table(spark, data_dir, "box_scores"))

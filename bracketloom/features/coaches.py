@@ -78,22 +78,22 @@ def opening_spells(spell_features: DataFrame) -> DataFrame:
 
 
 def tourney_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each team's tournament wins and losses per season."""
+    """How far a team got in a tournament: the days on which it won and on which it lost."""
     return count_tourney_results(read_table(spark, data_dir, "tourney_games"))
 
 
 def coach_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each coach's time at the current team and in the whole career."""
+    """How experienced the coach is at each spell: spells so far at that team, and anywhere."""
     return CoachSpells(read_table(spark, data_dir, "team_coaches")).tenure()
 
 
 def prior_tourney_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every coach spell the tournament record of the team's previous spell."""
+    """What each coach spell inherits: the team's tournament record under the spell before it."""
     tables = Archive(spark, data_dir)
     return CoachSpells(tables["team_coaches"]).prior_records(tables["tourney_games"])
 
 
 def coach_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute tenure, last result and running tournament win rates for every coach spell."""
+    """A spell's experience as the models see it: tenure, the last result, and win rates of coach and team."""
     tables = Archive(spark, data_dir)
     return CoachSpells(tables["team_coaches"]).features(tables["tourney_games"])

@@ -49,10 +49,13 @@ def with_conference_features(
 
 
 def conference_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the winner of every conference tournament."""
+    """Who took each conference's title, going by the last game played under its code.
+
+    Codes are compared exactly, and games without a code are left out.
+    """
     return find_champions(read_table(spark, data_dir, "conf_games"))
 
 
 def major_conference_flags(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Derive each team's conference from the games it played, and flag the major ones."""
+    """Which conference codes a team played under in a season, and whether each is a major one."""
     return find_memberships(read_table(spark, data_dir, "conf_games"), settings)

@@ -30,6 +30,7 @@ STATS_FEATURES = [*CONFERENCE_FEATURES, *RATES, *RESULT_FEATURES, *COACH_FEATURE
 
 
 def rank_feature_names(settings: FeatureSettings = DEFAULTS) -> list[str]:
+    """The rank features in the order of their file."""
     return ["tourn_seed", *system_columns(settings), "avg_rank_c", *TREND_FEATURES]
 
 
@@ -98,7 +99,7 @@ def build_combined_features(
 
 
 def corrected_features(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Recompute the three features with known flaws as they were meant.
+    """Form, final rank and oldest trend with their flaws mended, to compare with the usual values.
 
     Form is divided by the games played, an unranked team takes its own season's worst rank, and
     the oldest trend uses the oldest rank, which survives even without a final one.

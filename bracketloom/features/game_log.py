@@ -54,10 +54,10 @@ def figures_before_games(games: DataFrame) -> DataFrame:
 
 
 def team_game_sides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number all games in time order and reshape each into one row per team."""
+    """The game log: every regular game from both teams' points of view, with its place in time."""
     return number_sides(read_table(spark, data_dir, "regular_games"))
 
 
 def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give both teams of every game their figures as of that morning, for training without hindsight."""
+    """What was known of each team on the morning of each regular game, so that no result leaks into it."""
     return figures_before_games(read_table(spark, data_dir, "regular_games"))

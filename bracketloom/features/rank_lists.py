@@ -102,30 +102,36 @@ def ranks_as_of(rankings: DataFrame, days_back: Sequence[int], settings: Feature
 
 
 def snapshot_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number each ranking system's publishing days within a season, from the first and from the last."""
+    """When each system published: one row per list, with its size and its place from either end of the season."""
     lists = tally(read_table(spark, data_dir, "rankings"), LIST, "team_id", {"n_teams": "true"}, sums={"n_rows": "1"})
     return number_lists(lists).select(*LIST, "from_first", "from_last", "n_rows", "n_teams")
 
 
 def rank_history(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Average each team's rank in the trusted systems' 4th, 8th and 12th most recent lists."""
+    """Where a team stood earlier on: its mean rank 4, 8 and 12 lists from the end of the trusted systems.
+
+    The columns are named after days, but lists are counted; ``rank_history_by_days`` goes by the calendar.
+    """
     ranks = mark_trusted_ranks(read_table(spark, data_dir, "rankings"), settings, settings.history_lists, opening=False)
     return ranks.groupBy(*TEAM_SEASON).agg(*earlier_ranks(settings)).select(*TEAM_SEASON, *HISTORY_RANKS)
 
 
 def preseason_rank(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Average each team's rank in the trusted systems' first lists of the season."""
+    """What was expected of a team: its mean rank in the lists with which the trusted systems opened."""
     ranks = mark_trusted_ranks(read_table(spark, data_dir, "rankings"), settings, from_last=(), opening=True)
     return ranks.groupBy(*TEAM_SEASON).agg(F.avg("ordinal_rank").alias("avg_rank_pre"), F.count("*").alias("n_ranks"))
 
 
 def rank_history_by_days(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Average each team's rank as it stood 31, 61 and 91 days before the final lists."""
+    """Where a team stood one, two and three months before the end, in the lists then in force."""
     return ranks_as_of(read_table(spark, data_dir, "rankings"), DAYS_BACK, settings)
 
 
 def all_system_rank_history(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Compute preseason and earlier ranks from every system and season, to compare with the trusted ones."""
+    """Opening and earlier ranks taken from all systems, as a check on the choice of trusted ones.
+
+    Every team-season in the rankings appears, and gaps stay null.
+    """
     rankings = read_table(spark, data_dir, "rankings")
     # Nothing bounds the number of systems, so the calendar is stored and broadcast only if its size allows.
     landmarks = materialize(landmark_lists(rankings, settings.history_lists, opening=True), "landmark-lists")

@@ -28,6 +28,7 @@ def system_columns(settings: FeatureSettings = DEFAULTS) -> list[str]:
 
 
 def is_final_rank(settings: FeatureSettings = DEFAULTS) -> Column:
+    """Whether a row gives a rank in a list of the final day."""
     return F.expr(f"ranking_day_num = {settings.final_day} AND ordinal_rank IS NOT NULL")
 
 
@@ -99,19 +100,25 @@ def with_rank_features(teams: DataFrame, rankings: DataFrame, settings: FeatureS
 
 
 def current_rank_pivot(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Set the trusted systems' final ranks side by side for each team, with their average in the gaps."""
+    """Where a team stood on the eve of the tournaments: a column per trusted system, and their mean.
+
+    Repeated and corrected ranks are averaged. A system that omits the team takes the mean of the others.
+    """
     return final_ranks(read_table(spark, data_dir, "rankings"), settings)
 
 
 def rank_trends(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Compare each ranked team's earlier and preseason ranks with its final rank; a gap means unranked."""
+    """Whether a team rose or fell: its earlier ranks divided by its final one, above 1 for a rise.
+
+    Only teams in a final list appear. A missing earlier rank counts as the worst one.
+    """
     summary = stored_rank_summary(read_table(spark, data_dir, "rankings"), settings)
     ranked = with_unranked_fill(summary.where(F.col("avg_rank_c").isNotNull()), summary, settings)
     return _with_trends(ranked, settings).select(*TEAM_SEASON, "avg_rank_c", *TREND_FEATURES)
 
 
 def unranked_fill_by_season(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Show each season's worst average rank next to the overall one that stands in for unranked teams."""
+    """How harsh the stand-in for unranked teams is: the worst rank of each season against the worst ever."""
     ranked = final_ranks(read_table(spark, data_dir, "rankings"), settings)
     seasons = materialize(
         ranked.groupBy("season").agg(F.count("*").alias("n_teams"), F.max("avg_rank_c").alias("season_fill")),

@@ -72,5 +72,5 @@ def rate_teams(games: DataFrame, passes: int = PASSES) -> DataFrame:
 
 
 def opponent_adjusted_margin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each team by its scoring margin, repeatedly corrected for its opponents' strength."""
+    """A rating in points that gives a team more credit for a margin over strong opponents."""
     return rate_teams(read_table(spark, data_dir, "regular_games"))

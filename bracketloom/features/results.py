@@ -110,24 +110,27 @@ def with_ppg(teams: DataFrame, tables: Tables, settings: FeatureSettings = DEFAU
 
 
 def close_game_rate(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Measure how often each team wins games that are decided narrowly or in overtime."""
+    """How a team fares under pressure: its record in games settled by ten points or fewer, or in overtime.
+
+    Teams without such a game are not listed. Repeated rows count.
+    """
     close_games = read_table(spark, data_dir, "regular_games").where(_is_close(settings))
     return summarize_results(close_games, settings).select(*TEAM_SEASON, "close_wins", "close_losses", "close_win_perc")
 
 
 def recent_form(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Measure each team's form over its last ten games of a season."""
+    """How a team finished its season: wins among its ten latest games, repeated rows counted."""
     return measure_form(played_games(read_table(spark, data_dir, "regular_games")), settings)
 
 
 def points_allowed(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Compute each team's points allowed per game and its Pythagorean win expectation."""
+    """A team-season's defence, and the share of games that its points for and against should have won."""
     summary = summarize_results(read_table(spark, data_dir, "regular_games"), settings)
     return summary.select(*TEAM_SEASON, "games", "points", "opp_points", "oppg", "pythag_wins")
 
 
 def opponent_features(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Give every tournament team its five result features, with constants or overall means in the gaps."""
+    """The five features that come from final scores, for tournament teams and without gaps."""
     tables = Archive(spark, data_dir)
     teams = tournament_teams(tables, settings.stats_seasons, settings.include_entrants)
     return with_result_features(with_ppg(teams, tables, settings), tables, settings).drop("ppg")

@@ -26,7 +26,7 @@ def seeds_of(spine: DataFrame, entries: DataFrame, settings: FeatureSettings = D
 
 
 def seed_feature(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Read each tournament team's seed number from its bracket code."""
+    """How highly each tournament team was seeded; 16 where that is not known."""
     tables = Archive(spark, data_dir)
     spine = tournament_teams(tables, settings.rank_seasons, settings.include_entrants)
     return seeds_of(spine, tables["bracket_entries"], settings)

@@ -49,6 +49,6 @@ def with_season_trend(teams: DataFrame, seasons: Seasons) -> DataFrame:
 
 
 def team_spine(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """List the teams that played in each tournament, with the season trend."""
+    """Who gets features: one row per team and season with a tournament result, and the season trend."""
     seasons = settings.stats_seasons
     return with_season_trend(tournament_teams(Archive(spark, data_dir), seasons, settings.include_entrants), seasons)

@@ -96,7 +96,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def source_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay out all delivered files by folder and stage, and catalogue them from there.
+    """Unpack the stored deliveries into folders and take stock of which files can be opened as tables.
 
     Afterwards ``Catalog(spark, output_dir)`` opens any readable file as a table.
     """
@@ -107,5 +107,5 @@ def source_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the header of every delivered file against the columns that the jobs need."""
+    """Warn of files that a loader would skip, by naming the needed columns that each header lacks."""
     return check_headers(read_table(spark, data_dir, "source_files"))

@@ -44,7 +44,10 @@ def load_stage(files: DataFrame, file_format: FileFormat, stage: int, output_dir
 def game_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:
-    """Lay out one stage's game result files by folder and stage, and load them from there."""
+    """Unpack a stage's result files into folders, and turn their good lines into a table of games.
+
+    Repeated lines are kept. What doesn't load goes to a quarantine table.
+    """
     tree = DeliveryTree(spark, new_folder(spark, "deliveries"))
     tree.lay_out(read_table(spark, data_dir, "source_files").where(_delivered(GAME_FILES, stage)))
     return load_stage(tree.files(GAME_FILES.file_name), GAME_FILES, stage, output_dir)
@@ -53,7 +56,7 @@ def game_files_load(
 def ranking_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:
-    """Load one stage's ranking files, the bulkiest source, into a typed table."""
+    """Turn the good lines of a stage's ranking files into a table of ranks, and quarantine the rest."""
     return load_stage(read_table(spark, data_dir, "source_files"), RANKING_FILES, stage, output_dir)
 
 
@@ -79,6 +82,6 @@ def team_files_load(
 
 
 def game_files_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every game file and line of any stage that cannot be loaded, so that its sender can mend it."""
+    """What to send back to the desks: each result file or line of any stage that won't load, and why."""
     rejected = rejected_rows(parse_files(read_table(spark, data_dir, "source_files"), GAME_FILES))
     return save_parquet(rejected, f"{output_folder(spark, output_dir)}/{GAME_FILES.table}_quarantine")

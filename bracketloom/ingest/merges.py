@@ -83,7 +83,10 @@ def add_scoring(table: SeasonTable, new_games: DataFrame, update: str) -> None:
 
 
 def stage_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the games of the first delivery, merge the second into them, and tell what changed."""
+    """Apply the second delivery of results to the first, marking each game by what that did to it.
+
+    A game is ``inserted``, ``updated``, ``unchanged`` or, if the second delivery leaves it out, ``retained``.
+    """
     output_dir = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "source_files")
     first, second = concurrently(spark, [partial(load_stage, files, GAME_FILES, stage, output_dir) for stage in (1, 2)])
@@ -95,7 +98,10 @@ def stage_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | Non
 def ranking_corrections_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: datetime = RANKINGS_CUT_OFF
 ) -> DataFrame:
-    """Store the ranks received before the cut-off and merge in the later ones, keeping each rank's newest version."""
+    """One current rank per list and team, kept by applying later arrivals to those stored before a cut-off.
+
+    A correction to null counts as a correction.
+    """
     rankings = read_table(spark, data_dir, "rankings")
     table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/ranks")
     table.replace(newest_ranks(rankings.where(received_before(cut_off))))
@@ -106,7 +112,10 @@ def ranking_corrections_merge(
 def points_allowed_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cut_off: datetime = RESULTS_CUT_OFF
 ) -> DataFrame:
-    """Store the scoring figures of the games received before the cut-off, then add the later games to them."""
+    """Scoring figures that are kept current by adding new games to stored sums, not by starting over.
+
+    Games received before the cut-off are stored first. ``refreshed`` marks the team-seasons that later ones touch.
+    """
     games = read_table(spark, data_dir, "regular_games")
     table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/scoring")
     update = f"received from {cut_off.isoformat()}"

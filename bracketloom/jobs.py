@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+
 from bracketloom.analysis import baselines, feature_checks, pythag_fit, ranking_systems, screening, source_checks
 from bracketloom.features import (
     box_scores,
@@ -132,3 +135,8 @@ JOB_GROUPS = {
 }
 
 JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
+
+
+def summary(job: Callable) -> str:
+    """The job's one-line description."""
+    return inspect.getdoc(job).splitlines()[0].replace("``", "`")

@@ -82,7 +82,7 @@ def games_with_scoring(tables: Tables, seasons: Seasons, settings: FeatureSettin
 
 
 def expected_score(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Estimate each tournament game's margin from both teams' scoring and points allowed, in two weightings."""
+    """The margin that two teams' scoring and defence suggest for each tournament game, weighted two ways."""
     games = games_with_scoring(Archive(spark, data_dir), settings.stats_seasons, settings)
     scoring = games.select("row_id", "season", "h_team_id", "a_team_id", "hppg", "appg", "hoppg", "aoppg")
     return with_expected_margins(scoring, *OWN_WEIGHTS)

@@ -86,21 +86,27 @@ def index_by_team(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def labelled_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn tournament results into labelled examples whose side order does not give away the winner."""
+    """Tournament results as training examples: teams in order of id, and a label for who won.
+
+    Repeated rows stay; a team's game against itself does not.
+    """
     return label_games(read_table(spark, data_dir, "tourney_games"))
 
 
 def candidate_pairs(spark: SparkSession, data_dir: str, season: int = PREDICTION_SEASON) -> DataFrame:
-    """List every pair of bracket entries that could meet in the coming tournaments."""
+    """The games that a forecast must cover: each two entrants of one league's coming tournament.
+
+    A team that is entered twice has each of its pairs twice.
+    """
     return repeat_rows(possible_games(read_table(spark, data_dir, "bracket_entries"), season), "copies")
 
 
 def all_matchups(spark: SparkSession, data_dir: str, season: int = PREDICTION_SEASON) -> DataFrame:
-    """Put played games and possible future games into one list for training and prediction."""
+    """The rows of the matchup files: labelled results, and the coming season's pairs with a label of -1."""
     return list_matchups(Archive(spark, data_dir), season)
 
 
 def team_matchup_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index tournament games by team, newest first, so that a team's games can be found from either side."""
+    """Each team's tournament past, latest game first, with its own and its opponents' names."""
     tables = Archive(spark, data_dir)
     return index_by_team(tables["tourney_games"], tables["teams"])

@@ -108,6 +108,6 @@ def feature_attribution(
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """Explain the win classifier: each feature's mean absolute contribution over all training games."""
+    """How far each feature moves the classifier's log-odds in an average training game."""
     training = load_examples(spark, data_dir, settings.reaching(season), saved_table).before(season)
     return attribute(WinModel.fit(training, boosting), training).orderBy(F.desc("mean_abs_contribution"), "feature")

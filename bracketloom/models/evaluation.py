@@ -60,7 +60,7 @@ def win_model_holdout(
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """Train the win classifier on past tournaments, predict the held-out season and score it by log loss."""
+    """The basic test of the classifier: its probabilities for a season it hasn't seen, and their log loss."""
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     return with_log_loss(hold_out(examples, season, boosting).drop("n_train"))
 
@@ -74,7 +74,7 @@ def season_backtest(
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """Repeat the hold-out test for five seasons, training each time only on the seasons before.
+    """Whether the hold-out result was luck: the same test on five seasons, each learned from its own past.
 
     Each season's log loss is logged, and saved in the CSV table ``backtest_scores``.
     """

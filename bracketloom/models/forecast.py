@@ -27,7 +27,7 @@ def candidate_predictions(
     boosting: Boosting = STANDARD_BOOSTING,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
-    """Give a win probability to every possible game of a season, from a model of the seasons before.
+    """The forecast: the chance that team h wins each possible game of a season, learned from earlier seasons.
 
     The model is saved as ``win_model`` and the probabilities as the CSV table ``predictions``.
     """

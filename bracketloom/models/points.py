@@ -44,7 +44,10 @@ def fit_log_points(sides: DataFrame) -> DataFrame:
 
 
 def log_points_regression(spark: SparkSession, data_dir: str, season: int = HOLDOUT_SEASON) -> DataFrame:
-    """Predict each side's points in a season's tournament games from its scoring and its opponent's points allowed."""
+    """The points that each side should score in a season's tournament games, from a fit in logarithms.
+
+    Earlier seasons give the fit. Sides without a positive score, ppg or opposing oppg are left out.
+    """
     sides = materialize(_sides(Archive(spark, data_dir), Seasons(DEFAULTS.combined_seasons().first, season)), "sides")
     fit = fit_log_points(sides.where(F.col("season") < season)).select(F.struct("*"))
     formula = F.col("fit.b0") + F.col("fit.b1") * F.log("ppg") + F.col("fit.b2") * F.log("oppg")

@@ -101,7 +101,7 @@ def feature_importance(
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """Rank all features by how much the fitted win classifier relies on them, and mark the top 60."""
+    """Each feature's share of the classifier's gain, in order, with the 60 that a refit would keep."""
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     model = WinModel.fit(examples.before(season), boosting)
     rows = [
@@ -120,7 +120,7 @@ def top_feature_refit(
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """Refit the win classifier on its 60 most important features, and compare the hold-out predictions.
+    """What is lost by keeping only the 60 best features: both models' predictions for the held-out season.
 
     The smaller model is saved as ``top_feature_model`` and predicts from its loaded copy. Both
     predictions are saved as ``holdout_predictions``; ``matchups.games.involving`` finds a team's.
@@ -158,6 +158,6 @@ def importance_threshold_sweep(
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """Find how many features the classifier needs: refit and score it at each importance threshold."""
+    """The hold-out loss as the weakest features are taken away, to see where pruning starts to hurt."""
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     return sweep_thresholds(examples, season, WinModel.fit(examples.before(season), boosting).importances)

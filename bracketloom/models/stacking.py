@@ -61,7 +61,7 @@ def stacked_win_model(
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """Train one classifier on statistics and one on rankings, then a third that combines their predictions."""
+    """Hold-out predictions from a statistics model, a rank model, and a model of those two."""
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     groups = {
         "stats_prediction": [*comparison_columns(STATS_FEATURES), "exp_points"],

@@ -29,7 +29,10 @@ def stats_feature_set(
     save: bool = True,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
-    """Build the statistics features of every tournament team and, unless told not to, save them as a dated file."""
+    """The dated file of thirty statistics features that the statistics matchups are made from.
+
+    A team-season repeats once per title, conference code and coach spell. With ``save=False`` no file is written.
+    """
     features = build_stats_features(Archive(spark, data_dir), settings)
     return save_feature_file(features, "stats", output_dir) if save else features
 
@@ -41,7 +44,10 @@ def rank_feature_set(
     save: bool = True,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
-    """Build the seed and rank features of every tournament team and, unless told not to, save them as a dated file."""
+    """The dated file of seeds and ranks that the rank matchups are made from.
+
+    A team-season repeats once per bracket entry. With ``save=False`` no file is written.
+    """
     features = build_rank_features(Archive(spark, data_dir), settings)
     return save_feature_file(features, "rank", output_dir) if save else features
 
@@ -49,6 +55,9 @@ def rank_feature_set(
 def combined_feature_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
-    """Store one row of all features per tournament team or entrant, by season, as ``combined_features``."""
+    """All 49 features in one row per team-season, entrants included, as the models need them.
+
+    The rows are saved by season as ``combined_features``.
+    """
     features = build_combined_features(Archive(spark, data_dir), settings)
     return save_by_season(features, f"{output_folder(spark, output_dir)}/combined_features")

@@ -83,7 +83,10 @@ def full_build_run(
     season: int = PREDICTION_SEASON,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
-    """Deliver an archive as a stage folder of CSV files, run the main build on it, and report what was written."""
+    """Rehearse the whole CSV build on an archive, and count the rows of its four outputs by season.
+
+    The archive is first written out as a stage folder, so the run takes the same path as a real delivery.
+    """
     archive, delivery = Archive(spark, data_dir), new_folder(spark, "delivery")
     archive.require(SEASON_TABLES)
     StageFolder(spark, delivery, stage).export(archive, SEASON_TABLES)

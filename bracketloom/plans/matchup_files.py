@@ -48,7 +48,10 @@ def stats_matchup_table(
     season: int = PREDICTION_SEASON,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
-    """Compare the teams of every played and possible game by their statistics, and save that as ``stats_data``."""
+    """``stats_data``: the two teams' statistics side by side, for played games and for possible ones.
+
+    A team without a feature row gives nulls, and one with several multiplies its matchups.
+    """
     return by_feature(_build(Archive(spark, data_dir), "stats", output_dir, season, settings))
 
 
@@ -59,14 +62,17 @@ def rank_matchup_table(
     season: int = PREDICTION_SEASON,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
-    """Compare the teams of every played and possible game by seed and ranks, and save that as ``rank_data``."""
+    """``rank_data``: the two teams' seeds and ranks side by side, for played games and for possible ones.
+
+    A team without a feature row gives nulls, and one with several multiplies its matchups.
+    """
     return by_feature(_build(Archive(spark, data_dir), "rank", output_dir, season, settings))
 
 
 def model_input(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
-    """Save every played tournament game with all features of both teams as the CSV table ``all_features``."""
+    """``all_features``: what the models learn from, 197 features and a label per reported tournament game."""
     path = f"{output_folder(spark, output_dir)}/all_features"
     return by_feature(save_csv(modelling_table(spark, data_dir, settings), path))
 
@@ -78,6 +84,6 @@ def prediction_input(
     season: int = PREDICTION_SEASON,
     settings: FeatureSettings = DEFAULTS,
 ) -> DataFrame:
-    """Save every possible game of a season, with the features used in training, as the Parquet table ``to_score``."""
+    """``to_score``: the same 197 features for every game that could be played in a season."""
     tables = ModellingTables(Archive(spark, data_dir), settings.reaching(season), only=Seasons(season, season))
     return by_feature(save_parquet(tables.possible(season), f"{output_folder(spark, output_dir)}/to_score"))

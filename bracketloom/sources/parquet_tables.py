@@ -12,6 +12,7 @@ def _as_stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write rows, with a folder per value of ``partition_by`` if it is given."""
     rows.write.parquet(path, save_mode(rows.sparkSession, path), partition_by)
 
 

@@ -13,7 +13,7 @@ from bracketloom.streaming.runner import arriving, catch_up, stream_folder
 
 
 def stream_game_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load game result files as they are delivered, each exactly once, and return the log of the loads.
+    """Take in each newly delivered result file once, and return the log of what became of every file.
 
     The tables ``games``, ``quarantine`` and ``log`` each gain a partition per batch. A batch that is
     repeated after a stop holds the same files and replaces its own partitions.

@@ -46,7 +46,7 @@ def _by_week(ranks: DataFrame) -> DataFrame:
 
 
 def stream_latest_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each team's current average rank over the trusted systems as new lists arrive.
+    """A live table of where each team stands, by the newest list of every trusted system.
 
     A row carries each system's latest day, so a list that arrives late never replaces a newer one.
     """
@@ -56,7 +56,10 @@ def stream_latest_ranks(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_weekly_consensus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Track each team's rank over all systems by the week of publication; late lists update their own week."""
+    """A live table of each team's mean, best and worst rank per week of publication.
+
+    A list that arrives late updates the week in which it was published.
+    """
     ranks = _arriving_ranks(spark, data_dir).withColumn("week_num", F.floor(F.col("ranking_day_num") / 7).cast("int"))
     folder = stream_folder(spark, output_dir, "weekly_consensus")
     return keep_current(ranks, folder, TEAM_WEEK, _by_week, _by_week).drop("rank_sum")

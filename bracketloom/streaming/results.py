@@ -36,7 +36,7 @@ def _current_versions(versions: DataFrame) -> DataFrame:
 
 
 def stream_season_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every team's season box-score totals current as box scores arrive.
+    """``season_totals`` as a table that follows the box scores as they come in.
 
     The stream's state is one row per team-season: its sums, and the days on which it won and lost.
     """
@@ -57,7 +57,7 @@ def stream_season_totals(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_recent_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep every team's last-ten record current as results arrive, late ones too.
+    """``recent_form`` as a table that follows the results as they come in, in whatever order.
 
     Each batch publishes the team-seasons that it changes. Their rows carry their latest games, which
     is all that is needed to tell whether a late game belongs among them.
@@ -73,7 +73,7 @@ def stream_recent_form(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_game_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep one current row per game while results are sent again or corrected.
+    """A live table of games without repeats: the version received last, and how many there were.
 
     The table itself is the state, so the executors hold nothing that grows with the number of games.
     """
@@ -88,7 +88,7 @@ def stream_game_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_labelled_matchups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Label tournament results as they arrive and append them, with key features of both teams, to a table.
+    """A training table that grows by one labelled, compared row per tournament result that comes in.
 
     The teams' features are computed once per run, not once per batch. Gaps in them stay null.
     """

@@ -115,6 +115,9 @@ def test_the_catalog_command(spark, league_dir, capsys):
     assert re.search(r"bracket_entries.csv *\|ok *\|3 *\|3", capsys.readouterr().out)
 
 
-def test_the_list_command_describes_every_job(capsys):
+def test_the_list_command_and_the_readme_describe_every_job(capsys):
     assert main(["list"]) == 0
-    assert set(re.findall(r"^  (\w+) +[A-Z].*\.$", capsys.readouterr().out, re.MULTILINE)) == set(JOBS)
+    listed = dict(re.findall(r"^  (\w+) +(\S.*\.)$", capsys.readouterr().out, re.MULTILINE))
+    assert listed.keys() == JOBS.keys()
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert dict(re.findall(r"^- `(\w+)`: (.*)$", readme, re.MULTILINE)) == listed
