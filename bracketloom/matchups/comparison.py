@@ -53,8 +53,9 @@ def compare_teams(matchups: DataFrame, feature_set: DataFrame, settings: Feature
         h, a = f"`h{name}`", f"`a{name}`"
         by_zero = f"{h} * double('inf')" if settings.infinite_ratios else h
         contrasts += [f"{h} - {a} AS `{name}_diff`", f"if({a} = 0, {by_zero}, try_divide({h}, {a})) AS `{name}_ratio`"]
-    both = with_both_teams(spread(matchups), feature_set, repeats=not settings.one_row_per_team)
-    return both.selectExpr("*", *contrasts)
+    both = with_both_teams(matchups, feature_set, repeats=not settings.one_row_per_team)
+    # The joins' tasks are sized for narrow rows; writing or unpivoting the wide ones costs many times more.
+    return spread(both).selectExpr("*", *contrasts)
 
 
 def with_expected_margins(matchups: DataFrame, *names: str) -> DataFrame:

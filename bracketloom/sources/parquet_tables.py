@@ -8,7 +8,7 @@ from bracketloom.sources.filesystem import save_mode
 
 
 def _as_stored(rows: DataFrame, path: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -30,4 +30,4 @@ def write_by_season(rows: DataFrame, path: str) -> None:
 def save_by_season(rows: DataFrame, path: str) -> DataFrame:
     """Write rows with a folder per season and return them as they stand in the files."""
     write_by_season(rows, path)
-    return _as_stored(rows, path)
+    return _as_stored(rows, path).select(*rows.columns)

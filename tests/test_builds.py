@@ -16,6 +16,7 @@ from bracketloom.plans import full_build
 from bracketloom.plans.feature_files import rank_feature_set
 from bracketloom.plans.full_build import full_build_run
 from bracketloom.plans.matchup_files import model_input, prediction_input
+from bracketloom.session import shuffle_partitions
 from bracketloom.sources.schemas import BOX_COUNTS
 from tests.comparing import assert_as_defined, assert_same_rows, tuples
 
@@ -80,6 +81,7 @@ def test_training_and_scoring_tables_are_saved_with_the_same_features(spark, awk
     training = modelling_table(spark, awkward_dir, saved_table=str(tmp_path / "all_features"))
     assert header_of(tmp_path / "all_features") == training.columns
     assert len(model_features(training)) == 197
+    assert len(training.inputFiles()) == shuffle_partitions(spark)
     assert model_features(spark.read.parquet(str(tmp_path / "to_score"))) == model_features(training)
     assert_same_rows(by_feature(training), returned)
 
