@@ -61,9 +61,12 @@ class _Tiers:
                 yield size, window
 
     def _filler(self, gap: int) -> Piece:
-        """The longest piece that closes the gap, alone or with one other; else the longest that fits; else a cut one."""
-        waiting = self._of_length
-        closing = (size for size in range(gap, gap // 2, -1) if waiting[size] and (size == gap or waiting[gap - size]))
+        """A piece that closes the gap, alone or with another; else the longest that fits; else the head of one.
+
+        Of the pairs that would do, the most even is taken, which saves the shortest pieces for the narrowest gaps.
+        """
+        waiting, sizes = self._of_length, itertools.chain([gap], range(gap // 2 + 1, gap))
+        closing = (size for size in sizes if waiting[size] and (size == gap or waiting[gap - size]))
         wanted = next(closing, gap)
         for pieces in reversed(self._waiting):
             if fitting := bisect_left(pieces, (wanted + 1,)):
