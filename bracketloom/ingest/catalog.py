@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.constants import constant_array
@@ -34,11 +33,16 @@ def describe_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _tree_in(spark: SparkSession, output_dir: str) -> DeliveryTree:
+    return DeliveryTree(spark, f"{output_dir}/deliveries")
+
+
 class Catalog:
     """A stored list of delivered files, through which each readable one opens as a table."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
+        self._tree = _tree_in(spark, output_dir)
         self.entries = spark.read.parquet(f"{output_dir}/catalog")
 
     @classmethod
@@ -56,24 +60,27 @@ class Catalog:
 
     def table(self, folder: str, stage: int, stem: str) -> DataFrame:
         """One file as a table, with inferred types. Of several of that name, the one with the greatest id."""
-        path = self._delivery(folder, stage).where(F.col("stem") == stem).agg(F.max_by("path", "file_id")).first()[0]
-        if path is None:
+        file = self._delivery(folder, stage).where(F.col("stem") == stem).first()
+        if file is None:
             raise KeyError(f"Stage {stage} of {folder} has no readable file with the stem {stem}.")
-        return self._open(path)
+        return self._open(file)
 
     def register(self, folder: str, stage: int) -> list[str]:
         """Make each readable file of one delivery a temporary view named after its stem; return the names."""
-        named = self._delivery(folder, stage).where(F.col("stem") != "")
-        newest = named.groupBy("stem").agg(F.max_by("path", "file_id"))
-        paths = {re.sub(r"\W", "_", stem, flags=re.ASCII): path for stem, path in newest.orderBy("stem").collect()}
-        for name, path in paths.items():
-            self._open(path).createOrReplaceTempView(name)
-        return list(paths)
+        named = self._delivery(folder, stage).where(F.col("stem") != "").orderBy("stem").collect()
+        files = {re.sub(r"\W", "_", file.stem, flags=re.ASCII): file for file in named}
+        for name, file in files.items():
+            self._open(file).createOrReplaceTempView(name)
+        return list(files)
 
     def _delivery(self, folder: str, stage: int) -> DataFrame:
-        return self.entries.where((F.col("folder") == folder) & (F.col("stage") == stage) & (F.col("status") == "ok"))
+        """The newest readable file of each stem."""
+        files = self.entries.where((F.col("folder") == folder) & (F.col("stage") == stage) & (F.col("status") == "ok"))
+        newest = [F.max("file_id").alias("file_id"), F.max_by("path", "file_id").alias("path")]
+        return files.groupBy("folder", "stage", "stem").agg(*newest)
 
-    def _open(self, path: str) -> DataFrame:
+    def _open(self, file: Row) -> DataFrame:
+        path = file.path or self._tree.unpack(file.folder, file.stage, file.file_id)
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
         return csv_reader(self._spark).csv(literal_path, inferSchema=True)
 
@@ -96,12 +103,12 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 
 def source_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack the stored deliveries into folders and take stock of which files can be opened as tables.
+    """Lay the stored deliveries out in folders and take stock of which files can be opened as tables.
 
     Afterwards ``Catalog(spark, output_dir)`` opens any readable file as a table.
     """
     output_dir = output_folder(spark, output_dir)
-    tree = DeliveryTree(spark, f"{output_dir}/deliveries-{uuid.uuid4().hex}")
+    tree = _tree_in(spark, output_dir)
     tree.lay_out(read_table(spark, data_dir, "source_files"))
     return Catalog.build(tree.files(), output_dir).entries.drop("file_name", "path")
 

@@ -44,13 +44,13 @@ def load_stage(files: DataFrame, file_format: FileFormat, stage: int, output_dir
 def game_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:
-    """Unpack a stage's result files into folders, and turn their good lines into a table of games.
+    """Lay a stage's result files out in folders, and turn their good lines into a table of games.
 
     Repeated lines are kept. What doesn't load goes to a quarantine table.
     """
     tree = DeliveryTree(spark, new_folder(spark, "deliveries"))
     tree.lay_out(read_table(spark, data_dir, "source_files").where(_delivered(GAME_FILES, stage)))
-    return load_stage(tree.files(GAME_FILES.file_name), GAME_FILES, stage, output_dir)
+    return load_stage(tree.files(), GAME_FILES, stage, output_dir)
 
 
 def ranking_files_load(
@@ -77,7 +77,10 @@ def bracket_files_load(
 def team_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:
-    """Load one stage's team register files into a typed table."""
+    """Load one stage's team register files into a typed table.
+
+    ``league_id`` is null where a file doesn't say.
+    """
     return load_stage(read_table(spark, data_dir, "source_files"), TEAM_FILES, stage, output_dir)
 
 

@@ -6,10 +6,12 @@ ids come back as they were written.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from bracketloom.sources.filesystem import save_mode
+from bracketloom.sources.filesystem import own_output
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -36,8 +38,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_lin
 
 def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
     """Write a folder of part files, each with a header, by default in place of an earlier one."""
-    mode = save_mode(rows.sparkSession, path) if replace else "errorifexists"
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode)
+    with own_output(rows.sparkSession, path) if replace else nullcontext("errorifexists") as mode:
+        rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode)
 
 
 def save_csv(rows: DataFrame, path: str) -> DataFrame:

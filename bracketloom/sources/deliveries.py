@@ -7,72 +7,50 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketloom.session import shuffle_partitions, small_table
+from bracketloom.session import small_table
 from bracketloom.sources import filesystem
+from bracketloom.sources.parquet_tables import write_parquet
+from bracketloom.sources.workspace import new_folder
 
-_LISTING = (
-    "path string, modificationTime timestamp, length bigint, content binary, folder string, stage int, file string"
-)
-_TRUE_NAMES = "file_id bigint, true_folder string, true_name string"
+_PACKED = "file_id bigint, desk string, file_name string, content binary, folder string, stage int"
 _LONGEST_NAME = 100
 
 
 def _safe(name: Column) -> Column:
-    """A name that any file system accepts: short, not empty, and free of special characters."""
-    return F.regexp_replace(F.substring(name, 1, _LONGEST_NAME), r"[^A-Za-z0-9._-]|\A\z|\A_", "-")
+    """A name that any file system accepts and no listing hides: short, not empty, and free of special characters."""
+    return F.regexp_replace(F.substring(name, 1, _LONGEST_NAME), r"[^A-Za-z0-9_-]|\A\z|\A_", "-")
 
 
 @dataclass(frozen=True)
 class DeliveryTree:
-    """Files laid out as ``<root>/folder=<desk>/stage=<n>/file=<id>-<name>/``, one part file in each.
+    """Files laid out under ``<root>/folder=<desk>/stage=<n>``, packed as rows of Parquet with their true names.
 
-    Spark's own writer makes the tree, so a task that is lost or run twice leaves nothing behind.
-    The id keeps files of one name apart. Names that a path cannot hold are simplified, and kept
-    as they were in the table ``<root>/_true_names``.
+    However many files there are, storage sees only folders and stages, and listing them is a scan
+    that the tasks share. A packed file has no path until it is unpacked.
     """
 
     spark: SparkSession
     root: str
 
     def lay_out(self, source_files: DataFrame) -> None:
-        """Write the files' bytes unchanged but for a final line end. The root must not exist yet."""
-        folder, name = F.col("folder"), F.col("file_name")
-        # Ranges give each task as many files, and few folders to create, however large one folder is.
-        placed = source_files.repartitionByRange(shuffle_partitions(self.spark), "folder", "stage", "file_id").select(
-            _safe(folder).alias("folder"),
-            "stage",
-            F.concat_ws("-", "file_id", _safe(name)).alias("file"),
-            F.col("content").cast("string"),
-        )
-        placed.write.partitionBy("folder", "stage", "file").text(self.root, lineSep="\n")
-        simplified = source_files.where((_safe(folder) != folder) | (_safe(name) != name))
-        true_names = simplified.select("file_id", folder.alias("true_folder"), name.alias("true_name"))
-        true_names.write.parquet(f"{self.root}/_true_names/table")
-
-    def files(self, file_name: str | None = None) -> DataFrame:
-        """List the tree. Naming a file, or filtering by stage, spares the other files from being read."""
-        if any(entry.name.startswith("folder=") for entry in filesystem.list_folder(self.spark, self.root)):
-            listed = self.spark.read.format("binaryFile").schema(_LISTING).load(self.root)
-        else:
-            listed = small_table(self.spark, [], _LISTING)
-        file_id, name = (F.regexp_extract("file", r"\A(-?[0-9]+)-(.*)", part) for part in (1, 2))
-        if file_name is not None:
-            listed = listed.where(name == _safe(F.lit(file_name)))
-        true_names = self.spark.read.schema(_TRUE_NAMES).parquet(f"{self.root}/_true_names/table")
-        found = (
-            listed.withColumn("file_id", file_id.cast("bigint"))
-            .join(true_names, "file_id", "left")
-            .select(
-                "file_id",
-                F.coalesce("true_folder", "folder").alias("folder"),
-                "stage",
-                F.coalesce("true_name", name).alias("file_name"),
-                # The line end that laying out adds, and that is cut off here, keeps empty files in Spark's listing.
-                F.expr("substring(content, 1, int(length) - 1) AS content"),
-                "path",
-            )
-        )
-        return found if file_name is None else found.where(F.col("file_name") == file_name)
+        """Store the files' bytes unchanged, in place of an earlier layout. A large folder is shared among tasks."""
+        placed = source_files.withColumns({"desk": F.col("folder"), "folder": _safe(F.col("folder"))})
+        write_parquet(placed.hint("rebalance", "folder", "stage"), self.root, "folder", "stage")
+
+    def files(self) -> DataFrame:
+        """List the tree. A filter by stage spares the other stages from being read."""
+        no_path = F.lit(None).cast("string").alias("path")
+        return self._packed().select("file_id", F.col("desk").alias("folder"), "stage", "file_name", "content", no_path)
+
+    def unpack(self, folder: str, stage: int, file_id: int) -> str:
+        """Write one file out in the shared folder, where any of Spark's readers can open it; return its path."""
+        wanted = (F.col("folder") == _safe(F.lit(folder))) & (F.col("stage") == stage) & (F.col("file_id") == file_id)
+        path = new_folder(self.spark, "file")
+        self._packed().where(wanted).select(F.col("content").cast("string")).write.text(path)
+        return path
+
+    def _packed(self) -> DataFrame:
+        return self.spark.read.schema(_PACKED).parquet(self.root)
 
 
 def files_in_folder(spark: SparkSession, path: str, stage: int = 1) -> DataFrame:

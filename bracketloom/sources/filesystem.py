@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-import itertools
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# How the names in the folder of a finished or interrupted output begin.
-_OUTPUT_ENTRIES = ("part-", ".part-", "season=", "_SUCCESS", "._SUCCESS", "_temporary", "__magic", ".spark-staging")
-_ENTRIES_INSPECTED = 1000
+# A finished output holds this file, which says how many files, folders and bytes were written.
+_RECEIPT = "_bracketloom"
+
+# How the names in the folder of an interrupted output begin.
+_DATA_ENTRIES = ("part-", "season=", "folder=")
+_WRITER_ENTRIES = (_RECEIPT, "_SUCCESS", "_temporary", "__magic", ".spark-staging")
 
 
 class Entry(NamedTuple):
@@ -37,10 +40,40 @@ def list_folder(spark: SparkSession, path: str) -> Iterator[Entry]:
     return (Entry(status.getPath().getName(), status.getLen(), status.isFile()) for status in found)
 
 
-def save_mode(spark: SparkSession, path: str) -> str:
-    """The mode in which to write an output: it may take the place of an earlier output, but of nothing else."""
-    entries = itertools.islice(list_folder(spark, path), _ENTRIES_INSPECTED)
-    return "overwrite" if all(entry.name.startswith(_OUTPUT_ENTRIES) for entry in entries) else "errorifexists"
+def _inventory(spark: SparkSession, path: str, receipt: str = "") -> str:
+    """The size of all that lies under a path, the given receipt aside."""
+    file_system, location = _locate(spark, path)
+    found = file_system.getContentSummary(location)
+    files, size = found.getFileCount() - bool(receipt), found.getLength() - len(receipt)
+    return f"{files} files, {found.getDirectoryCount()} folders, {size} bytes"
+
+
+def _is_replaceable(spark: SparkSession, path: str, claim: str) -> bool:
+    if exists(spark, claim):
+        return all(entry.name.startswith(_DATA_ENTRIES + _WRITER_ENTRIES) for entry in list_folder(spark, path))
+    if exists(spark, f"{path}/{_RECEIPT}"):
+        receipt = read_text(spark, f"{path}/{_RECEIPT}")
+        return receipt == _inventory(spark, path, receipt)
+    return not any(list_folder(spark, path))
+
+
+@contextmanager
+def own_output(spark: SparkSession, path: str) -> Iterator[str]:
+    """Gives the mode in which to write an output that may take the place of an earlier one, but of nothing else.
+
+    An earlier output is known by a receipt that still fits its content or, if it was interrupted, by the
+    claim that lies beside it while it is written. Spark refuses any other folder, another Spark table too.
+    """
+    file_system, location = _locate(spark, path)
+    location = file_system.makeQualified(location)
+    claim = f"{location.getParent().toString()}/.{location.getName()}.writing"
+    if not _is_replaceable(spark, path, claim):
+        yield "errorifexists"
+        return
+    write_text(spark, claim, "")
+    yield "overwrite"
+    write_text(spark, claim, _inventory(spark, path))
+    file_system.rename(_locate(spark, claim)[1], location.suffix(f"/{_RECEIPT}"))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

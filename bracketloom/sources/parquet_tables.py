@@ -4,30 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bracketloom.sources.filesystem import save_mode
+from bracketloom.sources.filesystem import own_output
 
 
-def _as_stored(rows: DataFrame, path: str) -> DataFrame:
+def as_stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows as they stand in the files to which they were written."""
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write rows, with a folder per value of ``partition_by`` if it is given."""
-    rows.write.parquet(path, save_mode(rows.sparkSession, path), partition_by)
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write rows, with a folder per value of each ``partition_by`` column."""
+    with own_output(rows.sparkSession, path) as mode:
+        rows.write.parquet(path, mode, list(partition_by) or None)
 
 
 def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write rows and return them as they stand in the files."""
     write_parquet(rows, path)
-    return _as_stored(rows, path)
+    return as_stored(rows, path)
 
 
 def write_by_season(rows: DataFrame, path: str) -> None:
     """Write a folder per season. Rebalancing gives files of a good size, yet shares out a large season."""
-    write_parquet(rows.hint("rebalance", "season"), path, partition_by="season")
+    write_parquet(rows.hint("rebalance", "season"), path, "season")
 
 
 def save_by_season(rows: DataFrame, path: str) -> DataFrame:
     """Write rows with a folder per season and return them as they stand in the files."""
     write_by_season(rows, path)
-    return _as_stored(rows, path).select(*rows.columns)
+    return as_stored(rows, path).select(*rows.columns)

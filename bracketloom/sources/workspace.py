@@ -14,7 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bracketloom.sources.parquet_tables import save_parquet
+from bracketloom.sources.parquet_tables import as_stored
 
 logger = logging.getLogger(__name__)
 
@@ -30,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="bracketloom-"))
+    logger.warning("%s is not set; this local session works in %s", SHARED_FOLDER_SETTING, context.getCheckpointDir())
     return context.getCheckpointDir()
 
 
@@ -59,7 +60,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and it gives Spark the true size on which to decide a broadcast.
     """
-    return save_parquet(rows, new_folder(rows.sparkSession, label))
+    path = new_folder(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return as_stored(rows, path)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
