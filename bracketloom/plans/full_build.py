@@ -37,18 +37,18 @@ def _count_by_season(written: DataFrame, output_name: str, always_filled: str |
 def build_all(sources: StageFolder, output_dir: str, season: int, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """Write the four outputs, and return their row counts per season as counted from the files.
 
-    All sources are checked before anything is written. Each output replaces its predecessor whole,
-    so a run that was stopped is simply started again.
+    All sources are checked before anything is written, and then parsed once, into Parquet in the shared
+    folder. Each output replaces its predecessor whole, so a run that was stopped is simply started again.
 
     Raises:
         SourceError: If a source or a needed column is missing.
     """
-    sources.require(SEASON_TABLES)
-    matchups = materialize(list_matchups(sources, season), "matchups")
+    tables = sources.to_archive(new_folder(sources.spark, "parsed"), SEASON_TABLES)
+    matchups = materialize(list_matchups(tables, season), "matchups")
     run_date = date.today()
 
     def build(kind: str) -> DataFrame:
-        features = save_feature_file(FEATURE_SETS[kind](sources, settings.reaching(season)), kind, output_dir, run_date)
+        features = save_feature_file(FEATURE_SETS[kind](tables, settings.reaching(season)), kind, output_dir, run_date)
         compared = save_matchup_file(matchups, features, kind, output_dir, settings)
         return _count_by_season(features, f"raw_feats_{kind}").unionByName(
             _count_by_season(compared, f"{kind}_data", always_filled=compared_features(features)[0])
@@ -87,8 +87,7 @@ def full_build_run(
 
     The archive is first written out as a stage folder, so the run takes the same path as a real delivery.
     """
-    archive, delivery = Archive(spark, data_dir), new_folder(spark, "delivery")
-    archive.require(SEASON_TABLES)
-    StageFolder(spark, delivery, stage).export(archive, SEASON_TABLES)
-    # An archive's text may hold line breaks, and exported files are small enough not to need splitting.
+    delivery = new_folder(spark, "delivery")
+    StageFolder(spark, delivery, stage).export(Archive(spark, data_dir), SEASON_TABLES)
+    # An archive's text may hold line breaks. No exported file needs splitting: each has a bounded number of rows.
     return build_stage(spark, delivery, stage, season, output_folder(spark, output_dir), settings, multi_line=True)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.sources import filesystem
@@ -22,10 +22,11 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables ``<folder>/<name>.parquet``."""
+    """The tables ``<folder>/<name>.parquet``. One that is missing, or lacks a column, raises ``SourceError``."""
 
     spark: SparkSession
     folder: str
+    checked: set[str] = field(default_factory=set, compare=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._find(name))
@@ -37,16 +38,19 @@ class Archive:
         # A stream takes a folder or a pattern. The braces make a pattern, which also matches a single file.
         return reader.parquet(f"{folder}/{{{table}}}")
 
-    def require(self, names: Iterable[str]) -> None:
-        """Check the tables' own schemas. Read with the declared one, a missing column would pass as all null."""
-        for name in names:
-            path = self._find(name)
-            require_columns(name, path, self.spark.read.parquet(path).columns)
-
     def _find(self, name: str) -> str:
+        """The table's path, once its own columns are checked: in the declared schema a missing one would be null."""
         path = f"{self.folder}/{name}.parquet"
-        if not filesystem.exists(self.spark, path):
-            raise SourceError.missing(name, path)
+        if name not in self.checked:
+            if not filesystem.exists(self.spark, path):
+                raise SourceError.missing(name, path)
+            try:
+                require_columns(name, path, self.spark.read.parquet(path).columns)
+            except AnalysisException as error:
+                # A table to which no file has come yet has no columns to check.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+            self.checked.add(name)
         return path
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from bracketloom.session import concurrently
 from bracketloom.sources import filesystem
-from bracketloom.sources.archive import Tables
+from bracketloom.sources.archive import Archive, Tables
 from bracketloom.sources.csv_tables import csv_reader, read_csv, write_csv
 from bracketloom.sources.schemas import SCHEMAS, TEXT, TIME, SourceError, require_columns
 
@@ -82,7 +82,7 @@ class StageFolder:
         """Write the named tables, values unchanged, to a stage folder that doesn't have them yet."""
         concurrently(self.spark, [partial(write_csv, tables[name], self.path(name), replace=False) for name in names])
 
-    def to_archive(self, archive_dir: str, names: Sequence[str]) -> None:
+    def to_archive(self, archive_dir: str, names: Sequence[str]) -> Archive:
         """Write the named tables as an archive, on which every job can run. Rows without a time arrive now."""
         self.require(names)
         now = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast(TIME)
@@ -94,6 +94,7 @@ class StageFolder:
             rows.write.parquet(f"{archive_dir}/{name}.parquet", mode="errorifexists")
 
         concurrently(self.spark, [partial(write, name) for name in names])
+        return Archive(self.spark, archive_dir, checked=set(names))
 
     def _open(self, name: str) -> DataFrame:
         path = self.path(name)
