@@ -1,21 +1,27 @@
-"""Bring stored tables up to date with later deliveries. Only the seasons that changed are rewritten."""
+"""Bring stored tables up to date with later deliveries. Only what they bring is written.
+
+A job stores the first delivery only if its ``output_dir`` has no table yet. Run again, it merges into the table
+as it stands, so a rerun never takes back a merge, whether it finishes or not.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketloom.features.results import summarize_results
+from bracketloom.features.results import scored_sides
+from bracketloom.functions.arithmetic import total
 from bracketloom.ingest.formats import GAME_FILES
 from bracketloom.ingest.loading import load_stage
 from bracketloom.operators.grouping import greatest_row
+from bracketloom.operators.reshape import counts_as_game
 from bracketloom.session import concurrently
 from bracketloom.settings import GAME, TEAM_SEASON
 from bracketloom.sources.archive import read_table
-from bracketloom.sources.season_table import SeasonTable
+from bracketloom.sources.season_table import MOST_PARTS, SeasonTable
 from bracketloom.sources.workspace import output_folder
 
 # When this year's deliveries began.
@@ -26,30 +32,40 @@ GAME_VALUES = ["w_score", "l_score", "num_ot"]
 RANK = ["season", "ranking_day_num", "system_name", "team_id"]
 SCORING_SUMS = ["games", "points", "opp_points"]
 
+_ARRIVALS = "received_at"
+
 
 def received_before(moment: datetime) -> Column:
     """Whether a row arrived before a moment in UTC, whatever the session's time zone."""
     return F.col("received_at") < F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def one_row_per_game(lines: DataFrame, stage: int) -> DataFrame:
+def one_row_per_game(lines: DataFrame, stage: int, merge: int) -> DataFrame:
     """A stage's games, each from its line with the greatest values, as rows of the stored table."""
-    games = greatest_row(lines, GAME, GAME_VALUES)
-    return games.withColumns({"stage": F.lit(stage), "change_type": F.lit("inserted")})
+    report = F.struct(F.lit(stage).alias("stage"), F.lit(merge).alias("merge"), F.struct(*GAME_VALUES).alias("result"))
+    return greatest_row(lines, GAME, GAME_VALUES).select(*GAME, F.array(report).alias("reports"))
 
 
-def _mark_game_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    values, before = F.struct(*GAME_VALUES), F.col("before")
-    change = F.when(before.isNull(), "inserted").when(before == values, "unchanged").otherwise("updated")
-    known = stored.select(*GAME, values.alias("before"))
-    return delivered.join(known, GAME, "left").withColumn("change_type", change).drop("before")
+def latest_reports(games: DataFrame) -> DataFrame:
+    """Per game, what each stage reported when it was last merged, the latest stage first."""
+    reports = F.sort_array(F.flatten(F.collect_list("reports")), asc=False).alias("reports")
+    one_per_stage = F.filter("reports", lambda report, at: ~report.stage.eqNullSafe(F.get("reports", at - 1).stage))
+    return games.groupBy(*GAME).agg(reports).withColumn("reports", one_per_stage)
 
 
 def merge_games(table: SeasonTable, lines: DataFrame, stage: int) -> DataFrame:
-    """Merge a stage's loaded lines into the stored games; return all games with what the merge did to each."""
-    table.merge(one_row_per_game(lines, stage), GAME, _mark_game_changes)
-    change = F.when(F.col("stage") == stage, F.col("change_type")).otherwise("retained")
-    return table.read().select(*GAME, *GAME_VALUES, change.alias("change_type"))
+    """Merge a stage's loaded lines into the stored games; return all games with what that stage did to each."""
+    table.merge(one_row_per_game(lines, stage, table.version().number))
+    table.compact(MOST_PARTS)
+    latest, before = F.get("reports", 0), F.get("reports", 1)
+    change = (
+        F.when(latest.stage != stage, "retained")
+        .when(before.isNull(), "inserted")
+        .when(before.result == latest.result, "unchanged")
+        .otherwise("updated")
+    )
+    values = [latest.result[name].alias(name) for name in GAME_VALUES]
+    return table.read().select(*GAME, *values, change.alias("change_type"))
 
 
 def newest_ranks(rankings: DataFrame) -> DataFrame:
@@ -58,28 +74,27 @@ def newest_ranks(rankings: DataFrame) -> DataFrame:
     return newest.selectExpr(*RANK, "~inverted_rank AS ordinal_rank", "received_at")
 
 
-def merge_ranks(table: SeasonTable, rankings: DataFrame) -> None:
-    """Merge ranking rows into the stored ones. Merging any of them again changes nothing."""
-    table.merge(newest_ranks(rankings), RANK, lambda stored, new: newest_ranks(stored.unionByName(new)))
-
-
-def _scoring_sums(games: DataFrame, update: str) -> DataFrame:
-    return summarize_results(games).select(*TEAM_SEASON, *SCORING_SUMS, F.lit(update).alias("last_update"))
+def added_scoring(figures: DataFrame) -> DataFrame:
+    """Per team-season, the sums of its figures and when the last of them was received."""
+    sums = [total(name).alias(name) for name in SCORING_SUMS]
+    return figures.groupBy(*TEAM_SEASON).agg(*sums, F.max("received_at").alias("received_at"))
 
 
-def store_scoring(table: SeasonTable, games: DataFrame) -> None:
-    """Start a table of games, points and points allowed per team-season."""
-    table.replace(_scoring_sums(games, update=""))
+def add_scoring(table: SeasonTable, games: DataFrame) -> None:
+    """Add the games that were received after all those in the stored figures.
 
-
-def add_scoring(table: SeasonTable, new_games: DataFrame, update: str) -> None:
-    """Add games to the stored figures of the team-seasons they touch, unless that ``update`` is already in."""
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in SCORING_SUMS]
-        return stored.unionByName(new).groupBy(*TEAM_SEASON).agg(*sums, F.lit(update).alias("last_update"))
-
-    table.merge(_scoring_sums(new_games, update), TEAM_SEASON, add_up, feed=update)
+    The table records the last arrival in the same commit as the figures, so no game counts twice.
+    """
+    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    if (stored_until := table.version().feeds.get(_ARRIVALS)) is not None:
+        games = games.where(~received_before(datetime(1970, 1, 1) + timedelta(microseconds=stored_until + 1)))
+    last_arrival = games.agg(F.max(arrival)).first()[0]
+    figures = added_scoring(scored_sides(games, "received_at").withColumn("games", counts_as_game().cast("int")))
+    if last_arrival is not None:
+        table.merge(figures, _ARRIVALS, last_arrival)
+    elif not table.version().number:
+        table.merge(figures)
+    table.compact(MOST_PARTS)
 
 
 def stage_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,9 +104,11 @@ def stage_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     output_dir = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "source_files")
-    first, second = concurrently(spark, [partial(load_stage, files, GAME_FILES, stage, output_dir) for stage in (1, 2)])
-    table = SeasonTable(spark, f"{output_dir}/games")
-    table.replace(one_row_per_game(first, stage=1))
+    table = SeasonTable(spark, f"{output_dir}/games", latest_reports)
+    stages = (2,) if table.version().number else (1, 2)
+    *first, second = concurrently(spark, [partial(load_stage, files, GAME_FILES, n, output_dir) for n in stages])
+    for lines in first:
+        table.merge(one_row_per_game(lines, stage=1, merge=0))
     return merge_games(table, second, stage=2)
 
 
@@ -100,12 +117,14 @@ def ranking_corrections_merge(
 ) -> DataFrame:
     """One current rank per list and team, kept by applying later arrivals to those stored before a cut-off.
 
-    A correction to null counts as a correction.
+    A correction to null counts as a correction. Merging a row again changes nothing.
     """
     rankings = read_table(spark, data_dir, "rankings")
-    table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/ranks")
-    table.replace(newest_ranks(rankings.where(received_before(cut_off))))
-    merge_ranks(table, rankings.where(~received_before(cut_off)))
+    table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/ranks", newest_ranks)
+    if not table.version().number:
+        table.merge(newest_ranks(rankings.where(received_before(cut_off))))
+    table.merge(newest_ranks(rankings.where(~received_before(cut_off))))
+    table.compact(MOST_PARTS)
     return table.read().select(*RANK, "ordinal_rank", (~received_before(cut_off)).alias("from_new_delivery"))
 
 
@@ -117,13 +136,13 @@ def points_allowed_refresh(
     Games received before the cut-off are stored first. ``refreshed`` marks the team-seasons that later ones touch.
     """
     games = read_table(spark, data_dir, "regular_games")
-    table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/scoring")
-    update = f"received from {cut_off.isoformat()}"
-    store_scoring(table, games.where(received_before(cut_off)))
-    add_scoring(table, games.where(~received_before(cut_off)), update)
+    table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/scoring", added_scoring)
+    if not table.version().number:
+        add_scoring(table, games.where(received_before(cut_off)))
+    add_scoring(table, games)
     return table.read().select(
         *TEAM_SEASON,
         *SCORING_SUMS,
         (F.col("opp_points") / F.col("games")).alias("oppg"),
-        (F.col("last_update") == update).alias("refreshed"),
+        (~received_before(cut_off)).alias("refreshed"),
     )

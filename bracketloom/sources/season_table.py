@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,33 +13,45 @@ from pyspark.sql.types import StructType
 from bracketloom.session import small_table
 from bracketloom.sources import filesystem
 from bracketloom.sources.parquet_tables import write_by_season
-from bracketloom.sources.workspace import persisted
+
+# Jobs compact a season once it has more parts than this, which bounds what a read has to combine.
+MOST_PARTS = 32
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of the table: its schema, the write that holds each season, and each feed's last batch."""
+    """A state of the table: its schema, the writes that hold a part of each season, and each feed's last batch."""
 
     number: int = 0
     schema: dict | None = None
-    seasons: dict[str, str] = field(default_factory=dict)
+    seasons: dict[str, list[str]] = field(default_factory=dict)
     feeds: dict[str, int] = field(default_factory=dict)
 
     def includes(self, feed: str | None, batch: int) -> bool:
         return feed in self.feeds and batch <= self.feeds[feed]
 
 
+def _version_number(write: str) -> int:
+    return int(write.removeprefix("v").split("-")[0])
+
+
 class SeasonTable:
     """Rows under ``<path>/data/write=<id>/season=<n>``, listed by the newest file in ``<path>/versions``.
 
-    A change writes the seasons that it touches to a new folder and then publishes one small version
-    file. A stop at any moment thus leaves the old table or the new one, other seasons are neither
-    read nor rewritten, and readers of an earlier version are not disturbed. One writer at a time.
+    A merge writes only its own rows, to a new folder, and then publishes one small version file. So it
+    costs what changed, a stop at any moment leaves the old table or the new one, and readers of an earlier
+    version are not disturbed. A season's parts are combined when it is read, until ``compact`` stores
+    the outcome. One writer at a time.
+
+    Args:
+        combine: Reduces rows of the table to one per key, with the same result however they were
+            combined before. The key includes the season.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
         self._spark = spark
         self._path = path
+        self._combine = combine
 
     def version(self) -> Version:
         """The current state; number 0 if nothing has been stored."""
@@ -50,72 +62,79 @@ class SeasonTable:
         return Version(**json.loads(filesystem.read_text(self._spark, f"{folder}/{max(names)}")))
 
     def read(self) -> DataFrame:
-        """The rows of the current version."""
-        version = self.version()
-        if version.schema is None:
-            raise FileNotFoundError(f"No table has been stored at {self._path}.")
-        return self._read(version, version.seasons)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(rows, Version(self.version().number), {})
-
-    def merge(
-        self,
-        changes: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        feed: str | None = None,
-        batch: int = 0,
-    ) -> None:
-        """Insert or update the rows whose ``key`` occurs in ``changes``. The key includes the season.
+        """The rows of the current version. Seasons in one part are read without a shuffle."""
+        version = self._stored_version()
+        whole = self._parts(version, {season: parts for season, parts in version.seasons.items() if len(parts) == 1})
+        split = {season: parts for season, parts in version.seasons.items() if len(parts) > 1}
+        return whole.unionByName(self._combine(self._parts(version, split))) if split else whole
+
+    def changed_since(self, number: int, key: Sequence[str]) -> DataFrame:
+        """The current rows of the keys that were merged, or compacted, after the version of that number."""
+        version = self._stored_version()
+        later = {
+            season: [write for write in parts if _version_number(write) > number]
+            for season, parts in version.seasons.items()
+        }
+        touched = {season: version.seasons[season] for season, parts in later.items() if parts}
+        return self._combine(self._parts(version, touched).join(self._parts(version, later), list(key), "left_semi"))
+
+    def merge(self, changes: DataFrame, feed: str | None = None, batch: int = 0) -> None:
+        """Add rows, one per key, without reading the stored ones.
 
         Args:
-            combine: Makes the new rows from the stored rows of those keys and the changes. Without
-                it the changes replace the stored rows.
             feed: Names where the changes come from. A feed's batch is applied only if its number
                 exceeds those applied before, which makes it safe to repeat changes that add up.
         """
         version = self.version()
-        if version.includes(feed, batch):
-            return
-        feeds = {} if feed is None else {feed: batch}
-        if not version.seasons:
-            self._commit(changes, version, feeds)
-            return
-        with persisted(changes):
-            touched = {str(row.season) for row in changes.select("season").distinct().collect()}
-            stored = self._read(version, touched & version.seasons.keys())
-            merged = combine(stored.join(changes, list(key), "left_semi"), changes) if combine else changes
-            kept = stored.join(changes, list(key), "left_anti")
-            self._commit(kept.unionByName(merged).select(*stored.columns), version, feeds)
+        if not version.includes(feed, batch):
+            self._commit(changes, version if feed is None else replace(version, feeds=version.feeds | {feed: batch}))
+
+    def compact(self, most_parts: int = 1) -> None:
+        """Rewrite as one part each season that has more than ``most_parts``. No row changes."""
+        version = self.version()
+        if split := {season: parts for season, parts in version.seasons.items() if len(parts) > most_parts}:
+            others = {season: parts for season, parts in version.seasons.items() if season not in split}
+            stored = self._parts(version, split)
+            self._commit(self._combine(stored).select(*stored.columns), replace(version, seasons=others))
 
     def superseded_folders(self) -> list[str]:
         """The season folders that the current version no longer uses, to be expired once their readers are done."""
-        version, data = self.version(), f"{self._path}/data"
-        current = {f"{data}/write={write}/season={season}" for season, write in version.seasons.items()}
-        writes = [entry.name for entry in filesystem.list_folder(self._spark, data)]
-        settled = [write for write in writes if int(write.removeprefix("write=v").split("-")[0]) <= version.number]
-        stored = [f"{data}/{write}/season={season}" for write in settled for season in self._seasons_in(write)]
-        return sorted(set(stored) - current)
-
-    def _seasons_in(self, write_folder: str) -> list[str]:
-        names = [entry.name for entry in filesystem.list_folder(self._spark, f"{self._path}/data/{write_folder}")]
-        return [name.removeprefix("season=") for name in names if name.startswith("season=")]
-
-    def _read(self, version: Version, seasons: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        paths = [f"{self._path}/data/write={version.seasons[season]}/season={season}" for season in seasons]
-        if not paths:
+        version = self.version()
+        writes = [write for write in self._values_in("", "write") if _version_number(write) <= version.number]
+        stored = {self._folder(write, season) for write in writes for season in self._seasons_in(write)}
+        return sorted(stored - set(self._folders(version.seasons)))
+
+    def _stored_version(self) -> Version:
+        version = self.version()
+        if version.schema is None:
+            raise FileNotFoundError(f"No table has been stored at {self._path}.")
+        return version
+
+    def _values_in(self, folder: str, column: str) -> list[str]:
+        names = [entry.name for entry in filesystem.list_folder(self._spark, f"{self._path}/data/{folder}")]
+        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+    def _seasons_in(self, write: str) -> list[str]:
+        return self._values_in(f"write={write}", "season")
+
+    def _folder(self, write: str, season: str) -> str:
+        return f"{self._path}/data/write={write}/season={season}"
+
+    def _folders(self, parts: Mapping[str, Sequence[str]]) -> list[str]:
+        return [self._folder(write, season) for season, writes in parts.items() for write in writes]
+
+    def _parts(self, version: Version, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+        schema, folders = StructType.fromJson(version.schema), self._folders(parts)
+        if not folders:
             return small_table(self._spark, [], schema)
         reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/data")
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names)
 
-    def _commit(self, rows: DataFrame, base: Version, feeds: dict[str, int]) -> None:
+    def _commit(self, rows: DataFrame, base: Version) -> None:
         write = f"v{base.number + 1}-{uuid.uuid4().hex}"
         write_by_season(rows, f"{self._path}/data/write={write}")
-        seasons = dict.fromkeys(self._seasons_in(f"write={write}"), write)
-        version = Version(base.number + 1, rows.schema.jsonValue(), base.seasons | seasons, base.feeds | feeds)
+        seasons = {season: [*base.seasons.get(season, []), write] for season in self._seasons_in(write)}
+        version = Version(base.number + 1, rows.schema.jsonValue(), base.seasons | seasons, base.feeds)
         filesystem.publish_text(
             self._spark, f"{self._path}/versions/{version.number:012d}.json", json.dumps(asdict(version))
         )

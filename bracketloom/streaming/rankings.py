@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.settings import TEAM_SEASON, TRUSTED_SYSTEMS
-from bracketloom.streaming.runner import arriving, keep_current, stream_folder
+from bracketloom.streaming.runner import LiveTable, arriving
 
 TEAM_WEEK = ["season", "week_num", "team_id"]
 
@@ -45,14 +45,17 @@ def _by_week(ranks: DataFrame) -> DataFrame:
     )
 
 
+LATEST_RANKS = LiveTable("latest_ranks", _current_ranks, _combine_ranks)
+WEEKLY_CONSENSUS = LiveTable("weekly_consensus", _by_week, _by_week)
+
+
 def stream_latest_ranks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A live table of where each team stands, by the newest list of every trusted system.
 
     A row carries each system's latest day, so a list that arrives late never replaces a newer one.
     """
     trusted = _arriving_ranks(spark, data_dir).where(F.col("system_name").isin(*TRUSTED_SYSTEMS))
-    folder = stream_folder(spark, output_dir, "latest_ranks")
-    return keep_current(trusted, folder, TEAM_SEASON, _current_ranks, _combine_ranks).drop("systems")
+    return LATEST_RANKS.keep_current(trusted, output_dir).drop("systems")
 
 
 def stream_weekly_consensus(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,5 +64,4 @@ def stream_weekly_consensus(spark: SparkSession, data_dir: str, output_dir: str
     A list that arrives late updates the week in which it was published.
     """
     ranks = _arriving_ranks(spark, data_dir).withColumn("week_num", F.floor(F.col("ranking_day_num") / 7).cast("int"))
-    folder = stream_folder(spark, output_dir, "weekly_consensus")
-    return keep_current(ranks, folder, TEAM_WEEK, _by_week, _by_week).drop("rank_sum")
+    return WEEKLY_CONSENSUS.keep_current(ranks, output_dir).drop("rank_sum")

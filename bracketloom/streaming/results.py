@@ -15,7 +15,7 @@ from bracketloom.operators.grouping import greatest_row
 from bracketloom.settings import DEFAULTS, GAME, TEAM_SEASON
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.workspace import materialize
-from bracketloom.streaming.runner import arriving, catch_up, keep_current, stream_folder
+from bracketloom.streaming.runner import LiveTable, arriving, catch_up, stream_folder
 
 _VERSION = ["received_at", "row_id", "w_score", "l_score", "w_loc", "num_ot"]
 
@@ -35,56 +35,49 @@ def _current_versions(versions: DataFrame) -> DataFrame:
     return greatest_row(versions, GAME, _VERSION, F.sum("n_versions").alias("n_versions"))
 
 
+def _totals(rows: DataFrame, winning_days: Column, losing_days: Column) -> DataFrame:
+    sums = [total(name).alias(name) for name in TOTALS]
+    return rows.groupBy(*TEAM_SEASON).agg(winning_days.alias("winning_days"), losing_days.alias("losing_days"), *sums)
+
+
+def _totals_of_sides(sides: DataFrame) -> DataFrame:
+    return _totals(sides, *[F.collect_set(F.when(F.col("win") == win, F.col("day_num"))) for win in (1, 0)])
+
+
+def _combine_totals(parts: DataFrame) -> DataFrame:
+    days = [F.array_distinct(F.flatten(F.collect_list(name))) for name in ("winning_days", "losing_days")]
+    return _totals(parts, *days)
+
+
+SEASON_TOTALS = LiveTable("season_totals", _totals_of_sides, _combine_totals)
+RECENT_FORM = LiveTable("recent_form", _form_with_games, _combine_form)
+CURRENT_GAMES = LiveTable("current_games", _current_versions, _current_versions)
+
+
 def stream_season_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``season_totals`` as a table that follows the box scores as they come in.
 
-    The stream's state is one row per team-season: its sums, and the days on which it won and lost.
+    A stored row has a team-season's sums and the days on which it won and lost, so a day counts once.
     """
-
-    def days_where(win: int) -> Column:
-        return F.size(F.collect_set(F.when(F.col("win") == win, F.col("day_num")))).cast("bigint")
-
-    totals = (
-        box_sides(arriving(spark, data_dir, "box_scores"))
-        .groupBy(*TEAM_SEASON)
-        .agg(
-            (days_where(1) + days_where(0)).alias("games"),
-            days_where(1).alias("wins"),
-            *[total(name).alias(name) for name in TOTALS],
-        )
-    )
-    return keep_current(totals, stream_folder(spark, output_dir, "season_totals"), TEAM_SEASON)
+    totals = SEASON_TOTALS.keep_current(box_sides(arriving(spark, data_dir, "box_scores")), output_dir)
+    wins, losses = (F.size(name).cast("bigint") for name in ("winning_days", "losing_days"))
+    return totals.select(*TEAM_SEASON, (wins + losses).alias("games"), wins.alias("wins"), *TOTALS)
 
 
 def stream_recent_form(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """``recent_form`` as a table that follows the results as they come in, in whatever order.
 
-    Each batch publishes the team-seasons that it changes. Their rows carry their latest games, which
-    is all that is needed to tell whether a late game belongs among them.
+    Each batch publishes the team-seasons that it changes; the table's ``changed_since`` fetches them. Their
+    rows carry their latest games, which is all that is needed to tell whether a late game belongs among them.
     """
-    form = keep_current(
-        played_games(arriving(spark, data_dir, "regular_games")),
-        stream_folder(spark, output_dir, "recent_form"),
-        TEAM_SEASON,
-        summarize=_form_with_games,
-        combine=_combine_form,
-    )
-    return form.drop("latest_games")
+    played = played_games(arriving(spark, data_dir, "regular_games"))
+    return RECENT_FORM.keep_current(played, output_dir).drop("latest_games")
 
 
 def stream_game_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """A live table of games without repeats: the version received last, and how many there were.
-
-    The table itself is the state, so the executors hold nothing that grows with the number of games.
-    """
-    games = keep_current(
-        arriving(spark, data_dir, "regular_games").withColumn("n_versions", F.lit(1)),
-        stream_folder(spark, output_dir, "current_games"),
-        GAME,
-        summarize=_current_versions,
-        combine=_current_versions,
-    )
-    return games.drop("received_at")
+    """A live table of games without repeats: the version received last, and how many there were."""
+    versions = arriving(spark, data_dir, "regular_games").withColumn("n_versions", F.lit(1))
+    return CURRENT_GAMES.keep_current(versions, output_dir).drop("received_at")
 
 
 def stream_labelled_matchups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

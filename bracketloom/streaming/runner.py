@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from bracketloom.session import small_table
 from bracketloom.sources.archive import Archive
-from bracketloom.sources.season_table import SeasonTable
+from bracketloom.sources.season_table import MOST_PARTS, SeasonTable
 from bracketloom.sources.workspace import output_folder
 
 FILES_PER_BATCH_SETTING = "spark.bracketloom.filesPerBatch"
@@ -41,37 +41,36 @@ def catch_up(writer: DataStreamWriter, folder: str) -> None:
         query.stop()
 
 
-def keep_current(
-    stream: DataFrame, folder: str, key: Sequence[str], summarize: Step = lambda rows: rows, combine: Step | None = None
-) -> DataFrame:
-    """Merge each batch of a stream into the ``SeasonTable`` ``<folder>/table``, and return its rows.
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that follows a stream. It is the stream's only state, so the executors hold none.
 
-    The table records the number of its last batch in the same commit as the rows, so a batch that is
-    delivered again after a stop is not counted twice. Each stored row also says in ``last_batch``
-    when it last changed, which lets a reader fetch just the changes since its previous visit.
-
-    Args:
+    Attributes:
         summarize: Reduces a batch to one row of the table per key.
-        combine: Reduces a key's stored row and its new one to a single row. Without it the new row wins.
+        combine: Reduces several rows of a key to one.
     """
-    spark, path = stream.sparkSession, f"{folder}/table"
-
-    def merge(batch: DataFrame, number: int) -> None:
-        def stamped(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("last_batch", F.lit(number).cast("bigint"))
-
-        def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stamped(combine(stored.unionByName(new))) if combine else new
-
-        target = SeasonTable(batch.sparkSession, path)
-        if target.version().includes(_FEED, number):
-            # The table has these rows already, but the stream's own state moves on only if they are computed.
-            batch.write.format("noop").mode("append").save()
-        else:
-            target.merge(stamped(summarize(batch)), key, combined, _FEED, number)
-
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(merge), folder)
-    table = SeasonTable(spark, path)
-    if not table.version().number:
-        return summarize(small_table(spark, [], stream.schema))
-    return table.read().drop("last_batch")
+
+    name: str
+    summarize: Step
+    combine: Step
+
+    def open(self, spark: SparkSession, output_dir: str) -> SeasonTable:
+        """The stored table, to read it, to fetch its changes or to compact it."""
+        return SeasonTable(spark, f"{stream_folder(spark, output_dir, self.name)}/table", self.combine)
+
+    def keep_current(self, stream: DataFrame, output_dir: str | None) -> DataFrame:
+        """Merge each new batch of the stream into the table, and return its rows.
+
+        The table records the number of its last batch in the same commit as the rows, so a batch that is
+        delivered again after a stop is not counted twice.
+        """
+        spark = stream.sparkSession
+        output_dir = output_folder(spark, output_dir)
+
+        def merge(batch: DataFrame, number: int) -> None:
+            self.open(batch.sparkSession, output_dir).merge(self.summarize(batch), _FEED, number)
+
+        catch_up(stream.writeStream.foreachBatch(merge), stream_folder(spark, output_dir, self.name))
+        table = self.open(spark, output_dir)
+        table.compact(MOST_PARTS)
+        return table.read() if table.version().number else self.summarize(small_table(spark, [], stream.schema))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from bracketloom.jobs import JOBS
 from bracketloom.session import concurrently, small_table
 from bracketloom.sources import filesystem
 from bracketloom.sources.archive import Archive
@@ -21,6 +22,7 @@ from bracketloom.sources.season_table import SeasonTable
 from bracketloom.sources.stage import StageFolder
 from bracketloom.sources.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.comparing import assert_same_rows, tuples
+from tests.plan_checks import physical_plan
 
 
 def test_csv_keeps_awkward_values(spark, tmp_path):
@@ -43,6 +45,38 @@ def test_an_output_replaces_an_earlier_output_but_nothing_else(spark, tmp_path,
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "part-99999.parquet", "season=2020/notes.txt"])
+def test_a_foreign_file_anywhere_in_an_output_is_safe(spark, tmp_path, foreign):
+    rows = small_table(spark, [(2020, 7)], "season int, team int")
+    save_by_season(rows, str(tmp_path))
+    (tmp_path / foreign).touch()
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_by_season(rows, str(tmp_path))
+    assert (tmp_path / foreign).exists()
+
+
+def test_another_programs_spark_table_is_safe(spark, tmp_path):
+    spark.range(3).write.parquet(path := str(tmp_path / "theirs"))
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_csv(spark.range(1), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_an_interrupted_output_is_replaced_unless_a_foreign_file_lies_among_its_thousands(spark, tmp_path):
+    def interrupted(folder: Path, *foreign: str) -> str:
+        with pytest.raises(InterruptedError), filesystem.own_output(spark, str(folder)):
+            folder.mkdir()
+            for name in (*foreign, *(f"part-{number}" for number in range(2000))):
+                (folder / name).touch()
+            raise InterruptedError
+        return str(folder)
+
+    assert save_csv(spark.range(3), interrupted(tmp_path / "ours")).count() == 3
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_csv(spark.range(3), interrupted(tmp_path / "shared", "my_notes.txt"))
+    assert (tmp_path / "shared/my_notes.txt").exists()
+
+
 def test_a_stage_folder_returns_the_tables_exported_to_it(spark, awkward_dir, tmp_path):
     archive, stage = Archive(spark, awkward_dir), StageFolder(spark, str(tmp_path), 2, multi_line=True)
     stage.export(archive, SEASON_TABLES)
@@ -58,7 +92,11 @@ def test_an_archive_says_what_is_missing(spark, tmp_path):
         archive.stream("rankings", files_per_batch=1)
     spark.range(1).toDF("team_id").write.parquet(str(tmp_path / "teams.parquet"))
     with pytest.raises(SourceError, match=r"lacks the columns team_name\.$"):
-        archive.require(["teams"])
+        archive["teams"]
+    spark.range(1).toDF("season").write.parquet(str(tmp_path / "box_scores.parquet"))
+    for job in ("season_rates", "stream_season_totals"):
+        with pytest.raises(SourceError, match="box_scores .* lacks the columns .*w_score"):
+            JOBS[job](spark, str(tmp_path))
 
 
 class TestStageFolder:
@@ -92,8 +130,9 @@ def test_a_delivery_tree_returns_every_byte(spark, awkward_dir, tmp_path):
     files = Archive(spark, awkward_dir)["source_files"]
     tree = DeliveryTree(spark, str(tmp_path / "root" / "tree"))
     tree.lay_out(files)
-    assert_same_rows(tree.files().drop("path"), files.withColumn("content", F.coalesce("content", F.lit(b""))))
-    assert tuples(tree.files(".hidden*[1].csv"), "folder", "stage") == [("a", 1)]
+    assert_same_rows(tree.files().drop("path"), files)
+    assert len(list(tmp_path.glob("root/tree/*/*/"))) == files.select("folder", "stage").distinct().count()
+    assert not list(tmp_path.glob("root/tree/*/*/*/"))
     assert [path.name for path in (tmp_path / "root").iterdir()] == ["tree"]
 
 
@@ -107,22 +146,32 @@ class TestSeasonTable:
 
     @pytest.fixture
     def table(self, spark, tmp_path, rows):
-        table = SeasonTable(spark, str(tmp_path))
-        table.replace(rows(*self.STORED))
+        table = SeasonTable(spark, str(tmp_path), self.add_up)
+        table.merge(rows(*self.STORED))
         return table
 
-    def add_up(self, stored, new):
-        return stored.unionByName(new).groupBy(*self.KEY).agg(F.sum("points").alias("points"))
+    def add_up(self, parts):
+        return parts.groupBy(*self.KEY).agg(F.sum("points").alias("points"))
 
-    def test_a_merge_rewrites_only_the_seasons_it_touches(self, table, rows):
+    def test_a_one_row_merge_into_a_large_season_writes_one_row(self, spark, table, rows):
+        table.merge(spark.range(10, 50_000).selectExpr("2021 AS season", "int(id) AS team", "id AS points"))
+        before = table.read()
+        table.merge(rows((2021, 2, 8)))
+        written = set(table.read().inputFiles()) - set(before.inputFiles())
+        assert spark.read.parquet(*written).count() == 1
+        assert tuples(table.read().where("team < 10")) == [(2020, 1, 5), (2021, 1, 6), (2021, 2, 15)]
+        assert tuples(before.where("team < 10")) == self.STORED
+        assert tuples(table.changed_since(2, self.KEY)) == [(2021, 2, 15)]
+
+    def test_compacting_rewrites_only_the_seasons_in_several_parts(self, table, rows):
+        table.merge(rows((2021, 2, 8), (2022, 3, 9)))
         before = table.read()
-        table.merge(rows((2021, 2, 8), (2022, 3, 9)), self.KEY)
-        assert tuples(table.read()) == [(2020, 1, 5), (2021, 1, 6), (2021, 2, 8), (2022, 3, 9)]
+        table.compact()
+        assert tuples(table.read()) == tuples(before) == [(2020, 1, 5), (2021, 1, 6), (2021, 2, 15), (2022, 3, 9)]
+        assert "Exchange" not in physical_plan(table.read())
         shared = set(before.inputFiles()) & set(table.read().inputFiles())
-        assert {Path(file).parent.name for file in shared} == {"season=2020"}
-        assert tuples(before) == self.STORED
-        (superseded,) = table.superseded_folders()
-        assert superseded.endswith("season=2021") and any(superseded in file for file in before.inputFiles())
+        assert {Path(file).parent.name for file in shared} == {"season=2020", "season=2022"}
+        assert [Path(folder).name for folder in table.superseded_folders()] == ["season=2021"] * 2
 
     def test_a_stop_before_the_commit_leaves_the_old_table(self, table, rows, monkeypatch):
         def stop(*_):
@@ -130,32 +179,30 @@ class TestSeasonTable:
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(filesystem, "publish_text", stop)
-            table.merge(rows((2020, 1, 10), (2021, 1, 10)), self.KEY, self.add_up, feed="games")
+            table.merge(rows((2020, 1, 10), (2021, 1, 10)), feed="games")
         assert tuples(table.read()) == self.STORED
-        table.merge(rows((2020, 1, 10), (2021, 1, 10)), self.KEY, self.add_up, feed="games")
+        table.merge(rows((2020, 1, 10), (2021, 1, 10)), feed="games")
         assert tuples(table.read()) == [(2020, 1, 15), (2021, 1, 16), (2021, 2, 7)]
 
     def test_each_batch_of_a_feed_is_applied_once(self, table, rows):
         for batch in (0, 0, 1, 0, 1):
-            table.merge(rows((2020, 1, 10)), self.KEY, self.add_up, feed="games", batch=batch)
+            table.merge(rows((2020, 1, 10)), feed="games", batch=batch)
+            table.compact()
         assert tuples(table.read())[0] == (2020, 1, 25)
 
-    def test_replacing_drops_the_other_seasons(self, table, rows):
-        table.replace(rows((-1, 1, 1)))
-        assert tuples(table.read()) == [(-1, 1, 1)]
-
-    def test_a_writer_that_was_overtaken_fails(self, table, rows):
-        def overtaken(stored, new):
-            table.merge(rows((2020, 1, 99)), self.KEY)
-            return new
+    def test_a_writer_that_was_overtaken_fails(self, spark, tmp_path, table, rows):
+        def overtaken(parts):
+            table.merge(rows((2020, 1, 90)))
+            return self.add_up(parts)
 
+        table.merge(rows((2020, 1, 4)))
         with pytest.raises(FileExistsError):
-            table.merge(rows((2020, 1, 0)), self.KEY, overtaken)
+            SeasonTable(spark, str(tmp_path), overtaken).compact()
         assert tuples(table.read())[0] == (2020, 1, 99)
 
     def test_reading_before_anything_is_stored(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError):
-            SeasonTable(spark, str(tmp_path / "nothing")).read()
+            SeasonTable(spark, str(tmp_path / "nothing"), self.add_up).read()
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):

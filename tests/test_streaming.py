@@ -9,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bracketloom.jobs import JOBS
+from bracketloom.settings import TEAM_SEASON
 from bracketloom.sources.season_table import SeasonTable
 from bracketloom.streaming import files
+from bracketloom.streaming.results import RECENT_FORM
 from bracketloom.streaming.runner import FILES_PER_BATCH_SETTING
 from tests.archives import arrow_table, game
 from tests.awkward import awkward_tables
@@ -68,6 +70,7 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, monk
         stop_after(patch, SeasonTable, "merge")
         JOBS[name](spark, feed.folder, output)
     assert_as_defined(JOBS[name](spark, feed.folder, output), name, feed.folder)
+    assert not list(Path(output).glob("*/progress/state/*"))
 
 
 def test_a_batch_publishes_the_team_seasons_that_it_changed(spark, tmp_path):
@@ -77,7 +80,7 @@ def test_a_batch_publishes_the_team_seasons_that_it_changed(spark, tmp_path):
     for number, games in enumerate([season, [game(3, 1, day=5, row_id=99)]]):
         pq.write_table(arrow_table("regular_games", games), arrivals / f"{number}.parquet")
         JOBS["stream_recent_form"](spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    changed = SeasonTable(spark, str(tmp_path / "out/recent_form/table")).read().where("last_batch = 1")
+    changed = RECENT_FORM.open(spark, str(tmp_path / "out")).changed_since(1, TEAM_SEASON)
     assert by_key(changed, "team_id", "wins_l10") == {1: 10, 3: 1}
 
 
