@@ -177,8 +177,6 @@ def approx_system_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How widely each system ranks, from sketches of its distinct teams and team-seasons."""
     return (
         read_table(spark, data_dir, "rankings")
-        # Every task sends a sketch per system, so their number is kept from growing with the number of files.
-        .coalesce(shuffle_partitions(spark))
         .groupBy("system_name")
         .agg(
             F.count("*").alias("n_rows"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from bracketloom.features.rank_lists import (
 )
 from bracketloom.features.spine import fill_gaps
 from bracketloom.functions.arithmetic import mean_of_present, ratio
-from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings
+from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.workspace import materialize
 
@@ -94,8 +96,15 @@ def with_rank_features(teams: DataFrame, rankings: DataFrame, settings: FeatureS
     worst rank in every column, the ratios too.
     """
     summary = stored_rank_summary(rankings, settings)
+    return with_summarized_ranks(teams, summary, summary, settings)
+
+
+def with_summarized_ranks(
+    teams: DataFrame, summary: DataFrame, fill_from: DataFrame, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
+    """Add the rank features of one stored summary, with the worst rank of another in their gaps."""
     features = [*system_columns(settings), "avg_rank_c", *TREND_FEATURES]
-    ranked = _with_trends(with_unranked_fill(teams.join(summary, TEAM_SEASON, "left"), summary, settings), settings)
+    ranked = _with_trends(with_unranked_fill(teams.join(summary, TEAM_SEASON, "left"), fill_from, settings), settings)
     return fill_gaps(ranked, dict.fromkeys(features, "unranked"), settings).select(*teams.columns, *features)
 
 
@@ -133,15 +142,19 @@ def rank_trend_by_seasons(
     """Compare each team's final rank with its mean final rank over the three seasons before.
 
     Seasons in which the team was unranked are left out, not filled. A delta above 1 means it has risen.
+    The first rank seasons look back on earlier ones too.
     """
     before = Window.partitionBy("team_id").orderBy("season").rangeBetween(-seasons_back, -1)
+    seasons = settings.rank_seasons
+    with_past = replace(settings, rank_seasons=Seasons(seasons.first - seasons_back, seasons.last))
     return (
-        final_ranks(read_table(spark, data_dir, "rankings"), settings)
+        final_ranks(read_table(spark, data_dir, "rankings"), with_past)
         .select(
             *TEAM_SEASON,
             "avg_rank_c",
             F.count("*").over(before).alias("n_seasons_before"),
             F.avg("avg_rank_c").over(before).alias("avg_rank_before"),
         )
+        .where(seasons.contain())
         .withColumn("rank_before_delta", F.try_divide("avg_rank_before", "avg_rank_c"))
     )

@@ -14,8 +14,8 @@ from bracketloom.sources.workspace import checkpointed, materialize, persisted
 
 PASSES = 20
 
-# Short stretches between checkpoints all have the same plan, so its generated code is compiled only once.
-PASSES_PER_CHECKPOINT = 2
+# The stretches between checkpoints all have the same plan, so its generated code is compiled only once.
+PASSES_PER_CHECKPOINT = 5
 
 # A team with more opponents than this has its part of the schedule salted across tasks.
 OPPONENTS_PER_PART = 100_000
@@ -47,8 +47,8 @@ def rate_teams(games: DataFrame, passes: int = PASSES) -> DataFrame:
     margin plus the opponent's rating, divided by one more than its games; the extra game damps
     the swings of small schedules.
 
-    Games between the same two teams are added up beforehand. That schedule is partitioned by
-    opponent once and stays in place while the ratings come to it.
+    Games between the same two teams are added up beforehand. That schedule is partitioned and sorted by
+    opponent once, and stays in place while the ratings come to it.
     """
     schedule = materialize(
         fully_scored_sides(games)
@@ -63,9 +63,10 @@ def rate_teams(games: DataFrame, passes: int = PASSES) -> DataFrame:
         schedule = schedule.withColumn("part", F.pmod(F.xxhash64("team_id"), "parts"))
         keys, offered = [*keys, "part"], [*offered, "explode(sequence(0, parts - 1)) AS part"]
 
-    with persisted(schedule.repartition(shuffle_partitions(games.sparkSession), *keys)) as placed:
+    placed = schedule.repartition(shuffle_partitions(games.sparkSession), *keys).sortWithinPartitions(*keys)
+    with persisted(placed):
         for remaining in reversed(range(passes - 1)):
-            ratings = _rate(placed.join(_as_opponents(ratings, *offered).hint("shuffle_hash"), keys, "left"))
+            ratings = _rate(placed.join(_as_opponents(ratings, *offered), keys, "left"))
             if remaining % PASSES_PER_CHECKPOINT == 0:
                 ratings = checkpointed(ratings)
     return ratings.drop("parts")

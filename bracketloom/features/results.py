@@ -73,13 +73,17 @@ def measure_form(played: DataFrame, settings: FeatureSettings = DEFAULTS, *also:
     )
 
 
-def with_scoring(teams: DataFrame, summary: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+def with_scoring(
+    teams: DataFrame, summary: DataFrame, settings: FeatureSettings = DEFAULTS, fill_from: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of a results summary, with its overall means in the gaps of oppg and pythag_wins.
 
-    The means stay available in the struct ``means``. The summary is read twice; store it first.
+    The means are those of the summary ``fill_from`` if one is given, and stay available in the struct
+    ``means``. Otherwise the summary is read twice; store it first.
     """
     averaged = ("oppg", "pythag_wins")
-    means = summary.agg(F.struct(*[F.expr(f"coalesce(avg({name}), 0) AS {name}") for name in averaged]))
+    usual = summary if fill_from is None else fill_from
+    means = usual.agg(F.struct(*[F.expr(f"coalesce(avg({name}), 0) AS {name}") for name in averaged]))
     teams = teams.join(summary, TEAM_SEASON, "left").withColumn("means", means.scalar())
     return fill_gaps(teams, {name: f"means.{name}" for name in averaged}, settings)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +15,16 @@ from bracketloom.operators.joins import spread
 
 @dataclass(frozen=True)
 class Field:
-    """A column that a file must have. A key may not be empty in any line; other empty fields are null."""
+    """A column of a file. A key may not be empty in any line; other empty fields are null.
+
+    A file that lacks a needed column is skipped; another column is null where it is missing.
+    """
 
     heading: str
     name: str
     data_type: str
     key: bool = True
+    needed: bool = True
 
     def value(self, text: Column) -> Column:
         """The typed value; null if the text is empty or no such value."""
@@ -40,7 +44,8 @@ class FileFormat:
 
     @property
     def headings(self) -> list[str]:
-        return [field.heading for field in self.fields]
+        """The headings that a file must have."""
+        return [field.heading for field in self.fields if field.needed]
 
     @property
     def columns(self) -> list[str]:
@@ -77,7 +82,9 @@ COACH_FILES = FileFormat("team_coaches", (_SEASON, _TEAM, Field("CoachName", "co
 BRACKET_FILES = FileFormat(
     "bracket_entries", (_SEASON, Field("BracketCode", "bracket_code", "string", key=False), _TEAM, _LEAGUE)
 )
-TEAM_FILES = FileFormat("teams", (_TEAM, Field("TeamName", "team_name", "string", key=False)))
+TEAM_FILES = FileFormat(
+    "teams", (_TEAM, replace(_LEAGUE, key=False, needed=False), Field("TeamName", "team_name", "string", key=False))
+)
 
 FILE_FORMATS = (GAME_FILES, RANKING_FILES, COACH_FILES, BRACKET_FILES, TEAM_FILES)
 
@@ -118,11 +125,12 @@ def parse_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
     has only a header. ``fault`` says why a file is skipped and ``flaw`` why a line doesn't load.
     The lines are dealt out in chunks, so that all tasks share the parsing of a large file.
     """
-    positions = F.array(*[F.array_position("header", heading).cast("int") for heading in file_format.headings])
+    positions = F.array(*[F.array_position("header", field.heading).cast("int") for field in file_format.fields])
+    lacks_column = F.size(F.array_except(F.lit(file_format.headings), "header")) > 0
     chunks = (
         open_files(files.where(F.col("file_name") == file_format.file_name))
         .withColumns({"positions": positions, "width": F.size("header")})
-        .withColumn("fault", F.coalesce("fault", F.when(F.array_contains("positions", 0), "missing_column")))
+        .withColumn("fault", F.coalesce("fault", F.when(lacks_column, "missing_column")))
         .withColumn("chunk", F.explode_outer(F.when(F.isnull("fault"), _in_chunks(F.col("lines")))))
         .select(*FILE, "fault", "positions", "width", "chunk")
     )

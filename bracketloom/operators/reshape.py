@@ -1,4 +1,4 @@
-"""Turn wide rows into long ones without a second scan or a shuffle."""
+"""Turn wide rows into long ones without a second scan."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bracketloom.functions.constants import constant_array
+from bracketloom.operators.joins import spread
 
 _COPIES_PER_STEP = 4096
 
@@ -53,11 +54,11 @@ def column_values(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequ
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive ``times`` column says, in two steps so that no array grows large."""
+    """Each row as often as its positive ``times`` column says. Many copies of a row are shared among tasks."""
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_STEP))
     in_step = F.least(F.col(times) - F.col("_start"), F.lit(_COPIES_PER_STEP)).cast("int")
     return (
-        rows.withColumn("_start", F.explode(starts))
+        spread(rows.withColumn("_start", F.explode(starts)))
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_step)))
         .drop(times, "_start", "_copy")
     )

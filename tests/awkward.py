@@ -66,6 +66,7 @@ def awkward_files() -> list[dict]:
         ("b", 2, ranks, b"Season,SystemName,TeamID,OrdinalRank,Remark,Remark\n2023,MOR,7,1,,"),
         ("a", 1, ranks, RANK_HEADER + b"\n2023,1,MOR,7,1"),
         ("a", 2, "teams.csv", 'TeamID,TeamName,"x,y"\n7," Élan, ""the"" A",\n8,,\n,Nobody,\n'.encode()),
+        ("b", 2, "teams.csv", b"LeagueID,TeamID,TeamName\n4,7,A\n,8,B\nx,9,C\n"),
         ("a", 2, "team_coaches.csv", b"CoachName,Season,TeamID\nada_x ,2023,7\n,2023,9\nbo_y,,9"),
         ("b", 2, "team_coaches.csv", b"Season, TeamID,CoachName\n"),
         ("a", 2, "bracket_entries.csv", b"Season,BracketCode,TeamID,LeagueID\n2023,W01,7,1\n2023,,9,1\n2023,W02,9,"),
@@ -141,6 +142,7 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
         "tourney_games": rows(160, lambda: result([134, 135, 140])),
         "conf_games": rows(90, lambda: {**result([130, 131]), "conf_abbrev": pick(CONFERENCES)}),
         "bracket_entries": rows(130, entry),
+        "bracket_slots": [],
         "team_coaches": rows(110, spell),
         "rankings": rows(5000, ranking),
         "source_files": awkward_files(),

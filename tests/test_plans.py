@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bracketloom.features import ratings
 from bracketloom.jobs import JOBS
-from tests.plan_checks import UNSCALABLE, physical_plan, unscalable_steps
+from bracketloom.operators.reshape import repeat_rows
+from bracketloom.sources.workspace import checkpointed
+from tests.plan_checks import UNSCALABLE, largest_task_share, physical_plan, unscalable_steps
 
 
 @pytest.fixture
@@ -55,3 +58,20 @@ def test_box_scores_are_combined_by_hash_before_the_shuffle(plan_of):
 def test_ranks_meet_their_calendar_without_a_shuffle(plan_of):
     plan = plan_of("rank_history")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_the_sketches_keep_all_the_tasks_of_their_scan(plan_of):
+    assert "Coalesce" not in plan_of("approx_system_coverage")
+
+
+def test_ratings_force_no_hash_join_and_take_few_checkpoints(plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ratings, "checkpointed", lambda rows: plans.append(physical_plan(rows)) or checkpointed(rows))
+    plan_of("opponent_adjusted_margin")
+    assert len(plans) == 5 and sum(plan.count("SortMergeJoin") for plan in plans) == ratings.PASSES - 1
+    assert not any(re.search(r"ShuffledHashJoin|Sort .*\n.*InMemoryTableScan", plan) for plan in plans)
+
+
+def test_the_copies_of_one_row_are_shared_among_tasks(spark):
+    copies = repeat_rows(spark.range(1).withColumn("times", F.lit(400_000)), "times")
+    assert largest_task_share(copies) < 0.2
