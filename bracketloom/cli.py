@@ -7,17 +7,22 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bracketloom.analysis.register import find_teams
 from bracketloom.ingest.catalog import Catalog
 from bracketloom.jobs import JOB_GROUPS, JOBS, summary
 from bracketloom.matchups.games import involving, team_columns
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting
+from bracketloom.models.forecast import SCORED_SEASONS, score_with_saved_model
+from bracketloom.plans.feature_files import configured_feature_build
 from bracketloom.plans.full_build import build_stage
 from bracketloom.session import build_session
-from bracketloom.settings import DEFAULTS, FINAL_STAGE, PREDICTION_SEASON, FeatureSettings
+from bracketloom.settings import DEFAULTS, FINAL_STAGE, PREDICTION_SEASON, FeatureSettings, Seasons
+from bracketloom.sources.archive import read_table
+from bracketloom.sources.csv_tables import csv_reader
 from bracketloom.sources.deliveries import files_in_folder
 from bracketloom.sources.schemas import SEASON_TABLES, SourceError
 from bracketloom.sources.stage import StageFolder
@@ -27,7 +32,7 @@ _SWITCHES = [setting.name for setting in fields(FeatureSettings) if setting.defa
 
 
 class UsageError(Exception):
-    """An option doesn't apply to the chosen job."""
+    """The options don't suit each other or the chosen job."""
 
 
 def _named_path(text: str) -> tuple[str, str]:
@@ -38,11 +43,17 @@ def _named_path(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
+    printed = argparse.ArgumentParser(add_help=False)
+    printed.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    output = argparse.ArgumentParser(add_help=False, parents=[printed])
     output.add_argument("--output-dir", help="where outputs are written, in place of earlier ones")
-    output.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
 
     switches = argparse.ArgumentParser(add_help=False)
+    choices = switches.add_argument_group("feature choices; one that is left out keeps each feature set's default")
+    choices.add_argument("--first-season", type=int)
+    choices.add_argument("--last-season", type=int)
+    choices.add_argument("--systems", nargs="+", metavar="NAME", help="the ranking systems that feed the rank features")
+    choices.add_argument("--major-conferences", nargs="*", metavar="CODE")
     corrections = switches.add_argument_group("feature switches, described in FeatureSettings")
     for name in _SWITCHES:
         corrections.add_argument(f"--{name.replace('_', '-')}", action="store_true")
@@ -64,8 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--season", type=int, help="the season to predict or to hold out")
     run.add_argument("--stage", type=int)
     run.add_argument("--saved-table", help="an all_features table for a model job to read instead of building it")
-    run.add_argument("--trees", type=int, help="how many trees a model job grows; by default it follows the data")
-    run.add_argument("--depth", type=int, default=STANDARD_BOOSTING.depth, help="the depth of those trees")
+    run.add_argument("--trees", type=int, help="how many trees a model job grows")
+    run.add_argument("--depth", type=int, help="the depth of those trees")
+    run.add_argument("--tuned", metavar="PATH", help="the learner's settings as win_model_tuning saved them")
     run.add_argument("--team", type=int, action="append", help="keep only this team's rows; may be repeated")
     run.add_argument("--save-to", metavar="PATH", help="write the result to a new Parquet table instead of printing")
     run.set_defaults(action=_run)
@@ -74,6 +86,24 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--season", type=int, default=PREDICTION_SEASON, help="the season to predict")
     build.set_defaults(action=_build)
 
+    features = commands.add_parser("features", parents=[output, switches], help="save both feature files of an archive")
+    features.add_argument("data_dir")
+    features.set_defaults(action=_features)
+
+    score = commands.add_parser("score", parents=[output, switches], help="score an archive's games with a saved model")
+    score.add_argument("model", help="the folder of the saved model")
+    score.add_argument("data_dir")
+    score.add_argument("--played-since", type=int, default=SCORED_SEASONS.first, metavar="SEASON")
+    score.add_argument("--season", type=int, default=SCORED_SEASONS.last, help="the season of the possible games")
+    score.set_defaults(action=_score)
+
+    teams = commands.add_parser("teams", parents=[printed], help="look team ids up in an archive's register")
+    teams.add_argument("data_dir")
+    ids = teams.add_mutually_exclusive_group(required=True)
+    ids.add_argument("--ids", type=int, nargs="+", metavar="ID")
+    ids.add_argument("--ids-from", metavar="PATH", help="a CSV table with team ids, such as a feature or matchup file")
+    teams.set_defaults(action=_teams)
+
     convert = commands.add_parser("import", parents=[stage], help="turn CSV sources into a new Parquet archive")
     convert.add_argument("archive_dir")
     convert.set_defaults(action=_import)
@@ -85,7 +115,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _settings(options: argparse.Namespace) -> FeatureSettings:
-    return FeatureSettings(**{name: getattr(options, name) for name in _SWITCHES})
+    switched = FeatureSettings(**{name: getattr(options, name) for name in _SWITCHES})
+    try:
+        return switched.choosing(options.first_season, options.last_season, options.systems, options.major_conferences)
+    except ValueError as error:
+        raise UsageError(error) from error
+
+
+def _boosting(spark: SparkSession, options: argparse.Namespace) -> Boosting | None:
+    given = {name: value for name in ("trees", "depth") if (value := getattr(options, name)) is not None}
+    if not given and not options.tuned:
+        return None
+    return replace(Boosting.load(spark, options.tuned) if options.tuned else STANDARD_BOOSTING, **given)
 
 
 def _layout(options: argparse.Namespace) -> dict:
@@ -104,10 +145,10 @@ def _list() -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    job, settings, boosting = JOBS[options.job], _settings(options), Boosting(trees=options.trees, depth=options.depth)
+    job, settings = JOBS[options.job], _settings(options)
     given = {name: getattr(options, name) for name in ("output_dir", "season", "stage", "saved_table")}
     given["settings"] = None if settings == DEFAULTS else settings
-    given["boosting"] = None if boosting == STANDARD_BOOSTING else boosting
+    given["boosting"] = _boosting(spark, options)
     given = {name: value for name, value in given.items() if value is not None}
     unknown = sorted(given.keys() - inspect.signature(job).parameters.keys())
     if unknown:
@@ -129,6 +170,21 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(report.orderBy(report["season"].desc(), "output_name"), options)
 
 
+def _features(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show(configured_feature_build(spark, options.data_dir, options.output_dir, _settings(options)), options)
+
+
+def _score(spark: SparkSession, options: argparse.Namespace) -> None:
+    seasons = Seasons(options.played_since, options.season)
+    arguments = (options.model, options.data_dir, options.output_dir, seasons, _settings(options))
+    _show(score_with_saved_model(spark, *arguments), options)
+
+
+def _teams(spark: SparkSession, options: argparse.Namespace) -> None:
+    asked = options.ids or csv_reader(spark).csv(options.ids_from)
+    _show(find_teams(read_table(spark, options.data_dir, "teams"), asked).orderBy("team_id"), options)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     stage = StageFolder(spark, options.data_dir, options.stage, **_layout(options))
     stage.to_archive(options.archive_dir, [*SEASON_TABLES, *(["teams"] if stage.has("teams") else [])])

@@ -5,7 +5,15 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from bracketloom.analysis import baselines, feature_checks, pythag_fit, ranking_systems, screening, source_checks
+from bracketloom.analysis import (
+    baselines,
+    feature_checks,
+    pythag_fit,
+    ranking_systems,
+    register,
+    screening,
+    source_checks,
+)
 from bracketloom.features import (
     box_scores,
     coaches,
@@ -21,7 +29,17 @@ from bracketloom.features import (
 )
 from bracketloom.ingest import catalog, loading, merges
 from bracketloom.matchups import comparison, games
-from bracketloom.models import attribution, evaluation, forecast, points, selection, stacking
+from bracketloom.models import (
+    attribution,
+    brackets,
+    evaluation,
+    forecast,
+    new_season,
+    points,
+    selection,
+    stacking,
+    tuning,
+)
 from bracketloom.plans import feature_files, full_build, matchup_files
 from bracketloom.streaming import files as file_streams
 from bracketloom.streaming import rankings as ranking_streams
@@ -32,6 +50,7 @@ JOB_GROUPS = {
         feature_files.stats_feature_set,
         feature_files.rank_feature_set,
         feature_files.combined_feature_set,
+        feature_files.configured_feature_build,
         full_build.full_build_run,
         matchup_files.stats_matchup_table,
         matchup_files.rank_matchup_table,
@@ -114,6 +133,7 @@ JOB_GROUPS = {
         ranking_systems.ranking_system_agreement,
         ranking_systems.approx_rank_quantiles,
         ranking_systems.approx_system_coverage,
+        register.team_lookup,
         screening.feature_label_correlation,
         screening.feature_redundancy,
         screening.approx_matchup_profile,
@@ -125,12 +145,16 @@ JOB_GROUPS = {
         evaluation.win_model_holdout,
         evaluation.season_backtest,
         forecast.candidate_predictions,
+        forecast.saved_model_scoring,
+        new_season.new_season_forecast,
+        brackets.title_odds,
         points.log_points_regression,
         selection.feature_importance,
         selection.top_feature_refit,
         selection.top_feature_cover,
         selection.importance_threshold_sweep,
         stacking.stacked_win_model,
+        tuning.win_model_tuning,
     ),
 }
 

@@ -42,13 +42,14 @@ class ModellingTables:
     def played(self) -> DataFrame:
         """One labelled row per reported tournament game."""
         games = label_games(self._tables["tourney_games"]).where(self._seasons.contain())
-        return self._compare(games.select(*EXAMPLE))
+        return self.compare(games.select(*EXAMPLE))
 
     def possible(self, season: int) -> DataFrame:
         """One row per two teams that could meet in ``season``."""
-        return self._compare(possible_games(self._tables["bracket_entries"], season).select(*MATCHUP).distinct())
+        return self.compare(possible_games(self._tables["bracket_entries"], season).select(*MATCHUP).distinct())
 
-    def _compare(self, matchups: DataFrame) -> DataFrame:
+    def compare(self, matchups: DataFrame) -> DataFrame:
+        """Add the model features to any matchups of these seasons."""
         return with_expected_margins(compare_teams(matchups, self._features, self._settings), "exp_points")
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -15,20 +14,16 @@ from pyspark.sql import functions as F
 
 from bracketloom.matchups.modelling import model_features, modelling_table
 from bracketloom.operators.reshape import as_doubles
-from bracketloom.session import shuffle_partitions, small_table
+from bracketloom.session import small_table
 from bracketloom.settings import DEFAULTS, FeatureSettings
 from bracketloom.sources import filesystem
+from bracketloom.sources.schemas import SourceError
 from bracketloom.sources.workspace import enable_checkpoints, materialize, new_folder
 
-MAX_TREES = 1000
-
 # Spark's trees take finite values only. These stand-ins keep the order, and let a split single them out.
 INFINITE = 1e30
 MISSING = -2e30
 
-# Below this many rows a task costs more to start than to run.
-LEAST_ROWS_PER_TASK = 2000
-
 NODE_SCHEMA = (
     "tree int, node int, left_child int, right_child int, feature_index int, threshold double, "
     "n_rows bigint, value double"
@@ -37,23 +32,26 @@ NODE_SCHEMA = (
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the learner.
+    """Settings of the learner, which are the same for any amount of data.
 
-    Attributes:
-        trees: How many trees to grow. By default the number follows the size of the training set,
-            because a small one is overfitted long before ``MAX_TREES``.
+    The default is the smallest model within 0.001 of the least loss that ``win_model_tuning`` found on the
+    sample archive, where no season after 2016 has a say. Run that job to choose for other data.
     """
 
     learning_rate: float = 0.08
     depth: int = 3
     least_leaf_rows: int = 20
-    trees: int | None = None
+    trees: int = 25
     seed: int = 1
 
-    def sized_for(self, n_rows: int) -> Boosting:
-        """These settings with ``trees`` set: by default, so that the steps add up to a fiftieth of sqrt(n_rows)."""
-        suitable = min(MAX_TREES, math.ceil(max(1.0, math.sqrt(n_rows) / 50) / self.learning_rate))
-        return replace(self, trees=self.trees or suitable)
+    def save(self, spark: SparkSession, path: str) -> None:
+        filesystem.write_text(spark, path, json.dumps(asdict(self), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Boosting:
+        if not filesystem.exists(spark, path):
+            raise SourceError(f"No settings have been saved at {path}.")
+        return cls(**json.loads(filesystem.read_text(spark, path)))
 
 
 STANDARD_BOOSTING = Boosting()
@@ -67,15 +65,20 @@ class Examples:
     features: tuple[str, ...]
 
     @classmethod
-    def of(cls, table: DataFrame) -> Examples:
-        """Pack a wide table. Null, NaN and infinite features drop no row."""
+    def of(cls, table: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = ()) -> Examples:
+        """Pack the named features of a wide table, or all. Those in ``keep`` also stay columns of their own.
+
+        Null, NaN and infinite features drop no row.
+        """
 
         def finite(value: Column) -> Column:
             clipped = F.greatest(F.least(value, F.lit(INFINITE)), F.lit(-INFINITE))
             return F.when(value.isNull() | F.isnan(value), MISSING).otherwise(clipped)
 
-        features = model_features(table)
-        others = [name for name in table.columns if name not in features]
+        features = features or model_features(table)
+        if missing := [name for name in features if name not in table.columns]:
+            raise SourceError(f"The matchups lack the features {', '.join(missing)}.")
+        others = [name for name in table.columns if name not in features or name in keep]
         return cls(table.select(*others, F.transform(as_doubles(features), finite).alias("values")), tuple(features))
 
     @cached_property
@@ -102,6 +105,12 @@ class Examples:
         positions = ", ".join(str(self.features.index(name)) for name in features)
         return F.expr(f"transform(array({positions}), position -> `values`[position])")
 
+    def labelled_vectors(self, features: Sequence[str]) -> DataFrame:
+        """The columns y and features for Spark ML, which adds up rows as they lie; so they are placed by id."""
+        rows = self.rows.select("row_id", "y", self.values_of(features).alias("values"))
+        placed = rows.repartition("row_id").sortWithinPartitions("row_id")
+        return placed.select("y", array_to_vector(F.col("values")).alias("features"))
+
 
 def load_examples(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS, saved_table: str | None = None
@@ -125,24 +134,17 @@ class WinModel:
         features = tuple(features or training.features)
         if not training.size:
             return cls(features, None)
-        spark = training.rows.sparkSession
-        enable_checkpoints(spark)
+        enable_checkpoints(training.rows.sparkSession)
         learner = GBTClassifier(
             labelCol="y",
             predictionCol="_predicted_class",
             stepSize=boosting.learning_rate,
             maxDepth=boosting.depth,
             minInstancesPerNode=boosting.least_leaf_rows,
-            maxIter=boosting.sized_for(training.size).trees,
+            maxIter=boosting.trees,
             seed=boosting.seed,
         )
-        # Spark samples and adds up rows as they lie. Placing them by id makes a fit depend on its own rows only.
-        rows = (
-            training.rows.select("row_id", "y", training.values_of(features).alias("values"))
-            .repartition(min(math.ceil(training.size / LEAST_ROWS_PER_TASK), shuffle_partitions(spark)), "row_id")
-            .sortWithinPartitions("row_id")
-        )
-        return cls(features, learner.fit(rows.select("y", array_to_vector(F.col("values")).alias("features"))))
+        return cls(features, learner.fit(training.labelled_vectors(features)))
 
     def predict(self, examples: Examples, name: str = "prediction") -> Examples:
         """The examples with this model's probability in a new column."""
@@ -153,6 +155,13 @@ class WinModel:
         probability = vector_to_array(F.col("probability"))[1].alias(name)
         return replace(examples, rows=scored.select(*examples.rows.columns, probability))
 
+    def staged_losses(self, examples: Examples) -> list[float]:
+        """The examples' log loss after each tree; none without trees or examples."""
+        if self.trees is None or not examples.size:
+            return []
+        # Spark's loss is twice the usual one.
+        return [loss / 2 for loss in self.trees.evaluateEachIteration(examples.labelled_vectors(self.features))]
+
     @cached_property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain from all splits, greatest first and ties by name."""
@@ -189,8 +198,14 @@ class WinModel:
         description = {"features": self.features, "trees": self.trees.uid if self.trees else None}
         filesystem.write_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return filesystem.exists(spark, f"{path}/model.json")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WinModel:
+        if not cls.is_saved(spark, path):
+            raise SourceError(f"No model has been saved at {path}.")
         description = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
         trees = GBTClassificationModel.load(f"{path}/trees") if description["trees"] else None
         if trees and trees.uid != description["trees"]:

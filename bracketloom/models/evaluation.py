@@ -37,7 +37,6 @@ def hold_out(examples: Examples, season: int, boosting: Boosting = STANDARD_BOOS
 
 def backtest(examples: Examples, seasons: Sequence[int], boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
     """Hold out each season in turn, with the same settings. ``predicted_y`` is 1 where team h is favoured."""
-    boosting = boosting.sized_for(examples.before(min(seasons)).size)
     tests = [partial(hold_out, examples, season, boosting) for season in seasons]
     predictions = reduce(DataFrame.unionByName, concurrently(examples.rows.sparkSession, tests))
     return predictions.withColumn("predicted_y", (F.col("prediction") > 0.5).cast("double"))

@@ -3,20 +3,60 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bracketloom.matchups.games import MATCHUP
+from bracketloom.matchups.games import MATCHUP, UNPLAYED, list_matchups
 from bracketloom.matchups.modelling import ModellingTables
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel
-from bracketloom.settings import DEFAULTS, PREDICTION_SEASON, FeatureSettings
+from bracketloom.models.selection import TOP_FEATURE_MODEL, top_feature_refit
+from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, PREDICTION_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.csv_tables import write_csv
 from bracketloom.sources.workspace import materialize, output_folder
 
+SCORED_SEASONS = Seasons(HOLDOUT_SEASON, PREDICTION_SEASON)
 
-def score_matchups(matchups: DataFrame, model_path: str) -> DataFrame:
-    """Apply a saved model to a wide table that has its features."""
-    model = WinModel.load(matchups.sparkSession, model_path)
-    return model.predict(Examples.of(matchups.select(*MATCHUP, *model.features))).rows.select(*MATCHUP, "prediction")
+
+def score_matchups(matchups: DataFrame, model: WinModel, output_dir: str, *keep: str) -> DataFrame:
+    """Apply a model to a wide table, finding its features by name, and save the CSV table ``predictions``."""
+    scored = model.predict(Examples.of(matchups, model.features, keep)).rows
+    predictions = materialize(scored.select(*MATCHUP, *keep, "prediction"), "predictions")
+    write_csv(predictions.select("match_id", "prediction"), f"{output_dir}/predictions")
+    return predictions
+
+
+def score_with_saved_model(
+    spark: SparkSession,
+    model_path: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    seasons: Seasons = SCORED_SEASONS,
+    settings: FeatureSettings = DEFAULTS,
+) -> DataFrame:
+    """Score each matchup that was ``played`` in these seasons or is possible in the last. Nothing is fitted.
+
+    Raises:
+        SourceError: If the model, or a feature that it needs, is missing.
+    """
+    model, archive = WinModel.load(spark, model_path), Archive(spark, data_dir)
+    listed = list_matchups(archive, seasons.last).where(seasons.contain())
+    matchups = listed.groupBy(*MATCHUP).agg(F.bool_or(F.col("y") != UNPLAYED).alias("played"))
+    compared = ModellingTables(archive, settings.reaching(seasons.last), only=seasons).compare(matchups)
+    return score_matchups(compared, model, output_folder(spark, output_dir), "played")
+
+
+def saved_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = DEFAULTS
+) -> DataFrame:
+    """Probabilities for recent and possible games from the 60-feature model that an earlier run saved.
+
+    Only if ``output_dir`` holds no such model does ``top_feature_refit`` run first, to save one there.
+    """
+    output_dir = output_folder(spark, output_dir)
+    model_path = f"{output_dir}/{TOP_FEATURE_MODEL}"
+    if not WinModel.is_saved(spark, model_path):
+        top_feature_refit(spark, data_dir, output_dir, settings=settings)
+    return score_with_saved_model(spark, model_path, data_dir, output_dir, settings=settings)
 
 
 def candidate_predictions(
@@ -34,6 +74,4 @@ def candidate_predictions(
     output_dir = output_folder(spark, output_dir)
     tables = ModellingTables(Archive(spark, data_dir), settings.reaching(season))
     WinModel.fit(Examples.of(tables.played()).before(season).stored(), boosting).save(spark, f"{output_dir}/win_model")
-    predictions = materialize(score_matchups(tables.possible(season), f"{output_dir}/win_model"), "predictions")
-    write_csv(predictions.select("match_id", "prediction"), f"{output_dir}/predictions")
-    return predictions
+    return score_matchups(tables.possible(season), WinModel.load(spark, f"{output_dir}/win_model"), output_dir)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from bracketloom.functions.scoring import log_loss
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
 from bracketloom.models.evaluation import with_log_loss
-from bracketloom.session import MAX_CONCURRENT_JOBS, concurrently, small_table
+from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
 from bracketloom.sources.parquet_tables import save_parquet
 from bracketloom.sources.workspace import output_folder, persisted
@@ -22,33 +21,10 @@ TOP_FEATURES = 60
 # The sweep starts at this position among the ascending importances.
 FIRST_SWEPT_POSITION = 41
 
-# The sweep fits dozens of models, so each takes fewer and longer steps.
-SWEEP_BOOSTING = Boosting(learning_rate=0.3, depth=2)
+# The sweep fits a hundred models or so. Fewer but deeper trees make room for as many features in fewer passes.
+SWEEP_BOOSTING = Boosting(depth=5, trees=6)
 
-
-def _losses_along(
-    thresholds: Sequence[float],
-    importances: Mapping[str, float],
-    training: Examples,
-    holdout: Examples,
-    boosting: Boosting,
-    hard: bool,
-) -> dict[float, float | None]:
-    """The hold-out log loss at each of some ascending thresholds.
-
-    Each threshold takes features away. As long as they are features that the last fit never split
-    on, a new fit would choose the same splits again, so its loss carries over.
-    """
-    prediction = F.bround("prediction") if hard else F.col("prediction")
-    losses, loss, holds_up_to = {}, None, -math.inf
-    for threshold in thresholds:
-        if threshold > holds_up_to:
-            kept = [name for name in training.features if importances[name] >= threshold]
-            model = WinModel.fit(training, boosting, kept)
-            loss = model.predict(holdout).rows.agg(log_loss(prediction)).first()[0]
-            holds_up_to = min((importances[name] for name in kept if model.importances[name]), default=math.inf)
-        losses[threshold] = loss
-    return losses
+TOP_FEATURE_MODEL = "top_feature_model"
 
 
 def sweep_thresholds(
@@ -61,19 +37,20 @@ def sweep_thresholds(
 ) -> DataFrame:
     """For each importance, the log loss in ``season`` of a model fitted on the features that reach it.
 
-    With ``hard``, predictions are rounded to 0 or 1 before they are scored.
+    Each distinct threshold gets a fit. With ``hard``, predictions are rounded to 0 or 1 before they are scored.
     """
     spark = examples.rows.sparkSession
     positions = list(enumerate(sorted(importances.values()), start=1))[first_position - 1 :]
     thresholds = sorted({threshold for _, threshold in positions})
-    run_length = max(1, math.ceil(len(thresholds) / MAX_CONCURRENT_JOBS))
-    runs = [thresholds[start : start + run_length] for start in range(0, len(thresholds), run_length)]
     training, holdout = examples.before(season), examples.during(season)
+    prediction = F.bround("prediction") if hard else F.col("prediction")
+
+    def loss_at(threshold: float) -> float | None:
+        model = WinModel.fit(training, boosting, [name for name in training.features if importances[name] >= threshold])
+        return model.predict(holdout).rows.agg(log_loss(prediction)).first()[0]
+
     with persisted(training.rows), persisted(holdout.rows):
-        found = concurrently(
-            spark, [partial(_losses_along, run, importances, training, holdout, boosting, hard) for run in runs]
-        )
-    losses = {threshold: loss for run in found for threshold, loss in run.items()}
+        losses = dict(zip(thresholds, concurrently(spark, [partial(loss_at, threshold) for threshold in thresholds])))
     rows = [
         (position, threshold, sum(share >= threshold for share in importances.values()), losses[threshold])
         for position, threshold in positions
@@ -129,8 +106,8 @@ def top_feature_refit(
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     training = examples.before(season)
     full = WinModel.fit(training, boosting)
-    refit_on_top_features(full, training, boosting).save(spark, f"{output_dir}/top_feature_model")
-    smaller = WinModel.load(spark, f"{output_dir}/top_feature_model")
+    refit_on_top_features(full, training, boosting).save(spark, f"{output_dir}/{TOP_FEATURE_MODEL}")
+    smaller = WinModel.load(spark, f"{output_dir}/{TOP_FEATURE_MODEL}")
     both = smaller.predict(full.predict(examples.during(season)), "new_prediction").rows
     predictions = save_parquet(both.drop("values"), f"{output_dir}/holdout_predictions")
     return with_log_loss(predictions, "new_prediction", "new_log_loss")
@@ -154,10 +131,15 @@ def importance_threshold_sweep(
     spark: SparkSession,
     data_dir: str,
     season: int = HOLDOUT_SEASON,
-    boosting: Boosting = STANDARD_BOOSTING,
+    boosting: Boosting | None = None,
     settings: FeatureSettings = DEFAULTS,
     saved_table: str | None = None,
 ) -> DataFrame:
-    """The hold-out loss as the weakest features are taken away, to see where pruning starts to hurt."""
+    """The hold-out loss as the weakest features are taken away, to see where pruning starts to hurt.
+
+    ``boosting`` applies to every fit. Without it the standard learner gives the importances, and the refits
+    use ``SWEEP_BOOSTING``.
+    """
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
-    return sweep_thresholds(examples, season, WinModel.fit(examples.before(season), boosting).importances)
+    model = WinModel.fit(examples.before(season), boosting or STANDARD_BOOSTING)
+    return sweep_thresholds(examples, season, model.importances, boosting or SWEEP_BOOSTING)

@@ -37,7 +37,6 @@ def stack(
     The combining model learns from out-of-fold predictions. Folds go by matchup, so a game that
     was reported twice cannot be predicted by a fit that saw its copy.
     """
-    boosting = boosting.sized_for(training.size)
     fold = F.pmod(F.xxhash64("match_id"), F.lit(FOLDS))
     subsets = [training, *[training.where(fold != number) for number in range(FOLDS)]]
     fits = [partial(WinModel.fit, subset, boosting, features) for subset in subsets for features in groups.values()]

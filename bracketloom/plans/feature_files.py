@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bracketloom.features.feature_sets import build_combined_features, build_rank_features, build_stats_features
-from bracketloom.settings import DEFAULTS, FeatureSettings
+from bracketloom.features.feature_sets import (
+    FEATURE_SETS,
+    build_combined_features,
+    build_rank_features,
+    build_stats_features,
+)
+from bracketloom.operators.reshape import column_values
+from bracketloom.session import concurrently
+from bracketloom.settings import DEFAULTS, SHORTLISTED_SYSTEMS, TEAM_SEASON, FeatureSettings
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.parquet_tables import save_by_season
 from bracketloom.sources.workspace import output_folder
 
+# The seasons since 2010, every shortlisted ranking system, and four major conferences.
+RECENT_ERA = DEFAULTS.choosing(2010, 2030, SHORTLISTED_SYSTEMS, ("big_ten", "big_twelve", "acc", "sec"))
+
 
 def save_feature_file(
     features: DataFrame, kind: str, output_dir: str | None = None, run_date: date | None = None
@@ -61,3 +73,21 @@ def combined_feature_set(
     """
     features = build_combined_features(Archive(spark, data_dir), settings)
     return save_by_season(features, f"{output_folder(spark, output_dir)}/combined_features")
+
+
+def configured_feature_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = RECENT_ERA
+) -> DataFrame:
+    """Both dated feature files for chosen seasons, ranking systems and major conferences.
+
+    ``FeatureSettings.choosing`` makes the settings. The result has a row for each value in the files.
+    """
+    tables, output_dir, run_date = Archive(spark, data_dir), output_folder(spark, output_dir), date.today()
+
+    def build(kind: str) -> DataFrame:
+        saved = save_feature_file(FEATURE_SETS[kind](tables, settings), kind, output_dir, run_date)
+        features = [name for name in saved.columns if name not in TEAM_SEASON]
+        return column_values(saved, features, "feature", TEAM_SEASON).select(F.lit(kind).alias("feature_set"), "*")
+
+    stats, ranks = concurrently(spark, [partial(build, kind) for kind in FEATURE_SETS])
+    return stats.unionByName(ranks)

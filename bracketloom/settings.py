@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
@@ -89,6 +89,34 @@ class FeatureSettings:
         both = self.stats_seasons.clamped_to(self.rank_seasons)
         return both.clamped_to(only or both)
 
+    def choosing(
+        self,
+        first_season: int | None = None,
+        last_season: int | None = None,
+        systems: Sequence[str] | None = None,
+        major_conferences: Sequence[str] | None = None,
+    ) -> FeatureSettings:
+        """These settings with a caller's choices for both feature sets; what is left out stays as it is in each.
+
+        Chosen seasons are clamped to those that both sets support.
+        """
+        supported = self.combined_seasons()
+
+        def chosen(own: Seasons) -> Seasons:
+            first = own.first if first_season is None else max(first_season, supported.first)
+            return Seasons(first, own.last if last_season is None else min(last_season, supported.last))
+
+        systems = tuple(dict.fromkeys(systems or self.systems))
+        if len({system.lower() for system in systems}) < len(systems):
+            raise ValueError("Ranking systems that differ only in case would share a column.")
+        return replace(
+            self,
+            stats_seasons=chosen(self.stats_seasons),
+            rank_seasons=chosen(self.rank_seasons),
+            systems=systems,
+            major_conferences=self.major_conferences if major_conferences is None else tuple(major_conferences),
+        )
+
     def reaching(self, season: int) -> FeatureSettings:
         """These settings with both season ranges extended, if need be, to end no earlier than ``season``."""
         return replace(

@@ -50,6 +50,16 @@ SCHEMAS = {
         row_id=BIGINT, season=INT, league_id=BIGINT, conf_abbrev=TEXT, day_num=INT, w_team_id=BIGINT, l_team_id=BIGINT
     ),
     "bracket_entries": _schema(season=INT, league_id=BIGINT, bracket_code=TEXT, team_id=BIGINT),
+    "bracket_slots": _schema(
+        slot_id=BIGINT,
+        season=INT,
+        league_id=BIGINT,
+        round_num=INT,
+        top_code=TEXT,
+        top_slot_id=BIGINT,
+        bottom_code=TEXT,
+        bottom_slot_id=BIGINT,
+    ),
     "team_coaches": _schema(
         row_id=BIGINT, season=INT, team_id=BIGINT, first_day_num=INT, last_day_num=INT, coach_name=TEXT
     ),

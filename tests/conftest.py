@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from bracketloom.session import build_session
 from tests.archives import write_archive
@@ -48,6 +48,19 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written during the test, intermediate ones too."""
+    seen, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer, rows):
+        seen.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from pathlib import Path
 
@@ -13,12 +14,15 @@ from bracketloom.jobs import JOBS
 from bracketloom.matchups.comparison import by_feature
 from bracketloom.matchups.modelling import model_features, modelling_table
 from bracketloom.plans import full_build
-from bracketloom.plans.feature_files import rank_feature_set
+from bracketloom.plans.feature_files import configured_feature_build, rank_feature_set
 from bracketloom.plans.full_build import full_build_run
 from bracketloom.plans.matchup_files import model_input, prediction_input
 from bracketloom.session import shuffle_partitions
+from bracketloom.settings import DEFAULTS, Seasons
 from bracketloom.sources.schemas import BOX_COUNTS
-from tests.comparing import assert_as_defined, assert_same_rows, tuples
+from tests.archives import game, rank, write_archive
+from tests.comparing import assert_as_defined, assert_same_rows, by_key, tuples
+from tests.plan_checks import physical_plan
 
 # One league's sources as a desk would send them, without row ids or league ids; made up for the tests.
 RESULT_HEADER = "Season,DayNum,WTeamID,WScore,LTeamID,LScore,WLoc,NumOT"
@@ -70,6 +74,13 @@ def test_a_build_that_was_stopped_is_completed_by_a_rerun(spark, awkward_dir, tm
     ]
 
 
+def test_the_build_parses_each_source_once(spark, league_dir, written, configure):
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    full_build.build_stage(spark, str(league_dir), stage=1, season=2021, single_league=True)
+    scanned = [name for rows in written for name in re.findall(r"FileScan csv.*stage_1/(\w+)", physical_plan(rows))]
+    assert sorted(scanned) == sorted(ONE_LEAGUE)
+
+
 def test_the_save_switch_turns_the_write_off(spark, awkward_dir, tmp_path):
     assert_as_defined(rank_feature_set(spark, awkward_dir, str(tmp_path), save=False), "rank_feature_set", awkward_dir)
     assert not list(tmp_path.iterdir())
@@ -112,6 +123,43 @@ def test_an_option_that_a_job_does_not_take_is_refused(spark, empty_dir, capsys)
     assert "season_totals takes no season" in capsys.readouterr().err
 
 
+def test_chosen_seasons_systems_and_conferences_apply_throughout(spark, tmp_path):
+    too_early = rank("AP", 3, 99, season=2009)
+    folder = write_archive(
+        tmp_path / "in",
+        tourney_games=[game(1, 2), game(1, 2, season=2009), game(1, 2, season=2023)],
+        regular_games=[game(8, 9, score=(90, 50), season=1999)],
+        conf_games=[game(1, 8, conf_abbrev="sec"), game(2, 9, conf_abbrev="big_east")],
+        team_coaches=[{"team_id": 1, "coach_name": "ada_x", "season": season} for season in (2005, 2020)],
+        rankings=[rank("BPI", 1, 2), rank("AP", 1, 6), rank("ap", 1, 50), rank("AP", 3, 9), too_early],
+    )
+    values = configured_feature_build(spark, folder, str(tmp_path))
+    assert tuples(values.groupBy("feature_set", "season").count()) == [("rank", 2020, 44), ("stats", 2020, 62)]
+    one, two = (by_key(values.where(f"team_id = {n}").drop("feature_set").distinct(), "feature", "value") for n in "12")
+    assert [one[name] for name in ("major_conf", "bpi", "ap", "lrmc", "coach_tot_yrs", "oppg")] == [1, 2, 6, 4, 2, 70]
+    assert (two["major_conf"], two["bpi"], two["year_trend"]) == (0, 9, pytest.approx(math.log(10.001)))
+    assert [len(header_of(path)) for path in sorted(tmp_path.glob("raw_feats_*"))] == [24, 33]
+
+
+def test_a_choice_left_out_keeps_each_feature_sets_default(spark, awkward_dir, tmp_path):
+    assert DEFAULTS.choosing() == DEFAULTS
+    assert DEFAULTS.choosing(first_season=1990).stats_seasons == Seasons(2003, 2022)
+    options = ["--last-season", "2016", "--systems", "BPI", "MOR ", "--output-dir", str(tmp_path)]
+    assert main(["features", awkward_dir, *options]) == 0
+    ranks, stats = (spark.read.csv(str(path), header=True) for path in sorted(tmp_path.glob("raw_feats_*")))
+    assert ranks.columns[3:6] == ["bpi", "mor ", "avg_rank_c"]
+    assert set(tuples(ranks, "season")) == {("2003",), ("2016",)} and min(tuples(stats, "season")) == ("1985",)
+    assert main(["features", awkward_dir, "--systems", "MOR", "mor"]) == 2
+
+
+def test_teams_are_looked_up_from_a_list_or_a_file(spark, tmp_path, capsys):
+    folder = write_archive(tmp_path, teams=[{"team_id": team, "team_name": f"Club{team}"} for team in (1, 2, 3)])
+    (tmp_path / "games.csv").write_text("h_team_id,a_team_id\n1,3\n3,4\n")
+    for options in (["--ids", "3", "1", "3", "4"], ["--ids-from", str(tmp_path / "games.csv")]):
+        assert main(["teams", folder, *options]) == 0
+        assert re.findall(r"Club\d", capsys.readouterr().out) == ["Club1", "Club3"]
+
+
 def test_the_catalog_command(spark, league_dir, capsys):
     assert main(["catalog", str(league_dir / "stage_1")]) == 0
     assert re.search(r"bracket_entries.csv *\|ok *\|3 *\|3", capsys.readouterr().out)

@@ -7,16 +7,20 @@ import pytest
 from bracketloom.definitions import definition
 from bracketloom.matchups.games import involving, labelled_games
 from bracketloom.models.attribution import feature_attribution
-from bracketloom.models.classifier import WinModel, load_examples
+from bracketloom.models.brackets import title_odds
+from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, WinModel, load_examples
 from bracketloom.models.evaluation import season_backtest, win_model_holdout
-from bracketloom.models.forecast import candidate_predictions
+from bracketloom.models.forecast import candidate_predictions, saved_model_scoring
+from bracketloom.models.new_season import new_season_forecast
 from bracketloom.models.selection import (
+    SWEEP_BOOSTING,
     feature_importance,
     importance_threshold_sweep,
     top_feature_cover,
     top_feature_refit,
 )
 from bracketloom.models.stacking import stacked_win_model
+from bracketloom.models.tuning import win_model_tuning
 from bracketloom.plans.matchup_files import model_input
 from tests.comparing import assert_same_rows, by_key, run_sql
 from tests.scores import area_under_roc, loss_of
@@ -57,7 +61,7 @@ def test_the_most_important_feature_predicts_on_its_own(run, importance):
     assert abs(area_under_roc(games["y"], games["value"]) - 0.5) > 0.2
 
 
-def test_refit_on_the_top_features(spark, run, holdout, importance, tmp_path):
+def test_refit_on_the_top_features(spark, large_sample_dir, run, holdout, importance, tmp_path, monkeypatch):
     result = run(top_feature_refit, str(tmp_path))
     games = result.toPandas().set_index("row_id").sort_index()
     assert list(games["prediction"]) == pytest.approx(list(holdout["prediction"]))
@@ -71,6 +75,13 @@ def test_refit_on_the_top_features(spark, run, holdout, importance, tmp_path):
     team = int(games["a_team_id"].iloc[0])
     assert involving(result, team).count() == games[["h_team_id", "a_team_id"]].eq(team).sum().sum()
 
+    monkeypatch.delattr(WinModel, "fit")
+    scored = saved_model_scoring(spark, large_sample_dir, str(tmp_path))
+    as_saved = dict(zip(games["match_id"], games["new_prediction"]))
+    assert by_key(scored.where("season = 2021"), "match_id", "prediction") == as_saved
+    played = labelled_games(spark, large_sample_dir).join(scored.where("played"), "match_id").toPandas()
+    assert len(played) > 300 and area_under_roc(played["y"], played["prediction"]) > 0.75
+
 
 def test_cover_of_the_top_features(run, importance):
     usage = run(top_feature_cover).toPandas()
@@ -120,3 +131,29 @@ def test_forecast(spark, large_sample_dir, tmp_path):
     assert set(by_key(predictions, "match_id", "prediction")) == set(possible)
     played = labelled_games(spark, large_sample_dir).join(written, "match_id").toPandas()
     assert len(played) > 300 and area_under_roc(played["y"], played["prediction"]) > 0.75
+
+
+@pytest.mark.parametrize("boosting", [STANDARD_BOOSTING, SWEEP_BOOSTING])
+def test_the_learners_use_sixty_features_even_on_the_small_sample(spark, sample_dir, boosting):
+    assert feature_importance(spark, sample_dir, boosting=boosting).where("importance > 0").count() >= 60
+
+
+def test_tuning(spark, run, tmp_path):
+    losses = run(win_model_tuning, str(tmp_path))
+    (best,) = losses.where("chosen").collect()
+    assert losses.count() == 30 and best.log_loss < 0.62
+    saved = Boosting.load(spark, str(tmp_path / "tuned_boosting.json"))
+    assert saved == Boosting(depth=best.max_depth, trees=best.n_rounds)
+
+
+def test_title_odds_favour_the_winners(spark, large_sample_dir):
+    odds = title_odds(spark, large_sample_dir).toPandas()
+    assert odds.groupby("slot_id")["win_probability"].sum().to_numpy() == pytest.approx(1, abs=1e-9)
+    title = odds.query("round_num == 6").groupby("team_id")["win_probability"].max()
+    games = labelled_games(spark, large_sample_dir).where("season = 2022").toPandas()
+    assert (games["w_team_id"].map(title).fillna(0) > games["l_team_id"].map(title).fillna(0)).mean() > 0.6
+
+
+def test_the_new_seasons_forecast_follows_the_seeds(spark, large_sample_dir):
+    forecast = new_season_forecast(spark, large_sample_dir).toPandas()
+    assert forecast["match_id"].is_unique and forecast["prediction"].corr(forecast["tourn_seed_diff"]) < -0.4

@@ -10,14 +10,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bracketloom.cli import main
 from bracketloom.matchups.modelling import EXAMPLE_TYPES
-from bracketloom.models import stacking
+from bracketloom.models import selection, stacking
 from bracketloom.models.attribution import attribute, contributions
-from bracketloom.models.classifier import MAX_TREES, Boosting, Examples, WinModel
+from bracketloom.models.classifier import Boosting, Examples, WinModel
 from bracketloom.models.evaluation import hold_out
 from bracketloom.models.points import fit_log_points
 from bracketloom.models.selection import split_usage, sweep_thresholds
+from bracketloom.models.tuning import tune
 from bracketloom.session import small_table
+from bracketloom.settings import Seasons
 from tests.comparing import assert_same_rows, by_key, tuples
 from tests.scores import loss_of
 
@@ -44,9 +47,11 @@ def model(examples) -> WinModel:
     return WinModel.fit(examples.before(2022), QUICK)
 
 
-def test_the_number_of_trees_grows_with_the_training_set():
-    assert [Boosting().sized_for(rows).trees for rows in (50, 10_000, 10**6, 10**9)] == [13, 25, 250, MAX_TREES]
-    assert Boosting(trees=7).sized_for(10**9).trees == 7
+@pytest.mark.parametrize("n_rows", [300, 30_000])
+def test_the_learner_is_the_same_for_few_rows_and_for_many(spark, n_rows):
+    games = spark.range(n_rows).selectExpr("id AS row_id", "double(sin(id) > cos(7 * id)) AS y", "sin(id) AS x")
+    trees, usual = WinModel.fit(Examples.of(games)).trees, Boosting()
+    assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (usual.trees, usual.depth, 0.08)
 
 
 def test_gaps_and_infinities_drop_no_row(spark, examples, model):
@@ -131,8 +136,7 @@ def test_the_combiner_learns_from_every_row_as_predicted_by_fits_that_never_saw_
 
 
 @pytest.mark.parametrize("hard", [False, True])
-def test_the_sweep_equals_a_refit_at_every_threshold(examples, monkeypatch, hard):
-    monkeypatch.setattr("bracketloom.models.selection.MAX_CONCURRENT_JOBS", 1)
+def test_the_sweep_equals_a_refit_at_every_threshold(examples, hard):
     importances = {"constant": 0, "noise": 0.05, "more_noise": 0.05, "strong": 0.2, "gappy": 0.3, "weak": 0.4}
     boosting = Boosting(learning_rate=0.3, depth=1, trees=3)
     expected = []
@@ -144,6 +148,41 @@ def test_the_sweep_equals_a_refit_at_every_threshold(examples, monkeypatch, hard
     assert tuples(sweep_thresholds(examples, 2022, importances, boosting, first_position=1, hard=hard)) == expected
 
 
+def test_the_sweep_fits_once_per_distinct_threshold_with_the_callers_settings(spark, examples, monkeypatch, tmp_path):
+    shares = dict(zip(FEATURES, (0.5, 0.2, 0.2, 0.1, 0.0, 0.0))) | {f"unused{number}": 0.0 for number in range(40)}
+    fits = []
+
+    def recording_fit(training, boosting, features=FEATURES):
+        fits.append((boosting, len(features)))
+        return WinModel(tuple(features), None)
+
+    monkeypatch.setattr(selection, "load_examples", lambda *_: examples)
+    monkeypatch.setattr(WinModel, "fit", recording_fit)
+    monkeypatch.setattr(WinModel, "importances", shares)
+    Boosting(depth=9).save(spark, tuned := str(tmp_path / "tuned.json"))
+    assert main(["run", "importance_threshold_sweep", "archive", "--tuned", tuned, "--trees", "7"]) == 0
+    assert sorted(width for _, width in fits) == [1, 3, 4, 6, 6]
+    assert {boosting for boosting, _ in fits} == {Boosting(depth=9, trees=7)}
+
+
+def test_tuning_scores_each_stage_as_a_fit_of_that_length_would(examples):
+    later_flipped = Examples(examples.rows.withColumn("y", F.expr("if(season > 2021, 1 - y, y)")), examples.features)
+    chosen, table = tune(later_flipped, Seasons(2021, 2021), Boosting(trees=10), depths=(2, 1))
+    rows = table.collect()
+    assert [row[:5] for row in rows] == [(depth, step, step, 150, 150) for depth in (1, 2) for step in range(1, 11)]
+    games = hold_out(examples, 2021, Boosting(depth=2, trees=4)).toPandas()
+    assert rows[13].log_loss == pytest.approx(loss_of(games["y"], games["prediction"]), abs=1e-12)
+    best = min(rows, key=lambda row: row.log_loss)
+    assert [row for row in rows if row.chosen] == [best] and chosen == Boosting(depth=best[0], trees=best.n_rounds)
+
+
+@pytest.mark.parametrize("season", [2020, 2030])
+def test_tuning_without_training_or_validation_rows_chooses_the_smallest_model(examples, season):
+    _, table = tune(examples, Seasons(season, season), QUICK, depths=(2, 1))
+    assert set(tuples(table, "log_loss")) == {(None,)}
+    assert tuples(table.where("chosen"), "max_depth", "step") == [(1, 1)]
+
+
 def test_contributions_are_the_shapley_values_of_the_log_odds(spark, examples, model):
     nodes = {(node.tree, node.node): node for node in model.nodes(spark).collect()}
 
