@@ -91,7 +91,7 @@ class Blocks:
     A block asks each of its questions (how frequent is this word?) once, and the answers are sent back
     to it. So a key has at most one row per block however common it is, and the texts are shuffled
     once however many passes read them. The hash spreads a large source or group of copies, and makes
-    every block the same when a lost task is repeated.
+    every block the same when a lost task is repeated. Only rows equal in both id and text share their lot.
 
     Args:
         block_bytes: The mean size that blocks don't exceed. Texts are never cut.

@@ -49,11 +49,12 @@ def _decoded(text: str) -> str:
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children")
+    __slots__ = ("tag", "attributes", "children", "depth")
 
     def __init__(self, tag: str, attributes: dict[str, str] | None = None):
         self.tag, self.attributes = tag, attributes or {}
         self.children: list[Element | str] = []
+        self.depth = 0
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str | Element]]:
@@ -113,6 +114,7 @@ class Page:
 
     def _push(self, element: Element) -> None:
         self._add(element)
+        element.depth = self._open[-1].depth + 1
         self._open.append(element)
         self._open_tags[element.tag] += 1
 
@@ -155,8 +157,8 @@ class Page:
             self._close(HEADINGS, _SCOPE)
         if tag == "table" and self._open[-1].tag in _BETWEEN_CELLS:
             self._close({"table"}, set())
-        if tag not in RAW_TEXT and tag not in VOID:
-            self._pop_to(MAX_DEPTH)
+        while self._open[-1].depth >= MAX_DEPTH and tag not in RAW_TEXT and tag not in VOID:
+            self._pop_to(len(self._open) - 1)
 
     def _start(self, element: Element, self_closing: bool = False) -> None:
         tag = element.tag

@@ -86,6 +86,10 @@ def test_deep_nesting(opening):
     assert render(f"{opening}w " * 3000)[1].count("w") == 3000
 
 
+def test_nesting_that_misplaced_end_tags_hide():
+    assert render(("<b>" * 60 + "<div>w" + "</b>" * 60) * 60)[1].count("w") == 60
+
+
 def test_an_endless_character_number():
     assert render("&#" + "9" * 5000 + ";")[1] == "\N{REPLACEMENT CHARACTER}"
 
