@@ -1,4 +1,4 @@
-"""Byte-level BPE encoding and decoding, by scanning contiguous arrays of merge ranks.
+"""Byte-level BPE encoding and decoding.
 
 Token ids travel as one binary cell per text, of little-endian unsigned 32-bit integers: the form
 that training loaders read. ``unpack_ids`` makes an array of them.
@@ -6,41 +6,41 @@ that training loaders read. ``unpack_ids`` makes an array of them.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
-import re
 from collections.abc import Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers import Tokenizer
 
 from bracketloom.llm.batches import MEGABYTE, Columns, map_texts
+from bracketloom.llm.merges import TOKEN_ID, MergeTable
 from bracketloom.llm.ragged import Ragged, offsets_of, sums
-from bracketloom.llm.words import SPACE, Words, cut_before_spaces
+from bracketloom.llm.words import SPACE, cut_before, is_space
 
-TOKEN_ID = "<u4"
-
-# Scanning takes time in the square of a word's length, so longer words keep their ranks in a heap.
-LONGEST_SCANNED_WORD = 128
+# How the ByteLevel pre-tokenizer finds words.
+_BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _WHITE_SPACE_ENDINGS = bytes({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 
+# The UTF-8 bytes of visible ASCII and of Latin and Cyrillic letters, on which all versions of Unicode agree.
+_PLAIN_BYTES = [*range(0x21, 0x7F), *range(0x80, 0xC0), *range(0xC3, 0xCA), 0xD0, 0xD1]
+
+_LOWERCASE = {"type": "Lowercase"}
+_KNOWN_NORMALIZERS = ({"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, _LOWERCASE)
+_PROBE_TEXT = "It's One of  the\ttests.\n\n With 12345 odd bits:\r\nété ! "
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def independent_chunks(texts: Ragged) -> Words:
-    """Cut texts where a space follows a visible character. No token reaches over such a place."""
-    return cut_before_spaces(texts, unless_after=_WHITE_SPACE_ENDINGS)
-
-
 def _byte_alphabet() -> dict[int, int]:
     """Code point to byte: in the vocabulary, visible bytes stand for themselves and the others follow U+00FF."""
     visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != SPACE]
@@ -48,151 +48,119 @@ def _byte_alphabet() -> dict[int, int]:
     return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))
 
 
-def _check_plain_byte_level(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    plain = (
-        model["type"] == "BPE"
-        and not spec["normalizer"]
-        and not any(model.get(option) for option in options)
-        and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
-        and splitter.get("use_regex", True)
-        and not any(
-            " " in added["content"] or added["lstrip"] or added["rstrip"] or added["single_word"]
-            for added in spec["added_tokens"]
-        )
-    )
-    if not plain:
-        raise ValueError("Only plain byte-level BPE is supported: no normalizer, word affixes or prefix space.")
+def _word_pattern(spec: dict) -> str:
+    """The regular expression whose matches are the tokenizer's words."""
+    splitter = spec["pre_tokenizer"] or {}
+    match splitter.get("pretokenizers", [splitter]):
+        case [{"type": "ByteLevel", "add_prefix_space": False}]:
+            return _BYTE_LEVEL_WORDS
+        case [{"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True}, {"use_regex": False}]:
+            return pattern
+    raise ValueError("The tokenizer is not supported: its words must be the bytes of a pattern's matches.")
+
+
+def _normalizers(spec: dict) -> list[dict]:
+    normalizer = spec["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
+def _check_supported(spec: dict) -> None:
+    model, special = spec["model"], spec["added_tokens"]
+    if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
+        raise ValueError("The tokenizer is not supported: its model must be plain BPE.")
+    if any(step not in _KNOWN_NORMALIZERS for step in _normalizers(spec)):
+        raise ValueError("The tokenizer is not supported: it may only compose, lower the case and collapse spaces.")
+    options = ("lstrip", "rstrip", "single_word", *(["normalized"] if spec["normalizer"] else []))
+    if any(regex.search(r"\s", token["content"]) or any(map(token.get, options)) for token in special):
+        raise ValueError("The tokenizer is not supported: its added tokens must be matched just as they are written.")
 
 
 class BytePairCodec:
-    """The merges and vocabulary of a ``tokenizers`` JSON file. Only the submitting machine needs the file."""
+    """A byte-level BPE tokenizer from a ``tokenizers`` JSON file, which only the submitting machine needs.
+
+    Raises:
+        ValueError: If the file asks for anything that would give other ids than the library's.
+    """
 
     def __init__(self, path: str):
-        spec = json.loads(Path(path).read_text(encoding="utf-8"))
-        _check_plain_byte_level(spec)
-        ids = spec["model"]["vocab"]
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
-        self._alphabet = _byte_alphabet()
-        self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}
-        spelled = {token_id: self._to_bytes(token) for token, token_id in ids.items() if token not in self._special}
-        spelled |= {token_id: token.encode() for token, token_id in self._special.items()}
-        self._size = max(spelled) + 1
-        self._spellings = Ragged.of_bytes([spelled.get(token_id) for token_id in range(self._size + 1)])
-        self._byte_ids = np.array([ids[chr(code)] for code in sorted(self._alphabet, key=self._alphabet.get)], np.int32)
-        self._pairs = pd.Index([ids[left] * self._size + ids[right] for left, right in merges])
-        self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
+        content = Path(path).read_text(encoding="utf-8")
+        spec, library = json.loads(content), Tokenizer.from_str(content)
+        _check_supported(spec)
+        self._words, self._lowers = regex.compile(_word_pattern(spec)), _LOWERCASE in _normalizers(spec)
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        longest_first = sorted(self._special, key=len, reverse=True)
+        self._special_tokens = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._is_plain = np.isin(np.arange(256), _PLAIN_BYTES)
+        self._is_plain[[token.encode()[0] for token in self._special]] = False
+
+        model, self._alphabet = spec["model"], _byte_alphabet()
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self._merges = MergeTable(ids, [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]])
+        symbols = [chr(code) for code in sorted(self._alphabet, key=self._alphabet.get)]
+        self._byte_ids, self._last_byte_ids = np.array([[ids[one + end] for one in symbols] for end in ("", word_end)])
+        spelled = {token_id: self._spelling(token, word_end) for token, token_id in (ids | self._special).items()}
+        self._spellings = Ragged.of_bytes([spelled.get(token_id) for token_id in range(max(spelled) + 2)])
+
+        library.no_padding()
+        library.no_truncation()
+        expected = library.encode(_PROBE_TEXT, add_special_tokens=False).ids
+        if self.encode(Ragged.of_bytes([_PROBE_TEXT])).values.tolist() != expected:
+            raise ValueError("The tokenizer is not supported: its words must end where white space begins.")
 
     def encode(self, texts: Ragged) -> Ragged:
-        """The ids of each text. Each distinct chunk of the batch is encoded once."""
-        chunks = independent_chunks(texts)
+        """The ids of each text. Texts are cut where white space begins, and each distinct chunk is encoded once."""
+        chunks = cut_before(texts, is_space(texts.values), unless_after=_WHITE_SPACE_ENDINGS)
         encoded = [self._encode_chunks(part) for part in chunks.distinct.portions(MEGABYTE // 4)]
         return chunks.spelled_with(Ragged.stack(encoded, TOKEN_ID))
 
     def decode(self, ids: Ragged) -> list[str]:
-        """The text of each row of ids. Unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
-        return self._spellings.take(np.minimum(ids.values, self._size)).joined(ids.offsets).to_strings()
+        """The text of each row of ids. Unknown ids are skipped, broken UTF-8 is U+FFFD, and a word's end a space."""
+        known = np.minimum(ids.values, len(self._spellings) - 1)
+        return self._spellings.take(known).joined(ids.offsets).to_strings()
 
-    def _to_bytes(self, token: str) -> bytes:
-        return token.translate(self._alphabet).encode("latin-1")
+    def _spelling(self, token: str, word_end: str = "") -> bytes:
+        if token in self._special:
+            return token.encode()
+        stem = token.removesuffix(word_end)
+        return stem.translate(self._alphabet).encode("latin-1") + b" " * (stem != token)
 
     def _encode_chunks(self, chunks: Ragged) -> Ragged:
-        letter = (chunks.values | 32) - np.uint8(ord("a")) < 26
-        leading_space = (chunks.values == SPACE) & (chunks.positions() == 0)
-        is_one_word = sums(~(letter | leading_space), chunks.offsets) == 0
-        whole, mixed = np.flatnonzero(is_one_word), np.flatnonzero(~is_one_word)
-        words, word_offsets = self._split(chunks.take(mixed))
-        parts = [self._merge(self._as_parts(chunks.take(whole))), self._merge(words).joined(word_offsets)]
-        return Ragged.stack(parts, TOKEN_ID).take(np.argsort(np.concatenate([whole, mixed])))
-
-    def _as_parts(self, words: Ragged) -> Ragged:
-        return Ragged(self._byte_ids[words.values], words.offsets)
-
-    def _split(self, chunks: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The chunks' words as unmerged parts, a special token being one part, and each chunk's first word."""
-        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        special = re.compile(f"({'|'.join(map(re.escape, sorted(self._special, key=len, reverse=True))) or '(?!)'})")
-        words, offsets, special_ids = [], [0], {}
+        unusual = ~self._is_plain[chunks.values]
+        unusual[chunks.offsets[:-1]] &= chunks.values[chunks.offsets[:-1]] != SPACE
+        is_plain = sums(unusual, chunks.offsets) == 0
+        rows = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        split = self._split_plain(chunks.take(rows[0])), self._split_any(chunks.take(rows[1]))
+        encoded = [self._merges.apply(words).joined(first_words) for words, first_words in split]
+        return Ragged.stack(encoded, TOKEN_ID).take(np.argsort(np.concatenate(rows)))
+
+    def _unmerged(self, words: Sequence[str | bytes]) -> Ragged:
+        content = Ragged.of_bytes(words)
+        ids, last = self._byte_ids[content.values].astype(np.int32), content.offsets[1:] - 1
+        ids[last] = self._last_byte_ids[content.values[last]]
+        return Ragged(ids, content.offsets)
+
+    def _split_plain(self, chunks: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The chunks' words with an id per byte, and each chunk's first word."""
+        strings = chunks.to_strings()
+        found = list(map(self._words.findall, map(str.lower, strings) if self._lowers else strings))
+        return self._unmerged(list(chain.from_iterable(found))), offsets_of(list(map(len, found)))
+
+    def _split_any(self, chunks: Ragged) -> tuple[Ragged, np.ndarray]:
+        """The same by the file's own normalizer and splitter, with one id for a special token."""
+        words, first_words, special_ids = [], [0], {}
         for chunk in chunks.to_strings():
-            for stretch in special.split(chunk):
+            for stretch in self._special_tokens.split(chunk):
                 if stretch in self._special:
                     special_ids[len(words)] = self._special[stretch]
-                    words.append(" ")
+                    words.append(b" ")
                 else:
-                    words += [stretch[start:end] for _, (start, end) in split(stretch)]
-            offsets.append(len(words))
-        parts = self._as_parts(Ragged.of_bytes(words))
-        parts.values[parts.offsets[list(special_ids)]] = list(special_ids.values())
-        return parts, np.array(offsets)
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair's merge; the largest 32-bit value where there is none."""
-        keys = left.astype(np.int64) * self._size + right
-        return self._pairs.get_indexer(keys.ravel()).astype(np.uint32).reshape(keys.shape)
-
-    def _merge(self, words: Ragged) -> Ragged:
-        """Apply the merges to each word."""
-        merged, lengths = np.full(len(words.values), -1, np.int32), words.lengths
-        for start, parts in self._scan_short_words(words):
-            merged[start[:, None] + np.arange(parts.shape[1])] = parts
-        for row in np.flatnonzero(lengths > LONGEST_SCANNED_WORD):
-            merged[words.offsets[row] : words.offsets[row + 1]] = self._merge_long_word(words[row])
-        return Ragged(merged[merged >= 0].astype(TOKEN_ID), offsets_of(sums(merged >= 0, words.offsets)))
-
-    def _scan_short_words(self, words: Ragged) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Merge all words in step, and return groups of finished words: their offsets and their parts.
-
-        The words that now have ``width`` parts are the rows of two arrays: the parts, and the rank of
-        the boundary after each. A step scans every row for its lowest rank, deletes that boundary and
-        looks up the two ranks beside it. The rows, one narrower, then join the words of that length.
-        """
-        lengths, finished = words.lengths, []
-        widest = min(int(lengths.max(initial=0)), LONGEST_SCANNED_WORD)
-        starts, parts, ranks = np.zeros(0, np.int64), np.zeros((0, widest), np.int32), np.zeros((0, widest), np.uint32)
-        no_merge = np.iinfo(np.uint32).max
-        for width in range(widest, 0, -1):
-            joining = words.offsets[:-1][lengths == width]
-            fresh = words.values[joining[:, None] + np.arange(width)]
-            fresh_ranks = np.full(fresh.shape, no_merge, np.uint32)
-            fresh_ranks[:, :-1] = self._ranks(fresh[:, :-1], fresh[:, 1:])
-            starts, parts, ranks = map(np.concatenate, ((starts, joining), (parts, fresh), (ranks, fresh_ranks)))
-
-            at = ranks.argmin(axis=1)
-            lowest = ranks[np.arange(len(at)), at]
-            merging = lowest != no_merge
-            finished.append((starts[~merging], parts[~merging]))
-            stays = merging[:, None] & (np.arange(width) != at[:, None])
-            starts, at, rows = starts[merging], at[merging], np.arange(merging.sum())
-            parts, ranks = parts[stays].reshape(len(rows), width - 1), ranks[stays].reshape(len(rows), width - 1)
-            parts[rows, at] = self._merged[lowest[merging]]
-            for boundary in (at - 1, at):
-                row = np.flatnonzero((boundary >= 0) & (boundary < width - 2))
-                ranks[row, boundary[row]] = self._ranks(parts[row, boundary[row]], parts[row, boundary[row] + 1])
-        return finished
-
-    def _merge_long_word(self, word: np.ndarray) -> list[int]:
-        """The same merges in the same order, with -1 in the place of each absorbed part."""
-        parts, end, no_merge = word.tolist(), len(word), len(self._merged)
-        ranks = [*self._ranks(word[:-1], word[1:]).tolist(), no_merge]
-        before, after = list(range(-1, end)), list(range(1, end + 1))
-        heap = sorted((rank, at) for at, rank in enumerate(ranks) if rank < no_merge)
-        while heap:
-            rank, at = heapq.heappop(heap)
-            if ranks[at] != rank:
-                continue
-            absorbed = after[at]
-            parts[at], parts[absorbed] = int(self._merged[rank]), -1
-            ranks[at] = ranks[absorbed] = no_merge
-            after[at] = after[absorbed]
-            before[after[at]] = at
-            for left in (before[at], at):
-                if left >= 0 and after[left] < end:
-                    pair = parts[left] * self._size + parts[after[left]]
-                    ranks[left] = self._pairs.get_loc(pair) if pair in self._pairs else no_merge
-                    if ranks[left] < no_merge:
-                        heapq.heappush(heap, (ranks[left], left))
-        return parts
+                    normal = self._normalizer.normalize_str(stretch) if self._normalizer else stretch
+                    words += [self._spelling(word) for word, _ in self._splitter.pre_tokenize_str(normal)]
+            first_words.append(len(words))
+        ids = self._unmerged(words)
+        ids.values[ids.offsets[list(special_ids)]] = list(special_ids.values())
+        return ids, np.array(first_words)
 
 
 def encode_texts(docs: DataFrame, codec: BytePairCodec, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -200,7 +168,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, carry: Sequence[str] = (
 
     The ids are those of the ``tokenizers`` library: the lowest rank merges first, the leftmost among
     equals, and a special token written in the text becomes its id. A null or empty text has no ids.
-    Rows are encoded one by one, so repeated rows and null ids each get their result.
+    Repeated rows and null ids each get their result, and no rows give none.
     """
 
     def encode(texts: Ragged) -> Columns:

@@ -6,22 +6,18 @@ import heapq
 import itertools
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from bracketloom.llm.batches import MEGABYTE, Block, Blocks, Columns
-from bracketloom.llm.bpe import TOKEN_ID, independent_chunks
+from bracketloom.llm.bpe import BytePairCodec
 from bracketloom.llm.ragged import Ragged, offsets_of
 
 CONTEXT_SIZES = (512, 1024, 2048, 4096)
 
-_PROBE_TEXT = "It's one of  the\ttests,\n with 12 odd bits: été !"
-
 
 class Piece(NamedTuple):
     """``length`` ids of the pool's document number ``document``, from ``start`` on."""
@@ -117,29 +113,9 @@ def plan_pool(lengths: Sequence[int], sizes: Sequence[int], step_tokens: int) ->
     return np.array(sorted(rows), np.int64).reshape(-1, 7)
 
 
-def _tokenize(tokenizer: Tokenizer, texts: Ragged) -> Ragged:
-    """The texts' ids. The tokenizer sees each distinct word of the batch once."""
-    chunks, encoded = independent_chunks(texts), []
-    for part in chunks.distinct.portions(8192):
-        found = tokenizer.encode(part.to_strings(), is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
-        encoded.append(Ragged(np.array(found.ids, TOKEN_ID), offsets_of(lengths)))
-    return chunks.spelled_with(Ragged.stack(encoded, TOKEN_ID))
-
-
-def _load_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    word_by_word = _tokenize(tokenizer, Ragged.of_bytes([_PROBE_TEXT])).values.tolist()
-    if word_by_word != tokenizer.encode(_PROBE_TEXT, add_special_tokens=False).ids:
-        raise ValueError(f"The tokens of {path} reach across words, so texts cannot be encoded word by word.")
-    return tokenizer
-
-
 def pack_documents(
     docs: DataFrame,
-    tokenizer_path: str,
+    codec: BytePairCodec,
     end_id: int,
     context_sizes: Sequence[int] = CONTEXT_SIZES,
     step_tokens: int = 32_768,
@@ -163,10 +139,9 @@ def pack_documents(
     sizes = sorted(set(context_sizes))
     if not sizes or sizes[0] < 1:
         raise ValueError("Give at least one context size, and only positive ones.")
-    tokenizer = _load_tokenizer(tokenizer_path)
 
     def pack(pool: Block) -> Columns:
-        tokens = _tokenize(tokenizer, pool.texts)
+        tokens = codec.encode(pool.texts)
         ids, doc_tokens = np.insert(tokens.values, tokens.offsets[1:], end_id), tokens.lengths + 1
         document, start, length, sequence, offset, size, step = plan_pool(doc_tokens.tolist(), sizes, step_tokens).T
         return {

@@ -39,8 +39,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 512 to 4096 tokens, with a checksum of its ids."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    codec = BytePairCodec(tokenizer_file(PACKING_TOKENIZER))
+    pieces = pack_documents(read_corpus_table(spark, data_dir, "documents"), codec, END_OF_DOCUMENT)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

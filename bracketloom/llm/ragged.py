@@ -80,7 +80,10 @@ class Ragged:
 
     def to_strings(self) -> list[str]:
         """Each row read as UTF-8, with U+FFFD for what isn't."""
-        return [row.decode(errors="replace") for row in self.to_binary().to_numpy(zero_copy_only=False)]
+        try:
+            return self.to_binary().cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        except pa.ArrowInvalid:
+            return [row.tobytes().decode(errors="replace") for row in self]
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bracketloom.llm.batches import MEGABYTE, Columns, map_texts
 from bracketloom.llm.pieces import WORD_MARK, PieceVocabulary
 from bracketloom.llm.ragged import Ragged, offsets_of
-from bracketloom.llm.words import SPACE, Words, cut_before_spaces
+from bracketloom.llm.words import SPACE, Words, cut_before
 
 _TRIE_BYTES = MEGABYTE // 2
 
@@ -61,7 +61,7 @@ def _pre_tokens(texts: Ragged) -> Words:
     texts = Ragged.from_binary(pc.replace_substring(texts.to_binary(), WORD_MARK, " "))
     filled = texts.lengths > 0
     spaced = np.insert(texts.values, texts.offsets[:-1][filled], SPACE)
-    return cut_before_spaces(Ragged(spaced, offsets_of(texts.lengths + filled)))
+    return cut_before(Ragged(spaced, offsets_of(texts.lengths + filled)), spaced == SPACE, unless_after=b" ")
 
 
 def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

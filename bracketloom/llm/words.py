@@ -81,12 +81,11 @@ def split_words(texts: Ragged, inside: np.ndarray | None = None) -> Words:
     return _coded(Ragged(texts.values[inside], offsets_of(ends - starts)), starts, texts)
 
 
-def cut_before_spaces(texts: Ragged, unless_after: bytes = b" ") -> Words:
-    """Cut texts, losing no byte, before each space that doesn't follow one of the bytes ``unless_after``."""
-    content = texts.values
-    cut = np.append(content == SPACE, True)
-    spaces = np.flatnonzero(cut[1:-1]) + 1
-    cut[spaces[np.isin(content[spaces - 1], np.frombuffer(unless_after, np.uint8))]] = False
+def cut_before(texts: Ragged, marked: np.ndarray, unless_after: bytes) -> Words:
+    """Cut texts, losing no byte, before each marked byte that doesn't follow one of ``unless_after``."""
+    content, cut = texts.values, np.append(marked, True)
+    places = np.flatnonzero(marked[1:]) + 1
+    cut[places[np.isin(np.arange(256), list(unless_after))[content[places - 1]]]] = False
     cut[texts.offsets] = True
     offsets = np.flatnonzero(cut)
     return _coded(Ragged(content, offsets), offsets, texts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import Blocks, map_texts
 from bracketloom.llm.ragged import Ragged, offsets_of, portions
-from bracketloom.llm.words import cut_before_spaces, lower_ascii, ngram_hashes, split_words
+from bracketloom.llm.words import SPACE, cut_before, lower_ascii, ngram_hashes, split_words
 from tests.llm.corpora import corpus
 
 TEXTS = st.lists(st.text("aAZé \t\n\x0b\x08\x0e", max_size=12).map(str.encode), max_size=6)
@@ -22,8 +22,10 @@ def spelled(words) -> list[list[bytes]]:
 @settings(deadline=None)
 @given(TEXTS)
 def test_words_are_those_of_each_text_alone(texts):
-    assert spelled(split_words(lower_ascii(Ragged.of_bytes(texts)))) == [text.lower().split() for text in texts]
-    assert spelled(cut_before_spaces(Ragged.of_bytes(texts))) == [re.findall(rb" *[^ ]+| +", text) for text in texts]
+    batch = Ragged.of_bytes(texts)
+    assert spelled(split_words(lower_ascii(batch))) == [text.lower().split() for text in texts]
+    chunks = cut_before(batch, batch.values == SPACE, unless_after=b" ")
+    assert spelled(chunks) == [re.findall(rb" *[^ ]+| +", text) for text in texts]
 
 
 @settings(deadline=None)

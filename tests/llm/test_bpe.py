@@ -9,15 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.normalizers import NFKC
+from tokenizers.pre_tokenizers import Whitespace
 
-from bracketloom.llm.bpe import (
-    LONGEST_SCANNED_WORD,
-    BytePairCodec,
-    decode_ids,
-    encode_texts,
-    tokenizer_file,
-    unpack_ids,
-)
+from bracketloom.llm.bpe import BytePairCodec, decode_ids, encode_texts, tokenizer_file, unpack_ids
+from bracketloom.llm.merges import LONGEST_SCANNED_WORD
 from bracketloom.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, byte_pair_round_trip
 from bracketloom.llm.ragged import Ragged
 from bracketloom.session import small_table
@@ -25,6 +22,8 @@ from tests.llm.corpora import awkward_rows, corpus, same_rows
 
 CODEC = BytePairCodec(tokenizer_file(BYTE_TOKENIZER))
 LIBRARY = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+WORD_CODEC = BytePairCodec(tokenizer_file(PACKING_TOKENIZER))
+WORD_LIBRARY = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
 TRICKY = [" ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\x1c", "'s", "'", "the", "A", "é", "1", "!", "<|endoftext|>"]
 
 
@@ -36,6 +35,8 @@ def assert_encoded_alike(texts):
     encoded = CODEC.encode(Ragged.of_bytes(texts))
     assert [ids.tolist() for ids in encoded] == list(map(library_ids, texts))
     assert CODEC.decode(encoded) == texts
+    by_words = [encoding.ids for encoding in WORD_LIBRARY.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in WORD_CODEC.encode(Ragged.of_bytes(texts))] == by_words
 
 
 @settings(deadline=None, max_examples=300)
@@ -44,6 +45,11 @@ def test_any_text_is_encoded_as_by_the_library(texts):
     assert_encoded_alike(texts)
 
 
+def test_characters_of_many_scripts_beside_letters_digits_and_spaces():
+    characters = map(chr, [*range(0x3100), *range(0xE000, 0x30000, 97)])
+    assert_encoded_alike([f"a{one}B 1{one}2 {one}{one} !{one}'s{one} \n{one}" for one in characters])
+
+
 def test_words_on_both_sides_of_the_scanned_length():
     rng = random.Random(0)
     lengths = [LONGEST_SCANNED_WORD - 1, LONGEST_SCANNED_WORD, LONGEST_SCANNED_WORD + 1, 20_000]
@@ -73,9 +79,16 @@ def test_empty_table(spark):
     assert decode_ids(encode_texts(corpus(spark, []), CODEC), CODEC).collect() == []
 
 
-def test_other_kinds_of_tokenizer_are_refused():
-    with pytest.raises(ValueError, match="byte-level"):
-        BytePairCodec(tokenizer_file(PACKING_TOKENIZER))
+@pytest.mark.parametrize(
+    ("part", "other"),
+    [("normalizer", NFKC()), ("pre_tokenizer", Whitespace()), ("model", WordLevel({"a": 0}, unk_token="a"))],
+)
+def test_other_kinds_of_tokenizer_are_refused(tmp_path, part, other):
+    changed = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+    setattr(changed, part, other)
+    changed.save(path := str(tmp_path / "changed.json"))
+    with pytest.raises(ValueError, match="not supported"):
+        BytePairCodec(path)
 
 
 def test_report_on_the_sample(spark, sample_dir, sample_documents):

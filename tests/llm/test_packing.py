@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from bracketloom.llm.bpe import tokenizer_file
+from bracketloom.llm.bpe import BytePairCodec, tokenizer_file
 from bracketloom.llm.packing import CONTEXT_SIZES, assemble_sequences, pack_documents, plan_pool
 from bracketloom.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, packed_pieces
 from tests.llm.corpora import ODD_TEXTS, awkward_rows, corpus, prose, same_rows
 
 TOKENIZER = tokenizer_file(PACKING_TOKENIZER)
+CODEC = BytePairCodec(TOKENIZER)
 
 
 def ids_of(texts, path=TOKENIZER):
@@ -67,14 +68,15 @@ def test_steps_cost_about_the_same_and_few_documents_are_cut():
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, BYTE_TOKENIZER])
 def test_odd_texts_get_the_ids_of_the_library(spark, name):
-    pieces = pack_documents(corpus(spark, enumerate(ODD_TEXTS)), tokenizer_file(name), 2, (4, 8)).toPandas()
+    codec = BytePairCodec(tokenizer_file(name))
+    pieces = pack_documents(corpus(spark, enumerate(ODD_TEXTS)), codec, 2, (4, 8)).toPandas()
     joined = pieces.sort_values("start").groupby("doc_id")["ids"].agg(b"".join)
     assert joined.tolist() == [ids.tobytes() for ids in ids_of(ODD_TEXTS, tokenizer_file(name))]
 
 
 def test_awkward_rows_lose_no_id_on_the_way_into_sequences(spark):
     rows = awkward_rows()
-    sequences = assemble_sequences(pack_documents(corpus(spark, rows), TOKENIZER, 2), pad_id=70_000).collect()
+    sequences = assemble_sequences(pack_documents(corpus(spark, rows), CODEC, 2), pad_id=70_000).collect()
     assert all(len(row.ids) == 4 * row.context_size for row in sequences)
     placed = np.concatenate([np.frombuffer(row.ids, "<u4") for row in sequences])
     expected = np.concatenate(ids_of([text for _, text in rows]))
@@ -84,12 +86,12 @@ def test_awkward_rows_lose_no_id_on_the_way_into_sequences(spark):
 
 def test_pools_do_not_depend_on_the_order_of_the_input(spark):
     rows = list(enumerate(prose(random.Random(seed % 50), 40) for seed in range(200)))
-    one, other = (pack_documents(corpus(spark, order), TOKENIZER, 2, pool_bytes=8000) for order in (rows, rows[::-1]))
+    one, other = (pack_documents(corpus(spark, order), CODEC, 2, pool_bytes=8000) for order in (rows, rows[::-1]))
     same_rows(one.collect(), other.collect())
 
 
 def test_empty_table(spark):
-    assert pack_documents(corpus(spark, []), TOKENIZER, 2).collect() == []
+    assert pack_documents(corpus(spark, []), CODEC, 2).collect() == []
 
 
 def test_report_on_the_sample(spark, sample_dir, sample_documents):
