@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bracketloom.llm.bpe import tokenizer_file
+from bracketloom.llm.bpe import BytePairCodec, tokenizer_file
 from bracketloom.llm.near_duplicates import drop_near_duplicates
 from bracketloom.llm.packing import pack_documents
 from bracketloom.llm.quality import score_quality, train_quality_model
@@ -54,7 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, with their token ids and their places in sequences of up to 4096 tokens."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    pieces = pack_documents(docs, BytePairCodec(tokenizer_file(PACKING_TOKENIZER)), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
