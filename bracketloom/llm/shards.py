@@ -5,8 +5,8 @@ substrings, so equal windows have equal anchors while neighbouring windows mostl
 
 1. A census counts each anchor and finds the first document that has it, its owner. Windows whose
    anchor occurs once are unique, and go no further. That is most of a corpus.
-2. The windows of a crowded anchor get a second census, by their own hashes. This separates the many
-   different surroundings of a common line.
+2. The windows of a crowded anchor are counted again by a longer one, which separates the many different
+   surroundings of a common line. Where that is crowded too, they are counted one by one.
 3. Consecutive windows with one owner travel as one fragment to the owner's shard, so a copied document
    moves once and in one piece. A window that is crowded itself is dealt over several shards, each of
    which also gets its first occurrence.
@@ -15,6 +15,7 @@ substrings, so equal windows have equal anchors while neighbouring windows mostl
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import Block, Blocks, Columns
-from bracketloom.llm.ragged import Ragged, ranges, run_offsets
+from bracketloom.llm.ragged import Ragged, offsets_of, ranges, run_offsets, sums
 from bracketloom.llm.suffix_array import window_hashes
 from bracketloom.llm.words import mix
 
 _WINDOWS_AT_ONCE = 1 << 15
 _CENSUS = "key long, block int, n int, owner long, offset int"
-_FRAGMENTS = "route long, home int, row int, doc_id long, start int, content binary"
+_FRAGMENTS = "route long, copies int, home int, row int, doc_id long, start int, content binary"
 
 
 class Runs(NamedTuple):
@@ -43,10 +44,14 @@ class Runs(NamedTuple):
     def where(self, chosen: np.ndarray) -> Runs:
         return Runs(*(column[chosen] for column in self))
 
-    def answered(self, answers: pd.DataFrame) -> tuple[Runs, pd.DataFrame]:
-        """The runs whose keys a census found repeated, and its row for each."""
-        found = pd.Index(answers["key"]).get_indexer(self.keys)
-        return self.where(found >= 0), answers.iloc[found[found >= 0]]
+    def windows_skipped(self) -> np.ndarray:
+        """A figure that is the same for runs that follow each other without a gap."""
+        return self.starts + self.counts - np.cumsum(self.counts)
+
+    def among(self, keys: pd.Index) -> tuple[Runs, np.ndarray]:
+        """The runs that have one of these keys, and the number of each one's key."""
+        found = keys.get_indexer(self.keys)
+        return self.where(found >= 0), found[found >= 0]
 
 
 def _rows_at(texts: Ragged, positions: np.ndarray) -> np.ndarray:
@@ -87,14 +92,21 @@ class Sharding:
 
     def fragments(self, blocks: Blocks) -> DataFrame:
         """Each fragment's content, its document (home block, row there, doc_id), its start, and its shard's hash."""
-        anchors = _census(blocks.map(self._tally_anchors, _CENSUS))
-        windows = _census(blocks.map_with(anchors, self._tally_crowded_windows, _CENSUS))
-        answers = anchors.withColumn("of_anchor", F.lit(True)).union(windows.withColumn("of_anchor", F.lit(False)))
-        return blocks.map_with(answers, self._cut_fragments, _FRAGMENTS)
-
-    def anchors(self, texts: Ragged) -> Runs:
-        """The runs of windows that share an anchor. No run holds the same window twice."""
-        gram = max(1, self.width * 8 // 25)
+        census, crowded, settled = _census(blocks.map(self._tally, _CENSUS)), F.col("n") > self.crowd, []
+        for level in range(1, len(self._grams)):
+            settled.append(census.where(~crowded))
+            census = _census(blocks.map_with(census.where(crowded), partial(self._tally, level=level), _CENSUS))
+        cut = blocks.map_with(reduce(DataFrame.union, settled, census), self._cut_fragments, _FRAGMENTS)
+        routes = F.sequence("route", F.col("route") + F.col("copies") - 1)
+        return cut.withColumn("route", F.explode(routes)).drop("copies")
+
+    @property
+    def _grams(self) -> list[int]:
+        """The length of an anchor at each level. The last is the whole window."""
+        return sorted({max(1, self.width * percent // 100) for percent in (32, 88, 100)})
+
+    def _anchors(self, texts: Ragged, gram: int) -> Runs:
+        """The runs of windows that share an anchor of ``gram`` bytes. No run holds the same window twice."""
         choices = self.width - gram + 1
         window_ends = np.maximum(texts.offsets[1:] - self.width + 1, texts.offsets[:-1])
         begins = np.zeros(len(texts.values) + 1, bool)
@@ -111,69 +123,77 @@ class Sharding:
             fresh[1:] |= lowest[1:] != lowest[:-1]
             keys.append(lowest[fresh])
         starts = np.flatnonzero(begins[:total])
-        runs = Runs(starts, np.diff(starts, append=total), np.concatenate(keys).view(np.int64))
+        runs = Runs(starts, np.diff(starts, append=total), np.concatenate(keys).view(np.int64) ^ gram)
         return runs.where(starts < window_ends[_rows_at(texts, starts)])
 
-    def _single_windows(self, texts: Ragged, runs: Runs) -> Runs:
-        """Each window of these runs as a run of its own, keyed by the hash of all its bytes."""
-        starts = ranges(runs.starts, runs.counts)
-        keys = window_hashes(texts.values, self.width)[starts] if len(starts) else starts
-        return Runs(starts, np.ones_like(starts), keys.view(np.int64))
-
-    @staticmethod
-    def _tally(block: Block, runs: Runs) -> Columns:
+    def _anchors_within(self, texts: Ragged, runs: Runs, gram: int) -> Runs:
+        """The windows of some runs, as runs of another anchor."""
+        joined = run_offsets(runs.windows_skipped())
+        starts, lengths = runs.starts[joined[:-1]], sums(runs.counts, joined) + self.width - 1
+        stretches = Ragged(texts.values[ranges(starts, lengths)], offsets_of(lengths))
+        found = self._anchors(stretches, gram)
+        moved_by = starts - stretches.offsets[:-1]
+        return found._replace(starts=found.starts + moved_by[_rows_at(stretches, found.starts)])
+
+    def _tally(self, block: Block, crowded_keys: pa.Table | None = None, level: int = 0) -> Columns:
+        """A block's row for each anchor of one level: its occurrences and its first place.
+
+        The keys that were crowded on the way there are entered as crowded again, so that the next level
+        needs the answers of this census only.
+        """
+        crowded = pd.Index(np.array(crowded_keys["key"] if level else [], np.int64))
+        texts = Ragged.of_bytes([]) if level and crowded.empty else block.texts
+        runs = self._anchors(texts, self._grams[0])
+        for gram in self._grams[1 : level + 1]:
+            runs = self._anchors_within(texts, runs.among(crowded)[0], gram)
         keys, first, counts = np.unique(runs.keys, return_index=True, return_counts=True)
         by_position = np.argsort(first)
-        starts = runs.starts[first[by_position]]
-        rows = _rows_at(block.texts, starts)
+        starts = np.pad(runs.starts[first[by_position]], (0, len(crowded)))
+        rows = _rows_at(texts, starts)
         return {
-            "key": keys[by_position],
-            "block": np.full(len(keys), block.number),
-            "n": counts[by_position],
+            "key": np.append(keys[by_position], crowded),
+            "block": np.full(len(starts), block.number),
+            "n": np.pad(counts[by_position], (0, len(crowded)), constant_values=self.crowd + 1),
             "owner": block.sort_keys()[rows],
-            "offset": starts - block.texts.offsets[rows],
+            "offset": starts - texts.offsets[rows],
         }
 
-    def _tally_anchors(self, block: Block) -> Columns:
-        return self._tally(block, self.anchors(block.texts))
-
-    def _tally_crowded_windows(self, block: Block, census: pa.Table) -> Columns:
-        answers = census.to_pandas()
-        crowded = answers[answers["n"] > self.crowd]
-        texts = block.texts if len(crowded) else Ragged.of_bytes([])
-        runs, _ = self.anchors(texts).answered(crowded)
-        return self._tally(block, self._single_windows(texts, runs))
-
-    def _routed(self, block: Block, runs: Runs, answers: pd.DataFrame) -> Runs:
-        """The runs keyed by their shards. The first occurrence of a crowded key is repeated for each of its shards."""
-        n, owner, offset, has_first = (answers[name].to_numpy() for name in ("n", "owner", "offset", "has_first"))
+    def _repeated_runs(self, texts: Ragged, answers: pd.DataFrame) -> tuple[Runs, np.ndarray]:
+        """The runs whose keys occur again, each at the first level where it isn't crowded, and their answers' rows."""
+        keys, is_crowded = pd.Index(answers["key"]), answers["n"].to_numpy() > self.crowd
+        runs, settled = self._anchors(texts, self._grams[0]), []
+        for gram in self._grams[1:]:
+            runs, found = runs.among(keys)
+            settled.append(runs.where(~is_crowded[found]))
+            runs = self._anchors_within(texts, runs.where(is_crowded[found]), gram)
+        runs = Runs(*map(np.concatenate, zip(*settled, runs)))
+        return runs.where(np.argsort(runs.starts, kind="stable")).among(keys)
+
+    def _shards_of(self, answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """For each key, the first of the consecutive shards over which its occurrences are dealt, and their number."""
+        n, owner, offset = (answers[name].to_numpy() for name in ("n", "owner", "offset"))
         page = offset * _power_of_two_above(np.minimum(n, self.crowd)) // self.owner_bytes
-        slices = _power_of_two_above(n / self.crowd)
-        is_first = has_first & ~pd.Index(runs.keys).duplicated()
-        lot = mix(block.number << 32 | _rows_at(block.texts, runs.starts)).view(np.int64)
-        copies = np.where(is_first, slices, 1)
-        salts = ranges(np.where(is_first, 0, lot % slices), copies)
-        routes = np.repeat(mix(mix(owner) + page.astype(np.uint64)).view(np.int64), copies) + salts
-        return Runs(np.repeat(runs.starts, copies), np.repeat(runs.counts, copies), routes)
+        return mix(mix(owner) + page.astype(np.uint64)).view(np.int64) >> 1, _power_of_two_above(n / self.crowd)
 
     def _cut_fragments(self, block: Block, census: pa.Table) -> Columns:
         texts, answers = block.texts, census.to_pandas()
-        runs, found = self.anchors(texts).answered(answers[answers["of_anchor"]])
-        crowded = found["n"].to_numpy() > self.crowd
-        windows = self._single_windows(texts, runs.where(crowded)).answered(answers[~answers["of_anchor"]])
-        both = zip(self._routed(block, runs.where(~crowded), found[~crowded]), self._routed(block, *windows))
-        routed = Runs(*map(np.concatenate, both))
-        starts, counts, routes = routed.where(np.lexsort((routed.starts, routed.keys)))
-
-        rows, skipped = _rows_at(texts, starts), starts + counts - np.cumsum(counts)
-        joined = run_offsets(routes, rows, skipped)
-        first, last = joined[:-1], joined[1:] - 1
-        ends, content = starts[last] + counts[last] + self.width - 1, memoryview(texts.values)
+        runs, found = self._repeated_runs(texts, answers)
+        first_shards, slices = self._shards_of(answers)
+        rows = _rows_at(texts, runs.starts)
+        is_first = answers["has_first"].to_numpy()[found] & ~pd.Index(found).duplicated()
+        lots = mix(block.number << 32 | np.arange(len(texts))).view(np.int64)
+        routes = first_shards[found] + np.where(is_first, 0, lots[rows] % slices[found])
+        copies = np.where(is_first, slices[found], 1)
+
+        joined = run_offsets(routes, copies, rows, runs.windows_skipped())
+        first, last, content = joined[:-1], joined[1:] - 1, memoryview(texts.values)
+        starts, ends = runs.starts[first], runs.starts[last] + runs.counts[last] + self.width - 1
         return {
             "route": routes[first],
+            "copies": copies[first],
             "home": np.full(len(first), block.number),
             "row": rows[first],
             "doc_id": block.rows["doc_id"].take(rows[first]),
-            "start": starts[first] - texts.offsets[rows[first]],
-            "content": [bytes(content[start:end]) for start, end in zip(starts[first].tolist(), ends.tolist())],
+            "start": starts - texts.offsets[rows[first]],
+            "content": [bytes(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())],
         }
