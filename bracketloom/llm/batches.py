@@ -94,7 +94,8 @@ class Blocks:
     every block the same when a lost task is repeated. Only rows equal in both id and text share their lot.
 
     Args:
-        block_bytes: The mean size that blocks don't exceed. Texts are never cut.
+        block_bytes: The mean size that blocks don't exceed. To keep all tasks busy they shrink to as little
+            as a quarter of it. Texts are never cut.
         payload: A column that stays with each document.
     """
 
@@ -102,7 +103,7 @@ class Blocks:
         extra = [] if payload is None else [payload.alias("payload")]
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), *extra)
         total = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
-        worth_a_task = math.ceil(total / min(block_bytes, MEGABYTE))
+        worth_a_task = math.ceil(4 * total / block_bytes)
         self.tasks = max(min(shuffle_partitions(docs.sparkSession), worth_a_task), math.ceil(total / (1 << 30)))
         self.count = self.tasks * math.ceil(total / block_bytes / self.tasks)
         self._carried = rows.drop("text")
