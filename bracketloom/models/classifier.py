@@ -194,7 +194,9 @@ class WinModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and the feature names under ``path``, in place of an earlier model."""
         if self.trees:
-            self.trees.write().overwrite().save(f"{path}/trees")
+            with filesystem.own_output(spark, f"{path}/trees") as mode:
+                writer = self.trees.write()
+                (writer.overwrite() if mode == "overwrite" else writer).save(f"{path}/trees")
         description = {"features": self.features, "trees": self.trees.uid if self.trees else None}
         filesystem.write_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
 

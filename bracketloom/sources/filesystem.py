@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,9 +13,10 @@ from pyspark.sql import SparkSession
 # A finished output holds this file, which says how many files, folders and bytes were written.
 _RECEIPT = "_bracketloom"
 
-# How the names in the folder of an interrupted output begin.
-_DATA_ENTRIES = ("part-", "season=", "folder=")
-_WRITER_ENTRIES = (_RECEIPT, "_SUCCESS", "_temporary", "__magic", ".spark-staging")
+# The names in the folder of an interrupted table or model.
+_OUTPUT_ENTRY = re.compile(
+    rf"(part-|season=|folder=|__magic|\.spark-staging).*|_temporary|_SUCCESS|{_RECEIPT}|data|metadata|treesMetadata"
+)
 
 
 class Entry(NamedTuple):
@@ -50,7 +52,7 @@ def _inventory(spark: SparkSession, path: str, receipt: str = "") -> str:
 
 def _is_replaceable(spark: SparkSession, path: str, claim: str) -> bool:
     if exists(spark, claim):
-        return all(entry.name.startswith(_DATA_ENTRIES + _WRITER_ENTRIES) for entry in list_folder(spark, path))
+        return all(_OUTPUT_ENTRY.fullmatch(entry.name) for entry in list_folder(spark, path))
     if exists(spark, f"{path}/{_RECEIPT}"):
         receipt = read_text(spark, f"{path}/{_RECEIPT}")
         return receipt == _inventory(spark, path, receipt)

@@ -64,6 +64,7 @@ def test_system_coverage(spark, request, folder):
 
 def test_system_coverage_ignores_order_and_repeats(spark, tmp_path):
     ranks = spark.range(150_000).selectExpr("'MOR' AS system_name", "int(id % 3) AS season", "id DIV 2 AS team_id")
+    ranks = ranks.selectExpr("*", "133 AS ranking_day_num", "1 AS ordinal_rank")
     ranks.coalesce(1).write.parquet(str(tmp_path / "once/rankings.parquet"))
     ranks.union(ranks).repartition(5).write.parquet(str(tmp_path / "twice/rankings.parquet"))
     once, twice = (approx_system_coverage(spark, str(tmp_path / name)).drop("n_rows") for name in ("once", "twice"))
