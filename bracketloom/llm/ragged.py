@@ -115,6 +115,10 @@ class Ragged:
     def take(self, rows: np.ndarray) -> Ragged:
         return Ragged.from_binary(self.to_binary().take(rows), self.values.dtype)
 
+    def slices(self, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """A row for each stretch of the flat values."""
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+
     def joined(self, groups: np.ndarray) -> Ragged:
         """Make one row of each group of consecutive rows; ``groups`` holds the groups' offsets."""
         return Ragged(self.values, self.offsets[groups])

@@ -5,8 +5,8 @@ substrings, so equal windows have equal anchors while neighbouring windows mostl
 
 1. A census counts each anchor and finds the first document that has it, its owner. Windows whose
    anchor occurs once are unique, and go no further. That is most of a corpus.
-2. The windows of a crowded anchor are counted again by a longer one, which separates the many different
-   surroundings of a common line. Where that is crowded too, they are counted one by one.
+2. The windows of a crowded anchor are counted again by a longer core around it, which separates the many
+   different surroundings of a common line. Where that is crowded too, they are counted one by one.
 3. Consecutive windows with one owner travel as one fragment to the owner's shard, so a copied document
    moves once and in one piece. A window that is crowded itself is dealt over several shards, each of
    which also gets its first occurrence.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import Block, Blocks, Columns
-from bracketloom.llm.ragged import Ragged, offsets_of, ranges, run_offsets, sums
+from bracketloom.llm.ragged import Ragged, ranges, run_offsets, sums
 from bracketloom.llm.suffix_array import window_hashes
 from bracketloom.llm.words import mix
 
@@ -35,10 +35,11 @@ _FRAGMENTS = "route long, copies int, home int, row int, doc_id long, start int,
 
 
 class Runs(NamedTuple):
-    """Stretches of a block's windows, in order: each one's first position, number of windows and key."""
+    """Stretches of a block's windows, in order: each one's first position, windows, anchor's position and key."""
 
     starts: np.ndarray
     counts: np.ndarray
+    anchors: np.ndarray
     keys: np.ndarray
 
     def where(self, chosen: np.ndarray) -> Runs:
@@ -102,50 +103,62 @@ class Sharding:
 
     @property
     def _grams(self) -> list[int]:
-        """The length of an anchor at each level. The last is the whole window."""
+        """The bytes that make a key at each level: an anchor, a core, and the whole window."""
         return sorted({max(1, self.width * percent // 100) for percent in (32, 88, 100)})
 
-    def _anchors(self, texts: Ragged, gram: int) -> Runs:
-        """The runs of windows that share an anchor of ``gram`` bytes. No run holds the same window twice."""
+    def _anchors(self, texts: Ragged) -> Runs:
+        """The runs of windows whose anchors lie at one position. So no run holds the same window twice."""
+        gram = self._grams[0]
         choices = self.width - gram + 1
         window_ends = np.maximum(texts.offsets[1:] - self.width + 1, texts.offsets[:-1])
         begins = np.zeros(len(texts.values) + 1, bool)
         begins[texts.offsets] = begins[window_ends] = begins[::_WINDOWS_AT_ONCE] = True
-        total, keys = max(0, len(texts.values) - self.width + 1), [np.zeros(0, np.uint64)]
+        total, found = max(0, len(texts.values) - self.width + 1), [np.zeros((2, 0), np.int64)]
+        # A hash's low bits give way to its position, so that a minimum tells where it lies.
+        low_bits = np.uint64(2 ** (_WINDOWS_AT_ONCE + choices).bit_length() - 1)
         for first in range(0, total, _WINDOWS_AT_ONCE):
             grams = window_hashes(texts.values[first : first + _WINDOWS_AT_ONCE + self.width - 1], gram)
-            lowest, covered = grams, 1
+            lowest, covered = grams & ~low_bits | np.arange(len(grams), dtype=np.uint64), 1
             while covered < choices:
                 step = min(covered, choices - covered)
                 lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
             fresh = begins[first : first + len(lowest)]
-            fresh |= lowest == grams[choices - 1 :]
             fresh[1:] |= lowest[1:] != lowest[:-1]
-            keys.append(lowest[fresh])
+            at = (lowest[fresh] & low_bits).view(np.int64)
+            found.append([first + at, grams[at].view(np.int64) ^ gram])
         starts = np.flatnonzero(begins[:total])
-        runs = Runs(starts, np.diff(starts, append=total), np.concatenate(keys).view(np.int64) ^ gram)
+        runs = Runs(starts, np.diff(starts, append=total), *np.concatenate(found, axis=1))
         return runs.where(starts < window_ends[_rows_at(texts, starts)])
 
-    def _anchors_within(self, texts: Ragged, runs: Runs, gram: int) -> Runs:
-        """The windows of some runs, as runs of another anchor."""
-        joined = run_offsets(runs.windows_skipped())
-        starts, lengths = runs.starts[joined[:-1]], sums(runs.counts, joined) + self.width - 1
-        stretches = Ragged(texts.values[ranges(starts, lengths)], offsets_of(lengths))
-        found = self._anchors(stretches, gram)
-        moved_by = starts - stretches.offsets[:-1]
-        return found._replace(starts=found.starts + moved_by[_rows_at(stretches, found.starts)])
+    def _cores(self, texts: Ragged, runs: Runs, gram: int) -> Runs:
+        """Divide runs into those that share a core of ``gram`` bytes.
+
+        Cores lie at even steps from the anchor, as far apart as leaves one in every window. Which one a
+        window has thus follows from its content alone.
+        """
+        windows, anchors = ranges(runs.starts, runs.counts), np.repeat(runs.anchors, runs.counts)
+        cores = windows + (anchors - windows) % (self.width - gram + 1)
+        bounds = run_offsets(anchors, cores)
+        windows, anchors, cores = (column[bounds[:-1]] for column in (windows, anchors, cores))
+
+        adjoining = run_offsets(runs.windows_skipped())
+        starts = runs.starts[adjoining[:-1]]
+        stretches = texts.slices(starts, sums(runs.counts, adjoining) + self.width - 1)
+        moved_by = (stretches.offsets[:-1] - starts)[np.searchsorted(starts, windows, side="right") - 1]
+        keys = window_hashes(stretches.values, gram)[cores + moved_by].view(np.int64) ^ gram
+        return Runs(windows, np.diff(bounds), anchors, keys)
 
     def _tally(self, block: Block, crowded_keys: pa.Table | None = None, level: int = 0) -> Columns:
-        """A block's row for each anchor of one level: its occurrences and its first place.
+        """A block's row for each key of one level: its occurrences and its first place.
 
         The keys that were crowded on the way there are entered as crowded again, so that the next level
         needs the answers of this census only.
         """
         crowded = pd.Index(np.array(crowded_keys["key"] if level else [], np.int64))
         texts = Ragged.of_bytes([]) if level and crowded.empty else block.texts
-        runs = self._anchors(texts, self._grams[0])
+        runs = self._anchors(texts)
         for gram in self._grams[1 : level + 1]:
-            runs = self._anchors_within(texts, runs.among(crowded)[0], gram)
+            runs = self._cores(texts, runs.among(crowded)[0], gram)
         keys, first, counts = np.unique(runs.keys, return_index=True, return_counts=True)
         by_position = np.argsort(first)
         starts = np.pad(runs.starts[first[by_position]], (0, len(crowded)))
@@ -161,11 +174,11 @@ class Sharding:
     def _repeated_runs(self, texts: Ragged, answers: pd.DataFrame) -> tuple[Runs, np.ndarray]:
         """The runs whose keys occur again, each at the first level where it isn't crowded, and their answers' rows."""
         keys, is_crowded = pd.Index(answers["key"]), answers["n"].to_numpy() > self.crowd
-        runs, settled = self._anchors(texts, self._grams[0]), []
+        runs, settled = self._anchors(texts), []
         for gram in self._grams[1:]:
             runs, found = runs.among(keys)
             settled.append(runs.where(~is_crowded[found]))
-            runs = self._anchors_within(texts, runs.where(is_crowded[found]), gram)
+            runs = self._cores(texts, runs.where(is_crowded[found]), gram)
         runs = Runs(*map(np.concatenate, zip(*settled, runs)))
         return runs.where(np.argsort(runs.starts, kind="stable")).among(keys)
 

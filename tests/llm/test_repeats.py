@@ -90,6 +90,10 @@ def test_awkward_rows(spark):
     assert_removed_plainly(spark, [*rows, (300, rows[-1][1]), (301, dict(rows)[101][70_000:190_000])], Sharding(100))
 
 
+def test_a_very_long_run_of_one_byte(spark):
+    assert_removed_plainly(spark, [(1, "a" * 300_000), (2, "b" + "a" * 500)], Sharding(100))
+
+
 def test_a_match_needs_the_full_width_within_one_document(spark):
     text = prose(random.Random(0), 99).replace("é", "e").replace("ß", "s")
     rows = enumerate([text[:150], text[150:300], text[100:200], "-" + text[:99], "+" + text[:100] + "+"])
