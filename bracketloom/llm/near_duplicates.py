@@ -32,8 +32,8 @@ _DOCUMENT_BYTES = 8192
 
 def _address() -> Column:
     """Tells rows apart even if they share an id, and orders them by id, null last."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(text_bytes()).alias("text"))
+    address = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_bytes()))
+    return address.cast("struct<unnamed: boolean, doc_id: long, text: long>")
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,7 +179,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_documents: int = 512
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns; one of those equal in id and text."""
-    kept = _first_rows(_grouped(docs, similarity, slice_documents)).select("first.address")
-    rows = docs.select(_address().alias("address"), F.struct("*").alias("row")).join(kept, "address", "left_semi")
+    kept = _first_rows(_grouped(docs, similarity, slice_documents)).select("first.address").distinct()
+    rows = docs.select(_address().alias("address"), F.struct("*").alias("row")).join(kept, "address")
     copy = F.row_number().over(Window.partitionBy("address").orderBy("address"))
     return rows.withColumn("copy", copy).where("copy = 1").select("row.*")

@@ -12,10 +12,11 @@ from bracketloom.llm import near_duplicates
 from bracketloom.llm.collisions import PostingLists, Similarity
 from bracketloom.llm.components import connected_components
 from bracketloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from bracketloom.llm.queries import near_duplicate_components
+from bracketloom.llm.queries import near_duplicate_components, read_corpus_table
 from bracketloom.llm.ragged import Ragged, offsets_of
 from bracketloom.session import small_table
 from tests.llm.corpora import ODD_TEXTS, awkward_rows, corpus, edited, prose, same_rows
+from tests.plan_checks import physical_plan
 
 
 def lowest_reachable(nodes, links):
@@ -55,8 +56,8 @@ def test_prefix_and_skip_merging_finds_all_that_reach_the_threshold(absent, thre
 def test_equal_coordinates_are_binomial_in_the_similarity():
     similarity, rng = Similarity(85), np.random.default_rng(0)
     shingles = rng.integers(0, 1 << 64, (3000, 200), np.uint64)
-    offsets = offsets_of([185] * len(shingles))
-    one, other = (similarity.signatures(Ragged(part.ravel(), offsets)) for part in (shingles[:, :185], shingles[:, 15:]))
+    offsets, overlapping = offsets_of([185] * len(shingles)), (shingles[:, :185], shingles[:, 15:])
+    one, other = (similarity.signatures(Ragged(part.ravel(), offsets)) for part in overlapping)
     matches = (one == other).sum(axis=1)
     assert (matches.mean(), matches.var()) == pytest.approx((64 * 0.85, 64 * 0.85 * 0.15), abs=0.6)
     assert matches.min() >= similarity.min_matches() > 32
@@ -111,6 +112,12 @@ def test_awkward_rows(spark):
     same_rows(kept.select("doc_id").collect(), [row[:1] for row in alone])
 
 
+def test_dropping_shuffles_the_whole_rows_once(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    plan = physical_plan(drop_near_duplicates(read_corpus_table(spark, sample_dir, "documents")))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
 
