@@ -98,5 +98,6 @@ def test_awkward_rows(spark):
 
 
 def test_report_on_the_sample(spark, sample_dir, sample_documents):
-    found = {row.doc_id: {match.license for match in row.matches} for row in document_licenses(spark, sample_dir).collect()}
+    rows = document_licenses(spark, sample_dir).collect()
+    found = {row.doc_id: {match.license for match in row.matches} for row in rows}
     assert found == {doc_id: {NOTICES[line] for line in NOTICES if line in text} for doc_id, text in sample_documents}
