@@ -76,6 +76,15 @@ def test_a_saved_model_finds_its_features_by_name(spark, examples, tmp_path):
     assert by_key(loaded.rows, "row_id", "prediction") == by_key(fitted.predict(examples).rows, "row_id", "prediction")
 
 
+def test_a_model_replaces_an_earlier_model_but_no_other_files(spark, model, tmp_path):
+    for _ in range(2):
+        model.save(spark, str(tmp_path))
+    (tmp_path / "trees/notes.txt").write_text("mine")
+    with pytest.raises(Exception, match="already exists"):
+        model.save(spark, str(tmp_path))
+    assert (tmp_path / "trees/notes.txt").exists() and WinModel.load(spark, str(tmp_path)).features == model.features
+
+
 def test_a_half_replaced_model_is_refused(spark, examples, model, tmp_path):
     model.save(spark, str(tmp_path))
     WinModel.fit(examples, QUICK, FEATURES[::-1]).trees.write().overwrite().save(str(tmp_path / "trees"))
