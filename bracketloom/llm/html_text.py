@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from bracketloom.llm.batches import Columns, map_texts
+from bracketloom.llm.html_style import apply_styles
 from bracketloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, Page
 from bracketloom.llm.ragged import Ragged
 
@@ -32,17 +33,10 @@ _WIDEST_SPAN = 1000
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 
 
-def _style(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    declarations = (part.partition(":") for part in element.attributes["style"].lower().split(";"))
-    return {name.strip(): value.partition("!")[0].strip() for name, _, value in declarations}
-
-
 def _is_displayed(element: Element) -> bool:
     closed_dialog = element.tag == "dialog" and "open" not in element.attributes
     by_default = "none" if "hidden" in element.attributes or closed_dialog else "inline"
-    return element.tag not in _UNRENDERED and _style(element).get("display", by_default) != "none"
+    return element.tag not in _UNRENDERED and element.style.get("display", by_default) != "none"
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -64,7 +58,7 @@ class _Inherited(NamedTuple):
     white_space: str = "normal"
 
     def within(self, element: Element) -> _Inherited:
-        style = _style(element)
+        style = element.style
         visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), self.visible)
         white_space = "pre" if element.tag in _PREFORMATTED else self.white_space
         return _Inherited(visible, style.get("white-space", white_space))
@@ -176,7 +170,7 @@ class _Flow:
 
     def _element(self, element: Element, inherited: _Inherited) -> None:
         tag = element.tag
-        display = _style(element).get("display", "block" if tag in _ON_OWN_LINE else "inline")
+        display = element.style.get("display", "block" if tag in _ON_OWN_LINE else "inline")
         if tag == "br":
             self._break(even_if_empty=True)
         elif tag == "input":
@@ -219,6 +213,7 @@ class _Flow:
 def render(html: str) -> tuple[str | None, str]:
     """A page's title, if it has one, and its visible text."""
     page = Page(html)
+    apply_styles(page)
     lines = _Flow(page.body, _Inherited().within(page.body)).lines if _is_displayed(page.body) else []
     return page.title, "\n".join(lines)
 
@@ -227,9 +222,9 @@ def extract_text(pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataF
     """The ``carry`` columns, the title and all visible text of every whole ``html``, in one scan.
 
     Nothing is judged to be boilerplate. Scripts, styles and comments are left out, as is what a ``hidden``
-    attribute, an inline style, or a closed dialog or details element conceals; style sheets aren't applied.
-    Blocks begin on new lines and paragraphs lie a blank line apart. List items get a marker and an indent,
-    and table cells are padded into columns.
+    attribute, an inline style, the page's own style sheets, or a closed dialog or details element conceals.
+    Linked sheets aren't fetched. Blocks begin on new lines and paragraphs lie a blank line apart. List items
+    get a marker and an indent, and table cells are padded into columns.
 
     Any string is a page, however broken. Null or empty gives an empty text and a null title. Repeated rows
     and null ids each get their result, and no rows give none.

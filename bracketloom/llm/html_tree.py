@@ -49,12 +49,13 @@ def _decoded(text: str) -> str:
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children", "depth")
+    __slots__ = ("tag", "attributes", "children", "depth", "style")
 
     def __init__(self, tag: str, attributes: dict[str, str] | None = None):
         self.tag, self.attributes = tag, attributes or {}
         self.children: list[Element | str] = []
         self.depth = 0
+        self.style: dict[str, str] = {}
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str | Element]]:
@@ -85,10 +86,11 @@ def _tokens(html: str) -> Iterator[tuple[str, str | Element]]:
 
 
 class Page:
-    """The ``body`` and ``title`` of any string read as HTML. What belongs in the head is invisible wherever it lies."""
+    """The ``body``, ``title`` and style ``sheets`` of any string read as HTML, wherever in it they lie."""
 
     def __init__(self, html: str):
         self.body = Element("body")
+        self.sheets: list[Element] = []
         self._title: Element | None = None
         self._open = [self.body]
         self._open_tags: Counter[str] = Counter()
@@ -175,6 +177,8 @@ class Page:
         foreign = self._open_tags["svg"] or self._open_tags["math"]
         if tag == "title" and not foreign:
             self._title = self._title or element
+        if tag == "style" and not self._open_tags["template"]:
+            self.sheets.append(element)
         if tag in VOID or (self_closing and foreign):
             self._pop_to(len(self._open) - 1)
 

@@ -49,6 +49,28 @@ VISIBILITY = {
     "<body hidden>no": "",
     "seen<script>never closed": "seen",
 }
+SHEETS = [
+    (".ad, #top, ASIDE {color: red; display: none}", "<p class='x ad'>no<p id=top>no<aside>no</aside>seen", "seen"),
+    ("p.a.b{display:none}", "<p class='b a'>no<p class=a>one<div class='a b'>two</div>", "one\n\ntwo"),
+    (".Ad{display:none}", "<p class=ad>seen", "seen"),
+    ("html body nav b{display:none}", "<nav><i><b>no</b></i></nav><b>seen</b>", "seen"),
+    ("nav > b{display:none}", "<nav><b>no</b><i><b>seen</b></i></nav>", "seen"),
+    ("div div{display:none}", "<div>seen<div>no</div></div>", "seen"),
+    ("#a{display:block} .b{display:block} .b{display:none}", "<p id=a class=b>seen<p class=b>no", "seen"),
+    ("p{display:none} .b{display:none!important}", "<p style=display:block>a<p class=b style=display:block>no", "a"),
+    ("div{visibility:hidden} b{visibility:visible}", "<div>no <b>seen</b></div>", "seen"),
+    ("span{display:block} code{white-space:pre}", "<span>a</span><code>b  c</code>", "a\nb  c"),
+    ("@media print{p{display:none}} @media screen{b{display:none}}", "<p>seen<b>no", "seen"),
+    ("p{display:none} @media (min-width:48em){p{display:block}}", "<p>seen", "seen"),
+    ("@media screen and (max-width: 600px){p{display:none}}", "<p>seen", "seen"),
+    ("@import 'x'; b{content:'}';display:none} /* p{display:none} */", "<p>seen<b>no", "seen"),
+    ("b{display:none} p:hover b{display:inline} p::before{display:none}", "<p>seen<b>no", "seen"),
+    ("p:empty, p[lang], h1 + p, p:not(.a, p){display:none}", "<p>seen", "seen"),
+    (".tab:first-child{display:block} .tab{display:none}", "<p class=tab>seen", "seen"),
+    ("body{display:none}", "seen", "seen"),
+    ("", "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a", "a"),
+    ("}} b{display:none", "seen<b>no", "seen"),
+]
 
 
 def outline(node):
@@ -60,6 +82,17 @@ def test_rendering(page, text):
     assert render(page)[1] == text
 
 
+@pytest.mark.parametrize(("sheet", "body", "text"), SHEETS)
+def test_style_sheets_apply_wherever_they_lie(sheet, body, text):
+    assert render(f"<style>{sheet}</style>{body}")[1] == render(f"{body}<style>{sheet}</style>")[1] == text
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"{};:,>+*.#()[]'! p", "@media", "/*", "*/", "display:", "block"]), max_size=30))
+def test_any_string_is_a_style_sheet(parts):
+    assert render(f"<style>{''.join(parts)}</style><p>seen")[1] == "seen"
+
+
 def test_omitted_tags_are_supplied():
     tree = Page("<p><b>a<p>b<ul><li>c<li>d</ul><table><td>e<td>f<tr><th>g</table></p>").body
     assert outline(tree) == "body(p(b(a)) p(b) ul(li(c) li(d)) table(tbody(tr(td(e) td(f)) tr(th(g)))) p())"
