@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from bracketloom.llm.ragged import Ragged, portions
 from bracketloom.session import shuffle_partitions
+from bracketloom.sources.workspace import materialize
 
 MEGABYTE = 1 << 20
 
@@ -85,13 +86,24 @@ class Block:
         return self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
 
 
+def _with_lots(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the ``lot`` by which each is dealt, and the bytes that they weigh in all."""
+    drawn, weight = rows.withColumn("lot", F.xxhash64("doc_id", "text")), F.octet_length("text") + _ROW_BYTES
+    lots = drawn.groupBy("lot").agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
+    total, most_repeated = lots.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    if total and most_repeated >= block_bytes:
+        drawn = materialize(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())), "lots")
+    return drawn, total or 1
+
+
 class Blocks:
     """A corpus dealt by hash into blocks of about equal size, for work that needs corpus-wide facts.
 
     A block asks each of its questions (how frequent is this word?) once, and the answers are sent back
     to it. So a key has at most one row per block however common it is, and the texts are shuffled
     once however many passes read them. The hash spreads a large source or group of copies, and makes
-    every block the same when a lost task is repeated. Only rows equal in both id and text share their lot.
+    every block the same when a lost task is repeated. No hash can part rows equal in both id and text, so if
+    the repeats of one would fill a block, each row draws a lot of its own, which is stored with it.
 
     Args:
         block_bytes: The mean size that blocks don't exceed. To keep all tasks busy they shrink to as little
@@ -102,12 +114,12 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int, payload: Column | None = None):
         extra = [] if payload is None else [payload.alias("payload")]
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), *extra)
-        total = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+        drawn, total = _with_lots(rows, block_bytes)
         worth_a_task = math.ceil(4 * total / block_bytes)
         self.tasks = max(min(shuffle_partitions(docs.sparkSession), worth_a_task), math.ceil(total / (1 << 30)))
         self.count = self.tasks * math.ceil(total / block_bytes / self.tasks)
         self._carried = rows.drop("text")
-        self._grouped = self.group(rows.withColumn("block", self.number(F.xxhash64("doc_id", "text"))))
+        self._grouped = self.group(drawn.withColumn("block", self.number(F.col("lot"))).drop("lot"))
 
     def number(self, hashed: Column) -> Column:
         return F.pmod(hashed, self.count).cast("int")

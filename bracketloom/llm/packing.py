@@ -130,7 +130,8 @@ def pack_documents(
     to steps of ``step_tokens`` ids with even attention costs (the sum of the squared piece lengths).
 
     A null or empty text is its end id alone. Repeated rows and null ids are documents like any other,
-    and no rows give no pieces. Ties go by id and text, so the order of the input doesn't matter.
+    and no rows give no pieces. Ties go by id and text, so the order of the input doesn't matter, unless
+    the repeats of one row would fill a pool and have to be dealt by their places.
 
     Returns:
         A row per piece: doc_id; start and length within the document's doc_tokens ids; the packed

@@ -3,12 +3,14 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import Blocks, map_texts
 from bracketloom.llm.ragged import Ragged, offsets_of, portions
+from bracketloom.llm.repeats import remove_repeats
 from bracketloom.llm.words import SPACE, cut_before, lower_ascii, ngram_hashes, split_words
 from tests.llm.corpora import corpus
 
@@ -51,7 +53,16 @@ def test_a_result_replaces_a_carried_column_of_its_name(spark):
     assert sorted(map(tuple, result.collect())) == [(1, "été", 5), (2, None, 0)]
 
 
-def test_blocks_are_even_although_all_texts_are_copies(spark):
-    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("x" * 68).alias("text"))
+@pytest.mark.parametrize("doc_id", ["id", "if(id % 3 = 0, 0, id)", "bigint(null)"])
+def test_blocks_are_even_although_all_texts_are_copies(spark, doc_id):
+    docs = spark.range(6000).select(F.expr(doc_id).alias("doc_id"), F.lit("x" * 68).alias("text"))
     sizes = Blocks(docs, block_bytes=40_000).map(lambda block: {"n": [len(block.texts)]}, "n long").toArrow()["n"]
     assert np.sum(sizes) == 6000 and len(sizes) == 16 and np.max(sizes) < 450
+
+
+def test_a_row_repeated_over_many_blocks_keeps_its_text_once(spark):
+    text = " ".join(map(str, range(60)))
+    docs = spark.range(900).select("id", F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
+    rows = remove_repeats(docs, block_bytes=20_000, payload=F.col("id")).collect()
+    assert sorted(row.payload for row in rows) == list(range(900))
+    assert [bytes(row.kept) for row in rows if row.kept] == [text.encode()]
