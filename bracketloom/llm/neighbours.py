@@ -21,10 +21,12 @@ _INDEX = "width int, shard int, degree int, node int, vec_ids array<long>, vecto
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """The rows that take part, each once: no hash could spread the repeats of a row over shards."""
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
     usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0))
-    return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("width"))
+    distinct = usable.select("vec_id", "embedding").distinct()
+    return distinct.select(F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("width"))
 
 
 def _dealt(vectors: DataFrame, name: str, rows_each: int) -> DataFrame:

@@ -90,3 +90,9 @@ def test_recall_on_the_sample(spark, large_sample_dir):
     vectors, result = np.array(table["embedding"].to_pylist()), nearest_embeddings(spark, large_sample_dir)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert checked_recall(result.collect(), vectors, range(0, len(vectors), 50)) >= 0.95
+
+
+def test_a_repeated_row_counts_once_towards_the_shards(spark):
+    rows = [(0, [1.0, 0.0])] * 3000 + [(number, [1.0, float(number)]) for number in range(1, 40)]
+    nodes = build_index(vector_table(spark, rows), shard_rows=100).collect()
+    assert sorted((node.shard, node.vec_ids) for node in nodes) == [(0, [number]) for number in range(40)]
