@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import math
+import struct
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
@@ -64,3 +66,25 @@ def test_report_agrees_with_the_unigram_model_of_the_library(spark, sample_dir,
     library = Tokenizer(Unigram(scored, 0, byte_fallback=True))
     found = document_token_counts(spark, sample_dir).select("doc_id", "n_tokens").collect()
     same_rows(found, [(doc_id, len(library.encode(f" {text}"))) for doc_id, text in sample_documents])
+
+
+def unigram_model_file(scores):
+    """The protocol buffer of a SentencePiece unigram model: a record of text, score and type for each piece."""
+    ordinary, unknown, content = 1, 2, b""
+    for piece, score in {"<unk>": 0.0, **scores}.items():
+        text, kind = piece.encode(), unknown if piece == "<unk>" else ordinary
+        record = bytes([0x0A, len(text)]) + text + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        content += bytes([0x0A, len(record)]) + record
+    return content
+
+
+def test_a_unigram_file_keeps_its_scores_and_gives_the_counts_of_its_library(spark, tmp_path):
+    # The vocabulary is made up for the test.
+    scores = {"▁": -2.5, "a": -2.25, "b": -3.125, "▁a": -1.5, "ab": -1.75, "▁ab": -7.5, "bab": -2.0625}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file(scores))
+    vocabulary, library = PieceVocabulary.from_sentencepiece(str(path)), SentencePieceProcessor(model_file=str(path))
+    assert vocabulary.scores[: len(scores)].tolist() == list(scores.values())
+    rows = list(enumerate(["a", "ab", "abab", "b bab abba", "aab bbb ababab"]))
+    counted = count_tokens(corpus(spark, rows), vocabulary).select("doc_id", "n_tokens").collect()
+    same_rows(counted, [(doc_id, len(library.encode(text))) for doc_id, text in rows])
