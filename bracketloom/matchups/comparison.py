@@ -19,17 +19,22 @@ from bracketloom.sources.archive import Archive, Tables
 OWN_WEIGHTS = {"exp_score": 0.35, "exp_points": 0.4}
 
 
-def with_both_teams(matchups: DataFrame, feature_set: DataFrame, repeats: bool = False) -> DataFrame:
+def with_both_teams(
+    matchups: DataFrame, feature_set: DataFrame, repeats: bool = False, spread_first: bool = False
+) -> DataFrame:
     """Add ``hF`` and ``aF`` for each feature F: nulls for a team without a row, a row for each it has.
 
     ``repeats`` says that a team-season may have very many rows. The result is the same, but the
-    joins are then made so that they can be split on the side of the features too.
+    joins are then made so that they can be split on the side of the features too. ``spread_first`` deals
+    the matchups to all tasks while they are narrow, since writing or unpivoting wide rows costs many times more.
     """
     features = compared_features(feature_set)
     values = feature_set.selectExpr(*TEAM_SEASON, *[f"`{name}`" for name in features])
     if repeats:
         teams = matchups.selectExpr("season", "explode(array(h_team_id, a_team_id)) AS team_id")
         values = pad_keys(values, teams.distinct())
+    if spread_first:
+        matchups = spread(matchups)
     for side in "ha":
         keys = ["season", f"{side}_team_id"]
         named = values.toDF(*keys, *[side + name for name in features])
@@ -53,9 +58,8 @@ def compare_teams(matchups: DataFrame, feature_set: DataFrame, settings: Feature
         h, a = f"`h{name}`", f"`a{name}`"
         by_zero = f"{h} * double('inf')" if settings.infinite_ratios else h
         contrasts += [f"{h} - {a} AS `{name}_diff`", f"if({a} = 0, {by_zero}, try_divide({h}, {a})) AS `{name}_ratio`"]
-    both = with_both_teams(matchups, feature_set, repeats=not settings.one_row_per_team)
-    # The joins' tasks are sized for narrow rows; writing or unpivoting the wide ones costs many times more.
-    return spread(both).selectExpr("*", *contrasts)
+    both = with_both_teams(matchups, feature_set, repeats=not settings.one_row_per_team, spread_first=True)
+    return both.selectExpr("*", *contrasts)
 
 
 def with_expected_margins(matchups: DataFrame, *names: str) -> DataFrame:

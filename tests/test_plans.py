@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bracketloom.features import ratings
 from bracketloom.jobs import JOBS
+from bracketloom.matchups.comparison import compare_teams
 from bracketloom.operators.reshape import repeat_rows
 from bracketloom.sources.workspace import checkpointed
 from tests.plan_checks import UNSCALABLE, largest_task_share, physical_plan, unscalable_steps
@@ -75,3 +76,12 @@ def test_ratings_force_no_hash_join_and_take_few_checkpoints(plan_of, monkeypatc
 def test_the_copies_of_one_row_are_shared_among_tasks(spark):
     copies = repeat_rows(spark.range(1).withColumn("times", F.lit(400_000)), "times")
     assert largest_task_share(copies) < 0.2
+
+
+def test_matchups_are_spread_before_they_grow_wide(spark):
+    matchups = spark.range(0, 800, 1, 1).selectExpr("2020 + id % 2 AS season", "id % 9 AS h_team_id", "id AS a_team_id")
+    features = spark.range(50).selectExpr("2020 + id % 2 AS season", "id AS team_id", "double(id) AS ppg")
+    compared = compare_teams(matchups, features)
+    after_the_joins, _ = physical_plan(compared).split("Join", 1)
+    assert "Exchange" not in after_the_joins
+    assert largest_task_share(compared) < 0.2
