@@ -21,10 +21,45 @@ _NOTICES = {
     "CC0-1.0": ("CC0 1.0 Universal", "under CC0 1.0"),
     "ISC": ("under the ISC License",),
     "MIT": ("under the MIT License", "terms of the MIT License"),
-    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "Mozilla Public License 1.1"),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0", "Mozilla Public License 2.0"),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
 }
 
+# The sentences by which these licences are applied or begin. Their full texts also name other licences in passing.
+_STATEMENTS = {
+    "LGPL-3.0": "This version of the GNU Lesser General Public License incorporates the terms and conditions of "
+    "version 3 of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "MPL-1.1": 'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); '
+    "you may not use this file except in compliance with the License.",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
+    "If a copy of the MPL was not distributed with this file, You can obtain one at",
+    **{
+        f"GFDL-{version}": "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        f"the GNU Free Documentation License, Version {version} or any later version"
+        for version in ("1.2", "1.3")
+    },
+}
+
+# Licences worded almost like another, for which they would pass without a template of their own: that
+# other licence, and the words that differ.
+_REWORDINGS = {
+    "0BSD": ("ISC", {", provided that the above copyright notice and this permission notice appear in all copies": ""}),
+    "AGPL-3.0": ("GPL-3.0", {"GNU General": "GNU Affero General"}),
+    "BSD-4-Clause": (
+        "BSD-3-Clause",
+        {
+            "3. Neither": "3. All advertising materials mentioning features or use of this software must display the "
+            "following acknowledgement: This product includes software developed by the organization. 4. Neither"
+        },
+    ),
+    "GPL-1.0": ("GPL-2.0", {"version 2": "version 1"}),
+    "JSON": ("MIT", {"of the Software.": "of the Software. The Software shall be used for Good, not Evil."}),
+    "LGPL-2.0": ("GPL-2.0", {"GNU General": "GNU Library General"}),
+    "LGPL-2.1": ("GPL-2.0", {"GNU General": "GNU Lesser General", "version 2": "version 2.1"}),
+    "LGPL-3.0": ("GPL-3.0", {"GNU General": "GNU Lesser General"}),
+}
+
 # The GNU licences' names and versions, and the conditions and versions of the Creative Commons licences.
 _GNU = {
     "GPL": ("GNU General Public License", ("2.0", "3.0")),
@@ -53,6 +88,14 @@ def _notices() -> Iterator[Template]:
                 yield Template(f"CC-{code}-{version}", f"{name} {version}")
 
 
+def _reworded(texts: dict[str, str]) -> Iterator[Template]:
+    for name, (relative, changes) in _REWORDINGS.items():
+        text = " ".join(texts[relative].split())
+        for old, new in changes.items():
+            text = text.replace(old, new)
+        yield Template(name, text)
+
+
 def read_templates(folder: str | Path) -> list[Template]:
     """A template for each ``<licence>.txt`` in a local folder, such as the SPDX licence list's."""
     return [Template(path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
@@ -60,8 +103,11 @@ def read_templates(folder: str | Path) -> list[Template]:
 
 def standard_templates() -> list[Template]:
     """Common software and content licences, their SPDX tags, and the reservation of all rights."""
-    notices = list(_notices())
-    identifiers = dict.fromkeys(notice.license for notice in notices if notice.license not in _GNU)
-    tags = [Template(name, f"License-Identifier: {name}") for name in identifiers]
     texts = read_templates(Path(__file__).parent / "license_texts")
-    return [*texts, *notices, *tags, Template("All-Rights-Reserved", "All rights reserved")]
+    texts += _reworded(dict(texts))
+    # Whether a header speaks of a program or a library must not weigh against the name of its licence.
+    texts += [Template(name, text.replace("program", "library")) for name, text in texts if "This program" in text]
+    wordings = [*texts, *map(Template._make, _STATEMENTS.items()), *_notices()]
+    identifiers = dict.fromkeys(wording.license for wording in wordings if wording.license not in _GNU)
+    tags = [Template(name, f"License-Identifier: {name}") for name in identifiers]
+    return [*wordings, *tags, Template("All-Rights-Reserved", "All rights reserved")]

@@ -64,6 +64,38 @@ def test_an_altered_text_in_a_comment_is_found_with_the_dice_of_its_passage(name
     assert match["license"] == name and 0.9 <= match["dice"] == plain_dice(passage, FULL_TEXTS[name]) < 1
 
 
+@pytest.mark.parametrize("work", ["program", "library"])
+@pytest.mark.parametrize(
+    ("kind", "version", "name"),
+    [
+        ("", "1", "GPL-1.0"),
+        ("", "2", "GPL-2.0"),
+        ("", "3", "GPL-3.0"),
+        ("Library", "2", "LGPL-2.0"),
+        ("Lesser", "2.1", "LGPL-2.1"),
+        ("Lesser", "3", "LGPL-3.0"),
+        ("Affero", "3", "AGPL-3.0"),
+    ],
+)
+def test_headers_that_differ_in_a_word_are_told_apart(work, kind, version, name):
+    header = f"""
+        # This {work} is free software; you can redistribute it and/or modify it under the terms of the
+        # GNU {kind} General Public License as published by the Free Software Foundation; either
+        # version {version} of the License, or (at your option) any later version.
+        #
+        # This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even
+        # the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+        # GNU {kind} General Public License for more details.
+    """
+    assert [match["license"] for match in scan(header)] == [name]
+
+
+def test_an_added_or_missing_condition_makes_another_licence():
+    restricted = FULL_TEXTS["MIT"].replace("THE SOFT", "The Software shall be used for Good, not Evil. THE SOFT", 1)
+    unconditional = re.sub(r", provided that .* all copies", "", FULL_TEXTS["ISC"])
+    assert [scan(text)[0]["license"] for text in (restricted, unconditional)] == ["JSON", "0BSD"]
+
+
 def test_pruning_loses_no_template_that_a_whole_text_matches():
     rng = random.Random(0)
     texts = [edited(rng, text, edits) for text in FULL_TEXTS.values() for edits in range(0, 30, 2)]
