@@ -15,7 +15,7 @@ from bracketloom.llm.html_tree import Element, Page
 
 SCREEN_PIXELS = 1280
 
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:([^;!]*)(!)?", re.IGNORECASE)
+_DECLARATION = re.compile(r"(?:^|;)\s*(display|list-style|visibility|white-space)(?:-type)?\s*:([^;!]*)(!)?", re.I)
 _HIDING_VALUES = ("none", "hidden", "collapse")
 _COMMENT_OR_STRING = re.compile(r"""/\*.*?(?:\*/|\Z)|<!--|-->|"[^"\n]*"?|'[^'\n]*'?""", re.DOTALL)
 _WIDTH_TEST = re.compile(r"\(\s*(min|max)-width\s*:\s*([0-9]+(?:\.[0-9]+)?)(px|r?em)\s*\)")

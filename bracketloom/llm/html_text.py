@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from bracketloom.llm.batches import Columns, map_texts
+from bracketloom.llm.html_markers import list_style, marker
 from bracketloom.llm.html_style import apply_styles
 from bracketloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, Page
 from bracketloom.llm.ragged import Ragged
@@ -56,12 +57,13 @@ class _Inherited(NamedTuple):
 
     visible: bool = True
     white_space: str = "normal"
+    list_style: str = "disc"
 
     def within(self, element: Element) -> _Inherited:
         style = element.style
         visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), self.visible)
         white_space = "pre" if element.tag in _PREFORMATTED else self.white_space
-        return _Inherited(visible, style.get("white-space", white_space))
+        return _Inherited(visible, style.get("white-space", white_space), list_style(element) or self.list_style)
 
 
 class _Cell(NamedTuple):
@@ -121,8 +123,8 @@ class _Flow:
         self._space = self._margin = False
         # What each enclosing block puts before the next line: an indent, or a list marker not yet shown.
         self._prefixes: list[str] = []
-        # For each enclosing list, its next number and its step; None if it has bullets.
-        self._counters: list[list[int] | None] = []
+        # For each enclosing list, its next number and its step.
+        self._counters: list[list[int]] = []
         self._children(root, inherited)
         self._break()
         while self.lines and not self.lines[-1]:
@@ -182,7 +184,7 @@ class _Flow:
         else:
             margin = tag in _WITH_MARGIN and not (tag in LISTS and self._counters)
             self._break(margin)
-            self._prefixes.append(self._marker(element) if tag == "li" else _INDENTS.get(tag, ""))
+            self._prefixes.append(self._marker(element, inherited) if tag == "li" else _INDENTS.get(tag, ""))
             (self._table if tag == "table" else self._list if tag in LISTS else self._children)(element, inherited)
             self._break(margin)
             self._prefixes.pop()
@@ -190,17 +192,15 @@ class _Flow:
     def _list(self, element: Element, inherited: _Inherited) -> None:
         backwards = "reversed" in element.attributes
         first = len(list(_parts(element, inherited, frozenset({"li"})))) if backwards else 1
-        counter = [_number(element, "start", first), -1 if backwards else 1]
-        self._counters.append(counter if element.tag == "ol" else None)
+        self._counters.append([_number(element, "start", first), -1 if backwards else 1])
         self._children(element, inherited)
         self._counters.pop()
 
-    def _marker(self, item: Element) -> str:
-        if not self._counters or not (counter := self._counters[-1]):
-            return "* "
+    def _marker(self, item: Element, inherited: _Inherited) -> str:
+        counter = self._counters[-1] if self._counters else [1, 1]
         number = _number(item, "value", counter[0])
         counter[0] = number + counter[1]
-        return f"{number}. "
+        return marker(inherited.list_style, number)
 
     def _table(self, table: Element, inherited: _Inherited) -> None:
         for caption in _parts(table, inherited, frozenset({"caption"})):
@@ -224,7 +224,7 @@ def extract_text(pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataF
     Nothing is judged to be boilerplate. Scripts, styles and comments are left out, as is what a ``hidden``
     attribute, an inline style, the page's own style sheets, or a closed dialog or details element conceals.
     Linked sheets aren't fetched. Blocks begin on new lines and paragraphs lie a blank line apart. List items
-    get a marker and an indent, and table cells are padded into columns.
+    get an indent and the bullet, number, letter or numeral of their style, and table cells are padded into columns.
 
     Any string is a page, however broken. Null or empty gives an empty text and a null title. Repeated rows
     and null ids each get their result, and no rows give none.

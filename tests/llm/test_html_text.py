@@ -24,6 +24,9 @@ LAYOUTS = {
     "<ul><li>a<li>b<ul><li>c<br>d</ul><li>e</ul>f": "* a\n* b\n  * c\n    d\n* e\n\nf",
     "<ol start=9><li>a<li hidden>x<li>b<br>c<li value=20>d<li>e</ol>": "9. a\n10. b\n    c\n20. d\n21. e",
     "<ol reversed><li>a<li>b</ol>": "2. a\n1. b",
+    "<ol type=a start=26><li>x<li>y<ol type=I start=1994><li>z</ol></ol>": "z. x\naa. y\n    MCMXCIV. z",
+    "<ol type=i start=0><li>w<li>x<li type=A>y<li value=4000>z</ol>": "0. w\ni. x\nB. y\n4000. z",
+    "<ul style='list-style: inside decimal-leading-zero'><li>a<ul><li>b</ul></ul>": "01. a\n    * b",
     "<dl><dt>term<dd>meaning<dt>next</dl><blockquote>quote</blockquote>": "term\n  meaning\nnext\n\n  quote",
     "<table><tr><th>Name<th>N<tr><td>Jo<td>12<tr><td>Alexandra<td>3": "Name       N\nJo         12\nAlexandra  3",
     "<table><td colspan=2>wide cell<td>z<tr><td>a<td>b<td>c</table>": "wide cell  z\na  b       c",
@@ -60,6 +63,7 @@ SHEETS = [
     ("p{display:none} .b{display:none!important}", "<p style=display:block>a<p class=b style=display:block>no", "a"),
     ("div{visibility:hidden} b{visibility:visible}", "<div>no <b>seen</b></div>", "seen"),
     ("span{display:block} code{white-space:pre}", "<span>a</span><code>b  c</code>", "a\nb  c"),
+    ("ul{list-style:none} ol{list-style-type:upper-latin}", "<ul><li>a<ol type=i><li>b</ol></ul>", "  a\n  A. b"),
     ("@media print{p{display:none}} @media screen{b{display:none}}", "<p>seen<b>no", "seen"),
     ("p{display:none} @media (min-width:48em){p{display:block}}", "<p>seen", "seen"),
     ("@media screen and (max-width: 600px){p{display:none}}", "<p>seen", "seen"),
