@@ -2,6 +2,8 @@
 
 Rows take no part if their id is null, or their vector is null, empty or zero or has a null or non-finite
 component. Vectors are compared only with those of the same length. Ties go to the smaller id.
+
+What is broadcast has a row per vector length, so no more rows than the longest vector has components.
 """
 
 from __future__ import annotations
