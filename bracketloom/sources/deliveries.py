@@ -56,16 +56,16 @@ class DeliveryTree:
 def files_in_folder(spark: SparkSession, path: str, stage: int = 1) -> DataFrame:
     """The files that lie directly in a plain folder, hidden ones aside, as one delivery named after it."""
     path = path.rstrip("/")
-    filled = spark.read.format("binaryFile").load(path).select("path", "content")
-    # Spark's listing leaves out files of no bytes.
-    entries = [entry for entry in filesystem.list_folder(spark, path) if not entry.name.startswith(("_", "."))]
-    empty = [(f"{path}/{entry.name}", None) for entry in entries if entry.is_file and not entry.size]
-    name = F.substring_index("path", "/", -1)
-    return filled.unionByName(small_table(spark, empty, filled.schema)).select(
-        F.xxhash64(name).alias("file_id"),
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    filled = spark.read.format("binaryFile").load(path).select(name, "content", "path")
+    listed = small_table(spark, [(f"{path}/{file}",) for file in filesystem.scanned_names(filled)], "path string")
+    # The scan gives no row for a file of no bytes.
+    empty = listed.select(name, "path").join(filled.select("file_name"), "file_name", "left_anti")
+    return filled.unionByName(empty, allowMissingColumns=True).select(
+        F.xxhash64("file_name").alias("file_id"),
         F.lit(path.rsplit("/", 1)[-1]).alias("folder"),
         F.lit(stage).alias("stage"),
-        name.alias("file_name"),
+        "file_name",
         "content",
         "path",
     )

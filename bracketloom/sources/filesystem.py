@@ -6,9 +6,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A finished output holds this file, which says how many files, folders and bytes were written.
 _RECEIPT = "_bracketloom"
@@ -19,12 +19,6 @@ _OUTPUT_ENTRY = re.compile(
 )
 
 
-class Entry(NamedTuple):
-    name: str
-    size: int
-    is_file: bool
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -35,11 +29,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_folder(spark: SparkSession, path: str) -> Iterator[Entry]:
-    """What lies directly in a folder; nothing if the folder doesn't exist."""
+def _last_parts(spark: SparkSession, paths) -> list[str]:
+    """The names in a JVM array of paths, fetched at once: a call for each would cost more than the listing."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies directly in a folder; none if the folder doesn't exist."""
     file_system, location = _locate(spark, path)
-    found = file_system.listStatus(location) if file_system.exists(location) else []
-    return (Entry(status.getPath().getName(), status.getLen(), status.isFile()) for status in found)
+    if not file_system.exists(location):
+        return []
+    return _last_parts(spark, spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location)))
+
+
+def scanned_names(rows: DataFrame) -> list[str]:
+    """The names of the files that Spark has found for a scan, empty ones included."""
+    return list(map(unquote, _last_parts(rows.sparkSession, rows._jdf.inputFiles())))
 
 
 def _inventory(spark: SparkSession, path: str, receipt: str = "") -> str:
@@ -52,11 +58,11 @@ def _inventory(spark: SparkSession, path: str, receipt: str = "") -> str:
 
 def _is_replaceable(spark: SparkSession, path: str, claim: str) -> bool:
     if exists(spark, claim):
-        return all(_OUTPUT_ENTRY.fullmatch(entry.name) for entry in list_folder(spark, path))
+        return all(map(_OUTPUT_ENTRY.fullmatch, list_folder(spark, path)))
     if exists(spark, f"{path}/{_RECEIPT}"):
         receipt = read_text(spark, f"{path}/{_RECEIPT}")
         return receipt == _inventory(spark, path, receipt)
-    return not any(list_folder(spark, path))
+    return not list_folder(spark, path)
 
 
 @contextmanager

@@ -56,7 +56,7 @@ class SeasonTable:
     def version(self) -> Version:
         """The current state; number 0 if nothing has been stored."""
         folder = f"{self._path}/versions"
-        names = [entry.name for entry in filesystem.list_folder(self._spark, folder) if entry.name.endswith(".json")]
+        names = [name for name in filesystem.list_folder(self._spark, folder) if name.endswith(".json")]
         if not names:
             return Version()
         return Version(**json.loads(filesystem.read_text(self._spark, f"{folder}/{max(names)}")))
@@ -111,7 +111,7 @@ class SeasonTable:
         return version
 
     def _values_in(self, folder: str, column: str) -> list[str]:
-        names = [entry.name for entry in filesystem.list_folder(self._spark, f"{self._path}/data/{folder}")]
+        names = filesystem.list_folder(self._spark, f"{self._path}/data/{folder}")
         return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
 
     def _seasons_in(self, write: str) -> list[str]:
