@@ -12,6 +12,7 @@ from bracketloom.matchups.games import MATCHUP, label_games, possible_games
 from bracketloom.settings import DEFAULTS, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive, Tables
 from bracketloom.sources.csv_tables import read_csv
+from bracketloom.sources.workspace import materialize
 
 # The columns of a played game that are not features, with their types.
 EXAMPLE_TYPES = {
@@ -37,7 +38,8 @@ class ModellingTables:
         self._tables = tables
         self._settings = replace(settings, one_row_per_team=True)
         self._seasons = settings.combined_seasons(only)
-        self._features = build_combined_features(tables, settings, only)
+        # Spark takes a join to be as large as the product of its sides. Stored, the features show their true size.
+        self._features = materialize(build_combined_features(tables, settings, only), "combined-features")
 
     def played(self) -> DataFrame:
         """One labelled row per reported tournament game."""
