@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bracketloom.llm.ragged import Ragged, portions
+from bracketloom.operators.timeline import Timeline
 from bracketloom.session import shuffle_partitions
 from bracketloom.sources.workspace import materialize
 
@@ -86,14 +87,23 @@ class Block:
         return self.rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
 
 
-def _with_lots(rows: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The rows with the ``lot`` by which each is dealt, and the bytes that they weigh in all."""
-    drawn, weight = rows.withColumn("lot", F.xxhash64("doc_id", "text")), F.octet_length("text") + _ROW_BYTES
-    lots = drawn.groupBy("lot").agg(F.sum(weight).alias("all"), F.max(weight).alias("one"))
-    total, most_repeated = lots.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
-    if total and most_repeated >= block_bytes:
-        drawn = materialize(rows.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())), "lots")
-    return drawn, total or 1
+def with_lots(rows: DataFrame, identity: Sequence[str], weight: Column) -> tuple[DataFrame, int]:
+    """The rows with a hash ``lot`` by which to deal them evenly, and what they weigh in all.
+
+    No hash of the ``identity`` columns can part rows that are equal in them, so such copies are numbered and
+    their number is hashed too. The lots thus follow from the rows alone, not from their order.
+    """
+    drawn = rows.withColumn("lot", F.xxhash64(*identity))
+    lots = drawn.groupBy("lot").agg(F.sum(weight).alias("weight"), F.count("*").alias("copies"))
+    total, n_repeated = lots.agg(F.sum("weight"), F.count_if(F.col("copies") > 1)).first()
+    if not n_repeated:
+        return drawn, total or 0
+    repeated = materialize(lots.where("copies > 1").select("lot"), "repeated-lots")
+    copies = drawn.join(repeated, "lot", "left_semi").withColumn("serial", F.monotonically_increasing_id())
+    copies = materialize(copies, "copies")
+    numbered = Timeline(copies, ["serial"]).accumulate(copies, ["lot"], {"copy": "1"})
+    redrawn = numbered.withColumn("lot", F.xxhash64("lot", "copy"))
+    return redrawn.select(*drawn.columns).unionByName(drawn.join(repeated, "lot", "left_anti")), total
 
 
 class Blocks:
@@ -102,8 +112,7 @@ class Blocks:
     A block asks each of its questions (how frequent is this word?) once, and the answers are sent back
     to it. So a key has at most one row per block however common it is, and the texts are shuffled
     once however many passes read them. The hash spreads a large source or group of copies, and makes
-    every block the same when a lost task is repeated. No hash can part rows equal in both id and text, so if
-    the repeats of one would fill a block, each row draws a lot of its own, which is stored with it.
+    every block the same when a lost task is repeated.
 
     Args:
         block_bytes: The mean size that blocks don't exceed. To keep all tasks busy they shrink to as little
@@ -114,7 +123,8 @@ class Blocks:
     def __init__(self, docs: DataFrame, block_bytes: int, payload: Column | None = None):
         extra = [] if payload is None else [payload.alias("payload")]
         rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), *extra)
-        drawn, total = _with_lots(rows, block_bytes)
+        drawn, total = with_lots(rows, ["doc_id", "text"], F.octet_length("text") + _ROW_BYTES)
+        total = max(total, 1)
         worth_a_task = math.ceil(4 * total / block_bytes)
         self.tasks = max(min(shuffle_partitions(docs.sparkSession), worth_a_task), math.ceil(total / (1 << 30)))
         self.count = self.tasks * math.ceil(total / block_bytes / self.tasks)

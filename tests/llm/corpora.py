@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +26,9 @@ ODD_TEXTS = [
 
 # Names that the operators use for results or on the way to them.
 CLASHING = (
-    "address block copy digest end group ids kept key label length matches n n_bytes n_tokens n_words node offset "
-    "owner payload quality rank root row score shard start title vector weight width word"
+    "address block bounds cluster content copy digest distance document end facts group ids kept key label length lot "
+    "matches n n_bytes n_tokens n_words node offset owner payload piece pieces position quality rank root row score "
+    "serial shard start title vector weight width word"
 ).split()
 
 
@@ -60,3 +63,11 @@ def awkward_rows(seed: int = 0) -> list[tuple[int | None, str | None]]:
 
 def same_rows(found: Iterable[Iterable], expected: Iterable[Iterable]) -> None:
     assert sorted(map(tuple, found), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
+def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
+    """Run a query in DuckDB over a folder's documents and embeddings."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(sql).to_arrow_table()

@@ -12,7 +12,7 @@ from bracketloom.llm.batches import Blocks, map_texts
 from bracketloom.llm.ragged import Ragged, offsets_of, portions
 from bracketloom.llm.repeats import remove_repeats
 from bracketloom.llm.words import SPACE, cut_before, lower_ascii, ngram_hashes, split_words
-from tests.llm.corpora import corpus
+from tests.llm.corpora import corpus, same_rows
 
 TEXTS = st.lists(st.text("aAZé \t\n\x0b\x08\x0e", max_size=12).map(str.encode), max_size=6)
 
@@ -60,6 +60,16 @@ def test_blocks_are_even_although_all_texts_are_copies(spark, doc_id):
     assert np.sum(sizes) == 6000 and len(sizes) == 16 and np.max(sizes) < 450
 
 
+@pytest.mark.parametrize("repeats", [2, 3000])
+def test_blocks_ignore_the_order_of_the_input_however_often_a_row_repeats(spark, repeats):
+    def contents(block):
+        return {"block": [block.number], "ids": [block.sort_keys()]}
+
+    docs = spark.range(-repeats, 500).selectExpr("greatest(id, -1) AS doc_id", "'text' AS text")
+    one, other = (Blocks(rows, 20_000) for rows in (docs, docs.repartition(3).sortWithinPartitions(F.desc("doc_id"))))
+    same_rows(*(blocks.map(contents, "block int, ids array<long>").collect() for blocks in (one, other)))
+
+
 def test_a_row_repeated_over_many_blocks_keeps_its_text_once(spark):
     text = " ".join(map(str, range(60)))
     docs = spark.range(900).select("id", F.lit(7).alias("doc_id"), F.lit(text).alias("text"))
