@@ -8,8 +8,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bracketloom.llm.best_fit import SEQUENCE_TOKENS, cut_documents, place_pieces
 from bracketloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from bracketloom.llm.clustering import cluster_vectors
 from bracketloom.llm.collisions import Similarity
+from bracketloom.llm.fill_in_middle import UNITS, Infilling, fill_in_middle, restore
 from bracketloom.llm.html_text import extract_text
 from bracketloom.llm.license_templates import read_templates, standard_templates
 from bracketloom.llm.licenses import scan_licenses
@@ -86,6 +89,33 @@ def _pack(docs: DataFrame, options: Namespace) -> DataFrame:
     return assemble_sequences(pieces, options.pad_id)
 
 
+def _best_fit(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Pack the documents' BPE ids into as few sequences as possible, cutting only those that are too long."""
+    pieces = cut_documents(docs, BytePairCodec(options.tokenizer), options.end_id, options.capacity)
+    one_step = {"context_size": F.lit(options.capacity), "step_id": F.lit(0)}
+    placed = place_pieces(pieces, options.capacity).withColumns(one_step)
+    return assemble_sequences(placed, options.pad_id).drop(*one_step)
+
+
+def _fill_in_middle(docs: DataFrame, options: Namespace) -> DataFrame:
+    """Move a drawn middle of some texts to their end, behind sentinels."""
+    settings = options.seed, options.percent, options.spm_percent, options.unit, tuple(options.sentinels)
+    return fill_in_middle(docs, Infilling(*settings))
+
+
+def _restore(transformed: DataFrame, options: Namespace) -> DataFrame:
+    """Turn the output of fill-in-middle back into the source texts."""
+    return restore(transformed, Infilling(sentinels=tuple(options.sentinels)))
+
+
+def _cluster(vectors: DataFrame, options: Namespace) -> DataFrame:
+    """Assign each embedding (vec_id, embedding) to one of k clusters."""
+    clustering = cluster_vectors(vectors, options.k, options.dimensions, options.rounds)
+    if options.centroids:
+        clustering.clusters().write.parquet(options.centroids)
+    return clustering.assignments
+
+
 def _index(vectors: DataFrame, options: Namespace) -> DataFrame:
     """Build a nearest-neighbour index of embeddings (vec_id, embedding)."""
     return build_index(vectors)
@@ -123,12 +153,26 @@ def _parser() -> ArgumentParser:
     likelihood.add_argument("--train", required=True, help="the Parquet documents to learn from")
     for own in (likelihood, command("token-counts", _token_counts)):
         own.add_argument("--vocabulary", required=True, help="a local SentencePiece model")
-    pack = command("pack", _pack)
-    pack.add_argument("--end-id", type=int, required=True, help="the id that follows each document")
-    pack.add_argument("--pad-id", type=int, default=0)
+    pack, best_fit = command("pack", _pack), command("best-fit", _best_fit)
     pack.add_argument("--context-sizes", type=int, nargs="+", default=CONTEXT_SIZES)
-    for own in (pack, command("encode", _encode), command("decode", _decode)):
+    best_fit.add_argument("--capacity", type=int, default=SEQUENCE_TOKENS, help="the ids in a sequence")
+    for own in (pack, best_fit):
+        own.add_argument("--end-id", type=int, required=True, help="the id that follows each document")
+        own.add_argument("--pad-id", type=int, default=0)
+    for own in (pack, best_fit, command("encode", _encode), command("decode", _decode)):
         own.add_argument("--tokenizer", required=True, help="a local JSON file of a BPE tokenizer")
+    infilling = command("fill-in-middle", _fill_in_middle)
+    infilling.add_argument("--seed", type=int, default=Infilling.seed)
+    infilling.add_argument("--percent", type=int, default=Infilling.percent, help="the share of texts to rearrange")
+    infilling.add_argument("--spm-percent", type=int, default=Infilling.spm_percent, help="of those, suffix first")
+    infilling.add_argument("--unit", choices=UNITS, default=Infilling.unit, help="what the cuts fall between")
+    for own in (infilling, command("restore", _restore)):
+        own.add_argument("--sentinels", nargs=3, metavar=("PREFIX", "MIDDLE", "SUFFIX"), default=Infilling.sentinels)
+    cluster = command("cluster", _cluster)
+    cluster.add_argument("-k", type=int, required=True, help="the number of clusters")
+    cluster.add_argument("--dimensions", type=int, required=True, help="vectors of another length are left out")
+    cluster.add_argument("--rounds", type=int, default=10)
+    cluster.add_argument("--centroids", help="a further new folder, for the clusters' centroids, sizes and inertias")
     command("index", _index)
     search = command("search", _search)
     search.add_argument("--index", required=True, help="the output of index")

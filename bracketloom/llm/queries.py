@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bracketloom.llm.best_fit import cut_documents, place_pieces
 from bracketloom.llm.bpe import BytePairCodec, decode_ids, encode_texts, tokenizer_file
+from bracketloom.llm.clustering import cluster_vectors
 from bracketloom.llm.collisions import Similarity
+from bracketloom.llm.fill_in_middle import assemble, output_pieces, source_pieces
 from bracketloom.llm.html_text import extract_text
 from bracketloom.llm.licenses import scan_licenses
 from bracketloom.llm.likelihood import score_documents, train_language_model
@@ -106,3 +109,25 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     carry = ("doc_id", "n_tokens", "ids_sha256")
     decoded = decode_ids(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), codec, carry)
     return decoded.select(*carry, F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of its output and of the text restored from that."""
+    restored = source_pieces(output_pieces(read_corpus_table(spark, data_dir, "documents")))
+    return assemble(restored, with_text=False).withColumnRenamed("sha256", "restored_sha256")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding of 64 components in one of eight clusters, with the inertias and a digest of its centroid."""
+    clustering = cluster_vectors(read_corpus_table(spark, data_dir, "embeddings"), k=8, dimensions=64)
+    clusters = clustering.clusters().withColumn("centroid_sha256", F.sha2("centroid", 256))
+    return clustering.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256", "rescans"
+    )
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or piece of a longer one, lies in sequences of 1024 tokens, with a checksum of its ids."""
+    codec = BytePairCodec(tokenizer_file(BYTE_TOKENIZER))
+    pieces = cut_documents(read_corpus_table(spark, data_dir, "documents"), codec, END_OF_DOCUMENT)
+    return place_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))

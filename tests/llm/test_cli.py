@@ -87,3 +87,26 @@ def test_a_saved_index_is_searched_later(run, stored):
     index = run("index", stored("vectors", vec_id=[1, 2, 3], embedding=[[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]]))
     found = run("search", stored("queries", vec_id=[9], embedding=[[1.0, 3.0]]), "--index", index, "-k", 2)
     assert column(found, "vec_id", "rank") == {1: 2, 2: 1}
+
+
+def test_best_fit_sequences_are_padded_to_the_capacity(run, docs):
+    output = run("best-fit", docs, "--tokenizer", tokenizer_file(BYTE_TOKENIZER), "--end-id", 50256, "--capacity", 48)
+    assert set(map(len, column(output, "ids", "sequence_id").values())) == {4 * 48}
+
+
+def test_rearranged_texts_are_restored_by_their_own_sentinels(run, docs):
+    sentinels = "--sentinels", "[before]", "[between]", "[after]"
+    rearranged = run("fill-in-middle", docs, "--percent", 100, "--unit", "character", *sentinels)
+    assert all("[between]" in text for text in column(rearranged, "text").values())
+    assert column(run("restore", rearranged, *sentinels), "text") == TEXTS
+
+
+def test_clusters_are_written_with_their_centroids(run, stored, tmp_path):
+    vectors = stored("vectors", vec_id=[1, 2, 3], embedding=[[0.0], [1.0], [9.0]])
+    found = run("cluster", vectors, "-k", 2, "--dimensions", 1, "--centroids", tmp_path / "centroids")
+    centroids = column(tmp_path / "centroids", "centroid", "cluster")
+    assert [centroids[cluster] for _, cluster in sorted(column(found, "cluster", "vec_id").items())] == [
+        "512",
+        "512",
+        "9216",
+    ]
