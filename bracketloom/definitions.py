@@ -2,7 +2,8 @@
 
 ``<package>/sql/<job>.sql`` defines the job of that name over views of the source tables, with no
 regard for scale. The tests hold each job to its definition. A file may build on others by naming
-them in a line ``-- uses: a, b``; files in ``sql/parts`` exist only to be built on.
+them in a line ``-- uses: a, b``; files in ``sql/parts`` exist only to be built on. A line
+``-- repeats: a`` stands for the whole query ``a``, to run it again over tables that the file has redefined.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ def defined_jobs() -> list[str]:
 def _with_all_it_uses(name: str) -> dict[str, str]:
     """The SQL of ``name`` by name, preceded by that of everything it builds on."""
     (path,) = _PACKAGE.glob(f"*/sql/**/{name}.sql")
-    text = path.read_text()
+    text = path.read_text(encoding="utf-8")
     texts: dict[str, str] = {}
     for names in re.findall(r"^-- uses: (.*)", text, re.MULTILINE):
         for used in names.split(", "):
             texts |= _with_all_it_uses(used)
-    return texts | {name: text}
+    return texts | {name: re.sub(r"-- repeats: (\w+)", lambda line: definition(line[1]), text)}
 
 
 def definition(name: str) -> str:

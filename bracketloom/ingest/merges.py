@@ -6,7 +6,7 @@ as it stands, so a rerun never takes back a merge, whether it finishes or not.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +32,6 @@ GAME_VALUES = ["w_score", "l_score", "num_ot"]
 RANK = ["season", "ranking_day_num", "system_name", "team_id"]
 SCORING_SUMS = ["games", "points", "opp_points"]
 
-_ARRIVALS = "received_at"
-
 
 def received_before(moment: datetime) -> Column:
     """Whether a row arrived before a moment in UTC, whatever the session's time zone."""
@@ -80,21 +78,8 @@ def added_scoring(figures: DataFrame) -> DataFrame:
     return figures.groupBy(*TEAM_SEASON).agg(*sums, F.max("received_at").alias("received_at"))
 
 
-def add_scoring(table: SeasonTable, games: DataFrame) -> None:
-    """Add the games that were received after all those in the stored figures.
-
-    The table records the last arrival in the same commit as the figures, so no game counts twice.
-    """
-    arrival = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
-    if (stored_until := table.version().feeds.get(_ARRIVALS)) is not None:
-        games = games.where(~received_before(datetime(1970, 1, 1) + timedelta(microseconds=stored_until + 1)))
-    last_arrival = games.agg(F.max(arrival)).first()[0]
-    figures = added_scoring(scored_sides(games, "received_at").withColumn("games", counts_as_game().cast("int")))
-    if last_arrival is not None:
-        table.merge(figures, _ARRIVALS, last_arrival)
-    elif not table.version().number:
-        table.merge(figures)
-    table.compact(MOST_PARTS)
+def _scoring_of(games: DataFrame) -> DataFrame:
+    return added_scoring(scored_sides(games, "received_at").withColumn("games", counts_as_game().cast("int")))
 
 
 def stage_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -134,12 +119,14 @@ def points_allowed_refresh(
     """Scoring figures that are kept current by adding new games to stored sums, not by starting over.
 
     Games received before the cut-off are stored first. ``refreshed`` marks the team-seasons that later ones touch.
+    A game is new if the table hasn't seen its row id, whatever its time of arrival says.
     """
     games = read_table(spark, data_dir, "regular_games")
     table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/scoring", added_scoring)
     if not table.version().number:
-        add_scoring(table, games.where(received_before(cut_off)))
-    add_scoring(table, games)
+        table.merge_unseen(games.where(received_before(cut_off)), _scoring_of)
+    table.merge_unseen(games, _scoring_of)
+    table.compact(MOST_PARTS)
     return table.read().select(
         *TEAM_SEASON,
         *SCORING_SUMS,

@@ -17,11 +17,6 @@ from bracketloom.sources.workspace import new_folder
 MOST_BUCKETS = 100_000
 
 
-def literal_path(path: str) -> str:
-    """A path in which Spark's readers see no pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows of buckets only through its catalog. An external table's entry can go once a plan is made."""
@@ -52,7 +47,7 @@ class Bucketing:
     def read(self, spark: SparkSession, schema: StructType, path: str, folders: Sequence[str] = ()) -> DataFrame:
         """What was written to ``path``, or to some ``folders`` under it, as one table with a task per bucket."""
         keys = ", ".join(self.keys)
-        pattern = literal_path(path) + (f"/{{{','.join(folders)}}}" if folders else "")
+        pattern = f"{path}/{{{','.join(folders)}}}" if folders else path
         location = re.sub(r"['\\]", r"\\\g<0>", pattern)
         with _passing_name(spark) as name:
             spark.sql(

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 # A finished output holds this file, which says how many files, folders and bytes were written.
@@ -15,7 +16,8 @@ _RECEIPT = "_bracketloom"
 
 # The names in the folder of an interrupted table or model.
 _OUTPUT_ENTRY = re.compile(
-    rf"(part-|season=|folder=|__magic|\.spark-staging).*|_temporary|_SUCCESS|{_RECEIPT}|data|metadata|treesMetadata"
+    rf"(part-|season=|folder=|__magic|\.spark-staging).*|_temporary|_SUCCESS|{_RECEIPT}"
+    r"|data|metadata|treesMetadata|stages"
 )
 
 
@@ -29,6 +31,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _last_parts(spark: SparkSession, paths) -> list[str]:
     """The names in a JVM array of paths, fetched at once: a call for each would cost more than the listing."""
     joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
@@ -84,6 +92,17 @@ def own_output(spark: SparkSession, path: str) -> Iterator[str]:
     file_system.rename(_locate(spark, claim)[1], location.suffix(f"/{_RECEIPT}"))
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether an ``own_output`` at this path was written to its end."""
+    return exists(spark, f"{path}/{_RECEIPT}")
+
+
+def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
+    """Write a Spark ML model, in place of an earlier one."""
+    with own_output(spark, path) as mode:
+        (model.write().overwrite() if mode == "overwrite" else model.write()).save(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -110,3 +129,15 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     write_text(spark, path + draft, text)
     if file_system.exists(location) or not file_system.rename(location.suffix(draft), location):
         raise FileExistsError(f"Another writer has already created {path}.")
+
+
+def publish_version(spark: SparkSession, path: str, number: int, text: str) -> None:
+    """Add the file that describes one state of the table at ``path``."""
+    publish_text(spark, f"{path}/versions/{number:012d}.json", text)
+
+
+def read_version(spark: SparkSession, path: str, number: int | None = None) -> str | None:
+    """What was published under a number or, by default, last; None if there is no such version."""
+    wanted = ".json" if number is None else f"{number:012d}.json"
+    names = [name for name in list_folder(spark, f"{path}/versions") if name.endswith(wanted)]
+    return read_text(spark, f"{path}/versions/{max(names)}") if names else None

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from bracketloom.sources.filesystem import own_output
 
+# Parquet keeps the range of values of each row group and of each page. Small ones let a look-up skip more.
+_SKIPPABLE = {"parquet.block.size": 16 << 20, "parquet.page.row.count.limit": 1000}
+
 
 def as_stored(rows: DataFrame, path: str) -> DataFrame:
     """The rows as they stand in the files to which they were written."""
@@ -24,6 +27,12 @@ def save_parquet(rows: DataFrame, path: str) -> DataFrame:
     return as_stored(rows, path)
 
 
+def write_clustered(rows: DataFrame, path: str, *keys: str) -> None:
+    """Write rows in the order of ``keys``, across and within files, so that a filter on the first reads few pages."""
+    with own_output(rows.sparkSession, path) as mode:
+        rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.options(**_SKIPPABLE).parquet(path, mode)
+
+
 def write_by_season(rows: DataFrame, path: str) -> None:
     """Write a folder per season. Rebalancing gives files of a good size, yet shares out a large season."""
     write_parquet(rows.hint("rebalance", "season"), path, "season")

@@ -8,15 +8,20 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bracketloom.session import small_table
 from bracketloom.sources import filesystem
-from bracketloom.sources.parquet_tables import write_by_season
+from bracketloom.sources.parquet_tables import write_by_season, write_parquet
+from bracketloom.sources.schemas import SourceError
+from bracketloom.sources.workspace import materialize
 
 # Jobs compact a season once it has more parts than this, which bounds what a read has to combine.
 MOST_PARTS = 32
 
+_LEDGER, _WORD, _BIT = "ledger", "shiftright(row_id, 6)", "shiftleft(1L, int(row_id & 63))"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -55,11 +60,8 @@ class SeasonTable:
 
     def version(self) -> Version:
         """The current state; number 0 if nothing has been stored."""
-        folder = f"{self._path}/versions"
-        names = [name for name in filesystem.list_folder(self._spark, folder) if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(filesystem.read_text(self._spark, f"{folder}/{max(names)}")))
+        text = filesystem.read_version(self._spark, self._path)
+        return Version(**json.loads(text)) if text else Version()
 
     def read(self) -> DataFrame:
         """The rows of the current version. Seasons in one part are read without a shuffle."""
@@ -89,6 +91,25 @@ class SeasonTable:
         if not version.includes(feed, batch):
             self._commit(changes, version if feed is None else replace(version, feeds=version.feeds | {feed: batch}))
 
+    def merge_unseen(self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the summary of those rows whose unique ``row_id`` no earlier call has taken in.
+
+        A ledger holds the ids as bits, 64 neighbours to a word. Each call that finds new ones adds an entry, which
+        counts only once the version with their summary names it. So no row is missed or counted twice, whenever
+        it arrives and wherever a run is stopped.
+        """
+        version, entry = self.version(), f"{_LEDGER}/{uuid.uuid4().hex}"
+        words = rows.selectExpr(f"{_WORD} AS word", f"{_BIT} AS offered", "0L AS seen")
+        if entries := [f"{self._path}/{feed}" for feed in version.feeds if feed.startswith(_LEDGER)]:
+            words = words.union(self._spark.read.parquet(*entries).selectExpr("word", "0L", "bits"))
+        elif version.number:
+            raise SourceError(f"The table at {self._path} doesn't say which rows it holds. Build it anew.")
+        unseen = words.groupBy("word").agg(F.expr("bit_or(offered) & ~bit_or(seen) AS bits")).where("bits != 0")
+        unseen = materialize(unseen, "unseen-rows")
+        if not version.number or not unseen.isEmpty():
+            write_parquet(unseen, f"{self._path}/{entry}")
+            self.merge(summarize(rows.join(unseen, F.expr(f"word = {_WORD} AND bits & {_BIT} != 0"), "semi")), entry)
+
     def compact(self, most_parts: int = 1) -> None:
         """Rewrite as one part each season that has more than ``most_parts``. No row changes."""
         version = self.version()
@@ -135,6 +156,4 @@ class SeasonTable:
         write_by_season(rows, f"{self._path}/data/write={write}")
         seasons = {season: [*base.seasons.get(season, []), write] for season in self._seasons_in(write)}
         version = Version(base.number + 1, rows.schema.jsonValue(), base.seasons | seasons, base.feeds)
-        filesystem.publish_text(
-            self._spark, f"{self._path}/versions/{version.number:012d}.json", json.dumps(asdict(version))
-        )
+        filesystem.publish_version(self._spark, self._path, version.number, json.dumps(asdict(version)))
