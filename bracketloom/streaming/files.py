@@ -27,7 +27,7 @@ def stream_game_files(spark: SparkSession, data_dir: str, output_dir: str | None
             write_parquet(load_log(parsed), f"{folder}/log/batch={number}")
 
     lines = parse_files(arriving(spark, data_dir, "source_files"), GAME_FILES)
-    catch_up(lines.writeStream.foreachBatch(load), folder)
+    catch_up(spark, lines.writeStream.foreachBatch(load), folder)
     schema = load_log(lines).schema
     if not filesystem.exists(spark, f"{folder}/log"):
         return small_table(spark, [], schema)

@@ -95,5 +95,5 @@ def stream_labelled_matchups(spark: SparkSession, data_dir: str, output_dir: str
     examples = with_expected_margins(games, "exp_score").select(*EXAMPLE, *differences, "exp_score")
 
     folder = stream_folder(spark, output_dir, "labelled_matchups")
-    catch_up(examples.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
+    catch_up(spark, examples.writeStream.format("parquet").option("path", f"{folder}/table"), folder)
     return spark.read.schema(examples.schema).parquet(f"{folder}/table")

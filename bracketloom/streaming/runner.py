@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from bracketloom.session import small_table
+from bracketloom.sources import filesystem
 from bracketloom.sources.archive import Archive
+from bracketloom.sources.schemas import SourceError
 from bracketloom.sources.season_table import MOST_PARTS, SeasonTable
 from bracketloom.sources.workspace import output_folder
 
@@ -17,6 +20,7 @@ FILES_PER_BATCH_SETTING = "spark.bracketloom.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
 _FEED = "stream"
+_STREAM_ID = "stream_id"
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -32,8 +36,32 @@ def stream_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_folder(spark, output_dir)}/{name}"
 
 
-def catch_up(writer: DataStreamWriter, folder: str) -> None:
-    """Process, batch by batch, everything that has arrived since the progress saved in ``folder``."""
+def _require_own_progress(spark: SparkSession, folder: str, last_batch: int | None) -> None:
+    """Give a new stream's outputs and its progress one id, and see that those of an older one still belong together.
+
+    Without its progress a stream numbers its batches from 0 again, and its outputs would take them for repeats.
+    """
+    marks = [f"{folder}/progress/{_STREAM_ID}", f"{folder}/{_STREAM_ID}"]
+    if set(filesystem.list_folder(spark, folder)) <= {"progress", _STREAM_ID}:
+        if filesystem.list_folder(spark, f"{folder}/progress/commits"):
+            raise SourceError(f"The stream at {folder} has lost its outputs. Start it anew in another folder.")
+        stream_id = uuid.uuid4().hex
+        for mark in marks:
+            filesystem.write_text(spark, mark, stream_id)
+        return
+    ids = {filesystem.read_text(spark, mark) if filesystem.exists(spark, mark) else None for mark in marks}
+    reached = "metadata" if last_batch is None else f"offsets/{last_batch}"
+    if len(ids) > 1 or not filesystem.exists(spark, f"{folder}/progress/{reached}"):
+        raise SourceError(f"The stream at {folder} has lost its progress. Restore that, or start in another folder.")
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str, last_batch: int | None = None) -> None:
+    """Process, batch by batch, everything that has arrived since the progress saved in ``folder``.
+
+    Raises:
+        SourceError: If the outputs there, which hold the batches up to ``last_batch``, don't go with the progress.
+    """
+    _require_own_progress(spark, folder, last_batch)
     query = writer.option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -70,7 +98,7 @@ class LiveTable:
         def merge(batch: DataFrame, number: int) -> None:
             self.open(batch.sparkSession, output_dir).merge(self.summarize(batch), _FEED, number)
 
-        catch_up(stream.writeStream.foreachBatch(merge), stream_folder(spark, output_dir, self.name))
-        table = self.open(spark, output_dir)
+        table, folder = self.open(spark, output_dir), stream_folder(spark, output_dir, self.name)
+        catch_up(spark, stream.writeStream.foreachBatch(merge), folder, table.version().feeds.get(_FEED))
         table.compact(MOST_PARTS)
         return table.read() if table.version().number else self.summarize(small_table(spark, [], stream.schema))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from bracketloom.jobs import JOBS
 from bracketloom.settings import TEAM_SEASON
+from bracketloom.sources import filesystem
+from bracketloom.sources.schemas import SourceError
 from bracketloom.sources.season_table import SeasonTable
 from bracketloom.streaming import files
 from bracketloom.streaming.results import RECENT_FORM
@@ -73,6 +76,36 @@ def test_a_batch_that_is_repeated_after_a_stop_counts_once(spark, tmp_path, monk
     assert not list(Path(output).glob("*/progress/state/*"))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_game_upsert", "regular_games"),
+        ("stream_labelled_matchups", "tourney_games"),
+        ("stream_game_files", "source_files"),
+    ],
+)
+def test_outputs_without_their_own_progress_are_refused(spark, tmp_path, name, table):
+    feed = Feed(tmp_path / "in", table)
+    feed.deliver(0)
+    JOBS[name](spark, feed.folder, str(tmp_path / "out"))
+    feed.deliver(1)
+    lost = shutil.copytree(tmp_path / "out", tmp_path / "lost", ignore=shutil.ignore_patterns("progress"))
+    foreign = shutil.copytree(tmp_path / "out", tmp_path / "foreign")
+    filesystem.write_text(spark, str(next(foreign.glob("*/progress/stream_id"))), "another stream")
+    for output in (lost, lost, foreign):
+        with pytest.raises(SourceError, match="lost its progress"):
+            JOBS[name](spark, feed.folder, str(output))
+
+
+def test_progress_that_is_older_than_the_table_is_refused(spark, tmp_path):
+    feed = Feed(tmp_path / "in", "regular_games")
+    feed.deliver(0, 1)
+    JOBS["stream_game_upsert"](spark, feed.folder, str(tmp_path / "out"))
+    rewound = shutil.copytree(tmp_path / "out", tmp_path / "rewound", ignore=shutil.ignore_patterns("1", ".1.crc"))
+    with pytest.raises(SourceError, match="lost its progress"):
+        JOBS["stream_game_upsert"](spark, feed.folder, str(rewound))
+
+
 def test_a_batch_publishes_the_team_seasons_that_it_changed(spark, tmp_path):
     arrivals = tmp_path / "in/regular_games.parquet"
     arrivals.mkdir(parents=True)
