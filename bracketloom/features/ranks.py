@@ -54,14 +54,16 @@ def final_ranks(rankings: DataFrame, settings: FeatureSettings = DEFAULTS) -> Da
     return _pivot(trusted_ranks(rankings, settings).where(is_final_rank(settings)), settings)
 
 
-def stored_rank_summary(rankings: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
-    """Final, earlier and preseason ranks per team-season from one aggregation, null where there are none.
-
-    It is stored so that finding the worst rank costs no further scan of the rankings.
-    """
+def summarize_ranks(rankings: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+    """Final, earlier and preseason ranks per team-season from one aggregation, null where there are none."""
     marked = mark_trusted_ranks(rankings, settings, settings.history_lists, opening=True, how="left")
     used = marked.where(is_final_rank(settings) | F.col("from_last").isNotNull())
-    return materialize(_pivot(used, settings, *earlier_ranks(settings)), "rank-summary")
+    return _pivot(used, settings, *earlier_ranks(settings))
+
+
+def stored_rank_summary(rankings: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+    """The summary of the ranks, stored so that finding the worst rank costs no further scan of the rankings."""
+    return materialize(summarize_ranks(rankings, settings), "rank-summary")
 
 
 def with_unranked_fill(rows: DataFrame, summary: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:

@@ -100,12 +100,15 @@ def with_result_features(teams: DataFrame, tables: Tables, settings: FeatureSett
     is no share. Name another value in ``settings.fills`` to change it.
     """
     form = measure_form(played_games(tables["regular_games"]), settings)
-    joined = with_scoring(teams.join(form, TEAM_SEASON, "left"), stored_summary(tables, settings), settings)
-    return (
-        fill_gaps(joined, {"close_win_perc": 0.0, "win_perc_l10": "means.oppg"}, settings)
-        .withColumn("ppg_oppg_ratio", ratio("ppg", "oppg"))
-        .select(*teams.columns, *RESULT_FEATURES)
-    )
+    joined = with_summarized_results(teams.join(form, TEAM_SEASON, "left"), stored_summary(tables, settings), settings)
+    return joined.select(*teams.columns, *RESULT_FEATURES)
+
+
+def with_summarized_results(teams: DataFrame, summary: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+    """The same from a stored summary of all seasons, where either that or the teams have ``win_perc_l10`` already."""
+    fills = {"close_win_perc": 0.0, "win_perc_l10": "means.oppg"}
+    filled = fill_gaps(with_scoring(teams, summary, settings), fills, settings)
+    return filled.withColumn("ppg_oppg_ratio", ratio("ppg", "oppg"))
 
 
 def with_ppg(teams: DataFrame, tables: Tables, settings: FeatureSettings = DEFAULTS) -> DataFrame:

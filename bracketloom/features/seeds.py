@@ -11,18 +11,33 @@ from bracketloom.operators.joins import look_up, pad_keys
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, WORST_SEED, FeatureSettings
 from bracketloom.sources.archive import Archive
 
+_WORST = {"tourn_seed": WORST_SEED}
+
+
+def _entered_seeds(entries: DataFrame) -> DataFrame:
+    return entries.select(*TEAM_SEASON, seed_number("bracket_code").alias("tourn_seed"))
+
+
+def best_seeds(entries: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+    """One row per entered team-season, with the best ``tourn_seed`` of its entries."""
+    seeds = fill_gaps(_entered_seeds(entries), _WORST, settings)
+    return seeds.groupBy(*TEAM_SEASON).agg(F.min("tourn_seed").alias("tourn_seed"))
+
+
+def with_best_seeds(teams: DataFrame, best: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+    """Add the ``best_seeds``, with the worst seed for teams that have none."""
+    return fill_gaps(teams.join(best, TEAM_SEASON, "left"), _WORST, settings)
+
 
 def seeds_of(spine: DataFrame, entries: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
     """``tourn_seed`` for the spine's teams: a row per bracket entry, or one row with the best seed.
 
     A team without an entry, and an entry without a readable code, get the worst seed.
     """
-    worst = {"tourn_seed": WORST_SEED}
-    seeds = entries.select(*TEAM_SEASON, seed_number("bracket_code").alias("tourn_seed"))
-    if not settings.one_row_per_team:
-        return fill_gaps(look_up(pad_keys(seeds, spine), spine, TEAM_SEASON, "left_semi"), worst, settings)
-    best = fill_gaps(seeds, worst, settings).groupBy(*TEAM_SEASON).agg(F.min("tourn_seed").alias("tourn_seed"))
-    return fill_gaps(spine.join(best, TEAM_SEASON, "left"), worst, settings)
+    if settings.one_row_per_team:
+        return with_best_seeds(spine, best_seeds(entries, settings), settings)
+    seeds = look_up(pad_keys(_entered_seeds(entries), spine), spine, TEAM_SEASON, "left_semi")
+    return fill_gaps(seeds, _WORST, settings)
 
 
 def seed_feature(spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
