@@ -18,6 +18,14 @@ def is_utf8(content: Column) -> Column:
     return content.isNull() | F.is_valid_utf8(content.cast("string"))
 
 
+def as_utf8(content: Column) -> Column:
+    """The bytes as they are if they are UTF-8. Others are read as Windows-1252, its undefined bytes as U+FFFD."""
+    differing = bytes(range(0x80, 0xA0))
+    latin = F.decode(content, "ISO-8859-1")
+    recoded = F.translate(latin, differing.decode("latin-1"), differing.decode("cp1252", errors="replace"))
+    return F.when(is_utf8(content), content).otherwise(recoded.cast("binary"))
+
+
 def lines_of(content: Column) -> Column:
     """The non-empty lines of a file, without byte-order mark or line ends; none unless it is UTF-8."""
     text = F.coalesce(F.try_validate_utf8(content.cast("string")), F.lit(""))

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.constants import constant_array
+from bracketloom.ingest.column_types import data_lines, infer_columns, merge_columns, typed_value
 from bracketloom.ingest.formats import FILE, FILE_FORMATS, open_files
+from bracketloom.session import concurrently
 from bracketloom.sources.archive import read_table
-from bracketloom.sources.csv_tables import csv_reader, write_csv
+from bracketloom.sources.csv_tables import write_csv
 from bracketloom.sources.deliveries import DeliveryTree
 from bracketloom.sources.parquet_tables import write_parquet
 from bracketloom.sources.workspace import output_folder
@@ -29,27 +33,40 @@ def describe_files(files: DataFrame) -> DataFrame:
         F.when(readable, F.size("header")).alias("n_columns"),
         F.when(readable, F.size("lines")).cast("bigint").alias("n_rows"),
         "file_name",
-        "path",
     )
 
 
-def _tree_in(spark: SparkSession, output_dir: str) -> DeliveryTree:
-    return DeliveryTree(spark, f"{output_dir}/deliveries")
+def _distinct_names(headings: Sequence[str]) -> list[str]:
+    """Column names for headings. One that is empty, or repeats another in any case, gets its position added."""
+    names: dict[str, str] = {}
+    for position, name in enumerate(headings, start=1):
+        while not name or name.lower() in names:
+            name += f"_{position}"
+        names[name.lower()] = name
+    return list(names.values())
 
 
 class Catalog:
-    """A stored list of delivered files, through which each readable one opens as a table."""
+    """Delivered files, laid out by folder and stage, of which each readable one opens as a table.
+
+    Attributes:
+        entries: One row per file, with its status and size.
+        columns: One row per column of a readable file, with its inferred type.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._spark = spark
-        self._tree = _tree_in(spark, output_dir)
+        self._tree = DeliveryTree(spark, f"{output_dir}/deliveries")
         self.entries = spark.read.parquet(f"{output_dir}/catalog")
+        self.columns = spark.read.parquet(f"{output_dir}/catalog_columns")
 
     @classmethod
     def build(cls, files: DataFrame, output_dir: str) -> Catalog:
-        """Catalogue the files, and name those that are skipped in the CSV table ``skipped_files``."""
-        write_parquet(describe_files(files), f"{output_dir}/catalog")
-        catalog = cls(files.sparkSession, output_dir)
+        """Lay the files out and catalogue them, naming those that are skipped in the CSV table ``skipped_files``."""
+        tree = DeliveryTree(files.sparkSession, f"{output_dir}/deliveries")
+        tree.lay_out(files)
+        tables = {"catalog": describe_files(tree.files()), "catalog_columns": infer_columns(tree.files())}
+        concurrently(tree.spark, [partial(write_parquet, tables[name], f"{output_dir}/{name}") for name in tables])
+        catalog = cls(tree.spark, output_dir)
         write_csv(catalog.skipped(), f"{output_dir}/skipped_files")
         logger.info("The files that cannot be opened are named in %s/skipped_files", output_dir)
         return catalog
@@ -59,7 +76,7 @@ class Catalog:
         return self.entries.where(F.col("status") != "ok").select(*FILE, "file_name", "status")
 
     def table(self, folder: str, stage: int, stem: str) -> DataFrame:
-        """One file as a table, with inferred types. Of several of that name, the one with the greatest id."""
+        """One file as a table, in its inferred types. Of several of that name, the one with the greatest id."""
         file = self._delivery(folder, stage).where(F.col("stem") == stem).first()
         if file is None:
             raise KeyError(f"Stage {stage} of {folder} has no readable file with the stem {stem}.")
@@ -73,16 +90,31 @@ class Catalog:
             self._open(file).createOrReplaceTempView(name)
         return list(files)
 
+    def stacked(self, file_name: str, stage: int) -> DataFrame:
+        """All desks' files of one name as one table, with their file_id.
+
+        Columns are matched by heading, each in the type that fits it in every file. A file that lacks one has nulls.
+        """
+        wanted = (F.col("file_name") == file_name) & (F.col("stage") == stage)
+        merged = merge_columns(self.columns.join(self.entries.where(wanted), "file_id", "left_semi"))
+        types = dict(merged.orderBy("position", "column_name").drop("position").collect())
+        fields = {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in types}
+        values = [typed_value(fields[name], inferred_type) for name, inferred_type in types.items()]
+        lines = data_lines(self._tree.files().where(wanted))
+        return lines.select("file_id", *values).toDF(*_distinct_names(["file_id", *types]))
+
     def _delivery(self, folder: str, stage: int) -> DataFrame:
-        """The newest readable file of each stem."""
+        """The newest readable file of each stem, with its ``schema``."""
         files = self.entries.where((F.col("folder") == folder) & (F.col("stage") == stage) & (F.col("status") == "ok"))
-        newest = [F.max("file_id").alias("file_id"), F.max_by("path", "file_id").alias("path")]
-        return files.groupBy("folder", "stage", "stem").agg(*newest)
+        newest = files.groupBy("folder", "stage", "stem").agg(F.max("file_id").alias("file_id"))
+        schema = F.array_sort(F.collect_list(F.struct("position", "column_name", "inferred_type")))
+        return newest.join(self.columns, "file_id").groupBy(*newest.columns).agg(schema.alias("schema"))
 
     def _open(self, file: Row) -> DataFrame:
-        path = file.path or self._tree.unpack(file.folder, file.stage, file.file_id)
-        literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-        return csv_reader(self._spark).csv(literal_path, inferSchema=True)
+        """A plan that reads the file. No job is run for it."""
+        own = self._tree.files(file.folder).where((F.col("stage") == file.stage) & (F.col("file_id") == file.file_id))
+        values = [typed_value(F.get("fields", position - 1), inferred) for position, _, inferred in file.schema]
+        return data_lines(own).select(*values).toDF(*_distinct_names([name for _, name, _ in file.schema]))
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -107,10 +139,17 @@ def source_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Afterwards ``Catalog(spark, output_dir)`` opens any readable file as a table.
     """
-    output_dir = output_folder(spark, output_dir)
-    tree = _tree_in(spark, output_dir)
-    tree.lay_out(read_table(spark, data_dir, "source_files"))
-    return Catalog.build(tree.files(), output_dir).entries.drop("file_name", "path")
+    catalog = Catalog.build(read_table(spark, data_dir, "source_files"), output_folder(spark, output_dir))
+    return catalog.entries.drop("file_name")
+
+
+def source_column_types(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What the delivered files hold, without a declared schema: each column's inferred type and missing values.
+
+    Afterwards ``Catalog(spark, output_dir)`` opens any readable file in those types.
+    """
+    catalog = Catalog.build(read_table(spark, data_dir, "source_files"), output_folder(spark, output_dir))
+    return catalog.columns.drop("fitting_types")
 
 
 def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

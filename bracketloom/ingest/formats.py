@@ -85,7 +85,9 @@ BRACKET_FILES = FileFormat(
 TEAM_FILES = FileFormat(
     "teams", (_TEAM, replace(_LEAGUE, key=False, needed=False), Field("TeamName", "team_name", "string", key=False))
 )
+SPELLING_FILES = FileFormat("team_spellings", (Field("TeamNameSpelling", "spelling", "string", key=False), _TEAM))
 
+# The formats that a stage must bring for the features and forecasts.
 FILE_FORMATS = (GAME_FILES, RANKING_FILES, COACH_FILES, BRACKET_FILES, TEAM_FILES)
 
 FILE = ["file_id", "folder", "stage"]
@@ -113,7 +115,8 @@ def open_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _in_chunks(lines: Column) -> Column:
+def in_chunks(lines: Column) -> Column:
+    """A file's lines in arrays of ``LINES_PER_CHUNK``; one empty array if there are none."""
     starts = F.sequence(F.lit(1), F.greatest(F.size(lines), F.lit(1)), F.lit(LINES_PER_CHUNK))
     return F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_CHUNK))
 
@@ -131,7 +134,7 @@ def parse_files(files: DataFrame, file_format: FileFormat) -> DataFrame:
         open_files(files.where(F.col("file_name") == file_format.file_name))
         .withColumns({"positions": positions, "width": F.size("header")})
         .withColumn("fault", F.coalesce("fault", F.when(lacks_column, "missing_column")))
-        .withColumn("chunk", F.explode_outer(F.when(F.isnull("fault"), _in_chunks(F.col("lines")))))
+        .withColumn("chunk", F.explode_outer(F.when(F.isnull("fault"), in_chunks(F.col("lines")))))
         .select(*FILE, "fault", "positions", "width", "chunk")
     )
     lines = spread(chunks).withColumn("raw_line", F.explode_outer("chunk"))

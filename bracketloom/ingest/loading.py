@@ -27,20 +27,24 @@ def _delivered(file_format: FileFormat, stage: int) -> Column:
     return (F.col("stage") == stage) & (F.col("file_name") == file_format.file_name)
 
 
-def load_stage(files: DataFrame, file_format: FileFormat, stage: int, output_dir: str | None = None) -> DataFrame:
-    """Load one stage's files of a format, and return the loaded rows.
+def load_files(files: DataFrame, file_format: FileFormat, path: str) -> DataFrame:
+    """Load the files of a format, and return the loaded rows.
 
-    They go to ``<output_dir>/stage_<n>/<table>``, stored by season if they have one, and what doesn't
-    load goes to ``<table>_quarantine`` beside it. A rerun replaces both, so it adds no rows.
+    They go to ``path``, stored by season if they have one, and what doesn't load goes to
+    ``<path>_quarantine``. A rerun replaces both, so it adds no rows.
     """
-    output_dir = output_folder(files.sparkSession, output_dir)
-    path = f"{output_dir}/stage_{stage}/{file_format.table}"
     save = save_by_season if "season" in file_format.columns else save_parquet
-    with persisted(parse_files(files.where(_delivered(file_format, stage)), file_format)) as parsed:
+    with persisted(parse_files(files, file_format)) as parsed:
         save_parquet(rejected_rows(parsed), f"{path}_quarantine")
         return save(loaded_rows(parsed, file_format), path)
 
 
+def load_stage(files: DataFrame, file_format: FileFormat, stage: int, output_dir: str | None = None) -> DataFrame:
+    """Load one stage's files of a format into ``<output_dir>/stage_<n>/<table>``."""
+    path = f"{output_folder(files.sparkSession, output_dir)}/stage_{stage}/{file_format.table}"
+    return load_files(files.where(_delivered(file_format, stage)), file_format, path)
+
+
 def game_files_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stage: int = FINAL_STAGE
 ) -> DataFrame:

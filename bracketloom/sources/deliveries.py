@@ -1,4 +1,4 @@
-"""Delivered files on storage, as rows of file_id, folder, stage, file_name, content and path."""
+"""Delivered files on storage, as rows of file_id, folder, stage, file_name and content."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from bracketloom.session import small_table
 from bracketloom.sources import filesystem
 from bracketloom.sources.parquet_tables import write_parquet
-from bracketloom.sources.workspace import new_folder
 
 _PACKED = "file_id bigint, desk string, file_name string, content binary, folder string, stage int"
 _LONGEST_NAME = 100
@@ -26,7 +25,7 @@ class DeliveryTree:
     """Files laid out under ``<root>/folder=<desk>/stage=<n>``, packed as rows of Parquet with their true names.
 
     However many files there are, storage sees only folders and stages, and listing them is a scan
-    that the tasks share. A packed file has no path until it is unpacked.
+    that the tasks share.
     """
 
     spark: SparkSession
@@ -37,35 +36,26 @@ class DeliveryTree:
         placed = source_files.withColumns({"desk": F.col("folder"), "folder": _safe(F.col("folder"))})
         write_parquet(placed.hint("rebalance", "folder", "stage"), self.root, "folder", "stage")
 
-    def files(self) -> DataFrame:
-        """List the tree. A filter by stage spares the other stages from being read."""
-        no_path = F.lit(None).cast("string").alias("path")
-        return self._packed().select("file_id", F.col("desk").alias("folder"), "stage", "file_name", "content", no_path)
-
-    def unpack(self, folder: str, stage: int, file_id: int) -> str:
-        """Write one file out in the shared folder, where any of Spark's readers can open it; return its path."""
-        wanted = (F.col("folder") == _safe(F.lit(folder))) & (F.col("stage") == stage) & (F.col("file_id") == file_id)
-        path = new_folder(self.spark, "file")
-        self._packed().where(wanted).select(F.col("content").cast("string")).write.text(path)
-        return path
-
-    def _packed(self) -> DataFrame:
-        return self.spark.read.schema(_PACKED).parquet(self.root)
+    def files(self, folder: str | None = None) -> DataFrame:
+        """List the tree, or read only one desk's folder. A filter by stage spares the other stages too."""
+        packed = self.spark.read.schema(_PACKED).parquet(self.root)
+        if folder is not None:
+            packed = packed.where((F.col("folder") == _safe(F.lit(folder))) & (F.col("desk") == folder))
+        return packed.select("file_id", F.col("desk").alias("folder"), "stage", "file_name", "content")
 
 
 def files_in_folder(spark: SparkSession, path: str, stage: int = 1) -> DataFrame:
     """The files that lie directly in a plain folder, hidden ones aside, as one delivery named after it."""
     path = path.rstrip("/")
     name = F.substring_index("path", "/", -1).alias("file_name")
-    filled = spark.read.format("binaryFile").load(path).select(name, "content", "path")
-    listed = small_table(spark, [(f"{path}/{file}",) for file in filesystem.scanned_names(filled)], "path string")
+    filled = spark.read.format("binaryFile").load(path).select(name, "content")
+    listed = small_table(spark, zip(filesystem.scanned_names(filled)), "file_name string")
     # The scan gives no row for a file of no bytes.
-    empty = listed.select(name, "path").join(filled.select("file_name"), "file_name", "left_anti")
+    empty = listed.join(filled.select("file_name"), "file_name", "left_anti")
     return filled.unionByName(empty, allowMissingColumns=True).select(
         F.xxhash64("file_name").alias("file_id"),
         F.lit(path.rsplit("/", 1)[-1]).alias("folder"),
         F.lit(stage).alias("stage"),
         "file_name",
         "content",
-        "path",
     )

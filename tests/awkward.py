@@ -47,10 +47,19 @@ GAME_LINES = [
     GAME_HEADER,
 ]
 RANK_LINES = [b"2023,1,MOR,7,1", b'2023,1,"M,""R"" ",7,', b"2023,1,,7,1", b"2023,1,AP,7,x", b"2023,1, ,7,2"]
+SPELLING_LINES = [b"7,vacant", b"7,vacant", b"8, VACANT ", b"9,z\xe9n\xf6", b"9,  ", b"9,", b"x,ada", b"3,far", b"4,a"]
+MIXED_LINES = [
+    b"flag,whole,huge,real,,text,FLAG,nothing",
+    b'true,+7,1,"1.",1,1,TRUE,NA',
+    b"False,-0,9223372036854775808,.5e-3,1e,true,1,null",
+    b'"n/a",009,NaN,1E999,2, 1',
+    b"x,x,x,x,x,x,x,x,x",
+    b'""',
+]
 
 
 def awkward_files() -> list[dict]:
-    games, ranks = "regular_games.csv", "rankings.csv"
+    games, ranks, spellings = "regular_games.csv", "rankings.csv", "team_spellings.csv"
     files = [
         ("a", 1, games, b"\n".join([GAME_HEADER, *GAME_LINES[2:], b"2022,9,1,5,2,4,N,0", b"2023,8,1,5,2,4,N,"])),
         ("a", 2, games, BOM + b"\r\n\r\n".join([b"", GAME_HEADER, *GAME_LINES, b""])),
@@ -73,6 +82,11 @@ def awkward_files() -> list[dict]:
         ("long " * 90, 1, "é" * 300 + ".csv", b"x\n"),
         ("a", 1, "abc", b"x\n1\r"),
         ("a", 1, ".hidden*[1].csv", b"x,y\n1,2\n"),
+        ("c", 1, "mixed.csv", b"\n".join(MIXED_LINES)),
+        ("a", 1, spellings, b"\r\n".join([b"TeamID,TeamNameSpelling", *SPELLING_LINES])),
+        ("b", 2, spellings, BOM + "TeamNameSpelling,TeamID\nvacant,7\nZÉNÖ😀Q,9\n\ufffd\ufffd€€€,9".encode()),
+        ("c", 1, spellings, b"Spelling,TeamID\nvacant,1"),
+        ("c", 1, "teams.csv", b"TeamName,TeamID\n\x81\x9d\x80\x80\x80,5\nvacan,100\n"),
     ]
     columns = ("file_id", "folder", "stage", "file_name", "content")
     return [dict(zip(columns, (file_id, *file))) for file_id, file in enumerate(files, start=-1)]
