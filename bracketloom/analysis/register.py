@@ -18,20 +18,22 @@ from bracketloom.sources.schemas import SourceError
 WATCHED_TEAMS = (1246, 1211, 1211)
 
 
-def find_teams(teams: DataFrame, *asked: Iterable[int] | DataFrame) -> DataFrame:
-    """The register's row, unchanged and once, for each id in some lists or in the team columns of some tables.
-
-    An id that the register lacks gives no row.
-    """
+def distinct_ids(spark: SparkSession, *asked: Iterable[int] | DataFrame) -> DataFrame:
+    """Each ``team_id`` in some lists or in the team columns of some tables, once."""
 
     def ids_in(source: Iterable[int] | DataFrame) -> DataFrame:
         if not isinstance(source, DataFrame):
-            return small_table(teams.sparkSession, zip(source), "team_id bigint")
+            return small_table(spark, zip(source), "team_id bigint")
         if not team_columns(source):
             raise SourceError("The table of ids has no column whose name ends in team_id.")
         return source.select(F.explode(F.array(*team_columns(source)).cast("array<bigint>")).alias("team_id"))
 
-    return teams.join(reduce(DataFrame.union, map(ids_in, asked), ids_in([])).distinct(), "team_id", "left_semi")
+    return reduce(DataFrame.union, map(ids_in, asked), ids_in([])).dropna().distinct()
+
+
+def find_teams(teams: DataFrame, *asked: Iterable[int] | DataFrame) -> DataFrame:
+    """The register's row, unchanged, for each of the ``distinct_ids`` that it has."""
+    return teams.join(distinct_ids(teams.sparkSession, *asked), "team_id", "left_semi")
 
 
 def team_lookup(
