@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +63,7 @@ def team_columns(rows: DataFrame) -> list[str]:
 
 def involving(rows: DataFrame, *team_ids: int) -> DataFrame:
     """The matchups, predictions or features that have one of the teams on any side, newest season first."""
-    found = rows.where(F.arrays_overlap(F.array(*team_columns(rows)), F.lit(list(team_ids))))
+    found = rows.where(reduce(or_, [F.col(name).isin(*team_ids) for name in team_columns(rows)], F.lit(False)))
     return found.orderBy(F.desc("season")) if "season" in rows.columns else found
 
 

@@ -24,6 +24,13 @@ def unscalable_steps(rows: DataFrame) -> list[str]:
     return [step for step, pattern in UNSCALABLE.items() if re.search(pattern, plan)]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scan hands on."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def largest_task_share(rows: DataFrame) -> float:
     sizes = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
     return max(sizes.values()) / sizes.total()
