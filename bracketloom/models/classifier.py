@@ -18,12 +18,15 @@ from bracketloom.session import small_table
 from bracketloom.settings import DEFAULTS, FeatureSettings
 from bracketloom.sources import filesystem
 from bracketloom.sources.schemas import SourceError
-from bracketloom.sources.workspace import enable_checkpoints, materialize, new_folder
+from bracketloom.sources.workspace import checkpointed, enable_checkpoints, materialize, new_folder
 
 # Spark's trees take finite values only. These stand-ins keep the order, and let a split single them out.
 INFINITE = 1e30
 MISSING = -2e30
 
+# A fit that is validated stops at the first tree that lowers the validation loss by less than this share.
+LEAST_IMPROVEMENT = 1e-9
+
 NODE_SCHEMA = (
     "tree int, node int, left_child int, right_child int, feature_index int, threshold double, "
     "n_rows bigint, value double"
@@ -44,6 +47,18 @@ class Boosting:
     trees: int = 25
     seed: int = 1
 
+    def learner(self) -> GBTClassifier:
+        """Spark's estimator with these settings. It learns ``y`` from the vector ``features``."""
+        return GBTClassifier(
+            labelCol="y",
+            predictionCol="_predicted_class",
+            stepSize=self.learning_rate,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.least_leaf_rows,
+            maxIter=self.trees,
+            seed=self.seed,
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_text(spark, path, json.dumps(asdict(self), indent=2))
 
@@ -57,12 +72,18 @@ class Boosting:
 STANDARD_BOOSTING = Boosting()
 
 
+def in_fitting_order(rows: DataFrame) -> DataFrame:
+    """Spark ML samples and adds up rows as they lie. Placed by their ids, the same rows always give the same fit."""
+    return rows.repartition("row_id").sortWithinPartitions("row_id")
+
+
 @dataclass(frozen=True)
 class Examples:
     """Matchups whose ``features`` are packed, in that order, into the array of finite doubles ``values``."""
 
     rows: DataFrame
     features: tuple[str, ...]
+    is_placed: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = ()) -> Examples:
@@ -96,7 +117,11 @@ class Examples:
 
     def stored(self) -> Examples:
         """These examples written to the shared folder, so that fits and lost executors start from there."""
-        return replace(self, rows=materialize(self.rows, "examples"))
+        return Examples(materialize(self.rows, "examples"), self.features)
+
+    def placed(self) -> Examples:
+        """These examples checkpointed in the order in which they are fitted, so that no fit shuffles them again."""
+        return Examples(checkpointed(in_fitting_order(self.rows)), self.features, is_placed=True)
 
     def values_of(self, features: Sequence[str]) -> Column:
         """The named features as an array, in that order."""
@@ -106,9 +131,9 @@ class Examples:
         return F.expr(f"transform(array({positions}), position -> `values`[position])")
 
     def labelled_vectors(self, features: Sequence[str]) -> DataFrame:
-        """The columns y and features for Spark ML, which adds up rows as they lie; so they are placed by id."""
+        """The columns y and features for Spark ML, in the order in which they are fitted."""
         rows = self.rows.select("row_id", "y", self.values_of(features).alias("values"))
-        placed = rows.repartition("row_id").sortWithinPartitions("row_id")
+        placed = rows if self.is_placed else in_fitting_order(rows)
         return placed.select("y", array_to_vector(F.col("values")).alias("features"))
 
 
@@ -128,23 +153,26 @@ class WinModel:
 
     @classmethod
     def fit(
-        cls, training: Examples, boosting: Boosting = STANDARD_BOOSTING, features: Sequence[str] | None = None
+        cls,
+        training: Examples,
+        boosting: Boosting = STANDARD_BOOSTING,
+        features: Sequence[str] | None = None,
+        validation: Examples | None = None,
     ) -> WinModel:
-        """Learn ``y`` from the named features, or from all."""
+        """Learn ``y`` from the named features, or from all.
+
+        With ``validation`` games, trees are added only for as long as each one lowers the loss on those.
+        """
         features = tuple(features or training.features)
         if not training.size:
             return cls(features, None)
         enable_checkpoints(training.rows.sparkSession)
-        learner = GBTClassifier(
-            labelCol="y",
-            predictionCol="_predicted_class",
-            stepSize=boosting.learning_rate,
-            maxDepth=boosting.depth,
-            minInstancesPerNode=boosting.least_leaf_rows,
-            maxIter=boosting.trees,
-            seed=boosting.seed,
-        )
-        return cls(features, learner.fit(training.labelled_vectors(features)))
+        learner, rows = boosting.learner(), training.labelled_vectors(features)
+        if validation and validation.size:
+            learner.setParams(validationIndicatorCol="validates", validationTol=LEAST_IMPROVEMENT)
+            judges = validation.labelled_vectors(features).withColumn("validates", F.lit(True))
+            rows = rows.withColumn("validates", F.lit(False)).union(judges)
+        return cls(features, learner.fit(rows))
 
     def predict(self, examples: Examples, name: str = "prediction") -> Examples:
         """The examples with this model's probability in a new column."""
@@ -194,9 +222,7 @@ class WinModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees and the feature names under ``path``, in place of an earlier model."""
         if self.trees:
-            with filesystem.own_output(spark, f"{path}/trees") as mode:
-                writer = self.trees.write()
-                (writer.overwrite() if mode == "overwrite" else writer).save(f"{path}/trees")
+            filesystem.save_model(spark, self.trees, f"{path}/trees")
         description = {"features": self.features, "trees": self.trees.uid if self.trees else None}
         filesystem.write_text(spark, f"{path}/model.json", json.dumps(description, indent=2))
 

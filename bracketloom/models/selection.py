@@ -37,12 +37,13 @@ def sweep_thresholds(
 ) -> DataFrame:
     """For each importance, the log loss in ``season`` of a model fitted on the features that reach it.
 
-    Each distinct threshold gets a fit. With ``hard``, predictions are rounded to 0 or 1 before they are scored.
+    Each distinct threshold gets a fit, and the training rows are shuffled once for all of them. With ``hard``,
+    predictions are rounded to 0 or 1 before they are scored.
     """
     spark = examples.rows.sparkSession
     positions = list(enumerate(sorted(importances.values()), start=1))[first_position - 1 :]
     thresholds = sorted({threshold for _, threshold in positions})
-    training, holdout = examples.before(season), examples.during(season)
+    training, holdout = examples.before(season).placed(), examples.during(season)
     prediction = F.bround("prediction") if hard else F.col("prediction")
 
     def loss_at(threshold: float) -> float | None:

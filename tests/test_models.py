@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import itertools
 import math
-from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from bracketloom.cli import main
-from bracketloom.matchups.modelling import EXAMPLE_TYPES
 from bracketloom.models import selection, stacking
 from bracketloom.models.attribution import attribute, contributions
 from bracketloom.models.classifier import Boosting, Examples, WinModel
@@ -22,24 +20,14 @@ from bracketloom.models.tuning import tune
 from bracketloom.session import small_table
 from bracketloom.settings import Seasons
 from tests.comparing import assert_same_rows, by_key, tuples
+from tests.invented_games import FEATURES, QUICK, invented_games
+from tests.plan_checks import physical_plan
 from tests.scores import loss_of
 
-QUICK = Boosting(trees=3, least_leaf_rows=5)
-FEATURES = ["strong", "weak", "gappy", "noise", "more_noise", "constant"]
-
 
 @pytest.fixture(scope="module")
 def examples(spark) -> Examples:
-    """Invented games of three seasons, decided by three features of which one is often null, NaN or infinite."""
-    random, rows = Random(2), []
-    for row_id in range(450):
-        strong, weak, noise, more_noise = (random.gauss(0, 1) for _ in range(4))
-        gappy = random.choice([None, math.nan, math.inf, -math.inf, 1.0])
-        won = 2 * strong + weak + 2 * (gappy == math.inf) + random.gauss(0, 1) > 0
-        game = (row_id, 2020 + row_id % 3, f"m{row_id // 6}", 1, 2, float(won))
-        rows.append((*game, strong, weak, gappy, noise, more_noise, 1.0))
-    types = {**EXAMPLE_TYPES, **dict.fromkeys(FEATURES, "double")}
-    return Examples.of(small_table(spark, rows, ", ".join(map(" ".join, types.items())))).stored()
+    return Examples.of(invented_games(spark)).stored()
 
 
 @pytest.fixture(scope="module")
@@ -174,6 +162,18 @@ def test_the_sweep_fits_once_per_distinct_threshold_with_the_callers_settings(sp
     assert {boosting for boosting, _ in fits} == {Boosting(depth=9, trees=7)}
 
 
+def test_no_fit_of_the_sweep_shuffles_its_rows(examples, model, monkeypatch):
+    plans = []
+
+    def recording_fit(training, boosting, features):
+        plans.append(physical_plan(training.labelled_vectors(features)))
+        return WinModel(tuple(features), None)
+
+    monkeypatch.setattr(WinModel, "fit", recording_fit)
+    sweep_thresholds(examples, 2022, model.importances, first_position=1)
+    assert len(plans) > 2 and not any("Exchange" in plan for plan in plans)
+
+
 def test_tuning_scores_each_stage_as_a_fit_of_that_length_would(examples):
     later_flipped = Examples(examples.rows.withColumn("y", F.expr("if(season > 2021, 1 - y, y)")), examples.features)
     chosen, table = tune(later_flipped, Seasons(2021, 2021), Boosting(trees=10), depths=(2, 1))
