@@ -8,10 +8,14 @@ from bracketloom.definitions import definition
 from bracketloom.matchups.games import involving, labelled_games
 from bracketloom.models.attribution import feature_attribution
 from bracketloom.models.brackets import title_odds
+from bracketloom.models.calibration import calibrated_predictions
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, WinModel, load_examples
 from bracketloom.models.evaluation import season_backtest, win_model_holdout
 from bracketloom.models.forecast import candidate_predictions, saved_model_scoring
+from bracketloom.models.gap_fills import fitted_gap_fills
+from bracketloom.models.learning_curve import full_size_win_model
 from bracketloom.models.new_season import new_season_forecast
+from bracketloom.models.permutation import permutation_importance
 from bracketloom.models.selection import (
     SWEEP_BOOSTING,
     feature_importance,
@@ -20,6 +24,7 @@ from bracketloom.models.selection import (
     top_feature_refit,
 )
 from bracketloom.models.stacking import stacked_win_model
+from bracketloom.models.team_chances import team_prediction_lookup
 from bracketloom.models.tuning import win_model_tuning
 from bracketloom.plans.matchup_files import model_input
 from tests.comparing import assert_same_rows, by_key, run_sql
@@ -157,3 +162,46 @@ def test_title_odds_favour_the_winners(spark, large_sample_dir):
 def test_the_new_seasons_forecast_follows_the_seeds(spark, large_sample_dir):
     forecast = new_season_forecast(spark, large_sample_dir).toPandas()
     assert forecast["match_id"].is_unique and forecast["prediction"].corr(forecast["tourn_seed_diff"]) < -0.4
+
+
+def test_a_thousand_rounds_overfit_and_validation_stops_in_time(spark, run, holdout, tmp_path):
+    curve = run(full_size_win_model, str(tmp_path)).toPandas().set_index("n_rounds").sort_index()
+    (chosen,), held_out = curve.index[curve["chosen"]], curve["holdout_log_loss"]
+    assert list(curve.index) == list(range(1, 1001)) and (curve["train_log_loss"].iloc[99::100].diff()[1:] < 0).all()
+    assert held_out[STANDARD_BOOSTING.trees] == pytest.approx(holdout["log_loss"].iloc[0])
+    assert held_out[chosen] < min(0.62, held_out[1000])
+    assert Boosting.load(spark, str(tmp_path / "stopped_boosting.json")) == Boosting(trees=chosen)
+
+
+def test_gap_fills(run, large_sample_dir):
+    fills = run(fitted_gap_fills)
+    assert_same_rows(fills.drop("log_loss"), run_sql(large_sample_dir, definition("feature_gaps")))
+    assert fills.first().log_loss < 0.6
+
+
+def test_calibration(spark, run, holdout, tmp_path):
+    games = run(calibrated_predictions, str(tmp_path)).where("season = 2021").toPandas().set_index("row_id").sort_index()
+    assert games["raw_prediction"].to_numpy() == pytest.approx(holdout["prediction"].to_numpy())
+    assert area_under_roc(games["y"], games["prediction"]) > 0.75
+    bands, losses = (
+        spark.read.csv(str(tmp_path / name), header=True, inferSchema=True)
+        for name in ("reliability", "calibration_losses")
+    )
+    assert dict(bands.groupBy("calibration").sum("n_games").collect()) == {"before": len(games), "after": len(games)}
+    expected = {"before": holdout["log_loss"].iloc[0], "after": loss_of(games["y"], games["prediction"])}
+    assert by_key(losses, "calibration", "log_loss") == pytest.approx(expected)
+
+
+def test_permutation_importance(run, holdout, importance):
+    found = run(permutation_importance).toPandas().merge(importance, on="feature")
+    assert len(found) == 197 and found["base_log_loss"].to_numpy() == pytest.approx(holdout["log_loss"].iloc[0])
+    assert found["loss_increase"].max() > 0.002 and not found["loss_increase"][found["importance"] == 0].any()
+
+
+def test_top_seeds_are_favoured_in_the_stored_chances(spark, large_sample_dir):
+    found = team_prediction_lookup(spark, large_sample_dir)
+    assert_same_rows(found.drop("win_probability"), run_sql(large_sample_dir, definition("followed_matchups")))
+    teams, games = run_sql(large_sample_dir, definition("combined_feature_set")).to_pandas(), found.toPandas()
+    seeds = teams.set_index(["season", "team_id"])["tourn_seed"]
+    own, opposing = (games.join(seeds, on=["season", side])["tourn_seed"] for side in ("team_id", "opp_team_id"))
+    assert games["win_probability"].corr(own - opposing) < -0.4
