@@ -12,13 +12,16 @@ from dataclasses import fields, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.analysis.register import find_teams
+from bracketloom.analysis.spellings import find_teams_by_name
 from bracketloom.ingest.catalog import Catalog
 from bracketloom.jobs import JOB_GROUPS, JOBS, summary
 from bracketloom.matchups.games import involving, team_columns
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting
 from bracketloom.models.forecast import SCORED_SEASONS, score_with_saved_model
+from bracketloom.models.team_chances import look_up_chances
 from bracketloom.plans.feature_files import configured_feature_build
 from bracketloom.plans.full_build import build_stage
+from bracketloom.plans.store_refresh import refresh_store
 from bracketloom.session import build_session
 from bracketloom.settings import DEFAULTS, FINAL_STAGE, PREDICTION_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import read_table
@@ -90,6 +93,11 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("data_dir")
     features.set_defaults(action=_features)
 
+    store = commands.add_parser("store", parents=[printed, switches], help="bring a feature store up to date")
+    store.add_argument("data_dir")
+    store.add_argument("store_dir", help="the store's folder; the values that change in it are printed")
+    store.set_defaults(action=_store)
+
     score = commands.add_parser("score", parents=[output, switches], help="score an archive's games with a saved model")
     score.add_argument("model", help="the folder of the saved model")
     score.add_argument("data_dir")
@@ -97,12 +105,17 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--season", type=int, default=SCORED_SEASONS.last, help="the season of the possible games")
     score.set_defaults(action=_score)
 
-    teams = commands.add_parser("teams", parents=[printed], help="look team ids up in an archive's register")
+    teams = commands.add_parser("teams", parents=[printed], help="look ids or names up in an archive's register")
     teams.add_argument("data_dir")
-    ids = teams.add_mutually_exclusive_group(required=True)
-    ids.add_argument("--ids", type=int, nargs="+", metavar="ID")
-    ids.add_argument("--ids-from", metavar="PATH", help="a CSV table with team ids, such as a feature or matchup file")
     teams.set_defaults(action=_teams)
+    chances = commands.add_parser("chances", parents=[printed], help="look teams up in the stored, scored matchups")
+    chances.add_argument("table", help="the team_chances table of team_prediction_lookup")
+    chances.set_defaults(action=_chances)
+    for command in (chances, teams):
+        ids = command.add_mutually_exclusive_group(required=True)
+        ids.add_argument("--ids", type=int, nargs="+", metavar="ID")
+        ids.add_argument("--ids-from", metavar="PATH", help="a CSV table with team ids, such as a matchup file")
+    ids.add_argument("--names", nargs="+", metavar="NAME", help="find the teams whose names are nearest to these")
 
     convert = commands.add_parser("import", parents=[stage], help="turn CSV sources into a new Parquet archive")
     convert.add_argument("archive_dir")
@@ -110,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     catalog = commands.add_parser("catalog", parents=[output], help="report which files of a folder open as tables")
     catalog.add_argument("folder")
+    catalog.add_argument("--columns", action="store_true", help="print each column's inferred type instead")
     catalog.set_defaults(action=_catalog)
     return parser
 
@@ -180,9 +194,25 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(score_with_saved_model(spark, *arguments), options)
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show(refresh_store(spark, options.data_dir, options.store_dir, _settings(options)), options)
+
+
+def _asked_ids(spark: SparkSession, options: argparse.Namespace) -> list[int] | DataFrame:
+    return options.ids or csv_reader(spark).csv(options.ids_from)
+
+
 def _teams(spark: SparkSession, options: argparse.Namespace) -> None:
-    asked = options.ids or csv_reader(spark).csv(options.ids_from)
-    _show(find_teams(read_table(spark, options.data_dir, "teams"), asked).orderBy("team_id"), options)
+    if options.names:
+        found = find_teams_by_name(spark, options.data_dir, options.names).orderBy("spelling", "position")
+    else:
+        found = find_teams(read_table(spark, options.data_dir, "teams"), _asked_ids(spark, options)).orderBy("team_id")
+    _show(found, options)
+
+
+def _chances(spark: SparkSession, options: argparse.Namespace) -> None:
+    found = look_up_chances(spark, options.table, _asked_ids(spark, options))
+    _show(found.orderBy("team_id", found["season"].desc(), "win_probability"), options)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -192,7 +222,12 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     catalog = Catalog.build(files_in_folder(spark, options.folder), output_folder(spark, options.output_dir))
-    _show(catalog.entries.select("file_name", "status", "n_columns", "n_rows").orderBy("status", "file_name"), options)
+    if options.columns:
+        named = catalog.entries.select("file_id", "file_name").join(catalog.columns, "file_id")
+        report = named.drop("file_id", "fitting_types").orderBy("file_name", "position")
+    else:
+        report = catalog.entries.select("file_name", "status", "n_columns", "n_rows").orderBy("status", "file_name")
+    _show(report, options)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -13,6 +13,7 @@ from bracketloom.analysis import (
     register,
     screening,
     source_checks,
+    spellings,
 )
 from bracketloom.features import (
     box_scores,
@@ -32,15 +33,20 @@ from bracketloom.matchups import comparison, games
 from bracketloom.models import (
     attribution,
     brackets,
+    calibration,
     evaluation,
     forecast,
+    gap_fills,
+    learning_curve,
     new_season,
+    permutation,
     points,
     selection,
     stacking,
+    team_chances,
     tuning,
 )
-from bracketloom.plans import feature_files, full_build, matchup_files
+from bracketloom.plans import feature_files, full_build, matchup_files, store_refresh
 from bracketloom.streaming import files as file_streams
 from bracketloom.streaming import rankings as ranking_streams
 from bracketloom.streaming import results as result_streams
@@ -51,6 +57,7 @@ JOB_GROUPS = {
         feature_files.rank_feature_set,
         feature_files.combined_feature_set,
         feature_files.configured_feature_build,
+        store_refresh.feature_store_refresh,
         full_build.full_build_run,
         matchup_files.stats_matchup_table,
         matchup_files.rank_matchup_table,
@@ -95,6 +102,7 @@ JOB_GROUPS = {
     ),
     "Deliveries": (
         catalog.source_catalog,
+        catalog.source_column_types,
         catalog.source_schema_check,
         loading.game_files_load,
         loading.ranking_files_load,
@@ -134,6 +142,7 @@ JOB_GROUPS = {
         ranking_systems.approx_rank_quantiles,
         ranking_systems.approx_system_coverage,
         register.team_lookup,
+        spellings.team_name_matching,
         screening.feature_label_correlation,
         screening.feature_redundancy,
         screening.approx_matchup_profile,
@@ -146,6 +155,7 @@ JOB_GROUPS = {
         evaluation.season_backtest,
         forecast.candidate_predictions,
         forecast.saved_model_scoring,
+        team_chances.team_prediction_lookup,
         new_season.new_season_forecast,
         brackets.title_odds,
         points.log_points_regression,
@@ -155,6 +165,10 @@ JOB_GROUPS = {
         selection.importance_threshold_sweep,
         stacking.stacked_win_model,
         tuning.win_model_tuning,
+        learning_curve.full_size_win_model,
+        gap_fills.fitted_gap_fills,
+        calibration.calibrated_predictions,
+        permutation.permutation_importance,
     ),
 }
 
