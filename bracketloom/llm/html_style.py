@@ -98,14 +98,15 @@ class _Cascade:
             for place, step in enumerate(rule.steps):
                 self._steps_named[min(step.names, default="*")].append((number, place))
 
-    def descend(self, element: Element, above: frozenset = frozenset(), by_parent: frozenset = frozenset()) -> None:
-        matched = frozenset(self._matches(element, above, by_parent)) if self._rules else above
-        if matched or "style" in element.attributes:
-            element.style = self._style(element, matched)
-        above = above if matched <= above else above | matched
-        for child in element.children:
-            if isinstance(child, Element):
-                self.descend(child, above, matched)
+    def descend(self, root: Element) -> None:
+        waiting = [(root, frozenset(), frozenset())]
+        while waiting:
+            element, above, by_parent = waiting.pop()
+            matched = frozenset(self._matches(element, above, by_parent)) if self._rules else above
+            if matched or "style" in element.attributes:
+                element.style = self._style(element, matched)
+            above = above if matched <= above else above | matched
+            waiting += [(child, above, matched) for child in element.children if isinstance(child, Element)]
 
     def _matches(self, element: Element, above: frozenset, by_parent: frozenset) -> Iterator[tuple[int, int]]:
         classes = (f".{name}" for name in element.attributes.get("class", "").split())
@@ -130,7 +131,7 @@ class _Cascade:
 
 def apply_styles(page: Page) -> None:
     """Set each element's ``style``. Important declarations win, then inline ones, the most specific, the last."""
-    sheets = ("".join(sheet.children) for sheet in page.sheets if _suits_screen(sheet.attributes.get("media", "")))
+    sheets = (sheet.text() for sheet in page.sheets if _suits_screen(sheet.attributes.get("media", "")))
     root = Element("html", page.body.attributes)
     root.children.append(page.body)
     _Cascade([rule for sheet in sheets for rule in _rules(sheet)]).descend(root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, count
+from itertools import accumulate, chain, count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from bracketloom.llm.batches import Columns, map_texts
 from bracketloom.llm.html_markers import list_style, marker
 from bracketloom.llm.html_style import apply_styles
-from bracketloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, TABLE_PARTS, Element, Page
+from bracketloom.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, Page
 from bracketloom.llm.ragged import Ragged
 
 # From the HTML standard's default style sheet: elements that show no text, that have a margin above and
@@ -25,19 +25,95 @@ _UNRENDERED = frozenset(
 _WITH_MARGIN = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _PREFORMATTED = frozenset(("listing", "pre", "textarea", "xmp"))
 
-_ON_OWN_LINE = BLOCKS | TABLE_PARTS | {"option", "textarea"}
+_USUAL_DISPLAY = {
+    **dict.fromkeys(BLOCKS | {"option", "textarea"}, "block"),
+    **dict.fromkeys(CELLS, "table-cell"),
+    "table": "table",
+    "caption": "table-caption",
+    "thead": "table-header-group",
+    "tbody": "table-row-group",
+    "tfoot": "table-footer-group",
+    "tr": "table-row",
+}
+# What a table consists of, in the order in which it is shown, and all that belongs inside one.
+_SECTIONS = ("table-caption", "table-header-group", "table-row-group", "table-footer-group")
+_IN_TABLE = frozenset((*_SECTIONS, "table-row", "table-cell"))
+
 _INDENTS = {"blockquote": "  ", "dd": "  "}
+# Lines move no further right than this, or the spaces before nested lists would grow as the square of the page.
+_RIGHT_EDGE = 1000
 _COLUMN_GAP = "  "
-# A longer cell is shown whole, but doesn't make every other row of its column as wide.
-_WIDEST_COLUMN = 80
+# The HTML standard's limit.
 _WIDEST_SPAN = 1000
 _COLLAPSIBLE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 
+# Laying out an element's content, which yields the same work for an inner element whenever that has to come first.
+_Steps = Iterator["_Steps"]
+
+
+def _run(steps: _Steps) -> None:
+    """Do nested work with a stack of its own, so that no page is too deep."""
+    stack = [steps]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+
+
+def _display(node: Element | str) -> str:
+    if isinstance(node, str):
+        return "inline"
+    if node.tag in _UNRENDERED:
+        return "none"
+    hidden = "hidden" in node.attributes or (node.tag == "dialog" and "open" not in node.attributes)
+    return node.style.get("display", "none" if hidden else _USUAL_DISPLAY.get(node.tag, "inline"))
+
+
+def _shown(parent: Element) -> list[tuple[Element | str, str]]:
+    """The children that are displayed, and how."""
+    shown = [(child, display) for child in parent.children if (display := _display(child)) != "none"]
+    if parent.tag == "details" and "open" not in parent.attributes:
+        return [entry for entry in shown if _has_tag(entry[0], "summary")][:1]
+    return shown
+
+
+def _has_tag(node: Element | str, tag: str) -> bool:
+    return isinstance(node, Element) and node.tag == tag
+
+
+def _is_blank(node: Element | str) -> bool:
+    return isinstance(node, str) and not node.strip()
 
-def _is_displayed(element: Element) -> bool:
-    closed_dialog = element.tag == "dialog" and "open" not in element.attributes
-    by_default = "none" if "hidden" in element.attributes or closed_dialog else "inline"
-    return element.tag not in _UNRENDERED and element.style.get("display", by_default) != "none"
+
+def _implied_box(display: str, children: list[Element | str]) -> Element:
+    box = Element("")
+    box.style, box.children = {"display": display}, children
+    return box
+
+
+def _table_parts(parent: Element, accepted: Sequence[str], implied: str) -> list[Element]:
+    """The children that are displayed in an ``accepted`` way, with a box supplied around each run of others."""
+    parts = []
+    for fits, entries in groupby(_shown(parent), lambda entry: entry[1] in accepted):
+        run = [child for child, _ in entries]
+        parts += run if fits else [] if all(map(_is_blank, run)) else [_implied_box(implied, run)]
+    return parts
+
+
+def _flowing(parent: Element) -> Iterator[tuple[Element | str, str]]:
+    """The ``_shown`` children, with a table supplied around each run of cells or rows."""
+    strays: list[Element | str] = []
+    for child, display in _shown(parent):
+        if display in _IN_TABLE or (strays and _is_blank(child)):
+            strays.append(child)
+            continue
+        if strays:
+            yield _implied_box("table", strays), "table"
+            strays = []
+        yield child, display
+    if strays:
+        yield _implied_box("table", strays), "table"
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -72,35 +148,30 @@ class _Cell(NamedTuple):
     lines: list[str]
 
 
-def _parts(parent: Element, inherited: _Inherited, tags: frozenset[str]) -> Iterator[tuple[Element, _Inherited]]:
-    for child in parent.children:
-        if isinstance(child, Element) and child.tag in tags and _is_displayed(child):
-            yield child, inherited.within(child)
-
+def _grid(group: Element, inherited: _Inherited, rows: list[list[_Cell]]) -> _Steps:
+    """Add the rendered cells of each of a group's rows to ``rows``, placed around those that span several."""
+    own, taken_until = _table_parts(group, ["table-row"], "table-row"), {}
+    for number, row in enumerate(own):
+        cells, column, in_row = [], 0, inherited.within(row)
+        for cell in _table_parts(row, ["table-cell"], "table-cell"):
+            while (above := taken_until.get(column)) and above[0] > number:
+                column += above[1]
+            span, flow = min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN), _Flow()
+            taken_until[column] = number + (_number(cell, "rowspan", 1) or len(own)), span
+            yield flow.lay_out(cell, in_row.within(cell))
+            cells += [_Cell(column, span, flow.lines)] if flow.lines else []
+            column += span
+        rows.append(cells)
 
-def _grid(table: Element, inherited: _Inherited) -> Iterator[list[_Cell]]:
-    """The rendered cells of each row, the head first and the foot last, placed around those that span rows."""
-    groups = sorted(_parts(table, inherited, ROW_GROUPS), key=lambda part: {"thead": 0, "tfoot": 2}.get(part[0].tag, 1))
-    for group in groups:
-        taken_until: dict[int, tuple[int, int]] = {}
-        for number, row in enumerate(_parts(*group, frozenset({"tr"}))):
-            cells, column = [], 0
-            for cell, in_cell in _parts(*row, CELLS):
-                while (above := taken_until.get(column)) and above[0] > number:
-                    column += above[1]
-                span = min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
-                taken_until[column] = number + (_number(cell, "rowspan", 1) or len(group[0].children)), span
-                cells.append(_Cell(column, span, _Flow(cell, in_cell).lines))
-                column += span
-            yield [cell for cell in cells if cell.lines]
 
-
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
+def _aligned(rows: list[list[_Cell]]) -> list[str]:
     """The lines of a table, in which the cells of a column begin at the same place. Empty columns take no room."""
-    widths = dict.fromkeys(sorted({cell.column for cells in rows for cell in cells}), 0)
+    widths, lines = dict.fromkeys(sorted({cell.column for cells in rows for cell in cells}), 0), []
+    if len(widths) == 1:
+        return list(chain.from_iterable(cell.lines for cells in rows for cell in cells))
     for cell in sorted((cell for cells in rows for cell in cells), key=lambda cell: cell.span):
         spanned = [column for column in range(cell.column, cell.column + cell.span) if column in widths]
-        needed = min(max(map(_width, cell.lines)), _WIDEST_COLUMN) + len(_COLUMN_GAP)
+        needed = max(map(_width, cell.lines)) + len(_COLUMN_GAP)
         widths[spanned[-1]] += max(0, needed - sum(widths[column] for column in spanned))
     starts = dict(zip(widths, accumulate(widths.values(), initial=0)))
     for cells in rows:
@@ -111,21 +182,24 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             for cell in cells:
                 parts.append(" " * (starts[cell.column] - used) + cell.lines[number] + _COLUMN_GAP)
                 used += _width(parts[-1])
-            yield "".join(parts).rstrip(" ")
+            lines.append("".join(parts).rstrip(" "))
+    return lines
 
 
 class _Flow:
     """Lays the content of an element out in ``lines``."""
 
-    def __init__(self, root: Element, inherited: _Inherited):
+    def __init__(self):
         self.lines: list[str] = []
         self._line: list[str] = []
         self._space = self._margin = False
-        # What each enclosing block puts before the next line: an indent, or a list marker not yet shown.
-        self._prefixes: list[str] = []
+        # The columns that the enclosing blocks take up, and the indents and list markers of those without a line yet.
+        self._indent, self._prefixes = 0, []
         # For each enclosing list, its next number and its step.
         self._counters: list[list[int]] = []
-        self._children(root, inherited)
+
+    def lay_out(self, root: Element, inherited: _Inherited) -> _Steps:
+        yield self._content(root, inherited)
         self._break()
         while self.lines and not self.lines[-1]:
             self.lines.pop()
@@ -133,8 +207,8 @@ class _Flow:
     def _write(self, text: str) -> None:
         if not self._line:
             self.lines += [""] if self._margin and self.lines and self.lines[-1] else []
-            self._line.append("".join(self._prefixes))
-            self._prefixes = [" " * len(prefix) for prefix in self._prefixes]
+            self._line = [" " * min(self._indent, _RIGHT_EDGE), "".join(self._prefixes)]
+            self._indent, self._prefixes = self._indent + len(self._line[1]), []
         elif self._space:
             self._line.append(" ")
         self._line.append(text)
@@ -158,43 +232,39 @@ class _Flow:
                 self._write(shown)
                 self._space = line[-1] != shown[-1]
 
-    def _children(self, parent: Element, inherited: _Inherited) -> None:
-        children = parent.children
-        if parent.tag == "details" and "open" not in parent.attributes:
-            children = [summary for summary, _ in _parts(parent, inherited, frozenset({"summary"}))][:1]
-        for number, child in enumerate(children):
-            if isinstance(child, Element):
-                if _is_displayed(child):
-                    self._element(child, inherited.within(child))
-            elif inherited.visible:
+    def _content(self, parent: Element, inherited: _Inherited) -> _Steps:
+        if parent.tag in LISTS:
+            backwards = "reversed" in parent.attributes
+            first = sum(_has_tag(child, "li") for child, _ in _shown(parent)) if backwards else 1
+            self._counters.append([_number(parent, "start", first), -1 if backwards else 1])
+        if parent.tag == "input" and inherited.visible:
+            if parent.attributes.get("type", "").lower() not in ("checkbox", "hidden", "password", "radio"):
+                self._text(f" {parent.attributes.get('value', '')} ", "normal")
+        for number, (child, display) in enumerate(_flowing(parent)):
+            if isinstance(child, str):
                 opens_preformatted = not number and parent.tag in _PREFORMATTED
-                self._text(child.removeprefix("\n") if opens_preformatted else child, inherited.white_space)
-
-    def _element(self, element: Element, inherited: _Inherited) -> None:
-        tag = element.tag
-        display = element.style.get("display", "block" if tag in _ON_OWN_LINE else "inline")
-        if tag == "br":
-            self._break(even_if_empty=True)
-        elif tag == "input":
-            shows_value = element.attributes.get("type", "").lower() not in ("checkbox", "hidden", "password", "radio")
-            if shows_value and inherited.visible:
-                self._text(f" {element.attributes.get('value', '')} ", "normal")
-        elif display.startswith(("inline", "contents")) and tag != "table":
-            self._children(element, inherited)
-        else:
-            margin = tag in _WITH_MARGIN and not (tag in LISTS and self._counters)
-            self._break(margin)
-            self._prefixes.append(self._marker(element, inherited) if tag == "li" else _INDENTS.get(tag, ""))
-            (self._table if tag == "table" else self._list if tag in LISTS else self._children)(element, inherited)
-            self._break(margin)
+                if inherited.visible:
+                    self._text(child.removeprefix("\n") if opens_preformatted else child, inherited.white_space)
+            elif child.tag == "br":
+                self._break(even_if_empty=True)
+            elif display.startswith(("inline", "contents")) and display != "inline-table":
+                yield self._content(child, inherited.within(child))
+            else:
+                yield from self._block(child, inherited.within(child), is_table=display.endswith("table"))
+        if parent.tag in LISTS:
+            self._counters.pop()
+
+    def _block(self, element: Element, inherited: _Inherited, is_table: bool) -> _Steps:
+        margin = element.tag in _WITH_MARGIN and not (element.tag in LISTS and self._counters)
+        prefix = self._marker(element, inherited) if element.tag == "li" else _INDENTS.get(element.tag, "")
+        self._break(margin)
+        self._prefixes.append(prefix)
+        yield (self._table if is_table else self._content)(element, inherited)
+        self._break(margin)
+        if self._prefixes:
             self._prefixes.pop()
-
-    def _list(self, element: Element, inherited: _Inherited) -> None:
-        backwards = "reversed" in element.attributes
-        first = len(list(_parts(element, inherited, frozenset({"li"})))) if backwards else 1
-        self._counters.append([_number(element, "start", first), -1 if backwards else 1])
-        self._children(element, inherited)
-        self._counters.pop()
+        else:
+            self._indent -= len(prefix)
 
     def _marker(self, item: Element, inherited: _Inherited) -> str:
         counter = self._counters[-1] if self._counters else [1, 1]
@@ -202,20 +272,27 @@ class _Flow:
         counter[0] = number + counter[1]
         return marker(inherited.list_style, number)
 
-    def _table(self, table: Element, inherited: _Inherited) -> None:
-        for caption in _parts(table, inherited, frozenset({"caption"})):
-            self._element(*caption)
-        for line in _aligned(list(_grid(table, inherited))):
-            self._write(line)
+    def _table(self, table: Element, inherited: _Inherited) -> _Steps:
+        sections, rows = _table_parts(table, _SECTIONS, "table-row-group"), []
+        for section in sorted(sections, key=lambda section: _SECTIONS.index(_display(section))):
+            if _display(section) == "table-caption":
+                yield self._block(section, inherited.within(section), is_table=False)
+            else:
+                yield _grid(section, inherited.within(section), rows)
+        if lines := _aligned(rows):
+            self._write(lines[0])
             self._break()
+            indent = " " * min(self._indent, _RIGHT_EDGE)
+            self.lines += [line and indent + line for line in lines[1:]] if indent else lines[1:]
 
 
 def render(html: str) -> tuple[str | None, str]:
     """A page's title, if it has one, and its visible text."""
-    page = Page(html)
+    page, flow = Page(html), _Flow()
     apply_styles(page)
-    lines = _Flow(page.body, _Inherited().within(page.body)).lines if _is_displayed(page.body) else []
-    return page.title, "\n".join(lines)
+    if _display(page.body) != "none":
+        _run(flow.lay_out(page.body, _Inherited().within(page.body)))
+    return page.title, "\n".join(flow.lines)
 
 
 def extract_text(pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataFrame:
@@ -226,8 +303,8 @@ def extract_text(pages: DataFrame, carry: Sequence[str] = ("page_id",)) -> DataF
     Linked sheets aren't fetched. Blocks begin on new lines and paragraphs lie a blank line apart. List items
     get an indent and the bullet, number, letter or numeral of their style, and table cells are padded into columns.
 
-    Any string is a page, however broken. Null or empty gives an empty text and a null title. Repeated rows
-    and null ids each get their result, and no rows give none.
+    Any string is a page, however broken or deeply nested. Null or empty gives an empty text and a null title.
+    Repeated rows and null ids each get their result, and no rows give none.
     """
 
     def extract(batch: Ragged) -> Columns:

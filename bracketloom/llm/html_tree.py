@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Set
+from collections import defaultdict
+from collections.abc import Iterator, Sequence, Set
 from html import unescape
 
 # Element categories of the HTML standard's parsing rules.
@@ -36,11 +36,16 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("rp", "rt"), ({"rp", "rt"}, _SCOPE | {"ruby"})),
 }
 
-# As in browsers, elements nested deeper than a limit become siblings.
-MAX_DEPTH = 128
+# In SVG and MathML: the elements whose content is HTML again, and the HTML tags that end the drawing or formula.
+_HOLDING_HTML = frozenset("desc foreignobject mi mn mo ms mtext title".split())
+_BREAKING_OUT = HEADINGS.union(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta nobr ol p pre ruby "
+    "s small span strike strong sub sup table tt u ul var".split()
+)
 
 _MARKUP = re.compile(r"<(?:(/?)([A-Za-z][^\s/>]*)|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""[\s/]*(?:([^\s/>][^\s/>=]*)(?:\s*=\s*("[^"]*"?|'[^']*'?|[^\s>]*))?|>|\Z)""", re.ASCII)
+_CDATA = re.compile(r"<!\[CDATA\[(.*?)(?:\]\]>|\Z)", re.DOTALL)
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -49,22 +54,37 @@ def _decoded(text: str) -> str:
 
 
 class Element:
-    __slots__ = ("tag", "attributes", "children", "depth", "style")
+    """A node of the tree. It is ``foreign`` if it belongs to SVG or MathML."""
+
+    __slots__ = ("tag", "attributes", "children", "foreign", "style")
 
     def __init__(self, tag: str, attributes: dict[str, str] | None = None):
         self.tag, self.attributes = tag, attributes or {}
         self.children: list[Element | str] = []
-        self.depth = 0
+        self.foreign = False
         self.style: dict[str, str] = {}
 
+    def text(self) -> str:
+        """The text that lies directly in it."""
+        return "".join(child for child in self.children if isinstance(child, str))
+
+    def holds_foreign(self) -> bool:
+        return self.foreign and self.tag not in _HOLDING_HTML
+
 
-def _tokens(html: str) -> Iterator[tuple[str, str | Element]]:
-    """("text", text), ("start", element), ("empty", element) or ("end", tag). Comments and declarations give none."""
+def _tokens(html: str, opened: Sequence[Element]) -> Iterator[tuple[str, str | Element]]:
+    """("text", text), ("start", element), ("empty", element) or ("end", tag). Comments and declarations give none.
+
+    ``opened`` is the builder's stack, which it keeps current. Foreign elements have CDATA sections and no raw text.
+    """
     at = 0
     while markup := _MARKUP.search(html, at):
         yield "text", _decoded(html[at : markup.start()])
         at = markup.end()
         if not markup[2]:
+            if opened[-1].foreign and (section := _CDATA.match(html, markup.start())):
+                yield "text", section[1]
+                at = section.end()
             continue
         element = Element(markup[2].lower())
         while (attribute := _ATTRIBUTE.match(html, at))[1]:
@@ -74,7 +94,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str | Element]]:
         at = attribute.end()
         if markup[1]:
             yield "end", element.tag
-        elif element.tag in RAW_TEXT:
+        elif element.tag in RAW_TEXT and not opened[-1].holds_foreign():
             end = re.compile(rf"</{element.tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE).search(html, at)
             content, at = html[at : end.start()], end.end()
             yield "start", element
@@ -93,8 +113,10 @@ class Page:
         self.sheets: list[Element] = []
         self._title: Element | None = None
         self._open = [self.body]
-        self._open_tags: Counter[str] = Counter()
-        for kind, token in _tokens(re.sub(r"\r\n?", "\n", html.removeprefix("\N{BYTE ORDER MARK}")).replace("\0", "")):
+        # By tag, where the elements that haven't ended lie in the stack, so that none is ever searched for.
+        self._depths: dict[str, list[int]] = defaultdict(list, body=[0])
+        html = re.sub(r"\r\n?", "\n", html.removeprefix("\N{BYTE ORDER MARK}")).replace("\0", "")
+        for kind, token in _tokens(html, self._open):
             if kind == "text":
                 self._add(token)
             elif kind == "end":
@@ -104,7 +126,7 @@ class Page:
 
     @property
     def title(self) -> str | None:
-        return self._title and " ".join("".join(self._title.children).split())
+        return self._title and " ".join(self._title.text().split())
 
     def _add(self, node: Element | str) -> None:
         """Append to the innermost open element. What strays between a table's cells goes before the table."""
@@ -116,23 +138,28 @@ class Page:
 
     def _push(self, element: Element) -> None:
         self._add(element)
-        element.depth = self._open[-1].depth + 1
+        self._depths[element.tag].append(len(self._open))
         self._open.append(element)
-        self._open_tags[element.tag] += 1
 
     def _pop_to(self, depth: int) -> None:
-        while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+        """Close the elements from this depth on, and those around them whose end tags have come early."""
+        while True:
+            depths = self._depths[self._open[-1].tag]
+            if depths and depths[-1] == len(self._open) - 1:
+                if len(self._open) <= depth:
+                    return
+                depths.pop()
+            self._open.pop()
+
+    def _innermost(self, tags: Set[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._depths.get(tag))], default=0)
 
     def _find(self, tags: Set[str], scope: Set[str]) -> int:
         """The depth of the innermost open element with one of these tags; 0 if there is none in the scope."""
-        if any(self._open_tags[tag] for tag in tags):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in tags:
-                    return depth
-                if self._open[depth].tag in scope:
-                    break
-        return 0
+        if self._open[-1].tag in tags:
+            return len(self._open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(scope) else 0
 
     def _close(self, tags: Set[str], scope: Set[str]) -> bool:
         if depth := self._find(tags, scope):
@@ -159,27 +186,27 @@ class Page:
             self._close(HEADINGS, _SCOPE)
         if tag == "table" and self._open[-1].tag in _BETWEEN_CELLS:
             self._close({"table"}, set())
-        while self._open[-1].depth >= MAX_DEPTH and tag not in RAW_TEXT and tag not in VOID:
-            self._pop_to(len(self._open) - 1)
 
     def _start(self, element: Element, self_closing: bool = False) -> None:
         tag = element.tag
+        while tag in _BREAKING_OUT and self._open[-1].holds_foreign():
+            self._pop_to(len(self._open) - 1)
         if tag in ("html", "body"):
             self.body.attributes = element.attributes | self.body.attributes
             return
-        if tag in ("head", "colgroup") or (tag in TABLE_PARTS and not self._open_tags["table"]):
+        if tag in ("head", "colgroup") or (tag in TABLE_PARTS and not self._depths["table"]):
             return
         if tag in TABLE_PARTS:
             self._enter_table_part(tag)
         else:
             self._end_what_is_implied(tag)
+        element.foreign = tag in ("math", "svg") or self._open[-1].holds_foreign()
         self._push(element)
-        foreign = self._open_tags["svg"] or self._open_tags["math"]
-        if tag == "title" and not foreign:
+        if tag == "title" and not element.foreign:
             self._title = self._title or element
-        if tag == "style" and not self._open_tags["template"]:
+        if tag == "style" and not self._depths["template"]:
             self.sheets.append(element)
-        if tag in VOID or (self_closing and foreign):
+        if tag in VOID or (self_closing and element.foreign):
             self._pop_to(len(self._open) - 1)
 
     def _end(self, tag: str) -> None:
@@ -194,6 +221,6 @@ class Page:
             self._close(HEADINGS, _SCOPE)
         elif tag in BLOCKS or tag in _SCOPE or tag == "select":
             self._close({tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
-        elif not self._close({tag}, _SCOPE | BLOCKS) and (depth := self._find({tag}, _SCOPE)):
+        elif not self._close({tag}, _SCOPE | BLOCKS) and self._find({tag}, _SCOPE):
             # An inline element that ends inside a block it contains leaves that block open.
-            self._open_tags[self._open.pop(depth).tag] -= 1
+            self._depths[tag].pop()

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import html
+import random
 import re
+from itertools import chain, repeat, zip_longest
 
 import pyarrow.parquet as pq
 import pytest
@@ -35,6 +37,10 @@ LAYOUTS = {
     "<table><td>中文<td>x<tr><td>ab<td>y</table>": "中文  x\nab    y",
     "<table><caption>c</caption><tfoot><td>f<tbody><td>b<thead><td>h</table>": "c\nh\nb\nf",
     "<table>stray<tr><td>a</td><b> too</b></tr></table>": "stray too\n\na",
+    f"<table><td>{'x' * 90}<td>a<tr><td>y<td>b": f"{'x' * 90}  a\ny{' ' * 91}b",
+    "x<i style=display:table-cell>a</i> <i style=display:table-cell>b</i> y": "x\na  b\ny",
+    "<div style=display:table><p style=display:table-row>cc<b style=display:table-cell>a</b></p>b</div>": "cc  a\nb",
+    "<table style=display:block><td style=display:block>a<td style=display:block>b<td>c": "a  c\nb",
     "<span style='display:block'>a</span>b<div style='display:inline'>c</div>": "a\nbc",
     "<b>a<p>b</b>c</p>d": "a\n\nbc\n\nd",
     "<a title='1 > 0' href=x/y>link</a><img alt=no> <unfinished attribute='": "link",
@@ -49,6 +55,12 @@ VISIBILITY = {
     "<input type=hidden value=no><input type=submit value=seen>": "seen",
     "<table><tr hidden><td>no<tr><td hidden>no<td>seen</table>": "seen",
     "<svg><defs/><title>no</title><text>seen</text></svg>": "seen",
+    "<svg><title/><style/><script/></svg><p>seen": "seen",
+    "<svg><title>no</svg>seen": "seen",
+    "<svg hidden><path d=x><p>seen": "seen",
+    "<svg><text><![CDATA[a>b]]></text></svg><![CDATA[no]]>": "a>b",
+    "<svg><style><![CDATA[svg>text{display:none}]]><g/></style><text>no</text></svg>seen": "seen",
+    "<svg><foreignObject><script>'<p>no'</script><p>seen</p></foreignObject></svg>": "seen",
     "<body hidden>no": "",
     "seen<script>never closed": "seen",
 }
@@ -123,6 +135,50 @@ def test_deep_nesting(opening):
     assert render(f"{opening}w " * 3000)[1].count("w") == 3000
 
 
+@pytest.mark.parametrize("opening", ["<font>", "<div>", "<table><td>", "<p><button><div>"])
+def test_depth_changes_neither_visibility_nor_cells(opening):
+    inner = "<div style=display:none><p>no</div><div class=ad><b>no</b></div><table><td>a<td>b<tr><td>cc<td>d</table>"
+    assert render(f"<style>body .ad{{display:none}}</style>{opening * 3000}{inner}")[1] == "a   b\ncc  d"
+
+
+def random_content(rng, depth, in_list=False):
+    """Markup, and by plain recursion its lines, with an empty one for each margin."""
+    markup, lines, follows_word = "", [], False
+    for _ in range(rng.randint(0, 3)):
+        kind = rng.choice(["word", "hidden", "div", "blockquote", "ul", "table"]) if depth else "word"
+        if kind == "word":
+            word = "w" * rng.choice([1, 2, 5, 100])
+            markup += f" <b>{word}</b> "
+            lines.append(f"{lines.pop()} {word}" if follows_word else word)
+        elif kind == "hidden":
+            markup += f"<div {rng.choice(['hidden', 'style=display:none'])}>{random_content(rng, depth - 1)[0]}</div>"
+            continue
+        elif kind == "table":
+            rows = [[random_content(rng, depth - 1) for _ in range(2)] for _ in range(2)]
+            markup += "<table>" + "".join(f"<tr><td>{left[0]}<td>{right[0]}" for left, right in rows) + "</table>"
+            pairs = [pair for row in rows for pair in zip_longest(*(tidy(cell[1]) for cell in row), fillvalue="")]
+            width = max((len(left) + 2 for left, _ in pairs if left), default=0)
+            lines += ["", *((left.ljust(width) + right).rstrip() for left, right in pairs), ""]
+        else:
+            inner, own = random_content(rng, depth - 1, in_list or kind == "ul")
+            markup += f"<{kind}>{'<li>' * (kind == 'ul')}{inner}</{kind}>"
+            prefixes = chain(["* "] * (kind == "ul"), repeat("" if kind == "div" else "  "))
+            margin = [""] * (kind == "blockquote" or (kind == "ul" and not in_list))
+            lines += [*margin, *(line and next(prefixes) + line for line in own), *margin]
+        follows_word = kind == "word"
+    return markup, lines
+
+
+def tidy(lines):
+    return re.sub(r"\n{3,}", "\n\n", "\n".join(lines).strip("\n")).splitlines()
+
+
+def test_random_nested_pages_equal_a_plain_recursive_layout():
+    for seed in range(400):
+        markup, lines = random_content(random.Random(seed), depth=4)
+        assert render(markup)[1].splitlines() == tidy(lines), markup
+
+
 def test_nesting_that_misplaced_end_tags_hide():
     assert render(("<b>" * 60 + "<div>w" + "</b>" * 60) * 60)[1].count("w") == 60
 
