@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
+_TEXTS = Path(__file__).parent / "license_texts"
+
 
 class Template(NamedTuple):
     license: str
@@ -58,6 +60,13 @@ _REWORDINGS = {
     "LGPL-2.0": ("GPL-2.0", {"GNU General": "GNU Library General"}),
     "LGPL-2.1": ("GPL-2.0", {"GNU General": "GNU Lesser General", "version 2": "version 2.1"}),
     "LGPL-3.0": ("GPL-3.0", {"GNU General": "GNU Lesser General"}),
+    "MIT-0": (
+        "MIT",
+        {
+            ", subject to the following conditions: The above copyright notice and this permission notice shall be "
+            "included in all copies or substantial portions of the Software": ""
+        },
+    ),
 }
 
 # The GNU licences' names and versions, and the conditions and versions of the Creative Commons licences.
@@ -101,13 +110,28 @@ def read_templates(folder: str | Path) -> list[Template]:
     return [Template(path.stem, path.read_text(encoding="utf-8")) for path in sorted(Path(folder).glob("*.txt"))]
 
 
+def _long_licenses() -> Iterator[Template]:
+    """The licences that are too long for a header: whole, and as the terms alone where a preamble precedes them."""
+    for name, text in read_templates(_TEXTS / "whole"):
+        yield Template(name, text)
+        opening, _, terms = text.partition("TERMS AND CONDITIONS")
+        if terms and "Preamble" in opening:
+            yield Template(name, terms)
+
+
+def _tags(name: str) -> list[str]:
+    """How an identifier stands in an SPDX expression. After an operator, a bare word needs a version before it."""
+    leads = [""] if "-" in name else ["1.0", "2.0", "3.0"]
+    return [f"License-Identifier: {name}", *(f"{lead} {joint} {name}" for lead in leads for joint in ("AND", "OR"))]
+
+
 def standard_templates() -> list[Template]:
     """Common software and content licences, their SPDX tags, and the reservation of all rights."""
-    texts = read_templates(Path(__file__).parent / "license_texts")
+    texts = read_templates(_TEXTS)
     texts += _reworded(dict(texts))
     # Whether a header speaks of a program or a library must not weigh against the name of its licence.
     texts += [Template(name, text.replace("program", "library")) for name, text in texts if "This program" in text]
-    wordings = [*texts, *map(Template._make, _STATEMENTS.items()), *_notices()]
+    wordings = [*texts, *_long_licenses(), *map(Template._make, _STATEMENTS.items()), *_notices()]
     identifiers = dict.fromkeys(wording.license for wording in wordings if wording.license not in _GNU)
-    tags = [Template(name, f"License-Identifier: {name}") for name in identifiers]
+    tags = [Template(name, tag) for name in identifiers for tag in _tags(name)]
     return [*wordings, *tags, Template("All-Rights-Reserved", "All rights reserved")]

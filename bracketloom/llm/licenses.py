@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import Columns, map_texts
 from bracketloom.llm.license_templates import Template, standard_templates
+from bracketloom.llm.passages import least_shared, matching_passages
 from bracketloom.llm.ragged import Ragged, ranges, run_offsets
 from bracketloom.llm.words import lower_ascii, ngram_hashes, split_words, word_bounds
 
@@ -53,16 +53,6 @@ class _Normalised:
         return int(self._starts[word + first] - byte), int(self._ends[word + last + 1] - byte)
 
 
-class _Match(NamedTuple):
-    """A template and a text's bigrams from ``first`` to ``last``; ``surplus`` is their overlap beyond the need."""
-
-    surplus: float
-    dice: float
-    template: int
-    first: int
-    last: int
-
-
 class LicenseMatcher:
     """Templates as sets of bigrams, and for each bigram the templates that have it."""
 
@@ -76,7 +66,7 @@ class LicenseMatcher:
         self._names = [template.license for template in templates]
         self._threshold, self._known = threshold, pd.Index(known)
         self._sets = [np.unique(own) for own in Ragged(codes, bigrams.offsets)]
-        self._sizes = np.array([len(own) for own in self._sets])
+        self._least_shared = least_shared(np.array([len(own) for own in self._sets]), threshold)
         self._holders = Ragged(pairs[:, 1], run_offsets(pairs[:, 0]))
 
     def scan(self, texts: Ragged) -> list[list[dict]]:
@@ -84,21 +74,13 @@ class LicenseMatcher:
         normalised, results = _Normalised(texts), [[] for _ in range(len(texts))]
         codes = Ragged(self._known.get_indexer(normalised.bigrams.values), normalised.bigrams.offsets)
         for row, templates in self._candidates(codes):
-            bigrams = normalised.bigrams[row]
-            found = [match for template in templates for match in self._matches(template, bigrams, codes[row])]
-            taken = np.zeros(len(bigrams), bool)
-            for match in sorted(found, key=lambda match: (-match.surplus, match.first - match.last, match.template)):
-                if not taken[match.first : match.last + 1].any():
-                    taken[match.first : match.last + 1] = True
-                    start, end = normalised.byte_span(row, match.first, match.last)
-                    name = self._names[match.template]
-                    results[row].append({"license": name, "dice": match.dice, "start": start, "end": end})
+            compared = {own: (len(self._sets[own]), np.isin(codes[row], self._sets[own])) for own in templates.tolist()}
+            for passage in matching_passages(normalised.bigrams[row], compared, self._threshold):
+                start, end = normalised.byte_span(row, passage.first, passage.last)
+                name = self._names[passage.template]
+                results[row].append({"license": name, "dice": passage.dice, "start": start, "end": end})
         return results
 
-    def _can_match(self, smaller: np.ndarray | int, larger: np.ndarray | int) -> np.ndarray | bool:
-        """The size bound: whether sets of these sizes would reach the threshold if one held the other."""
-        return 2 * smaller >= self._threshold * (smaller + larger) - 1e-9
-
     def _candidates(self, codes: Ragged) -> Iterator[tuple[int, np.ndarray]]:
         """The texts that hold enough of some templates' bigrams for a match, and those templates."""
         hits = np.flatnonzero(codes.values >= 0)
@@ -107,43 +89,10 @@ class LicenseMatcher:
         holders = self._holders.lengths[bigrams]
         templates = self._holders.values[ranges(self._holders.offsets[bigrams], holders)]
         pairs, shared = np.unique(np.repeat(rows, holders) << 32 | templates, return_counts=True)
-        rows, templates = np.divmod(pairs[self._can_match(shared, self._sizes[pairs % (1 << 32)])], 1 << 32)
+        rows, templates = np.divmod(pairs[shared >= self._least_shared[pairs % (1 << 32)]], 1 << 32)
         by_row = run_offsets(rows)
         return zip(rows[by_row[:-1]], Ragged(templates, by_row))
 
-    def _passages(self, hits: list[int], codes: list[int], size: int) -> Iterator[tuple[int, int]]:
-        """The stretches that are dense in a template's bigrams, which lie at ``hits``.
-
-        Dice reaches the threshold t if 2 * shared - t * (passage + template) isn't negative. So a new shared
-        bigram earns 2 - t and a foreign one costs t. A passage ends at its best balance, once the balance is
-        spent or has fallen by more than even a whole copy of the template could make up for.
-        """
-        cost = self._threshold
-        allowance = 2 * (1 - cost) * size
-        first = last = previous = hits[0]
-        balance, best, seen = 0.0, 0.0, set()
-        for at, code in zip(hits, codes):
-            balance -= cost * max(0, at - previous - 1)
-            if balance < max(0.0, best - allowance) - 1e-9:
-                yield first, last
-                first, balance, best, seen = at, 0.0, 0.0, set()
-            balance += 0 if code in seen else 2 - cost
-            seen.add(code)
-            if balance > best:
-                last, best = at, balance
-            previous = at
-        yield first, last
-
-    def _matches(self, template: int, bigrams: np.ndarray, codes: np.ndarray) -> Iterator[_Match]:
-        own, size = np.isin(codes, self._sets[template]), int(self._sizes[template])
-        for first, last in self._passages(np.flatnonzero(own).tolist(), codes[own].tolist(), size):
-            if self._can_match(min(last - first + 1, size), size):
-                passage = bigrams[first : last + 1]
-                both = len(np.unique(passage)) + size
-                shared = len(np.unique(passage[own[first : last + 1]]))
-                if 2 * shared / both >= self._threshold:
-                    yield _Match(2 * shared - self._threshold * both, 2 * shared / both, template, first, last)
-
 
 def scan_licenses(
     docs: DataFrame,
@@ -154,8 +103,9 @@ def scan_licenses(
     """Look for passages that read like one of the ``templates`` anywhere in every whole ``text``, in one scan.
 
     A passage matches if the Dice coefficient of its set of word bigrams with the template's is ``threshold`` or
-    more. Size bounds rule out most templates before any passage is compared. Where matches overlap, the one
-    that exceeds the threshold by more bigrams wins, then the longer, then the licence first in the alphabet.
+    more. Size bounds rule out most templates and passages, and nothing else does. Where matches overlap, the one
+    that exceeds the threshold by more bigrams wins, then the one that ends first, then the longer, and then the
+    licence first in the alphabet.
 
     A null or empty text has no match. Repeated rows and null ids each get their result, and no rows give none.
 

@@ -3,9 +3,14 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+from fractions import Fraction
+from itertools import combinations, pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from bracketloom.llm import licenses
 from bracketloom.llm.license_templates import Template, read_templates, standard_templates
 from bracketloom.llm.licenses import LicenseMatcher, scan_licenses
 from bracketloom.llm.queries import document_licenses
@@ -13,7 +18,8 @@ from bracketloom.llm.ragged import Ragged
 from tests.llm.corpora import awkward_rows, corpus, edited, prose, same_rows
 
 TEMPLATES = standard_templates()
-FULL_TEXTS = {name: " ".join(text.split()) for name, text in TEMPLATES if len(text) > 300}
+FULL_TEXTS = {name: " ".join(text.split()) for name, text in TEMPLATES if 300 < len(text) < 3000}
+LONG_TEXTS = [template for template in TEMPLATES if len(template.text) >= 3000]
 NOTICES = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
@@ -24,6 +30,7 @@ NOTICES = {
 OTHER_WORDINGS = {
     "© 2020 — “UNDER the  MIT\nLicence”": "MIT",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+    "SPDX-License-Identifier: MIT-0": "MIT-0",
     "Shared as CC BY-NC-SA 3.0": "CC-BY-NC-SA-3.0",
     "See https://creativecommons.org/licenses/by/4.0/": "CC-BY-4.0",
     "the GNU Lesser General Public License version 2.1": "LGPL-2.1",
@@ -105,9 +112,54 @@ def test_pruning_loses_no_template_that_a_whole_text_matches():
         assert all(matches for text, matches in zip(texts, found) if plain_dice(text, template) >= 0.8)
 
 
+def plain_matches(letters, templates, threshold):
+    """By trying every passage against every template. Each letter is a word."""
+    found, taken = [], set()
+    for name, template in templates.items():
+        for first, last in combinations(range(len(letters)), 2):
+            own, other = set(pairwise(letters[first : last + 1])), set(pairwise(template))
+            shared, both = 2 * len(own & other), len(own) + len(other)
+            found.append((Fraction(threshold) * both - shared, last, first, name, shared / both))
+    for deficit, last, first, name, dice in sorted(found):
+        if deficit <= 0 and letters[first : first + 2] in templates[name] and taken.isdisjoint(range(first, last)):
+            taken.update(range(first, last))
+            yield {"license": name, "dice": dice, "start": 2 * first, "end": 2 * last + 1}
+
+
+@settings(deadline=None, max_examples=400)
+@given(st.lists(st.text("abcd", min_size=2, max_size=12), min_size=1, max_size=3), st.data())
+def test_the_search_equals_trying_all_passages_and_templates(wordings, data):
+    parts = st.one_of(st.sampled_from([*wordings, "xy" * 4]), st.text("abcdx", max_size=6))
+    letters, named = "".join(data.draw(st.lists(parts, max_size=6))), dict(zip("ABC", wordings))
+    threshold = data.draw(st.sampled_from(["0.3", "0.6", "0.8", "0.9", "1"]))
+    templates = [Template(name, " ".join(wording)) for name, wording in named.items()]
+    assert scan(" ".join(letters), float(threshold), templates) == list(plain_matches(letters, named, threshold))
+
+
+def test_a_line_that_is_inserted_again_and_again_counts_once():
+    text = FULL_TEXTS["MIT"].replace("THE SOFTWARE IS", "Copyright 2020 by Some One. " * 10 + "THE SOFTWARE IS")
+    assert [(match["license"], match["dice"]) for match in scan(text)] == [("MIT", plain_dice(text, FULL_TEXTS["MIT"]))]
+
+
+@pytest.mark.parametrize(("name", "text"), LONG_TEXTS, ids=[name for name, _ in LONG_TEXTS])
+def test_a_long_licence_is_one_match_with_or_without_its_preamble(name, text):
+    rng = random.Random(name)
+    altered = f"{prose(rng, 100)} {edited(rng, ' '.join(text.split()), 20)} {prose(rng, 100)}"
+    assert [match["license"] for match in scan(altered)] == [name]
+
+
+@pytest.mark.parametrize("expression", ["MIT OR Apache-2.0", "Apache-2.0 OR MIT", "(Apache-2.0 AND MIT)"])
+def test_each_licence_of_an_expression_is_found(expression):
+    assert {match["license"] for match in scan(f"SPDX-License-Identifier: {expression}")} == {"MIT", "Apache-2.0"}
+
+
+def test_each_of_many_copies_in_one_text_is_found():
+    assert [match["license"] for match in scan(f"{FULL_TEXTS['MIT']}\n" * 500)] == ["MIT"] * 500
+
+
 def test_a_notice_is_compared_with_few_templates(monkeypatch):
     compared = []
-    monkeypatch.setattr(LicenseMatcher, "_matches", lambda self, template, *text: compared.append(template) or [])
+    monkeypatch.setattr(licenses, "matching_passages", lambda text, templates, _: compared.extend(templates) or [])
     scan("Released under the MIT License.")
     assert len(compared) == 1
 
