@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import MEGABYTE, Block, Blocks, Columns, map_texts
-from bracketloom.llm.pieces import PieceVocabulary
+from bracketloom.llm.pieces import STRETCH_BYTES, PieceVocabulary
 from bracketloom.llm.ragged import Ragged
 from bracketloom.llm.words import SPACE, Words, lower_ascii, split_words
 from bracketloom.session import shuffle_partitions
@@ -55,6 +55,53 @@ class WordLattices:
         return np.bincount(piece, np.exp(self._forward[source] + self._weights + backward[target]), self._piece_count)
 
 
+def _add_along(sums: np.ndarray, source: np.ndarray, target: np.ndarray, weights: np.ndarray) -> None:
+    """Carry log-space sums along some edges, one after the other."""
+    values = sums.tolist()
+    for origin, node, weight in zip(source.tolist(), target.tolist(), weights.tolist()):
+        held, added = values[node], values[origin] + weight
+        values[node] = (held if held > added else added) + math.log1p(math.exp(-abs(held - added)))
+    sums[:] = values
+
+
+class LongWordLattice:
+    """The same for one word of any length. It keeps a sum for each byte, but the edges of only one stretch."""
+
+    def __init__(self, word: np.ndarray, vocabulary: PieceVocabulary, scores: np.ndarray):
+        self._word, self._vocabulary, self._scores = np.insert(word, 0, SPACE), vocabulary, scores
+        self._starts = range(0, len(self._word), STRETCH_BYTES)
+        self._forward = np.full(len(self._word) + 1, -np.inf)
+        self._forward[0] = 0
+        for start in self._starts:
+            nodes, source, target, piece = vocabulary.stretch(self._word, start)
+            _add_along(self._forward[nodes], source, target, scores[piece])
+
+    def log_probabilities(self) -> np.ndarray:
+        return self._forward[-1:]
+
+    def expected_uses(self, frequencies: np.ndarray) -> np.ndarray:
+        backward, uses = np.full(len(self._forward), -np.inf), np.zeros(len(self._scores))
+        backward[-1:] = np.log(frequencies) - self.log_probabilities()
+        for start in reversed(self._starts):
+            nodes, source, target, piece = self._vocabulary.stretch(self._word, start)
+            _add_along(backward[nodes], target[::-1], source[::-1], self._scores[piece[::-1]])
+            np.add.at(uses, piece, np.exp(self._forward[nodes][source] + self._scores[piece] + backward[nodes][target]))
+        return uses
+
+
+def _lattices(
+    words: Ragged, vocabulary: PieceVocabulary, scores: np.ndarray
+) -> Iterator[tuple[np.ndarray, WordLattices | LongWordLattice]]:
+    """Lattices of bounded size over all the words, each with the numbers of its words."""
+    is_long = words.lengths > STRETCH_BYTES
+    waiting = np.flatnonzero(~is_long)
+    for part in words.take(waiting).portions(_LATTICE_BYTES):
+        numbers, waiting = np.split(waiting, [len(part)])
+        yield numbers, WordLattices(part, vocabulary, scores)
+    for numbers in np.argwhere(is_long):
+        yield numbers, LongWordLattice(words[numbers[0]], vocabulary, scores)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A unigram model over fixed pieces, and the word counts of its training texts.
@@ -89,9 +136,8 @@ def _expected_uses(word_counts: DataFrame, vocabulary: PieceVocabulary, scores:
         uses = np.zeros(len(scores))
         for batch in batches:
             frequencies = batch["n"].to_numpy()
-            for words in Ragged.from_binary(batch["word"]).portions(_LATTICE_BYTES):
-                own, frequencies = np.split(frequencies, [len(words)])
-                uses += WordLattices(words, vocabulary, scores).expected_uses(own)
+            for numbers, lattice in _lattices(Ragged.from_binary(batch["word"]), vocabulary, scores):
+                uses += lattice.expected_uses(frequencies[numbers])
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     per_task = word_counts.mapInArrow(expect, "piece long, uses double")
@@ -156,8 +202,9 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = _B
         counts = np.zeros(len(words.distinct), np.int64)
         counts[known["code"].to_numpy()] = known["n"].to_numpy()
         base = np.log10((np.append(counts, ends) + 0.5) / smoothed_total)
-        lattices = (WordLattices(part, vocabulary, scores) for part in words.distinct.portions(_LATTICE_BYTES))
-        per_word = np.concatenate([np.zeros(0), *(lattice.log_probabilities() for lattice in lattices)])
+        per_word = np.zeros(len(words.distinct))
+        for numbers, lattice in _lattices(words.distinct, vocabulary, scores):
+            per_word[numbers] = lattice.log_probabilities()
         n_tokens, log_probability = words.codes.lengths + 1, words.totals(per_word) + end_score
         with np.errstate(over="ignore"):
             perplexity = np.exp(-log_probability / n_tokens)

@@ -13,6 +13,9 @@ from bracketloom.llm.ragged import run_offsets
 # SentencePiece writes a space as this character.
 WORD_MARK = "▁"
 
+# Shorter words advance together, a byte at a time. A longer one is walked alone, in stretches of this many bytes.
+STRETCH_BYTES = 1 << 12
+
 
 class Lattice(NamedTuple):
     """Edge ``i`` leads from node ``source[i]`` to ``target[i]`` by ``piece[i]``. Node 0 begins every word.
@@ -55,6 +58,7 @@ class PieceVocabulary:
         scored |= {bytes([byte]): scored.get(bytes([byte]), fallback) for byte in range(256)}
         self.pieces = list(scored)
         self.scores = np.array(list(scored.values()), np.float64)
+        self._longest = max(map(len, scored))
 
         # A trie of the pieces spelled backwards. Step number i, keyed by its state and byte, leads to state i + 1.
         steps: dict[int, int] = {}
@@ -93,3 +97,14 @@ class PieceVocabulary:
         depth = depths.astype(np.min_scalar_type(depths.max()))[target]
         order = np.argsort(depth, kind="stable")
         return Lattice(source[order], target[order], piece[order], run_offsets(depth[order]))
+
+    def stretch(self, word: np.ndarray, start: int) -> tuple[slice, np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces that end in ``STRETCH_BYTES`` of a word from ``start`` on, in the order of their ends.
+
+        Returns which of the word's byte boundaries they touch, their sources and targets among those, and the pieces.
+        """
+        first = max(0, start - self._longest + 1)
+        symbols = np.append(0, word[first : start + STRETCH_BYTES])
+        nodes = np.arange(len(symbols))
+        *edges, levels = self.lattice(symbols, np.maximum(nodes - 1, 0), nodes)
+        return slice(first, first + len(nodes)), *(column[levels[start - first] :] for column in edges)

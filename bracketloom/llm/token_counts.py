@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import MEGABYTE, Columns, map_texts
-from bracketloom.llm.pieces import WORD_MARK, PieceVocabulary
+from bracketloom.llm.pieces import STRETCH_BYTES, WORD_MARK, PieceVocabulary
 from bracketloom.llm.ragged import Ragged, offsets_of
 from bracketloom.llm.words import SPACE, Words, cut_before
 
-_TRIE_BYTES = MEGABYTE // 2
+_TRIE_BYTES = MEGABYTE // 4
 
 
 class PrefixTrie:
@@ -56,6 +57,20 @@ class PrefixTrie:
         return counts[self.terminals], forward[self.terminals]
 
 
+def _best_along(word: np.ndarray, vocabulary: PieceVocabulary) -> tuple[int, float]:
+    """The same for one word of any length. A stretch takes over only the scores that its pieces can reach."""
+    counts, forward, first = [0], [0.0], 0
+    for start in range(0, len(word), STRETCH_BYTES):
+        nodes, source, target, piece = vocabulary.stretch(word, start)
+        passed, fresh, first = nodes.start - first, nodes.stop - start - 1, nodes.start
+        counts, forward = counts[passed:] + [0] * fresh, forward[passed:] + [-math.inf] * fresh
+        for origin, node, weight in zip(source.tolist(), target.tolist(), vocabulary.scores[piece].tolist()):
+            offered = forward[origin] + weight
+            if offered >= forward[node] and (offered > forward[node] or counts[origin] < counts[node]):
+                counts[node], forward[node] = counts[origin] + 1, offered
+    return counts[-1], forward[-1]
+
+
 def _pre_tokens(texts: Ragged) -> Words:
     """Each run of spaces with the word after it, as SentencePiece sees them: a text begins with one more space."""
     texts = Ragged.from_binary(pc.replace_substring(texts.to_binary(), WORD_MARK, " "))
@@ -77,7 +92,11 @@ def count_tokens(docs: DataFrame, vocabulary: PieceVocabulary, carry: Sequence[s
     def count(texts: Ragged) -> Columns:
         words = _pre_tokens(texts)
         counts, scores = np.zeros(len(words.distinct), np.int64), np.zeros(len(words.distinct))
-        waiting = pc.sort_indices(words.distinct.to_binary()).to_numpy()
+        is_long = words.distinct.lengths > STRETCH_BYTES
+        ordered = pc.sort_indices(words.distinct.to_binary()).to_numpy()
+        for code in np.flatnonzero(is_long):
+            counts[code], scores[code] = _best_along(words.distinct[code], vocabulary)
+        waiting = ordered[~is_long[ordered]]
         for part in words.distinct.take(waiting).portions(_TRIE_BYTES):
             codes, waiting = np.split(waiting, [len(part)])
             counts[codes], scores[codes] = PrefixTrie(part).best_segmentations(vocabulary)

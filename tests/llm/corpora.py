@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable
+import tracemalloc
+from collections.abc import Callable, Iterable
 
 import duckdb
 import pyarrow as pa
@@ -71,3 +72,13 @@ def run_corpus_sql(data_dir: str, sql: str) -> pa.Table:
         for name in ("documents", "embeddings"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
+
+
+def peak_memory(work: Callable[[], object]) -> int:
+    """The most bytes that Python and NumPy hold at once for some work."""
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()

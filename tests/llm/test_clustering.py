@@ -4,7 +4,6 @@ import math
 from hashlib import sha256
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 from functools import cache
@@ -10,11 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bracketloom.llm.likelihood import WordLattices, score_documents, train_language_model
-from bracketloom.llm.pieces import PieceVocabulary
+from bracketloom.llm.likelihood import LongWordLattice, WordLattices, score_documents, train_language_model
+from bracketloom.llm.pieces import STRETCH_BYTES, PieceVocabulary
 from bracketloom.llm.queries import document_likelihood
 from bracketloom.llm.ragged import Ragged
-from tests.llm.corpora import awkward_rows, corpus
+from tests.llm.corpora import awkward_rows, corpus, peak_memory
 
 SMALL = PieceVocabulary([" ", " a", "a", "b", "ab", "ba", "aba", " ab", "é"], -np.linspace(1.1, 4.3, 9))
 
@@ -57,6 +58,21 @@ def test_the_lattice_sums_over_all_segmentations(words):
     assert lattices.expected_uses(np.arange(1, len(words) + 1)) == pytest.approx(uses)
 
 
+@pytest.mark.parametrize("letters", [1, STRETCH_BYTES - 1, STRETCH_BYTES, 3 * STRETCH_BYTES + 1])
+def test_walking_a_word_in_stretches_equals_one_lattice(letters):
+    words, frequencies = Ragged.of_bytes(["".join(random.Random(0).choices("ab", k=letters))]), np.array([3])
+    walked, whole = LongWordLattice(words[0], SMALL, SMALL.scores), WordLattices(words, SMALL, SMALL.scores)
+    assert walked.log_probabilities() == pytest.approx(whole.log_probabilities(), rel=1e-12)
+    assert walked.expected_uses(frequencies) == pytest.approx(whole.expected_uses(frequencies))
+
+
+def test_a_long_run_needs_little_more_than_a_sum_per_byte(vocabulary):
+    def peak(size):
+        return peak_memory(lambda: LongWordLattice(np.full(size, ord("-"), np.uint8), vocabulary, vocabulary.scores))
+
+    assert peak(3 * STRETCH_BYTES) + 20 * 4 * STRETCH_BYTES > peak(7 * STRETCH_BYTES)
+
+
 def test_awkward_rows(spark, vocabulary):
     rows = awkward_rows()
     training = rows[:6] + rows[9:11]

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
-from bracketloom.llm.pieces import PieceVocabulary
+from bracketloom.llm.pieces import STRETCH_BYTES, PieceVocabulary
 from bracketloom.llm.queries import document_token_counts
 from bracketloom.llm.ragged import Ragged
 from bracketloom.llm.token_counts import PrefixTrie, count_tokens, token_totals
@@ -39,6 +39,7 @@ def test_a_node_per_prefix_gives_each_word_its_own_best_segmentation(words):
 
 def test_awkward_rows(spark):
     rows = [*awkward_rows(), (200, "a▁a   ")]
+    rows += enumerate((unit * (3 * STRETCH_BYTES + more) for unit in (" ", "aba", "é") for more in (-1, 0)), 201)
     found = count_tokens(corpus(spark, rows), TIED).select("doc_id", "n_tokens", "log_probability")
     as_read = [(doc_id, f" {text}".replace("▁", " ").encode() if text else b"") for doc_id, text in rows]
     same_rows(found.collect(), [(doc_id, *best_segmentation(content)) for doc_id, content in as_read])
