@@ -60,6 +60,7 @@ def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "largest_group",
     )
 
 

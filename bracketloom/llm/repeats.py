@@ -16,16 +16,20 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 
 from bracketloom.llm.batches import MEGABYTE, Block, Blocks, Columns, arrow_batch, schemas
-from bracketloom.llm.ragged import Ragged, offsets_of, ranges, sums
+from bracketloom.llm.ragged import Ragged, offsets_of, portions, ranges, run_offsets, sums
 from bracketloom.llm.shards import Sharding
+from bracketloom.llm.stitching import whole_repeats
 from bracketloom.llm.suffix_array import build_suffix_array, maximal_repeats
+from bracketloom.sources.workspace import materialize
 
 REPEAT_BYTES = 100
 
+# The fragments of several routes are scanned together, up to about this size.
+_SHARD_BYTES = MEGABYTE // 4
+
 
 class _Shard:
     """A shard's maximal repeats, and where in the corpus the suffix of each rank begins."""
@@ -34,19 +38,30 @@ class _Shard:
         self._fragments = _without_overlaps(fragments, min_length)
         self.texts = Ragged.from_binary(self._fragments["content"])
         array = build_suffix_array(self.texts, min_length)
-        self.starts = array.starts
+        self.starts, self.width, self.crowds = array.starts, min_length, self._fragments["crowd"].to_numpy()
         self._fragment = np.searchsorted(self.texts.offsets, array.starts, side="right") - 1
-        self._in_fragment = array.starts - self.texts.offsets[self._fragment]
+        in_fragment = array.starts - self.texts.offsets[self._fragment]
         home, row, start = (self._fragments[name].to_numpy().astype(np.int64) for name in ("home", "row", "start"))
         document = np.cumsum(np.diff(home << 32 | row, prepend=-1) != 0)
-        self.age = (document << 32 | start)[self._fragment] + self._in_fragment
+        self.age = (document << 32 | start)[self._fragment] + in_fragment
         self.repeats = list(maximal_repeats(array, self.age.tolist(), min_length))
 
-    def places(self, ranks: np.ndarray) -> Columns:
-        found = self._fragments.select(["doc_id", "home", "row", "start"]).take(self._fragment[ranks])
-        start = found["start"].to_numpy() + self._in_fragment[ranks]
+    def places(self, positions: np.ndarray) -> Columns:
+        """Where in the corpus some of the shard's bytes lie."""
+        fragment = np.searchsorted(self.texts.offsets, positions, side="right") - 1
+        found = self._fragments.select(["doc_id", "home", "row", "start"]).take(fragment)
+        start = found["start"].to_numpy() + positions - self.texts.offsets[fragment]
         return {"doc_id": found["doc_id"], "block": found["home"], "row": found["row"], "start": start}
 
+    def largest_groups(self) -> np.ndarray:
+        """For each fragment, the most occurrences that a repeat in it has. An interval follows those within it."""
+        sizes, reached, largest = np.zeros(len(self.starts), np.int64), len(self.starts), self.crowds.copy()
+        for repeat in reversed(self.repeats):
+            if repeat.high <= reached:
+                sizes[repeat.low : repeat.high], reached = repeat.high - repeat.low, repeat.low
+        np.maximum.at(largest, self._fragment, sizes)
+        return largest
+
 
 def _without_overlaps(fragments: pa.Table, width: int) -> pa.Table:
     """Join the fragments of a document whose windows overlap or adjoin, and put all in order of age."""
@@ -61,30 +76,51 @@ def _without_overlaps(fragments: pa.Table, width: int) -> pa.Table:
         contents[-1].append(content[end - start :])
         end += len(contents[-1][-1])
     joined = pa.array([b"".join(parts) for parts in contents], pa.large_binary())
-    return fragments.drop_columns("content").take(leaders).append_column("content", joined)
+    crowds = pa.array(np.maximum.reduceat(fragments["crowd"].to_numpy(), leaders))
+    places = fragments.drop_columns(["content", "crowd"]).take(leaders)
+    return places.append_column("content", joined).append_column("crowd", crowds)
 
 
 def _scan(blocks: Blocks, sharding: Sharding, report: Callable[[_Shard], Columns], results: str) -> DataFrame:
     schema, arrow_schema = schemas(results)
 
     def scan(fragments: pa.Table) -> pa.Table:
-        return pa.table(arrow_batch(report(_Shard(fragments, sharding.width)), arrow_schema))
+        fragments = fragments.sort_by("route")
+        bounds = run_offsets(fragments["route"].to_numpy())
+        by_route = Ragged.from_binary(fragments["content"]).offsets[bounds]
+        parts = (fragments[bounds[first] : bounds[end]] for first, end in portions(by_route, _SHARD_BYTES))
+        return pa.Table.from_batches(arrow_batch(report(_Shard(part, sharding.width)), arrow_schema) for part in parts)
 
     fragments = sharding.fragments(blocks)
     return blocks.group(fragments.withColumn("block", blocks.number(fragments["route"]))).applyInArrow(scan, schema)
 
 
-def _all_occurrences(shard: _Shard) -> Columns:
-    length, low, high, first = np.array([repeat[:4] for repeat in shard.repeats], np.int64).reshape(-1, 4).T
-    strings = (shard.texts.values[start : start + size] for start, size in zip(shard.starts[low], length))
-    repeat_ids = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64)
-    ranks, group = ranges(low, high - low), np.repeat(np.arange(len(low)), high - low)
-    return {
-        **shard.places(ranks),
-        "repeat_id": repeat_ids[group],
-        "length": length[group],
-        "is_first": ranks == first[group],
-    }
+def _boundaries(shard: _Shard) -> Columns:
+    """The first and the last bytes of all occurrences of the shard's repeats.
+
+    A crowded window may begin or end a repeat for the sake of occurrences in other shards, so it counts as one.
+    """
+    opens, closes = np.zeros((2, len(shard.texts.values)), bool)
+    for repeat in shard.repeats:
+        starts = shard.starts[repeat.low : repeat.high]
+        opens[starts] = closes[starts + repeat.length - 1] = True
+    crowded = np.flatnonzero(shard.crowds)
+    starts = ranges(shard.texts.offsets[crowded], shard.texts.lengths[crowded] - shard.width + 1)
+    opens[starts] = closes[starts + shard.width - 1] = True
+    marked = np.flatnonzero(opens | closes)
+    return {**shard.places(marked), "opens": opens[marked], "closes": closes[marked]}
+
+
+def _marked_texts(block: Block, boundaries: pa.Table) -> Columns:
+    places = boundaries["row"].to_numpy().astype(np.int64) << 32 | boundaries["start"].to_numpy()
+    rows = np.unique(places >> 32)
+
+    def listed(kind: str, shift: int) -> pa.Array:
+        own = np.unique(places[boundaries[kind].to_numpy()])
+        return pa.ListArray.from_arrays(np.append(np.searchsorted(own >> 32, rows), len(own)), own % (1 << 32) + shift)
+
+    texts = {name: block.rows[name].take(rows) for name in ("doc_id", "text")}
+    return {"row": block.number << 32 | rows, **texts, "starts": listed("opens", 0), "ends": listed("closes", 1)}
 
 
 def repeat_groups(
@@ -92,24 +128,35 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of every maximal repeat of ``sharding.width`` bytes or more in ``docs`` (doc_id, text).
 
-    Repeats are maximal within a shard. One whose parts first appear in different documents, or whose
-    copies outgrow a shard, is listed as overlapping parts. One with over ``sharding.crowd`` occurrences is
-    listed for the slices of them in which it is maximal. Nested repeats each list all their occurrences,
-    so many near copies make many rows; ``remove_repeats`` never expands them.
+    A repeat is maximal if it cannot grow at either end without losing an occurrence, anywhere in the corpus. The
+    shards' parts of it are stitched together, so no other setting changes the result. Nested repeats each list all
+    their occurrences, so many near copies, or a long run of one byte, make many rows; ``remove_repeats`` never
+    expands them.
 
     Returns:
         repeat_id, a hash of the repeated bytes; their length; doc_id and start; and is_first.
     """
-    results = "repeat_id long, length long, doc_id long, start long, is_first boolean"
-    return _scan(Blocks(docs, block_bytes), sharding, _all_occurrences, results).distinct()
+    blocks = Blocks(docs, block_bytes)
+    boundaries = _scan(blocks, sharding, _boundaries, "block int, row int, start int, opens boolean, closes boolean")
+    results = "row long, doc_id long, text binary, starts array<long>, ends array<long>"
+    return whole_repeats(materialize(blocks.map_with(boundaries, _marked_texts, results), "marked"), sharding.width)
 
 
 def _later_occurrences(shard: _Shard) -> Columns:
-    """The stretches covered by all occurrences but each repeat's first. An occurrence's longest repeat suffices."""
+    """The stretches covered by all occurrences but each repeat's first. An occurrence's longest repeat suffices.
+
+    An empty stretch for each fragment tells the size of its largest group.
+    """
     ranks = np.fromiter(chain.from_iterable(repeat.later for repeat in shard.repeats), np.int64)
     lengths = np.fromiter((repeat.length for repeat in shard.repeats for _ in repeat.later), np.int64)
     leaders, covered = _union(shard.age[ranks], lengths)
-    return {**shard.places(ranks[leaders]), "length": covered}
+    groups = shard.largest_groups()
+    grouped = np.flatnonzero(groups)
+    return {
+        **shard.places(np.append(shard.starts[ranks[leaders]], shard.texts.offsets[grouped])),
+        "length": np.pad(covered, (0, len(grouped))),
+        "group": np.pad(groups[grouped], (len(covered), 0)),
+    }
 
 
 def _union(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,6 +181,8 @@ def _within_characters(texts: Ragged, begin: np.ndarray, end: np.ndarray) -> tup
 def _cut_out(block: Block, stretches: pa.Table, whole_characters: bool) -> Columns:
     texts = block.texts
     row, start, length = (stretches[name].to_numpy().astype(np.int64) for name in ("row", "start", "length"))
+    largest_groups = np.zeros(len(texts), np.int64)
+    np.maximum.at(largest_groups, row, stretches["group"].to_numpy())
     leaders, length = _union(row << 32 | start, length)
     row, begin = row[leaders], (texts.offsets[row] + start)[leaders]
     begin, end = _within_characters(texts, begin, begin + length) if whole_characters else (begin, begin + length)
@@ -147,6 +196,7 @@ def _cut_out(block: Block, stretches: pa.Table, whole_characters: bool) -> Colum
     return {
         "n_bytes": texts.lengths,
         "n_removed": removed,
+        "largest_group": largest_groups,
         "spans": pa.ListArray.from_arrays(span_offsets, spans),
         "kept": Ragged(texts.values[stays], offsets_of(texts.lengths - removed)).to_binary(),
     }
@@ -168,9 +218,11 @@ def remove_repeats(
         payload: A column to hand through under that name.
 
     Returns:
-        A row per document: doc_id, n_bytes, n_removed, the removed spans (start, length), and the kept bytes.
+        A row per document: doc_id, n_bytes, n_removed, the removed spans (start, length), the kept bytes, and
+        largest_group: the most occurrences that any maximal repeat in it has, or 0.
     """
     blocks = Blocks(docs, block_bytes, payload)
-    stretches = _scan(blocks, sharding, _later_occurrences, "block int, row int, start int, length int")
-    results = "n_bytes long, n_removed long, spans array<struct<start: long, length: long>>, kept binary"
+    stretches = _scan(blocks, sharding, _later_occurrences, "block int, row int, start int, length int, group long")
+    spans = "spans array<struct<start: long, length: long>>"
+    results = f"n_bytes long, n_removed long, {spans}, kept binary, largest_group long"
     return blocks.map_with(stretches, partial(_cut_out, whole_characters=whole_characters), results, per_text=True)

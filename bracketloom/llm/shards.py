@@ -14,6 +14,7 @@ substrings, so equal windows have equal anchors while neighbouring windows mostl
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -21,17 +22,19 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import Block, Blocks, Columns
 from bracketloom.llm.ragged import Ragged, ranges, run_offsets, sums
 from bracketloom.llm.suffix_array import window_hashes
 from bracketloom.llm.words import mix
+from bracketloom.operators.joins import look_up
 
 _WINDOWS_AT_ONCE = 1 << 15
+_PAGE_WINDOWS = 16 * _WINDOWS_AT_ONCE
 _CENSUS = "key long, block int, n int, owner long, offset int"
-_FRAGMENTS = "route long, copies int, home int, row int, doc_id long, start int, content binary"
+_FRAGMENTS = "route long, copies int, crowd long, home int, row int, doc_id long, start int, content binary"
 
 
 class Runs(NamedTuple):
@@ -61,16 +64,17 @@ def _rows_at(texts: Ragged, positions: np.ndarray) -> np.ndarray:
 
 def _census(tallies: DataFrame) -> DataFrame:
     """Tell each block how often its keys occur in all, and where first; nothing of keys that occur once."""
-    by_age = Window.partitionBy("key").orderBy("owner", "block")
-    whole = by_age.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return tallies.select(
-        "key",
-        "block",
-        F.sum("n").over(whole).alias("n"),
-        F.first("owner").over(whole).alias("owner"),
-        F.first("offset").over(whole).alias("offset"),
-        (F.first("block").over(whole) == F.col("block")).alias("has_first"),
-    ).where(F.col("n") > 1)
+    first = F.min(F.struct("owner", "block", "offset")).alias("first")
+    totals = tallies.groupBy("key").agg(F.sum("n").alias("n"), first).where(F.col("n") > 1)
+    answers = look_up(tallies.select("key", "block"), totals, ["key"], "inner")
+    return answers.selectExpr("key", "block", "n", "first.owner", "first.offset", "first.block = block AS has_first")
+
+
+def _tallied(keys: np.ndarray, starts: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order of appearance, where each appears first, and how often in all."""
+    codes, distinct = pd.factorize(keys)
+    is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+    return distinct, starts[is_first], np.bincount(codes, counts).astype(np.int64)
 
 
 def _power_of_two_above(values: np.ndarray) -> np.ndarray:
@@ -92,7 +96,10 @@ class Sharding:
     owner_bytes: int = 1 << 20
 
     def fragments(self, blocks: Blocks) -> DataFrame:
-        """Each fragment's content, its document (home block, row there, doc_id), its start, and its shard's hash."""
+        """Each fragment's content, its document (home block, row there, doc_id), its start, and its shard's ``route``.
+
+        If its windows are dealt over several shards, ``crowd`` is the most occurrences that one of them has; else 0.
+        """
         census, crowded, settled = _census(blocks.map(self._tally, _CENSUS)), F.col("n") > self.crowd, []
         for level in range(1, len(self._grams)):
             settled.append(census.where(~crowded))
@@ -106,6 +113,15 @@ class Sharding:
         """The bytes that make a key at each level: an anchor, a core, and the whole window."""
         return sorted({max(1, self.width * percent // 100) for percent in (32, 88, 100)})
 
+    def _pages(self, texts: Ragged) -> Iterator[tuple[int, Ragged]]:
+        """Bounded parts of the texts that between them hold each window once, and where they begin.
+
+        In a run of one byte every window has an anchor of its own, which for a whole text would take too much room.
+        """
+        for first in range(0, len(texts.values) or 1, _PAGE_WINDOWS):
+            content = texts.values[first : first + _PAGE_WINDOWS + self.width - 1]
+            yield first, Ragged(content, np.clip(texts.offsets - first, 0, len(content)))
+
     def _anchors(self, texts: Ragged) -> Runs:
         """The runs of windows whose anchors lie at one position. So no run holds the same window twice."""
         gram = self._grams[0]
@@ -156,24 +172,25 @@ class Sharding:
         """
         crowded = pd.Index(np.array(crowded_keys["key"] if level else [], np.int64))
         texts = Ragged.of_bytes([]) if level and crowded.empty else block.texts
-        runs = self._anchors(texts)
-        for gram in self._grams[1 : level + 1]:
-            runs = self._cores(texts, runs.among(crowded)[0], gram)
-        keys, first, counts = np.unique(runs.keys, return_index=True, return_counts=True)
-        by_position = np.argsort(first)
-        starts = np.pad(runs.starts[first[by_position]], (0, len(crowded)))
+        by_page = []
+        for first, page in self._pages(texts):
+            runs = self._anchors(page)
+            for gram in self._grams[1 : level + 1]:
+                runs = self._cores(page, runs.among(crowded)[0], gram)
+            by_page.append(_tallied(runs.keys, first + runs.starts))
+        keys, starts, counts = _tallied(*map(np.concatenate, zip(*by_page)))
+        starts = np.pad(starts, (0, len(crowded)))
         rows = _rows_at(texts, starts)
         return {
-            "key": np.append(keys[by_position], crowded),
+            "key": np.append(keys, crowded),
             "block": np.full(len(starts), block.number),
-            "n": np.pad(counts[by_position], (0, len(crowded)), constant_values=self.crowd + 1),
+            "n": np.pad(counts, (0, len(crowded)), constant_values=self.crowd + 1),
             "owner": block.sort_keys()[rows],
             "offset": starts - texts.offsets[rows],
         }
 
-    def _repeated_runs(self, texts: Ragged, answers: pd.DataFrame) -> tuple[Runs, np.ndarray]:
+    def _repeated_runs(self, texts: Ragged, keys: pd.Index, is_crowded: np.ndarray) -> tuple[Runs, np.ndarray]:
         """The runs whose keys occur again, each at the first level where it isn't crowded, and their answers' rows."""
-        keys, is_crowded = pd.Index(answers["key"]), answers["n"].to_numpy() > self.crowd
         runs, settled = self._anchors(texts), []
         for gram in self._grams[1:]:
             runs, found = runs.among(keys)
@@ -188,25 +205,35 @@ class Sharding:
         page = offset * _power_of_two_above(np.minimum(n, self.crowd)) // self.owner_bytes
         return mix(mix(owner) + page.astype(np.uint64)).view(np.int64) >> 1, _power_of_two_above(n / self.crowd)
 
-    def _cut_fragments(self, block: Block, census: pa.Table) -> Columns:
-        texts, answers = block.texts, census.to_pandas()
-        runs, found = self._repeated_runs(texts, answers)
+    def _stretches(self, block: Block, answers: pd.DataFrame) -> Iterator[np.ndarray]:
+        """For the fragments of each page: their starts and ends in the block, routes, copies and crowds."""
+        keys, n, awaited = pd.Index(answers["key"]), answers["n"].to_numpy(), answers["has_first"].to_numpy(copy=True)
         first_shards, slices = self._shards_of(answers)
-        rows = _rows_at(texts, runs.starts)
-        is_first = answers["has_first"].to_numpy()[found] & ~pd.Index(found).duplicated()
-        lots = mix(block.number << 32 | np.arange(len(texts))).view(np.int64)
-        routes = first_shards[found] + np.where(is_first, 0, lots[rows] % slices[found])
-        copies = np.where(is_first, slices[found], 1)
-
-        joined = run_offsets(routes, copies, rows, runs.windows_skipped())
-        first, last, content = joined[:-1], joined[1:] - 1, memoryview(texts.values)
-        starts, ends = runs.starts[first], runs.starts[last] + runs.counts[last] + self.width - 1
+        for offset, page in self._pages(block.texts):
+            runs, found = self._repeated_runs(page, keys, n > self.crowd)
+            rows, starts = _rows_at(page, runs.starts), offset + runs.starts
+            is_first = awaited[found] & ~pd.Index(found).duplicated()
+            awaited[found] = False
+            lots = mix(mix(block.number << 32 | rows).view(np.int64) + starts // _WINDOWS_AT_ONCE).view(np.int64)
+            routes = first_shards[found] + np.where(is_first, 0, lots % slices[found])
+            copies, crowds = np.where(is_first, slices[found], 1), np.where(slices[found] > 1, n[found], 0)
+
+            joined = run_offsets(routes, copies, crowds > 0, rows, runs.windows_skipped())
+            first, last = joined[:-1], joined[1:] - 1
+            ends = starts[last] + runs.counts[last] + self.width - 1
+            yield np.stack([starts[first], ends, routes[first], copies[first], np.maximum.reduceat(crowds, first)])
+
+    def _cut_fragments(self, block: Block, census: pa.Table) -> Columns:
+        texts, content = block.texts, memoryview(block.texts.values)
+        starts, ends, routes, copies, crowds = np.hstack(list(self._stretches(block, census.to_pandas())))
+        rows = _rows_at(texts, starts)
         return {
-            "route": routes[first],
-            "copies": copies[first],
-            "home": np.full(len(first), block.number),
-            "row": rows[first],
-            "doc_id": block.rows["doc_id"].take(rows[first]),
-            "start": starts - texts.offsets[rows[first]],
+            "route": routes,
+            "copies": copies,
+            "crowd": crowds,
+            "home": np.full(len(rows), block.number),
+            "row": rows,
+            "doc_id": block.rows["doc_id"].take(rows),
+            "start": starts - texts.offsets[rows],
             "content": [bytes(content[start:end]) for start, end in zip(starts.tolist(), ends.tolist())],
         }

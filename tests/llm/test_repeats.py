@@ -3,13 +3,15 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from bracketloom.llm import repeats
 from bracketloom.llm.batches import Blocks
 from bracketloom.llm.queries import read_corpus_table, removed_repeats
 from bracketloom.llm.ragged import Ragged
@@ -21,23 +23,26 @@ from tests.plan_checks import physical_plan
 
 
 def plain_removal(rows, width):
-    """Each row's id, size, removed size, spans and kept bytes, by remembering every window."""
-    seen = set()
+    """Each row's id, size, removed size, spans, kept bytes and largest group, by remembering every window."""
+    contents = [(text or "").encode() for _, text in rows]
+    seen, counts = set(), Counter(own[at : at + width] for own in contents for at in range(len(own) - width + 1))
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         content = (text or "").encode()
-        gone = bytearray(len(content))
+        gone, most = bytearray(len(content)), 1
         for start in range(len(content) - width + 1):
             if (window := content[start : start + width]) in seen:
                 gone[start : start + width] = b"x" * width
             seen.add(window)
+            most = max(most, counts[window])
         spans = [(run.start(), len(run[0])) for run in re.finditer(b"x+", gone)]
-        yield doc_id, len(content), gone.count(b"x"), spans, bytes(byte for byte, out in zip(content, gone) if not out)
+        kept = bytes(byte for byte, out in zip(content, gone) if not out)
+        yield doc_id, len(content), gone.count(b"x"), spans, kept, most * (most > 1)
 
 
 def assert_removed_plainly(spark, rows, sharding, **options):
     found = remove_repeats(corpus(spark, rows), sharding, **options).collect()
     same_rows(
-        [(row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.spans)), row.kept) for row in found],
+        [(*row[:3], list(map(tuple, row.spans)), row.kept, row.largest_group) for row in found],
         plain_removal(rows, sharding.width),
     )
 
@@ -62,8 +67,8 @@ def test_the_scan_finds_exactly_the_maximal_repeats_with_all_occurrences(texts,
     texts += [text[data.draw(st.integers(0, 5)) :] for text in texts]
     array = build_suffix_array(Ragged.of_bytes(texts), width)
     starts = array.starts.tolist()
-    repeats = maximal_repeats(array, starts, width)
-    found = [(repeat.length, sorted(starts[repeat.low : repeat.high]), starts[repeat.first]) for repeat in repeats]
+    scanned = maximal_repeats(array, starts, width)
+    found = [(repeat.length, sorted(starts[repeat.low : repeat.high]), starts[repeat.first]) for repeat in scanned]
     same_rows(found, plain_maximal_repeats(texts, width))
 
 
@@ -94,6 +99,11 @@ def test_a_very_long_run_of_one_byte(spark):
     assert_removed_plainly(spark, [(1, "a" * 300_000), (2, "b" + "a" * 500)], Sharding(100))
 
 
+def test_a_long_run_is_dealt_over_many_shards(spark):
+    fragments = Sharding(100).fragments(Blocks(corpus(spark, [(1, "-" * 2_000_000)]), 1 << 22))
+    assert max(size for _, size in fragments.groupBy("route").agg(F.sum(F.length("content"))).collect()) < 150_000
+
+
 def test_a_match_needs_the_full_width_within_one_document(spark):
     text = prose(random.Random(0), 99).replace("é", "e").replace("ß", "s")
     rows = enumerate([text[:150], text[150:300], text[100:200], "-" + text[:99], "+" + text[:100] + "+"])
@@ -119,6 +129,23 @@ def test_groups_list_all_occurrences_of_nested_repeats(spark):
     assert len({row.repeat_id for row in found}) == 2
 
 
+@pytest.mark.parametrize("sharding", [Sharding(4, owner_bytes=8), Sharding(5, crowd=2)])
+def test_groups_are_maximal_in_the_whole_corpus_however_it_is_dealt(spark, monkeypatch, sharding):
+    monkeypatch.setattr(repeats, "_SHARD_BYTES", 1)
+    rng = random.Random(sharding.width)
+    a, b, c = (rng.randbytes(9).hex() for _ in range(3))
+    texts = [a, b, c, a + b + c, a + b + c, "x" * 14, *["-" + b + "-"] * 9, "", c[3:] + a]
+    texts += ["".join(rng.choices("ab", k=30)) for _ in range(8)]
+    offsets, groups = np.cumsum([0, *map(len, texts)]).tolist(), defaultdict(list)
+    for row in repeat_groups(corpus(spark, enumerate(texts)), sharding, block_bytes=200).collect():
+        groups[row.repeat_id, row.length].append((offsets[row.doc_id] + row.start, row.is_first))
+    found = [
+        (length, sorted(start for start, _ in own), *(start for start, is_first in own if is_first))
+        for (_, length), own in groups.items()
+    ]
+    same_rows(found, plain_maximal_repeats(list(map(str.encode, texts)), sharding.width))
+
+
 @pytest.mark.parametrize("kind", ["copies", "near copies", "common line"])
 def test_what_all_documents_share_is_spread_over_many_shards(spark, kind):
     rng = random.Random(0)
@@ -154,7 +181,7 @@ def test_empty_table(spark):
 
 def test_report_on_the_sample(spark, sample_dir, sample_documents):
     expected = [
-        (doc_id, size, removed, len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, removed, spans, kept in plain_removal(sample_documents, 100)
+        (doc_id, size, removed, len(spans), hashlib.sha256(kept).hexdigest(), group)
+        for doc_id, size, removed, spans, kept, group in plain_removal(sample_documents, 100)
     ]
     same_rows(removed_repeats(spark, sample_dir).collect(), expected)
