@@ -8,6 +8,7 @@
    which collisions are counted and matching pairs confirmed on the full sets.
 4. A group too large for a task is cut into tiles. Random tiles first connect what is densely similar; then
    only the nodes outside the group's largest component are compared with all the rest. No pair is left out.
+   Small bitmaps first prove of most near misses that they have no partner, so that their texts stay where they are.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from bracketloom.llm.batches import Columns, map_texts, text_bytes
+from bracketloom.llm.bitmaps import Bitmaps
 from bracketloom.llm.collisions import PostingLists, ShingleSets, Similarity, spanning_links
 from bracketloom.llm.components import connected_components
 from bracketloom.llm.ragged import Ragged, offsets_of
@@ -28,6 +30,8 @@ from bracketloom.sources.workspace import materialize
 
 # A document weighs as one in a tile up to this many bytes, and beyond that in proportion to its size.
 _DOCUMENT_BYTES = 8192
+# A slice of bitmaps stands for this many slices of texts.
+_SCREENED_SLICES = 32
 
 
 def _address() -> Column:
@@ -69,6 +73,10 @@ def _candidates(nodes: DataFrame, texts: DataFrame, min_matches: int) -> DataFra
     return materialize(with_text.dropDuplicates(["address"]).drop("address").withColumn("weight", weight), "candidates")
 
 
+def _by_tile(rows: DataFrame) -> GroupedData:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")
+
+
 class _TiledJoin:
     """Finds the links among candidates, in tiles of one or two slices of a group."""
 
@@ -85,7 +93,8 @@ class _TiledJoin:
         crowded = self._members.where("slices > 1")
         if crowded.isEmpty():
             return stars
-        return connected_components(stars.union(self._links(self._remaining_tiles(crowded, stars))))
+        undecided = self._remaining_tiles(self._screened(crowded, stars), stars)
+        return connected_components(stars.union(self._links(undecided)))
 
     def _slices(self, weight: Column) -> Column:
         return F.ceil(weight / self._slice_weight)
@@ -97,14 +106,14 @@ class _TiledJoin:
         tile = F.struct("owner", F.col("slice").alias("low"), F.col("slice").alias("high"))
         return drawn.select("node", tile.alias("tile"), F.col("node").alias("label"), F.col("node").alias("side"))
 
-    def _remaining_tiles(self, members: DataFrame, stars: DataFrame) -> DataFrame:
+    def _remaining_tiles(self, members: DataFrame, stars: DataFrame, widening: int = 1) -> DataFrame:
         """Pair each slice of the nodes outside a group's largest component with every slice of the group."""
         labelled = members.join(stars, "node", "left").withColumn("label", F.coalesce("root", "node"))
         parts = labelled.groupBy("owner", "label").agg(F.sum("weight").alias("weight"))
         groups = parts.groupBy("owner").agg(
             F.max(F.struct("weight", "label"))["label"].alias("largest"),
-            self._slices(F.sum("weight") - F.max("weight")).alias("outer"),
-            self._slices(F.max("weight")).alias("inner"),
+            self._slices((F.sum("weight") - F.max("weight")) / widening).alias("outer"),
+            self._slices(F.max("weight") / widening).alias("inner"),
         )
         outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
         inside = F.col("label") == F.col("largest")
@@ -119,6 +128,27 @@ class _TiledJoin:
         side = F.when(F.col("slice") == F.col("other"), F.col("node")).otherwise(F.col("slice"))
         return paired.select("node", tile.alias("tile"), "label", side.alias("side"))
 
+    def _screened(self, members: DataFrame, stars: DataFrame) -> DataFrame:
+        """The members whose bitmaps leave it open that they are similar to one of their group in another component."""
+        similarity = self._similarity
+
+        def sketch(texts: Ragged) -> Columns:
+            bitmaps = Bitmaps.of(similarity.shingles(texts))
+            return {"size": bitmaps.sizes, "bitmap": bitmaps.words.to_binary()}
+
+        def screen(tile: pa.Table) -> pa.Table:
+            name, sides = tile["tile"][0].as_py(), tile["side"].to_numpy()
+            halves = (np.flatnonzero((name["low"] == name["high"]) | (sides == name[end])) for end in ("low", "high"))
+            bitmaps = Bitmaps(tile["size"].to_numpy(), Ragged.from_binary(tile["bitmap"], np.uint64))
+            open_cases = bitmaps.with_a_chance(*halves, tile["label"].to_numpy(), similarity.percent)
+            return tile.select(["node", "tile"]).filter(open_cases)
+
+        placed = materialize(self._remaining_tiles(members, stars, _SCREENED_SLICES), "screening-tiles")
+        texts = self._candidates.join(placed.select("node").distinct(), "node", "left_semi")
+        rows = placed.join(map_texts(texts, sketch, "size long, bitmap binary", carry=["node"]), "node")
+        found = _by_tile(rows).applyInArrow(screen, placed.select("node", "tile").schema).select("node", "tile.owner")
+        return materialize(members.join(found.distinct(), ["node", "owner"], "left_semi"), "screened")
+
     def _links(self, placed: DataFrame) -> DataFrame:
         similarity, min_matches = self._similarity, self._similarity.min_matches()
 
@@ -132,8 +162,7 @@ class _TiledJoin:
             return pa.table(list(links.reshape(-1, 2).T), ["node", "root"])
 
         rows = placed.join(self._candidates.select("node", "keys", "text"), "node")
-        tiles = rows.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")
-        return materialize(tiles.applyInArrow(link, "node long, root long"), "links")
+        return materialize(_by_tile(rows).applyInArrow(link, "node long, root long"), "links")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, slice_documents: int) -> DataFrame:

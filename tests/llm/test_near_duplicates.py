@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from itertools import combinations
 
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bracketloom.llm import near_duplicates
+from bracketloom.llm.bitmaps import Bitmaps
 from bracketloom.llm.collisions import PostingLists, Similarity
 from bracketloom.llm.components import connected_components
 from bracketloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -85,14 +87,40 @@ def test_families_and_chains_however_the_tiles_are_cut(spark, slice_documents):
     assert_grouped_plainly(spark, rows, 85, slice_documents=slice_documents)
 
 
-def test_a_large_group_of_near_copies_takes_small_tiles_and_linear_work(spark, monkeypatch):
-    tiles, find_links = [], near_duplicates._TiledJoin._links
+@pytest.fixture
+def tiles(monkeypatch):
+    """The numbers of texts in all tiles that are compared during the test."""
+    sizes, find_links = [], near_duplicates._TiledJoin._links
 
     def watched(join, placed):
-        tiles.extend(row["count"] for row in placed.groupBy("tile").count().collect())
+        sizes.extend(row["count"] for row in placed.groupBy("tile").count().collect())
         return find_links(join, placed)
 
     monkeypatch.setattr(near_duplicates._TiledJoin, "_links", watched)
+    return sizes
+
+
+@settings(deadline=None)
+@given(st.integers(0, 1000), st.integers(1, 140), st.sampled_from([30, 80, 85, 100]))
+def test_bitmaps_never_rule_out_a_similar_pair(seed, size, percent):
+    rng = np.random.default_rng(seed)
+    members = rng.integers(0, 1 << 64, size, np.uint64)
+    shared = math.ceil(size * percent / 100)
+    own = rng.integers(size - shared + 1)
+    sets = Ragged(np.append(members[: own + shared], members[own:]), offsets_of([own + shared, size - own]))
+    assert Bitmaps.of(sets).with_a_chance(np.array([0]), np.array([1]), np.arange(2), percent).all()
+
+
+def test_the_texts_of_near_misses_are_not_sent_to_every_tile(spark, tiles):
+    rng = random.Random(0)
+    template = prose(rng, 300)
+    rows = [(number, edited(rng, template, 5)) for number in range(600)]
+    rows += [(-1 - number, edited(rng, text, 1)) for number, text in rows[:3]]
+    assert_grouped_plainly(spark, rows, 85, slice_documents=20)
+    assert sum(tiles) < 25 * len(rows)
+
+
+def test_a_large_group_of_near_copies_takes_small_tiles_and_linear_work(spark, tiles):
     rng = random.Random(0)
     original = prose(rng, 200)
     docs = corpus(spark, [(number, edited(rng, original, 1)) for number in range(1500)])
