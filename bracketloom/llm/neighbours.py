@@ -8,18 +8,26 @@ What is broadcast has a row per vector length, so no more rows than the longest
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bracketloom.llm.batches import arrow_batch, schemas
+from bracketloom.llm.batches import MEGABYTE, arrow_batch, schemas
 from bracketloom.llm.hnsw import NO_NODE, Graph
 from bracketloom.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from bracketloom.session import shuffle_partitions
 from bracketloom.sources.workspace import materialize
 
 _INDEX = "width int, shard int, degree int, node int, vec_ids array<long>, vector array<double>, links array<int>"
+# The shard number that queries bear on their way to a host.
+_ASKING = -1
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -31,23 +39,16 @@ def _usable(rows: DataFrame) -> DataFrame:
     return distinct.select(F.col("vec_id").cast("long"), vector.alias("vector"), F.size(vector).alias("width"))
 
 
-def _dealt(vectors: DataFrame, name: str, rows_each: int) -> DataFrame:
-    """Number parts of about ``rows_each`` vectors of one length. The broadcast has a row per length."""
-    parts = vectors.groupBy("width").agg(F.ceil(F.count("*") / rows_each).alias("parts"))
-    part = F.pmod(F.xxhash64("vec_id", "vector"), "parts").cast("int")
-    return vectors.join(F.broadcast(parts), "width").withColumn(name, part).drop("parts")
-
-
-def _once_for_each(name: str, dealt: DataFrame, rows: DataFrame) -> DataFrame:
-    """Repeat ``rows`` for each part of ``dealt`` with vectors of their length. The broadcast has a row per length."""
-    parts = dealt.groupBy("width").agg(F.max(name).alias("last"))
-    numbered = rows.join(F.broadcast(parts), "width").withColumn(name, F.explode(F.sequence(F.lit(0), "last")))
-    return numbered.drop("last").toDF(*rows.columns, name)
+def _in_shards(vectors: DataFrame, shard_rows: int) -> DataFrame:
+    """Number shards of about ``shard_rows`` vectors of one length."""
+    counts = vectors.groupBy("width").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    shard = F.pmod(F.xxhash64("vec_id", "vector"), "shards").cast("int")
+    return vectors.join(F.broadcast(counts), "width").withColumn("shard", shard).drop("shards")
 
 
-def _spread(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group rows in all the session's tasks; by their few bytes, Spark would put many groups into one."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all the session's tasks; by their few bytes, Spark would put many groups into one."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def _lists(column: pa.ChunkedArray) -> Ragged:
@@ -92,36 +93,53 @@ def build_index(vectors: DataFrame, shard_rows: int = 10_000, degree: int = 16,
         }
         return pa.table(arrow_batch(columns, arrow_schema))
 
-    shards = _dealt(_usable(vectors), "shard", shard_rows).withColumn("lot", F.xxhash64("vector"))
-    return materialize(_spread(shards, "width", "shard").applyInArrow(build, schema), "vector-index")
+    rows = _in_shards(_usable(vectors), shard_rows).withColumn("lot", F.xxhash64("vector"))
+    shards = _spread(rows, "width", "shard").groupBy("width", "shard")
+    return materialize(shards.applyInArrow(build, schema), "vector-index")
+
+
+def default_beam_width(dimensions: int) -> int:
+    """Distances grow more alike with the square root of the dimensions, and a search must look further to match."""
+    return max(160, round(20 * math.sqrt(dimensions)))
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam_width: int) -> dict[str, np.ndarray]:
-    """Each query's ``k`` best in one shard. The graph's nearest are measured again in double precision."""
-    nodes = nodes.sort_by("node")
-    vectors, points = _unit_rows(_lists(nodes["vector"])), _unit_rows(_lists(queries["vector"]))
-    graph = Graph(vectors, _lists(nodes["links"]), nodes["degree"][0].as_py())
-    found = graph.search(points, max(beam_width, k + 1))
-    scores = np.column_stack([(vectors[column] * points).sum(axis=1) for column in found.T])
-    scores[found == NO_NODE] = -np.inf
-    query, place = np.nonzero((scores >= np.sort(scores)[:, -k - 1, None]) & (found != NO_NODE))
+class _Shard:
+    """One shard's graph, in memory while queries pass."""
 
-    members, node = _lists(nodes["vec_ids"]), found[query, place]
-    taken = np.minimum(members.lengths[node], k + 1)
-    return {
-        "query_id": np.repeat(queries["vec_id"].to_numpy()[query], taken),
-        "vec_id": members.values[ranges(members.offsets[node], taken)],
-        "score": np.repeat(scores[query, place], taken),
-    }
+    def __init__(self, nodes: pa.Table):
+        self._vectors, self._members = _unit_rows(_lists(nodes["vector"])), _lists(nodes["vec_ids"])
+        self._graph = Graph(self._vectors, _lists(nodes["links"]), nodes["degree"][0].as_py())
+
+    def nearest(self, points: np.ndarray, count: int, beam_width: int) -> pd.DataFrame:
+        """At least the ``count`` best of each query. The graph's nearest are measured again in double precision."""
+        found = self._graph.search(points, max(beam_width, count))
+        scores = np.column_stack([(self._vectors[column] * points).sum(axis=1) for column in found.T])
+        scores[found == NO_NODE] = -np.inf
+        query, place = np.nonzero((scores >= np.sort(scores)[:, -count, None]) & (found != NO_NODE))
+        members, node = self._members, found[query, place]
+        taken = np.minimum(members.lengths[node], count)
+        ids, scores = members.values[ranges(members.offsets[node], taken)], np.repeat(scores[query, place], taken)
+        return pd.DataFrame({"query": np.repeat(query, taken), "vec_id": ids, "score": scores})
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], int, pa.RecordBatch]]:
+    """Cut sorted batches wherever the host or the shard changes, and name both for each part."""
+    for batch in batches:
+        width, host, shard = (batch[name].to_numpy() for name in ("width", "host", "shard"))
+        for first, end in pairwise(run_offsets(width, host, shard).tolist()):
+            yield (width[first], host[first]), shard[first], batch[first:end]
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 5, beam_width: int = 160, block_rows: int = 20_000
+    index: DataFrame, queries: DataFrame, k: int = 5, beam_width: int | None = None, host_bytes: int = 256 * MEGABYTE
 ) -> DataFrame:
     """The ``k`` nearest indexed rows found for each of ``queries`` (vec_id, embedding), its own id aside.
 
-    Each block of about ``block_rows`` queries visits each shard, keeping ``beam_width`` candidates. A query
-    with fewer candidates gets them all, and an empty side gives no rows. An id that is repeated, among
+    The index moves once: a task hosts as many shards as fit in ``host_bytes``, or fewer to keep all cores busy, and
+    the queries stream past them. So a query is copied once per host, and visits every shard, keeping ``beam_width``
+    candidates; by default that grows with the vectors' length.
+
+    A query with fewer candidates gets them all, and an empty side gives no rows. An id that is repeated, among
     the queries or in the index, counts once, with its best score.
 
     Returns:
@@ -129,15 +147,33 @@ def search_index(
     """
     schema, arrow_schema = schemas("query_id long, vec_id long, score double")
 
-    def search(nodes: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(nodes) or not len(block):
-            return arrow_schema.empty_table()
-        return pa.table(arrow_batch(_search_shard(nodes, block, k, beam_width), arrow_schema))
-
-    blocks = materialize(_dealt(_usable(queries), "block", block_rows), "query-blocks")
-    shard_copies = _spread(_once_for_each("block", blocks, index), "width", "shard", "block")
-    block_copies = _spread(_once_for_each("shard", index, blocks), "width", "shard", "block")
-    found = shard_copies.cogroup(block_copies).applyInArrow(search, schema).where("query_id != vec_id")
+    def answer(block: pa.Table, shards: Sequence[_Shard]) -> pa.RecordBatch:
+        points = _unit_rows(_lists(block["vector"]))
+        width, best = beam_width or default_beam_width(points.shape[1]), None
+        for shard in shards:
+            best = pd.concat([best, shard.nearest(points, k + 1, width)])
+            best = best.sort_values(["score", "vec_id"], ascending=[False, True]).drop_duplicates(["query", "vec_id"])
+            best = best.groupby("query").head(k + 1)
+        return arrow_batch({"query_id": block["vec_id"].take(best["query"].to_numpy()), **best}, arrow_schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, hosted in groupby(_parts(batches), itemgetter(0)):
+            shards = []
+            for shard, parts in groupby(hosted, itemgetter(1)):
+                if shard == _ASKING:
+                    yield from (answer(pa.table(part), shards) for *_, part in parts)
+                else:
+                    shards.append(_Shard(pa.Table.from_batches(part for *_, part in parts)))
+
+    # A node is held in double and in single precision.
+    by_size = F.ceil(F.sum(12 * F.col("width") + 4 * F.size("links") + 8 * F.size("vec_ids")) / host_bytes)
+    wanted = F.greatest(by_size, F.lit(index.sparkSession.sparkContext.defaultParallelism))
+    hosts = F.broadcast(index.groupBy("width").agg(F.least(wanted, F.max("shard") + 1).cast("int").alias("hosts")))
+    nodes = index.join(hosts, "width").withColumn("host", F.col("shard") % F.col("hosts"))
+    asking = _usable(queries).join(hosts, "width").withColumn("host", F.expr("explode(sequence(0, hosts - 1))"))
+    rows = nodes.unionByName(asking.withColumn("shard", F.lit(_ASKING)), allowMissingColumns=True).drop("hosts")
+    rows = _spread(rows, "width", "host").sortWithinPartitions("width", "host", F.desc("shard"), "node")
+    found = rows.mapInArrow(search, schema).where("query_id != vec_id")
     best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

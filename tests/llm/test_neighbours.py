@@ -7,11 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from bracketloom.llm.hnsw import NO_NODE, Graph
-from bracketloom.llm.neighbours import build_index, search_index
+from bracketloom.llm.neighbours import build_index, default_beam_width, search_index
 from bracketloom.llm.queries import nearest_embeddings
 from bracketloom.session import small_table
 from tests.llm.corpora import with_clashing_columns
-from tests.plan_checks import unscalable_steps
+from tests.plan_checks import physical_plan, unscalable_steps
 
 
 def unit(vectors):
@@ -52,14 +52,24 @@ def test_a_graph_has_layers_and_finds_the_nearest(crowded):
     assert (graph.search(queries, 100)[:, :5, None] == nearest[:, None]).sum() >= 0.95 * nearest.size
 
 
-def test_results_are_merged_over_shards_and_query_blocks(spark):
+@pytest.mark.parametrize("dimensions", [64, 256, 768])
+def test_recall_on_a_full_shard_without_any_structure(dimensions):
+    points, queries = np.split(unit(np.random.default_rng(0).normal(size=(10_100, dimensions))), [10_000])
+    found = Graph.build(points, degree=16, beam_width=64).search(queries, default_beam_width(dimensions))
+    nearest = np.argsort(-queries @ points.T)[:, :5]
+    assert (found[:, :5, None] == nearest[:, None]).sum() >= 0.9 * nearest.size
+
+
+def test_results_are_merged_over_shards_hosts_and_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 17, "spark.sql.shuffle.partitions": 3})
     vectors = np.random.default_rng(1).normal(size=(1500, 16))
     rows = vector_table(spark, enumerate(vectors.tolist()))
-    index = build_index(rows, shard_rows=400)
-    assert index.select("shard").distinct().count() == 4 and index.count() == 1500
-    result = search_index(index, rows.where("vec_id % 50 = 0"), block_rows=2)
+    index = build_index(rows, shard_rows=40)
+    assert index.select("shard").distinct().count() == 38 and index.count() == 1500
+    result = search_index(index, rows.where("vec_id % 50 = 0"))
     assert checked_recall(result.collect(), vectors, range(0, 1500, 50)) >= 0.99
     assert not unscalable_steps(result)
+    assert physical_plan(result).split("== Initial Plan ==")[0].count("Generate") == 1, "only the queries are copied"
 
 
 def test_odd_vectors_ties_and_repeated_rows(spark):
