@@ -214,9 +214,9 @@ class FeatureStore:
         needed = F.col("season") <= max(seasons) if block.has_memory and seasons else changed
         rows = block.build({name: sources[name].where(needed) for name in block.reads}, self._settings).where(changed)
 
-        write, buckets = f"v{new.number}-{uuid.uuid4().hex}", Bucketing(TEAM_SEASON, new.buckets)
+        write = f"v{new.number}-{uuid.uuid4().hex}"
         folder = f"{self._path}/{block.name}/{write}"
-        buckets.write(buckets.deal(rows).withColumn("part", F.col("season")), folder, "part")
+        Bucketing(TEAM_SEASON, new.buckets).write_folders(rows.withColumn("part", F.col("season")), folder, "part")
         logger.info("Stored %s for the seasons %s", block.name, seasons)
         names = filesystem.list_folder(self._spark, folder)
         held = old.writes.get(block.name, {})

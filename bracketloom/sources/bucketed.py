@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bracketloom.sources.workspace import new_folder
@@ -38,11 +39,9 @@ class Bucketing:
         """The rows with a task per bucket."""
         return rows.repartition(self.count, *self.keys)
 
-    def write(self, dealt: DataFrame, path: str, *partition_by: str) -> None:
-        """Write a new folder. Each task makes a file for every bucket of which it has rows, so ``deal`` them first."""
-        writer = dealt.write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
-        with _passing_name(dealt.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", partitionBy=list(partition_by) or None, path=path)
+    def write_folders(self, rows: DataFrame, path: str, column: str) -> None:
+        """Write a new table with a folder for each value of ``column``, and in each folder one file per bucket."""
+        self._write(rows.repartition(column, F.pmod(F.hash(*self.keys), self.count)), path, column)
 
     def read(self, spark: SparkSession, schema: StructType, path: str, folders: Sequence[str] = ()) -> DataFrame:
         """What was written to ``path``, or to some ``folders`` under it, as one table with a task per bucket."""
@@ -57,7 +56,15 @@ class Bucketing:
             return spark.table(name)
 
     def materialize(self, dealt: DataFrame, label: str) -> DataFrame:
-        """Compute rows once into a bucketed table in the shared folder, and read on from there."""
+        """Compute rows once into a bucketed table in the shared folder, and read on from there.
+
+        Each task makes a file for every bucket of which it has rows, so they should stem from ``deal`` or ``read``.
+        """
         path = new_folder(dealt.sparkSession, label)
-        self.write(dealt, path)
+        self._write(dealt, path)
         return self.read(dealt.sparkSession, dealt.schema, path)
+
+    def _write(self, rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+        writer = rows.write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+        with _passing_name(rows.sparkSession) as name:
+            writer.saveAsTable(name, "parquet", partitionBy=partition_by, path=path)

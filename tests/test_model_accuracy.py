@@ -180,7 +180,7 @@ def test_gap_fills(run, large_sample_dir):
 
 
 def test_calibration(spark, run, holdout, tmp_path):
-    games = run(calibrated_predictions, str(tmp_path)).where("season = 2021").toPandas().set_index("row_id").sort_index()
+    games = run(calibrated_predictions, str(tmp_path)).where("season = 2021").orderBy("row_id").toPandas()
     assert games["raw_prediction"].to_numpy() == pytest.approx(holdout["prediction"].to_numpy())
     assert area_under_roc(games["y"], games["prediction"]) > 0.75
     bands, losses = (
