@@ -51,6 +51,43 @@ def test_every_id_is_placed_once_and_only_one_window_has_a_gap(lengths, sizes):
     assert (pieces.groupby("step_id")["length"].sum() <= 32).all()
 
 
+def plain_windows(lengths, sizes):
+    """Each window's size and pieces (length, document, start), by searching one plain list for every choice."""
+
+    def tier_of(piece):
+        return min(size for size in sizes if size >= piece[0])
+
+    def filler(gap):
+        there = {length for length, _, _ in waiting}
+        paired = [own for own in there if gap - own in there and 2 * own > gap]
+        wanted = gap if gap in there else min(paired, default=gap)
+        lowest_tier = [piece for piece in waiting if tier_of(piece) == min(map(tier_of, waiting))]
+        return max([piece for piece in waiting if piece[0] <= wanted] or lowest_tier)
+
+    most = sizes[-1]
+    waiting = [(min(most, n - start), doc, start) for doc, n in enumerate(lengths) for start in range(0, n, most)]
+    while waiting:
+        fillable = [size for size in sizes if size <= min(tier_of(max(waiting)), sum(piece[0] for piece in waiting))]
+        size = gap = max(fillable, default=sizes[0])
+        window = []
+        while gap and waiting:
+            waiting.remove(piece := filler(gap) if window else max(waiting))
+            length, doc, start = piece
+            waiting += [(length - gap, doc, start + gap)] if length > gap else []
+            window.append((min(length, gap), doc, start))
+            gap -= window[-1][0]
+        yield size, window
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 40), min_size=1, max_size=30), st.sampled_from([(4, 8, 16), (16,), (3, 10)]))
+def test_tiers_equal_a_plain_search(lengths, sizes):
+    pieces = planned(lengths, sizes).sort_values(["sequence_id", "offset"])
+    windows = enumerate(plain_windows(lengths, sizes))
+    expected = [[number, size, *piece] for number, (size, own) in windows for piece in own]
+    assert pieces[["sequence_id", "context_size", "length", "doc_id", "start"]].to_numpy().tolist() == expected
+
+
 def test_documents_keep_to_their_tiers_but_for_filling_longer_windows():
     pieces = planned([16, 11, 8, 5, 4], (4, 8, 16))
     assert pieces["context_size"].tolist() == [16, 16, 8, 16, 4]

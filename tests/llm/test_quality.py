@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from bracketloom.llm.logistic import platt_scaling, sigmoid
 from bracketloom.llm.quality import NgramHasher, QualityModel, score_quality, train_quality_model
 from bracketloom.llm.queries import document_quality, read_corpus_table
 from bracketloom.session import small_table
-from tests.llm.corpora import awkward_rows, corpus, prose, same_rows, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, awkward_rows, corpus, prose, same_rows, with_clashing_columns
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 UNDECIDED = QualityModel(NgramHasher(bits=4), np.zeros(16), 0.0)
@@ -28,6 +30,27 @@ def plain_counts(doc_id, text):
     return doc_id, len(words), characters, symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def plain_mix(value):
+    """SplitMix64."""
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * multiplier % 2**64
+    return value ^ value >> 31
+
+
+def plain_probability(text, model):
+    """By hashing one n-gram at a time."""
+    words, buckets = text.encode().split(), Counter()
+    hashed = [plain_mix(sum(plain_mix(at << 8 | byte) for at, byte in enumerate(word))) for word in words]
+    classes = [4 if word == last else min(len(word) // 4, 3) for last, word in zip([None, *words], words)]
+    for units, sizes in ((hashed, (1, 2)), (classes, (3,)), (list(map(ord, text)), (2, 4))):
+        for gram in (units[at : at + size] for size in sizes for at in range(len(units) - size + 1)):
+            combined = reduce(lambda so_far, unit: so_far * 0x9E3779B97F4A7C15 + unit, gram, len(gram))
+            buckets[plain_mix(combined) >> 64 - model.hasher.bits] += 1
+    margin = sum(model.weights[bucket] * math.sqrt(count / buckets.total()) for bucket, count in buckets.items())
+    return 1 / (1 + math.exp(-margin - model.intercept))
+
+
 def label_table(spark, rows):
     return with_clashing_columns(small_table(spark, rows, "doc_id long, verdict int")).withColumn(
         "quality", F.col("verdict")
@@ -39,6 +62,13 @@ def test_counts_of_awkward_rows(spark):
     same_rows(score_quality(corpus(spark, rows), UNDECIDED).select(COUNTS).collect(), [plain_counts(*r) for r in rows])
 
 
+def test_probabilities_equal_scoring_each_text_by_itself(spark):
+    model = QualityModel(NgramHasher(bits=8), np.random.default_rng(0).normal(size=256), 0.3)
+    rows = list(enumerate([*ODD_TEXTS, "go go go on", prose(random.Random(0), 300)]))
+    found = dict(score_quality(corpus(spark, rows), model).select("doc_id", "quality").collect())
+    assert found == pytest.approx({doc_id: plain_probability(text or "", model) for doc_id, text in rows}, abs=1e-6)
+
+
 def test_values_at_the_thresholds_pass(spark):
     def text(distinct, repeated):
         return " ".join([f"w{number}" for number in range(distinct)] + ["again"] * repeated)
