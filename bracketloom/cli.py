@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--season", type=int, help="the season to predict or to hold out")
     run.add_argument("--stage", type=int)
     run.add_argument("--saved-table", help="an all_features table for a model job to read instead of building it")
+    run.add_argument("--store-dir", help="a feature store from which model_input or prediction_input takes features")
     run.add_argument("--trees", type=int, help="how many trees a model job grows")
     run.add_argument("--depth", type=int, help="the depth of those trees")
     run.add_argument("--tuned", metavar="PATH", help="the learner's settings as win_model_tuning saved them")
@@ -160,7 +161,7 @@ def _list() -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, settings = JOBS[options.job], _settings(options)
-    given = {name: getattr(options, name) for name in ("output_dir", "season", "stage", "saved_table")}
+    given = {name: getattr(options, name) for name in ("output_dir", "season", "stage", "saved_table", "store_dir")}
     given["settings"] = None if settings == DEFAULTS else settings
     given["boosting"] = _boosting(spark, options)
     given = {name: value for name, value in given.items() if value is not None}

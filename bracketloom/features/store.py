@@ -15,7 +15,8 @@ import json
 import logging
 import math
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 from bracketloom.features.box_scores import box_score_rates
 from bracketloom.features.coaches import CoachSpells, opening_spells
 from bracketloom.features.conferences import with_conference_features
-from bracketloom.features.feature_sets import STATS_FEATURES, rank_feature_names
+from bracketloom.features.feature_sets import STATS_FEATURES, compared_features, rank_feature_names
 from bracketloom.features.rank_lists import trusted_ranks
 from bracketloom.features.ranks import summarize_ranks, with_summarized_ranks
 from bracketloom.features.results import measure_form, played_games, summarize_results, with_summarized_results
@@ -147,10 +148,17 @@ class FeatureStore:
 
     A refresh writes new folders and then publishes one version file, so a stop leaves the old state or the new one
     in all tables at once. Earlier versions stay readable. One writer at a time.
+
+    Args:
+        own_blocks: Features of one's own, kept like the others and with 0 in their gaps. The store cannot see that
+            a block's code has changed, so give it a new name then.
     """
 
-    def __init__(self, spark: SparkSession, path: str, settings: FeatureSettings = DEFAULTS):
+    def __init__(
+        self, spark: SparkSession, path: str, settings: FeatureSettings = DEFAULTS, own_blocks: Sequence[Block] = ()
+    ):
         self._spark, self._path = spark, filesystem.qualified(spark, path)
+        self._own_blocks, self._blocks = own_blocks, (*BLOCKS, *own_blocks)
         self._settings = replace(settings, one_row_per_team=True, include_entrants=True)
         self._described = json.dumps(asdict(self._settings), sort_keys=True)
 
@@ -167,16 +175,16 @@ class FeatureStore:
 
         Without a change no version is added. The first refresh fixes the ``buckets``, by default by the sources' size.
         """
-        old, read = self.version(), {name: sources[name] for block in BLOCKS for name in block.reads}
+        old, read = self.version(), {name: sources[name] for block in self._blocks for name in block.reads}
         read["rankings"] = trusted_ranks(read["rankings"], self._settings)
         fingerprints = fingerprints_of(read)
-        inputs = {block.name: block.inputs(fingerprints, self._settings) for block in BLOCKS}
-        stale = [block for block in BLOCKS if inputs[block.name] != old.inputs.get(block.name)]
+        inputs = {block.name: block.inputs(fingerprints, self._settings) for block in self._blocks}
+        stale = [block for block in self._blocks if inputs[block.name] != old.inputs.get(block.name)]
         if not stale:
             return old
         by_size = math.ceil(sum(rows for rows, *_ in fingerprints.values()) / SOURCE_ROWS_PER_BUCKET)
         buckets = old.buckets or buckets or min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
-        new = StoreVersion(old.number + 1, old.settings, buckets, dict(old.schemas), inputs, dict(old.writes))
+        new = replace(deepcopy(old), number=old.number + 1, buckets=buckets, inputs=old.inputs | inputs)
         rebuilds = [partial(self._rebuild, block, read, old, new) for block in stale]
         for block, (schema, writes) in zip(stale, concurrently(self._spark, rebuilds)):
             new.schemas[block.name], new.writes[block.name] = schema.jsonValue(), writes
@@ -184,7 +192,9 @@ class FeatureStore:
         return new
 
     def table(self, name: str, version: StoreVersion) -> DataFrame:
-        """The stored rows of one of the ``BLOCKS``."""
+        """The stored rows of one block."""
+        if name not in version.schemas:
+            raise SourceError(f"No features called {name} have been stored at {self._path}.")
         schema = StructType.fromJson(version.schemas[name])
         if not (folders := [f"{write}/part={season}" for season, write in version.writes[name].items()]):
             return small_table(self._spark, [], schema)
@@ -193,17 +203,27 @@ class FeatureStore:
     def features(self, number: int | None = None) -> DataFrame:
         """The combined feature set as it stood in a version, by default the newest. No source is read."""
         version, settings = self.version(number), self._settings
-        if not version.number:
-            raise SourceError(f"No features have been stored at {self._path}.")
-        tables = {block.name: self.table(block.name, version) for block in BLOCKS}
-        teams = tables["teams"]
-        for name in ("rates", "conferences", "coaches"):
+        tables = {block.name: self.table(block.name, version) for block in self._blocks}
+        teams, own = tables["teams"], [block.name for block in self._own_blocks]
+        for name in ("rates", "conferences", "coaches", *own):
             teams = with_block(teams, tables[name], settings)
         teams = with_summarized_results(with_best_seeds(teams, tables["seeds"], settings), tables["results"], settings)
         teams = with_summarized_ranks(teams, tables["ranks"], tables["ranks"], settings)
-        features = [f"`{name}`" for name in (*STATS_FEATURES, *rank_feature_names(settings))]
+        added = [feature for name in own for feature in compared_features(tables[name])]
+        features = [f"`{name}`" for name in (*STATS_FEATURES, *rank_feature_names(settings), *added)]
         return with_season_trend(teams.select(*TEAM_SEASON, *features), settings.combined_seasons())
 
+    def superseded_folders(self, oldest: int) -> list[str]:
+        """The season folders that only versions before number ``oldest`` use, to be expired once none is read."""
+
+        def folders(number: int) -> set[str]:
+            writes = self.version(number).writes
+            return {f"{name}/{write}/part={season}" for name in writes for season, write in writes[name].items()}
+
+        oldest = min(oldest, self.version().number)
+        unused = set().union(*map(folders, range(1, oldest))) - folders(oldest)
+        return [f"{self._path}/{folder}" for folder in sorted(unused)]
+
     def _rebuild(
         self, block: Block, sources: Sources, old: StoreVersion, new: StoreVersion
     ) -> tuple[StructType, dict[str, str]]:

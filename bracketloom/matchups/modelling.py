@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from bracketloom.features.feature_sets import STATS_FEATURES, build_combined_features, rank_feature_names
+from bracketloom.features.store import FeatureStore
 from bracketloom.matchups.comparison import compare_teams, comparison_columns, with_expected_margins
 from bracketloom.matchups.games import MATCHUP, label_games, possible_games
 from bracketloom.settings import DEFAULTS, FeatureSettings, Seasons
@@ -32,14 +33,28 @@ def model_features(table: DataFrame) -> list[str]:
 
 
 class ModellingTables:
-    """Played and possible games, compared on one build of the combined feature set."""
+    """Played and possible games, compared on one build of the combined feature set.
 
-    def __init__(self, tables: Tables, settings: FeatureSettings = DEFAULTS, only: Seasons | None = None):
+    With ``store_dir`` the features come from the ``FeatureStore`` there, of which only what is out of date is built.
+    """
+
+    def __init__(
+        self,
+        tables: Tables,
+        settings: FeatureSettings = DEFAULTS,
+        only: Seasons | None = None,
+        store_dir: str | None = None,
+    ):
         self._tables = tables
         self._settings = replace(settings, one_row_per_team=True)
         self._seasons = settings.combined_seasons(only)
+        if store_dir:
+            store = FeatureStore(tables.spark, store_dir, settings)
+            features = store.features(store.refresh(tables).number).where(self._seasons.contain())
+        else:
+            features = build_combined_features(tables, settings, only)
         # Spark takes a join to be as large as the product of its sides. Stored, the features show their true size.
-        self._features = materialize(build_combined_features(tables, settings, only), "combined-features")
+        self._features = materialize(features, "combined-features")
 
     def played(self) -> DataFrame:
         """One labelled row per reported tournament game."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bracketloom.features.feature_sets import FEATURE_SETS
 from bracketloom.matchups.comparison import by_feature, compare_teams, with_expected_margins
 from bracketloom.matchups.games import list_matchups
-from bracketloom.matchups.modelling import ModellingTables, modelling_table
+from bracketloom.matchups.modelling import ModellingTables
 from bracketloom.session import concurrently
 from bracketloom.settings import DEFAULTS, PREDICTION_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive, Tables
@@ -70,11 +70,15 @@ def rank_matchup_table(
 
 
 def model_input(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: FeatureSettings = DEFAULTS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """``all_features``: what the models learn from, 197 features and a label per reported tournament game."""
-    path = f"{output_folder(spark, output_dir)}/all_features"
-    return by_feature(save_csv(modelling_table(spark, data_dir, settings), path))
+    tables = ModellingTables(Archive(spark, data_dir), settings, store_dir=store_dir)
+    return by_feature(save_csv(tables.played(), f"{output_folder(spark, output_dir)}/all_features"))
 
 
 def prediction_input(
@@ -83,7 +87,8 @@ def prediction_input(
     output_dir: str | None = None,
     season: int = PREDICTION_SEASON,
     settings: FeatureSettings = DEFAULTS,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """``to_score``: the same 197 features for every game that could be played in a season."""
-    tables = ModellingTables(Archive(spark, data_dir), settings.reaching(season), only=Seasons(season, season))
+    tables = ModellingTables(Archive(spark, data_dir), settings.reaching(season), Seasons(season, season), store_dir)
     return by_feature(save_parquet(tables.possible(season), f"{output_folder(spark, output_dir)}/to_score"))

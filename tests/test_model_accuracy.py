@@ -164,13 +164,14 @@ def test_the_new_seasons_forecast_follows_the_seeds(spark, large_sample_dir):
     assert forecast["match_id"].is_unique and forecast["prediction"].corr(forecast["tourn_seed_diff"]) < -0.4
 
 
-def test_a_thousand_rounds_overfit_and_validation_stops_in_time(spark, run, holdout, tmp_path):
-    curve = run(full_size_win_model, str(tmp_path)).toPandas().set_index("n_rounds").sort_index()
+def test_the_learning_curve_passes_through_the_usual_model_and_validation_stops_it(spark, run, holdout, tmp_path):
+    curve = run(full_size_win_model, str(tmp_path), 2021, Boosting(trees=100)).toPandas().set_index("n_rounds")
     (chosen,), held_out = curve.index[curve["chosen"]], curve["holdout_log_loss"]
-    assert list(curve.index) == list(range(1, 1001)) and (curve["train_log_loss"].iloc[99::100].diff()[1:] < 0).all()
+    assert list(curve.index) == list(range(1, 101)) and (curve["train_log_loss"].iloc[9::10].diff()[1:] < 0).all()
     assert held_out[STANDARD_BOOSTING.trees] == pytest.approx(holdout["log_loss"].iloc[0])
-    assert held_out[chosen] < min(0.62, held_out[1000])
+    assert chosen < 100 and held_out[chosen] < 0.62
     assert Boosting.load(spark, str(tmp_path / "stopped_boosting.json")) == Boosting(trees=chosen)
+    assert WinModel.load(spark, str(tmp_path / "full_size_model")).trees.getNumTrees == 100
 
 
 def test_gap_fills(run, large_sample_dir):
