@@ -6,8 +6,9 @@
    matching pair must meet, so the long lists of common passages are hardly ever opened.
 3. A list belongs to its lowest node. The nodes of all prefix lists of one owner make a group, within
    which collisions are counted and matching pairs confirmed on the full sets.
-4. A group too large for a task is cut into tiles. Random tiles first connect what is densely similar; then
-   only the nodes outside the group's largest component are compared with all the rest. No pair is left out.
+4. A group too large for a task is cut into tiles. Random tiles first connect what is densely similar. A census of
+   shingles then rules out the nodes that have too many of their own, and the others meet the group's plainest node.
+5. Only what is still outside the group's largest component is compared with all the rest, so no pair is left out.
    Small bitmaps first prove of most near misses that they have no partner, so that their texts stay where they are.
 """
 
@@ -23,6 +24,7 @@ from bracketloom.llm.batches import Columns, map_texts, text_bytes
 from bracketloom.llm.bitmaps import Bitmaps
 from bracketloom.llm.collisions import PostingLists, ShingleSets, Similarity, spanning_links
 from bracketloom.llm.components import connected_components
+from bracketloom.llm.overlap_bounds import count_shared, within_reach
 from bracketloom.llm.ragged import Ragged, offsets_of
 from bracketloom.operators.joins import look_up
 from bracketloom.session import shuffle_partitions
@@ -68,7 +70,7 @@ def _candidates(nodes: DataFrame, texts: DataFrame, min_matches: int) -> DataFra
         F.col("lists.key").alias("keys"),
         F.array_distinct(F.slice("lists.owner", 1, prefix_length)).alias("owners"),
     )
-    with_text = prefixed.join(nodes.select("node", "address"), "node").join(texts, "address")
+    with_text = prefixed.join(nodes.select("node", "address", "n_shingles"), "node").join(texts, "address")
     weight = F.greatest(F.lit(_DOCUMENT_BYTES), F.octet_length("text"))
     return materialize(with_text.dropDuplicates(["address"]).drop("address").withColumn("weight", weight), "candidates")
 
@@ -77,13 +79,23 @@ def _by_tile(rows: DataFrame) -> GroupedData:
     return rows.repartition(shuffle_partitions(rows.sparkSession), "tile").groupBy("tile")
 
 
+def _tile(one: str, other: str) -> Column:
+    """Names the tile in which two slices of an owner's group meet."""
+    return F.struct("owner", F.least(one, other).alias("low"), F.greatest(one, other).alias("high")).alias("tile")
+
+
+def _labelled(members: DataFrame, stars: DataFrame) -> DataFrame:
+    """The members with the ``label`` of their component so far."""
+    return members.join(stars, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root")
+
+
 class _TiledJoin:
     """Finds the links among candidates, in tiles of one or two slices of a group."""
 
     def __init__(self, candidates: DataFrame, similarity: Similarity, slice_documents: int):
         self._candidates, self._similarity = candidates, similarity
         self._slice_weight = slice_documents * _DOCUMENT_BYTES
-        members = candidates.select("node", "weight", F.explode("owners").alias("owner"))
+        members = candidates.select("node", "n_shingles", "weight", F.explode("owners").alias("owner"))
         groups = members.groupBy("owner").agg(F.count("*").alias("size"), self._slices(F.sum("weight")).alias("slices"))
         self._members = materialize(look_up(members, groups.where("size > 1"), ["owner"], "inner"), "members")
 
@@ -93,7 +105,9 @@ class _TiledJoin:
         crowded = self._members.where("slices > 1")
         if crowded.isEmpty():
             return stars
-        undecided = self._remaining_tiles(self._screened(crowded, stars), stars)
+        hopeful = self._hopeful(crowded, stars)
+        stars = connected_components(stars.union(self._links(self._tiles_around_plainest(hopeful))))
+        undecided = self._remaining_tiles(self._screened(hopeful, stars), stars)
         return connected_components(stars.union(self._links(undecided)))
 
     def _slices(self, weight: Column) -> Column:
@@ -103,12 +117,27 @@ class _TiledJoin:
         """A small group is one tile. In a large one each node draws two tiles, so that the tiles hang together."""
         draws = [F.pmod(F.xxhash64("node", "owner", F.lit(draw)), 2 * F.col("slices") - 1) for draw in range(2)]
         drawn = self._members.withColumn("slice", F.explode(F.array_distinct(F.array(*draws))))
-        tile = F.struct("owner", F.col("slice").alias("low"), F.col("slice").alias("high"))
-        return drawn.select("node", tile.alias("tile"), F.col("node").alias("label"), F.col("node").alias("side"))
+        return drawn.select("node", _tile("slice", "slice"), F.col("node").alias("label"), F.col("node").alias("side"))
+
+    def _hopeful(self, members: DataFrame, stars: DataFrame) -> DataFrame:
+        """The members that share enough shingles with other components to be similar to one of their group."""
+        labelled = _labelled(members, stars)
+        divided = labelled.groupBy("owner").agg((F.min("label") < F.max("label")).alias("divided")).where("divided")
+        labelled = materialize(look_up(labelled, divided.select("owner"), ["owner"], "left_semi"), "divided")
+        texts = self._candidates.join(labelled.select("node", "label").distinct(), "node")
+        counted = labelled.join(materialize(count_shared(texts, self._similarity), "shared-counts"), "node")
+        return materialize(within_reach(counted, self._similarity.percent), "hopeful")
+
+    def _tiles_around_plainest(self, hopeful: DataFrame) -> DataFrame:
+        """Set a group's plainest member against each slice of those that it isn't connected with yet."""
+        apart = hopeful.where(F.col("label") != F.col("plainest.label"))
+        both_sides = "stack(2, plainest.node, plainest.label, 0L, node, label, 1L) AS (node, label, side)"
+        placed = apart.selectExpr("owner", "pmod(xxhash64(node), slices) AS slice", both_sides)
+        return placed.select("node", _tile("slice", "slice"), "label", "side").distinct()
 
     def _remaining_tiles(self, members: DataFrame, stars: DataFrame, widening: int = 1) -> DataFrame:
         """Pair each slice of the nodes outside a group's largest component with every slice of the group."""
-        labelled = members.join(stars, "node", "left").withColumn("label", F.coalesce("root", "node"))
+        labelled = _labelled(members, stars)
         parts = labelled.groupBy("owner", "label").agg(F.sum("weight").alias("weight"))
         groups = parts.groupBy("owner").agg(
             F.max(F.struct("weight", "label"))["label"].alias("largest"),
@@ -124,9 +153,8 @@ class _TiledJoin:
             F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("slice"),
             F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("other"),
         )
-        tile = F.struct("owner", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
         side = F.when(F.col("slice") == F.col("other"), F.col("node")).otherwise(F.col("slice"))
-        return paired.select("node", tile.alias("tile"), "label", side.alias("side"))
+        return paired.select("node", _tile("slice", "other"), "label", side.alias("side"))
 
     def _screened(self, members: DataFrame, stars: DataFrame) -> DataFrame:
         """The members whose bitmaps leave it open that they are similar to one of their group in another component."""

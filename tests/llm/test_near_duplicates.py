@@ -14,6 +14,7 @@ from bracketloom.llm.bitmaps import Bitmaps
 from bracketloom.llm.collisions import PostingLists, Similarity
 from bracketloom.llm.components import connected_components
 from bracketloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from bracketloom.llm.overlap_bounds import count_shared
 from bracketloom.llm.queries import near_duplicate_components, read_corpus_table
 from bracketloom.llm.ragged import Ragged, offsets_of
 from bracketloom.session import small_table
@@ -30,12 +31,14 @@ def lowest_reachable(nodes, links):
     return {node: min(members) for node, members in group.items()}
 
 
+def plain_shingles(text):
+    words = (text or "").encode().lower().split()
+    return {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+
+
 def plain_groups(rows, percent):
     """By comparing all pairs."""
-    sets = {}
-    for doc_id, text in rows:
-        words = (text or "").encode().lower().split()
-        sets[doc_id] = {b" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+    sets = {doc_id: plain_shingles(text) for doc_id, text in rows}
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(sets, 2))
     links = [(a, b) for a, b, n in shared if n and 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
     return [(doc_id, len(sets[doc_id]), root, doc_id == root) for doc_id, root in lowest_reachable(sets, links).items()]
@@ -120,6 +123,34 @@ def test_the_texts_of_near_misses_are_not_sent_to_every_tile(spark, tiles):
     assert sum(tiles) < 25 * len(rows)
 
 
+def test_shingles_count_as_shared_only_if_another_component_has_them(spark):
+    rng = random.Random(0)
+    template = prose(rng, 60)
+    rows = [(node, node % 4, edited(rng, template, 6)) for node in range(8)]
+    rows += [(8 + node, label, edited(rng, text, 1)) for node, label, text in rows] + [(99, 99, prose(rng, 30))]
+    elsewhere = {own: set().union(*(plain_shingles(t) for _, label, t in rows if label != own)) for _, own, _ in rows}
+    expected = [(node, len(plain_shingles(text) & elsewhere[label])) for node, label, text in rows[:-1]]
+    texts = small_table(spark, rows, "node long, label long, text string").repartition(3)
+    same_rows(count_shared(texts, Similarity()).collect(), expected)
+
+
+def test_pages_of_one_template_are_settled_without_comparing_all_with_all(spark, tiles, monkeypatch):
+    rng, left_over, pair_slices = random.Random(0), [], near_duplicates._TiledJoin._remaining_tiles
+
+    def watched(join, *arguments):
+        left_over.append(pair_slices(join, *arguments))
+        return left_over[-1]
+
+    monkeypatch.setattr(near_duplicates._TiledJoin, "_remaining_tiles", watched)
+    template = prose(rng, 200)
+    sizes = [4, *(rng.randint(24, 90) for _ in range(599))]
+    rows = [(page, " ".join([template, *(f"p{page}w{n}" for n in range(size))])) for page, size in enumerate(sizes)]
+    assert_grouped_plainly(spark, rows, 80, slice_documents=20)
+    assert 100 < sum(root == 0 for _, _, root, _ in plain_groups(rows, 80)) < 500
+    assert left_over and all(placed.count() < len(rows) / 10 for placed in left_over)
+    assert sum(tiles) < 10 * len(rows)
+
+
 def test_a_large_group_of_near_copies_takes_small_tiles_and_linear_work(spark, tiles):
     rng = random.Random(0)
     original = prose(rng, 200)
