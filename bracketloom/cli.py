@@ -97,10 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     store = commands.add_parser("store", parents=[printed, switches], help="bring a feature store up to date")
     store.add_argument("data_dir")
     store.add_argument("store_dir", help="the store's folder; the values that change in it are printed")
+    store.add_argument("--buckets", type=int, help="how many buckets its tables get; by default it follows their size")
     store.set_defaults(action=_store)
 
     score = commands.add_parser("score", parents=[output, switches], help="score an archive's games with a saved model")
-    score.add_argument("model", help="the folder of the saved model")
+    score.add_argument("model", help="the folder of any saved model: plain, calibrated or gap-filling")
     score.add_argument("data_dir")
     score.add_argument("--played-since", type=int, default=SCORED_SEASONS.first, metavar="SEASON")
     score.add_argument("--season", type=int, default=SCORED_SEASONS.last, help="the season of the possible games")
@@ -196,7 +197,7 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _store(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(refresh_store(spark, options.data_dir, options.store_dir, _settings(options)), options)
+    _show(refresh_store(spark, options.data_dir, options.store_dir, _settings(options), options.buckets), options)
 
 
 def _asked_ids(spark: SparkSession, options: argparse.Namespace) -> list[int] | DataFrame:

@@ -5,7 +5,8 @@ no fills that depend on other teams: archive-wide means and worst ranks are appl
 change a value of any season while only its own season's part of one table is written.
 
 What is out of date is found by fingerprints of each source's seasons, not by times of arrival. Rows that were
-added, corrected or taken back all show, and rows that were already counted never count again.
+added, corrected or taken back all show, and rows that were already counted never count again. Of an archive, only
+the new files are read to find that out.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +37,14 @@ from bracketloom.features.spine import team_mentions, tournament_teams, with_blo
 from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, TEAM_SEASON, FeatureSettings
 from bracketloom.sources import filesystem
+from bracketloom.sources.archive import Archive
 from bracketloom.sources.bucketed import MOST_BUCKETS, Bucketing
-from bracketloom.sources.schemas import OPTIONAL_COLUMNS, SourceError
+from bracketloom.sources.fingerprints import FingerprintLedger, Fingerprints, fingerprints_of
+from bracketloom.sources.schemas import SourceError
 
 logger = logging.getLogger(__name__)
 
 Sources = Mapping[str, DataFrame]
-# By source and season: the number of rows, and the sums of three parts of their hashes.
-Fingerprints = Mapping[tuple[str, int], tuple[int, ...]]
 
 # A team-season has a hundred source rows or so, which makes a bucket's files some tens of megabytes in all.
 SOURCE_ROWS_PER_BUCKET = 20_000_000
@@ -118,30 +119,28 @@ BLOCKS = (
 )
 
 
-def fingerprints_of(sources: Sources) -> Fingerprints:
-    """One scan's summary of each source's seasons. It ignores the rows' order and the columns that no feature needs."""
-
-    def by_season(name: str) -> DataFrame:
-        needed = [column for column in sources[name].columns if column not in OPTIONAL_COLUMNS.get(name, ())]
-        # A hash skips nulls, so it has to be told where they are.
-        hashed = sources[name].select("season", F.xxhash64(*needed, *map(F.isnull, needed)).alias("hash"))
-        parts = [F.sum(F.shiftright("hash", shift).bitwiseAND(0x1FFFFF)) for shift in (0, 21, 42)]
-        return hashed.groupBy(F.lit(name), "season").agg(F.count("*"), *parts)
-
-    return {tuple(row[:2]): tuple(row[2:]) for row in reduce(DataFrame.union, map(by_season, sources)).collect()}
+def _buckets_for(fingerprints: Fingerprints, held: int) -> int:
+    """The number of buckets ``held`` so far, unless the sources' size calls for more than twice as many."""
+    by_size = math.ceil(sum(rows for rows, *_ in fingerprints.values()) / SOURCE_ROWS_PER_BUCKET)
+    by_size = min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
+    return by_size if by_size > 2 * held else held
 
 
 @dataclass(frozen=True)
 class StoreVersion:
-    """A state of the store. By table: its schema, each season's inputs, and the write that holds a season's rows."""
+    """A state of the store. By table: its buckets and schema, and each season's inputs and the write that holds it."""
 
     number: int = 0
     settings: str = ""
-    buckets: int = 0
+    buckets: dict[str, int] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     inputs: dict[str, dict[str, str]] = field(default_factory=dict)
     writes: dict[str, dict[str, str]] = field(default_factory=dict)
 
+    def state_of(self, name: str) -> tuple[int | None, dict[str, str] | None]:
+        """What a table's files follow from."""
+        return self.buckets.get(name), self.inputs.get(name)
+
 
 class FeatureStore:
     """The tables ``<path>/<block>/<write>/part=<season>``, listed by the files in ``<path>/versions``.
@@ -161,6 +160,7 @@ class FeatureStore:
         self._own_blocks, self._blocks = own_blocks, (*BLOCKS, *own_blocks)
         self._settings = replace(settings, one_row_per_team=True, include_entrants=True)
         self._described = json.dumps(asdict(self._settings), sort_keys=True)
+        self._ledger = FingerprintLedger(spark, f"{self._path}/fingerprints")
 
     def version(self, number: int | None = None) -> StoreVersion:
         """A version by its number, which counts from 1, or the newest. That is number 0 if nothing has been stored."""
@@ -170,21 +170,20 @@ class FeatureStore:
             raise SourceError(f"The features at {self._path} were stored under other settings: {version.settings}")
         return version
 
-    def refresh(self, sources: Sources, buckets: int | None = None) -> StoreVersion:
+    def refresh(self, sources: Archive | Sources, buckets: int | None = None) -> StoreVersion:
         """Make the tables agree with ``sources``, rebuilding only the seasons whose inputs have changed.
 
-        Without a change no version is added. The first refresh fixes the ``buckets``, by default by the sources' size.
+        Without a change no version is added. The number of ``buckets`` follows the sources' size unless it is given.
+        When it changes, the stored rows of the other seasons are dealt anew, but not built again.
         """
-        old, read = self.version(), {name: sources[name] for block in self._blocks for name in block.reads}
-        read["rankings"] = trusted_ranks(read["rankings"], self._settings)
-        fingerprints = fingerprints_of(read)
-        inputs = {block.name: block.inputs(fingerprints, self._settings) for block in self._blocks}
-        stale = [block for block in self._blocks if inputs[block.name] != old.inputs.get(block.name)]
+        old, (read, fingerprints) = self.version(), self._fingerprinted(sources)
+        buckets = buckets or _buckets_for(fingerprints, old.buckets.get(BLOCKS[0].name, 0))
+        new = replace(deepcopy(old), number=old.number + 1)
+        new.inputs.update({block.name: block.inputs(fingerprints, self._settings) for block in self._blocks})
+        new.buckets.update({block.name: buckets for block in self._blocks})
+        stale = [block for block in self._blocks if new.state_of(block.name) != old.state_of(block.name)]
         if not stale:
             return old
-        by_size = math.ceil(sum(rows for rows, *_ in fingerprints.values()) / SOURCE_ROWS_PER_BUCKET)
-        buckets = old.buckets or buckets or min(max(by_size, FEWEST_BUCKETS), MOST_BUCKETS)
-        new = replace(deepcopy(old), number=old.number + 1, buckets=buckets, inputs=old.inputs | inputs)
         rebuilds = [partial(self._rebuild, block, read, old, new) for block in stale]
         for block, (schema, writes) in zip(stale, concurrently(self._spark, rebuilds)):
             new.schemas[block.name], new.writes[block.name] = schema.jsonValue(), writes
@@ -198,7 +197,7 @@ class FeatureStore:
         schema = StructType.fromJson(version.schemas[name])
         if not (folders := [f"{write}/part={season}" for season, write in version.writes[name].items()]):
             return small_table(self._spark, [], schema)
-        return Bucketing(TEAM_SEASON, version.buckets).read(self._spark, schema, f"{self._path}/{name}", folders)
+        return Bucketing(TEAM_SEASON, version.buckets[name]).read(self._spark, schema, f"{self._path}/{name}", folders)
 
     def features(self, number: int | None = None) -> DataFrame:
         """The combined feature set as it stood in a version, by default the newest. No source is read."""
@@ -214,7 +213,7 @@ class FeatureStore:
         return with_season_trend(teams.select(*TEAM_SEASON, *features), settings.combined_seasons())
 
     def superseded_folders(self, oldest: int) -> list[str]:
-        """The season folders that only versions before number ``oldest`` use, to be expired once none is read."""
+        """The folders that only versions before number ``oldest`` use, to be expired once none of those is read."""
 
         def folders(number: int) -> set[str]:
             writes = self.version(number).writes
@@ -222,23 +221,35 @@ class FeatureStore:
 
         oldest = min(oldest, self.version().number)
         unused = set().union(*map(folders, range(1, oldest))) - folders(oldest)
-        return [f"{self._path}/{folder}" for folder in sorted(unused)]
+        return [f"{self._path}/{folder}" for folder in sorted(unused)] + self._ledger.superseded_folders()
+
+    def _fingerprinted(self, sources: Archive | Sources) -> tuple[Sources, Fingerprints]:
+        """The rows that the blocks read, and their fingerprints."""
+        names = dict.fromkeys(name for block in self._blocks for name in block.reads)
+        listings = {name: sources.listing(name) for name in names} if isinstance(sources, Archive) else None
+        read = {name: sources[name] for name in names}
+        read["rankings"] = trusted_ranks(read["rankings"], self._settings)
+        return read, self._ledger.fingerprints(listings, read) if listings else fingerprints_of(read)
 
     def _rebuild(
         self, block: Block, sources: Sources, old: StoreVersion, new: StoreVersion
     ) -> tuple[StructType, dict[str, str]]:
         """Write a table's changed seasons. Returns its schema, and the write of every season that has rows."""
-        before, now = old.inputs.get(block.name, {}), new.inputs[block.name]
-        seasons = [int(season) for season, digest in now.items() if digest != before.get(season)]
+        (held_buckets, before), (buckets, now) = old.state_of(block.name), new.state_of(block.name)
+        seasons = [int(season) for season, digest in now.items() if not before or digest != before.get(season)]
         changed = F.col("season").isin(seasons)
         needed = F.col("season") <= max(seasons) if block.has_memory and seasons else changed
         rows = block.build({name: sources[name].where(needed) for name in block.reads}, self._settings).where(changed)
 
+        held = old.writes.get(block.name, {})
+        kept = {season: held[season] for season in held if before[season] == now.get(season)}
+        if kept and buckets != held_buckets:
+            stored = self.table(block.name, old).where(F.col("season").isin(*map(int, kept)))
+            rows, kept = rows.unionByName(stored), {}
+
         write = f"v{new.number}-{uuid.uuid4().hex}"
         folder = f"{self._path}/{block.name}/{write}"
-        Bucketing(TEAM_SEASON, new.buckets).write_folders(rows.withColumn("part", F.col("season")), folder, "part")
-        logger.info("Stored %s for the seasons %s", block.name, seasons)
+        Bucketing(TEAM_SEASON, buckets).write_folders(rows.withColumn("part", F.col("season")), folder, "part")
+        logger.info("Built %s for the seasons %s", block.name, seasons)
         names = filesystem.list_folder(self._spark, folder)
-        held = old.writes.get(block.name, {})
-        unchanged = {season: held[season] for season in held if before[season] == now.get(season)}
-        return rows.schema, unchanged | {str(season): write for season in seasons if f"part={season}" in names}
+        return rows.schema, kept | {season: write for season in now if f"part={season}" in names}

@@ -48,11 +48,13 @@ def changed_values(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def refresh_store(spark: SparkSession, data_dir: str, path: str, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+def refresh_store(
+    spark: SparkSession, data_dir: str, path: str, settings: FeatureSettings = DEFAULTS, buckets: int | None = None
+) -> DataFrame:
     """Bring the store at ``path`` up to date with an archive, and return what that changed; nothing for a new store."""
     store = FeatureStore(spark, path, settings)
     before = store.version().number
-    after = store.refresh(Archive(spark, data_dir)).number
+    after = store.refresh(Archive(spark, data_dir), buckets).number
     return changed_values(store.features(before or after), store.features(after))
 
 
@@ -69,10 +71,10 @@ def feature_store_refresh(
     the cut-off. Every run then brings the store up to date with the whole archive and compares it with that version.
     """
     archive = Archive(spark, data_dir)
-    sources = {name: archive[name] for name in SEASON_TABLES}
     store = FeatureStore(spark, f"{output_folder(spark, output_dir)}/feature_store", settings)
     if not store.version().number:
+        sources = {name: archive[name] for name in SEASON_TABLES}
         timed = [name for name in sources if "received_at" in sources[name].columns]
         store.refresh(sources | {name: sources[name].where(received_before(cut_off)) for name in timed})
-    newest = store.refresh(sources).number
+    newest = store.refresh(archive).number
     return changed_values(store.features(1), store.features(newest))

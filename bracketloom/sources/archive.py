@@ -31,6 +31,10 @@ class Archive:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._find(name))
 
+    def listing(self, name: str) -> DataFrame:
+        """A row for each of the table's files: its path, length and modificationTime. None is opened for it."""
+        return self.spark.read.format("binaryFile").load(self._find(name)).drop("content")
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of the files that are added to it."""
         folder, _, table = self._find(name).rpartition("/")
