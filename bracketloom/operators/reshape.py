@@ -54,11 +54,10 @@ def column_values(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequ
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its positive ``times`` column says. Many copies of a row are shared among tasks."""
+    """Each row as often as its positive ``times`` column says. Only those with many copies are shared among tasks."""
+    are_many = F.col(times) > _COPIES_PER_STEP
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_STEP))
-    in_step = F.least(F.col(times) - F.col("_start"), F.lit(_COPIES_PER_STEP)).cast("int")
-    return (
-        spread(rows.withColumn("_start", F.explode(starts)))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_step)))
-        .drop(times, "_start", "_copy")
-    )
+    steps = spread(rows.where(are_many).withColumn("_start", F.explode(starts)))
+    steps = steps.withColumn(times, F.least(F.col(times) - F.col("_start"), F.lit(_COPIES_PER_STEP))).drop("_start")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col(times).cast("int")))
+    return rows.where(~are_many).unionByName(steps).withColumn("_copy", copies).drop(times, "_copy")

@@ -78,6 +78,11 @@ def test_the_copies_of_one_row_are_shared_among_tasks(spark):
     assert largest_task_share(copies) < 0.2
 
 
+def test_rows_with_few_copies_stay_in_their_task(spark):
+    copies = repeat_rows(spark.range(0, 100, 1, 1).withColumn("times", F.lit(3)), "times")
+    assert largest_task_share(copies) == 1
+
+
 def test_matchups_are_spread_before_they_grow_wide(spark):
     matchups = spark.range(0, 800, 1, 1).selectExpr("2020 + id % 2 AS season", "id % 9 AS h_team_id", "id AS a_team_id")
     features = spark.range(50).selectExpr("2020 + id % 2 AS season", "id AS team_id", "double(id) AS ppg")
