@@ -6,7 +6,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bracketloom.features.box_scores import RATES
+from bracketloom.features.coaches import COACH_FEATURES
+from bracketloom.features.conferences import CONFERENCE_FEATURES
 from bracketloom.features.feature_sets import STATS_FEATURES, build_combined_features, rank_feature_names
+from bracketloom.features.results import RESULT_FEATURES
 from bracketloom.features.store import FeatureStore
 from bracketloom.matchups.comparison import compare_teams, comparison_columns, with_expected_margins
 from bracketloom.matchups.games import MATCHUP, label_games, possible_games
@@ -32,6 +36,19 @@ def model_features(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in EXAMPLE]
 
 
+def features_by_source(settings: FeatureSettings = DEFAULTS) -> dict[str, list[str]]:
+    """The model features that each source table feeds. Those that set scoring against defence have two sources."""
+    seed, *ranks = rank_feature_names(settings)
+    return {
+        "box_scores": [*comparison_columns([*RATES, "ppg_oppg_ratio"]), "exp_points"],
+        "regular_games": [*comparison_columns(RESULT_FEATURES), "exp_points"],
+        "conf_games": comparison_columns(CONFERENCE_FEATURES),
+        "team_coaches": comparison_columns(COACH_FEATURES),
+        "bracket_entries": comparison_columns([seed]),
+        "rankings": comparison_columns(ranks),
+    }
+
+
 class ModellingTables:
     """Played and possible games, compared on one build of the combined feature set.
 

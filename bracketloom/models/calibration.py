@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -14,12 +15,16 @@ from bracketloom.functions.scoring import log_loss
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
 from bracketloom.session import concurrently
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
+from bracketloom.sources import filesystem
 from bracketloom.sources.csv_tables import save_csv, write_csv
 from bracketloom.sources.parquet_tables import save_parquet
+from bracketloom.sources.schemas import SourceError
 from bracketloom.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+CALIBRATED_MODEL = "calibrated_model"
+
 FOLDS = 4
 BANDS = 10
 
@@ -70,11 +75,57 @@ class Calibration:
         return self.curve.transform(predictions).withColumn("prediction", within_bounds)
 
 
-def calibrate(training: Examples, holdout: Examples, boosting: Boosting = STANDARD_BOOSTING) -> DataFrame:
-    """Raw and calibrated predictions for both sets of games. No game's label guides its own raw prediction."""
+@dataclass(frozen=True)
+class CalibratedModel:
+    """A classifier and the correction of its probabilities.
+
+    The correction gives 0 or 1 beyond the most extreme upsets that it was fitted on, and one wrong certainty can
+    outweigh all its gains in a log loss. So compare the hold-out losses before forecasting with it.
+    """
+
+    classifier: WinModel
+    calibration: Calibration
+
+    def score(self, matchups: DataFrame) -> DataFrame:
+        """Add the ``raw_prediction`` and the calibrated ``prediction`` to a wide table."""
+        raw = self.classifier.score(matchups).withColumnRenamed("prediction", "raw_prediction")
+        return self.calibration.apply(raw)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write both parts under ``path``, in place of an earlier model."""
+        self.classifier.save(spark, f"{path}/classifier")
+        if self.calibration.curve:
+            filesystem.save_model(spark, self.calibration.curve, f"{path}/curve")
+        filesystem.write_text(spark, f"{path}/calibration.json", json.dumps(self._fits(), indent=2))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return filesystem.exists(spark, f"{path}/calibration.json")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CalibratedModel:
+        if not cls.is_saved(spark, path):
+            raise SourceError(f"No model has been saved at {path}.")
+        fits = json.loads(filesystem.read_text(spark, f"{path}/calibration.json"))
+        curve = IsotonicRegressionModel.load(f"{path}/curve") if fits["curve"] else None
+        model = cls(WinModel.load(spark, f"{path}/classifier"), Calibration(curve))
+        if model._fits() != fits:
+            raise ValueError(f"The trees and the curve at {path} are from different fits; saving was interrupted.")
+        return model
+
+    def _fits(self) -> dict[str, str | None]:
+        parts = {"trees": self.classifier.trees, "curve": self.calibration.curve}
+        return {name: part.uid if part else None for name, part in parts.items()}
+
+
+def calibrate(
+    training: Examples, holdout: Examples, boosting: Boosting = STANDARD_BOOSTING
+) -> tuple[CalibratedModel, DataFrame]:
+    """The fitted model, and raw and calibrated predictions for both sets. No label guides its own raw prediction."""
     fits = [partial(out_of_fold, training, boosting), partial(WinModel.fit, training, boosting)]
-    unseen, model = concurrently(training.rows.sparkSession, fits)
-    return Calibration.fit(unseen).apply(unseen.union(_raw_predictions(model, holdout)))
+    unseen, classifier = concurrently(training.rows.sparkSession, fits)
+    model = CalibratedModel(classifier, Calibration.fit(unseen))
+    return model, model.calibration.apply(unseen.union(_raw_predictions(classifier, holdout)))
 
 
 def _before_and_after(predictions: DataFrame) -> DataFrame:
@@ -101,11 +152,13 @@ def calibrated_predictions(
 ) -> DataFrame:
     """The classifier's probabilities up to the held-out season, and the same corrected to observed win rates.
 
-    For that season, the CSV tables ``reliability`` and ``calibration_losses`` compare the two.
+    For that season, the CSV tables ``reliability`` and ``calibration_losses`` compare the two. Classifier and
+    correction are saved together as ``calibrated_model``, with which other games can be scored.
     """
     output_dir = output_folder(spark, output_dir)
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
-    calibrated = calibrate(examples.before(season), examples.during(season), boosting)
+    model, calibrated = calibrate(examples.before(season), examples.during(season), boosting)
+    model.save(spark, f"{output_dir}/{CALIBRATED_MODEL}")
     predictions = save_parquet(calibrated, f"{output_dir}/calibrated_predictions")
     held_out = predictions.where(F.col("season") == season)
     write_csv(reliability(held_out), f"{output_dir}/reliability")

@@ -183,6 +183,10 @@ class WinModel:
         probability = vector_to_array(F.col("probability"))[1].alias(name)
         return replace(examples, rows=scored.select(*examples.rows.columns, probability))
 
+    def score(self, matchups: DataFrame) -> DataFrame:
+        """Add the ``prediction`` to a wide table, in which the features are found by name."""
+        return self.predict(Examples.of(matchups, self.features, keep=self.features)).rows.drop("values")
+
     def staged_losses(self, examples: Examples) -> list[float]:
         """The examples' log loss after each tree; none without trees or examples."""
         if self.trees is None or not examples.size:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from bracketloom.matchups.games import MATCHUP, UNPLAYED, list_matchups
 from bracketloom.matchups.modelling import ModellingTables
+from bracketloom.models.calibration import CalibratedModel
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel
+from bracketloom.models.gap_fills import GapFillingModel
 from bracketloom.models.selection import TOP_FEATURE_MODEL, top_feature_refit
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, PREDICTION_SEASON, FeatureSettings, Seasons
 from bracketloom.sources.archive import Archive
@@ -16,11 +18,18 @@ from bracketloom.sources.workspace import materialize, output_folder
 
 SCORED_SEASONS = Seasons(HOLDOUT_SEASON, PREDICTION_SEASON)
 
+Forecaster = WinModel | CalibratedModel | GapFillingModel
 
-def score_matchups(matchups: DataFrame, model: WinModel, output_dir: str, *keep: str) -> DataFrame:
+
+def load_model(spark: SparkSession, path: str) -> Forecaster:
+    """Whichever kind of model has been saved at ``path``."""
+    saved = (kind for kind in (CalibratedModel, GapFillingModel) if kind.is_saved(spark, path))
+    return next(saved, WinModel).load(spark, path)
+
+
+def score_matchups(matchups: DataFrame, model: Forecaster, output_dir: str, *keep: str) -> DataFrame:
     """Apply a model to a wide table, finding its features by name, and save the CSV table ``predictions``."""
-    scored = model.predict(Examples.of(matchups, model.features, keep)).rows
-    predictions = materialize(scored.select(*MATCHUP, *keep, "prediction"), "predictions")
+    predictions = materialize(model.score(matchups).select(*MATCHUP, *keep, "prediction"), "predictions")
     write_csv(predictions.select("match_id", "prediction"), f"{output_dir}/predictions")
     return predictions
 
@@ -35,10 +44,12 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score each matchup that was ``played`` in these seasons or is possible in the last. Nothing is fitted.
 
+    The model may be a plain classifier, a calibrated one, or one that brings its own gap fills.
+
     Raises:
         SourceError: If the model, or a feature that it needs, is missing.
     """
-    model, archive = WinModel.load(spark, model_path), Archive(spark, data_dir)
+    model, archive = load_model(spark, model_path), Archive(spark, data_dir)
     listed = list_matchups(archive, seasons.last).where(seasons.contain())
     matchups = listed.groupBy(*MATCHUP).agg(F.bool_or(F.col("y") != UNPLAYED).alias("played"))
     compared = ModellingTables(archive, settings.reaching(seasons.last), only=seasons).compare(matchups)

@@ -70,7 +70,7 @@ class GapFillingModel:
         means = [stage.surrogateDF.first() for stage in self.pipeline.stages if isinstance(stage, ImputerModel)]
         return {name.removesuffix("_finite"): mean for row in means for name, mean in row.asDict().items()}
 
-    def predict(self, matchups: DataFrame) -> DataFrame:
+    def score(self, matchups: DataFrame) -> DataFrame:
         """Add ``prediction``, the probability that team h wins, to unfilled rows. Features are found by name."""
         if not self.pipeline.stages:
             return matchups.withColumn("prediction", F.lit(0.5))
@@ -83,9 +83,13 @@ class GapFillingModel:
         """Write all stages under ``path``, in place of an earlier model."""
         filesystem.save_model(spark, self.pipeline, path)
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return filesystem.is_finished(spark, path) and filesystem.exists(spark, f"{path}/metadata")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GapFillingModel:
-        if not filesystem.is_finished(spark, path):
+        if not cls.is_saved(spark, path):
             raise SourceError(f"No model has been saved at {path}.")
         return cls(PipelineModel.load(path))
 
@@ -108,7 +112,7 @@ def fitted_gap_fills(
     training, holdout = games.where(F.col("season") < season), games.where(F.col("season") == season)
     GapFillingModel.fit(training, boosting).save(spark, path)
     model, features = GapFillingModel.load(spark, path), model_features(games)
-    loss, fills = model.predict(holdout).agg(log_loss(F.col("prediction"))).first()[0], model.fills()
+    loss, fills = model.score(holdout).agg(log_loss(F.col("prediction"))).first()[0], model.fills()
     in_training, in_holdout = count_gaps(training, features), count_gaps(holdout, features)
     rows = [(name, fills.get(name, 0.0), in_training[name], in_holdout[name], loss) for name in features]
     schema = "feature string, fill_value double, n_train_gaps bigint, n_holdout_gaps bigint, log_loss double"

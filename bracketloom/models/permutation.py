@@ -1,44 +1,97 @@
-"""What each feature is worth on games that the classifier hasn't seen (Breiman, "Random Forests", 2001)."""
+"""What features are worth on games that the classifier hasn't seen (Breiman, "Random Forests", 2001)."""
 
 from __future__ import annotations
 
+import statistics
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.constants import constant_array
 from bracketloom.functions.scoring import log_loss
+from bracketloom.matchups.modelling import features_by_source
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
 from bracketloom.operators.joins import spread
 from bracketloom.operators.permutation import with_permuted
-from bracketloom.session import small_table
+from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
 
-_NO_FEATURE = -1
-_RESULT = "feature string, n_games bigint, base_log_loss double, permuted_log_loss double, loss_increase double"
+REPEATS = 5
+
+_BY_FEATURE = "feature string, n_games bigint, base_log_loss double, permuted_log_loss double, loss_increase double"
+_BY_GROUP = (
+    "group string, n_features int, n_used int, n_games bigint, "
+    "base_log_loss double, loss_increase double, increase_stddev double"
+)
+
+
+class _Trials:
+    """Scores a model with one group of features after another taken from other games.
+
+    Only the features that the trees split on can change a prediction, so groups that agree in those are one trial,
+    and a group without any costs nothing.
+    """
+
+    def __init__(self, model: WinModel, examples: Examples, groups: Mapping[str, Sequence[str]]):
+        if unknown := sorted({name for names in groups.values() for name in names} - set(model.features)):
+            raise ValueError(f"The model has no features called {', '.join(unknown)}.")
+        splits = model.nodes(examples.rows.sparkSession).select("feature_index").dropna().distinct()
+        # The model's features bound what is collected.
+        indices = sorted(index for (index,) in splits.collect())
+        self.used = {group: tuple(at for at in indices if model.features[at] in groups[group]) for group in groups}
+        self._model = model
+        self._games = examples.rows.select("row_id", "y", examples.values_of(model.features).alias("own"))
+
+    def losses(self, seed: int) -> tuple[float, dict[str, float]]:
+        """The log loss as the games stand, and with each group permuted. One permutation and one pass serve all."""
+        trials = list(dict.fromkeys([(), *self.used.values()]))
+        paired = spread(with_permuted(self._games, "row_id", "own", "other", seed))
+        tried = paired.select("*", F.posexplode(constant_array(trials, "array<int>")).alias("trial", "indices"))
+        exchange = "(held, at) -> concat(slice(held, 1, at), array(other[at]), slice(held, at + 2, size(held)))"
+        mixed = tried.selectExpr("trial", "y", f"aggregate(indices, own, {exchange}) AS values")
+        scored = self._model.predict(Examples(mixed, self._model.features)).rows
+        found = dict(scored.groupBy("trial").agg(log_loss(F.col("prediction"))).collect())
+        return found[0], {group: found[trials.index(indices)] for group, indices in self.used.items()}
 
 
 def permuted_losses(model: WinModel, examples: Examples, seed: int = 0) -> DataFrame:
     """For each of the model's features, the examples' log loss before and after its values alone are permuted.
 
-    One permutation hands every game another's features. The game is then scored once for each feature that the
-    trees split on, with only that value exchanged, all in one pass. No other feature can change a prediction.
     Without examples the losses are null.
     """
     spark = examples.rows.sparkSession
     if not examples.size:
-        return small_table(spark, [(feature, 0, None, None, None) for feature in model.features], _RESULT)
-    # The model's features bound what is collected here and below.
-    used = [index for (index,) in model.nodes(spark).select("feature_index").dropna().distinct().collect()]
-    games = examples.rows.select("row_id", "y", examples.values_of(model.features).alias("own"))
-    trials = spread(with_permuted(games, "row_id", "own", "other", seed))
-    trials = trials.withColumn("index", F.explode(constant_array([_NO_FEATURE, *used], "int")))
-    exchanged = "concat(slice(own, 1, index), array(other[index]), slice(own, index + 2, size(own)))"
-    trials = trials.selectExpr("index", "y", f"if(index = {_NO_FEATURE}, own, {exchanged}) AS values")
-    scored = model.predict(Examples(trials, model.features)).rows
-    losses = dict(scored.groupBy("index").agg(log_loss(F.col("prediction"))).collect())
-    base = losses[_NO_FEATURE]
-    after = {feature: losses.get(number, base) for number, feature in enumerate(model.features)}
-    return small_table(spark, [(name, examples.size, base, loss, loss - base) for name, loss in after.items()], _RESULT)
+        return small_table(spark, [(feature, 0, None, None, None) for feature in model.features], _BY_FEATURE)
+    base, after = _Trials(model, examples, {feature: [feature] for feature in model.features}).losses(seed)
+    rows = [(feature, examples.size, base, loss, loss - base) for feature, loss in after.items()]
+    return small_table(spark, rows, _BY_FEATURE)
+
+
+def group_importance(
+    model: WinModel, examples: Examples, groups: Mapping[str, Sequence[str]], seeds: Sequence[int] = range(REPEATS)
+) -> DataFrame:
+    """How far the examples' log loss rises when all features of a group are permuted together. Groups may overlap.
+
+    Features that repeat each other cover for whichever of them is permuted alone, so each seems worth little.
+    Together they cannot.
+
+    Returns:
+        A row per group: its n_features, of which the trees split on n_used; n_games and their base_log_loss; and the
+        mean loss_increase over a permutation for each of the ``seeds``, with the sample standard deviation. The losses
+        are null without examples, and the deviation also for a single seed.
+    """
+    spark, trials = examples.rows.sparkSession, _Trials(model, examples, groups)
+    runs = concurrently(spark, [partial(trials.losses, seed) for seed in seeds if examples.size])
+
+    def figures(group: str) -> tuple[float | None, ...]:
+        if not (rises := [after[group] - base for base, after in runs]):
+            return None, None, None
+        return runs[0][0], statistics.fmean(rises), statistics.stdev(rises) if len(rises) > 1 else None
+
+    rows = [(group, len(groups[group]), len(trials.used[group]), examples.size, *figures(group)) for group in groups]
+    return small_table(spark, rows, _BY_GROUP)
 
 
 def permutation_importance(
@@ -53,3 +106,18 @@ def permutation_importance(
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     model = WinModel.fit(examples.before(season), boosting)
     return permuted_losses(model, examples.during(season).stored(), boosting.seed)
+
+
+def source_importance(
+    spark: SparkSession,
+    data_dir: str,
+    season: int = HOLDOUT_SEASON,
+    boosting: Boosting = STANDARD_BOOSTING,
+    settings: FeatureSettings = DEFAULTS,
+    saved_table: str | None = None,
+) -> DataFrame:
+    """Which sources the classifier relies on: how far the hold-out loss rises when one's features are all shuffled."""
+    examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
+    model = WinModel.fit(examples.before(season), boosting)
+    found = group_importance(model, examples.during(season).stored(), features_by_source(settings))
+    return found.withColumnRenamed("group", "source")

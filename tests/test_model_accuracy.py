@@ -6,16 +6,17 @@ import pytest
 
 from bracketloom.definitions import definition
 from bracketloom.matchups.games import involving, labelled_games
+from bracketloom.matchups.modelling import features_by_source
 from bracketloom.models.attribution import feature_attribution
 from bracketloom.models.brackets import title_odds
 from bracketloom.models.calibration import calibrated_predictions
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, WinModel, load_examples
 from bracketloom.models.evaluation import season_backtest, win_model_holdout
-from bracketloom.models.forecast import candidate_predictions, saved_model_scoring
+from bracketloom.models.forecast import candidate_predictions, saved_model_scoring, score_with_saved_model
 from bracketloom.models.gap_fills import fitted_gap_fills
 from bracketloom.models.learning_curve import full_size_win_model
 from bracketloom.models.new_season import new_season_forecast
-from bracketloom.models.permutation import permutation_importance
+from bracketloom.models.permutation import permutation_importance, source_importance
 from bracketloom.models.selection import (
     SWEEP_BOOSTING,
     feature_importance,
@@ -174,13 +175,16 @@ def test_the_learning_curve_passes_through_the_usual_model_and_validation_stops_
     assert WinModel.load(spark, str(tmp_path / "full_size_model")).trees.getNumTrees == 100
 
 
-def test_gap_fills(run, large_sample_dir):
-    fills = run(fitted_gap_fills)
+def test_gap_fills(spark, run, large_sample_dir, holdout, tmp_path):
+    fills = run(fitted_gap_fills, str(tmp_path))
     assert_same_rows(fills.drop("log_loss"), run_sql(large_sample_dir, definition("feature_gaps")))
     assert fills.first().log_loss < 0.6
+    scored = score_with_saved_model(spark, str(tmp_path / "gap_filling_model"), large_sample_dir)
+    predictions = holdout["match_id"].map(by_key(scored, "match_id", "prediction"))
+    assert loss_of(holdout["y"], predictions) == pytest.approx(fills.first().log_loss)
 
 
-def test_calibration(spark, run, holdout, tmp_path):
+def test_calibration(spark, large_sample_dir, run, holdout, tmp_path):
     games = run(calibrated_predictions, str(tmp_path)).where("season = 2021").orderBy("row_id").toPandas()
     assert games["raw_prediction"].to_numpy() == pytest.approx(holdout["prediction"].to_numpy())
     assert area_under_roc(games["y"], games["prediction"]) > 0.75
@@ -191,6 +195,8 @@ def test_calibration(spark, run, holdout, tmp_path):
     assert dict(bands.groupBy("calibration").sum("n_games").collect()) == {"before": len(games), "after": len(games)}
     expected = {"before": holdout["log_loss"].iloc[0], "after": loss_of(games["y"], games["prediction"])}
     assert by_key(losses, "calibration", "log_loss") == pytest.approx(expected)
+    scored = score_with_saved_model(spark, str(tmp_path / "calibrated_model"), large_sample_dir).where("season = 2021")
+    assert by_key(scored, "match_id", "prediction") == pytest.approx(dict(zip(games["match_id"], games["prediction"])))
 
 
 def test_permutation_importance(run, holdout, importance):
@@ -199,6 +205,16 @@ def test_permutation_importance(run, holdout, importance):
     assert found["loss_increase"].max() > 0.002 and not found["loss_increase"][found["importance"] == 0].any()
 
 
+def test_source_importance(run, importance):
+    found, groups = run(source_importance).toPandas().set_index("source"), features_by_source()
+    assert set().union(*groups.values()) == set(importance["feature"])
+    used = set(importance.query("importance > 0")["feature"])
+    assert found["n_used"].to_dict() == {source: len(used.intersection(names)) for source, names in groups.items()}
+    strongest = found.loc[found["loss_increase"].idxmax()]
+    assert strongest["loss_increase"] > max(0.02, 2 * strongest["increase_stddev"])
+    assert abs(found.loc["conf_games", "loss_increase"]) < strongest["loss_increase"] / 4
+
+
 def test_top_seeds_are_favoured_in_the_stored_chances(spark, large_sample_dir):
     found = team_prediction_lookup(spark, large_sample_dir)
     assert_same_rows(found.drop("win_probability"), run_sql(large_sample_dir, definition("followed_matchups")))

@@ -12,11 +12,12 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from bracketloom.models.calibration import Calibration, calibrate, reliability
+from bracketloom.models.calibration import CalibratedModel, Calibration, calibrate, reliability
 from bracketloom.models.classifier import Boosting, Examples, WinModel
+from bracketloom.models.forecast import load_model
 from bracketloom.models.gap_fills import GapFillingModel, count_gaps
 from bracketloom.models.learning_curve import learning_curve, stop_early
-from bracketloom.models.permutation import permuted_losses
+from bracketloom.models.permutation import group_importance, permuted_losses
 from bracketloom.operators.permutation import with_permuted
 from bracketloom.session import small_table
 from bracketloom.settings import Seasons
@@ -46,6 +47,16 @@ def with_flipped_labels(examples: Examples, condition: str) -> Examples:
     return Examples(examples.rows.withColumn("y", F.expr(f"if({condition}, 1 - y, y)")), examples.features)
 
 
+def loss_with_shuffled(model: WinModel, examples: Examples, features: list[str], seed: int = 0) -> float:
+    """The loss after some columns are rearranged with NumPy."""
+    dealt = with_permuted(examples.rows.select("row_id"), "row_id", "row_id", "giver", seed)
+    games = examples.rows.select("row_id", "y", "values").toPandas().set_index("row_id").sort_index()
+    own, other = np.stack(games["values"]), np.stack(games["values"][[giver for _, giver in tuples(dealt)]])
+    shuffled = zip(games["y"], np.where(np.isin(FEATURES, features), other, own).tolist())
+    rows = small_table(examples.rows.sparkSession, shuffled, "y double, values array<double>")
+    return loss_on(model, Examples(rows, model.features))
+
+
 def plain_isotonic(points: pd.DataFrame) -> pd.Series:
     """The fitted value at each distinct raw prediction, by pooling adjacent violators."""
     groups, pools = points.groupby("raw_prediction")["y"].agg(["sum", "count"]), []
@@ -87,7 +98,7 @@ def test_fills_come_from_the_training_rows_and_are_saved_with_the_trees(spark, t
     fitted = GapFillingModel.fit(training, QUICK)
     for _ in range(2):
         fitted.save(spark, path)
-    loaded, plain = GapFillingModel.load(spark, path), games.toPandas().replace([math.inf, -math.inf], math.nan)
+    loaded, plain = load_model(spark, path), games.toPandas().replace([math.inf, -math.inf], math.nan)
     seen = plain[plain["season"] < 2022][FEATURES]
     assert loaded.fills() == pytest.approx(seen.mean().fillna(0).to_dict())
     assert count_gaps(training, FEATURES) == seen.isna().sum().to_dict()
@@ -97,9 +108,9 @@ def test_fills_come_from_the_training_rows_and_are_saved_with_the_trees(spark, t
     by_hand = Examples.of(spark.createDataFrame(plain.fillna(loaded.fills()).assign(**flags)))
     expected = WinModel.fit(by_hand.before(2022), QUICK).predict(by_hand).rows.select("row_id", "prediction")
     for copy in (fitted, loaded):
-        assert_same_rows(copy.predict(games.select(games.columns[::-1])).select("row_id", "prediction"), expected)
+        assert_same_rows(copy.score(games.select(games.columns[::-1])).select("row_id", "prediction"), expected)
     with pytest.raises(SourceError, match="lack the features weak"):
-        loaded.predict(games.drop("weak"))
+        loaded.score(games.drop("weak"))
 
 
 def test_the_calibration_equals_pooling_adjacent_violators(spark):
@@ -115,7 +126,7 @@ def test_the_calibration_equals_pooling_adjacent_violators(spark):
 def test_no_label_guides_its_own_raw_prediction_and_no_held_out_one_anything(examples):
     def calibrated(flipped: str):
         changed = with_flipped_labels(examples, flipped)
-        return calibrate(changed.before(2022), changed.during(2022), QUICK).drop("y")
+        return calibrate(changed.before(2022), changed.during(2022), QUICK)[1].drop("y")
 
     usual, own = calibrated("false"), "match_id = 'm7' AND season < 2022"
     assert usual.count() == 450
@@ -124,6 +135,19 @@ def test_no_label_guides_its_own_raw_prediction_and_no_held_out_one_anything(exa
     assert before != after and all(before[row_id] == after[row_id] for (row_id,) in tuples(usual.where(own), "row_id"))
 
 
+def test_a_saved_calibrated_model_scores_wide_rows_as_it_did_when_fitted(spark, examples, model, tmp_path):
+    fitted, predictions = calibrate(examples.before(2022), examples.during(2022), QUICK)
+    path, shown = str(tmp_path / "model"), ["row_id", "raw_prediction", "prediction"]
+    for _ in range(2):
+        fitted.save(spark, path)
+    scored = load_model(spark, path).score(invented_games(spark).where("season = 2022"))
+    assert_same_rows(scored.select(*shown), predictions.where("season = 2022").select(*shown))
+
+    model.save(spark, f"{path}/classifier")
+    with pytest.raises(ValueError, match="different fits"):
+        CalibratedModel.load(spark, path)
+
+
 def test_reliability_bands(spark):
     rows = [(0.0, 0.5, 0.0), (0.4, 0.5, 1.0), (1.0, 0.8, 1.0)]
     found = reliability(small_table(spark, rows, "raw_prediction double, prediction double, y double"), bands=2)
@@ -141,15 +165,11 @@ def test_a_permutation_spans_the_table_and_ignores_how_its_rows_lie(spark):
     assert tuples(with_permuted(rows, "id", "id", "other", seed=5)) != tuples(permuted)
 
 
-def test_permuted_losses_equal_shuffling_one_column_at_a_time(spark, examples, model):
+def test_permuted_losses_equal_shuffling_one_column_at_a_time(examples, model):
     holdout = examples.during(2022)
-    givers = [giver for _, giver in tuples(with_permuted(holdout.rows.select("row_id"), "row_id", "row_id", "giver"))]
-    games = holdout.rows.select("row_id", "y", "values").toPandas().set_index("row_id").sort_index()
-    own, other = np.stack(games["values"]), np.stack(games["values"][givers])
     base, expected = loss_on(model, holdout), []
-    for index, feature in enumerate(FEATURES):
-        shuffled = zip(games["y"], np.where(np.arange(len(FEATURES)) == index, other, own).tolist())
-        loss = loss_on(model, Examples(small_table(spark, shuffled, "y double, values array<double>"), model.features))
+    for feature in FEATURES:
+        loss = loss_with_shuffled(model, holdout, [feature])
         expected.append((feature, 150, *(pytest.approx(value, abs=1e-12) for value in (base, loss, loss - base))))
     found = permuted_losses(model, holdout)
     increases = by_key(found, "feature", "loss_increase")
@@ -157,11 +177,28 @@ def test_permuted_losses_equal_shuffling_one_column_at_a_time(spark, examples, m
     assert increases["constant"] == 0
 
 
+def test_a_group_is_shuffled_as_one_and_averaged_over_permutations(examples, model):
+    holdout, groups = examples.during(2022), {"signal": FEATURES[:3], "mixed": ["weak", "noise"], "idle": ["constant"]}
+    base, expected = loss_on(model, holdout), []
+    for group, features in groups.items():
+        rises = [loss_with_shuffled(model, holdout, features, seed) - base for seed in (3, 4)]
+        losses = (pytest.approx(value, abs=1e-12) for value in (base, np.mean(rises), np.std(rises, ddof=1)))
+        expected.append((group, len(features), sum(model.importances[name] > 0 for name in features), 150, *losses))
+    assert tuples(group_importance(model, holdout, groups, seeds=(3, 4))) == sorted(expected)
+    with pytest.raises(ValueError, match="no features called height"):
+        group_importance(model, holdout, {"size": ["height"]})
+
+
 def test_without_training_or_held_out_rows(spark, examples, model, tmp_path):
     nothing = examples.before(1900)
-    assert set(tuples(calibrate(nothing, examples), "raw_prediction", "prediction")) == {(0.5, 0.5)}
+    unfitted, predictions = calibrate(nothing, examples)
+    assert set(tuples(predictions, "raw_prediction", "prediction")) == {(0.5, 0.5)}
+    assert [row[3:] for row in tuples(group_importance(model, nothing, {"all": FEATURES}))] == [(0, None, None, None)]
     assert {row[1:] for row in tuples(permuted_losses(model, nothing))} == {(0, None, None, None)}
     assert set(tuples(permuted_losses(WinModel.fit(nothing), examples), "loss_increase")) == {(0,)}
     assert tuples(learning_curve(WinModel.fit(nothing), nothing, examples, 1, 1)) == [(1, None, None, True)]
-    GapFillingModel.fit(invented_games(spark).where("false")).save(spark, path := str(tmp_path / "model"))
-    assert set(tuples(GapFillingModel.load(spark, path).predict(invented_games(spark)), "prediction")) == {(0.5,)}
+    for empty in (unfitted, GapFillingModel.fit(invented_games(spark).where("false"))):
+        empty.save(spark, path := str(tmp_path / type(empty).__name__))
+        loaded = load_model(spark, path)
+        assert type(loaded) is type(empty)
+        assert set(tuples(loaded.score(invented_games(spark)), "prediction")) == {(0.5,)}
