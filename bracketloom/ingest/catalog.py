@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.constants import constant_array
-from bracketloom.ingest.column_types import data_lines, infer_columns, merge_columns, typed_value
+from bracketloom.ingest.column_types import data_lines, infer_columns, merge_columns, type_conflicts, typed_value
 from bracketloom.ingest.formats import FILE, FILE_FORMATS, open_files
 from bracketloom.session import concurrently
 from bracketloom.sources.archive import read_table
@@ -75,6 +75,10 @@ class Catalog:
         """The files that cannot be opened as tables."""
         return self.entries.where(F.col("status") != "ok").select(*FILE, "file_name", "status")
 
+    def conflicts(self) -> DataFrame:
+        """The columns that stray values make wider than they are in other desks' files, with those values counted."""
+        return type_conflicts(self._tree.files(), self.columns)
+
     def table(self, folder: str, stage: int, stem: str) -> DataFrame:
         """One file as a table, in its inferred types. Of several of that name, the one with the greatest id."""
         file = self._delivery(folder, stage).where(F.col("stem") == stem).first()
@@ -152,6 +156,11 @@ def source_column_types(spark: SparkSession, data_dir: str, output_dir: str | No
     return catalog.columns.drop("fitting_types")
 
 
+def source_type_conflicts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Why a column has another type than in most files of its name: how many values don't fit, and one of them."""
+    return Catalog.build(read_table(spark, data_dir, "source_files"), output_folder(spark, output_dir)).conflicts()
+
+
 def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of files that a loader would skip, by naming the needed columns that each header lacks."""
     return check_headers(read_table(spark, data_dir, "source_files"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from bracketloom.functions.csv_text import fields_of
 from bracketloom.ingest.formats import in_chunks, open_files
-from bracketloom.operators.joins import spread
+from bracketloom.operators.joins import look_up, spread
+from bracketloom.sources.workspace import materialize
 
 # What desks write for a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
@@ -20,6 +21,8 @@ MISSING_VALUES = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 # From the narrowest to the widest. A set of types has a bit for each, in this order.
 TYPES = ("void", "boolean", "bigint", "double", "string")
 
+_HEADING = ["file_name", "column_name"]
+
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _TRUTH_VALUE = r"(?i)\A(true|false)\z"
@@ -47,6 +50,10 @@ def _narrowest(fitting: Column) -> Column:
     return F.coalesce(*[F.when(fitting.bitwiseAND(_bits(name)) != 0, name) for name in TYPES])
 
 
+def _lacks(fitting: Column, type_name: Column) -> Column:
+    return F.getbit(fitting, F.array_position(F.lit(list(TYPES)), type_name).cast("int") - 1) == 0
+
+
 def typed_value(field: Column, inferred_type: str) -> Column:
     """A field in its column's inferred type; null if it is missing."""
     return F.lit(None) if inferred_type == "void" else _present(field).try_cast(inferred_type)
@@ -92,3 +99,30 @@ def merge_columns(columns: DataFrame) -> DataFrame:
     """One row for each heading of some files' columns: its earliest position, and the type that fits it in all."""
     inferred_type = _narrowest(F.bit_and("fitting_types")).alias("inferred_type")
     return columns.groupBy("column_name").agg(F.min("position").alias("position"), inferred_type)
+
+
+def _usual_types(columns: DataFrame) -> DataFrame:
+    """For each file name and heading, the type of the most columns that hold values; ties go to the narrower."""
+    votes = columns.where(F.col("inferred_type") != "void").groupBy(*_HEADING, "inferred_type").count()
+    narrowness = -F.array_position(F.lit(list(TYPES)), F.col("inferred_type"))
+    return votes.groupBy(*_HEADING).agg(F.max_by("inferred_type", F.struct("count", narrowness)).alias("usual_type"))
+
+
+def type_conflicts(files: DataFrame, columns: DataFrame) -> DataFrame:
+    """The columns with values that don't fit the type which their heading usually has in files of that name.
+
+    The inferred ``columns`` tell which those are, so only their files are parsed again.
+
+    Returns:
+        file_id, file_name, position, column_name, inferred_type, usual_type, n_rows, n_misfits, and as an example
+        the misfit that sorts first by its bytes.
+    """
+    named = columns.join(files.select("file_id", "file_name"), "file_id")
+    compared = look_up(named, _usual_types(named), _HEADING, "inner")
+    shown = ["file_id", "file_name", "position", "column_name", "inferred_type", "usual_type", "n_rows"]
+    departing = compared.where(_lacks(F.col("fitting_types"), F.col("usual_type")))
+    departing = materialize(departing.select(*shown), "departing-columns")
+    lines = data_lines(files.join(departing, "file_id", "left_semi")).join(departing, "file_id")
+    cells = lines.withColumn("value", _present(F.get("fields", F.col("position") - 1)))
+    misfits = cells.where(_lacks(_fitting_types(F.col("value")), F.col("usual_type")))
+    return misfits.groupBy(*shown).agg(F.count("*").alias("n_misfits"), F.min("value").alias("example"))

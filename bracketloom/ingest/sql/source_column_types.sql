@@ -1,22 +1,12 @@
--- uses: file_headers
-SELECT file_id, position::INT AS position, column_name,
+-- uses: file_cells
+SELECT file_id, position, column_name,
     CASE
-        WHEN count(value) = 0 THEN 'void'
-        WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
-        WHEN count(value) = count(try_cast(if(regexp_full_match(value, '[+-]?[0-9]+'), value, NULL) AS BIGINT))
-            THEN 'bigint'
-        WHEN bool_and(regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+        WHEN bool_and('void' IN fits) THEN 'void'
+        WHEN bool_and('boolean' IN fits) THEN 'boolean'
+        WHEN bool_and('bigint' IN fits) THEN 'bigint'
+        WHEN bool_and('double' IN fits) THEN 'double'
         ELSE 'string'
     END AS inferred_type,
     count(line) AS n_rows, count(line) - count(value) AS n_nulls
-FROM (
-    SELECT headings.*, line,
-        if(fields[position] IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null'), NULL, fields[position]) AS value
-    FROM (
-        SELECT file_id, len(header) AS width, generate_subscripts(header, 1) AS position, unnest(header) AS column_name
-        FROM file_headers
-    ) AS headings
-    LEFT JOIN (FROM file_lines WHERE line_number > 1) AS data
-        ON data.file_id = headings.file_id AND len(fields) <= width
-)
+FROM file_cells
 GROUP BY file_id, position, column_name

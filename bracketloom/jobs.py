@@ -103,6 +103,7 @@ JOB_GROUPS = {
     "Deliveries": (
         catalog.source_catalog,
         catalog.source_column_types,
+        catalog.source_type_conflicts,
         catalog.source_schema_check,
         loading.game_files_load,
         loading.ranking_files_load,
@@ -169,6 +170,7 @@ JOB_GROUPS = {
         gap_fills.fitted_gap_fills,
         calibration.calibrated_predictions,
         permutation.permutation_importance,
+        permutation.source_importance,
     ),
 }
 

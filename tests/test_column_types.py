@@ -10,7 +10,7 @@ import pytest
 
 from bracketloom.cli import main
 from bracketloom.ingest.catalog import Catalog, source_column_types
-from bracketloom.ingest.column_types import data_lines, infer_columns
+from bracketloom.ingest.column_types import data_lines, infer_columns, type_conflicts
 from bracketloom.ingest.formats import LINES_PER_CHUNK
 from bracketloom.session import small_table
 from tests.comparing import tuples
@@ -62,6 +62,20 @@ def test_the_last_line_of_a_file_that_all_tasks_share_counts(spark):
     assert tuples(infer_columns(files), "inferred_type", "n_rows", "n_nulls") == expected
 
 
+def test_conflicts_name_the_values_that_widen_a_column(spark):
+    contents = {
+        "games.csv": ["n,x\n1,1\n2,2", "x,n\n1.5,3\n,4", "n\n7O\nNA\n5\n1.5", "n\nNA", "n\n\"\""],
+        "notes.csv": ["n\nfine", "n\nlate", "n\n5"],
+    }
+    named = ((name, content.encode()) for name, own in contents.items() for content in own)
+    rows = [(file_id, *file) for file_id, file in enumerate(named)]
+    files = small_table(spark, rows, "file_id long, file_name string, content binary")
+    assert tuples(type_conflicts(files, infer_columns(files))) == [
+        (1, "games.csv", 1, "x", "double", "bigint", 2, 1, "1.5"),
+        (2, "games.csv", 1, "n", "string", "bigint", 4, 2, "1.5"),
+    ]
+
+
 def test_a_file_opens_in_its_inferred_types_under_distinct_names(catalog):
     table = catalog.table("c", 1, "mixed")
     assert ", ".join(map(" ".join, table.dtypes)) == (
