@@ -14,6 +14,8 @@ TOKEN_ID = "<u4"
 
 # Scanning takes time in the square of a word's length, so longer words keep their ranks in a heap.
 LONGEST_SCANNED_WORD = 128
+# The heap takes some hundred times a word's size, so it gets only about this many bytes at a time.
+STRETCH_BYTES = 1 << 14
 
 
 class MergeTable:
@@ -30,7 +32,7 @@ class MergeTable:
         for start, parts in self._scan_short_words(words):
             merged[start[:, None] + np.arange(parts.shape[1])] = parts
         for row in np.flatnonzero(lengths > LONGEST_SCANNED_WORD):
-            merged[words.offsets[row] : words.offsets[row + 1]] = self._merge_long_word(words[row])
+            merged[words.offsets[row] : words.offsets[row + 1]] = self._merge_in_stretches(words[row])
         return Ragged(merged[merged >= 0].astype(TOKEN_ID), offsets_of(sums(merged >= 0, words.offsets)))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -69,6 +71,26 @@ class MergeTable:
                 ranks[row, boundary[row]] = self._ranks(parts[row, boundary[row]], parts[row, boundary[row] + 1])
         return finished
 
+    def _merge_in_stretches(self, word: np.ndarray) -> np.ndarray:
+        """What ``_merge_long_word`` gives, in the memory of one stretch.
+
+        Some parts are a word's result if each two neighbours are the result of their own bytes. So a stretch starts
+        at a part near the end of the last one, and carries that on if it finds the same part. Else it starts earlier.
+        """
+        merged = np.empty_like(word)
+        for reached in range(0, len(word), STRETCH_BYTES):
+            end, overlap = reached + STRETCH_BYTES, 1 + STRETCH_BYTES // 64
+            while True:
+                start = max(0, reached - overlap)
+                while start and merged[start] < 0:
+                    start -= 1
+                parts = self._merge_long_word(word[start:end])
+                if not start or parts[0] == merged[start]:
+                    break
+                overlap *= 2
+            merged[start:end] = parts
+        return merged
+
     def _merge_long_word(self, word: np.ndarray) -> list[int]:
         """The same merges in the same order, with -1 in the place of each absorbed part."""
         parts, end, no_merge = word.tolist(), len(word), len(self._merged)

@@ -13,12 +13,13 @@ from tokenizers.models import WordLevel
 from tokenizers.normalizers import NFKC
 from tokenizers.pre_tokenizers import Whitespace
 
+from bracketloom.llm import merges
 from bracketloom.llm.bpe import BytePairCodec, decode_ids, encode_texts, tokenizer_file, unpack_ids
 from bracketloom.llm.merges import LONGEST_SCANNED_WORD
 from bracketloom.llm.queries import BYTE_TOKENIZER, PACKING_TOKENIZER, byte_pair_round_trip
 from bracketloom.llm.ragged import Ragged
 from bracketloom.session import small_table
-from tests.llm.corpora import awkward_rows, corpus, same_rows
+from tests.llm.corpora import awkward_rows, corpus, peak_memory, same_rows
 
 CODEC = BytePairCodec(tokenizer_file(BYTE_TOKENIZER))
 LIBRARY = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
@@ -57,6 +58,18 @@ def test_words_on_both_sides_of_the_scanned_length():
     assert_encoded_alike(["".join(rng.choices(letters, k=length)) for length in lengths for letters in alphabets])
 
 
+@pytest.mark.parametrize("stretch", [1, 5, 70])
+def test_long_words_are_encoded_alike_wherever_their_stretches_end(monkeypatch, stretch):
+    monkeypatch.setattr(merges, "STRETCH_BYTES", stretch)
+    rng, alphabets = random.Random(stretch), ["a", "ab", "etaoinsh", "-", "=-", ["inter", "nation", "al", "ly"], "中文é"]
+    assert_encoded_alike(["".join(rng.choices(letters, k=400)) for letters in alphabets])
+
+
+def test_a_long_word_takes_little_memory():
+    word = Ragged.of_bytes(["-" * 200_000])
+    assert peak_memory(lambda: CODEC.encode(word)) < 50 * len(word.values)
+
+
 def test_awkward_rows_make_the_round_trip(spark):
     rows = awkward_rows()
     encoded = encode_texts(corpus(spark, rows), CODEC)
