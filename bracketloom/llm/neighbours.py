@@ -8,7 +8,6 @@ What is broadcast has a row per vector length, so no more rows than the longest
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -99,8 +98,8 @@ def build_index(vectors: DataFrame, shard_rows: int = 10_000, degree: int = 16,
 
 
 def default_beam_width(dimensions: int) -> int:
-    """Distances grow more alike with the square root of the dimensions, and a search must look further to match."""
-    return max(160, round(20 * math.sqrt(dimensions)))
+    """Distances grow more alike with the dimensions, so a search must look further. This suits even random vectors."""
+    return max(160, round(10 * dimensions ** (2 / 3)))
 
 
 class _Shard:
