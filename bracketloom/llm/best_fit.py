@@ -12,15 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bracketloom.llm.batches import MEGABYTE, Columns, map_texts
+from bracketloom.llm.batches import MEGABYTE, Columns, map_texts, with_lots
 from bracketloom.llm.bpe import BytePairCodec
 from bracketloom.llm.configurations import Configuration, pack_histogram
 from bracketloom.llm.ragged import Ragged, offsets_of
-from bracketloom.operators.timeline import Timeline
-from bracketloom.session import small_table
+from bracketloom.session import shuffle_partitions, small_table
 from bracketloom.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -67,14 +66,29 @@ def _slots(sequences: Counter[Configuration]) -> Iterator[tuple[int, ...]]:
         first_sequence += uses
 
 
-def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _with_turns(rows: DataFrame, slices: int) -> DataFrame:
+    """Number the rows of each length from 0, in the order of their lots, without bringing a length together.
+
+    Lots are even hashes, so their leading bits cut every length into ``slices`` or more parts of about one size.
+    A part is numbered by itself, and goes on from the sizes of those before it.
+    """
+    part = ["length", "slice"]
+    sliced = rows.withColumn("slice", F.shiftright("lot", 64 - slices.bit_length()))
+    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
+    starts = sliced.groupBy(*part).count().select(*part, earlier.alias("earlier"))
+    in_part = F.row_number().over(Window.partitionBy(*part).orderBy("lot"))
+    return sliced.join(starts.hint("merge"), part).withColumn("turn", F.col("earlier") + in_part - 1)
+
+
+def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, slice_pieces: int = 1_000_000) -> DataFrame:
     """Give each of ``pieces`` (doc_id, piece, length) a ``sequence_id`` and an ``offset``, both gapless from 0.
 
     Other columns travel along. Only the histogram reaches the driver, and the plan that is broadcast has a few
     rows per length. Planning takes time and memory in proportion to the square of ``capacity``, not to the corpus.
 
     Pieces of one length take their turns by a hash of doc_id and piece, which mixes the sources; only among rows
-    equal in both does the order of the input count. No rows give none.
+    equal in both does the order of the input count. No rows give none. The commonest length is shared among all
+    tasks, in parts of up to about ``slice_pieces``, which changes no result.
 
     Raises:
         ValueError: If a length is null or not from 1 to ``capacity``.
@@ -82,8 +96,6 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     rows = pieces.drop("sequence_id", "offset").select(
         F.struct("*").alias("row"),
         F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0).cast("long").alias("length"),
-        F.xxhash64("doc_id", "piece").alias("lot"),
-        F.monotonically_increasing_id().alias("serial"),
     )
     rows, counts = materialize(rows, "pieces"), np.zeros(capacity + 1, np.int64)
     for length, count in rows.groupBy("length").count().collect():
@@ -95,8 +107,9 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
 
     schema = "slot_length long, first_turn long, turns long, copies long, first_sequence long, first_offset long"
     slots = F.broadcast(small_table(pieces.sparkSession, _slots(plan.sequences), schema))
-    numbered = Timeline(rows, ["lot", "serial"]).accumulate(rows, ["length"], {"turn": "1"})
-    place = "(turn - 1 - first_turn)"
+    drawn, _ = with_lots(rows, ["row.doc_id", "row.piece"], F.lit(1))
+    numbered = _with_turns(drawn, max(4 * shuffle_partitions(pieces.sparkSession), int(counts.max()) // slice_pieces))
+    place = "(turn - first_turn)"
     return numbered.join(slots, F.expr(f"length = slot_length AND {place} BETWEEN 0 AND turns - 1")).selectExpr(
         "row.*",
         f"first_sequence + {place} div copies AS sequence_id",

@@ -112,12 +112,18 @@ def test_awkward_rows(spark, codec):
 
 
 def test_a_common_length_is_numbered_in_slices_whatever_the_order_of_the_input(spark, configure):
-    configure({SLICE_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     columns = "id AS doc_id", "0 AS piece", "if(id % 2 = 0, 7, id % 31 + 1) AS length", "'x' AS turn", "'x' AS offset"
     pieces = spark.range(4000).selectExpr(*columns)
     placed = place_pieces(pieces, 32)
     assert checked_sequences(placed.collect(), 32) and largest_task_share(placed) < 0.3 and not unscalable_steps(placed)
-    assert_same_rows(place_pieces(pieces.repartition(3), 32), placed)
+    assert_same_rows(place_pieces(pieces.repartition(3), 32, slice_pieces=5), placed)
+
+
+def test_the_repeats_of_one_piece_are_shared_among_tasks(spark, configure):
+    configure({SLICE_ROWS_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    placed = place_pieces(spark.range(3000).selectExpr("1 AS doc_id", "0 AS piece", "10 AS length"), 32)
+    assert checked_sequences(placed.collect(), 32) == 1000 and largest_task_share(placed) < 0.3
 
 
 def test_a_piece_that_fits_no_sequence_is_refused(spark):
