@@ -2,7 +2,8 @@
 
 Such private shingles add to the union with any text of another component and to no intersection. Pages that fill one
 template with content of their own are mostly ruled out by this alone. Those that remain are similar to the plainest
-page of the family, so one comparison each settles them, and the work is linear however large the family is.
+page of the family, so one comparison each settles them. Only a page that passes the bound by shingles which it shares
+with different others is left undecided.
 """
 
 from __future__ import annotations
