@@ -81,7 +81,9 @@ class FingerprintLedger:
         if oldest := dict(unknown.groupBy("source").agg(F.min("file.modified")).collect()):
             modified = F.col("_metadata.file_modification_time")
             recent = {name: sources[name].where(modified >= F.timestamp_micros(F.lit(oldest[name]))) for name in oldest}
-            entered = unknown.join(_sums(recent, file=_file()), _FILE, "left")
+            # Matched by path, a file that was replaced since it was listed counts now and is read again next time.
+            sums = _sums(recent, path=F.col("_metadata.file_path"))
+            entered = unknown.select("*", "file.path").join(sums, ["source", "path"], "left").drop("path")
             current = self._publish(number + 1, current.unionByName(entered))
         return _collected(current.dropna(subset="n_rows").groupBy("source", "season").sum("n_rows", *_PARTS))
 

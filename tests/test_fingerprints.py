@@ -74,6 +74,13 @@ def test_the_ledger_equals_a_full_scan_as_files_come_change_and_go(archive, ledg
     assert len(ledger.superseded_folders()) == 2
 
 
+def test_a_file_that_is_replaced_during_a_refresh_loses_no_rows(archive, ledger, deliver):
+    listings = {name: archive.listing(name) for name in NAMES}
+    deliver("rankings", "first", [rank("POM", 1, 6)] * 2, modified=1001)
+    expected = fingerprints_of(wanted_rows(archive))
+    assert ledger.fingerprints(listings, wanted_rows(archive)) == expected == through(ledger, archive)
+
+
 def test_files_that_are_in_the_ledger_are_not_opened_again(archive, ledger, deliver):
     before = through(ledger, archive)
     for path in Path(archive.folder).glob("*/*.parquet"):
