@@ -202,7 +202,8 @@ class FeatureStore:
     def features(self, number: int | None = None) -> DataFrame:
         """The combined feature set as it stood in a version, by default the newest. No source is read."""
         version, settings = self.version(number), self._settings
-        tables = {block.name: self.table(block.name, version) for block in self._blocks}
+        # The tables lie in the same buckets, so even a small one gains nothing by passing through a broadcast.
+        tables = {block.name: self.table(block.name, version).hint("merge") for block in self._blocks}
         teams, own = tables["teams"], [block.name for block in self._own_blocks]
         for name in ("rates", "conferences", "coaches", *own):
             teams = with_block(teams, tables[name], settings)
