@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
@@ -27,6 +28,10 @@ MISSING = -2e30
 # A fit that is validated stops at the first tree that lowers the validation loss by less than this share.
 LEAST_IMPROVEMENT = 1e-9
 
+# A fit takes a second task above the first of these sizes. No task holds much more than the second, about 100 MB.
+ROWS_FOR_ONE_TASK = 1 << 11
+MOST_ROWS_PER_TASK = 1 << 16
+
 NODE_SCHEMA = (
     "tree int, node int, left_child int, right_child int, feature_index int, threshold double, "
     "n_rows bigint, value double"
@@ -72,9 +77,18 @@ class Boosting:
 STANDARD_BOOSTING = Boosting()
 
 
-def in_fitting_order(rows: DataFrame) -> DataFrame:
-    """Spark ML samples and adds up rows as they lie. Placed by their ids, the same rows always give the same fit."""
-    return rows.repartition("row_id").sortWithinPartitions("row_id")
+def fitting_tasks(n_rows: int) -> int:
+    """How many tasks share a fit, whatever the session's number of shuffle partitions.
+
+    For each level of each tree, every task opens a shuffle block for every other. So tasks are added slowly,
+    with the root of the rows, until they are full.
+    """
+    return max(1, math.ceil(math.sqrt(n_rows / ROWS_FOR_ONE_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+
+
+def in_fitting_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Spark ML samples and adds up rows as they lie. Placed by their ids, they give the same fit on any cluster."""
+    return rows.repartition(fitting_tasks(n_rows), "row_id").sortWithinPartitions("row_id")
 
 
 @dataclass(frozen=True)
@@ -121,7 +135,7 @@ class Examples:
 
     def placed(self) -> Examples:
         """These examples checkpointed in the order in which they are fitted, so that no fit shuffles them again."""
-        return Examples(checkpointed(in_fitting_order(self.rows)), self.features, is_placed=True)
+        return Examples(checkpointed(in_fitting_order(self.rows, self.size)), self.features, is_placed=True)
 
     def values_of(self, features: Sequence[str]) -> Column:
         """The named features as an array, in that order."""
@@ -133,7 +147,7 @@ class Examples:
     def labelled_vectors(self, features: Sequence[str]) -> DataFrame:
         """The columns y and features for Spark ML, in the order in which they are fitted."""
         rows = self.rows.select("row_id", "y", self.values_of(features).alias("values"))
-        placed = rows if self.is_placed else in_fitting_order(rows)
+        placed = rows if self.is_placed else in_fitting_order(rows, self.size)
         return placed.select("y", array_to_vector(F.col("values")).alias("features"))
 
 

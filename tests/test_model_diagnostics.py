@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from bracketloom.models.calibration import CalibratedModel, Calibration, calibrate, reliability
-from bracketloom.models.classifier import Boosting, Examples, WinModel
+from bracketloom.models.classifier import MOST_ROWS_PER_TASK, Boosting, Examples, WinModel, fitting_tasks
 from bracketloom.models.forecast import load_model
 from bracketloom.models.gap_fills import GapFillingModel, count_gaps
 from bracketloom.models.learning_curve import learning_curve, stop_early
@@ -67,6 +67,17 @@ def plain_isotonic(points: pd.DataFrame) -> pd.Series:
     return pd.Series([wins / games for wins, games, width in pools for _ in range(int(width))], groups.index)
 
 
+def test_a_fit_takes_its_tasks_from_its_rows_and_not_from_the_session(spark, configure):
+    drawn = spark.range(12_000).selectExpr("id AS row_id", "sin(id) AS x", "double(sin(id) > cos(7 * id)) AS y")
+    games, found = Examples.of(drawn).stored(), []
+    for partitions in (3, 200):
+        configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": False})
+        assert games.labelled_vectors(games.features).rdd.getNumPartitions() == 3
+        found.append(WinModel.fit(games, QUICK).predict(games).rows.select("row_id", "prediction").toArrow())
+    assert_same_rows(*found)
+    assert fitting_tasks(0) == 1 and fitting_tasks(10_000 * MOST_ROWS_PER_TASK) == 10_000
+
+
 def test_the_curve_holds_the_losses_of_fits_of_each_length(examples, model):
     training, holdout = examples.before(2022), examples.during(2022)
     fits = [WinModel.fit(training, replace(QUICK, trees=trees)) for trees in (1, 2)] + [model]
