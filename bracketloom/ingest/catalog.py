@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bracketloom.functions.constants import constant_array
 from bracketloom.ingest.column_types import data_lines, infer_columns, merge_columns, type_conflicts, typed_value
+from bracketloom.ingest.drift import column_changes
 from bracketloom.ingest.formats import FILE, FILE_FORMATS, open_files
 from bracketloom.session import concurrently
 from bracketloom.sources.archive import read_table
@@ -79,6 +80,10 @@ class Catalog:
         """The columns that stray values make wider than they are in other desks' files, with those values counted."""
         return type_conflicts(self._tree.files(), self.columns)
 
+    def drift(self) -> DataFrame:
+        """The columns in which a file differs from the one that its desk delivered under that name a stage before."""
+        return column_changes(self.entries.where(F.col("status") == "ok"), self.columns)
+
     def table(self, folder: str, stage: int, stem: str) -> DataFrame:
         """One file as a table, in its inferred types. Of several of that name, the one with the greatest id."""
         file = self._delivery(folder, stage).where(F.col("stem") == stem).first()
@@ -161,6 +166,11 @@ def source_type_conflicts(spark: SparkSession, data_dir: str, output_dir: str |
     return Catalog.build(read_table(spark, data_dir, "source_files"), output_folder(spark, output_dir)).conflicts()
 
 
+def source_schema_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What each desk has changed since its previous delivery: columns added, dropped, moved or of another type."""
+    return Catalog.build(read_table(spark, data_dir, "source_files"), output_folder(spark, output_dir)).drift()
+
+
 def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn of files that a loader would skip, by naming the needed columns that each header lacks."""
     return check_headers(read_table(spark, data_dir, "source_files"))

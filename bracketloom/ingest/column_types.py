@@ -50,7 +50,8 @@ def _narrowest(fitting: Column) -> Column:
     return F.coalesce(*[F.when(fitting.bitwiseAND(_bits(name)) != 0, name) for name in TYPES])
 
 
-def _lacks(fitting: Column, type_name: Column) -> Column:
+def lacks_type(fitting: Column, type_name: Column) -> Column:
+    """Whether the named type is missing from a set of types."""
     return F.getbit(fitting, F.array_position(F.lit(list(TYPES)), type_name).cast("int") - 1) == 0
 
 
@@ -120,9 +121,9 @@ def type_conflicts(files: DataFrame, columns: DataFrame) -> DataFrame:
     named = columns.join(files.select("file_id", "file_name"), "file_id")
     compared = look_up(named, _usual_types(named), _HEADING, "inner")
     shown = ["file_id", "file_name", "position", "column_name", "inferred_type", "usual_type", "n_rows"]
-    departing = compared.where(_lacks(F.col("fitting_types"), F.col("usual_type")))
+    departing = compared.where(lacks_type(F.col("fitting_types"), F.col("usual_type")))
     departing = materialize(departing.select(*shown), "departing-columns")
     lines = data_lines(files.join(departing, "file_id", "left_semi")).join(departing, "file_id")
     cells = lines.withColumn("value", _present(F.get("fields", F.col("position") - 1)))
-    misfits = cells.where(_lacks(_fitting_types(F.col("value")), F.col("usual_type")))
+    misfits = cells.where(lacks_type(_fitting_types(F.col("value")), F.col("usual_type")))
     return misfits.groupBy(*shown).agg(F.count("*").alias("n_misfits"), F.min("value").alias("example"))

@@ -11,6 +11,7 @@ import pytest
 from bracketloom.cli import main
 from bracketloom.ingest.catalog import Catalog, source_column_types
 from bracketloom.ingest.column_types import data_lines, infer_columns, type_conflicts
+from bracketloom.ingest.drift import column_changes
 from bracketloom.ingest.formats import LINES_PER_CHUNK
 from bracketloom.session import small_table
 from tests.comparing import tuples
@@ -76,6 +77,34 @@ def test_conflicts_name_the_values_that_widen_a_column(spark):
     ]
 
 
+def test_drift_compares_a_desks_newest_files_of_successive_stages(spark):
+    delivered = [
+        ("east", 1, "same,gone,wide,narrow,blank,void,twin,twin\n1,1,1,x,1,,1,x"),
+        ("east", 3, "superseded\n1"),
+        ("east", 3, "same,new,wide,narrow,blank,void,twin\n2,1,1.5,true,NA,7,2"),
+        ("west", 1, "a,b,flag\n1,2,0"),
+        ("west", 2, "b,a,flag\n1,2,true"),
+        ("west", 3, "b,a,flag"),
+        ("north", 2, "alone\n1"),
+    ]
+    rows = [(file_id, desk, stage, "games.csv", text.encode()) for file_id, (desk, stage, text) in enumerate(delivered)]
+    files = small_table(spark, rows, "file_id long, folder string, stage int, file_name string, content binary")
+    found = column_changes(files, infer_columns(files))
+    assert tuples(found, "old_file_id", "file_id", "column_name", "namesake", "change", "fits_old_type") == [
+        (0, 2, "blank", 1, "emptied", True),
+        (0, 2, "gone", 1, "dropped", None),
+        (0, 2, "narrow", 1, "retyped", True),
+        (0, 2, "new", 1, "added", None),
+        (0, 2, "twin", 2, "dropped", None),
+        (0, 2, "void", 1, "filled", False),
+        (0, 2, "wide", 1, "retyped", False),
+        (3, 4, "a", 1, "moved", True),
+        (3, 4, "b", 1, "moved", True),
+        (3, 4, "flag", 1, "retyped", False),
+        *((4, 5, name, 1, "emptied", True) for name in ("a", "b", "flag")),
+    ]
+
+
 def test_a_file_opens_in_its_inferred_types_under_distinct_names(catalog):
     table = catalog.table("c", 1, "mixed")
     assert ", ".join(map(" ".join, table.dtypes)) == (
