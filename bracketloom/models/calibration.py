@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from bracketloom.functions.scoring import log_loss
 from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
-from bracketloom.session import concurrently
+from bracketloom.models.scaling import Scaling
+from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
 from bracketloom.sources import filesystem
 from bracketloom.sources.csv_tables import save_csv, write_csv
@@ -31,7 +32,7 @@ BANDS = 10
 _GAME = ["row_id", "season", "match_id", "y"]
 
 
-def _raw_predictions(model: WinModel, examples: Examples) -> DataFrame:
+def raw_predictions(model: WinModel, examples: Examples) -> DataFrame:
     return model.predict(examples, "raw_prediction").rows.select(*_GAME, "raw_prediction")
 
 
@@ -40,7 +41,7 @@ def out_of_fold(training: Examples, boosting: Boosting = STANDARD_BOOSTING, fold
     fold = F.pmod(F.xxhash64("match_id"), F.lit(folds))
 
     def predict(number: int) -> DataFrame:
-        return _raw_predictions(WinModel.fit(training.where(fold != number), boosting), training.where(fold == number))
+        return raw_predictions(WinModel.fit(training.where(fold != number), boosting), training.where(fold == number))
 
     parts = concurrently(training.rows.sparkSession, [partial(predict, number) for number in range(folds)])
     return materialize(reduce(DataFrame.union, parts), "out-of-fold")
@@ -56,15 +57,24 @@ class Calibration:
     curve: IsotonicRegressionModel | None
 
     @classmethod
-    def fit(cls, predictions: DataFrame) -> Calibration:
+    def fit(cls, predictions: DataFrame, assumed_upsets: int = 0) -> Calibration:
         """Equal predictions are reduced to one weighted point. Tasks then pool the violators in their own ranges.
 
         Only the pools reach the driver. Their win rates are distinct fractions, so a task with n games leaves
         about n ** (2/3) at most.
+
+        Args:
+            assumed_upsets: This many wins are counted at a raw prediction of 0, and as many losses at 1. They keep
+                the curve from certainty at its ends, and matter the less the more games lie there.
         """
         if predictions.isEmpty():
             return cls(None)
-        points = predictions.groupBy("raw_prediction").agg(F.avg("y").alias("y"), F.count("*").alias("games"))
+        games = predictions.select("raw_prediction", "y", F.lit(1).alias("games"))
+        if assumed_upsets:
+            upsets = [(0.0, 1.0, assumed_upsets), (1.0, 0.0, assumed_upsets)]
+            games = games.union(small_table(games.sparkSession, upsets, games.schema))
+        win_rate = F.sum(F.col("y") * F.col("games")) / F.sum("games")
+        points = games.groupBy("raw_prediction").agg(win_rate.alias("y"), F.sum("games").alias("games"))
         return cls(IsotonicRegression(featuresCol="raw_prediction", labelCol="y", weightCol="games").fit(points))
 
     def apply(self, predictions: DataFrame) -> DataFrame:
@@ -79,12 +89,12 @@ class Calibration:
 class CalibratedModel:
     """A classifier and the correction of its probabilities.
 
-    The correction gives 0 or 1 beyond the most extreme upsets that it was fitted on, and one wrong certainty can
-    outweigh all its gains in a log loss. So compare the hold-out losses before forecasting with it.
+    An isotonic correction gives 0 or 1 beyond the most extreme upsets that it was fitted on, and one wrong certainty
+    can outweigh all its gains in a log loss. ``calibration_choice`` tests whether it pays.
     """
 
     classifier: WinModel
-    calibration: Calibration
+    calibration: Calibration | Scaling
 
     def score(self, matchups: DataFrame) -> DataFrame:
         """Add the ``raw_prediction`` and the calibrated ``prediction`` to a wide table."""
@@ -94,7 +104,7 @@ class CalibratedModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write both parts under ``path``, in place of an earlier model."""
         self.classifier.save(spark, f"{path}/classifier")
-        if self.calibration.curve:
+        if isinstance(self.calibration, Calibration) and self.calibration.curve:
             filesystem.save_model(spark, self.calibration.curve, f"{path}/curve")
         filesystem.write_text(spark, f"{path}/calibration.json", json.dumps(self._fits(), indent=2))
 
@@ -107,15 +117,18 @@ class CalibratedModel:
         if not cls.is_saved(spark, path):
             raise SourceError(f"No model has been saved at {path}.")
         fits = json.loads(filesystem.read_text(spark, f"{path}/calibration.json"))
-        curve = IsotonicRegressionModel.load(f"{path}/curve") if fits["curve"] else None
-        model = cls(WinModel.load(spark, f"{path}/classifier"), Calibration(curve))
+        curve = IsotonicRegressionModel.load(f"{path}/curve") if fits.get("curve") else None
+        calibration = Scaling(**fits["scaling"]) if "scaling" in fits else Calibration(curve)
+        model = cls(WinModel.load(spark, f"{path}/classifier"), calibration)
         if model._fits() != fits:
             raise ValueError(f"The trees and the curve at {path} are from different fits; saving was interrupted.")
         return model
 
-    def _fits(self) -> dict[str, str | None]:
-        parts = {"trees": self.classifier.trees, "curve": self.calibration.curve}
-        return {name: part.uid if part else None for name, part in parts.items()}
+    def _fits(self) -> dict:
+        trees = self.classifier.trees.uid if self.classifier.trees else None
+        if isinstance(self.calibration, Scaling):
+            return {"trees": trees, "scaling": asdict(self.calibration)}
+        return {"trees": trees, "curve": self.calibration.curve.uid if self.calibration.curve else None}
 
 
 def calibrate(
@@ -125,7 +138,7 @@ def calibrate(
     fits = [partial(out_of_fold, training, boosting), partial(WinModel.fit, training, boosting)]
     unseen, classifier = concurrently(training.rows.sparkSession, fits)
     model = CalibratedModel(classifier, Calibration.fit(unseen))
-    return model, model.calibration.apply(unseen.union(_raw_predictions(classifier, holdout)))
+    return model, model.calibration.apply(unseen.union(raw_predictions(classifier, holdout)))
 
 
 def _before_and_after(predictions: DataFrame) -> DataFrame:
