@@ -49,6 +49,17 @@ def features_by_source(settings: FeatureSettings = DEFAULTS) -> dict[str, list[s
     }
 
 
+def with_model_features(matchups: DataFrame, feature_set: DataFrame, settings: FeatureSettings = DEFAULTS) -> DataFrame:
+    """Add the model features to matchups, from a combined feature set."""
+    compared = compare_teams(matchups, feature_set, replace(settings, one_row_per_team=True))
+    return with_expected_margins(compared, "exp_points")
+
+
+def features_fed_by(team_feature: str) -> list[str]:
+    """The model features that are made of one feature of a team."""
+    return comparison_columns([team_feature]) + (["exp_points"] if team_feature in ("ppg", "oppg") else [])
+
+
 class ModellingTables:
     """Played and possible games, compared on one build of the combined feature set.
 
@@ -63,7 +74,7 @@ class ModellingTables:
         store_dir: str | None = None,
     ):
         self._tables = tables
-        self._settings = replace(settings, one_row_per_team=True)
+        self._settings = settings
         self._seasons = settings.combined_seasons(only)
         if store_dir:
             store = FeatureStore(tables.spark, store_dir, settings)
@@ -84,7 +95,7 @@ class ModellingTables:
 
     def compare(self, matchups: DataFrame) -> DataFrame:
         """Add the model features to any matchups of these seasons."""
-        return with_expected_margins(compare_teams(matchups, self._features, self._settings), "exp_points")
+        return with_model_features(matchups, self._features, self._settings)
 
 
 def modelling_table(

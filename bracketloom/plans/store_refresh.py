@@ -58,6 +58,16 @@ def refresh_store(
     return changed_values(store.features(before or after), store.features(after))
 
 
+def store_begun_at(cut_off: datetime, archive: Archive, output_dir: str, settings: FeatureSettings) -> FeatureStore:
+    """The ``feature_store`` in ``output_dir``. A new one gets its first version from the rows received before then."""
+    store = FeatureStore(archive.spark, f"{output_dir}/feature_store", settings)
+    if not store.version().number:
+        sources = {name: archive[name] for name in SEASON_TABLES}
+        timed = [name for name in sources if "received_at" in sources[name].columns]
+        store.refresh(sources | {name: sources[name].where(received_before(cut_off)) for name in timed})
+    return store
+
+
 def feature_store_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -71,10 +81,6 @@ def feature_store_refresh(
     the cut-off. Every run then brings the store up to date with the whole archive and compares it with that version.
     """
     archive = Archive(spark, data_dir)
-    store = FeatureStore(spark, f"{output_folder(spark, output_dir)}/feature_store", settings)
-    if not store.version().number:
-        sources = {name: archive[name] for name in SEASON_TABLES}
-        timed = [name for name in sources if "received_at" in sources[name].columns]
-        store.refresh(sources | {name: sources[name].where(received_before(cut_off)) for name in timed})
+    store = store_begun_at(cut_off, archive, output_folder(spark, output_dir), settings)
     newest = store.refresh(archive).number
     return changed_values(store.features(1), store.features(newest))
