@@ -34,6 +34,7 @@ from bracketloom.models import (
     attribution,
     brackets,
     calibration,
+    corrections,
     evaluation,
     forecast,
     gap_fills,
@@ -41,6 +42,7 @@ from bracketloom.models import (
     new_season,
     permutation,
     points,
+    revisions,
     selection,
     stacking,
     team_chances,
@@ -104,6 +106,7 @@ JOB_GROUPS = {
         catalog.source_catalog,
         catalog.source_column_types,
         catalog.source_type_conflicts,
+        catalog.source_schema_drift,
         catalog.source_schema_check,
         loading.game_files_load,
         loading.ranking_files_load,
@@ -157,6 +160,7 @@ JOB_GROUPS = {
         forecast.candidate_predictions,
         forecast.saved_model_scoring,
         team_chances.team_prediction_lookup,
+        revisions.forecast_revision,
         new_season.new_season_forecast,
         brackets.title_odds,
         points.log_points_regression,
@@ -169,6 +173,7 @@ JOB_GROUPS = {
         learning_curve.full_size_win_model,
         gap_fills.fitted_gap_fills,
         calibration.calibrated_predictions,
+        corrections.calibration_choice,
         permutation.permutation_importance,
         permutation.source_importance,
     ),
