@@ -84,7 +84,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, slice_piece
     """Give each of ``pieces`` (doc_id, piece, length) a ``sequence_id`` and an ``offset``, both gapless from 0.
 
     Other columns travel along. Only the histogram reaches the driver, and the plan that is broadcast has a few
-    rows per length. Planning takes time and memory in proportion to the square of ``capacity``, not to the corpus.
+    rows per length. What planning costs follows from ``capacity``, not from the corpus.
 
     Pieces of one length take their turns by a hash of doc_id and piece, which mixes the sources; only among rows
     equal in both does the order of the input count. No rows give none. The commonest length is shared among all

@@ -1,14 +1,16 @@
 """Bin packing of a histogram of lengths, through its configuration linear program (Gilmore and Gomory, 1961).
 
 A configuration is a way to fill one sequence. The program asks for the least total amount of configurations
-that has a place for every piece. Its size follows from the capacity alone, however many pieces are counted.
+that has a place for every piece. Its size follows from the capacity alone, however many pieces are counted, and
+long sequences are measured in coarser cells so that it stays bounded.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,9 @@ from bracketloom.llm.ragged import Ragged, offsets_of
 # Pairs of a length and its number of copies, the longest first.
 Configuration = tuple[tuple[int, int], ...]
 
+# The most cells that the program divides a sequence into. Its time and memory grow with their square.
+MOST_CELLS = 2048
+
 # Each pricing's step. Amounts move by this many times their gain and prices by its inverse, so prices settle first.
 _STEPS = np.geomspace(5, 200, 40)
 _UPDATES_PER_PRICING = 60
@@ -198,11 +203,10 @@ class Packing(NamedTuple):
     lower_bound: int
 
 
-def pack_histogram(counts: np.ndarray) -> Packing:
-    """Configurations with exactly ``counts[length]`` places for each length; the last index is the capacity.
+def _solved(counts: np.ndarray) -> Packing:
+    """Round the program's solution, and solve it again for the pieces that this leaves over.
 
-    The program's solution is rounded, and solved again for the pieces that this leaves over. That goes on
-    until best fit can place the rest within the program's bound, or nothing is left.
+    That goes on until best fit can place the rest within the program's bound, or nothing is left.
     """
     settled, left, bounds, completed = Counter(), counts, [], []
     while left.any() and not (completed and min(map(Counter.total, completed)) <= bounds[-1]):
@@ -212,3 +216,54 @@ def pack_histogram(counts: np.ndarray) -> Packing:
         settled += taken
         completed.append(best_fit(left, settled))
     return Packing(min(completed, key=Counter.total, default=settled), bounds[0] if bounds else 0)
+
+
+def _counts_by(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The histogram in which each length counts as ``sizes[length]``. Sizes below 1 are left out."""
+    coarse = np.zeros(sizes[-1] + 1, np.int64)
+    np.add.at(coarse, sizes[sizes > 0], counts[sizes > 0])
+    return coarse
+
+
+def _in_true_lengths(coarse: Counter[Configuration], sizes: np.ndarray, counts: np.ndarray) -> Counter[Configuration]:
+    """Fill each size's places with the lengths that count as that size, the longest first."""
+    left, lengths_of, packing = counts.tolist(), defaultdict(list), Counter()
+    for length in np.flatnonzero(counts).tolist():
+        lengths_of[sizes[length]].append(length)
+
+    def take(size: int, wanted: int) -> Iterator[tuple[int, int]]:
+        while wanted:
+            length = lengths_of[size][-1]
+            if copies := min(wanted, left[length]):
+                yield length, copies
+            if wanted := wanted - copies:
+                lengths_of[size].pop()
+
+    for places, unfilled in sorted(coarse.items()):
+        while unfilled:
+            configuration = tuple(bundle for place in places for bundle in take(*place))
+            uses = min(unfilled, *(left[length] // copies for length, copies in configuration))
+            packing[configuration] += uses
+            unfilled -= uses
+            for length, copies in configuration:
+                left[length] -= uses * copies
+    return packing
+
+
+def pack_histogram(counts: np.ndarray, most_cells: int = MOST_CELLS) -> Packing:
+    """Configurations with exactly ``counts[length]`` places for each length; the last index is the capacity.
+
+    A capacity above ``most_cells`` is divided into that many equal cells. The program then packs whole cells, which
+    wastes less than one per piece, and takes its bound from the lengths rounded down. Where that waste leaves it
+    behind best fit on the true lengths, as with very many short pieces, the latter is taken.
+    """
+    capacity, lengths = len(counts) - 1, np.arange(len(counts))
+    if capacity <= most_cells:
+        return _solved(counts)
+    sizes = -(-lengths * most_cells // capacity)
+    sequences = _in_true_lengths(_solved(_counts_by(sizes, counts)).sequences, sizes, counts)
+    # Rounded strictly down, pieces that fit together leave a cell free, so the capacity may be divided into one more.
+    shortened = _counts_by((lengths * (most_cells + 1) - 1) // capacity, counts)
+    by_program = math.ceil(relax(shortened).lower_bound) if shortened.any() else 0
+    by_volume = -(-int(lengths @ counts) // capacity)
+    return Packing(min(sequences, best_fit(counts), key=Counter.total), max(by_program, by_volume))

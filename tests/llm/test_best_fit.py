@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from bracketloom.llm.best_fit import cut_documents, place_pieces
 from bracketloom.llm.bpe import BytePairCodec, tokenizer_file
-from bracketloom.llm.configurations import Knapsack, best_fit, pack_histogram, relax
+from bracketloom.llm.configurations import MOST_CELLS, Knapsack, best_fit, pack_histogram, relax
 from bracketloom.llm.queries import BYTE_TOKENIZER, best_fit_pieces
 from bracketloom.operators.timeline import SLICE_ROWS_SETTING
 from tests.comparing import assert_same_rows
@@ -48,8 +48,8 @@ def checked_sequences(placed, capacity):
     return len(filled)
 
 
-def checked_packing(counts):
-    packing, placed = pack_histogram(counts), np.zeros_like(counts)
+def checked_packing(counts, most_cells=MOST_CELLS):
+    packing, placed = pack_histogram(counts, most_cells), np.zeros_like(counts)
     for configuration, uses in packing.sequences.items():
         assert uses > 0 and 0 < sum(map(math.prod, configuration)) < len(counts)
         for length, copies in configuration:
@@ -79,6 +79,22 @@ def test_the_knapsack_equals_trying_every_subset(lengths, seed):
         assert prices[chosen].sum() == pytest.approx(dearest)
 
 
+@settings(deadline=None, max_examples=40)
+@given(st.lists(st.integers(1, 30), max_size=10), st.integers(1, 29))
+def test_coarse_cells_place_every_piece_and_keep_the_bound_true(lengths, most_cells):
+    counts = np.bincount(np.array(lengths, int), minlength=31)
+    packing = checked_packing(counts, most_cells)
+    assert packing.lower_bound <= fewest_sequences(tuple(sorted(lengths)), 30)
+    assert packing.sequences.total() <= best_fit(counts).total()
+
+
+def test_long_sequences_are_planned_in_coarse_cells_and_still_beat_best_fit():
+    capacity = 32_003
+    counts = np.bincount(np.random.default_rng(0).integers(6400, 16_000, 200_000), minlength=capacity + 1)
+    packing = checked_packing(counts, most_cells=512)
+    assert packing.sequences.total() < min(1.005 * packing.lower_bound, 0.96 * best_fit(counts).total())
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.integers(1, 30), max_size=11))
 def test_the_fewest_sequences_lie_between_the_bound_and_the_packing(lengths):
