@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bracketloom.llm.best_fit import SEQUENCE_TOKENS, cut_documents, place_pieces
 from bracketloom.llm.bpe import BytePairCodec, decode_ids, encode_texts
-from bracketloom.llm.clustering import cluster_vectors
+from bracketloom.llm.clustering import assign_vectors, centroids_of, cluster_vectors
 from bracketloom.llm.collisions import Similarity
 from bracketloom.llm.fill_in_middle import UNITS, Infilling, fill_in_middle, restore
 from bracketloom.llm.html_text import extract_text
@@ -110,12 +110,18 @@ def _restore(transformed: DataFrame, options: Namespace) -> DataFrame:
 
 def _cluster(vectors: DataFrame, options: Namespace) -> DataFrame:
     """Assign each embedding (vec_id, embedding) to one of k clusters."""
-    clustering = cluster_vectors(vectors, options.k, options.dimensions, options.rounds)
+    start = centroids_of(vectors.sparkSession.read.parquet(options.start)) if options.start else None
+    clustering = cluster_vectors(vectors, options.k, options.dimensions, options.rounds, start=start)
     if options.centroids:
         clustering.clusters().write.parquet(options.centroids)
     return clustering.assignments
 
 
+def _assign(vectors: DataFrame, options: Namespace) -> DataFrame:
+    """Assign each embedding (vec_id, embedding) to the nearest of the centroids that cluster saved."""
+    return assign_vectors(vectors, centroids_of(vectors.sparkSession.read.parquet(options.centroids))).assignments
+
+
 def _index(vectors: DataFrame, options: Namespace) -> DataFrame:
     """Build a nearest-neighbour index of embeddings (vec_id, embedding)."""
     return build_index(vectors)
@@ -173,6 +179,8 @@ def _parser() -> ArgumentParser:
     cluster.add_argument("--dimensions", type=int, required=True, help="vectors of another length are left out")
     cluster.add_argument("--rounds", type=int, default=10)
     cluster.add_argument("--centroids", help="a further new folder, for the clusters' centroids, sizes and inertias")
+    cluster.add_argument("--start", help="the centroids that an earlier run saved, to go on from")
+    command("assign", _assign).add_argument("--centroids", required=True, help="the centroids that cluster saved")
     command("index", _index)
     search = command("search", _search)
     search.add_argument("--index", required=True, help="the output of index")

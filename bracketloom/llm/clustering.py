@@ -8,7 +8,8 @@ to the clusters' sums, and a lost executor costs part of one round. The driver h
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ from bracketloom.sources.workspace import materialize
 
 _ASSIGNMENTS = "vec_id long, cluster int, distance long, rescans int"
 _STATE = "block long, bounds binary, changes array<struct<cell: long, place: long, digit: long>>"
+_BLOCK_COMPONENTS = 1 << 16
 _BLOCKS_PER_BUCKET = 2048
 _DIGIT_BITS = 32
 # A block is stored in the first of these types that holds it, which is known again by its size.
@@ -58,6 +60,12 @@ class Clustering(NamedTuple):
         return small_table(self.assignments.sparkSession, rows, schema)
 
 
+def centroids_of(clusters: DataFrame) -> list[list[int]]:
+    """The centroids in a table that ``Clustering.clusters`` made, in the order of their numbers."""
+    numbered = sorted(clusters.select("cluster", "centroid").collect())
+    return [list(map(int, centroid.split(","))) for _, centroid in numbered]
+
+
 def _as_long(value: int) -> int | None:
     return value if value < 1 << 63 else None
 
@@ -114,6 +122,14 @@ def _blocks_in(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[_
             yield _Block(number.as_py(), ids.values, vectors.reshape(-1, dimensions), bounds)
 
 
+def _scanned_blocks(batches: Iterator[pa.RecordBatch], dimensions: int, scale: int) -> Iterator[_Block]:
+    """Usable vectors as they come, in blocks that have no bounds yet."""
+    for batch in batches:
+        for rows in pa.table(batch).to_batches(math.ceil(_BLOCK_COMPONENTS / dimensions)):
+            vectors = _scaled(pa.chunked_array([rows["embedding"]]), scale)
+            yield _Block(0, rows["vec_id"], vectors, unmeasured(len(rows)))
+
+
 def _digits(values: np.ndarray) -> pa.Array:
     """Integers of any size as (cell, place, digit), in digits that Spark can add up without overflow."""
     cells, place, found = np.flatnonzero(values), 0, [np.zeros((3, 0), np.int64)]
@@ -157,18 +173,41 @@ def _add_changes(totals: np.ndarray, state: DataFrame) -> None:
         totals.flat[cell] += digit << place * _DIGIT_BITS
 
 
-def _assignments(blocks: DataFrame, centroids: Centroids) -> DataFrame:
+def _assignments(rows: DataFrame, centroids: Centroids, read_blocks: Callable[..., Iterator[_Block]]) -> DataFrame:
     schema, arrow_schema = schemas(_ASSIGNMENTS)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks_in(batches, centroids.points.shape[1]):
+        for block in read_blocks(batches, centroids.points.shape[1]):
             bounds = centroids.assign(block.vectors, block.bounds)
             distances = centroids.distances(block.vectors, bounds["cluster"])
             columns = {name: bounds[name].astype(np.int32) for name in ("cluster", "rescans")}
             fitting = list(map(_as_long, distances)) if distances.dtype == object else distances.astype(np.int64)
             yield arrow_batch({"vec_id": block.vec_ids, "distance": fitting, **columns}, arrow_schema)
 
-    return materialize(blocks.mapInArrow(assign, schema), "assignments")
+    return materialize(rows.mapInArrow(assign, schema), "assignments")
+
+
+def _given(centroids: Sequence[Sequence[int]], dimensions: int) -> np.ndarray:
+    if not dimensions or {len(centroid) for centroid in centroids} != {dimensions}:
+        raise ValueError("Give at least one centroid, and all with as many components as the vectors.")
+    return as_integers(np.array(centroids, object))
+
+
+def _drawn(vectors: DataFrame, k: int, seed: int, scale: int) -> np.ndarray:
+    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
+    first = vectors.orderBy(draw.asc_nulls_last(), "embedding").limit(k).toArrow()
+    return as_integers(_scaled(first["embedding"], scale))
+
+
+def assign_vectors(vectors: DataFrame, centroids: Sequence[Sequence[int]], scale: int = 1024) -> Clustering:
+    """Assign ``vectors`` (vec_id, embedding) to the centroids of an earlier clustering, in one scan with no shuffle.
+
+    The centroids stay where they are. Unusable vectors, ties and repeated rows are treated as by ``cluster_vectors``,
+    whose ``scale`` must be given again. No rows give none.
+    """
+    dimensions = max(map(len, centroids), default=0)
+    fixed, usable = Centroids([_given(centroids, dimensions)]), _usable(vectors, dimensions, scale)
+    return Clustering(fixed.points.tolist(), _assignments(usable, fixed, partial(_scanned_blocks, scale=scale)))
 
 
 def cluster_vectors(
@@ -178,7 +217,8 @@ def cluster_vectors(
     rounds: int = 10,
     seed: int = 3,
     scale: int = 1024,
-    block_components: int = 1 << 16,
+    block_components: int = _BLOCK_COMPONENTS,
+    start: Sequence[Sequence[int]] | None = None,
 ) -> Clustering:
     """Cluster ``vectors`` (vec_id, embedding) by Lloyd's algorithm, each component x taken as floor(scale * x).
 
@@ -189,18 +229,22 @@ def cluster_vectors(
 
     Repeated rows count each time and each get their result. No usable rows give no centroids and no rows. Components
     of any size are compared exactly, but a squared distance of more than 64 bits is reported as null.
+
+    Args:
+        start: The ``k`` centroids of an earlier clustering, to go on from instead of drawing new ones.
     """
     if k < 1 or dimensions < 1 or scale < 1 or not 0 <= rounds <= MOST_ROUNDS:
         raise ValueError(f"Give a positive k, dimensions and scale, and up to {MOST_ROUNDS} rounds.")
+    if start is not None and len(start) != k:
+        raise ValueError(f"Give {k} centroids to start from, not {len(start)}.")
     usable = _usable(vectors, dimensions, scale)
-    draw = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    first = usable.orderBy(draw.asc_nulls_last(), "embedding").limit(k).toArrow()
-    if not len(first):
+    if usable.isEmpty():
         return Clustering([], small_table(vectors.sparkSession, [], _ASSIGNMENTS))
 
+    first = _drawn(usable, k, seed, scale) if start is None else _given(start, dimensions)
     stored, buckets = _stored_blocks(usable, scale, math.ceil(block_components / dimensions))
     blocks = stored.withColumn("bounds", F.lit(None).cast("binary"))
-    history, totals = [as_integers(_scaled(first["embedding"], scale))], np.zeros((len(first), dimensions + 1), object)
+    history, totals = [first], np.zeros((len(first), dimensions + 1), object)
     for _ in range(rounds):
         state = buckets.materialize(_reassigned(blocks, Centroids(history)), "bounds")
         blocks = stored.join(state.select("block", "bounds").dropna().hint("shuffle_hash"), "block")
@@ -209,4 +253,4 @@ def cluster_vectors(
         history.append(np.where(sizes > 0, sums // np.maximum(sizes, 1), history[-1]))
         if np.array_equal(history[-1], history[-2]):
             break
-    return Clustering(history[-1].tolist(), _assignments(blocks, Centroids(history)))
+    return Clustering(history[-1].tolist(), _assignments(blocks, Centroids(history), _blocks_in))

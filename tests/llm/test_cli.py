@@ -110,3 +110,5 @@ def test_clusters_are_written_with_their_centroids(run, stored, tmp_path):
         "512",
         "9216",
     ]
+    further = run("assign", stored("further", vec_id=[4], embedding=[[8.0]]), "--centroids", tmp_path / "centroids")
+    assert centroids[column(further, "cluster", "vec_id")[4]] == "9216"

@@ -4,11 +4,12 @@ import math
 from hashlib import sha256
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bracketloom.llm.centroid_bounds import Centroids, as_integers, unmeasured
-from bracketloom.llm.clustering import cluster_vectors
+from bracketloom.llm.clustering import assign_vectors, centroids_of, cluster_vectors
 from bracketloom.llm.definitions import EMBEDDING_CLUSTERS_SQL
 from bracketloom.llm.queries import embedding_clusters
 from bracketloom.session import small_table
@@ -82,6 +83,30 @@ def test_many_blocks_equal_plain_lloyd_with_few_rescans_and_no_shuffled_vectors(
     assert found.assignments.agg({"rescans": "avg"}).first()[0] < 0.6 * len(passes)
 
 
+def test_a_clustering_that_goes_on_from_saved_centroids_equals_an_unbroken_one(spark):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(200, 3)).tolist()))
+    begun = cluster_vectors(vector_table(spark, rows), k=4, dimensions=3, rounds=1)
+    found = cluster_vectors(vector_table(spark, rows), 4, 3, rounds=2, start=centroids_of(begun.clusters()))
+    assert found.centroids != begun.centroids
+    assert_as_plain_lloyd(found, rows, k=4, rounds=3)
+    for k, dimensions in ((5, 3), (4, 2)):
+        with pytest.raises(ValueError, match="centroid"):
+            cluster_vectors(vector_table(spark, [(1, [0.0] * dimensions)]), k, dimensions, start=begun.centroids)
+
+
+def test_further_vectors_are_assigned_without_a_shuffle(spark, written):
+    centroids = [[1024, 0], [-1024, 0], [2**80, 0]]
+    rows = [(1, [0.0, 0.0]), (1, [0.0, 0.0]), (None, [-1.0, 0.001]), (2, [2.0**70, 0.0]), (3, [0.0, 1e30])]
+    found = assign_vectors(vector_table(spark, [*rows, (4, None), (5, [1.0]), (6, [math.nan, 0.0])]), centroids)
+    expected = [(None, 1, 1), (1, 0, 1024**2), (1, 0, 1024**2), (2, 2, 0), (3, 0, None)]
+    assert tuples(found.assignments.drop("rescans")) == expected and centroids_of(found.clusters()) == centroids
+    assert not any("Exchange" in physical_plan(table) for table in written)
+    assert assign_vectors(vector_table(spark, []), centroids).assignments.collect() == []
+    many = spark.range(0, 70_000, 1, 1).selectExpr("id AS vec_id", "array_repeat(double(id % 2), 8) AS embedding")
+    halves = assign_vectors(many, [[0] * 8, [1024] * 8]).assignments
+    assert halves.where("cluster = vec_id % 2 AND distance = 0").count() == 70_000
+
+
 def test_odd_vectors_ties_and_huge_components(spark):
     unusable = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
     rows = [(1, [0.0, -0.0]), (1, [0.0, -0.0]), (1, [-1e-9, 5.0]), (None, [2.0, 0.0]), (2, [-2.0, 0.0])]
