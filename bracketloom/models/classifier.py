@@ -32,6 +32,11 @@ LEAST_IMPROVEMENT = 1e-9
 ROWS_FOR_ONE_TASK = 1 << 11
 MOST_ROWS_PER_TASK = 1 << 16
 
+# Trees deeper than this are fitted in fewer tasks, each up to so many times as full. Small fits keep their few tasks.
+SHALLOW_DEPTH = 5
+MOST_DEEP_FILL = 6
+FEW_TASKS = 3
+
 NODE_SCHEMA = (
     "tree int, node int, left_child int, right_child int, feature_index int, threshold double, "
     "n_rows bigint, value double"
@@ -77,18 +82,21 @@ class Boosting:
 STANDARD_BOOSTING = Boosting()
 
 
-def fitting_tasks(n_rows: int) -> int:
+def fitting_tasks(n_rows: int, depth: int = SHALLOW_DEPTH) -> int:
     """How many tasks share a fit, whatever the session's number of shuffle partitions.
 
     For each level of each tree, every task opens a shuffle block for every other. So tasks are added slowly,
-    with the root of the rows, until they are full.
+    with the root of the rows, until they are full. Every task also sends a histogram of all features for each
+    node, however few of its rows lie there. So each level beyond ``SHALLOW_DEPTH`` halves the tasks, within bounds.
     """
-    return max(1, math.ceil(math.sqrt(n_rows / ROWS_FOR_ONE_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    tasks = max(1, math.ceil(math.sqrt(n_rows / ROWS_FOR_ONE_TASK)), math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    fill = min(2 ** (depth - SHALLOW_DEPTH), MOST_DEEP_FILL)
+    return min(tasks, max(FEW_TASKS, math.ceil(tasks / fill)))
 
 
-def in_fitting_order(rows: DataFrame, n_rows: int) -> DataFrame:
+def in_fitting_order(rows: DataFrame, n_rows: int, depth: int = SHALLOW_DEPTH) -> DataFrame:
     """Spark ML samples and adds up rows as they lie. Placed by their ids, they give the same fit on any cluster."""
-    return rows.repartition(fitting_tasks(n_rows), "row_id").sortWithinPartitions("row_id")
+    return rows.repartition(fitting_tasks(n_rows, depth), "row_id").sortWithinPartitions("row_id")
 
 
 @dataclass(frozen=True)
@@ -133,9 +141,9 @@ class Examples:
         """These examples written to the shared folder, so that fits and lost executors start from there."""
         return Examples(materialize(self.rows, "examples"), self.features)
 
-    def placed(self) -> Examples:
+    def placed(self, depth: int = SHALLOW_DEPTH) -> Examples:
         """These examples checkpointed in the order in which they are fitted, so that no fit shuffles them again."""
-        return Examples(checkpointed(in_fitting_order(self.rows, self.size)), self.features, is_placed=True)
+        return Examples(checkpointed(in_fitting_order(self.rows, self.size, depth)), self.features, is_placed=True)
 
     def values_of(self, features: Sequence[str]) -> Column:
         """The named features as an array, in that order."""
@@ -144,10 +152,10 @@ class Examples:
         positions = ", ".join(str(self.features.index(name)) for name in features)
         return F.expr(f"transform(array({positions}), position -> `values`[position])")
 
-    def labelled_vectors(self, features: Sequence[str]) -> DataFrame:
+    def labelled_vectors(self, features: Sequence[str], depth: int = SHALLOW_DEPTH) -> DataFrame:
         """The columns y and features for Spark ML, in the order in which they are fitted."""
         rows = self.rows.select("row_id", "y", self.values_of(features).alias("values"))
-        placed = rows if self.is_placed else in_fitting_order(rows, self.size)
+        placed = rows if self.is_placed else in_fitting_order(rows, self.size, depth)
         return placed.select("y", array_to_vector(F.col("values")).alias("features"))
 
 
@@ -181,10 +189,10 @@ class WinModel:
         if not training.size:
             return cls(features, None)
         enable_checkpoints(training.rows.sparkSession)
-        learner, rows = boosting.learner(), training.labelled_vectors(features)
+        learner, rows = boosting.learner(), training.labelled_vectors(features, boosting.depth)
         if validation and validation.size:
             learner.setParams(validationIndicatorCol="validates", validationTol=LEAST_IMPROVEMENT)
-            judges = validation.labelled_vectors(features).withColumn("validates", F.lit(True))
+            judges = validation.labelled_vectors(features, boosting.depth).withColumn("validates", F.lit(True))
             rows = rows.withColumn("validates", F.lit(False)).union(judges)
         return cls(features, learner.fit(rows))
 

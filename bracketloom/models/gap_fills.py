@@ -63,7 +63,7 @@ class GapFillingModel:
             boosting.learner(),
         ]
         enable_checkpoints(training.sparkSession)
-        return cls(Pipeline(stages=stages).fit(in_fitting_order(training, n_rows)))
+        return cls(Pipeline(stages=stages).fit(in_fitting_order(training, n_rows, boosting.depth)))
 
     def fills(self) -> dict[str, float]:
         """The value that stands in for each feature's gaps; none if there were no training rows."""

@@ -43,7 +43,7 @@ def sweep_thresholds(
     spark = examples.rows.sparkSession
     positions = list(enumerate(sorted(importances.values()), start=1))[first_position - 1 :]
     thresholds = sorted({threshold for _, threshold in positions})
-    training, holdout = examples.before(season).placed(), examples.during(season)
+    training, holdout = examples.before(season).placed(boosting.depth), examples.during(season)
     prediction = F.bround("prediction") if hard else F.col("prediction")
 
     def loss_at(threshold: float) -> float | None:

@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -213,3 +214,13 @@ def test_without_training_or_held_out_rows(spark, examples, model, tmp_path):
         loaded = load_model(spark, path)
         assert type(loaded) is type(empty)
         assert set(tuples(loaded.score(invented_games(spark)), "prediction")) == {(0.5,)}
+
+
+def test_deep_trees_are_fitted_in_fewer_tasks_of_a_bounded_size(spark, monkeypatch):
+    drawn = spark.range(60_000).selectExpr("id AS row_id", "sin(id) AS x", "double(id % 2) AS y")
+    given = []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda _, rows: given.append((rows.rdd.getNumPartitions(), rows.count())))
+    for depth in (3, 10):
+        WinModel.fit(Examples.of(drawn), Boosting(depth=depth))
+    assert given == [(6, 60_000), (3, 60_000)]
+    assert [fitting_tasks(600 * MOST_ROWS_PER_TASK, depth) for depth in (5, 6, 10, 30)] == [600, 300, 100, 100]
