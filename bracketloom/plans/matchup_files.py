@@ -19,15 +19,21 @@ from bracketloom.sources.csv_tables import save_csv
 from bracketloom.sources.parquet_tables import save_parquet
 from bracketloom.sources.workspace import materialize, output_folder
 
+# A matchup takes up to 2 kB as text. Tables of more matchups than this are compressed.
+MOST_PLAIN_MATCHUPS = 100_000
+
 
 def save_matchup_file(
     matchups: DataFrame, stored_features: DataFrame, kind: str, output_dir: str, settings: FeatureSettings = DEFAULTS
 ) -> DataFrame:
-    """Write the CSV table ``<kind>_data`` and return its rows. The statistics table also gets ``exp_score``."""
+    """Write the CSV table ``<kind>_data`` and return its rows. The statistics table also gets ``exp_score``.
+
+    Beyond ``MOST_PLAIN_MATCHUPS`` its parts are gzipped. The matchups are counted for that, so store them first.
+    """
     wide = compare_teams(matchups, stored_features, settings)
     if kind == "stats":
         wide = with_expected_margins(wide, "exp_score")
-    return save_csv(wide, f"{output_dir}/{kind}_data")
+    return save_csv(wide, f"{output_dir}/{kind}_data", compress=matchups.count() > MOST_PLAIN_MATCHUPS)
 
 
 def _build(tables: Tables, kind: str, output_dir: str | None, season: int, settings: FeatureSettings) -> DataFrame:

@@ -21,6 +21,9 @@ _NULL_MARKER = chr(0xFFFF)
 
 ROWS_PER_FILE = 2_000_000
 
+# Any CSV reader knows gzip. Its higher levels save little more on such text, and take several times as long.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def csv_reader(spark: SparkSession) -> DataFrameReader:
     """A reader for files with a header and standard double-quoting."""
@@ -36,13 +39,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_lin
     return csv_reader(spark).csv(path, schema, enforceSchema=False, mode="FAILFAST", multiLine=multi_line)
 
 
-def write_csv(rows: DataFrame, path: str, replace: bool = True) -> None:
-    """Write a folder of part files, each with a header, by default in place of an earlier one."""
+def write_csv(rows: DataFrame, path: str, replace: bool = True, compress: bool = False) -> None:
+    """Write a folder of part files, each with a header, by default in place of an earlier one.
+
+    With ``compress`` the parts are ``.csv.gz``. They are read like plain ones, but none is split between tasks.
+    """
+    options = _DIALECT | _COMPRESSED if compress else _DIALECT
     with own_output(rows.sparkSession, path) if replace else nullcontext("errorifexists") as mode:
-        rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode)
+        rows.write.options(**options, maxRecordsPerFile=ROWS_PER_FILE).csv(path, mode)
 
 
-def save_csv(rows: DataFrame, path: str) -> DataFrame:
+def save_csv(rows: DataFrame, path: str, compress: bool = False) -> DataFrame:
     """Write rows that hold no line breaks, and return them as they stand in the files."""
-    write_csv(rows, path)
+    write_csv(rows, path, compress=compress)
     return read_csv(rows.sparkSession, path, rows.schema)

@@ -79,8 +79,9 @@ class StageFolder:
             raise SourceError("\n".join(problems))
 
     def export(self, tables: Tables, names: Iterable[str]) -> None:
-        """Write the named tables, values unchanged, to a stage folder that doesn't have them yet."""
-        concurrently(self.spark, [partial(write_csv, tables[name], self.path(name), replace=False) for name in names])
+        """Write the named tables, values unchanged, as gzipped CSV to a stage folder that doesn't have them yet."""
+        write = partial(write_csv, replace=False, compress=True)
+        concurrently(self.spark, [partial(write, tables[name], self.path(name)) for name in names])
 
     def to_archive(self, archive_dir: str, names: Sequence[str]) -> Archive:
         """Write the named tables as an archive, on which every job can run. Rows without a time arrive now."""
@@ -91,7 +92,7 @@ class StageFolder:
             rows = self[name]
             if "received_at" in rows.columns:
                 rows = rows.withColumn("received_at", F.coalesce("received_at", now))
-            rows.write.parquet(f"{archive_dir}/{name}.parquet", mode="errorifexists")
+            rows.write.parquet(f"{archive_dir}/{name}.parquet", mode="errorifexists", compression="zstd")
 
         concurrently(self.spark, [partial(write, name) for name in names])
         return Archive(self.spark, archive_dir, checked=set(names))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 import re
 from pathlib import Path
@@ -74,6 +75,17 @@ def test_a_build_that_was_stopped_is_completed_by_a_rerun(spark, awkward_dir, tm
     ]
 
 
+def test_exported_sources_and_large_matchup_tables_are_compressed(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("bracketloom.plans.matchup_files.MOST_PLAIN_MATCHUPS", 1)
+    monkeypatch.setattr(full_build, "new_folder", lambda _, label: str(tmp_path / label))
+    assert_as_defined(full_build_run(spark, awkward_dir, str(tmp_path)), "full_build_run", awkward_dir)
+    tables = [*tmp_path.glob("delivery/stage_2/*.csv"), tmp_path / "stats_data", tmp_path / "rank_data"]
+    assert len(tables) == 9
+    for table in tables:
+        (header,) = {gzip.decompress(part.read_bytes()).splitlines()[0] for part in table.glob("part-*")}
+        assert b"season" in header.split(b",")
+
+
 def test_the_build_parses_each_source_once(spark, league_dir, written, configure):
     configure({"spark.sql.maxMetadataStringLength": 2000})
     full_build.build_stage(spark, str(league_dir), stage=1, season=2021, single_league=True)
