@@ -17,6 +17,7 @@ from bracketloom.functions.arithmetic import total
 from bracketloom.ingest.formats import GAME_FILES
 from bracketloom.ingest.loading import load_stage
 from bracketloom.operators.grouping import greatest_row
+from bracketloom.operators.joins import in_ranges
 from bracketloom.operators.reshape import counts_as_game
 from bracketloom.session import concurrently
 from bracketloom.settings import GAME, TEAM_SEASON
@@ -106,9 +107,14 @@ def ranking_corrections_merge(
     """
     rankings = read_table(spark, data_dir, "rankings")
     table = SeasonTable(spark, f"{output_folder(spark, output_dir)}/ranks", newest_ranks)
+
+    def merge(delivery: DataFrame) -> None:
+        # Few ranks have two versions, so combining ahead of the shuffle gains nothing. One serves the write as well.
+        table.merge(newest_ranks(in_ranges(delivery, RANK)), is_placed=True)
+
     if not table.version().number:
-        table.merge(newest_ranks(rankings.where(received_before(cut_off))))
-    table.merge(newest_ranks(rankings.where(~received_before(cut_off))))
+        merge(rankings.where(received_before(cut_off)))
+    merge(rankings.where(~received_before(cut_off)))
     table.compact(MOST_PARTS)
     return table.read().select(*RANK, "ordinal_rank", (~received_before(cut_off)).alias("from_new_delivery"))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bracketloom.session import shuffle_partitions
+from bracketloom.session import shuffle_partitions, tasks_for
 
 
 def look_up(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -38,3 +38,8 @@ def pad_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly ahead of work that costs far more than their size suggests."""
     return rows.repartition(shuffle_partitions(rows.sparkSession))
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by ranges of their keys, to as many tasks as their number calls for. They are counted first."""
+    return rows.repartitionByRange(tasks_for(rows.sparkSession, rows.count()), *keys)

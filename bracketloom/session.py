@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -28,6 +29,9 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# Sorting or grouping this many narrow rows takes a task a few hundred MB.
+ROWS_PER_TASK = 1 << 20
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings, overridden by ``settings``."""
@@ -40,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The session's number of tasks, or as many more as keep each to about ``ROWS_PER_TASK`` rows."""
+    return max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows, or none, as a DataFrame that is read without starting Python workers."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

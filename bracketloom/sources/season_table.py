@@ -80,16 +80,18 @@ class SeasonTable:
         touched = {season: version.seasons[season] for season, parts in later.items() if parts}
         return self._combine(self._parts(version, touched).join(self._parts(version, later), list(key), "left_semi"))
 
-    def merge(self, changes: DataFrame, feed: str | None = None, batch: int = 0) -> None:
+    def merge(self, changes: DataFrame, feed: str | None = None, batch: int = 0, is_placed: bool = False) -> None:
         """Add rows, one per key, without reading the stored ones.
 
         Args:
             feed: Names where the changes come from. A feed's batch is applied only if its number
                 exceeds those applied before, which makes it safe to repeat changes that add up.
+            is_placed: The changes already lie in tasks by ranges of seasons, so they are written without a shuffle.
         """
         version = self.version()
         if not version.includes(feed, batch):
-            self._commit(changes, version if feed is None else replace(version, feeds=version.feeds | {feed: batch}))
+            base = version if feed is None else replace(version, feeds=version.feeds | {feed: batch})
+            self._commit(changes, base, is_placed)
 
     def merge_unseen(self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the summary of those rows whose unique ``row_id`` no earlier call has taken in.
@@ -151,9 +153,13 @@ class SeasonTable:
         reader = self._spark.read.schema(schema).option("basePath", f"{self._path}/data")
         return reader.parquet(*folders).select(*schema.names)
 
-    def _commit(self, rows: DataFrame, base: Version) -> None:
+    def _commit(self, rows: DataFrame, base: Version, is_placed: bool = False) -> None:
         write = f"v{base.number + 1}-{uuid.uuid4().hex}"
-        write_by_season(rows, f"{self._path}/data/write={write}")
+        folder = f"{self._path}/data/write={write}"
+        if is_placed:
+            write_parquet(rows, folder, "season")
+        else:
+            write_by_season(rows, folder)
         seasons = {season: [*base.seasons.get(season, []), write] for season in self._seasons_in(write)}
         version = Version(base.number + 1, rows.schema.jsonValue(), base.seasons | seasons, base.feeds)
         filesystem.publish_version(self._spark, self._path, version.number, json.dumps(asdict(version)))
