@@ -158,6 +158,11 @@ class Examples:
         placed = rows if self.is_placed else in_fitting_order(rows, self.size, depth)
         return placed.select("y", array_to_vector(F.col("values")).alias("features"))
 
+    def ready_to_fit(self, features: Sequence[str], depth: int) -> DataFrame:
+        """The labelled vectors from a checkpoint. Spark ML plans its input twice, and would shuffle it for each."""
+        vectors = self.labelled_vectors(features, depth)
+        return vectors if self.is_placed else checkpointed(vectors)
+
 
 def load_examples(
     spark: SparkSession, data_dir: str, settings: FeatureSettings = DEFAULTS, saved_table: str | None = None
@@ -189,10 +194,10 @@ class WinModel:
         if not training.size:
             return cls(features, None)
         enable_checkpoints(training.rows.sparkSession)
-        learner, rows = boosting.learner(), training.labelled_vectors(features, boosting.depth)
+        learner, rows = boosting.learner(), training.ready_to_fit(features, boosting.depth)
         if validation and validation.size:
             learner.setParams(validationIndicatorCol="validates", validationTol=LEAST_IMPROVEMENT)
-            judges = validation.labelled_vectors(features, boosting.depth).withColumn("validates", F.lit(True))
+            judges = validation.ready_to_fit(features, boosting.depth).withColumn("validates", F.lit(True))
             rows = rows.withColumn("validates", F.lit(False)).union(judges)
         return cls(features, learner.fit(rows))
 

@@ -7,6 +7,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from bracketloom.cli import main
@@ -174,6 +175,15 @@ def test_no_fit_of_the_sweep_shuffles_its_rows(examples, model, monkeypatch):
     assert len(plans) > 2 and not any("Exchange" in plan for plan in plans)
 
 
+def test_the_learners_passes_over_its_rows_repeat_no_shuffle_or_sort(examples, monkeypatch):
+    given = []
+    monkeypatch.setattr(GBTClassifier, "fit", lambda _, rows: given.append(rows))
+    WinModel.fit(examples.before(2022), QUICK, validation=examples.during(2022))
+    (rows,) = given
+    assert not any(step in physical_plan(rows) for step in ("Exchange", "Sort", "FileScan"))
+    assert dict(rows.groupBy("validates").count().collect()) == {False: 300, True: 150}
+
+
 def test_tuning_scores_each_stage_as_a_fit_of_that_length_would(examples):
     later_flipped = Examples(examples.rows.withColumn("y", F.expr("if(season > 2021, 1 - y, y)")), examples.features)
     chosen, table = tune(later_flipped, Seasons(2021, 2021), Boosting(trees=10), depths=(2, 1))
