@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bracketloom.session import tasks_for
 from bracketloom.settings import TEAM_SEASON, TRUSTED_SYSTEMS
 from bracketloom.streaming.runner import LiveTable, arriving
 
@@ -31,6 +32,14 @@ def _current_ranks(ranks: DataFrame) -> DataFrame:
     )
 
 
+def _summarize_ranks(ranks: DataFrame) -> DataFrame:
+    """The current ranks of a batch, from one shuffle into as many tasks as its size calls for.
+
+    Nearly every rank is alone on its day, so summing days before the shuffle would hold a scan's whole split in memory.
+    """
+    return _current_ranks(ranks.repartition(tasks_for(ranks.sparkSession, ranks.count()), *TEAM_SEASON))
+
+
 def _combine_ranks(versions: DataFrame) -> DataFrame:
     return _current_ranks(versions.select(*TEAM_SEASON, F.inline("systems")))
 
@@ -45,7 +54,7 @@ def _by_week(ranks: DataFrame) -> DataFrame:
     )
 
 
-LATEST_RANKS = LiveTable("latest_ranks", _current_ranks, _combine_ranks)
+LATEST_RANKS = LiveTable("latest_ranks", _summarize_ranks, _combine_ranks)
 WEEKLY_CONSENSUS = LiveTable("weekly_consensus", _by_week, _by_week)
 
 

@@ -17,9 +17,10 @@ from bracketloom.sources.season_table import SeasonTable
 from bracketloom.streaming import files
 from bracketloom.streaming.results import RECENT_FORM
 from bracketloom.streaming.runner import FILES_PER_BATCH_SETTING
-from tests.archives import arrow_table, game
+from tests.archives import arrow_table, game, rank, write_archive
 from tests.awkward import awkward_tables
 from tests.comparing import assert_as_defined, by_key
+from tests.plan_checks import physical_plan
 
 STREAMED_TABLES = {
     "stream_season_totals": "box_scores",
@@ -157,3 +158,18 @@ def test_each_delivered_file_is_loaded_once(spark, tmp_path, monkeypatch):
 )
 def test_a_stream_to_which_nothing_has_come_yet_is_empty(spark, tmp_path, name, table):
     assert JOBS[name](spark, Feed(tmp_path, table).folder).isEmpty()
+
+
+def test_a_batch_of_ranks_is_grouped_only_in_tasks_of_a_bounded_size(spark, tmp_path, monkeypatch):
+    def recording_merge(table, changes, *arguments):
+        batches.append((physical_plan(changes), changes.rdd.getNumPartitions()))
+        merge(table, changes, *arguments)
+
+    batches, merge = [], SeasonTable.merge
+    monkeypatch.setattr(SeasonTable, "merge", recording_merge)
+    monkeypatch.setattr("bracketloom.session.ROWS_PER_TASK", 10)
+    rankings = [rank("AP", team, team + day, day) for team in range(50) for day in range(4)]
+    folder = write_archive(tmp_path, rankings=rankings)
+    assert_as_defined(JOBS["stream_latest_ranks"](spark, folder), "stream_latest_ranks", folder)
+    ((plan, tasks),) = batches
+    assert tasks == 20 and plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
