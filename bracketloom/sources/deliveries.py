@@ -14,18 +14,27 @@ from bracketloom.sources.parquet_tables import write_parquet
 _PACKED = "file_id bigint, desk string, file_name string, content binary, folder string, stage int"
 _LONGEST_NAME = 100
 
+# Each folder costs a file to write, list and open, however little it holds. More desks than this share folders.
+MOST_FOLDERS = 128
+
 
 def _safe(name: Column) -> Column:
     """A name that any file system accepts and no listing hides: short, not empty, and free of special characters."""
     return F.regexp_replace(F.substring(name, 1, _LONGEST_NAME), r"[^A-Za-z0-9_-]|\A\z|\A_", "-")
 
 
+def _shared(name: Column) -> Column:
+    """The folder of a desk where desks share them."""
+    return F.concat(F.lit("desks-"), F.pmod(F.xxhash64(name), F.lit(MOST_FOLDERS)).cast("string"))
+
+
 @dataclass(frozen=True)
 class DeliveryTree:
     """Files laid out under ``<root>/folder=<desk>/stage=<n>``, packed as rows of Parquet with their true names.
 
     However many files there are, storage sees only folders and stages, and listing them is a scan
-    that the tasks share.
+    that the tasks share. Beyond ``MOST_FOLDERS`` desks, a desk's name picks one of that many folders
+    ``folder=desks-<n>``, within which its files lie together.
     """
 
     spark: SparkSession
@@ -33,14 +42,18 @@ class DeliveryTree:
 
     def lay_out(self, source_files: DataFrame) -> None:
         """Store the files' bytes unchanged, in place of an earlier layout. A large folder is shared among tasks."""
-        placed = source_files.withColumns({"desk": F.col("folder"), "folder": _safe(F.col("folder"))})
-        write_parquet(placed.hint("rebalance", "folder", "stage"), self.root, "folder", "stage")
+        n_desks = source_files.select("folder").distinct().count()
+        folder_of = _shared if n_desks > MOST_FOLDERS else _safe
+        named = source_files.withColumns({"desk": F.col("folder"), "folder": folder_of(F.col("folder"))})
+        placed = named.hint("rebalance", "folder", "stage").sortWithinPartitions("folder", "stage", "desk")
+        write_parquet(placed, self.root, "folder", "stage")
 
     def files(self, folder: str | None = None) -> DataFrame:
         """List the tree, or read only one desk's folder. A filter by stage spares the other stages too."""
         packed = self.spark.read.schema(_PACKED).parquet(self.root)
         if folder is not None:
-            packed = packed.where((F.col("folder") == _safe(F.lit(folder))) & (F.col("desk") == folder))
+            desk = F.lit(folder)
+            packed = packed.where(F.col("folder").isin(_safe(desk), _shared(desk)) & (F.col("desk") == desk))
         return packed.select("file_id", F.col("desk").alias("folder"), "stage", "file_name", "content")
 
 

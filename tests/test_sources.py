@@ -15,7 +15,7 @@ from bracketloom.session import concurrently, small_table
 from bracketloom.sources import filesystem
 from bracketloom.sources.archive import Archive
 from bracketloom.sources.csv_tables import save_csv
-from bracketloom.sources.deliveries import DeliveryTree
+from bracketloom.sources.deliveries import MOST_FOLDERS, DeliveryTree
 from bracketloom.sources.parquet_tables import save_by_season
 from bracketloom.sources.schemas import SEASON_TABLES, SourceError
 from bracketloom.sources.season_table import SeasonTable
@@ -136,6 +136,17 @@ def test_a_delivery_tree_returns_every_byte(spark, awkward_dir, tmp_path):
     assert [path.name for path in (tmp_path / "root").iterdir()] == ["tree"]
 
 
+def test_many_desks_share_a_bounded_number_of_folders(spark, tmp_path):
+    desk, stage = "concat('desk ', id DIV 2) AS folder", "int(id % 2) AS stage"
+    content = "binary(string(id)) AS content"
+    files = spark.range(600).selectExpr("id AS file_id", desk, stage, "'teams.csv' AS file_name", content)
+    tree = DeliveryTree(spark, str(tmp_path / "tree"))
+    tree.lay_out(files)
+    assert len(list(tmp_path.glob("tree/*/"))) <= MOST_FOLDERS < 300
+    assert_same_rows(tree.files(), files)
+    assert_same_rows(tree.files("desk 7"), files.where("folder = 'desk 7'"))
+
+
 class TestSeasonTable:
     KEY = ["season", "team"]
     STORED = [(2020, 1, 5), (2021, 1, 6), (2021, 2, 7)]
