@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.features.results import scored_sides
 from bracketloom.operators.joins import look_up
-from bracketloom.session import shuffle_partitions
+from bracketloom.session import tasks_for
 from bracketloom.settings import TEAM_SEASON
 from bracketloom.sources.archive import read_table
 from bracketloom.sources.workspace import checkpointed, materialize, persisted
@@ -20,6 +24,11 @@ PASSES_PER_CHECKPOINT = 5
 # A team with more opponents than this has its part of the schedule salted across tasks.
 OPPONENTS_PER_PART = 100_000
 
+# A season with more pairs of team and opponent than this is cut into blocks of opponents.
+PAIRS_PER_BLOCK = 1 << 21
+
+_NEEDS_ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def fully_scored_sides(games: DataFrame) -> DataFrame:
     """The sides of the games that have both scores and two different teams."""
@@ -40,6 +49,20 @@ def _as_opponents(ratings: DataFrame, *columns: str) -> DataFrame:
     return ratings.selectExpr("season", "team_id AS opp_team_id", *columns)
 
 
+@contextmanager
+def _joining_in_place(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, tables that are partitioned alike by some of their join keys need no new shuffle."""
+    before = spark.conf.get(_NEEDS_ALL_JOIN_KEYS, None)
+    spark.conf.set(_NEEDS_ALL_JOIN_KEYS, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_NEEDS_ALL_JOIN_KEYS)
+        else:
+            spark.conf.set(_NEEDS_ALL_JOIN_KEYS, before)
+
+
 def rate_teams(games: DataFrame, passes: int = PASSES) -> DataFrame:
     """Each team-season's games, mean margin and rating.
 
@@ -47,9 +70,11 @@ def rate_teams(games: DataFrame, passes: int = PASSES) -> DataFrame:
     margin plus the opponent's rating, divided by one more than its games; the extra game damps
     the swings of small schedules.
 
-    Games between the same two teams are added up beforehand. That schedule is partitioned and sorted by
-    opponent once, and stays in place while the ratings come to it.
+    Games between the same two teams are added up beforehand. That schedule is dealt out once, in a few
+    blocks of opponents per season, and stays in place while the ratings come to it. A pass then shuffles
+    one sum per team and block, however many opponents the team has there.
     """
+    spark = games.sparkSession
     schedule = materialize(
         fully_scored_sides(games)
         .groupBy(*TEAM_SEASON, "opp_team_id")
@@ -57,16 +82,23 @@ def rate_teams(games: DataFrame, passes: int = PASSES) -> DataFrame:
         "schedule",
     )
     ratings = checkpointed(_rate(schedule.withColumn("opp_rating", F.lit(0.0))))
-    keys, offered = ["season", "opp_team_id"], ["rating AS opp_rating"]
+    seasons = schedule.groupBy("season").count()
+    n_pairs, most_pairs = seasons.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 1)").first()
+    block = F.pmod(F.xxhash64("opp_team_id"), F.lit(math.ceil(most_pairs / PAIRS_PER_BLOCK)))
+    place, offered = ["season", "block"], ["rating AS opp_rating"]
     if not ratings.where(F.col("parts") > 1).isEmpty():
-        schedule = look_up(schedule, _as_opponents(ratings, "parts"), keys)
+        schedule = look_up(schedule, _as_opponents(ratings, "parts"), ["season", "opp_team_id"])
         schedule = schedule.withColumn("part", F.pmod(F.xxhash64("team_id"), "parts"))
-        keys, offered = [*keys, "part"], [*offered, "explode(sequence(0, parts - 1)) AS part"]
+        place, offered = [*place, "part"], [*offered, "explode(sequence(0, parts - 1)) AS part"]
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("block", block).repartition(tasks_for(spark, n_pairs), *place)
 
-    placed = schedule.repartition(shuffle_partitions(games.sparkSession), *keys).sortWithinPartitions(*keys)
-    with persisted(placed):
+    # With the opponent in front, the sort prefix settles most comparisons.
+    keys = ["opp_team_id", *place]
+    with persisted(dealt(schedule).sortWithinPartitions(*keys)) as placed, _joining_in_place(spark):
         for remaining in reversed(range(passes - 1)):
-            ratings = _rate(placed.join(_as_opponents(ratings, *offered), keys, "left"))
+            ratings = _rate(placed.join(dealt(_as_opponents(ratings, *offered)), keys, "left"))
             if remaining % PASSES_PER_CHECKPOINT == 0:
                 ratings = checkpointed(ratings)
     return ratings.drop("parts")

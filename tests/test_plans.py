@@ -13,6 +13,7 @@ from bracketloom.jobs import JOBS
 from bracketloom.matchups.comparison import compare_teams
 from bracketloom.operators.reshape import repeat_rows
 from bracketloom.sources.workspace import checkpointed
+from tests.comparing import by_key
 from tests.plan_checks import UNSCALABLE, largest_task_share, physical_plan, unscalable_steps
 
 
@@ -73,6 +74,24 @@ def test_ratings_force_no_hash_join_and_take_few_checkpoints(plan_of, monkeypatc
     assert not any(re.search(r"ShuffledHashJoin|Sort .*\n.*InMemoryTableScan", plan) for plan in plans)
 
 
+def test_a_teams_opponents_lie_in_no_more_tasks_than_its_season_has_blocks(spark, configure, monkeypatch):
+    def recording_persisted(schedule):
+        tasks = schedule.select("team_id", F.spark_partition_id()).distinct().groupBy("team_id").count()
+        most_tasks.append(tasks.agg(F.max("count")).first()[0])
+        return persisted(schedule)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    most_tasks, persisted, settings = [], ratings.persisted, spark.conf.getAll
+    monkeypatch.setattr(ratings, "persisted", recording_persisted)
+    teams, scores = ["id DIV 30 AS w_team_id", "id % 30 AS l_team_id"], ["int(61 + id % 7) AS w_score", "60 AS l_score"]
+    games = spark.range(900).selectExpr("2020 AS season", *teams, *scores)
+    whole = by_key(ratings.rate_teams(games, passes=3), "team_id", "rating")
+    assert most_tasks == [1]
+    monkeypatch.setattr(ratings, "PAIRS_PER_BLOCK", 300)
+    assert by_key(ratings.rate_teams(games, passes=3), "team_id", "rating") == pytest.approx(whole)
+    assert 1 < most_tasks[1] <= 3 and spark.conf.getAll == settings
+
+
 def test_the_copies_of_one_row_are_shared_among_tasks(spark):
     copies = repeat_rows(spark.range(1).withColumn("times", F.lit(400_000)), "times")
     assert largest_task_share(copies) < 0.2
