@@ -4,22 +4,24 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.matchups.modelling import model_features, modelling_table
 from bracketloom.operators.reshape import as_doubles
-from bracketloom.session import small_table
+from bracketloom.session import MAX_CONCURRENT_JOBS, small_table
 from bracketloom.settings import DEFAULTS, FeatureSettings
 from bracketloom.sources import filesystem
 from bracketloom.sources.schemas import SourceError
-from bracketloom.sources.workspace import checkpointed, enable_checkpoints, materialize, new_folder
+from bracketloom.sources.workspace import checkpointed, enable_checkpoints, materialize, new_folder, persisted
 
 # Spark's trees take finite values only. These stand-ins keep the order, and let a split single them out.
 INFINITE = 1e30
@@ -37,6 +39,11 @@ SHALLOW_DEPTH = 5
 MOST_DEEP_FILL = 6
 FEW_TASKS = 3
 
+# A running fit keeps about this much of every game in the executors' memory. Fits side by side share the last amount.
+BYTES_PER_FEATURE = 4
+BYTES_PER_GAME = 160
+FITTING_BYTES_PER_CORE = 1 << 29
+
 NODE_SCHEMA = (
     "tree int, node int, left_child int, right_child int, feature_index int, threshold double, "
     "n_rows bigint, value double"
@@ -94,6 +101,13 @@ def fitting_tasks(n_rows: int, depth: int = SHALLOW_DEPTH) -> int:
     return min(tasks, max(FEW_TASKS, math.ceil(tasks / fill)))
 
 
+def fits_at_once(spark: SparkSession, n_rows: int, n_features: int) -> int:
+    """How many fits of this size may run side by side. Rows that left memory would be read back for every level."""
+    room = spark.sparkContext.defaultParallelism * FITTING_BYTES_PER_CORE
+    needed = max(1, n_rows) * (BYTES_PER_GAME + BYTES_PER_FEATURE * n_features)
+    return max(1, min(room // needed, MAX_CONCURRENT_JOBS))
+
+
 def in_fitting_order(rows: DataFrame, n_rows: int, depth: int = SHALLOW_DEPTH) -> DataFrame:
     """Spark ML samples and adds up rows as they lie. Placed by their ids, they give the same fit on any cluster."""
     return rows.repartition(fitting_tasks(n_rows, depth), "row_id").sortWithinPartitions("row_id")
@@ -101,11 +115,15 @@ def in_fitting_order(rows: DataFrame, n_rows: int, depth: int = SHALLOW_DEPTH) -
 
 @dataclass(frozen=True)
 class Examples:
-    """Matchups whose ``features`` are packed, in that order, into the array of finite doubles ``values``."""
+    """Matchups whose ``features`` are packed, in that order, into the array of finite doubles ``values``.
+
+    Placed examples lie in fitting order, and have the same values as Spark ML's ``vector`` too.
+    """
 
     rows: DataFrame
     features: tuple[str, ...]
     is_placed: bool = False
+    known_size: int | None = None
 
     @classmethod
     def of(cls, table: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = ()) -> Examples:
@@ -124,12 +142,17 @@ class Examples:
         others = [name for name in table.columns if name not in features or name in keep]
         return cls(table.select(*others, F.transform(as_doubles(features), finite).alias("values")), tuple(features))
 
+    @classmethod
+    def _of_placed(cls, vectors: DataFrame, features: Sequence[str], size: int | None) -> Examples:
+        rows = vectors.withColumn("values", vector_to_array(F.col("vector")))
+        return cls(rows, tuple(features), is_placed=True, known_size=size)
+
     @cached_property
     def size(self) -> int:
-        return self.rows.count()
+        return self.rows.count() if self.known_size is None else self.known_size
 
     def where(self, condition: Column) -> Examples:
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), known_size=None)
 
     def before(self, season: int) -> Examples:
         return self.where(F.col("season") < season)
@@ -142,8 +165,25 @@ class Examples:
         return Examples(materialize(self.rows, "examples"), self.features)
 
     def placed(self, depth: int = SHALLOW_DEPTH) -> Examples:
-        """These examples checkpointed in the order in which they are fitted, so that no fit shuffles them again."""
-        return Examples(checkpointed(in_fitting_order(self.rows, self.size, depth)), self.features, is_placed=True)
+        """These examples checkpointed as vectors in fitting order, so that no fit shuffles or converts them again."""
+        ordered = in_fitting_order(self.rows, self.size, depth)
+        vectors = ordered.withColumn("vector", array_to_vector(F.col("values"))).drop("values")
+        return self._of_placed(checkpointed(vectors), self.features, self.size)
+
+    def narrowed(self, features: Sequence[str]) -> Examples:
+        """These placed examples with only the named features, in that order."""
+        if tuple(features) == self.features:
+            return self
+        positions = [self.features.index(name) for name in features]
+        wide = self.rows.drop("values").withColumnRenamed("vector", "_wide")
+        narrow = VectorSlicer(inputCol="_wide", outputCol="vector", indices=positions).transform(wide)
+        return self._of_placed(narrow.drop("_wide"), features, self.known_size)
+
+    @contextmanager
+    def in_memory(self) -> Iterator[Examples]:
+        """These placed examples, of which only the labels and vectors are kept, for the length of a block."""
+        with persisted(self.rows.select("y", "vector")) as vectors:
+            yield self._of_placed(vectors, self.features, vectors.count())
 
     def values_of(self, features: Sequence[str]) -> Column:
         """The named features as an array, in that order."""
@@ -154,9 +194,10 @@ class Examples:
 
     def labelled_vectors(self, features: Sequence[str], depth: int = SHALLOW_DEPTH) -> DataFrame:
         """The columns y and features for Spark ML, in the order in which they are fitted."""
+        if self.is_placed:
+            return self.narrowed(features).rows.select("y", F.col("vector").alias("features"))
         rows = self.rows.select("row_id", "y", self.values_of(features).alias("values"))
-        placed = rows if self.is_placed else in_fitting_order(rows, self.size, depth)
-        return placed.select("y", array_to_vector(F.col("values")).alias("features"))
+        return in_fitting_order(rows, self.size, depth).select("y", array_to_vector(F.col("values")).alias("features"))
 
     def ready_to_fit(self, features: Sequence[str], depth: int) -> DataFrame:
         """The labelled vectors from a checkpoint. Spark ML plans its input twice, and would shuffle it for each."""

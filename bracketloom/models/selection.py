@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.scoring import log_loss
-from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
+from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, fits_at_once, load_examples
 from bracketloom.models.evaluation import with_log_loss
 from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
@@ -37,21 +37,24 @@ def sweep_thresholds(
 ) -> DataFrame:
     """For each importance, the log loss in ``season`` of a model fitted on the features that reach it.
 
-    Each distinct threshold gets a fit, and the training rows are shuffled once for all of them. With ``hard``,
-    predictions are rounded to 0 or 1 before they are scored.
+    Each distinct threshold gets a fit, and the training rows are shuffled and made into vectors once for all of
+    them. With ``hard``, predictions are rounded to 0 or 1 before they are scored.
     """
     spark = examples.rows.sparkSession
     positions = list(enumerate(sorted(importances.values()), start=1))[first_position - 1 :]
     thresholds = sorted({threshold for _, threshold in positions})
     training, holdout = examples.before(season).placed(boosting.depth), examples.during(season)
     prediction = F.bround("prediction") if hard else F.col("prediction")
+    # Only the fit at a threshold of 0 needs the features without importance, so those stay on disk.
+    important = [name for name in training.features if importances[name] > 0] or training.features
 
-    def loss_at(threshold: float) -> float | None:
-        model = WinModel.fit(training, boosting, [name for name in training.features if importances[name] >= threshold])
+    def loss_at(threshold: float, games: Examples) -> float | None:
+        model = WinModel.fit(games, boosting, [name for name in games.features if importances[name] >= threshold])
         return model.predict(holdout).rows.agg(log_loss(prediction)).first()[0]
 
-    with persisted(training.rows), persisted(holdout.rows):
-        losses = dict(zip(thresholds, concurrently(spark, [partial(loss_at, threshold) for threshold in thresholds])))
+    with training.narrowed(important).in_memory() as narrow, persisted(holdout.rows):
+        fits = [partial(loss_at, threshold, narrow if threshold > 0 else training) for threshold in thresholds]
+        losses = dict(zip(thresholds, concurrently(spark, fits, fits_at_once(spark, training.size, len(important)))))
     rows = [
         (position, threshold, sum(share >= threshold for share in importances.values()), losses[threshold])
         for position, threshold in positions
