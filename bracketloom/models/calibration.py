@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import logging
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.scoring import log_loss
-from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
+from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, fits_at_once, load_examples
 from bracketloom.models.scaling import Scaling
 from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
@@ -37,14 +37,27 @@ def raw_predictions(model: WinModel, examples: Examples) -> DataFrame:
 
 
 def out_of_fold(training: Examples, boosting: Boosting = STANDARD_BOOSTING, folds: int = FOLDS) -> DataFrame:
-    """Each example's ``raw_prediction`` by a fit on the other folds. Folds go by matchup, so none saw its copy."""
-    fold = F.pmod(F.xxhash64("match_id"), F.lit(folds))
+    """Each example's ``raw_prediction`` by a fit on the other folds. Folds go by matchup, so none saw its copy.
+
+    The fits share the shuffle of their rows, and one pass predicts all folds.
+    """
+    spark, fold = training.rows.sparkSession, F.pmod(F.xxhash64("match_id"), F.lit(folds))
+    subsets = training.placed_subsets([fold != number for number in range(folds)], boosting.depth)
+    at_once = fits_at_once(spark, max(subset.size for subset in subsets), len(training.features))
+    models = concurrently(spark, [partial(WinModel.fit, subset, boosting) for subset in subsets], at_once)
+    scored = training
+    for number, model in enumerate(models):
+        scored = model.predict(scored, f"_fold_{number}")
+    unseen = F.coalesce(*[F.when(fold == number, F.col(f"_fold_{number}")) for number in range(folds)])
+    return materialize(scored.rows.select(*_GAME, unseen.alias("raw_prediction")), "out-of-fold")
 
-    def predict(number: int) -> DataFrame:
-        return raw_predictions(WinModel.fit(training.where(fold != number), boosting), training.where(fold == number))
 
-    parts = concurrently(training.rows.sparkSession, [partial(predict, number) for number in range(folds)])
-    return materialize(reduce(DataFrame.union, parts), "out-of-fold")
+def cross_fit(training: Examples, boosting: Boosting = STANDARD_BOOSTING) -> tuple[DataFrame, WinModel]:
+    """The ``out_of_fold`` predictions and the fit on all folds, side by side where there is memory for that."""
+    spark = training.rows.sparkSession
+    together = fits_at_once(spark, training.size, len(training.features)) >= FOLDS
+    fits = [partial(fit, training, boosting) for fit in (out_of_fold, WinModel.fit)]
+    return tuple(concurrently(spark, fits, len(fits) if together else 1))
 
 
 @dataclass(frozen=True)
@@ -135,8 +148,7 @@ def calibrate(
     training: Examples, holdout: Examples, boosting: Boosting = STANDARD_BOOSTING
 ) -> tuple[CalibratedModel, DataFrame]:
     """The fitted model, and raw and calibrated predictions for both sets. No label guides its own raw prediction."""
-    fits = [partial(out_of_fold, training, boosting), partial(WinModel.fit, training, boosting)]
-    unseen, classifier = concurrently(training.rows.sparkSession, fits)
+    unseen, classifier = cross_fit(training, boosting)
     model = CalibratedModel(classifier, Calibration.fit(unseen))
     return model, model.calibration.apply(unseen.union(raw_predictions(classifier, holdout)))
 

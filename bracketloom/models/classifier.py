@@ -166,9 +166,21 @@ class Examples:
 
     def placed(self, depth: int = SHALLOW_DEPTH) -> Examples:
         """These examples checkpointed as vectors in fitting order, so that no fit shuffles or converts them again."""
-        ordered = in_fitting_order(self.rows, self.size, depth)
-        vectors = ordered.withColumn("vector", array_to_vector(F.col("values"))).drop("values")
-        return self._of_placed(checkpointed(vectors), self.features, self.size)
+        return self._of_placed(self._placed_vectors(self.size, depth), self.features, self.size)
+
+    def placed_subsets(self, conditions: Sequence[Column], depth: int = SHALLOW_DEPTH) -> list[Examples]:
+        """The examples that meet each condition, placed. Subsets that take equally many tasks share a checkpoint."""
+        shared, subsets = {}, []
+        for condition, size in zip(conditions, self.rows.agg(*map(F.count_if, conditions)).first()):
+            tasks = fitting_tasks(size, depth)
+            if tasks not in shared:
+                shared[tasks] = self._placed_vectors(size, depth)
+            subsets.append(self._of_placed(shared[tasks].where(condition), self.features, size))
+        return subsets
+
+    def _placed_vectors(self, n_rows: int, depth: int) -> DataFrame:
+        ordered = in_fitting_order(self.rows, n_rows, depth)
+        return checkpointed(ordered.withColumn("vector", array_to_vector(F.col("values"))).drop("values"))
 
     def narrowed(self, features: Sequence[str]) -> Examples:
         """These placed examples with only the named features, in that order."""

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.functions.scoring import log_loss
-from bracketloom.models.calibration import FOLDS, CalibratedModel, Calibration, out_of_fold, raw_predictions
-from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, WinModel, load_examples
+from bracketloom.models.calibration import FOLDS, CalibratedModel, Calibration, cross_fit, raw_predictions
+from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, load_examples
 from bracketloom.models.scaling import Scaling
 from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings
@@ -81,8 +81,7 @@ def calibration_choice(
     with the chosen one as ``corrected_model``, with which other games can be scored.
     """
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
-    training = examples.before(season)
-    unseen, classifier = concurrently(spark, [partial(fit, training, boosting) for fit in (out_of_fold, WinModel.fit)])
+    unseen, classifier = cross_fit(examples.before(season), boosting)
     holdout = materialize(raw_predictions(classifier, examples.during(season)), "hold-out")
     correction, report = choose_correction(unseen, holdout)
     path = f"{output_folder(spark, output_dir)}/{CORRECTED_MODEL}"

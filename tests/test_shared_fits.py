@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from bracketloom.functions.scoring import log_loss
 from bracketloom.models import classifier
-from bracketloom.models.classifier import Examples, WinModel, fits_at_once
+from bracketloom.models.calibration import FOLDS, cross_fit, out_of_fold, raw_predictions
+from bracketloom.models.classifier import Examples, WinModel, fits_at_once, fitting_tasks
 from bracketloom.models.selection import sweep_thresholds
 from bracketloom.session import MAX_CONCURRENT_JOBS
 from tests.comparing import by_key
@@ -35,6 +36,19 @@ def examples(spark) -> Examples:
     return Examples.of(games).stored()
 
 
+@pytest.fixture
+def shuffles(monkeypatch) -> list[int]:
+    """The number of tasks of each shuffle into fitting order."""
+    seen, in_fitting_order = [], classifier.in_fitting_order
+
+    def record(rows, n_rows, depth):
+        seen.append(fitting_tasks(n_rows, depth))
+        return in_fitting_order(rows, n_rows, depth)
+
+    monkeypatch.setattr(classifier, "in_fitting_order", record)
+    return seen
+
+
 @pytest.fixture
 def overlaps(monkeypatch) -> list[int]:
     """For each fit, how many were running when it began, itself included. No trees are grown."""
@@ -86,3 +100,23 @@ def test_the_sweeps_fits_take_turns_when_memory_is_short(spark, examples, overla
     monkeypatch.setattr(classifier, "FITTING_BYTES_PER_CORE", 1)
     sweep_thresholds(examples, 2021, IMPORTANCES, first_position=1)
     assert overlaps == [1] * len(IMPORTANCES)
+
+
+@pytest.mark.parametrize(("matchup", "tasks"), [("match_id", [3]), ("if(row_id < 14000, NULL, match_id)", [2, 4])])
+def test_folds_share_a_shuffle_and_a_scan_and_equal_separate_fits(examples, shuffles, written, matchup, tasks):
+    games = Examples(examples.rows.withColumn("match_id", F.expr(matchup)), examples.features)
+    found = out_of_fold(games, QUICK)
+    assert sorted(shuffles) == tasks and "Union" not in physical_plan(written[-1])
+    shuffles.clear()
+    fold, expected = F.pmod(F.xxhash64("match_id"), F.lit(FOLDS)), {}
+    for number in range(FOLDS):
+        unseen = raw_predictions(WinModel.fit(games.where(fold != number), QUICK), games.where(fold == number))
+        expected |= by_key(unseen, "row_id", "raw_prediction")
+    assert sorted(set(shuffles)) == tasks
+    assert found.count() == 20_000 and by_key(found, "row_id", "raw_prediction") == expected
+
+
+def test_the_folds_and_the_full_fit_take_turns_when_memory_is_short(examples, overlaps, monkeypatch):
+    monkeypatch.setattr(classifier, "FITTING_BYTES_PER_CORE", 1)
+    cross_fit(examples, QUICK)
+    assert overlaps == [1] * (FOLDS + 1)
