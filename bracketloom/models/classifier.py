@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bracketloom.matchups.modelling import model_features, modelling_table
+from bracketloom.models.long_fit import fit_binned
 from bracketloom.operators.reshape import as_doubles
 from bracketloom.session import MAX_CONCURRENT_JOBS, small_table
 from bracketloom.settings import DEFAULTS, FeatureSettings
@@ -44,6 +45,10 @@ BYTES_PER_FEATURE = 4
 BYTES_PER_GAME = 160
 FITTING_BYTES_PER_CORE = 1 << 29
 
+# From so many shallow trees on so many games, the cheaper passes of ``fit_binned`` repay their slower start.
+LONG_FIT_TREES = 100
+LONG_FIT_ROWS = 1 << 15
+
 NODE_SCHEMA = (
     "tree int, node int, left_child int, right_child int, feature_index int, threshold double, "
     "n_rows bigint, value double"
@@ -108,6 +113,11 @@ def fits_at_once(spark: SparkSession, n_rows: int, n_features: int) -> int:
     return max(1, min(room // needed, MAX_CONCURRENT_JOBS))
 
 
+def is_long_fit(n_rows: int, boosting: Boosting) -> bool:
+    """Whether a fit is large enough to be made on binned games."""
+    return n_rows >= LONG_FIT_ROWS and boosting.trees >= LONG_FIT_TREES and boosting.depth <= SHALLOW_DEPTH
+
+
 def in_fitting_order(rows: DataFrame, n_rows: int, depth: int = SHALLOW_DEPTH) -> DataFrame:
     """Spark ML samples and adds up rows as they lie. Placed by their ids, they give the same fit on any cluster."""
     return rows.repartition(fitting_tasks(n_rows, depth), "row_id").sortWithinPartitions("row_id")
@@ -248,10 +258,15 @@ class WinModel:
             return cls(features, None)
         enable_checkpoints(training.rows.sparkSession)
         learner, rows = boosting.learner(), training.ready_to_fit(features, boosting.depth)
+        judges = None
         if validation and validation.size:
             learner.setParams(validationIndicatorCol="validates", validationTol=LEAST_IMPROVEMENT)
-            judges = validation.ready_to_fit(features, boosting.depth).withColumn("validates", F.lit(True))
-            rows = rows.withColumn("validates", F.lit(False)).union(judges)
+            judges = validation.ready_to_fit(features, boosting.depth)
+        if is_long_fit(training.size, boosting):
+            judged = None if judges is None else (judges, validation.size)
+            return cls(features, fit_binned(learner, len(features), (rows, training.size), judged))
+        if judges is not None:
+            rows = rows.withColumn("validates", F.lit(False)).union(judges.withColumn("validates", F.lit(True)))
         return cls(features, learner.fit(rows))
 
     def predict(self, examples: Examples, name: str = "prediction") -> Examples:

@@ -9,7 +9,7 @@ from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, load_examples
+from bracketloom.models.classifier import STANDARD_BOOSTING, Boosting, Examples, WinModel, is_long_fit, load_examples
 from bracketloom.models.tuning import VALIDATION_SEASONS
 from bracketloom.session import concurrently, small_table
 from bracketloom.settings import DEFAULTS, HOLDOUT_SEASON, FeatureSettings, Seasons
@@ -56,7 +56,9 @@ def full_size_win_model(
     output_dir = output_folder(spark, output_dir)
     examples = load_examples(spark, data_dir, settings.reaching(season), saved_table)
     training = examples.before(season)
-    model, stopped = concurrently(spark, [partial(fit, training, boosting) for fit in (WinModel.fit, stop_early)])
+    fits = [partial(fit, training, boosting) for fit in (WinModel.fit, stop_early)]
+    # A long fit's games stay where its first tasks ran. Beside another fit, they would crowd on some executors.
+    model, stopped = concurrently(spark, fits, at_once=1 if is_long_fit(training.size, boosting) else len(fits))
     logger.info("Validation stops the fit after %d of %d rounds", stopped.trees, boosting.trees)
     model.save(spark, f"{output_dir}/full_size_model")
     stopped.save(spark, f"{output_dir}/stopped_boosting.json")
